@@ -47,7 +47,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    """A folder of tables that are large enough to judge a model on."""
+    """A folder of tables that are large enough to test a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

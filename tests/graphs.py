@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tieflow.operators.network import Network
+
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 # Two clusters and the bridge 2-4.
@@ -27,6 +29,11 @@ def edge_table(spark: SparkSession, rows: list[tuple], extra_columns: str = "")
     return table(spark, rows, f"src BIGINT, dst BIGINT{', ' if extra_columns else ''}{extra_columns}")
 
 
+def simple_network(spark: SparkSession, rows: list[tuple]) -> Network:
+    """Make the simple network of some id pairs."""
+    return Network.simple(edge_table(spark, rows))
+
+
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Make a DataFrame that the JVM can read without calling back into Python."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows
-from tests.graphs import ODD_ROWS, SEVEN, edge_table, random_graph
+from tests.graphs import ODD_ROWS, SEVEN, edge_table, random_graph, simple_network
 from tieflow.operators.betweenness import (
     betweenness_history,
     edge_betweenness,
@@ -59,14 +59,15 @@ def test_scores_add_up_over_shares_of_the_roots(spark, set_limits, values):
 
 
 def test_scores_from_chosen_roots_are_not_rescaled(spark):
-    scores = edge_betweenness_from_roots(Network.simple(edge_table(spark, [*SEVEN, (8, 9)])), [1, 2, 3, 4, 5, 5, None, 99])
+    network = simple_network(spark, [*SEVEN, (8, 9)])
+    scores = edge_betweenness_from_roots(network, [1, 2, 3, 4, 5, 5, None, 99])
     assert_same_rows(scores, scored([*SEVEN, (8, 9)], [4, 1, 4, 9, 17 / 4, 2, 9 / 4, 3 / 4, 1 / 4, 0]))
 
 
 def test_a_hop_limit_leaves_out_distant_pairs(spark, any_scale):
     edges = Graph(ODD_ROWS).edges
     expected = scored(edges, brute_force.row_scores([(*edge, 1) for edge in edges], max_hops=2))
-    assert_same_rows(edge_betweenness(Network.simple(edge_table(spark, ODD_ROWS)), max_hops=2), expected)
+    assert_same_rows(edge_betweenness(simple_network(spark, ODD_ROWS), max_hops=2), expected)
 
 
 def test_directed_paths_follow_the_stored_direction(spark, any_scale):
@@ -91,7 +92,7 @@ def test_history_has_a_snapshot_for_each_utc_quarter_with_a_row(spark):
         (5, 5, datetime(2024, 5, 1, tzinfo=UTC)),
         (3, 4, None),
     ]
-    assert_same_rows(
-        betweenness_history(edge_table(spark, rows, "made TIMESTAMP"), "made", "quarter"),
-        [(first, 1, 2, 1, None), (third, 1, 2, 2, 1), (third, 2, 3, 2, None), (fourth, 1, 2, 2, 2), (fourth, 2, 3, 2, 2)],
-    )
+    older_tie = [(first, 1, 2, 1, None), (third, 1, 2, 2, 1), (fourth, 1, 2, 2, 2)]
+    newer_tie = [(third, 2, 3, 2, None), (fourth, 2, 3, 2, 2)]
+    history = betweenness_history(edge_table(spark, rows, "made TIMESTAMP"), "made", "quarter")
+    assert_same_rows(history, older_tie + newer_tie)

@@ -7,9 +7,8 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import ODD_ROWS, clique, edge_table, random_graph, table
+from tests.graphs import ODD_ROWS, clique, random_graph, simple_network, table
 from tieflow.operators import bottlenecks, cuts
-from tieflow.operators.network import Network
 from tieflow.operators.ties import with_tie_level
 from tieflow.plans import limits
 from tieflow.plans.checkpoints import settle
@@ -29,30 +28,30 @@ def test_tied_scores_share_a_level_even_across_a_cell_border(spark):
     ("operator", "expected"), [(cuts.bridges, brute_force.bridges), (cuts.cut_vertices, brute_force.cut_vertices)]
 )
 def test_single_points_of_failure(spark, any_scale, operator, expected):
-    assert_same_rows(operator(Network.simple(edge_table(spark, FRAGILE))), expected(Graph(FRAGILE)))
+    assert_same_rows(operator(simple_network(spark, FRAGILE)), expected(Graph(FRAGILE)))
 
 
 def test_cut_vertices_of_many_sparse_graphs(spark):
     rows = [(100 * seed + a, 100 * seed + b) for seed in range(60) for a, b in random_graph(seed, 14, 10 + seed % 12)]
-    assert_same_rows(cuts.cut_vertices(Network.simple(edge_table(spark, rows))), brute_force.cut_vertices(Graph(rows)))
+    assert_same_rows(cuts.cut_vertices(simple_network(spark, rows)), brute_force.cut_vertices(Graph(rows)))
 
 
 def test_backbone(spark, any_scale):
-    assert_same_rows(bottlenecks.backbone(Network.simple(edge_table(spark, ODD_ROWS))), brute_force.backbone(Graph(ODD_ROWS)))
+    assert_same_rows(bottlenecks.backbone(simple_network(spark, ODD_ROWS)), brute_force.backbone(Graph(ODD_ROWS)))
 
 
 def test_attack_curve(spark, any_scale):
-    curve = bottlenecks.attack_curve(Network.simple(edge_table(spark, ODD_ROWS)), (0, 10, 50, 100))
+    curve = bottlenecks.attack_curve(simple_network(spark, ODD_ROWS), (0, 10, 50, 100))
     assert_same_rows(curve, brute_force.attack_curve(Graph(ODD_ROWS), (0, 10, 50, 100)))
 
 
 def test_cut_rounds_go_on_when_nothing_is_left(spark):
     rows = [*clique(1, 2, 3), (3, 4), (4, 4), (5, None)]
-    assert_same_rows(bottlenecks.cut_rounds(Network.simple(edge_table(spark, rows)), 3), brute_force.cut_rounds(Graph(rows), 3))
+    assert_same_rows(bottlenecks.cut_rounds(simple_network(spark, rows), 3), brute_force.cut_rounds(Graph(rows), 3))
 
 
 @pytest.mark.parametrize("component_edges", [100, 4], ids=["in_tasks", "by_joins"])
 def test_monitors(spark, set_limits, component_edges):
     set_limits({limits.COMPONENT_EDGES: component_edges})
-    picks = bottlenecks.place_monitors(Network.simple(edge_table(spark, ODD_ROWS)), count=2)
+    picks = bottlenecks.place_monitors(simple_network(spark, ODD_ROWS), count=2)
     assert_same_rows(picks, brute_force.monitors(Graph(ODD_ROWS), count=2))

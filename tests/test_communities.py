@@ -5,9 +5,8 @@ from collections import defaultdict
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import ODD_ROWS, clique, edge_table, random_graph
+from tests.graphs import ODD_ROWS, clique, random_graph, simple_network
 from tieflow.operators.division import divisive_communities
-from tieflow.operators.network import Network
 from tieflow.operators.overlapping import overlapping_communities
 from tieflow.plans import limits
 
@@ -15,21 +14,21 @@ from tieflow.plans import limits
 def test_division_of_many_random_graphs(spark):
     rows = [(100 * seed + a, 100 * seed + b) for seed in range(1, 80) for a, b in random_graph(seed, 14, 8 + seed % 25)]
     rows += ODD_ROWS
-    communities = divisive_communities(Network.simple(edge_table(spark, rows)))
+    communities = divisive_communities(simple_network(spark, rows))
     assert_same_rows(communities, brute_force.divisive_communities(Graph(rows)))
 
 
 def test_division_of_pieces_too_large_for_a_task(spark, set_limits):
     set_limits({limits.TASK_WORK: 60})
     rows = [(100 * seed + a, 100 * seed + b) for seed in range(1, 12) for a, b in random_graph(seed, 16, 17)]
-    communities = divisive_communities(Network.simple(edge_table(spark, rows)))
+    communities = divisive_communities(simple_network(spark, rows))
     assert_same_rows(communities, brute_force.divisive_communities(Graph(rows)))
 
 
 def test_a_member_of_two_circles_is_split_and_a_bridge_is_removed(spark):
     circles = [{1, 2, 3, 4, 5}, {5, 6, 7, 8, 9}, {10, 11, 12, 13, 14}]
     rows = [*(edge for circle in circles for edge in clique(*circle)), (9, 10), (10, 9), (20, 20), (None, 1)]
-    memberships = rows_of(overlapping_communities(Network.simple(edge_table(spark, rows))))
+    memberships = rows_of(overlapping_communities(simple_network(spark, rows)))
     found = defaultdict(set)
     for vertex, component, community, share, count in memberships:
         found[community].add(vertex)

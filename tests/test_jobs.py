@@ -6,14 +6,13 @@ import pytest
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows
-from tests.graphs import ODD_ROWS, SEVEN, edge_table, table
+from tests.graphs import ODD_ROWS, SEVEN, edge_table, simple_network, table
 from tieflow.cli import main
 from tieflow.jobs.live_scores import LiveScores
 from tieflow.jobs.resumable import ResumableScoring
 from tieflow.jobs.root_deliveries import RootScores
 from tieflow.jobs.scoring import score_each_file
 from tieflow.jobs.vertex_table import VertexTable
-from tieflow.operators.network import Network
 from tieflow.sources.score_files import read_edge_scores
 
 EVENT_COLUMNS = "event_id BIGINT, kind STRING, event_time TIMESTAMP"
@@ -74,10 +73,11 @@ def test_each_accepted_file_gets_a_folder_whatever_its_name(spark, edge_lists, t
     names = ["007", "a/b c%.txt", ""]
     lines = table(spark, [(name, "1 2") for name in names], "file_name STRING, line STRING")
     assert_same_rows(score_each_file(lines, str(scores), str(rejected)), [(name, 1, 2, 1) for name in names])
+    assert score_each_file(lines.selectExpr("file_name", "'1' AS line"), str(scores), str(rejected)).isEmpty()
 
 
 def test_a_stopped_run_resumes_with_the_unfinished_roots(spark, tmp_path):
-    network, path = Network.simple(edge_table(spark, ODD_ROWS)), str(tmp_path)
+    network, path = simple_network(spark, ODD_ROWS), str(tmp_path)
     stopped = ResumableScoring(network, path)
     assert stopped.run(batches=3, stop_after=1) is None
     assert 0 < stopped.store.read("finished_roots").count() < len(Graph(ODD_ROWS).ids)
@@ -90,7 +90,7 @@ def test_a_stopped_run_resumes_with_the_unfinished_roots(spark, tmp_path):
     assert_same_rows(resumed.run(batches=2), exact_scores(ODD_ROWS))
     assert resumed.store.steps == steps
     with pytest.raises(ValueError, match="different graph"):
-        ResumableScoring(Network.simple(edge_table(spark, SEVEN)), path).run(batches=2)
+        ResumableScoring(simple_network(spark, SEVEN), path).run(batches=2)
 
 
 def test_the_resume_command_writes_scores_only_when_done(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_the_resume_command_writes_scores_only_when_done(spark, tmp_path):
 
 
 def test_a_root_counts_once_however_often_it_is_delivered(spark, tmp_path):
-    scores = RootScores(Network.simple(edge_table(spark, [(1, 2), (2, 3), (1, 3), (3, 4), (8, 9)])), str(tmp_path))
+    scores = RootScores(simple_network(spark, [(1, 2), (2, 3), (1, 3), (3, 4), (8, 9)]), str(tmp_path))
     first = table(spark, [(1, "a"), (1, None), (None, "a"), (77, "b")], "root BIGINT, list_name STRING")
     scores.merge(first)
     assert_same_rows(scores.scores(), [(1, 2, 1, 0.5), (1, 3, 1, 1), (3, 4, 1, 0.5)])
@@ -116,8 +116,8 @@ def test_a_root_counts_once_however_often_it_is_delivered(spark, tmp_path):
 def test_live_scores_follow_splits_and_merges_and_ignore_stale_events(spark, tmp_path):
     live = LiveScores(spark, str(tmp_path))
     live.initialize(edge_table(spark, [*SEVEN, (10, 11), (20, 21), (30, 31)]))
-    rows = [(4, 2, 1, "remove", day(2)), (7, 10, 2, "add", day(2)), (20, 21, 3, "remove", day(2)), (1, 2, 4, "add", day(2))]
-    events = edge_table(spark, rows, EVENT_COLUMNS)
+    rows = [(4, 2, 1, "remove"), (7, 10, 2, "add"), (20, 21, 3, "remove"), (1, 2, 4, "add")]
+    events = edge_table(spark, [(*row, day(2)) for row in rows], EVENT_COLUMNS)
     live.apply(events)
     live.apply(events)
     live.apply(edge_table(spark, [(2, 4, 5, "add", day(1)), (1, 2, 6, "remove", day(1))], EVENT_COLUMNS))

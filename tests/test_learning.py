@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import ODD_ROWS, edge_table
+from tests.graphs import ODD_ROWS, edge_table, simple_network
 from tieflow.learning.embedding import estimate_distances
 from tieflow.learning.fakes import classify_fake_members
 from tieflow.learning.links import predict_new_links
 from tieflow.learning.roles import role_clusters
-from tieflow.operators.network import Network
 from tieflow.queries import predictions
 from tieflow.sources.tables import read_table
 
@@ -45,7 +44,7 @@ def test_new_contacts_are_ranked_above_other_pairs(spark, larger_data_dir):
 
 def test_every_open_pair_is_scored_even_without_a_positive_example(spark):
     graph = Graph(ODD_ROWS)
-    pairs = predict_new_links(Network.simple(edge_table(spark, ODD_ROWS)), edge_table(spark, []), F.lit(False))
+    pairs = predict_new_links(simple_network(spark, ODD_ROWS), edge_table(spark, []), F.lit(False))
     expected = [(root, other, paths, True) for root, other, dist, paths in graph.reach() if dist == 2 and root < other]
     assert_same_rows(pairs.selectExpr("src", "dst", "common_neighbors", "score BETWEEN 0 AND 0.5"), expected)
 
@@ -71,7 +70,7 @@ def test_roles_explain_most_of_the_variance(spark, data_dir):
 
 
 def test_identical_vertices_share_one_role(spark):
-    roles = role_clusters(Network.simple(edge_table(spark, [(1, 2), (3, 4)])), roles=5)
+    roles = role_clusters(simple_network(spark, [(1, 2), (3, 4)]), roles=5)
     assert_same_rows(roles, [(vertex, 1, 0, 1, 0) for vertex in (1, 2, 3, 4)])
 
 

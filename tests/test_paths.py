@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, SEVEN, diamond_chain, edge_table, table
+from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, SEVEN, diamond_chain, edge_table, simple_network, table
 from tieflow.operators import landmarks, paths, routes
 from tieflow.operators.network import Network
 from tieflow.operators.roots import select_roots
 
 ROOTS = [5, 5, LOWEST, -1, 30, 40, None]
-REQUESTS = [(1, HIGHEST), (HIGHEST, 1), (1, HIGHEST), (5, 7), (6, LOWEST), (-1, 2**53), (30, 30), (1, 20), (9, 9), (None, 1)]
+REQUESTS = [(1, HIGHEST), (HIGHEST, 1), (1, HIGHEST), (5, 7), (6, LOWEST), (-1, 2**53), (30, 30)]
+REQUESTS += [(1, 20), (9, 9), (None, 1)]
 
 
 def test_all_pairs_with_credits(spark, any_scale):
@@ -36,20 +37,21 @@ def test_edge_credits_from_roots(spark, any_scale):
 
 
 def test_fanout_and_credits_of_one_root(spark):
-    network = Network.simple(edge_table(spark, SEVEN))
-    children, credits = [0, 2, 0, 2, 2, 1, 0], [1, 3, 1, 4.5, 7, 1.5, 1]
+    network = simple_network(spark, SEVEN)
+    children = [0, 2, 0, 2, 2, 1, 0]
     assert_same_rows(paths.dag_fanout(network, [5]), [(5, v, n, n == 0) for v, n in enumerate(children, start=1)])
-    assert_same_rows(paths.vertex_credits(network, [5]), [(5, v, credit) for v, credit in enumerate(credits, start=1)])
+    states = [(3, 1, 1), (2, 1, 3), (3, 1, 1), (1, 1, 4.5), (0, 1, 7), (1, 1, 1.5), (2, 2, 1)]
+    assert_same_rows(paths.vertex_credits(network, [5]), [(5, v, *state) for v, state in enumerate(states, start=1)])
 
 
 def test_more_roots_than_one_batch_holds(spark):
     rows = [(vertex, vertex // 10) for vertex in range(70)]
     expected = [row[:3] for row in Graph(rows).reach()]
-    assert_same_rows(paths.hop_distances(Network.simple(edge_table(spark, rows)), None), expected)
+    assert_same_rows(paths.hop_distances(simple_network(spark, rows), None), expected)
 
 
 def test_path_counts_do_not_wrap(spark):
-    pairs = paths.all_pairs(Network.simple(edge_table(spark, diamond_chain(70))))
+    pairs = paths.all_pairs(simple_network(spark, diamond_chain(70)))
     assert rows_of(pairs.where("root = 0 AND id = 210")) == [(0, 210, 140, 2.0**70)]
 
 
@@ -79,7 +81,7 @@ def test_requests_get_the_smallest_shortest_route(spark, any_scale):
     answers = [(4, 1, there), (4, 1, back), (4, 1, there), (2, 3, [5, LOWEST, 7]), (2, 2, [6, 5, LOWEST])]
     answers += [(2, 1, [-1, 0, 2**53]), (0, 1, [30]), *[(None, None, None)] * 3]
     assert_same_rows(
-        routes.requested_paths(Network.simple(edge_table(spark, ODD_ROWS)), edge_table(spark, REQUESTS)),
+        routes.requested_paths(simple_network(spark, ODD_ROWS), edge_table(spark, REQUESTS)),
         [(*request, *answer) for request, answer in zip(REQUESTS, answers, strict=True)],
     )
 
@@ -93,7 +95,7 @@ def test_requests_load_the_edges_of_their_paths(spark, any_scale):
         users.update(uses.keys())
         traffic.update({position: count / len(options) for position, count in uses.items()})
     assert_same_rows(
-        routes.requested_edge_load(Network.simple(edge_table(spark, ODD_ROWS)), edge_table(spark, REQUESTS)),
+        routes.requested_edge_load(simple_network(spark, ODD_ROWS), edge_table(spark, REQUESTS)),
         [(*edges[position], count, traffic[position]) for position, count in users.items()],
     )
 

@@ -1,6 +1,6 @@
 """Checkpoints, and the joins, ranks and pairings that have to survive skew."""
 
-from itertools import accumulate, combinations
+from itertools import combinations
 from types import SimpleNamespace
 
 import pytest
@@ -49,10 +49,14 @@ def test_attach_equals_a_plain_join(spark, any_scale, how):
     assert_same_rows(attach(rows, settle(lookup), ["k"], how), rows_of(rows.join(lookup, "k", how)))
 
 
-def test_a_hot_key_does_not_gather_in_one_partition(spark, set_limits):
-    set_limits({limits.BROADCAST_BYTES: 1_000, limits.HOT_KEY_ROWS: 1_000})
-    rows = spark.range(0, 20_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 7) AS k")
-    lookup = settle(spark.range(20_000).selectExpr("id AS k", "-id AS v"))
+def test_identical_rows_of_a_hot_key_do_not_gather_in_one_partition(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(limits.BROADCAST_BYTES.setting, 1_000)
+    session.conf.set(limits.HOT_KEY_ROWS.setting, 1_000)
+    rows = session.range(0, 20_000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 7) AS k")
+    lookup = settle(session.range(20_000).selectExpr("id AS k", "-id AS v"))
     assert largest_partition(attach(rows, lookup, ["k"])) < 3_000
     with RepeatedJoin(rows, ["k"]) as repeated:
         assert largest_partition(repeated.join(lookup)) < 3_000
@@ -62,8 +66,7 @@ def test_a_hot_key_does_not_gather_in_one_partition(spark, set_limits):
 @pytest.mark.parametrize("by", [[], ["k"]])
 def test_running_totals_carry_across_ranges(spark, any_scale, by):
     rows = [(min(n % 7, 2) if by else 0, n) for n in range(60)]
-    groups = [[row for row in rows if row[0] == key] for key in range(3)]
-    expected = [(*row, total) for group in groups for row, total in zip(group, accumulate(n for _, n in group), strict=True)]
+    expected = [(key, n, sum(m for other, m in rows if other == key and m <= n)) for key, n in rows]
     totals = with_running_total(settle(table(spark, rows, "k INT, n BIGINT")), by, ["n"], F.col("n"), "total")
     assert_same_rows(totals.select("k", "n", "total"), expected)
 

@@ -33,7 +33,9 @@ def test_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize(("query", "table", "expected"), WITH_BRUTE_FORCE, ids=[row[0].__name__ for row in WITH_BRUTE_FORCE])
+@pytest.mark.parametrize(
+    ("query", "table", "expected"), WITH_BRUTE_FORCE, ids=[query.__name__ for query, *_ in WITH_BRUTE_FORCE]
+)
 def test_matches_brute_force(spark, data_dir, query, table, expected):
     graph = Graph(rows_of(read_table(spark, data_dir, table), "src", "dst"))
     assert_same_rows(query(spark, data_dir), expected(graph))
@@ -41,7 +43,7 @@ def test_matches_brute_force(spark, data_dir, query, table, expected):
 
 def test_propagate_matches_brute_force(spark, data_dir):
     rows = rows_of(read_table(spark, data_dir, "friendships"), "src", "dst")
-    expected = [(direction, *row) for direction in DIRECTIONS for row in brute_force.spread_smallest(rows, direction, 4)]
+    expected = [(way, *row) for way in DIRECTIONS for row in brute_force.spread_smallest(rows, way, 4)]
     assert_same_rows(attributes.propagate(spark, data_dir), expected)
 
 

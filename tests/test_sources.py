@@ -58,7 +58,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "ties.txt").write_text("".join(f"{n} {n}\n" for n in range(1, 301)))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    assert_same_rows(read_numbered_lines(splitting, str(tmp_path)), [("ties.txt", n, f"{n} {n}") for n in range(1, 301)])
+    lines = read_numbered_lines(splitting, str(tmp_path))
+    assert_same_rows(lines, [("ties.txt", n, f"{n} {n}") for n in range(1, 301)])
 
 
 def test_scores_are_printed_with_the_fewest_digits(spark):
@@ -94,13 +95,14 @@ def store(spark, tmp_path):
 
 
 def test_store_applies_upserts_and_deletes_across_snapshots(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     steps = [
         [(1, "a", False), (2, "b", False), (3, "c", None)],
         [(1, None, False), (2, None, True)],
         [(2, "back", False), (9, None, True)],
         [],
         [(3, None, True), (4, "d", False)],
+        [(3, "again", False)],
     ]
     assert store.read("values").isEmpty()
     expected = {}

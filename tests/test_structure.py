@@ -5,9 +5,8 @@ import pytest
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows
-from tests.graphs import ODD_ROWS, clique, edge_table, random_graph
-from tieflow.operators import degrees, spreading, triangles, two_hops
-from tieflow.operators.network import Network
+from tests.graphs import ODD_ROWS, clique, random_graph, simple_network
+from tieflow.operators import cores, degrees, triangles, two_hops
 
 # Three adjacent hubs whose followers overlap, with some ties among the followers.
 HUBS = [
@@ -25,31 +24,31 @@ pytestmark = pytest.mark.usefixtures("any_scale")
 def test_components_of_a_long_path_and_odd_rows(spark):
     rows = [*ODD_ROWS, *((vertex, vertex + 1) for vertex in range(100, 200))]
     expected = [(vertex, part[0], len(part)) for part in Graph(rows).components for vertex in part]
-    assert_same_rows(Network.simple(edge_table(spark, rows)).components.df, expected)
+    assert_same_rows(simple_network(spark, rows).components.df, expected)
 
 
 def test_every_triangle_has_three_corners(spark):
     graph = Graph(HUBS)
     expected = [(ego, src, dst) for src, dst in graph.edges for ego in graph.nbrs[src] & graph.nbrs[dst]]
-    assert_same_rows(triangles.corners(Network.simple(edge_table(spark, HUBS))), expected)
+    assert_same_rows(triangles.corners(simple_network(spark, HUBS)), expected)
 
 
 def test_suggestions_around_hubs_are_exact(spark):
-    suggested = two_hops.suggest_contacts(Network.simple(edge_table(spark, HUBS)), count=3)
+    suggested = two_hops.suggest_contacts(simple_network(spark, HUBS), count=3)
     assert_same_rows(suggested, brute_force.suggestions(Graph(HUBS), count=3))
 
 
 def test_ego_betweenness_around_hubs_is_exact(spark):
-    scores = two_hops.ego_betweenness(Network.simple(edge_table(spark, HUBS)))
+    scores = two_hops.ego_betweenness(simple_network(spark, HUBS))
     assert_same_rows(scores, brute_force.ego_betweenness(Graph(HUBS)))
 
 
 def test_core_numbers_match_peeling(spark):
     rows = [*HUBS, *clique(*range(300, 307)), (306, 307), (307, 308), (308, 309)]
-    assert_same_rows(spreading.core_numbers(Network.simple(edge_table(spark, rows))), brute_force.core_numbers(Graph(rows)))
+    assert_same_rows(cores.core_numbers(simple_network(spark, rows)), brute_force.core_numbers(Graph(rows)))
 
 
 def test_pages_hold_every_neighbour_in_order(spark):
     lists = {vertex: sorted(nbrs) for vertex, nbrs in Graph(HUBS).nbrs.items()}
     expected = [(v, at // 4 + 1, nbrs[at : at + 4]) for v, nbrs in lists.items() for at in range(0, len(nbrs), 4)]
-    assert_same_rows(degrees.adjacency_pages(Network.simple(edge_table(spark, HUBS)), page_size=4), expected)
+    assert_same_rows(degrees.adjacency_pages(simple_network(spark, HUBS), page_size=4), expected)

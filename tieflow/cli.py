@@ -82,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (score, score_table):
         subparser.add_argument("--single-file", action="store_true", help="write one part file; for small results")
         roots = subparser.add_mutually_exclusive_group()
-        roots.add_argument("--roots", type=int, nargs="+", metavar="ID", help="count only the paths from these vertices")
+        roots.add_argument("--roots", type=int, nargs="+", metavar="ID", help="count only paths from these vertices")
         roots.add_argument("--roots-table", metavar="PATH", help="take the roots from a Parquet table's root column")
     resume.add_argument("--batches", type=int, default=16, help="how many batches to deal the roots into")
     resume.add_argument("--stop-after", type=int, metavar="N", help="stop after N batches")

@@ -32,7 +32,7 @@ class LiveScores:
             self.store.commit(scores=scores_by_component(Network.simple(pairs)))
 
     def apply(self, events: DataFrame) -> None:
-        """Apply a batch of events in one commit. Repeated events, and those older than a pair's last, change nothing."""
+        """Apply events in one commit. Repeated ones, and those older than a pair's last, change nothing."""
         if changes := self.changes_for(events):
             self.store.commit(**changes)
 

@@ -16,7 +16,9 @@ from tieflow.sources.files import require_apart
 from tieflow.sources.tables import replace_table
 
 
-def load_graph(spark: SparkSession, input_path: str, graph_path: str, quarantine_path: str | None = None) -> PropertyGraph:
+def load_graph(
+    spark: SparkSession, input_path: str, graph_path: str, quarantine_path: str | None = None
+) -> PropertyGraph:
     """Store edge lists as the Parquet tables ``edges``, with a starting ``score`` of 0, and ``vertices``."""
     require_apart(spark, input_path, graph_path, quarantine_path)
     parsed = settle(read_edge_list(spark, input_path, quarantine_path)).df
@@ -49,9 +51,10 @@ def validate_edge_lists(lines: DataFrame, quarantine_path: str) -> DataFrame:
 
 def store_adjacency_lists(network: Network, path: str, page_size: int = 1_000) -> DataFrame:
     """Store sorted neighbour ids as pages of space-separated text: ``(id, page_no, neighbor_count, neighbors)``."""
-    pages = adjacency_pages(network, page_size)
-    as_text = pages.select("id", "page_no", F.size("neighbors").alias("neighbor_count"), id_list_text("neighbors").alias("neighbors"))
-    return replace_table(as_text, path)
+    pages = adjacency_pages(network, page_size).select(
+        "id", "page_no", F.size("neighbors").alias("neighbor_count"), id_list_text("neighbors").alias("neighbors")
+    )
+    return replace_table(pages, path)
 
 
 def store_landmark_distances(network: Network, roots: Roots, path: str) -> DataFrame:

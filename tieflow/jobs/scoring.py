@@ -30,7 +30,7 @@ def score_edge_lists(
 
 
 def score_edges(edges: DataFrame, output_path: str, roots: Roots = None, single_file: bool = False) -> DataFrame:
-    """Score every row of an edge table, by all pairs or from ``roots``, and return the scores read back from the output."""
+    """Score every row of an edge table, by all pairs or from ``roots``, and return the scores as read back."""
     require_replaceable(edges.sparkSession, output_path)
     write_edge_scores(edge_betweenness_per_row(edges.select("src", "dst"), roots), output_path, single_file=single_file)
     return read_edge_scores(edges.sparkSession, output_path)

@@ -21,7 +21,8 @@ class VertexTable:
     def initialize(self, vertices: DataFrame) -> None:
         """Write the starting vertices, unless that has been done."""
         if not self.store.steps:
-            self.store.commit(vertices=vertices.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at"))
+            unedited = vertices.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
+            self.store.commit(vertices=unedited)
 
     def merge(self, updates: DataFrame) -> None:
         """Let each vertex's latest edit overwrite all its attributes, nulls too, if it is later than the one stored.
@@ -29,6 +30,7 @@ class VertexTable:
         Edits of unknown vertices are ignored, and merging the same edits again changes nothing.
         """
         applied = self.read().selectExpr("id", "struct(changed_at, update_id) AS applied")
-        later = settle(latest_updates(updates).join(applied, "id").where("struct(changed_at, update_id) > applied").drop("applied"))
+        matched = latest_updates(updates).join(applied, "id")
+        later = settle(matched.where("struct(changed_at, update_id) > applied").drop("applied"))
         if later.rows:
             self.store.commit(vertices=later.df)

@@ -1,7 +1,6 @@
 """Predicting edge betweenness from local structure, so that new groups can be scored without a search."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tieflow.learning.models import fit_value
 from tieflow.operators.betweenness import edge_scores, with_scores
@@ -38,7 +37,7 @@ def predict_edge_betweenness(network: Network, held_out: Column) -> DataFrame:
     ``held_out`` is a condition on ``component``; the scores of those components play no part in training. Edges are
     weighted so that small components count about as much as large ones.
     """
-    described = attach_ends(network.with_component(tie_overlap(network), "src"), settle(two_step_walks(network)))
+    described = attach_ends(network.with_link_component(tie_overlap(network)), settle(two_step_walks(network)))
     edges = settle(with_scores(described, edge_scores(network)).withColumn("held_out", held_out)).df
     prediction = fit_value(edges.where("NOT held_out"), FEATURES, "ln(betweenness)", weight="1 / component_size")
     return edges.select("src", "dst", "held_out", "betweenness", prediction.alias("predicted_log"))

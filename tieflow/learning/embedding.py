@@ -21,18 +21,20 @@ from tieflow.tasks.placement import place_landmarks, place_vertices
 def distance_embedding(network: Network, roots: Roots, dimensions: int = 3, max_landmarks: int = 256) -> DataFrame:
     """Fit a vector to each vertex's distances from the roots: ``(id, anchor, height, position, fit_error)``.
 
-    The best-connected ``max_landmarks`` roots are placed among themselves first; that small model then goes to the tasks,
-    which place all vertices independently. ``anchor`` is the smallest landmark that reaches the vertex, and vectors are
-    comparable only under one anchor. Everything but ``id`` is null where no landmark reaches.
+    The best-connected ``max_landmarks`` roots are placed among themselves first. That small model then goes to the
+    tasks, which place all vertices independently. ``anchor`` is the smallest landmark that reaches the vertex, and
+    vectors are comparable only under one anchor. Everything but ``id`` is null where no landmark reaches.
     """
     chosen = select_roots(network.degrees.df, roots).join(network.degrees.select("id AS root", "degree").df, "root")
     landmarks = sorted(row.root for row in chosen.orderBy(F.desc("degree"), "root").take(max_landmarks))
-    ids = F.lit(landmarks).cast("array<bigint>")
+    hops_in_order = F.transform(
+        F.lit(landmarks).cast("array<bigint>"), lambda root: F.coalesce(F.col("by_root")[root], F.lit(-1))
+    )
     reached = settle(
         hop_distances(network, F.col("id").isin(landmarks))
         .groupBy("id")
         .agg(F.expr("min(root) AS anchor"), F.expr("map_from_entries(collect_list(struct(root, dist))) AS by_root"))
-        .select("id", "anchor", F.transform(ids, lambda root: F.coalesce(F.col("by_root")[root], F.lit(-1))).alias("hops"))
+        .select("id", "anchor", hops_in_order.alias("hops"))
     ).df
 
     among_landmarks = sorted(reached.where(F.col("id").isin(landmarks)).select("id", "hops").collect())

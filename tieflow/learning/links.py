@@ -21,8 +21,8 @@ FEATURES = (
 def predict_new_links(network: Network, added: DataFrame, held_out: Column) -> DataFrame:
     """Score all pairs two hops apart: ``(src, dst, common_neighbors, was_added, held_out, score)``.
 
-    ``added`` lists the pairs that became ties later. ``held_out`` is a condition on ``src`` and ``dst``; the outcomes of
-    those pairs play no part in training.
+    ``added`` lists the pairs that became ties later. ``held_out`` is a condition on ``src`` and ``dst``; the outcomes
+    of those pairs play no part in training.
     """
     outcomes = canonical_edges(added).selectExpr("src", "dst", "true AS was_added").distinct()
     described = attach_ends(settle(open_pairs(network)).df, network.degrees)

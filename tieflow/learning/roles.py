@@ -30,5 +30,5 @@ def role_clusters(network: Network, roles: int, seed: int = 0) -> DataFrame:
         " + ".join(f"pow({feature} - ({float(value)!r}D), 2)" for feature, value in zip(scaled, centre, strict=True))
         for centre in sorted(centres, key=lambda centre: centre[1])
     )
-    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return vertices.df.selectExpr("*", f"array({distances}) AS distances").withColumn("role_id", nearest).drop("distances")
+    placed = vertices.df.selectExpr("*", f"array({distances}) AS distances")
+    return placed.selectExpr(*measured.columns, "int(array_position(distances, array_min(distances)) - 1) AS role_id")

@@ -21,16 +21,20 @@ def top_bottlenecks(network: Network, count: int) -> DataFrame:
 
     ``pair_share`` divides by the component's number of pairs, which makes scores comparable across components.
     """
-    scores = network.with_component(with_tie_level(edge_scores(network), "betweenness"), "src")
+    scores = network.with_link_component(with_tie_level(edge_scores(network), "betweenness"))
     return top_per_group(scores, ["component"], _highest_first(), count).selectExpr(
-        *("component", "rank_no", "src", "dst", "betweenness"),
+        "component",
+        "rank_no",
+        "src",
+        "dst",
+        "betweenness",
         "betweenness / (component_size * (component_size - 1D) / 2) AS pair_share",
     )
 
 
 def busiest_edges(network: Network) -> DataFrame:
     """List the edges that tie for the highest score of their component: ``(component, src, dst, betweenness)``."""
-    scores = network.with_component(edge_betweenness(network), "src").drop("component_size")
+    scores = network.with_link_component(edge_betweenness(network)).drop("component_size")
     return near_top(settle(scores), ["component"], "betweenness")
 
 
@@ -54,7 +58,7 @@ def attack_curve(network: Network, percentages: Sequence[int]) -> DataFrame:
     ranked = settle(with_rank(settle(with_tie_level(edge_scores(network), "betweenness")), [], _highest_first()))
     removed = {percentage: ranked.rows * percentage // 100 for percentage in percentages}
     most = max(removed.values())
-    cases = ", ".join(f"({percentage} AS removed_pct, {edges}L AS removed_edges)" for percentage, edges in removed.items())
+    cases = ", ".join(f"({share} AS removed_pct, {edges}L AS removed_edges)" for share, edges in removed.items())
     each_case, case_key = f"inline(array({cases}))", ["removed_pct", "removed_edges"]
 
     survivors = ranked.df.where(f"rank_no > {most}").select("src", "dst")
@@ -95,7 +99,7 @@ def backbone(network: Network) -> DataFrame:
         forest.append(chosen.df)
         merged = attach_ends(between.df, connected_components(chosen).select("id", "component"))
         between = settle(merged.selectExpr("src_component AS src", "dst_component AS dst", "edge").where("src <> dst"))
-    kept = network.with_component(union_all(forest).select("edge.*"), "src")
+    kept = network.with_link_component(union_all(forest).select("edge.*"))
     return kept.select("src", "dst", "component", "betweenness")
 
 
@@ -118,7 +122,7 @@ def place_monitors(network: Network, count: int) -> DataFrame:
         best = (
             near_top(settle(gains.selectExpr("component", "id", coverage)), ["component"], "coverage")
             .groupBy("component")
-            .agg(*map(F.expr, (f"{pick_no} AS pick_no", "min(id) AS id", "min_by(coverage, id) AS coverage")))
+            .agg(F.lit(pick_no).alias("pick_no"), F.expr("min(id) AS id"), F.expr("min_by(coverage, id) AS coverage"))
         )
         picks = settle(best if picks is None else picks.df.unionByName(best))
     return picks.df

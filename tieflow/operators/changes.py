@@ -13,7 +13,8 @@ from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 
 def is_tie_event() -> Column:
     """Whether an event counts: it has both ends and a time, and its ``kind`` is exactly ``add`` or ``remove``."""
-    return F.expr("(src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL AND kind IN ('add', 'remove')) IS TRUE")
+    is_complete = F.expr("src IS NOT NULL AND dst IS NOT NULL AND event_time IS NOT NULL AND kind IS NOT NULL")
+    return is_complete & F.col("kind").isin("add", "remove")
 
 
 def latest_tie_events(events: DataFrame) -> DataFrame:
@@ -21,29 +22,22 @@ def latest_tie_events(events: DataFrame) -> DataFrame:
 
     The columns are ``(src, dst, event_time, event_id, is_present, events)``; the last counts the pair's rows.
     """
-    return (
-        canonical_edges(events.where(is_tie_event()))
-        .groupBy("src", "dst")
-        .agg(F.expr("max(struct(event_time, event_id, kind = 'add' AS is_present)) AS latest"), F.expr("count(1) AS events"))
-        .select("src", "dst", "latest.*", "events")
-    )
+    latest = F.expr("max(struct(event_time, event_id, kind = 'add' AS is_present)) AS latest")
+    by_pair = canonical_edges(events.where(is_tie_event())).groupBy("src", "dst")
+    return by_pair.agg(latest, F.expr("count(1) AS events")).select("src", "dst", "latest.*", "events")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Keep the latest edit of each ``id``, by ``changed_at`` (null first) and ``update_id``; ``edits`` counts them all."""
+    """Keep each ``id``'s latest edit, by ``changed_at`` (null first) and ``update_id``, and count its ``edits``."""
     order = ["changed_at", "update_id"]
-    values = [name for name in updates.columns if name not in ("id", *order)]
-    return (
-        updates.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.max_by(F.struct(*order, *values), F.struct(*order)).alias("latest"), F.expr("count(DISTINCT update_id) AS edits"))
-        .select("id", "latest.*", "edits")
-    )
+    latest = F.max_by(F.struct(*updates.drop("id").columns), F.struct(*order)).alias("latest")
+    by_vertex = updates.where("id IS NOT NULL").groupBy("id")
+    return by_vertex.agg(latest, F.expr("count(DISTINCT update_id) AS edits")).select("id", "latest.*", "edits")
 
 
 def scores_by_component(network: Network) -> DataFrame:
     """Score every link and name its component, as ``rescore`` needs them: ``(src, dst, component, betweenness)``."""
-    return network.with_component(edge_betweenness(network), "src").select("src", "dst", "component", "betweenness")
+    return network.with_link_component(edge_betweenness(network)).select("src", "dst", "component", "betweenness")
 
 
 def rescore(scores: DataFrame, flips: Settled) -> DataFrame:
@@ -79,8 +73,8 @@ def merge_components(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 def repair_distances(known: DataFrame, links: DataFrame, added: DataFrame) -> DataFrame:
     """Return the rows of ``known``, which are ``(root, id, dist, paths)``, that new links add or change.
 
-    ``links`` is the simple graph with ``added`` in it. Every new shortest path follows old ones up to its first new link,
-    so offers start there and spread only while they are at least as short as the best so far.
+    ``links`` is the simple graph with ``added`` in it. Every new shortest path follows an old one up to its first new
+    link, so offers start there and spread only while they are at least as short as the best so far.
     """
     arcs = both_ways(added.select("src", "dst"))
     ends = settle(arcs.select("id").distinct())
@@ -92,7 +86,7 @@ def repair_distances(known: DataFrame, links: DataFrame, added: DataFrame) -> Da
             offers = settle(onward.agg(F.expr("sum(paths) AS paths")))
             rivals = union_all([known, *accepted]).join(offers.hinted(), ["root", "id"], "left_semi")
             wave = settle(_shortest(offers.df.unionByName(rivals.withColumn("paths", F.lit(0.0)))).where("paths > 0"))
-            accepted.append(wave.df)
+            accepted.append(wave.compacted())
             if not wave.rows:
                 break
             sent = adjacency.join(wave)

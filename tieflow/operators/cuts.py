@@ -1,8 +1,8 @@
 """Single points of failure, found from one spanning tree instead of one search per removal.
 
 A vertex's *line* is its path down from the tree's root. A link outside the tree joins two lines that share a prefix,
-and the prefix's length is the link's *fork*. A subtree at depth ``d`` has a way out, other than through its top, exactly
-if one of its links forks at ``d`` or above (after Tarjan and Vishkin, 1985).
+and the prefix's length is the link's *fork*. A subtree at depth ``d`` has a way out, other than through its top,
+exactly if one of its links has a fork of at most ``d`` (after Tarjan and Vishkin, 1985).
 """
 
 from pyspark.sql import DataFrame
@@ -42,7 +42,12 @@ def cut_vertices(network: Network) -> DataFrame:
         .agg(F.expr("sum(size) AS size"), F.expr("count_if(highest_fork < depth) AS ways_around"))
         .where("ways_around = 0")
         .groupBy(F.expr("parent AS id"))
-        .agg(*map(F.expr, ("count(1) AS loose", "sum(size) AS total", "max(size) AS most", "sum(size * size) AS squares")))
+        .agg(
+            F.expr("count(1) AS loose"),
+            F.expr("sum(size) AS total"),
+            F.expr("max(size) AS most"),
+            F.expr("sum(size * size) AS squares"),
+        )
     )
     return (
         network.with_component(loose_pieces)
@@ -61,11 +66,12 @@ def _subtrees(network: Network) -> tuple[DataFrame, DataFrame]:
     """Return the proper subtrees as ``(id, parent, depth, size, highest_fork)``, and the links outside the tree."""
     lines = settle(spanning_routes(network).selectExpr("id", "reverse(route) AS line"))
     cross_links = (
-        attach_ends(network.links.select("src", "dst"), lines)
+        attach_ends(network.spread_links(), lines)
         .where("NOT array_contains(src_line, dst) AND NOT array_contains(dst_line, src)")
         .withColumn("fork", F.expr("size(array_intersect(src_line, dst_line))"))
     )
-    forks = cross_links.selectExpr("explode(array(src, dst)) AS id", "fork").groupBy("id").agg(F.min("fork").alias("fork"))
+    cross_ends = cross_links.selectExpr("explode(array(src, dst)) AS id", "fork")
+    forks = cross_ends.groupBy("id").agg(F.expr("min(fork) AS fork"))
     subtrees = (
         lines.df.join(forks, "id", "left")
         .selectExpr("line", "fork", "posexplode(line) AS (depth, id)")

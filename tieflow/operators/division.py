@@ -60,7 +60,7 @@ def divisive_communities(network: Network) -> DataFrame:
 
 def _removals(network: Network) -> DataFrame:
     """List the removals with their sort keys and their gains, which are in units of ``1 / (4 * edges^2)``."""
-    placed = attach_ends(network.with_component(network.links, "src"), network.degrees)
+    placed = attach_ends(network.with_link_component(network.links), network.degrees)
     edges = placed.selectExpr("*", "component AS piece", "true AS alive").select(*_EDGE_COLUMNS)
     pieces = _measured(
         placed.groupBy("component")
@@ -137,7 +137,7 @@ def _remove_one_edge_each(network: Network, edges: DataFrame, pieces: Settled) -
     removals = taken.df.join(sides, "piece").join(cuts, "piece").selectExpr("*", "0L AS step", gain)
 
     inside = placed.where("src_part = dst_part")
-    sizes = inside.groupBy("piece", "src_part").agg(F.expr("count(1) AS edges"), F.expr("max(src_vertices) AS vertices"))
+    sizes = inside.groupBy("piece", "src_part", F.expr("src_vertices AS vertices")).agg(F.expr("count(1) AS edges"))
     return (
         settle(removals.select(*_REMOVAL_COLUMNS)).df,
         inside.withColumn("piece", F.col("src_part")).select(*_EDGE_COLUMNS),

@@ -12,7 +12,7 @@ from tieflow.plans.joins import attach_ends
 
 
 def group_modularity(network: Network, groups: DataFrame, default: str) -> DataFrame:
-    """Judge each group of a simple network: ``(name, vertices, inner_edges, cut_edges, modularity)``.
+    """Assess each group of a simple network: ``(name, vertices, inner_edges, cut_edges, modularity)``.
 
     A group's modularity is its share of the edges less the share that random wiring would give it.
     """
@@ -25,7 +25,9 @@ def group_modularity(network: Network, groups: DataFrame, default: str) -> DataF
         .groupBy("name")
         .agg(*(F.sum(name).alias(name) for name in ("vertices", "degree", "inner_edges")))
         .selectExpr(
-            *("name", "vertices", "inner_edges"),
+            "name",
+            "vertices",
+            "inner_edges",
             "degree - 2 * inner_edges AS cut_edges",
             f"2 * inner_edges / {ends} - pow(degree / {ends}, 2) AS modularity",
         )

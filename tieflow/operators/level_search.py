@@ -10,12 +10,11 @@ a child is then the parent's paths times the child's pull.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
@@ -31,6 +30,8 @@ VALUE_LANES = 16
 # Roots per batch when a bit is all that each needs.
 BIT_LANES = 64
 
+_LEVEL_KEYS = ("batch", "id", "dist", "lanes")
+
 
 class Detail(IntEnum):
     """How much a search finds out. Each degree includes those before it."""
@@ -75,108 +76,116 @@ class LevelSearch:
     def __init__(self, network: Network, seeds: Seeds, detail: Detail, max_hops: int | None = None):
         network.require_plain()
         self.network, self.seeds, self.detail = network, seeds, detail
-        self._values = [f"v{lane}" for lane in range(seeds.width if detail >= Detail.PATHS else 0)]
-        self._sums = [F.expr(f"sum({value}) AS {value}") for value in self._values]
-        self._pulls: list[Settled] = []
+        self._open = "open_" if "open_copies" in network.links.columns else ""
         with network.adjacency() as adjacency:
-            self._levels = self._forward(adjacency, "copies", max_hops)
+            levels = self._forward(adjacency, max_hops)
             if detail == Detail.CREDITS:
-                copies = "open_copies" if "open_copies" in network.links.columns else "copies"
-                self._pulls = self._backward(adjacency, copies)
-                if copies != "copies":
-                    self._levels = self._forward(adjacency, copies, max_hops)
+                levels = self._backward(adjacency, levels)
+        self._state = union_all(level.compacted() for level in levels)
 
     def arrivals(self) -> DataFrame:
-        """Count the roots at each distance from each vertex: ``(id, dist, roots)``, one row per batch."""
-        return union_all(level.df for level in self._levels).selectExpr("id", "dist", "bit_count(lanes) AS roots")
+        """Sum over the roots of a batch at each distance from a vertex: ``(id, dist, roots)``.
+
+        If credits were found, ``passing`` is the traffic of those roots that goes on beyond the vertex.
+        """
+        sums = ["bit_count(lanes) AS roots"]
+        if self.detail == Detail.CREDITS:
+            onward = self._each("IF(paths{0} > 0, paths{0} * (pull{0} - 1 / paths{0}), 0D)")
+            sums.append(f"{' + '.join(onward)} AS passing")
+        return self._state.selectExpr("id", "dist", *sums)
 
     def pairs(self) -> DataFrame:
-        """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if they were found."""
+        """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if found."""
+        arrays, found = set(), []
+        if self.detail >= Detail.PATHS:
+            arrays.add("paths")
+            found.append("paths[lane] AS paths")
         if self.detail == Detail.CREDITS:
-            credit = "IF(pull[lane] = try_divide(1, paths[lane]), 1D, paths[lane] * pull[lane]) AS credit"
-            reached = self._per_lane(self._by_vertex).where("dist[lane] IS NOT NULL")
-            return reached.selectExpr("batch", "lane", "id", "dist[lane] AS dist", "paths[lane] AS paths", credit)
-        levels = union_all(level.df for level in self._levels)
-        if self._values:
-            spread = levels.selectExpr("*", f"posexplode(array({', '.join(self._values)})) AS (lane, paths)")
-        else:
-            spread = self._per_lane(levels)
-        return spread.where("getbit(lanes, lane) = 1").drop("lanes", *self._values)
+            arrays |= {f"{self._open}paths", "pull"}
+            # Written so that a vertex which passes nothing on has a credit of exactly 1.
+            passing = "paths[lane] * (pull[lane] - 1 / paths[lane])"
+            found.append(f"{self._open}paths[lane] / paths[lane] * (1 + {passing}) AS credit")
+        packed = (self._array(name + "{0}", name) for name in sorted(arrays))
+        reached = self._per_lane(self._state.selectExpr(*_LEVEL_KEYS, *packed)).where("getbit(lanes, lane) = 1")
+        return reached.selectExpr("batch", "lane", "id", "dist", *found)
 
     def dag(self) -> DataFrame:
         """List the links on each root's shortest paths, with the ``flow`` on one copy if credits were found.
 
         The columns are ``(batch, lane, src, dst, copies, parent, child, dist)``; ``dist`` is the child's.
         """
-        ends = attach_ends(self.network.links, settle(self._by_vertex), also_on=["batch"])
+        arrays, flow = [self._array("max(IF(getbit(lanes, {0}) = 1, dist, NULL))", "dist")], []
+        if self.detail == Detail.CREDITS:
+            arrays += [self._array("sum(paths{0})", "paths"), self._array("sum(pull{0})", "pull")]
+            flow = ["IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"]
+        by_vertex = settle(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
+        ends = attach_ends(self.network.spread_links(), by_vertex, also_on=["batch"])
         steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
-        flow = "IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"
         return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
-            *("batch", "lane", "src", "dst", "copies"),
+            "batch",
+            "lane",
+            "src",
+            "dst",
+            "copies",
             "IF(downward, src, dst) AS parent",
             "IF(downward, dst, src) AS child",
             "greatest(src_dist[lane], dst_dist[lane]) AS dist",
-            *([flow] if self._pulls else []),
+            *flow,
         )
 
-    def _forward(self, adjacency: RepeatedJoin, copies: str, max_hops: int | None) -> list[Settled]:
-        ones = (f"IF(lane = {lane}, 1D, 0D) AS {value}" for lane, value in enumerate(self._values))
+    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None) -> list[Settled]:
+        kinds = sorted({"", self._open}) if self.detail >= Detail.PATHS else []
+
+        def each_count(template: str) -> list[str]:
+            return [text for kind in kinds for text in self._each(template, kind=kind)]
+
+        ones = each_count("IF(lane = {0}, 1D, 0D) AS {kind}paths{0}")
+        carried = each_count("{kind}paths{0} * {kind}copies AS {kind}paths{0}")
+        sums = [F.expr(total) for total in each_count("sum({kind}paths{0}) AS {kind}paths{0}")]
+        kept = each_count("IF(getbit(lanes, {0}) = 1, {kind}paths{0}, 0D) AS {kind}paths{0}")
+        largest = f"max({' + '.join(['0D', *each_count('{kind}paths{0}')])})"
+
         levels = [self.seeds.table.select("batch", "root AS id", "0 AS dist", "shiftleft(1L, lane) AS lanes", *ones)]
-        zeros = [f"0D AS {value}" for value in self._values]
         while len(levels) - 1 != max_hops:
-            # In an undirected graph, a neighbour that was reached before lies in one of the last two levels.
+            sent = adjacency.join(levels[-1]).selectExpr(
+                "batch", "nbr AS id", "dist + 1 AS dist", "lanes AS sent", "0L AS seen", *carried
+            )
+            # In an undirected graph, a neighbour that was reached before lies in one of the last two levels. They
+            # join the same shuffle as the messages, which saves an anti join.
             visited = union_all(level.df for level in levels[-2:])
-            sent = self._send(adjacency, levels[-1], "dist + 1", copies)
-            level = self._receive(sent, visited, zeros, lanes="bit_or(sent) & ~bit_or(held)")
+            level = settle(
+                sent.union(visited.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS seen", *each_count("0D")))
+                .groupBy("batch", "id")
+                .agg(F.expr("max(dist) AS dist"), F.expr("bit_or(sent) & ~bit_or(seen) AS lanes"), *sums)
+                .where("lanes <> 0")
+                .selectExpr(*_LEVEL_KEYS, *kept),
+                largest=largest,
+            )
             if not level.rows:
                 break
+            if not math.isfinite(level.totals["largest"]):
+                raise OverflowError("a number of shortest paths exceeds the range of a double")
             levels.append(level)
         return levels
 
-    def _backward(self, adjacency: RepeatedJoin, copies: str) -> list[Settled]:
-        own_pull = [f"IF({value} > 0, 1 / {value}, 0D) AS {value}" for value in self._values]
-        pulls = [self._levels[-1].select("batch", "id", "dist", "lanes", *own_pull)]
-        for level in reversed(self._levels[:-1]):
-            sent = self._send(adjacency, pulls[-1], "dist - 1", copies)
-            pulls.append(self._receive(sent, level.df, own_pull, lanes="bit_or(held)"))
-        return pulls
-
-    def _send(self, adjacency: RepeatedJoin, level: Settled, dist: str, copies: str) -> DataFrame:
-        carried = (f"{value} * {copies} AS {value}" for value in self._values)
-        return adjacency.join(level).selectExpr(
-            "batch", "nbr AS id", f"{dist} AS dist", "lanes AS sent", "0L AS held", *carried
-        )
-
-    def _receive(self, sent: DataFrame, held: DataFrame, held_values: Sequence[str], lanes: str) -> Settled:
-        """Add what vertices were sent to what they hold, in one shuffle, and keep the lanes that ``lanes`` selects."""
-        own = held.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS held", *held_values)
-        kept = (f"IF(getbit(lanes, {lane}) = 1, {value}, 0D) AS {value}" for lane, value in enumerate(self._values))
-        level = settle(
-            sent.union(own)
-            .groupBy("batch", "id")
-            .agg(F.expr("max(dist) AS dist"), F.expr(f"{lanes} AS lanes"), *self._sums)
-            .where("lanes <> 0")
-            .selectExpr("batch", "id", "dist", "lanes", *kept),
-            largest=f"max({' + '.join(['0D', *self._values])})",
-        )
-        if level.rows and not math.isfinite(level.totals["largest"]):
-            raise OverflowError("a number of shortest paths exceeds the range of a double")
-        return level
+    def _backward(self, adjacency: RepeatedJoin, levels: list[Settled]) -> list[Settled]:
+        """Add the pull columns to every level, from the deepest up."""
+        own = self._each("IF(paths{0} > 0, 1 / paths{0}, 0D) AS pull{0}")
+        sums = [F.expr(total) for total in self._each("sum(pull{0} * {kind}copies) AS onward{0}", kind=self._open)]
+        added = self._each("IF(paths{0} > 0, 1 / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
+        pulled = [levels[-1].select("*", *own)]
+        for level in reversed(levels[:-1]):
+            received = adjacency.join(pulled[-1]).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
+            joined = level.df.hint(level.shuffle_strategy).join(received, ["batch", "id"], "left")
+            pulled.append(settle(joined.selectExpr(*level.df.columns, *added)))
+        return pulled
+
+    def _each(self, template: str, **names: str) -> list[str]:
+        """Fill a SQL template once per lane, with the lane's number as ``{0}``."""
+        return [template.format(lane, **names) for lane in range(self.seeds.width)]
+
+    def _array(self, template: str, name: str) -> str:
+        return f"array({', '.join(self._each(template))}) AS {name}"
 
     def _per_lane(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"explode(sequence(0, {self.seeds.width - 1})) AS lane")
-
-    @cached_property
-    def _by_vertex(self) -> DataFrame:
-        """One row per batch and vertex, with arrays by lane: ``dist`` and, if credits were found, ``paths`` and ``pull``."""
-
-        def by_lane(template: str, name: str) -> Column:
-            return F.expr(f"array({', '.join(template.format(lane) for lane in range(self.seeds.width))}) AS {name}")
-
-        rows = union_all(level.df for level in self._levels)
-        arrays = [by_lane("max(IF(getbit(lanes, {}) = 1, dist, NULL))", "dist")]
-        if self._pulls:
-            pulls = union_all(level.df for level in self._pulls)
-            rows = rows.selectExpr("*", "false AS is_pull").union(pulls.selectExpr("*", "true AS is_pull"))
-            arrays += [by_lane("sum(IF(is_pull, 0D, v{}))", "paths"), by_lane("sum(IF(is_pull, v{}, 0D))", "pull")]
-        return rows.groupBy("batch", "id").agg(*arrays)

@@ -26,7 +26,7 @@ def side_by_side(edges: DataFrame, graph_key: Sequence[str]) -> tuple[DataFrame,
 
 
 def components_per_graph(edges: DataFrame, graph_key: Sequence[str]) -> DataFrame:
-    """Label vertices as ``(*graph_key, id, part, part_size)``; ``part`` is an arbitrary number, unique across graphs."""
+    """Label vertices as ``(*graph_key, id, part, part_size)``; ``part`` is a number unique across graphs."""
     numbered, vertices = side_by_side(edges, graph_key)
     labels = connected_components(settle(numbered.select("src", "dst")))
     parts = labels.select("id AS number", "component AS part", "component_size AS part_size")

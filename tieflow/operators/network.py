@@ -11,6 +11,7 @@ from tieflow.operators.components import connected_components
 from tieflow.operators.edges import both_ways, canonical_edges, count_copies, valid_edges
 from tieflow.plans.checkpoints import Settled, settle
 from tieflow.plans.joins import RepeatedJoin, attach
+from tieflow.plans.limits import LEAST_TASK_ROWS, TASK_ROWS
 
 
 class Network:
@@ -82,15 +83,24 @@ class Network:
 
     def adjacency(self) -> RepeatedJoin:
         """Open the arcs for a loop that joins vertex state to them on ``id``."""
-        return RepeatedJoin(self.arcs, ["id"])
+        return RepeatedJoin(self._arcs_by_receiver, ["id"])
 
-    def with_component(self, rows: DataFrame, vertex: str = "id") -> DataFrame:
-        """Add ``component`` and ``component_size`` for a column of vertices; rows that name no vertex drop out."""
-        return attach(rows, self.components.select(f"id AS {vertex}", "component", "component_size"), [vertex])
+    def spread_links(self) -> DataFrame:
+        """Return the links in enough partitions for a step that does much work per link."""
+        return self.links.repartition(self._spread_over, "src", "dst") if self._spread_over else self.links
 
-    def with_edge_columns(self, edges: DataFrame) -> "Network":
-        """Return a network over ``edges``, which are this network's pairs with other columns, reusing the components."""
-        network = Network(edges, self.is_directed)
+    def with_component(self, vertices: DataFrame) -> DataFrame:
+        """Add ``component`` and ``component_size`` to a table with one or a few rows per vertex ``id``."""
+        return vertices.join(self.components.hinted(), "id")
+
+    def with_link_component(self, links: DataFrame) -> DataFrame:
+        """Add ``component`` and ``component_size`` to a table with one row per link."""
+        by_src = self.components.select("id AS src", "component", "component_size")
+        return attach(links, by_src, ["src"], keys=self.links.select("src"))
+
+    def with_edge_columns(self, links: DataFrame) -> "Network":
+        """Return a network over the same links with other columns, without labelling the components again."""
+        network = Network(links, self.is_directed)
         network.components = self.components
         return network
 
@@ -98,3 +108,17 @@ class Network:
         """Raise ``ValueError`` for a directed or weighted network."""
         if self.is_directed or self.is_weighted:
             raise ValueError("this operator counts undirected hops; build the network with simple() or multigraph()")
+
+    @cached_property
+    def _arcs_by_receiver(self) -> DataFrame:
+        """Ranges of receivers are even whatever the hubs, and let nearly all messages combine before the shuffle."""
+        if not self._spread_over:
+            return self.arcs
+        return settle(self.arcs.repartitionByRange(self._spread_over, "nbr", "id").sortWithinPartitions("nbr")).df
+
+    @cached_property
+    def _spread_over(self) -> int:
+        """How many cores to spread a mid-sized graph over, or 0. Spark packs its few bytes into too few partitions."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_mid_sized = 2 * LEAST_TASK_ROWS <= self.edges.rows <= cores * TASK_ROWS.of(self.spark)
+        return min(cores, self.edges.rows // LEAST_TASK_ROWS) if is_mid_sized else 0

@@ -29,11 +29,11 @@ def shortest_path_counts(network: Network, roots: Roots) -> DataFrame:
 
 
 def vertex_credits(network: Network, roots: Roots) -> DataFrame:
-    """Measure the traffic that ends at or passes through each vertex: ``(root, id, credit)``.
+    """Measure the traffic that ends at or passes through each vertex: ``(root, id, dist, paths, credit)``.
 
     Each root sends one unit to every vertex it reaches, itself included, split evenly over the shortest paths.
     """
-    return _pairs(_search(network, roots, Detail.CREDITS)).select("root", "id", "credit")
+    return _pairs(_search(network, roots, Detail.CREDITS)).select("root", "id", "dist", "paths", "credit")
 
 
 def shortest_path_dag(network: Network, roots: Roots) -> DataFrame:
@@ -58,7 +58,7 @@ def edge_credits(network: Network, roots: Roots) -> DataFrame:
 
 
 def cheapest_distances(network: Network, roots: Roots) -> DataFrame:
-    """Find the least total length from each root, and the fewest hops at that length: ``(root, id, total_cost, hops)``."""
+    """Find each root's least total lengths, and the fewest hops for them: ``(root, id, total_cost, hops)``."""
     return union_all(cheapest_costs(network, seeds) for seeds in seed_waves(network, roots))
 
 

@@ -38,7 +38,9 @@ def search_per_component(
     edge_columns = [name for name in network.links.columns if name not in ("src", "dst")]
     asked = searches.selectExpr("root AS src", f"{target} AS dst", *(f"0 AS {name}" for name in edge_columns))
     rows = network.links.withColumn("is_edge", F.lit(True)).unionByName(asked.withColumn("is_edge", F.lit(False)))
-    rows = network.with_component(rows, "src").drop("component_size")
+    rows = attach(rows, network.components.select("id AS src", "component"), ["src"])
+    if not network.components.is_small:
+        rows = settle(rows).df
 
     fits = f"edges <= {COMPONENT_EDGES.of(spark)}"
     sizes = settle(

@@ -52,7 +52,7 @@ class PropertyGraph:
         return self.vertices.join(other, "id").withColumns(attributes)
 
     def update_vertices(self, updates: DataFrame) -> Self:
-        """Overwrite the attributes that ``updates`` has, nulls included, for the vertices it names, each at most once."""
+        """Overwrite attributes, even with nulls, from a table with one row per ``id``. Other vertices stay."""
         names = [name for name in updates.columns if name != "id"]
         joined = self.vertices.join(updates.select("id", F.struct(*names).alias("_update")), "id", "left")
         old = {name: F.col(name) if name in self.vertices.columns else F.lit(None) for name in names}
@@ -76,7 +76,8 @@ def build_graph(
         .join(endpoints.withColumn("has_edges", F.lit(True)), "id", "full")
         .fillna(False, ["has_profile", "has_edges"])
     )
-    filled = {name: F.when(F.col("has_profile"), F.col(name)).otherwise(value) for name, value in (defaults or {}).items()}
+    has_profile = F.col("has_profile")
+    filled = {name: F.when(has_profile, F.col(name)).otherwise(value) for name, value in (defaults or {}).items()}
     return PropertyGraph(vertices.withColumns(filled), valid_edges(pairs))
 
 

@@ -83,11 +83,15 @@ def _routes_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
                 "root", "nbr AS id", "paths * copies AS paths", "route", "false AS seen"
             )
             visited = union_all(level.df for level in levels[-2:]).selectExpr("root", "id", "0D", "NULL", "true")
-            received = sent.union(visited).groupBy("root", "id")
-            merged = received.agg(*map(F.expr, ("sum(paths) AS paths", "min(route) AS route", "max(seen) AS seen")))
-            level = merged.where("NOT seen").selectExpr("root", "id", "paths", "array_prepend(route, id) AS route")
+            level = (
+                sent.union(visited)
+                .groupBy("root", "id")
+                .agg(F.expr("sum(paths) AS paths"), F.expr("min(route) AS route"), F.expr("max(seen) AS seen"))
+                .where("NOT seen")
+                .selectExpr("root", "id", "paths", "array_prepend(route, id) AS route")
+            )
             levels.append(settle(level))
-    return union_all(level.df for level in levels)
+    return union_all(level.compacted() for level in levels)
 
 
 def _pair_flows_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
@@ -101,6 +105,6 @@ def _pair_flows_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
         while walkers.rows:
             steps = settle(attach(adjacency.join(walkers), nearer, ["root", "nbr", "dist"])).df
             flows.append(steps.selectExpr("root", "target", "id AS src", "nbr AS dst", "paths * pull AS flow"))
-            onward = steps.where("dist > 1").selectExpr("root", "target", "nbr AS id", "dist - 1 AS dist", "pull", "copies")
-            walkers = settle(onward.groupBy("root", "target", "id", "dist").agg(F.expr("sum(pull * copies) AS pull")))
+            onward = steps.where("dist > 1").groupBy("root", "target", F.expr("nbr AS id"), F.expr("dist - 1 AS dist"))
+            walkers = settle(onward.agg(F.expr("sum(pull * copies) AS pull")))
     return canonical_edges(union_all(flows))

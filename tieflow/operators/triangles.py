@@ -14,12 +14,10 @@ def corners(network: Network) -> DataFrame:
     Links point towards the end of higher degree. No vertex then has more than ``sqrt(2 * links)`` outgoing ones, so the
     lists to intersect are short and a hub's neighbours are never gathered or paired.
     """
-    ranked = attach_ends(network.links.select("src", "dst"), network.degrees)
-    upward = settle(
-        ranked.selectExpr("IF(src_degree <= dst_degree, src, dst) AS src", "IF(src_degree <= dst_degree, dst, src) AS dst")
-    ).df
+    ranked = attach_ends(network.spread_links(), network.degrees).selectExpr("*", "src_degree <= dst_degree AS rises")
+    upward = settle(ranked.selectExpr("IF(rises, src, dst) AS src", "IF(rises, dst, src) AS dst")).df
     above = settle(upward.groupBy(F.expr("src AS id")).agg(F.expr("collect_list(dst) AS above")))
-    triangles = attach_ends(upward, above).selectExpr("src", "dst", "explode(array_intersect(src_above, dst_above)) AS top")
+    triangles = attach_ends(upward, above).withColumn("top", F.explode(F.array_intersect("src_above", "dst_above")))
     turned = triangles.selectExpr("stack(3, src, dst, top, dst, top, src, top, src, dst) AS (ego, one, other)")
     return turned.selectExpr("ego", "least(one, other) AS src", "greatest(one, other) AS dst")
 
@@ -27,8 +25,8 @@ def corners(network: Network) -> DataFrame:
 def tie_overlap(network: Network) -> DataFrame:
     """Score every link by the neighbours that its ends share.
 
-    The columns are ``(src, dst, src_degree, dst_degree, common_neighbors, overlap, is_local_bridge)``. ``overlap`` is the
-    common neighbours' share of all the other vertices next to either end, and a local bridge has none in common.
+    The columns are ``(src, dst, src_degree, dst_degree, common_neighbors, overlap, is_local_bridge)``. ``overlap`` is
+    the common neighbours' share of all the other vertices next to either end, and a local bridge has none in common.
     """
     common = (
         corners(network)
@@ -38,7 +36,11 @@ def tie_overlap(network: Network) -> DataFrame:
         .agg(F.expr("sum(triangles) AS common_neighbors"))
     )
     return attach_ends(settle(common).df, network.degrees).selectExpr(
-        *("src", "dst", "src_degree", "dst_degree", "common_neighbors"),
+        "src",
+        "dst",
+        "src_degree",
+        "dst_degree",
+        "common_neighbors",
         "coalesce(try_divide(common_neighbors, src_degree + dst_degree - 2 - common_neighbors), 0D) AS overlap",
         "common_neighbors = 0 AS is_local_bridge",
     )

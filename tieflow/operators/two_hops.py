@@ -44,7 +44,10 @@ def open_pairs(network: Network) -> DataFrame:
 
 
 def suggest_contacts(network: Network, count: int) -> DataFrame:
-    """Rank each vertex's non-neighbours by common neighbours, then id: ``(id, rank_no, suggested_id, common_neighbors)``."""
+    """Find for each vertex the ``count`` strangers with most common neighbours; ties go to the smaller id.
+
+    The columns are ``(id, rank_no, suggested_id, common_neighbors)``.
+    """
     wedges, twins = _split_wedges(network.arcs.selectExpr("nbr AS mid", "id"), [])
     candidates = both_ways(wedges).selectExpr("id AS src", "nbr AS dst", "1L AS wedges")
     if twins is not None:
@@ -88,7 +91,8 @@ def ego_betweenness(network: Network) -> DataFrame:
     return (
         union_all(terms)
         .groupBy(F.expr("ego AS id"))
-        .agg(F.expr("sum(pairs) AS open_pairs"), F.expr("IF(sum(pairs) = 0, 0D, sum(pairs) - sum(lost)) AS ego_betweenness"))
+        .agg(F.expr("sum(pairs) AS open_pairs"), F.expr("sum(lost) AS lost"))
+        .selectExpr("id", "open_pairs", "IF(open_pairs = 0, 0D, open_pairs - greatest(lost, 0D)) AS ego_betweenness")
     )
 
 
@@ -128,13 +132,15 @@ def _best_through_hubs(network: Network, twins: _Twins, count: int) -> DataFrame
     classed = attach(twins.members.df, twins.classes.select("hubs", "id AS class"), ["hubs"])
     needs = classed.join(network.degrees.hinted(), "id").selectExpr("id", "class", f"degree + {count + 1} AS depth")
     members = settle(with_rank(settle(needs), ["class"], ["id"], "place"))
-    classes = settle(members.df.groupBy(F.expr("class AS id")).agg(F.expr("count(1) AS size"), F.expr("max(depth) AS depth")))
+    by_class = members.df.groupBy(F.expr("class AS id"))
+    classes = settle(by_class.agg(F.expr("count(1) AS size"), F.expr("max(depth) AS depth")))
 
     mirrored = twins.overlaps.where("src <> dst").select("dst", "src", "shared")
     related = attach_ends(twins.overlaps.union(mirrored), classes)
     offered = _places(related.selectExpr("src", "dst AS class", "shared", "least(src_depth, dst_size) AS depth"))
     named = attach(offered, members.select("class", "place", "id AS dst"), ["class", "place"])
-    ranked = with_rank(settle(named.selectExpr("src AS class", "shared", "dst")), ["class"], [F.desc("shared"), "dst"], "place")
+    offers = settle(named.selectExpr("src AS class", "shared", "dst"))
+    ranked = with_rank(offers, ["class"], [F.desc("shared"), "dst"], "place")
 
     wanted = _places(members.df.selectExpr("id AS src", "class", "depth"))
     return attach(wanted, settle(ranked), ["class", "place"]).select("src", "dst")
@@ -143,4 +149,5 @@ def _best_through_hubs(network: Network, twins: _Twins, count: int) -> DataFrame
 def _places(rows: DataFrame, stride: int = 65_536) -> DataFrame:
     """Repeat each row for ``place`` from 1 to its ``depth``, in strides so that no array grows with a hub's degree."""
     strides = rows.selectExpr("*", f"explode(sequence(1L, depth, {stride}L)) AS first_place")
-    return strides.selectExpr(*rows.columns, f"explode(sequence(first_place, least(first_place + {stride - 1}, depth))) AS place")
+    last_place = f"least(first_place + {stride - 1}, depth)"
+    return strides.selectExpr(*rows.columns, f"explode(sequence(first_place, {last_place})) AS place")

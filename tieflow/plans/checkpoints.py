@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieflow.plans.limits import BROADCAST_BYTES
+from tieflow.plans.limits import BROADCAST_BYTES, LEAST_TASK_ROWS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -63,12 +63,19 @@ class Settled:
         """Whether the rows may be broadcast."""
         return self.bytes <= BROADCAST_BYTES.of(self.spark)
 
+    @property
+    def shuffle_strategy(self) -> str:
+        """The join hint for shuffling the rows: a hash join if one partition of them fits in memory, else a sort."""
+        fits_hash_table = self.bytes / shuffle_partitions(self.spark) <= BROADCAST_BYTES.of(self.spark)
+        return "shuffle_hash" if fits_hash_table else "merge"
+
     def hinted(self) -> DataFrame:
         """Return the rows, marked with the cheapest join strategy that their size allows."""
-        if self.is_small:
-            return self.df.hint("broadcast")
-        fits_hash_table = self.bytes / shuffle_partitions(self.spark) <= BROADCAST_BYTES.of(self.spark)
-        return self.df.hint("shuffle_hash" if fits_hash_table else "merge")
+        return self.df.hint("broadcast" if self.is_small else self.shuffle_strategy)
+
+    def compacted(self) -> DataFrame:
+        """Return the rows in no more partitions than their number warrants. Unions would pile up tiny ones."""
+        return self.df.coalesce(self.rows // LEAST_TASK_ROWS + 1)
 
     def select(self, *expressions: str) -> "Settled":
         """Project with SQL expressions that add no rows and no variable-length data."""
@@ -99,7 +106,8 @@ def settle(df: DataFrame, **totals: str) -> Settled:
 
 def detach(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Return the rows of ``df`` as a new source in ``spark``, free of its plan, estimates and session settings."""
-    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark)
+    rows = df._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, df._jdf.schema(), False), spark)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,16 +1,17 @@
 """Joins in which one key may hold a large share of the rows, as a celebrity does in an edge table.
 
-A lookup that is measured to be small is broadcast. Otherwise the rows of hot keys stay where they are and meet a
-broadcast of just their part of the lookup, and only the remaining rows are shuffled.
+A lookup that is measured to be small is broadcast. Otherwise hot keys are salted: their rows are dealt over several
+reducers, each of which gets a copy of their part of the lookup.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import Settled, settle, shuffle_partitions
+from tieflow.plans.checkpoints import Settled, shuffle_partitions
 from tieflow.plans.limits import HOT_KEY_ROWS
 
 # A key outside the hottest thousand holds under a thousandth of the rows; adaptive execution splits those.
@@ -26,10 +27,10 @@ def attach(
 
     ``keys`` is a cheaper table than ``rows`` in which to look for hot keys, made of some of the ``on`` columns.
     """
-    is_hot = None if lookup.is_small else _hot_key_test(rows.select(*on) if keys is None else keys)
-    if is_hot is None:
+    if lookup.is_small:
         return rows.join(lookup.hinted(), list(on), how)
-    return _join_apart(rows.where(~is_hot), rows, is_hot, lookup, on, how)
+    salts = _salts_per_key(rows.select(*on) if keys is None else keys)
+    return _join_salted(_salted(rows, salts), lookup, salts, on, how)
 
 
 def attach_ends(edges: DataFrame, vertices: Settled, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
@@ -49,48 +50,51 @@ def attach_ends(edges: DataFrame, vertices: Settled, how: str = "inner", also_on
 class RepeatedJoin:
     """The fixed side of a join that a loop repeats, such as a graph's arcs. Use it as a context manager.
 
-    The first large lookup has the rows partitioned and cached, so later steps shuffle only their lookups.
+    The first large lookup has the rows salted, partitioned and cached, so later steps shuffle only their lookups.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
         self._rows, self._on = rows, list(on)
-        self._cold: DataFrame | None = None
-        self._is_hot: Column | None = None
+        self._salts: Column | None = None
+        self._partitioned: DataFrame | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._cold is not None:
-            self._cold.unpersist()
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
 
     def join(self, lookup: Settled) -> DataFrame:
         """Inner-join the fixed rows to ``lookup``."""
         if lookup.is_small:
             return self._rows.join(lookup.hinted(), self._on)
-        if self._cold is None:
-            self._is_hot = _hot_key_test(self._rows.select(*self._on))
-            cold = self._rows if self._is_hot is None else self._rows.where(~self._is_hot)
-            partitioned = cold.repartition(shuffle_partitions(lookup.spark), *self._on)
-            self._cold = partitioned.sortWithinPartitions(*self._on).persist()
-        if self._is_hot is None:
-            return self._cold.join(lookup.hinted(), self._on)
-        return _join_apart(self._cold, self._rows, self._is_hot, lookup, self._on, "inner")
-
-
-def _hot_key_test(keys: DataFrame) -> Column | None:
-    """Build a condition that holds for the hot keys, if there are any. The sample only steers the plan."""
+        if self._partitioned is None:
+            self._salts, keys = _salts_per_key(self._rows.select(*self._on)), [*self._on, "_salt"]
+            spread = _salted(self._rows, self._salts).repartition(shuffle_partitions(lookup.spark), *keys)
+            self._partitioned = spread.sortWithinPartitions(*keys).persist()
+        return _join_salted(self._partitioned, lookup, self._salts, self._on, "inner")
+
+
+def _salts_per_key(keys: DataFrame) -> Column:
+    """Build the expression for how many reducers a row's key gets. The sample only steers the plan."""
     hot_rows = HOT_KEY_ROWS.of(keys.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     digest = f"xxhash64({', '.join(keys.columns)})"
-    counts = keys.sample(fraction, seed=0).groupBy(F.expr(digest).alias("digest")).count()
+    counts = keys.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
     hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    digests = ", ".join(f"{row.digest}L" for row in hottest)
-    return F.expr(f"{digest} IN ({digests})") if hottest else None
+    if not hottest:
+        return F.lit(1)
+    digests = ", ".join(f"{key}L" for key, _ in hottest)
+    salts = ", ".join(f"{key}L, {math.ceil(count / fraction / hot_rows)}" for key, count in hottest)
+    return F.expr(f"IF({digest} IN ({digests}), map({salts})[{digest}], 1)")
 
 
-def _join_apart(
-    cold: DataFrame, rows: DataFrame, is_hot: Column, lookup: Settled, on: Sequence[str], how: str
-) -> DataFrame:
-    hot = rows.where(is_hot).join(settle(lookup.df.where(is_hot)).hinted(), list(on), how)
-    return cold.join(lookup.hinted(), list(on), how).unionByName(hot)
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    """Salt by input partition: unlike a hash it parts identical rows, and unlike a random draw it survives a retry."""
+    return rows.withColumn("_salt", F.spark_partition_id() % salts)
+
+
+def _join_salted(salted: DataFrame, lookup: Settled, salts: Column, on: Sequence[str], how: str) -> DataFrame:
+    copies = lookup.df.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint(lookup.shuffle_strategy), [*on, "_salt"], how).drop("_salt")

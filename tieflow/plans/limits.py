@@ -20,6 +20,9 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
+# Fewer rows than this are not worth a task of their own.
+LEAST_TASK_ROWS = 40_000
+
 # The largest table, in measured bytes, that is broadcast.
 BROADCAST_BYTES = Limit("spark.tieflow.broadcastBytes", 64 << 20)
 

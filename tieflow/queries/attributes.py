@@ -56,7 +56,8 @@ def build_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_GRAPH_SQL = sql.statement(
     sql.graph("friendships"),
     """SELECT coalesce(member_id, v.id) AS id, IF(member_id IS NULL, 'unknown', display_name) AS display_name,
-      IF(member_id IS NULL, 'unknown', city) AS city, member_id IS NOT NULL AS has_profile, v.id IS NOT NULL AS has_edges
+      IF(member_id IS NULL, 'unknown', city) AS city,
+      member_id IS NOT NULL AS has_profile, v.id IS NOT NULL AS has_edges
     FROM members FULL JOIN vertices v ON v.id = member_id""",
 )
 
@@ -162,16 +163,19 @@ def select_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_ROOTS_SQL = sql.statement(
-    sql.graph("friendships"), "SELECT root, count(*) AS times_listed FROM roots JOIN vertices ON id = root GROUP BY root"
+    sql.graph("friendships"),
+    "SELECT root, count(*) AS times_listed FROM roots JOIN vertices ON id = root GROUP BY root",
 )
 
 
 def aggregate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The birth years of everyone's friends."""
-    summary = ("count(1) AS messages", "min(message) AS min_year", "max(message) AS max_year", "avg(message) AS mean_year")
     return messages.aggregate_neighbors(
         friend_graph(spark, data_dir, "birth_year"),
-        *map(F.expr, summary),
+        F.count("message").alias("messages"),
+        F.min("message").alias("min_year"),
+        F.max("message").alias("max_year"),
+        F.avg("message").alias("mean_year"),
         to_src=F.col("dst_birth_year"),
         to_dst=F.col("src_birth_year"),
     )

@@ -1,4 +1,4 @@
-"""Analyses that divide a network into groups, or judge such a division."""
+"""Analyses that divide a network into groups, or assess such a division."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +37,8 @@ LABEL_PROPAGATION_SQL = sql.statement(
       SELECT 0, id, id FROM vertices
       UNION ALL
       SELECT step + 1, nbr, arg_min(community, (-total, community))
-      FROM (SELECT step, nbr, community, count(*) AS total FROM votes JOIN voters USING (id) WHERE step < 5 GROUP BY ALL)
+      FROM (SELECT step, nbr, community, count(*) AS total
+        FROM votes JOIN voters USING (id) WHERE step < 5 GROUP BY ALL)
       GROUP BY step, nbr)""",
     "SELECT id, community, count(*) OVER (PARTITION BY community) AS community_size FROM votes WHERE step = 5",
 )
@@ -53,8 +54,8 @@ CITY_MODULARITY_SQL = sql.statement(
     sql.graph("friendships"),
     sql.CITIES,
     """ends AS (
-      SELECT c.city, count(DISTINCT c.id) AS vertices, count(*) FILTER (c.city = n.city) AS inside, count(nbr) AS degree,
-        (SELECT greatest(count(*), 1) FROM arcs) AS total
+      SELECT c.city, count(DISTINCT c.id) AS vertices, count(*) FILTER (c.city = n.city) AS inside,
+        count(nbr) AS degree, (SELECT greatest(count(*), 1) FROM arcs) AS total
       FROM cities c LEFT JOIN arcs a USING (id) LEFT JOIN cities n ON n.id = a.nbr GROUP BY c.city)""",
     """SELECT city, vertices, inside // 2 AS inner_edges, degree - inside AS cut_edges,
       inside / total - pow(degree / total, 2) AS modularity

@@ -43,6 +43,17 @@ VERTEX_CREDITS_SQL = sql.statement(
 )
 
 
+def root_vertex_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each root depends on in the friendship graph: everyone's distance, path count and credit from it."""
+    network = Network.multigraph(read_table(spark, data_dir, "friendships"))
+    return paths.vertex_credits(network, read_table(spark, data_dir, "roots"))
+
+
+ROOT_VERTEX_CREDITS_SQL = sql.statement(
+    *_FROM_ROOTS, "SELECT root, id, dist, paths, paths * pull AS credit FROM reach JOIN pulls USING (root, id)"
+)
+
+
 def shortest_path_dag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships on each root's shortest paths, pointing away from it."""
     network = Network.multigraph(read_table(spark, data_dir, "friendships"))

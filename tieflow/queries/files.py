@@ -71,12 +71,14 @@ def write_edge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendship graph as stored pages of 1,000 sorted neighbours."""
-    return loading.store_adjacency_lists(friend_network(spark, data_dir), new_folder(spark, "adjacency"), page_size=1_000)
+    network = friend_network(spark, data_dir)
+    return loading.store_adjacency_lists(network, new_folder(spark, "adjacency"), page_size=1_000)
 
 
 WRITE_ADJACENCY_LISTS_SQL = sql.statement(
     sql.graph("friendships"),
-    "paged AS (SELECT *, ((row_number() OVER (PARTITION BY id ORDER BY nbr) - 1) // 1000 + 1)::INT AS page_no FROM arcs)",
+    """paged AS (
+      SELECT *, ((row_number() OVER (PARTITION BY id ORDER BY nbr) - 1) // 1000 + 1)::INT AS page_no FROM arcs)""",
     """SELECT id, page_no, count(*)::INT AS neighbor_count, string_agg(nbr, ' ' ORDER BY nbr) AS neighbors
     FROM paged GROUP BY id, page_no""",
 )

@@ -9,7 +9,7 @@ from tieflow.learning import edge_scores, embedding, fakes, links, roles
 from tieflow.queries.inputs import contact_network, friend_network
 from tieflow.sources.tables import read_table
 
-# Moderators' verdicts from this moment on are kept back to judge the model by.
+# Moderators' verdicts from this moment on are kept back to test the model on.
 _FIRST_TEST_VERDICT = datetime(2025, 3, 1, tzinfo=UTC)
 
 
@@ -19,7 +19,7 @@ def predict_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_new_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that two people with a common contact become contacts, with a quarter of pairs kept out of training."""
+    """The chance that two people with a common contact connect, with a quarter of pairs kept out of training."""
     added = read_table(spark, data_dir, "contact_events").where("kind = 'add'")
     return links.predict_new_links(contact_network(spark, data_dir), added, held_out=F.expr("src % 4 = 0"))
 
@@ -38,3 +38,9 @@ def role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def distance_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short vector per member, from which distances in the friendship graph can be estimated."""
     return embedding.distance_embedding(friend_network(spark, data_dir), read_table(spark, data_dir, "roots"))
+
+
+def estimated_request_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely distance in the friendship graph of every requested pair, from the embedding alone."""
+    requests = read_table(spark, data_dir, "path_requests").select("request_id", "src", "dst")
+    return embedding.estimate_distances(requests, distance_embedding(spark, data_dir))

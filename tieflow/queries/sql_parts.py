@@ -12,7 +12,8 @@ def graph(rows: str, parallel: bool = False) -> str:
 edge_rows AS (
   SELECT least(src, dst) AS src, greatest(src, dst) AS dst FROM {rows} WHERE src IS NOT NULL AND dst IS NOT NULL),
 vertices AS (SELECT DISTINCT unnest([src, dst]) AS id FROM edge_rows),
-edges AS (SELECT src, dst, {"count(*)" if parallel else "1"} AS copies FROM edge_rows WHERE src <> dst GROUP BY src, dst),
+edges AS (
+  SELECT src, dst, {"count(*)" if parallel else "1"} AS copies FROM edge_rows WHERE src <> dst GROUP BY src, dst),
 arcs AS (SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS nbr, copies FROM edges)"""
 
 
@@ -65,7 +66,7 @@ dag AS (
 
 
 def flows(targets: str = "true") -> str:
-    """Define ``pulls``, ``flows`` and undirected ``scores`` over ``dag``, for the rows of ``reach`` that are targets."""
+    """Define ``pulls``, ``flows`` and undirected ``scores`` over ``dag``, for some targets in ``reach``."""
     return f"""
 walks(root, id, pull) AS (
   SELECT root, id, 1 / paths FROM reach WHERE {targets}
@@ -89,7 +90,8 @@ SELECT src, dst, coalesce(betweenness, 0) AS betweenness FROM edge_rows LEFT JOI
 
 CORNERS = """
 corners AS (
-  SELECT a.nbr AS ego, e.src, e.dst FROM edges e JOIN arcs a ON a.id = e.src JOIN arcs b ON b.id = e.dst AND b.nbr = a.nbr)"""
+  SELECT a.nbr AS ego, e.src, e.dst
+  FROM edges e JOIN arcs a ON a.id = e.src JOIN arcs b ON b.id = e.dst AND b.nbr = a.nbr)"""
 
 CITIES = """
 cities AS (SELECT id, coalesce(city, 'unknown') AS city FROM vertices LEFT JOIN members ON member_id = id)"""

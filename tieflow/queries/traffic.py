@@ -22,7 +22,9 @@ def edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return betweenness.edge_betweenness_per_row(read_table(spark, data_dir, "contacts").select("src", "dst"))
 
 
-EDGE_BETWEENNESS_SQL = sql.statement(sql.graph("contacts", parallel=True), sql.EVERY_ROOT, sql.SCORES, sql.SCORE_PER_ROW)
+EDGE_BETWEENNESS_SQL = sql.statement(
+    sql.graph("contacts", parallel=True), sql.EVERY_ROOT, sql.SCORES, sql.SCORE_PER_ROW
+)
 
 
 def edge_betweenness_from_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ WEIGHTED_EDGE_BETWEENNESS_SQL = sql.statement(
     """arrivals(root, id, paths) AS (
       SELECT root, root, 1::DOUBLE FROM starts
       UNION ALL
-      SELECT d.root, d.child, sum(a.paths) FROM arrivals a JOIN dag d ON d.root = a.root AND d.parent = a.id GROUP BY 1, 2)""",
+      SELECT d.root, d.child, sum(a.paths)
+      FROM arrivals a JOIN dag d ON d.root = a.root AND d.parent = a.id GROUP BY 1, 2)""",
     "reach AS (SELECT root, id, sum(paths) AS paths FROM arrivals GROUP BY root, id)",
     sql.flows(),
     "SELECT src, dst, length AS edge_length, betweenness FROM weighted_edges JOIN scores USING (src, dst)",
@@ -114,14 +117,16 @@ REQUESTED_EDGE_LOAD_SQL = sql.statement(
     """leaving AS MATERIALIZED (
       SELECT q.dst, a.id, a.nbr, q.dist - s.dist - 1 AS to_go, s.paths / q.paths AS share
       FROM asked q JOIN reach s ON s.root = q.src JOIN arcs a ON a.id = s.id)""",
-    """SELECT least(l.id, l.nbr) AS src, greatest(l.id, l.nbr) AS dst, count(*) AS requests, sum(share * paths) AS traffic
+    """SELECT least(l.id, l.nbr) AS src, greatest(l.id, l.nbr) AS dst,
+      count(*) AS requests, sum(share * paths) AS traffic
     FROM leaving l JOIN reach t ON t.root = l.dst AND t.id = l.nbr AND t.dist = l.to_go GROUP BY 1, 2""",
 )
 
 
 def city_pair_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between cities that carry the roots' shortest paths."""
-    scores = betweenness.edge_betweenness_from_roots(friend_network(spark, data_dir), read_table(spark, data_dir, "roots"))
+    network, roots = friend_network(spark, data_dir), read_table(spark, data_dir, "roots")
+    scores = betweenness.edge_betweenness_from_roots(network, roots)
     flow = groups.group_pair_flow(scores, members(spark, data_dir, "city AS name"), UNKNOWN)
     return flow.withColumnsRenamed({"name_a": "city_a", "name_b": "city_b"})
 

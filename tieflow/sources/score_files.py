@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.functions.scores import score_text
-from tieflow.sources.files import replacing
+from tieflow.sources.files import list_matches, replacing
 
 LINE_END = "\r\n"
 
@@ -31,6 +31,8 @@ def read_score_lines(spark: SparkSession, path: str, folder_per: str | None = No
     reader = spark.read.option("lineSep", LINE_END)
     if folder_per is None:
         return reader.schema("line STRING").text(path)
+    if not list_matches(spark, path, f"{folder_per}=*"):
+        return reader.schema("line STRING").text(path).withColumn(folder_per, F.lit(""))
     return reader.schema(f"line STRING, {folder_per} STRING").text(path).fillna("", folder_per)
 
 

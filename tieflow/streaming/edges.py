@@ -37,15 +37,11 @@ def track_ties(events: DataFrame, path: str) -> StoredStream:
     """Keep the state of every tie from add and remove events that may be repeated or arbitrarily late.
 
     Tables: ``ties (src, dst, is_present, event_time, event_id, events)`` with each pair's deciding event and its number
-    of distinct events, and ``quarantine`` with the events that do not count. As lateness has no limit, the stream's state
-    keeps every event id; on a cluster, use the RocksDB state store.
+    of distinct events, and ``quarantine`` with the events that do not count. As lateness has no limit, the stream's
+    state keeps every event id; on a cluster, use the RocksDB state store.
     """
-    store = Store(
-        events.sparkSession,
-        path,
-        ties=Table("src BIGINT, dst BIGINT, is_present BOOLEAN, event_time TIMESTAMP, event_id BIGINT, events BIGINT", key=_PAIR),
-        quarantine=Table(TIE_EVENTS),
-    )
+    schema = "src BIGINT, dst BIGINT, is_present BOOLEAN, event_time TIMESTAMP, event_id BIGINT, events BIGINT"
+    store = Store(events.sparkSession, path, ties=Table(schema, key=_PAIR), quarantine=Table(TIE_EVENTS))
 
     def changes_for(batch: DataFrame) -> dict[str, DataFrame]:
         news = settle(latest_tie_events(batch))
