@@ -64,6 +64,13 @@ def test_scores_from_chosen_roots_are_not_rescaled(spark):
     assert_same_rows(scores, scored([*SEVEN, (8, 9)], [4, 1, 4, 9, 17 / 4, 2, 9 / 4, 3 / 4, 1 / 4, 0]))
 
 
+def test_a_hub_with_a_third_of_many_edges(spark):
+    spokes = 30_000
+    edges = spark.range(1, spokes + 1).selectExpr("stack(3, 0L, id, id, -id, -id, -1000000 - id) AS (src, dst)")
+    scores = edge_betweenness_from_roots(Network.simple(edges), [0])
+    assert_same_rows(scores.groupBy("betweenness").count(), [(1.5, spokes), (1, spokes), (0.5, spokes)])
+
+
 def test_a_hop_limit_leaves_out_distant_pairs(spark, any_scale):
     edges = Graph(ODD_ROWS).edges
     expected = scored(edges, brute_force.row_scores([(*edge, 1) for edge in edges], max_hops=2))

@@ -19,7 +19,13 @@ def largest_partition(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-def test_checkpoints_go_to_the_configured_folder(spark):
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    saved = settle(session.range(3))
+    assert list(tmp_path.glob("*/rdd-*/part-*")) and saved.rows == 3
+    assert shared_folder(session) == shared_folder(session)
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
@@ -45,7 +51,7 @@ def test_a_long_loop_of_self_joins_stays_plannable(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_equals_a_plain_join(spark, any_scale, how):
     rows = table(spark, [(key, n) for n, key in enumerate([7] * 9 + [None] * 5 + [1, 2, 3, 99])], "k BIGINT, n INT")
-    lookup = table(spark, [(key, f"value {key}") for key in (None, *range(20))], "k BIGINT, v STRING")
+    lookup = table(spark, [(key, f"value {key}") for key in (None, *range(20))], "k INT, v STRING")
     assert_same_rows(attach(rows, settle(lookup), ["k"], how), rows_of(rows.join(lookup, "k", how)))
 
 

@@ -48,6 +48,7 @@ def test_whole_groups_never_splits_a_group(keys, batch_size):
     chunks = [chunk["key"].tolist() for chunk in whole_groups(batches, ["key"])]
     assert sum(chunks, []) == sorted(keys)
     assert sum(len(set(chunk)) for chunk in chunks) == len(set(keys))
+    assert all(len(chunk) < chunk.count(chunk[0]) + batch_size for chunk in chunks)
 
 
 @pytest.mark.filterwarnings("ignore:overflow")

@@ -1,4 +1,4 @@
-"""Spotting fake accounts, which ask for many weak ties in a short time with people who do not know each other."""
+"""Spotting fake accounts, which ask for ties more than they accept, from people who do not know each other."""
 
 from datetime import datetime
 
@@ -6,43 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.learning.models import fit_probability
-from tieflow.operators.edges import valid_edges
+from tieflow.operators.edges import derive_vertices
 from tieflow.operators.network import Network
 from tieflow.operators.triangles import clustering_coefficients
 from tieflow.plans.checkpoints import settle
+from tieflow.plans.joins import attach
 
 FEATURES = (
     "ln(1 + degree)",
     "degree < 2",
     "clustering",
     "ln(1 + triangles)",
-    "asked_share",
-    "ln(1 + asked)",
-    "coalesce(log_strength, 0)",
-    "coalesce(ln(1 + active_days), 0)",
+    "ln(1 + out_edges)",
+    "out_edges / (out_edges + in_edges)",
+    "coalesce(friend_log_degree, 0)",
+    "coalesce(friend_clustering, 0)",
 )
 
 
-def classify_fake_members(friendships: DataFrame, verdicts: DataFrame, train_before: datetime) -> DataFrame:
+def classify_fake_members(friendships: DataFrame, labels: DataFrame, train_before: datetime) -> DataFrame:
     """Score the chance that each vertex is fake: ``(id, is_fake, data_split, score)``.
 
-    ``friendships`` needs ``strength`` and ``created_at``; ``verdicts`` is ``(id, is_fake, reviewed_at)``. Only verdicts
+    In ``friendships``, ``src`` asked and ``dst`` accepted. ``labels`` is ``(id, is_fake, reviewed_at)``, and only those
     from before ``train_before`` are learned from. ``data_split`` is ``train``, ``test`` or ``unlabeled``.
     """
     data_split = (
         F.when(F.isnull("is_fake"), "unlabeled").when(F.col("reviewed_at") < train_before, "train").otherwise("test")
     )
-    described = clustering_coefficients(Network.simple(friendships)).join(_habits(friendships), "id")
-    accounts = settle(described.join(verdicts, "id", "left").withColumn("data_split", data_split)).df
+    accounts = settle(_describe(friendships).join(labels, "id", "left").withColumn("data_split", data_split)).df
     score = fit_probability(accounts.where("data_split = 'train'"), FEATURES, "is_fake")
     return accounts.select("id", "is_fake", "data_split", score.alias("score"))
 
 
-def _habits(friendships: DataFrame) -> DataFrame:
-    ends = valid_edges(friendships).selectExpr("posexplode(array(src, dst)) AS (side, id)", "strength", "created_at")
-    return ends.groupBy("id").agg(
-        F.expr("count_if(side = 0) AS asked"),
-        F.expr("count_if(side = 0) / count(1) AS asked_share"),
-        F.expr("avg(asinh(strength)) FILTER (WHERE abs(strength) < double('inf')) AS log_strength"),
-        F.expr("stddev_pop(unix_seconds(created_at) / 86400) AS active_days"),
+def _describe(friendships: DataFrame) -> DataFrame:
+    network = Network.simple(friendships)
+    circles = settle(clustering_coefficients(network))
+    friends = (
+        attach(network.arcs, circles.select("id AS nbr", "degree", "clustering"), ["nbr"])
+        .groupBy("id")
+        .agg(F.expr("avg(ln(degree)) AS friend_log_degree"), F.expr("avg(clustering) AS friend_clustering"))
     )
+    return derive_vertices(friendships).join(friends, "id", "left").join(circles.hinted(), "id")

@@ -1,5 +1,6 @@
 """Structural roles, such as broker, hub and fringe, as clusters of centralities."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,8 +13,12 @@ from tieflow.plans.checkpoints import settle
 # Betweenness is rounded so that vertices which differ only by summation order get the same role.
 FEATURES = {"degree": "ln(1 + degree)", "betweenness": "float(ln(1 + betweenness))", "closeness": "closeness"}
 
+# K-means can stop in a poor local optimum. A fit that leaves more of the variance unexplained is tried again.
+_ACCEPTED_COST_SHARE = 0.35
+_ATTEMPTS = 5
 
-def role_clusters(network: Network, roles: int, seed: int = 0) -> DataFrame:
+
+def role_clusters(network: Network, roles: int) -> DataFrame:
     """Cluster vertices by k-means on standardised centralities: ``(id, degree, betweenness, closeness, role_id)``.
 
     Roles are numbered from 0 by rising betweenness, so the last one holds the brokers.
@@ -25,10 +30,19 @@ def role_clusters(network: Network, roles: int, seed: int = 0) -> DataFrame:
 
     scaled = [f"{feature} / {vertices.totals[name] or 1.0!r}D" for name, feature in FEATURES.items()]
     points = vertices.df.select(array_to_vector(F.array(*map(F.expr, scaled))).alias("features"))
-    centres = KMeans(k=roles, seed=seed, maxIter=15, tol=0.01).fit(points).clusterCenters()
+    centres = _cluster_centres(points, roles, total_variance=vertices.rows * len(FEATURES))
     distances = ", ".join(
         " + ".join(f"pow({feature} - ({float(value)!r}D), 2)" for feature, value in zip(scaled, centre, strict=True))
         for centre in sorted(centres, key=lambda centre: centre[1])
     )
     placed = vertices.df.selectExpr("*", f"array({distances}) AS distances")
     return placed.selectExpr(*measured.columns, "int(array_position(distances, array_min(distances)) - 1) AS role_id")
+
+
+def _cluster_centres(points: DataFrame, clusters: int, total_variance: float) -> list[np.ndarray]:
+    models = []
+    for seed in range(_ATTEMPTS):
+        models.append(KMeans(k=clusters, seed=seed, maxIter=15, tol=0.01).fit(points))
+        if models[-1].summary.trainingCost <= _ACCEPTED_COST_SHARE * total_variance:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()

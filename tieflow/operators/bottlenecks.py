@@ -21,7 +21,7 @@ def top_bottlenecks(network: Network, count: int) -> DataFrame:
 
     ``pair_share`` divides by the component's number of pairs, which makes scores comparable across components.
     """
-    scores = network.with_link_component(with_tie_level(edge_scores(network), "betweenness"))
+    scores = network.with_link_component(_rankable_scores(network))
     return top_per_group(scores, ["component"], _highest_first(), count).selectExpr(
         "component",
         "rank_no",
@@ -55,7 +55,7 @@ def attack_curve(network: Network, percentages: Sequence[int]) -> DataFrame:
     The columns are ``(removed_pct, removed_edges, components, largest_component, connected_pairs)``. Only the worst
     case is labelled in full; the others put their surviving edges back between its pieces.
     """
-    ranked = settle(with_rank(settle(with_tie_level(edge_scores(network), "betweenness")), [], _highest_first()))
+    ranked = settle(with_rank(settle(_rankable_scores(network)), [], _highest_first()))
     removed = {percentage: ranked.rows * percentage // 100 for percentage in percentages}
     most = max(removed.values())
     cases = ", ".join(f"({share} AS removed_pct, {edges}L AS removed_edges)" for share, edges in removed.items())
@@ -90,7 +90,7 @@ def backbone(network: Network) -> DataFrame:
 
     Every fragment takes its best outgoing edge at once (Borůvka), which at least halves the fragments at each step.
     """
-    scores = with_tie_level(edge_scores(network), "betweenness")
+    scores = _rankable_scores(network)
     between = settle(scores.selectExpr("src", "dst", "struct(-tie_level AS cost, src, dst, betweenness) AS edge"))
     forest = [between.df.where("false")]
     while between.rows:
@@ -135,5 +135,10 @@ def _avoiding(network: Network, vertices: Settled) -> Network:
     return network.with_edge_columns(marked.selectExpr("src", "dst", "copies", open_copies))
 
 
+def _rankable_scores(network: Network) -> DataFrame:
+    network.require_plain()
+    return with_tie_level(edge_scores(network), "betweenness")
+
+
 def _highest_first() -> list[Column | str]:
     return [F.desc("tie_level"), "src", "dst"]

@@ -12,7 +12,6 @@ from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.routes import spanning_routes
 from tieflow.plans.checkpoints import settle
-from tieflow.plans.joins import attach_ends
 
 
 def bridges(network: Network) -> DataFrame:
@@ -66,7 +65,7 @@ def _subtrees(network: Network) -> tuple[DataFrame, DataFrame]:
     """Return the proper subtrees as ``(id, parent, depth, size, highest_fork)``, and the links outside the tree."""
     lines = settle(spanning_routes(network).selectExpr("id", "reverse(route) AS line"))
     cross_links = (
-        attach_ends(network.spread_links(), lines)
+        network.links_with(lines)
         .where("NOT array_contains(src_line, dst) AND NOT array_contains(dst_line, src)")
         .withColumn("fork", F.expr("size(array_intersect(src_line, dst_line))"))
     )

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.operators.roots import Roots, select_roots
+from tieflow.operators.roots import Roots, roots_in
 from tieflow.plans.checkpoints import Settled, settle, union_all
-from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
+from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.limits import WAVE_WORK
 from tieflow.plans.ordering import with_rank
 
@@ -55,7 +55,7 @@ class Seeds:
 
 def seed_waves(network: Network, roots: Roots, width: int = VALUE_LANES) -> Iterator[Seeds]:
     """Give every root a place of its own, in at least one wave. Waves bound the size of a level's shuffle."""
-    chosen = settle(select_roots(network.vertices, roots).select("root"))
+    chosen = roots_in(network, roots)
     ranked = with_rank(chosen, [], ["root"])
     placed = settle(
         ranked.selectExpr("root", f"(rank_no - 1) DIV {width} AS batch", f"int((rank_no - 1) % {width}) AS lane")
@@ -119,7 +119,7 @@ class LevelSearch:
             arrays += [self._array("sum(paths{0})", "paths"), self._array("sum(pull{0})", "pull")]
             flow = ["IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"]
         by_vertex = settle(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
-        ends = attach_ends(self.network.spread_links(), by_vertex, also_on=["batch"])
+        ends = self.network.links_with(by_vertex, also_on=["batch"])
         steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
         return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
             "batch",
@@ -175,7 +175,8 @@ class LevelSearch:
         added = self._each("IF(paths{0} > 0, 1 / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
         pulled = [levels[-1].select("*", *own)]
         for level in reversed(levels[:-1]):
-            received = adjacency.join(pulled[-1]).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
+            children = pulled[-1].select("batch", "id", *self._each("pull{0}"))
+            received = adjacency.join(children).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
             joined = level.df.hint(level.shuffle_strategy).join(received, ["batch", "id"], "left")
             pulled.append(settle(joined.selectExpr(*level.df.columns, *added)))
         return pulled

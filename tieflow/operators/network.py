@@ -1,5 +1,6 @@
 """The graph that the path and structure operators work on."""
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import IntegralType
 from tieflow.operators.components import connected_components
 from tieflow.operators.edges import both_ways, canonical_edges, count_copies, valid_edges
 from tieflow.plans.checkpoints import Settled, settle
-from tieflow.plans.joins import RepeatedJoin, attach
+from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 from tieflow.plans.limits import LEAST_TASK_ROWS, TASK_ROWS
 
 
@@ -42,7 +43,7 @@ class Network:
 
     @classmethod
     def weighted(cls, pairs: DataFrame, cost: str) -> Self:
-        """Build a simple network whose lengths are each pair's smallest positive integer ``cost``, or else 1."""
+        """Build a simple network whose lengths are each pair's smallest positive 32-bit ``cost``, or else 1."""
         if not isinstance(pairs.schema[cost].dataType, IntegralType):
             raise TypeError(f"{cost} must be an integer column, so that equally cheap paths are recognised exactly")
         length = F.expr(f"int(coalesce(min(`{cost}`) FILTER (WHERE `{cost}` > 0), 1)) AS length")
@@ -83,11 +84,17 @@ class Network:
 
     def adjacency(self) -> RepeatedJoin:
         """Open the arcs for a loop that joins vertex state to them on ``id``."""
-        return RepeatedJoin(self._arcs_by_receiver, ["id"])
+        if not self._spread_over:
+            return RepeatedJoin(self.arcs, ["id"])
+        # Ranges of receivers are even whatever the hubs, and let nearly all messages combine before the shuffle.
+        by_receiver = self.arcs.repartitionByRange(self._spread_over, "nbr", "id").sortWithinPartitions("nbr")
+        return RepeatedJoin(by_receiver, ["id"], cache=True)
 
-    def spread_links(self) -> DataFrame:
-        """Return the links in enough partitions for a step that does much work per link."""
-        return self.links.repartition(self._spread_over, "src", "dst") if self._spread_over else self.links
+    def links_with(self, vertices: Settled, also_on: Sequence[str] = ()) -> DataFrame:
+        """Give every link the columns of ``vertices`` for both ends, as ``attach_ends`` does."""
+        needs_spreading = self._spread_over and vertices.is_small
+        links = self.links.repartition(self._spread_over, "src", "dst") if needs_spreading else self.links
+        return attach_ends(links, vertices, also_on=also_on)
 
     def with_component(self, vertices: DataFrame) -> DataFrame:
         """Add ``component`` and ``component_size`` to a table with one or a few rows per vertex ``id``."""
@@ -109,13 +116,6 @@ class Network:
         if self.is_directed or self.is_weighted:
             raise ValueError("this operator counts undirected hops; build the network with simple() or multigraph()")
 
-    @cached_property
-    def _arcs_by_receiver(self) -> DataFrame:
-        """Ranges of receivers are even whatever the hubs, and let nearly all messages combine before the shuffle."""
-        if not self._spread_over:
-            return self.arcs
-        return settle(self.arcs.repartitionByRange(self._spread_over, "nbr", "id").sortWithinPartitions("nbr")).df
-
     @cached_property
     def _spread_over(self) -> int:
         """How many cores to spread a mid-sized graph over, or 0. Spark packs its few bytes into too few partitions."""

@@ -14,7 +14,8 @@ def corners(network: Network) -> DataFrame:
     Links point towards the end of higher degree. No vertex then has more than ``sqrt(2 * links)`` outgoing ones, so the
     lists to intersect are short and a hub's neighbours are never gathered or paired.
     """
-    ranked = attach_ends(network.spread_links(), network.degrees).selectExpr("*", "src_degree <= dst_degree AS rises")
+    network.require_plain()
+    ranked = network.links_with(network.degrees).selectExpr("*", "src_degree <= dst_degree AS rises")
     upward = settle(ranked.selectExpr("IF(rises, src, dst) AS src", "IF(rises, dst, src) AS dst")).df
     above = settle(upward.groupBy(F.expr("src AS id")).agg(F.expr("collect_list(dst) AS above")))
     triangles = attach_ends(upward, above).withColumn("top", F.explode(F.array_intersect("src_above", "dst_above")))

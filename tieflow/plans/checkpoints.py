@@ -4,12 +4,14 @@ Iterative jobs save each step to the cluster's shared checkpoint folder, so a lo
 The same pass measures the result, and later plans are chosen from that measurement rather than from estimates.
 """
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,12 @@ _RUNAWAY_ESTIMATE = 2**256
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the application's checkpoint folder. Only a local session may fall back on a temporary one."""
+    """Return the application's folder under the configured one. Only a local session may use a temporary folder."""
     context = spark.sparkContext
-    if (folder := context.getCheckpointDir()) is not None:
-        return folder
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if configured is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if current and (not configured or posixpath.normpath(urlsplit(configured).path).lstrip("./") in current):
+        return current
+    if not configured and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tieflow-"))
     return context.getCheckpointDir()

@@ -50,25 +50,32 @@ def attach_ends(edges: DataFrame, vertices: Settled, how: str = "inner", also_on
 class RepeatedJoin:
     """The fixed side of a join that a loop repeats, such as a graph's arcs. Use it as a context manager.
 
-    The first large lookup has the rows salted, partitioned and cached, so later steps shuffle only their lookups.
+    The first large lookup has the rows salted, partitioned by the key and cached, so that later steps shuffle only
+    their lookups. ``cache`` also keeps the rows as they lie, for small lookups. Whatever a lost executor held is
+    recomputed from the checkpoint that the rows come from.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._on = rows, list(on)
+    def __init__(self, rows: DataFrame, on: Sequence[str], cache: bool = False):
+        self._rows, self._on, self._cache = rows, list(on), cache
         self._salts: Column | None = None
         self._partitioned: DataFrame | None = None
 
     def __enter__(self) -> Self:
+        if self._cache:
+            self._rows.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
         if self._partitioned is not None:
             self._partitioned.unpersist()
+        if self._cache:
+            self._rows.unpersist()
 
     def join(self, lookup: Settled) -> DataFrame:
         """Inner-join the fixed rows to ``lookup``."""
         if lookup.is_small:
-            return self._rows.join(lookup.hinted(), self._on)
+            rows = self._rows if self._cache or self._partitioned is None else self._partitioned.drop("_salt")
+            return rows.join(lookup.hinted(), self._on)
         if self._partitioned is None:
             self._salts, keys = _salts_per_key(self._rows.select(*self._on)), [*self._on, "_salt"]
             spread = _salted(self._rows, self._salts).repartition(shuffle_partitions(lookup.spark), *keys)
@@ -80,7 +87,8 @@ def _salts_per_key(keys: DataFrame) -> Column:
     """Build the expression for how many reducers a row's key gets. The sample only steers the plan."""
     hot_rows = HOT_KEY_ROWS.of(keys.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    digest = f"xxhash64({', '.join(keys.columns)})"
+    # Both sides must agree on which keys are hot, even if one holds them in a wider type.
+    digest = f"xxhash64({', '.join(f'try_cast({name} AS {kind})' for name, kind in keys.dtypes)})"
     counts = keys.sample(fraction, seed=0).groupBy(F.expr(digest)).count()
     hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hottest:

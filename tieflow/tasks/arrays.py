@@ -32,7 +32,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_start = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys)))[-1]
-        if last_start:
+        if last_start or (held and any(held[0][key][0] != batch[key][0] for key in keys)):
             yield as_columns([*held, batch.slice(0, last_start)])
             held = []
         held.append(batch.slice(last_start))

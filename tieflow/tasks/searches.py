@@ -1,7 +1,8 @@
 """What a task computes from the components packed into it.
 
 Each function takes the rows of some whole groups. A group holds one component's edges (``is_edge``) and a share of the
-searches in it, whose ``src`` is the root and whose ``dst`` is the target, if the search has one.
+searches in it, whose ``src`` is the root and whose ``dst`` is the target, if the search has one. The rows of a group
+are sorted by ``src``.
 """
 
 from collections.abc import Iterator
@@ -44,11 +45,13 @@ def pairs(rows: Columns, credits: bool) -> Iterator[pa.RecordBatch]:
 
 def routes(rows: Columns, to_every_vertex: bool) -> Iterator[pa.RecordBatch]:
     """Walk from each target to its root, always to the smallest id that is nearer: ``(root, id, paths, route)``."""
-    pack, roots, targets = _unpack(rows)
+    pack, asked_roots, targets = _unpack(rows)
+    roots, root_no = np.unique(asked_roots, return_inverse=True)
     copies = rows["copies"].astype(float)
     for block in pack.blocks(roots):
         sweep = Sweep(pack, roots[block])
-        cells = np.arange(sweep.cells) if to_every_vertex else sweep.offset + targets[block]
+        asked = slice(*np.searchsorted(root_no, [block[0], block[-1] + 1]))
+        cells = np.arange(sweep.cells) if to_every_vertex else sweep.offset[root_no[asked] - block[0]] + targets[asked]
         nearer = np.full(sweep.cells, sweep.cells)
         for parent, child, _ in sweep.layers:
             np.minimum.at(nearer, child, parent)
