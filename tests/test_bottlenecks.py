@@ -11,7 +11,7 @@ from tests.graphs import ODD_ROWS, clique, random_graph, simple_network, table
 from tieflow.operators import bottlenecks, cuts
 from tieflow.operators.ties import with_tie_level
 from tieflow.plans import limits
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 
 # Cycles and cliques that hang together by single vertices and edges.
 FRAGILE = [*ODD_ROWS, *clique(4, 50, 51), *clique(51, 52, 53), (6, 60), (60, 61), (61, 62), (62, 6), (61, 63)]
@@ -20,7 +20,7 @@ FRAGILE = [*ODD_ROWS, *clique(4, 50, 51), *clique(51, 52, 53), (6, 60), (60, 61)
 def test_tied_scores_share_a_level_even_across_a_cell_border(spark):
     border = math.exp(1_000_000_000.5e-9)
     scores = table(spark, [(border * factor,) for factor in (1 - 1e-13, 1 + 1e-13, 1 + 1e-8)], "score DOUBLE")
-    (_, below), (_, above), (_, apart) = sorted(rows_of(with_tie_level(settle(scores), "score")))
+    (_, below), (_, above), (_, apart) = sorted(rows_of(with_tie_level(checkpoint(scores), "score")))
     assert below == above < apart
 
 

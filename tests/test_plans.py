@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import table
 from tieflow.plans import limits
-from tieflow.plans.checkpoints import settle, shared_folder
+from tieflow.plans.checkpoints import checkpoint, shared_folder
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.ordering import with_running_total
 from tieflow.plans.pairs import pairs_within
@@ -23,7 +23,7 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
-    saved = settle(session.range(3))
+    saved = checkpoint(session.range(3))
     assert list(tmp_path.glob("*/rdd-*/part-*")) and saved.rows == 3
     assert shared_folder(session) == shared_folder(session)
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
@@ -35,16 +35,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_settle_measures_long_values(spark, set_limits):
+def test_a_checkpoint_measures_long_values(spark, set_limits):
     set_limits({limits.BROADCAST_BYTES: 5_000})
-    short, long = (settle(spark.range(10).withColumn("text", F.lit("x" * size)), top="max(id)") for size in (1, 1_000))
+    texts = (spark.range(10).withColumn("text", F.lit("x" * size)) for size in (1, 1_000))
+    short, long = (checkpoint(rows, top="max(id)") for rows in texts)
     assert (short.rows, short.totals["top"], short.is_small, long.is_small) == (10, 9, True, False)
 
 
 def test_a_long_loop_of_self_joins_stays_plannable(spark):
-    state = settle(spark.range(3))
+    state = checkpoint(spark.range(3))
     for _ in range(25):
-        state = settle(state.df.join(state.hinted(), "id").join(state.hinted(), "id"))
+        state = checkpoint(state.df.join(state.hinted(), "id").join(state.hinted(), "id"))
     assert state.rows == 3
 
 
@@ -52,7 +53,7 @@ def test_a_long_loop_of_self_joins_stays_plannable(spark):
 def test_attach_equals_a_plain_join(spark, any_scale, how):
     rows = table(spark, [(key, n) for n, key in enumerate([7] * 9 + [None] * 5 + [1, 2, 3, 99])], "k BIGINT, n INT")
     lookup = table(spark, [(key, f"value {key}") for key in (None, *range(20))], "k INT, v STRING")
-    assert_same_rows(attach(rows, settle(lookup), ["k"], how), rows_of(rows.join(lookup, "k", how)))
+    assert_same_rows(attach(rows, checkpoint(lookup), ["k"], how), rows_of(rows.join(lookup, "k", how)))
 
 
 def test_identical_rows_of_a_hot_key_do_not_gather_in_one_partition(spark):
@@ -62,7 +63,7 @@ def test_identical_rows_of_a_hot_key_do_not_gather_in_one_partition(spark):
     session.conf.set(limits.BROADCAST_BYTES.setting, 1_000)
     session.conf.set(limits.HOT_KEY_ROWS.setting, 1_000)
     rows = session.range(0, 20_000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 7) AS k")
-    lookup = settle(session.range(20_000).selectExpr("id AS k", "-id AS v"))
+    lookup = checkpoint(session.range(20_000).selectExpr("id AS k", "-id AS v"))
     assert largest_partition(attach(rows, lookup, ["k"])) < 3_000
     with RepeatedJoin(rows, ["k"]) as repeated:
         assert largest_partition(repeated.join(lookup)) < 3_000
@@ -73,7 +74,7 @@ def test_identical_rows_of_a_hot_key_do_not_gather_in_one_partition(spark):
 def test_running_totals_carry_across_ranges(spark, any_scale, by):
     rows = [(min(n % 7, 2) if by else 0, n) for n in range(60)]
     expected = [(key, n, sum(m for other, m in rows if other == key and m <= n)) for key, n in rows]
-    totals = with_running_total(settle(table(spark, rows, "k INT, n BIGINT")), by, ["n"], F.col("n"), "total")
+    totals = with_running_total(checkpoint(table(spark, rows, "k INT, n BIGINT")), by, ["n"], F.col("n"), "total")
     assert_same_rows(totals.select("k", "n", "total"), expected)
 
 

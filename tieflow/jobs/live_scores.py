@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.changes import latest_tie_events, rescore, scores_by_component
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.sources.store import DELETED, Store, Table
 
 _PAIR = ["src", "dst"]
@@ -40,7 +40,7 @@ class LiveScores:
         """Work out what events would change in each table. Only components that gain or lose an edge are rescored."""
         decided = self.store.read("decisions").selectExpr(*_PAIR, "struct(event_time, event_id) AS decided_by")
         scores = self.store.read("scores")
-        newer = settle(
+        newer = checkpoint(
             latest_tie_events(events.where("src <> dst"))
             .join(decided, _PAIR, "left")
             .where("decided_by IS NULL OR struct(event_time, event_id) > decided_by")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.betweenness import edge_scores, with_scores
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.sources.store import Store, Table
 
 
@@ -32,7 +32,7 @@ class ResumableScoring:
             return self.store.read("scores")
 
         roots = self._network.components.df.selectExpr("id AS root", f"pmod(xxhash64(id), {batches}) AS batch")
-        pending = settle(roots.join(self.store.read("finished_roots"), "root", "left_anti"))
+        pending = checkpoint(roots.join(self.store.read("finished_roots"), "root", "left_anti"))
         for done, (batch,) in enumerate(sorted(pending.df.select("batch").distinct().take(batches))):
             if done == stop_after:
                 return None
@@ -43,7 +43,7 @@ class ResumableScoring:
             )
 
         totals = self.store.read("partial_scores").groupBy("src", "dst").agg(F.expr("sum(betweenness) AS betweenness"))
-        self.store.commit(scores=with_scores(self._network.links, settle(totals)))
+        self.store.commit(scores=with_scores(self._network.links, checkpoint(totals)))
         return self.store.read("scores")
 
     def _require_same_graph(self) -> int:

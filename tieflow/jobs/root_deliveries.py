@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
 from tieflow.operators.paths import edge_credits
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 from tieflow.sources.store import Store, Table
 
@@ -33,10 +33,10 @@ class RootScores:
         """
         uncounted = deliveries.groupBy("root").agg(F.expr("min(list_name) AS list_name"))
         uncounted = uncounted.join(self.store.read("counted_roots"), "root", "left_anti")
-        roots = settle(self._network.vertices.selectExpr("id AS root").join(uncounted, "root"))
+        roots = checkpoint(self._network.vertices.selectExpr("id AS root").join(uncounted, "root"))
         if not roots.rows:
             return
-        additions = settle(
+        additions = checkpoint(
             attach(edge_credits(self._network, roots.df), roots, ["root"])
             .groupBy("list_name", F.expr("least(parent, child) AS src"), F.expr("greatest(parent, child) AS dst"))
             .agg(F.expr("count(1) AS roots_using"), F.expr("sum(flow) / 2 AS betweenness"))

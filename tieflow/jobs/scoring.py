@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.betweenness import edge_betweenness_per_graph, edge_betweenness_per_row
 from tieflow.operators.roots import Roots
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 from tieflow.sources.edge_lists import malformed_lines, parse_edges, read_edge_list
 from tieflow.sources.files import replacing, require_apart, require_replaceable
@@ -25,7 +25,7 @@ def score_edge_lists(
     A malformed line fails the job before the output is touched, unless ``quarantine_path`` is given.
     """
     require_apart(spark, input_path, output_path, quarantine_path)
-    edges = settle(read_edge_list(spark, input_path, quarantine_path)).df
+    edges = checkpoint(read_edge_list(spark, input_path, quarantine_path)).df
     return score_edges(edges, output_path, roots, single_file)
 
 
@@ -45,7 +45,7 @@ def score_each_file(lines: DataFrame, output_path: str, rejected_path: str) -> D
     require_apart(spark, output_path, rejected_path)
     require_replaceable(spark, output_path)
     faults = malformed_lines(lines).groupBy("file_name")
-    rejected = settle(faults.agg(F.expr("count(1) AS malformed_lines"), F.expr("min(line) AS quoted_line")))
+    rejected = checkpoint(faults.agg(F.expr("count(1) AS malformed_lines"), F.expr("min(line) AS quoted_line")))
     replacing(rejected.df, rejected_path).parquet(rejected_path)
 
     accepted = attach(lines, rejected.select("file_name"), ["file_name"], "left_anti")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieflow.operators.changes import latest_updates
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.sources.store import Store, Table
 
 
@@ -31,6 +31,6 @@ class VertexTable:
         """
         applied = self.read().selectExpr("id", "struct(changed_at, update_id) AS applied")
         matched = latest_updates(updates).join(applied, "id")
-        later = settle(matched.where("struct(changed_at, update_id) > applied").drop("applied"))
+        later = checkpoint(matched.where("struct(changed_at, update_id) > applied").drop("applied"))
         if later.rows:
             self.store.commit(vertices=later.df)

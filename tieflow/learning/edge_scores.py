@@ -7,7 +7,7 @@ from tieflow.operators.betweenness import edge_scores, with_scores
 from tieflow.operators.degrees import two_step_walks
 from tieflow.operators.network import Network
 from tieflow.operators.triangles import tie_overlap
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 _LOCAL_FEATURES = (
@@ -37,7 +37,7 @@ def predict_edge_betweenness(network: Network, held_out: Column) -> DataFrame:
     ``held_out`` is a condition on ``component``; the scores of those components play no part in training. Edges are
     weighted so that small components count about as much as large ones.
     """
-    described = attach_ends(network.with_link_component(tie_overlap(network)), settle(two_step_walks(network)))
-    edges = settle(with_scores(described, edge_scores(network)).withColumn("held_out", held_out)).df
+    described = attach_ends(network.with_link_component(tie_overlap(network)), checkpoint(two_step_walks(network)))
+    edges = checkpoint(with_scores(described, edge_scores(network)).withColumn("held_out", held_out)).df
     prediction = fit_value(edges.where("NOT held_out"), FEATURES, "ln(betweenness)", weight="1 / component_size")
     return edges.select("src", "dst", "held_out", "betweenness", prediction.alias("predicted_log"))

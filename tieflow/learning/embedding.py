@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.network import Network
 from tieflow.operators.paths import hop_distances
 from tieflow.operators.roots import Roots, select_roots
-from tieflow.plans.checkpoints import settle, shuffle_partitions
+from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
 from tieflow.plans.joins import attach_ends
 from tieflow.tasks.placement import place_landmarks, place_vertices
 
@@ -30,7 +30,7 @@ def distance_embedding(network: Network, roots: Roots, dimensions: int = 3, max_
     hops_in_order = F.transform(
         F.lit(landmarks).cast("array<bigint>"), lambda root: F.coalesce(F.col("by_root")[root], F.lit(-1))
     )
-    reached = settle(
+    reached = checkpoint(
         hop_distances(network, F.col("id").isin(landmarks))
         .groupBy("id")
         .agg(F.expr("min(root) AS anchor"), F.expr("map_from_entries(collect_list(struct(root, dist))) AS by_root"))
@@ -50,5 +50,5 @@ def estimate_distances(pairs: DataFrame, embedding: DataFrame) -> DataFrame:
     """Add ``estimate``, the likely hops from ``src`` to ``dst``; it is null unless both have the same anchor."""
     gap = "sqrt(aggregate(zip_with(src_position, dst_position, (a, b) -> pow(a - b, 2)), 0D, (total, x) -> total + x))"
     apart = f"IF(src = dst, 0D, greatest({gap} + src_height + dst_height, 1D))"
-    placed = attach_ends(pairs, settle(embedding.drop("fit_error")), "left")
+    placed = attach_ends(pairs, checkpoint(embedding.drop("fit_error")), "left")
     return placed.selectExpr(*pairs.columns, f"IF(src_anchor = dst_anchor, {apart}, NULL) AS estimate")

@@ -9,7 +9,7 @@ from tieflow.learning.models import fit_probability
 from tieflow.operators.edges import derive_vertices
 from tieflow.operators.network import Network
 from tieflow.operators.triangles import clustering_coefficients
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 
 FEATURES = (
@@ -33,14 +33,14 @@ def classify_fake_members(friendships: DataFrame, labels: DataFrame, train_befor
     data_split = (
         F.when(F.isnull("is_fake"), "unlabeled").when(F.col("reviewed_at") < train_before, "train").otherwise("test")
     )
-    accounts = settle(_describe(friendships).join(labels, "id", "left").withColumn("data_split", data_split)).df
+    accounts = checkpoint(_describe(friendships).join(labels, "id", "left").withColumn("data_split", data_split)).df
     score = fit_probability(accounts.where("data_split = 'train'"), FEATURES, "is_fake")
     return accounts.select("id", "is_fake", "data_split", score.alias("score"))
 
 
 def _describe(friendships: DataFrame) -> DataFrame:
     network = Network.simple(friendships)
-    circles = settle(clustering_coefficients(network))
+    circles = checkpoint(clustering_coefficients(network))
     friends = (
         attach(network.arcs, circles.select("id AS nbr", "degree", "clustering"), ["nbr"])
         .groupBy("id")

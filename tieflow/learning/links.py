@@ -6,7 +6,7 @@ from tieflow.learning.models import fit_probability
 from tieflow.operators.edges import canonical_edges
 from tieflow.operators.network import Network
 from tieflow.operators.two_hops import open_pairs
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 FEATURES = (
@@ -25,8 +25,8 @@ def predict_new_links(network: Network, added: DataFrame, held_out: Column) -> D
     of those pairs play no part in training.
     """
     outcomes = canonical_edges(added).selectExpr("src", "dst", "true AS was_added").distinct()
-    described = attach_ends(settle(open_pairs(network)).df, network.degrees)
+    described = attach_ends(checkpoint(open_pairs(network)).df, network.degrees)
     labelled = described.join(outcomes, ["src", "dst"], "left").fillna(False, "was_added")
-    pairs = settle(labelled.withColumn("held_out", held_out)).df
+    pairs = checkpoint(labelled.withColumn("held_out", held_out)).df
     score = fit_probability(pairs.where("NOT held_out"), FEATURES, "was_added")
     return pairs.select("src", "dst", "common_neighbors", "was_added", "held_out", score.alias("score"))

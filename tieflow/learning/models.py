@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 
 # A little shrinkage keeps the fit defined when features are constant or collinear.
 _RIDGE = 1e-3
@@ -36,16 +36,16 @@ def fit_value(examples: DataFrame, features: Sequence[str], label: str, weight:
     return _linear(features, model.coefficients, model.intercept)
 
 
-def _training_set(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Settled:
+def _training_set(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Checkpoint:
     values = ", ".join(f"double({feature})" for feature in features)
-    return settle(
+    return checkpoint(
         examples.selectExpr(f"array({values}) AS features", f"double({label}) AS label", f"double({weight}) AS weight"),
         label_sum="coalesce(sum(label), 0D)",
         label_spread="max(label) - min(label)",
     )
 
 
-def _with_vectors(training: Settled) -> DataFrame:
+def _with_vectors(training: Checkpoint) -> DataFrame:
     return training.df.withColumn("features", array_to_vector(F.col("features")))
 
 

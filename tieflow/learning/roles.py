@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.centrality import vertex_centralities
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 
 # Betweenness is rounded so that vertices which differ only by summation order get the same role.
 FEATURES = {"degree": "ln(1 + degree)", "betweenness": "float(ln(1 + betweenness))", "closeness": "closeness"}
@@ -24,7 +24,7 @@ def role_clusters(network: Network, roles: int) -> DataFrame:
     Roles are numbered from 0 by rising betweenness, so the last one holds the brokers.
     """
     measured = vertex_centralities(network).join(network.degrees.hinted(), "id").select("id", *FEATURES)
-    vertices = settle(measured, **{name: f"stddev_pop({feature})" for name, feature in FEATURES.items()})
+    vertices = checkpoint(measured, **{name: f"stddev_pop({feature})" for name, feature in FEATURES.items()})
     if not vertices.rows:
         return vertices.df.withColumn("role_id", F.lit(0))
 

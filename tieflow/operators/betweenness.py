@@ -18,7 +18,7 @@ from tieflow.operators.many_graphs import side_by_side
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
 from tieflow.operators.roots import Roots, select_roots
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 from tieflow.tasks import searches
 
@@ -74,7 +74,7 @@ def betweenness_history(pairs: DataFrame, created_at: str, period: str) -> DataF
     return edge_betweenness_per_graph(snapshots, ["period_start"]).withColumn("previous_betweenness", previous)
 
 
-def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = None) -> Settled:
+def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = None) -> Checkpoint:
     """Sum the paths from many roots, by default all, component by component. Links that score 0 may have no row."""
     if max_hops is not None and (max_hops < 1 or network.is_weighted or network.is_directed):
         raise ValueError("max_hops must be at least 1, and needs an undirected, unweighted network")
@@ -88,17 +88,17 @@ def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = No
     return _as_scores(network, _sum_flows(flows))
 
 
-def edge_scores_by_joins(network: Network, roots: Roots) -> Settled:
+def edge_scores_by_joins(network: Network, roots: Roots) -> Checkpoint:
     """Sum the paths from a few roots, without looking for components. Links that score 0 have no row."""
     return _as_scores(network, _flows_by_joins(network, roots))
 
 
-def with_scores(edges: DataFrame, scores: Settled) -> DataFrame:
+def with_scores(edges: DataFrame, scores: Checkpoint) -> DataFrame:
     """Add ``betweenness`` to rows of edges; it is 0 for those without a score."""
     return attach(edges, scores, ["src", "dst"], "left").fillna(0.0, "betweenness")
 
 
-def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None) -> Settled:
+def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None) -> Checkpoint:
     """Fold each wave into a running total, so that its levels are not needed once the next wave starts."""
     total = None
     for seeds in seed_waves(network, roots):
@@ -110,10 +110,10 @@ def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None)
     return total
 
 
-def _sum_flows(flows: DataFrame) -> Settled:
-    return settle(flows.groupBy("src", "dst").agg(F.expr("sum(flow) AS flow")))
+def _sum_flows(flows: DataFrame) -> Checkpoint:
+    return checkpoint(flows.groupBy("src", "dst").agg(F.expr("sum(flow) AS flow")))
 
 
-def _as_scores(network: Network, flows: Settled) -> Settled:
+def _as_scores(network: Network, flows: Checkpoint) -> Checkpoint:
     """An undirected pair has been counted from both of its ends."""
     return flows.select("src", "dst", "flow AS betweenness" if network.is_directed else "flow / 2 AS betweenness")

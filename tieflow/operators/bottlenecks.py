@@ -11,7 +11,7 @@ from tieflow.operators.many_graphs import components_per_graph
 from tieflow.operators.network import Network
 from tieflow.operators.paths import all_pairs
 from tieflow.operators.ties import near_top, with_tie_level
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.ordering import top_per_group, with_rank
 
@@ -35,17 +35,18 @@ def top_bottlenecks(network: Network, count: int) -> DataFrame:
 def busiest_edges(network: Network) -> DataFrame:
     """List the edges that tie for the highest score of their component: ``(component, src, dst, betweenness)``."""
     scores = network.with_link_component(edge_betweenness(network)).drop("component_size")
-    return near_top(settle(scores), ["component"], "betweenness")
+    return near_top(checkpoint(scores), ["component"], "betweenness")
 
 
 def cut_rounds(network: Network, rounds: int) -> DataFrame:
     """Remove every component's busiest edges and rescore, ``rounds`` times: ``(src, dst, round_no, betweenness)``."""
-    cuts: list[Settled] = []
+    cuts: list[Checkpoint] = []
     for round_no in range(1, rounds + 1):
         if cuts:
             left = network.links.join(cuts[-1].hinted(), ["src", "dst"], "left_anti")
             network = Network(left, network.is_directed)
-        cuts.append(settle(busiest_edges(network).selectExpr("src", "dst", f"{round_no} AS round_no", "betweenness")))
+        cut = busiest_edges(network).selectExpr("src", "dst", f"{round_no} AS round_no", "betweenness")
+        cuts.append(checkpoint(cut))
     return union_all(cut.df for cut in cuts)
 
 
@@ -55,14 +56,14 @@ def attack_curve(network: Network, percentages: Sequence[int]) -> DataFrame:
     The columns are ``(removed_pct, removed_edges, components, largest_component, connected_pairs)``. Only the worst
     case is labelled in full; the others put their surviving edges back between its pieces.
     """
-    ranked = settle(with_rank(settle(_rankable_scores(network)), [], _highest_first()))
+    ranked = checkpoint(with_rank(checkpoint(_rankable_scores(network)), [], _highest_first()))
     removed = {percentage: ranked.rows * percentage // 100 for percentage in percentages}
     most = max(removed.values())
     cases = ", ".join(f"({share} AS removed_pct, {edges}L AS removed_edges)" for share, edges in removed.items())
     each_case, case_key = f"inline(array({cases}))", ["removed_pct", "removed_edges"]
 
     survivors = ranked.df.where(f"rank_no > {most}").select("src", "dst")
-    pieces = connected_components(settle(survivors.union(network.components.df.select("id", "id"))))
+    pieces = connected_components(checkpoint(survivors.union(network.components.df.select("id", "id"))))
     piece_sizes = pieces.where("id = component").select("id", "component_size")
     restored = (
         attach_ends(ranked.df.where(f"rank_no <= {most}"), pieces)
@@ -91,14 +92,15 @@ def backbone(network: Network) -> DataFrame:
     Every fragment takes its best outgoing edge at once (Borůvka), which at least halves the fragments at each step.
     """
     scores = _rankable_scores(network)
-    between = settle(scores.selectExpr("src", "dst", "struct(-tie_level AS cost, src, dst, betweenness) AS edge"))
+    between = checkpoint(scores.selectExpr("src", "dst", "struct(-tie_level AS cost, src, dst, betweenness) AS edge"))
     forest = [between.df.where("false")]
     while between.rows:
         offers = between.df.selectExpr("explode(array(src, dst)) AS fragment", "struct(edge, src, dst) AS offer")
-        chosen = settle(offers.groupBy("fragment").agg(F.expr("min(offer) AS best")).select("best.*").distinct())
+        chosen = checkpoint(offers.groupBy("fragment").agg(F.expr("min(offer) AS best")).select("best.*").distinct())
         forest.append(chosen.df)
         merged = attach_ends(between.df, connected_components(chosen).select("id", "component"))
-        between = settle(merged.selectExpr("src_component AS src", "dst_component AS dst", "edge").where("src <> dst"))
+        still_apart = merged.where("src_component <> dst_component")
+        between = checkpoint(still_apart.selectExpr("src_component AS src", "dst_component AS dst", "edge"))
     kept = network.with_link_component(union_all(forest).select("edge.*"))
     return kept.select("src", "dst", "component", "betweenness")
 
@@ -120,15 +122,15 @@ def place_monitors(network: Network, count: int) -> DataFrame:
             gains = attach(gains.join(picks.hinted(), "id", "left_anti"), covered, ["component"])
         coverage = "least(covered + gain, component_size * (component_size - 1D) / 2) AS coverage"
         best = (
-            near_top(settle(gains.selectExpr("component", "id", coverage)), ["component"], "coverage")
+            near_top(checkpoint(gains.selectExpr("component", "id", coverage)), ["component"], "coverage")
             .groupBy("component")
             .agg(F.lit(pick_no).alias("pick_no"), F.expr("min(id) AS id"), F.expr("min_by(coverage, id) AS coverage"))
         )
-        picks = settle(best if picks is None else picks.df.unionByName(best))
+        picks = checkpoint(best if picks is None else picks.df.unionByName(best))
     return picks.df
 
 
-def _avoiding(network: Network, vertices: Settled) -> Network:
+def _avoiding(network: Network, vertices: Checkpoint) -> Network:
     """Close the edges at some vertices: they still decide which paths are shortest, but carry no credit."""
     marked = attach_ends(network.links, vertices.select("id", "true AS closed"), "left")
     open_copies = "IF(src_closed OR dst_closed, 0L, copies) AS open_copies"

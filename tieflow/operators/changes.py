@@ -7,7 +7,7 @@ from tieflow.operators.betweenness import edge_betweenness
 from tieflow.operators.components import connected_components
 from tieflow.operators.edges import both_ways, canonical_edges, derive_vertices, valid_edges
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 
 
@@ -40,11 +40,11 @@ def scores_by_component(network: Network) -> DataFrame:
     return network.with_link_component(edge_betweenness(network)).select("src", "dst", "component", "betweenness")
 
 
-def rescore(scores: DataFrame, flips: Settled) -> DataFrame:
+def rescore(scores: DataFrame, flips: Checkpoint) -> DataFrame:
     """Score anew just the components that gain or lose the edges ``(src, dst, is_present)`` of ``flips``."""
-    ends = settle(flips.df.selectExpr("explode(array(src, dst)) AS id").distinct())
+    ends = checkpoint(flips.df.selectExpr("explode(array(src, dst)) AS id").distinct())
     members = scores.selectExpr("explode(array(src, dst)) AS id", "component")
-    touched = settle(attach(members, ends, ["id"], "left_semi").select("component").distinct())
+    touched = checkpoint(attach(members, ends, ["id"], "left_semi").select("component").distinct())
     staying = attach(scores, touched, ["component"], "left_semi").join(flips.hinted(), ["src", "dst"], "left_anti")
     added = flips.df.where("is_present")
     return scores_by_component(Network.simple(staying.select("src", "dst").union(added.select("src", "dst"))))
@@ -55,15 +55,15 @@ def merge_components(labels: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Only the graph between the old components is searched. ``edge_rows`` counts the rows with the vertex as ``src``.
     """
-    ends = settle(derive_vertices(pairs).select("id", "out_edges"))
+    ends = checkpoint(derive_vertices(pairs).select("id", "out_edges"))
     known = labels.join(ends.hinted(), "id", "left_semi")
-    touched = settle(
+    touched = checkpoint(
         ends.df.join(known, "id", "left").selectExpr(
             "id", "coalesce(component, id) AS component", "coalesce(edge_rows, 0) + out_edges AS edge_rows"
         )
     )
     joined = attach_ends(valid_edges(pairs), touched.select("id", "component")).where("src_component <> dst_component")
-    between = settle(joined.selectExpr("src_component AS src", "dst_component AS dst").distinct())
+    between = checkpoint(joined.selectExpr("src_component AS src", "dst_component AS dst").distinct())
     renames = connected_components(between).where("id <> component").select("id AS component", "component AS merged")
     bystanders = attach(labels.join(ends.hinted(), "id", "left_anti"), renames, ["component"])
     changed = attach(touched.df, renames, ["component"], "left").unionByName(bystanders)
@@ -77,20 +77,21 @@ def repair_distances(known: DataFrame, links: DataFrame, added: DataFrame) -> Da
     link, so offers start there and spread only while they are at least as short as the best so far.
     """
     arcs = both_ways(added.select("src", "dst"))
-    ends = settle(arcs.select("id").distinct())
-    sent = attach(arcs, settle(known.join(ends.hinted(), "id", "left_semi")), ["id"])
+    ends = checkpoint(arcs.select("id").distinct())
+    sent = attach(arcs, checkpoint(known.join(ends.hinted(), "id", "left_semi")), ["id"])
     accepted: list[DataFrame] = []
     with RepeatedJoin(both_ways(links.select("src", "dst")), ["id"]) as adjacency:
         while True:
             onward = sent.groupBy("root", F.expr("nbr AS id"), F.expr("dist + 1 AS dist"))
-            offers = settle(onward.agg(F.expr("sum(paths) AS paths")))
+            offers = checkpoint(onward.agg(F.expr("sum(paths) AS paths")))
             rivals = union_all([known, *accepted]).join(offers.hinted(), ["root", "id"], "left_semi")
-            wave = settle(_shortest(offers.df.unionByName(rivals.withColumn("paths", F.lit(0.0)))).where("paths > 0"))
+            contest = offers.df.unionByName(rivals.withColumn("paths", F.lit(0.0)))
+            wave = checkpoint(_shortest(contest).where("paths > 0"))
             accepted.append(wave.compacted())
             if not wave.rows:
                 break
             sent = adjacency.join(wave)
-    news = settle(union_all(accepted))
+    news = checkpoint(union_all(accepted))
     return _shortest(news.df.unionByName(known.join(news.hinted(), ["root", "id"], "left_semi")))
 
 

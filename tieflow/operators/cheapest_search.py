@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.edges import canonical_edges
 from tieflow.operators.level_search import Seeds
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 
 # A path is valued at ``cost * HOP_SPAN + hops``, so one minimum finds the least cost and then the fewest hops.
@@ -30,7 +30,7 @@ def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
         while senders.rows:
             sent = adjacency.join(senders).selectExpr("batch", "nbr AS id", "step", *offers)
             merged = sent.union(state.df).groupBy("batch", "id").agg(F.expr("max(step) + 1 AS step"), *least)
-            state = settle(merged, improved=f"count_if({improved})", step="max(step)")
+            state = checkpoint(merged, improved=f"count_if({improved})", step="max(step)")
             if state.totals["step"] == HOP_SPAN - 1:
                 raise OverflowError(f"a cheapest path has about {HOP_SPAN} edges or more")
             senders = state.where(improved, rows=state.totals["improved"])
@@ -43,10 +43,11 @@ def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
 
 def cheapest_flows(network: Network, seeds: Seeds) -> DataFrame:
     """Find, per root and edge, the flow when the root sends a unit to every vertex: ``(src, dst, flow)``."""
-    costs = settle(cheapest_costs(network, seeds).drop("hops"))
+    costs = checkpoint(cheapest_costs(network, seeds).drop("hops"))
     leaving = attach(network.arcs, costs, ["id"])
     arriving = attach(leaving, costs.select("root", "id AS nbr", "total_cost AS nbr_cost"), ["root", "nbr"])
-    dag = settle(arriving.where(f"total_cost + {_length(network)} = nbr_cost").select("root", "id", "nbr", "copies")).df
+    on_cheapest_paths = arriving.where(f"total_cost + {_length(network)} = nbr_cost")
+    dag = checkpoint(on_cheapest_paths.select("root", "id", "nbr", "copies")).df
 
     paths = _sum_over_walks(dag, seeds.table.select("root", "root AS id", "1D AS value"))
     backward = dag.selectExpr("root", "nbr AS id", "id AS nbr", "copies")
@@ -62,11 +63,11 @@ def _length(network: Network) -> str:
     return "length" if network.is_weighted else "1"
 
 
-def _sum_over_walks(dag: DataFrame, start: Settled) -> Settled:
+def _sum_over_walks(dag: DataFrame, start: Checkpoint) -> Checkpoint:
     """Give each ``(root, id)`` the sum of the start values, once for every walk in the DAG that brings one to it."""
     waves = [start]
     with RepeatedJoin(dag, ["root", "id"]) as arcs:
         while waves[-1].rows:
             sent = arcs.join(waves[-1]).groupBy("root", F.col("nbr").alias("id"))
-            waves.append(settle(sent.agg(F.expr("sum(value * copies) AS value"))))
-    return settle(union_all(wave.df for wave in waves).groupBy("root", "id").agg(F.expr("sum(value) AS value")))
+            waves.append(checkpoint(sent.agg(F.expr("sum(value * copies) AS value"))))
+    return checkpoint(union_all(wave.df for wave in waves).groupBy("root", "id").agg(F.expr("sum(value) AS value")))

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import both_ways, canonical_edges
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import TASK_ROWS
 from tieflow.tasks.arrays import label_components
@@ -11,32 +11,33 @@ from tieflow.tasks.arrays import label_components
 _LABELS = "id BIGINT, component BIGINT, component_size BIGINT"
 
 
-def connected_components(edges: Settled) -> Settled:
+def connected_components(edges: Checkpoint) -> Checkpoint:
     """Label every endpoint as ``(id, component, component_size)``; a component is named by its smallest id.
 
     Each step merges every vertex into a randomly chosen neighbour, which shrinks the graph by a constant factor however
     long its paths are. Once the remainder is counted and known to fit, one task finishes it.
     """
-    merges: list[Settled] = []
+    merges: list[Checkpoint] = []
     while edges.rows > TASK_ROWS.of(edges.spark):
         merges.append(_choose_leaders(edges, seed=len(merges)))
         joined = attach_ends(edges.df.select("src", "dst"), merges[-1]).where("src_leader <> dst_leader")
-        edges = settle(canonical_edges(joined.selectExpr("src_leader AS src", "dst_leader AS dst")).distinct())
+        edges = checkpoint(canonical_edges(joined.selectExpr("src_leader AS src", "dst_leader AS dst")).distinct())
 
-    labels = settle(edges.df.select("src", "dst").coalesce(1).mapInArrow(label_components, _LABELS))
+    labels = checkpoint(edges.df.select("src", "dst").coalesce(1).mapInArrow(label_components, _LABELS))
     for leaders in reversed(merges):
         members = attach(leaders.df, labels.select("id AS leader", "component"), ["leader"], "left")
-        labels = settle(members.selectExpr("id", "coalesce(component, leader) AS component"))
+        labels = checkpoint(members.selectExpr("id", "coalesce(component, leader) AS component"))
     return _name_by_smallest_id(labels) if merges else labels
 
 
-def _choose_leaders(edges: Settled, seed: int) -> Settled:
+def _choose_leaders(edges: Checkpoint, seed: int) -> Checkpoint:
     """Pick for each vertex the one with the lowest hash among itself and its neighbours."""
     lowest = F.expr(f"min_by(nbr, xxhash64(nbr, {seed})) AS nbr")
     best = both_ways(edges.df.select("src", "dst")).groupBy("id").agg(lowest)
-    return settle(best.selectExpr("id", f"IF(xxhash64(id, {seed}) < xxhash64(nbr, {seed}), id, nbr) AS leader"))
+    return checkpoint(best.selectExpr("id", f"IF(xxhash64(id, {seed}) < xxhash64(nbr, {seed}), id, nbr) AS leader"))
 
 
-def _name_by_smallest_id(labels: Settled) -> Settled:
-    names = settle(labels.df.groupBy("component").agg(F.expr("min(id) AS name"), F.expr("count(1) AS component_size")))
-    return settle(attach(labels.df, names, ["component"]).selectExpr("id", "name AS component", "component_size"))
+def _name_by_smallest_id(labels: Checkpoint) -> Checkpoint:
+    by_label = labels.df.groupBy("component")
+    names = checkpoint(by_label.agg(F.expr("min(id) AS name"), F.expr("count(1) AS component_size")))
+    return checkpoint(attach(labels.df, names, ["component"]).selectExpr("id", "name AS component", "component_size"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.routes import spanning_routes
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 
 
 def bridges(network: Network) -> DataFrame:
@@ -34,7 +34,7 @@ def cut_vertices(network: Network) -> DataFrame:
     """List the vertices whose loss would split their component: ``(id, pieces, largest_piece, separated_pairs)``."""
     subtrees, cross_links = _subtrees(network)
     siblings = cross_links.selectExpr("src_line[fork] AS src", "dst_line[fork] AS dst").distinct()
-    linked = connected_components(settle(siblings)).select("id", "component AS cluster")
+    linked = connected_components(checkpoint(siblings)).select("id", "component AS cluster")
     loose_pieces = (
         subtrees.join(linked.hinted(), "id", "left")
         .groupBy("parent", F.expr("coalesce(cluster, id) AS piece"))
@@ -63,7 +63,7 @@ def cut_vertices(network: Network) -> DataFrame:
 
 def _subtrees(network: Network) -> tuple[DataFrame, DataFrame]:
     """Return the proper subtrees as ``(id, parent, depth, size, highest_fork)``, and the links outside the tree."""
-    lines = settle(spanning_routes(network).selectExpr("id", "reverse(route) AS line"))
+    lines = checkpoint(spanning_routes(network).selectExpr("id", "reverse(route) AS line"))
     cross_links = (
         network.links_with(lines)
         .where("NOT array_contains(src_line, dst) AND NOT array_contains(dst_line, src)")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import valid_edges
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.ordering import top_per_group
 from tieflow.plans.pairs import pairs_within
 
 
 def co_occurrences(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """Link every two items of a basket, once per basket, as ``(src, dst)``. A huge basket is spread over tasks."""
-    contents = settle(rows.select(basket, item).dropna().distinct()).df
+    contents = checkpoint(rows.select(basket, item).dropna().distinct()).df
     return pairs_within(contents, [basket], item).select("src", "dst")
 
 

@@ -19,7 +19,7 @@ from tieflow.operators.bottlenecks import busiest_edges
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, work_per_task
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import COMPONENT_EDGES, TASK_WORK
 from tieflow.plans.ordering import top_per_group, with_running_total
@@ -39,9 +39,9 @@ def divisive_communities(network: Network) -> DataFrame:
     highest modularity is kept, and a community is named by its smallest id.
     """
     network.require_plain()
-    order = ["history", "step"]
-    removals = settle(with_running_total(settle(_removals(network)), ["component"], order, F.col("gain"), "quality"))
-    best = settle(
+    gains = checkpoint(_removals(network))
+    removals = checkpoint(with_running_total(gains, ["component"], ["history", "step"], F.col("gain"), "quality"))
+    best = checkpoint(
         removals.df.where("quality > 0")
         .groupBy("component")
         .agg(
@@ -51,7 +51,7 @@ def divisive_communities(network: Network) -> DataFrame:
     )
     removed = attach(removals.df, best, ["component"]).where("struct(history, step) <= last_moment")
     kept = network.links.join(removed, ["src", "dst"], "left_anti")
-    communities = connected_components(settle(kept)).select("id", "component AS community")
+    communities = connected_components(checkpoint(kept)).select("id", "component AS community")
     vertices = attach(network.components.df, best.select("component", "modularity"), ["component"], "left")
     return vertices.join(communities.hinted(), "id", "left").selectExpr(
         "id", "component", "coalesce(community, id) AS community", "coalesce(modularity, 0D) AS modularity"
@@ -80,17 +80,17 @@ def _removals(network: Network) -> DataFrame:
         removals.append(removal)
 
 
-def _measured(pieces: DataFrame) -> Settled:
+def _measured(pieces: DataFrame) -> Checkpoint:
     spark = pieces.sparkSession
     fits = f"edges <= {COMPONENT_EDGES.of(spark)} AND double(edges) * vertices <= {TASK_WORK.of(spark)} AS fits"
-    return settle(
+    return checkpoint(
         pieces.selectExpr("piece", "component", "component_edges", "history", fits, "double(edges) * vertices AS work"),
         too_large="count_if(NOT fits)",
         work="coalesce(sum(IF(fits, work, 0)), 0)",
     )
 
 
-def _divide_in_tasks(edges: DataFrame, pieces: list[Settled]) -> DataFrame:
+def _divide_in_tasks(edges: DataFrame, pieces: list[Checkpoint]) -> DataFrame:
     work = _SCORINGS_PER_PIECE * sum(batch.totals["work"] for batch in pieces)
     removals = map_whole_groups(
         edges,
@@ -109,11 +109,13 @@ def _divide_in_tasks(edges: DataFrame, pieces: list[Settled]) -> DataFrame:
     )
 
 
-def _remove_one_edge_each(network: Network, edges: DataFrame, pieces: Settled) -> tuple[DataFrame, DataFrame, Settled]:
+def _remove_one_edge_each(
+    network: Network, edges: DataFrame, pieces: Checkpoint
+) -> tuple[DataFrame, DataFrame, Checkpoint]:
     """Take the busiest edge from every piece in ``edges``. Return those removals and the edges and pieces left."""
     before = Network.simple(edges.where("alive"))
     busiest = top_per_group(busiest_edges(before).withColumnRenamed("component", "piece"), ["piece"], ["src", "dst"], 1)
-    taken = settle(
+    taken = checkpoint(
         busiest.withColumn("place", _place("betweenness"))
         .join(pieces.hinted(), "piece")
         .select("piece", "src", "dst", "component", "component_edges", _extended_history().alias("history"))
@@ -121,9 +123,9 @@ def _remove_one_edge_each(network: Network, edges: DataFrame, pieces: Settled) -
     marked = edges.join(taken.select("src", "dst", "true AS taken").hinted(), ["src", "dst"], "left")
     marked = marked.withColumn("alive", F.expr("alive AND taken IS NULL"))
     loose_ends = taken.df.selectExpr("explode(array(src, dst)) AS id").select("id", "id")
-    after = connected_components(settle(marked.where("alive").select("src", "dst").union(loose_ends)))
+    after = connected_components(checkpoint(marked.where("alive").select("src", "dst").union(loose_ends)))
     parts = after.select("id", "component AS part", "component_size AS vertices")
-    placed = settle(attach_ends(marked, parts)).df
+    placed = checkpoint(attach_ends(marked, parts)).df
 
     sides = (
         before.with_component(parts.df.join(network.degrees.hinted(), "id"))
@@ -139,7 +141,7 @@ def _remove_one_edge_each(network: Network, edges: DataFrame, pieces: Settled) -
     inside = placed.where("src_part = dst_part")
     sizes = inside.groupBy("piece", "src_part", F.expr("src_vertices AS vertices")).agg(F.expr("count(1) AS edges"))
     return (
-        settle(removals.select(*_REMOVAL_COLUMNS)).df,
+        checkpoint(removals.select(*_REMOVAL_COLUMNS)).df,
         inside.withColumn("piece", F.col("src_part")).select(*_EDGE_COLUMNS),
         _measured(sizes.join(taken.hinted(), "piece").withColumn("piece", F.col("src_part"))),
     )

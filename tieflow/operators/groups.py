@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 
@@ -16,7 +16,7 @@ def group_modularity(network: Network, groups: DataFrame, default: str) -> DataF
 
     A group's modularity is its share of the edges less the share that random wiring would give it.
     """
-    named = settle(network.degrees.df.join(groups.select("id", "name"), "id", "left").fillna(default, "name"))
+    named = checkpoint(network.degrees.df.join(groups.select("id", "name"), "id", "left").fillna(default, "name"))
     inner = attach_ends(network.links, named.select("id", "name")).where("src_name = dst_name")
     ends = f"{max(network.degrees.totals['ends'], 1)}D"
     return (
@@ -37,7 +37,7 @@ def group_modularity(network: Network, groups: DataFrame, default: str) -> DataF
 def group_pair_flow(scores: DataFrame, groups: DataFrame, default: str) -> DataFrame:
     """Roll scored edges up by the unordered pair of their ends' groups: ``(name_a, name_b, edges, betweenness)``."""
     return (
-        attach_ends(scores, settle(groups.select("id", "name")), "left")
+        attach_ends(scores, checkpoint(groups.select("id", "name")), "left")
         .fillna(default, ["src_name", "dst_name"])
         .groupBy(F.expr("least(src_name, dst_name) AS name_a"), F.expr("greatest(src_name, dst_name) AS name_b"))
         .agg(F.expr("count(1) AS edges"), F.expr("sum(betweenness) AS betweenness"))

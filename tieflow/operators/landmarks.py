@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import valid_edges
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach, attach_ends
 
 
@@ -24,9 +24,9 @@ def distance_bounds(requests: DataFrame, distances: DataFrame) -> DataFrame:
 
     Adds ``landmarks``, the number of roots that reach both, and ``lower_bound`` and ``upper_bound``, null without one.
     """
-    pairs = settle(valid_edges(requests).select("src", "dst").distinct()).df
-    ends = settle(pairs.selectExpr("explode(array(src, dst)) AS id").distinct())
-    needed = settle(distances.join(ends.hinted(), "id", "left_semi"))
+    pairs = checkpoint(valid_edges(requests).select("src", "dst").distinct()).df
+    ends = checkpoint(pairs.selectExpr("explode(array(src, dst)) AS id").distinct())
+    needed = checkpoint(distances.join(ends.hinted(), "id", "left_semi"))
     bounds = (
         attach_ends(pairs, needed, also_on=["root"])
         .groupBy("src", "dst")
@@ -36,4 +36,4 @@ def distance_bounds(requests: DataFrame, distances: DataFrame) -> DataFrame:
             F.expr("min(src_dist + dst_dist) AS upper_bound"),
         )
     )
-    return attach(requests, settle(bounds), ["src", "dst"], "left").fillna(0, "landmarks")
+    return attach(requests, checkpoint(bounds), ["src", "dst"], "left").fillna(0, "landmarks")

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
 from tieflow.operators.roots import Roots, roots_in
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.limits import WAVE_WORK
 from tieflow.plans.ordering import with_rank
 
-# Roots per batch when each has value columns; more would push generated code past what the JVM compiles.
+# Roots per batch when each has value columns; rows and generated code grow with every one.
 VALUE_LANES = 16
 
 # Roots per batch when a bit is all that each needs.
@@ -45,7 +45,7 @@ class Detail(IntEnum):
 class Seeds:
     """Roots placed in lanes: ``(root, batch, lane)``. Roots of different components may share a place."""
 
-    table: Settled
+    table: Checkpoint
     width: int
 
     def with_root(self, rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def seed_waves(network: Network, roots: Roots, width: int = VALUE_LANES) -> Iter
     """Give every root a place of its own, in at least one wave. Waves bound the size of a level's shuffle."""
     chosen = roots_in(network, roots)
     ranked = with_rank(chosen, [], ["root"])
-    placed = settle(
+    placed = checkpoint(
         ranked.selectExpr("root", f"(rank_no - 1) DIV {width} AS batch", f"int((rank_no - 1) % {width}) AS lane")
     )
     width = max(1, min(width, chosen.rows))
@@ -118,7 +118,7 @@ class LevelSearch:
         if self.detail == Detail.CREDITS:
             arrays += [self._array("sum(paths{0})", "paths"), self._array("sum(pull{0})", "pull")]
             flow = ["IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"]
-        by_vertex = settle(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
+        by_vertex = checkpoint(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
         ends = self.network.links_with(by_vertex, also_on=["batch"])
         steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
         return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
@@ -133,7 +133,7 @@ class LevelSearch:
             *flow,
         )
 
-    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None) -> list[Settled]:
+    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None) -> list[Checkpoint]:
         kinds = sorted({"", self._open}) if self.detail >= Detail.PATHS else []
 
         def each_count(template: str) -> list[str]:
@@ -153,7 +153,7 @@ class LevelSearch:
             # In an undirected graph, a neighbour that was reached before lies in one of the last two levels. They
             # join the same shuffle as the messages, which saves an anti join.
             visited = union_all(level.df for level in levels[-2:])
-            level = settle(
+            level = checkpoint(
                 sent.union(visited.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS seen", *each_count("0D")))
                 .groupBy("batch", "id")
                 .agg(F.expr("max(dist) AS dist"), F.expr("bit_or(sent) & ~bit_or(seen) AS lanes"), *sums)
@@ -168,7 +168,7 @@ class LevelSearch:
             levels.append(level)
         return levels
 
-    def _backward(self, adjacency: RepeatedJoin, levels: list[Settled]) -> list[Settled]:
+    def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint]) -> list[Checkpoint]:
         """Add the pull columns to every level, from the deepest up."""
         own = self._each("IF(paths{0} > 0, 1 / paths{0}, 0D) AS pull{0}")
         sums = [F.expr(total) for total in self._each("sum(pull{0} * {kind}copies) AS onward{0}", kind=self._open)]
@@ -178,7 +178,7 @@ class LevelSearch:
             children = pulled[-1].select("batch", "id", *self._each("pull{0}"))
             received = adjacency.join(children).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
             joined = level.df.hint(level.shuffle_strategy).join(received, ["batch", "id"], "left")
-            pulled.append(settle(joined.selectExpr(*level.df.columns, *added)))
+            pulled.append(checkpoint(joined.selectExpr(*level.df.columns, *added)))
         return pulled
 
     def _each(self, template: str, **names: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.components import connected_components
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 
@@ -16,9 +16,9 @@ def side_by_side(edges: DataFrame, graph_key: Sequence[str]) -> tuple[DataFrame,
     Returns the edges as ``(*graph_key, src_id, dst_id, src, dst)``, with the numbers in ``src`` and ``dst``, and the
     vertices as ``(*graph_key, id, number)``.
     """
-    rows = settle(edges.select(*graph_key, "src", "dst")).df
+    rows = checkpoint(edges.select(*graph_key, "src", "dst")).df
     distinct = rows.selectExpr(*graph_key, "explode(array(src, dst)) AS id").distinct()
-    vertices = settle(distinct.withColumn("number", F.monotonically_increasing_id()))
+    vertices = checkpoint(distinct.withColumn("number", F.monotonically_increasing_id()))
     numbered = attach_ends(rows, vertices, also_on=graph_key).selectExpr(
         *graph_key, "src AS src_id", "dst AS dst_id", "src_number AS src", "dst_number AS dst"
     )
@@ -28,6 +28,6 @@ def side_by_side(edges: DataFrame, graph_key: Sequence[str]) -> tuple[DataFrame,
 def components_per_graph(edges: DataFrame, graph_key: Sequence[str]) -> DataFrame:
     """Label vertices as ``(*graph_key, id, part, part_size)``; ``part`` is a number unique across graphs."""
     numbered, vertices = side_by_side(edges, graph_key)
-    labels = connected_components(settle(numbered.select("src", "dst")))
+    labels = connected_components(checkpoint(numbered.select("src", "dst")))
     parts = labels.select("id AS number", "component AS part", "component_size AS part_size")
     return vertices.join(parts.hinted(), "number").drop("number")

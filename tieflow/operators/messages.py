@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.property_graph import PropertyGraph
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 # When an edge is active, by direction.
@@ -43,7 +43,7 @@ def collect_neighbors(triplets: DataFrame, to_src: Column | None = None, to_dst:
 
 def active_edges(edges: DataFrame, active: DataFrame, directions: Sequence[str] = ("either",)) -> DataFrame:
     """Keep the edges that touch the ``id`` values of ``active``, once for each ``direction`` that they pass."""
-    flags = settle(active.select("id").distinct()).select("id", "true AS is_active")
+    flags = checkpoint(active.select("id").distinct()).select("id", "true AS is_active")
     passed = ", ".join(f"IF({_activity(direction)}, '{direction}', NULL)" for direction in directions)
     return (
         attach_ends(edges, flags, "left")
@@ -71,7 +71,7 @@ def propagate(
     """
     is_active = _activity(direction)
     first = graph.vertices.withColumns({"message": initial_message, "round_no": F.lit(0), "is_active": F.lit(True)})
-    state = settle(first.withColumns(dict(update)).drop("message"), active="count(1)")
+    state = checkpoint(first.withColumns(dict(update)).drop("message"), active="count(1)")
     if_received = {name: F.when(F.col("is_active"), value).otherwise(F.col(name)) for name, value in update.items()}
     rounds_done = 0
     while state.totals["active"] and rounds_done != max_rounds:
@@ -79,7 +79,7 @@ def propagate(
         merged = sent.groupBy("id").agg(merge.alias("message"), F.lit(True).alias("is_active"))
         vertices = state.df.drop("is_active").withColumn("round_no", F.col("round_no") + 1)
         updated = vertices.join(merged, "id", "left").withColumns(if_received).drop("message")
-        state = settle(updated, active="count_if(is_active)")
+        state = checkpoint(updated, active="count_if(is_active)")
         rounds_done += 1
     return PropertyGraph(state.df.drop("round_no", "is_active"), graph.edges)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from tieflow.operators.components import connected_components
 from tieflow.operators.edges import both_ways, canonical_edges, count_copies, valid_edges
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 from tieflow.plans.limits import LEAST_TASK_ROWS, TASK_ROWS
 
@@ -26,7 +26,7 @@ class Network:
     """
 
     def __init__(self, edges: DataFrame, is_directed: bool = False):
-        self.edges = settle(edges)
+        self.edges = checkpoint(edges)
         self.is_directed = is_directed
         self.is_weighted = "length" in edges.columns
         self.spark = edges.sparkSession
@@ -72,13 +72,14 @@ class Network:
         return self.edges.df.selectExpr("explode(array(src, dst)) AS id").distinct()
 
     @cached_property
-    def degrees(self) -> Settled:
-        """Every vertex with its number of links, as ``(id, degree)``."""
+    def degrees(self) -> Checkpoint:
+        """Every vertex with its number of links, as ``(id, degree)``. The total ``ends`` is their sum."""
         ends = self.edges.df.selectExpr("explode(array(src, dst)) AS id", "src <> dst AS is_link")
-        return settle(ends.groupBy("id").agg(F.expr("count_if(is_link) AS degree")), ends="coalesce(sum(degree), 0)")
+        degrees = ends.groupBy("id").agg(F.expr("count_if(is_link) AS degree"))
+        return checkpoint(degrees, ends="coalesce(sum(degree), 0)")
 
     @cached_property
-    def components(self) -> Settled:
+    def components(self) -> Checkpoint:
         """Every vertex as ``(id, component, component_size)``, with directions ignored."""
         return connected_components(self.edges)
 
@@ -90,7 +91,7 @@ class Network:
         by_receiver = self.arcs.repartitionByRange(self._spread_over, "nbr", "id").sortWithinPartitions("nbr")
         return RepeatedJoin(by_receiver, ["id"], cache=True)
 
-    def links_with(self, vertices: Settled, also_on: Sequence[str] = ()) -> DataFrame:
+    def links_with(self, vertices: Checkpoint, also_on: Sequence[str] = ()) -> DataFrame:
         """Give every link the columns of ``vertices`` for both ends, as ``attach_ends`` does."""
         needs_spreading = self._spread_over and vertices.is_small
         links = self.links.repartition(self._spread_over, "src", "dst") if needs_spreading else self.links

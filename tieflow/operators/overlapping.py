@@ -7,7 +7,7 @@ from tieflow.operators.division import divisive_communities
 from tieflow.operators.many_graphs import components_per_graph
 from tieflow.operators.network import Network
 from tieflow.operators.triangles import corners
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 from tieflow.plans.ordering import with_rank
 
@@ -23,13 +23,13 @@ def overlapping_communities(network: Network) -> DataFrame:
     communities. Community numbers mean nothing, but are the same on every run.
     """
     ends = _tie_ends(network)
-    personas = settle(
+    personas = checkpoint(
         ends.df.selectExpr("id", "is_side", "circle", "1L AS ties")
         .union(network.components.df.selectExpr("id", "false", "0L", "0L"))
         .groupBy("id", "is_side", "circle")
         .agg(F.expr("sum(ties) AS ties"))
     )
-    personas = settle(with_rank(personas, [], ["id", "is_side", "circle"], "persona"))
+    personas = checkpoint(with_rank(personas, [], ["id", "is_side", "circle"], "persona"))
 
     real_edges = (
         attach(ends.df, personas, ["id", "is_side", "circle"])
@@ -46,22 +46,22 @@ def overlapping_communities(network: Network) -> DataFrame:
         .groupBy("id", "community")
         .agg(F.expr("sum(ties) AS ties"))
     )
-    held = settle(held).df
-    totals = settle(held.groupBy("id").agg(F.expr("sum(ties) AS degree"), F.expr("count(1) AS memberships")))
+    held = checkpoint(held).df
+    totals = checkpoint(held.groupBy("id").agg(F.expr("sum(ties) AS degree"), F.expr("count(1) AS memberships")))
     return network.with_component(attach(held, totals, ["id"])).selectExpr(
         "id", "component", "community", "coalesce(try_divide(ties, degree), 1D) AS share", "memberships"
     )
 
 
-def _tie_ends(network: Network) -> Settled:
+def _tie_ends(network: Network) -> Checkpoint:
     """Assign both ends of every link to a persona: ``(id, nbr, is_side, circle)``.
 
     The main persona keeps the largest circle and the ties in none. A side circle is named by its smallest id.
     """
-    members = settle(components_per_graph(corners(network), ["ego"])).df
-    circles = settle(members.groupBy("ego", "part", "part_size").agg(F.expr("min(id) AS circle")))
+    members = checkpoint(components_per_graph(corners(network), ["ego"])).df
+    circles = checkpoint(members.groupBy("ego", "part", "part_size").agg(F.expr("min(id) AS circle")))
     largest = circles.df.groupBy("ego").agg(F.expr("min(struct(-part_size AS rank, circle, part)).part AS part"))
-    sides = settle(circles.df.join(largest, "part", "left_anti").select("part", "circle"))
+    sides = checkpoint(circles.df.join(largest, "part", "left_anti").select("part", "circle"))
     side_ends = attach(members, sides, ["part"]).selectExpr("ego AS id", "id AS nbr", "circle")
     ends = network.arcs.join(side_ends, ["id", "nbr"], "left")
-    return settle(ends.selectExpr("id", "nbr", "circle IS NOT NULL AS is_side", "coalesce(circle, 0L) AS circle"))
+    return checkpoint(ends.selectExpr("id", "nbr", "circle IS NOT NULL AS is_side", "coalesce(circle, 0L) AS circle"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 from tieflow.plans.limits import COMPONENT_EDGES, TASK_WORK
 from tieflow.tasks.arrays import Columns, whole_groups
@@ -40,10 +40,10 @@ def search_per_component(
     rows = network.links.withColumn("is_edge", F.lit(True)).unionByName(asked.withColumn("is_edge", F.lit(False)))
     rows = attach(rows, network.components.select("id AS src", "component"), ["src"])
     if not network.components.is_small:
-        rows = settle(rows).df
+        rows = checkpoint(rows).df
 
     fits = f"edges <= {COMPONENT_EDGES.of(spark)}"
-    sizes = settle(
+    sizes = checkpoint(
         rows.groupBy("component")
         .agg(F.expr("count_if(is_edge) AS edges"), F.expr("count_if(NOT is_edge) AS searches"))
         .where("searches > 0")

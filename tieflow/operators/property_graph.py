@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import derive_vertices, valid_edges
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 
@@ -39,7 +39,7 @@ class PropertyGraph:
 
         The vertex table is measured to choose the join, so select only the attributes that you need first.
         """
-        return attach_ends(self.edges, settle(self.vertices), "left")
+        return attach_ends(self.edges, checkpoint(self.vertices), "left")
 
     def map_triplets(self, **attributes: Column) -> Self:
         """Add or replace edge attributes, each computed from the columns of ``triplets``."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 
 # A table with a ``root`` column, a list of ids, a condition on ``id``, or None for every vertex.
@@ -24,13 +24,13 @@ def select_roots(vertices: DataFrame, roots: Roots = None) -> DataFrame:
     return vertices.selectExpr("id AS root").join(listed, "root")
 
 
-def roots_in(network: Network, roots: Roots) -> Settled:
+def roots_in(network: Network, roots: Roots) -> Checkpoint:
     """Choose each wanted vertex of a network once, as ``root``. A table of roots spares listing all the vertices."""
     if not isinstance(roots, DataFrame):
-        return settle(select_roots(network.vertices, roots).select("root"))
+        return checkpoint(select_roots(network.vertices, roots).select("root"))
     ends = network.edges.df.selectExpr("explode(array(src, dst)) AS root")
-    wanted = settle(roots.selectExpr("bigint(root) AS root").distinct())
-    return settle(attach(ends, wanted, ["root"], "left_semi").distinct())
+    wanted = checkpoint(roots.selectExpr("bigint(root) AS root").distinct())
+    return checkpoint(attach(ends, wanted, ["root"], "left_semi").distinct())
 
 
 def best_connected(network: Network, count: int) -> DataFrame:

@@ -9,7 +9,7 @@ from tieflow.operators.edges import canonical_edges, valid_edges
 from tieflow.operators.network import Network
 from tieflow.operators.paths import shortest_path_counts
 from tieflow.operators.per_component import search_per_component
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.tasks import searches
 
@@ -30,7 +30,7 @@ def requested_paths(network: Network, requests: DataFrame) -> DataFrame:
             pairs.selectExpr("root", "target AS id"), ["root", "id"], "left_semi"
         ),
     )
-    answers = settle(found.selectExpr("id AS src", "root AS dst", "size(route) - 1 AS dist", "paths", "route"))
+    answers = checkpoint(found.selectExpr("id AS src", "root AS dst", "size(route) - 1 AS dist", "paths", "route"))
     return attach(requests, answers, ["src", "dst"], "left")
 
 
@@ -66,17 +66,17 @@ def spanning_routes(network: Network) -> DataFrame:
     ).select("id", "route")
 
 
-def _connected_pairs(network: Network, requests: DataFrame) -> Settled:
+def _connected_pairs(network: Network, requests: DataFrame) -> Checkpoint:
     """Fold the requests that can be answered into ``(root, target, times)``. The search starts from ``dst``."""
     network.require_plain()
     distinct = valid_edges(requests).groupBy("src", "dst").agg(F.expr("count(1) AS times"))
     placed = attach_ends(distinct, network.components.select("id", "component"))
-    return settle(placed.where("src_component = dst_component").selectExpr("dst AS root", "src AS target", "times"))
+    return checkpoint(placed.where("src_component = dst_component").selectExpr("dst AS root", "src AS target", "times"))
 
 
 def _routes_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
     roots = pairs.select("root").distinct()
-    levels = [settle(roots.selectExpr("root", "root AS id", "1D AS paths", "array(root) AS route"))]
+    levels = [checkpoint(roots.selectExpr("root", "root AS id", "1D AS paths", "array(root) AS route"))]
     with network.adjacency() as adjacency:
         while levels[-1].rows:
             sent = adjacency.join(levels[-1]).selectExpr(
@@ -90,21 +90,21 @@ def _routes_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
                 .where("NOT seen")
                 .selectExpr("root", "id", "paths", "array_prepend(route, id) AS route")
             )
-            levels.append(settle(level))
+            levels.append(checkpoint(level))
     return union_all(level.compacted() for level in levels)
 
 
 def _pair_flows_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
     """Walk from each target back to its root, touching only the vertices on their shortest paths."""
-    reach = settle(shortest_path_counts(network, pairs))
+    reach = checkpoint(shortest_path_counts(network, pairs))
     nearer = reach.select("root", "id AS nbr", "dist + 1 AS dist", "paths")
     targets = attach(pairs.withColumn("id", F.col("target")), reach, ["root", "id"])
-    walkers = settle(targets.selectExpr("root", "target", "id", "dist", "1 / paths AS pull"))
+    walkers = checkpoint(targets.selectExpr("root", "target", "id", "dist", "1 / paths AS pull"))
     flows = []
     with network.adjacency() as adjacency:
         while walkers.rows:
-            steps = settle(attach(adjacency.join(walkers), nearer, ["root", "nbr", "dist"])).df
+            steps = checkpoint(attach(adjacency.join(walkers), nearer, ["root", "nbr", "dist"])).df
             flows.append(steps.selectExpr("root", "target", "id AS src", "nbr AS dst", "paths * pull AS flow"))
             onward = steps.where("dist > 1").groupBy("root", "target", F.expr("nbr AS id"), F.expr("dist - 1 AS dist"))
-            walkers = settle(onward.agg(F.expr("sum(pull * copies) AS pull")))
+            walkers = checkpoint(onward.agg(F.expr("sum(pull * copies) AS pull")))
     return canonical_edges(union_all(flows))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 
 
@@ -16,14 +16,14 @@ def pagerank(network: Network, rounds: int, damping: float = 0.85) -> DataFrame:
     stranded = "coalesce(sum(IF(out_arcs = 0, score, 0D)), 0D)"
     own_arcs = network.arcs.selectExpr("id", "1L AS out_arcs").union(network.vertices.selectExpr("id", "0L"))
     start = own_arcs.groupBy("id").agg(F.expr("sum(out_arcs) AS out_arcs"), F.expr("1D AS score"))
-    state = settle(start, stranded=stranded)
+    state = checkpoint(start, stranded=stranded)
     with network.adjacency() as adjacency:
         for _ in range(rounds if state.rows else 0):
             base = 1 - damping + damping * state.totals["stranded"] / state.rows
             sent = adjacency.join(state).selectExpr("nbr AS id", "0L AS out_arcs", "score / out_arcs AS share")
             received = sent.union(state.df.selectExpr("id", "out_arcs", "0D")).groupBy("id")
             score = (base + damping * F.sum("share")).alias("score")
-            state = settle(received.agg(F.expr("sum(out_arcs) AS out_arcs"), score), stranded=stranded)
+            state = checkpoint(received.agg(F.expr("sum(out_arcs) AS out_arcs"), score), stranded=stranded)
     return state.df.select("id", "score")
 
 
@@ -38,7 +38,7 @@ def label_propagation(network: Network, rounds: int) -> DataFrame:
     with network.adjacency() as adjacency:
         for _ in range(rounds):
             votes = adjacency.join(labels).groupBy("nbr", "community").count()
-            labels = settle(votes.groupBy(F.expr("nbr AS id")).agg(winner))
+            labels = checkpoint(votes.groupBy(F.expr("nbr AS id")).agg(winner))
     everyone = labels.df.union(network.degrees.df.where("degree = 0").select("id", "id"))
-    sizes = settle(everyone.groupBy("community").agg(F.expr("count(1) AS community_size")))
+    sizes = checkpoint(everyone.groupBy("community").agg(F.expr("count(1) AS community_size")))
     return attach(everyone, sizes, ["community"]).select("id", "community", "community_size")

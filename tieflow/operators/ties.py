@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.functions.scores import score_cell, ties_with
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 
 
-def near_top(table: Settled, by: Sequence[str], score: str) -> DataFrame:
+def near_top(table: Checkpoint, by: Sequence[str], score: str) -> DataFrame:
     """Keep the rows whose non-negative ``score`` ties with the highest of their group."""
-    tops = settle(table.df.groupBy(*by).agg(F.max(score).alias("_top")))
+    tops = checkpoint(table.df.groupBy(*by).agg(F.max(score).alias("_top")))
     return attach(table.df, tops, by).where(ties_with(F.col(score), F.col("_top"))).drop("_top")
 
 
-def with_tie_level(table: Settled, score: str) -> DataFrame:
+def with_tie_level(table: Checkpoint, score: str) -> DataFrame:
     """Add ``tie_level``, an integer that rises with the positive ``score`` and is equal for scores that tie.
 
     Rounding alone would part two tied scores that fall on either side of a cell border, so such cells are merged.
@@ -25,6 +25,6 @@ def with_tie_level(table: Settled, score: str) -> DataFrame:
     cells = placed.groupBy("_cell").agg(F.min(score).alias("lowest"), F.max(score).alias("highest"))
     below = cells.selectExpr("_cell + 1 AS _cell", "highest AS highest_below")
     straddled = cells.join(below, "_cell").where(ties_with(F.col("highest_below"), F.col("lowest")))
-    merges = settle(straddled.selectExpr("_cell", "_cell - 1 AS _merged"))
+    merges = checkpoint(straddled.selectExpr("_cell", "_cell - 1 AS _merged"))
     merged = attach(placed, merges, ["_cell"], "left")
     return merged.withColumn("tie_level", F.coalesce("_merged", "_cell")).drop("_cell", "_merged")

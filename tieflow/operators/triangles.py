@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach_ends
 
 
@@ -16,8 +16,8 @@ def corners(network: Network) -> DataFrame:
     """
     network.require_plain()
     ranked = network.links_with(network.degrees).selectExpr("*", "src_degree <= dst_degree AS rises")
-    upward = settle(ranked.selectExpr("IF(rises, src, dst) AS src", "IF(rises, dst, src) AS dst")).df
-    above = settle(upward.groupBy(F.expr("src AS id")).agg(F.expr("collect_list(dst) AS above")))
+    upward = checkpoint(ranked.selectExpr("IF(rises, src, dst) AS src", "IF(rises, dst, src) AS dst")).df
+    above = checkpoint(upward.groupBy(F.expr("src AS id")).agg(F.expr("collect_list(dst) AS above")))
     triangles = attach_ends(upward, above).withColumn("top", F.explode(F.array_intersect("src_above", "dst_above")))
     turned = triangles.selectExpr("stack(3, src, dst, top, dst, top, src, top, src, dst) AS (ego, one, other)")
     return turned.selectExpr("ego", "least(one, other) AS src", "greatest(one, other) AS dst")
@@ -36,7 +36,7 @@ def tie_overlap(network: Network) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.expr("sum(triangles) AS common_neighbors"))
     )
-    return attach_ends(settle(common).df, network.degrees).selectExpr(
+    return attach_ends(checkpoint(common).df, network.degrees).selectExpr(
         "src",
         "dst",
         "src_degree",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.edges import both_ways
 from tieflow.operators.network import Network
 from tieflow.operators.triangles import corners
-from tieflow.plans.checkpoints import Settled, settle, union_all
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import HUB_DEGREE
 from tieflow.plans.ordering import top_per_group, with_rank
@@ -24,8 +24,8 @@ _MAX_HUBS = 4_096
 
 
 class _Twins(NamedTuple):
-    members: Settled  # (*scope, id, hubs) for every vertex next to a hub
-    classes: Settled  # (*scope, hubs, id, size), where id is the smallest member
+    members: Checkpoint  # (*scope, id, hubs) for every vertex next to a hub
+    classes: Checkpoint  # (*scope, hubs, id, size), where id is the smallest member
     overlaps: DataFrame  # (*scope, src, dst, shared) for classes src <= dst with hubs in common
 
 
@@ -72,7 +72,7 @@ def ego_betweenness(network: Network) -> DataFrame:
     A non-adjacent pair of neighbours adds ``1 / (1 + c)`` if ``c`` other neighbours link it too. Open pairs follow from
     the degree and the triangles, so only the pairs with a rival link have to be visited.
     """
-    inner_edges = settle(corners(network)).df
+    inner_edges = checkpoint(corners(network)).df
     wedges, twins = _split_wedges(both_ways(inner_edges).withColumnRenamed("nbr", "mid"), ["ego"])
     visited = (
         wedges.selectExpr("ego", "src", "dst", "1L AS wedges", "0L AS closed")
@@ -102,14 +102,14 @@ def _split_wedges(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, _T
     """From ``(*scope, mid, id)`` rows, list the id pairs around ordinary mids and class the ids around hubs, if any."""
     centre = [*scope, "mid"]
     crowded = links.groupBy(*centre).count().where(F.col("count") > HUB_DEGREE.of(links.sparkSession))
-    hubs = settle(crowded.orderBy(F.desc("count")).limit(_MAX_HUBS).select(*centre))
+    hubs = checkpoint(crowded.orderBy(F.desc("count")).limit(_MAX_HUBS).select(*centre))
     wedges = pairs_within(links.join(hubs.hinted(), centre, "left_anti"), centre, "id").drop("mid")
     if not hubs.rows:
         return wedges, None
 
     at_hubs = links.join(hubs.hinted(), centre, "left_semi")
-    members = settle(at_hubs.groupBy(*scope, "id").agg(F.expr("sort_array(collect_list(mid)) AS hubs")))
-    classes = settle(members.df.groupBy(*scope, "hubs").agg(F.expr("min(id) AS id"), F.expr("count(1) AS size")))
+    members = checkpoint(at_hubs.groupBy(*scope, "id").agg(F.expr("sort_array(collect_list(mid)) AS hubs")))
+    classes = checkpoint(members.df.groupBy(*scope, "hubs").agg(F.expr("min(id) AS id"), F.expr("count(1) AS size")))
     overlaps = (
         pairs_within(classes.df.selectExpr(*scope, "explode(hubs) AS mid", "id"), centre, "id")
         .groupBy(*scope, "src", "dst")
@@ -123,7 +123,7 @@ def _with_shared_hubs(pairs: DataFrame, twins: _Twins | None, scope: Sequence[st
     if twins is None:
         return pairs.withColumn("shared", F.lit(0))
     shared = F.expr("coalesce(array_size(array_intersect(src_hubs, dst_hubs)), 0)")
-    return attach_ends(settle(pairs).df, twins.members, "left", also_on=scope).withColumn("shared", shared)
+    return attach_ends(checkpoint(pairs).df, twins.members, "left", also_on=scope).withColumn("shared", shared)
 
 
 def _best_through_hubs(network: Network, twins: _Twins, count: int) -> DataFrame:
@@ -133,19 +133,19 @@ def _best_through_hubs(network: Network, twins: _Twins, count: int) -> DataFrame
     """
     classed = attach(twins.members.df, twins.classes.select("hubs", "id AS class"), ["hubs"])
     needs = classed.join(network.degrees.hinted(), "id").selectExpr("id", "class", f"degree + {count + 1} AS depth")
-    members = settle(with_rank(settle(needs), ["class"], ["id"], "place"))
+    members = checkpoint(with_rank(checkpoint(needs), ["class"], ["id"], "place"))
     by_class = members.df.groupBy(F.expr("class AS id"))
-    classes = settle(by_class.agg(F.expr("count(1) AS size"), F.expr("max(depth) AS depth")))
+    classes = checkpoint(by_class.agg(F.expr("count(1) AS size"), F.expr("max(depth) AS depth")))
 
     mirrored = twins.overlaps.where("src <> dst").select("dst", "src", "shared")
     related = attach_ends(twins.overlaps.union(mirrored), classes)
     offered = _places(related.selectExpr("src", "dst AS class", "shared", "least(src_depth, dst_size) AS depth"))
     named = attach(offered, members.select("class", "place", "id AS dst"), ["class", "place"])
-    offers = settle(named.selectExpr("src AS class", "shared", "dst"))
+    offers = checkpoint(named.selectExpr("src AS class", "shared", "dst"))
     ranked = with_rank(offers, ["class"], [F.desc("shared"), "dst"], "place")
 
     wanted = _places(members.df.selectExpr("id AS src", "class", "depth"))
-    return attach(wanted, settle(ranked), ["class", "place"]).select("src", "dst")
+    return attach(wanted, checkpoint(ranked), ["class", "place"]).select("src", "dst")
 
 
 def _places(rows: DataFrame, stride: int = 65_536) -> DataFrame:

@@ -42,7 +42,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @dataclass(frozen=True)
-class Settled:
+class Checkpoint:
     """A checkpointed DataFrame, with bounds on its size and any totals taken while it was written."""
 
     df: DataFrame
@@ -79,16 +79,16 @@ class Settled:
         """Return the rows in no more partitions than their number warrants. Unions would pile up tiny ones."""
         return self.df.coalesce(self.rows // LEAST_TASK_ROWS + 1)
 
-    def select(self, *expressions: str) -> "Settled":
+    def select(self, *expressions: str) -> "Checkpoint":
         """Project with SQL expressions that add no rows and no variable-length data."""
         return replace(self, df=self.df.selectExpr(*expressions))
 
-    def where(self, condition: str | Column, rows: int | None = None) -> "Settled":
+    def where(self, condition: str | Column, rows: int | None = None) -> "Checkpoint":
         """Filter the rows; ``rows`` tightens the bound when the caller knows how many pass."""
         return replace(self, df=self.df.where(condition), rows=self.rows if rows is None else rows)
 
 
-def settle(df: DataFrame, **totals: str) -> Settled:
+def checkpoint(df: DataFrame, **totals: str) -> Checkpoint:
     """Checkpoint ``df`` reliably and measure it in the same pass. ``totals`` are further SQL aggregates to take."""
     spark = df.sparkSession
     shared_folder(spark)
@@ -96,14 +96,14 @@ def settle(df: DataFrame, **totals: str) -> Settled:
     observation = Observation()
     saved = df.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in metrics.items())).checkpoint()
     seen = observation.get
-    settled = Settled(saved, seen["rows"], seen["variable_bytes"] or 0, seen)
+    measured = Checkpoint(saved, seen["rows"], seen["variable_bytes"] or 0, seen)
 
     # A checkpoint inherits its plan's size estimate. In a loop of joins that number is squared at every step until
     # planning stalls, and after an explode it can be low enough for Spark to broadcast a huge table.
     estimate = saved._jdf.logicalPlan().stats().sizeInBytes()
-    if estimate > _RUNAWAY_ESTIMATE or (estimate < settled.bytes and not settled.is_small):
-        return replace(settled, df=detach(saved, spark))
-    return settled
+    if estimate > _RUNAWAY_ESTIMATE or (estimate < measured.bytes and not measured.is_small):
+        return replace(measured, df=detach(saved, spark))
+    return measured
 
 
 def detach(df: DataFrame, spark: SparkSession) -> DataFrame:
@@ -130,6 +130,8 @@ def _variable_bytes(schema: T.StructType) -> str:
             sizes.append(f"octet_length({column})")
         elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
             sizes.append(f"16 + 8L * array_size({column})")
+        elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
+            sizes.append(f"16 + 16L * array_size({column}) + octet_length(concat_ws('', {column}))")
         elif isinstance(kind, T.ArrayType | T.MapType | T.StructType):
             sizes.append(f"2L * octet_length(to_json({column}))")
     return f"sum(0L + {' + '.join(f'coalesce({size}, 0)' for size in sizes)})" if sizes else "0"

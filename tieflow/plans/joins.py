@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import Settled, shuffle_partitions
+from tieflow.plans.checkpoints import Checkpoint, shuffle_partitions
 from tieflow.plans.limits import HOT_KEY_ROWS
 
 # A key outside the hottest thousand holds under a thousandth of the rows; adaptive execution splits those.
@@ -21,7 +21,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
 def attach(
-    rows: DataFrame, lookup: Settled, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+    rows: DataFrame, lookup: Checkpoint, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (inner, left, semi or anti), whatever the skew of ``rows``.
 
@@ -33,7 +33,7 @@ def attach(
     return _join_salted(_salted(rows, salts), lookup, salts, on, how)
 
 
-def attach_ends(edges: DataFrame, vertices: Settled, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
+def attach_ends(edges: DataFrame, vertices: Checkpoint, how: str = "inner", also_on: Sequence[str] = ()) -> DataFrame:
     """Give every edge the columns of ``vertices`` for both ends, as ``src_<column>`` and ``dst_<column>``.
 
     The two ends must agree on the ``also_on`` columns, with each other and with the edge if it has them.
@@ -71,7 +71,7 @@ class RepeatedJoin:
         if self._cache:
             self._rows.unpersist()
 
-    def join(self, lookup: Settled) -> DataFrame:
+    def join(self, lookup: Checkpoint) -> DataFrame:
         """Inner-join the fixed rows to ``lookup``."""
         if lookup.is_small:
             rows = self._rows if self._cache or self._partitioned is None else self._partitioned.drop("_salt")
@@ -103,6 +103,6 @@ def _salted(rows: DataFrame, salts: Column) -> DataFrame:
     return rows.withColumn("_salt", F.spark_partition_id() % salts)
 
 
-def _join_salted(salted: DataFrame, lookup: Settled, salts: Column, on: Sequence[str], how: str) -> DataFrame:
+def _join_salted(salted: DataFrame, lookup: Checkpoint, salts: Column, on: Sequence[str], how: str) -> DataFrame:
     copies = lookup.df.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint(lookup.shuffle_strategy), [*on, "_salt"], how).drop("_salt")

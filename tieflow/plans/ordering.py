@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import Settled, settle
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.limits import TASK_ROWS
 
 
 def with_running_total(
-    table: Settled, by: Sequence[str], order: Sequence[str | Column], value: Column, name: str
+    table: Checkpoint, by: Sequence[str], order: Sequence[str | Column], value: Column, name: str
 ) -> DataFrame:
     """Add the running sum of ``value`` within the groups of ``by``. The keys must be non-null and the order total."""
 
@@ -26,9 +26,10 @@ def with_running_total(
     if ranges <= 1:
         return table.df.withColumn(name, total_within(*by))
 
-    ranged = settle(table.df.repartitionByRange(ranges, *by, *order).withColumn("_range", F.spark_partition_id())).df
+    in_ranges = table.df.repartitionByRange(ranges, *by, *order)
+    ranged = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id())).df
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = settle(
+    carried = checkpoint(
         ranged.groupBy(*by, "_range")
         .agg(F.sum(value).alias("_total"))
         .select(*by, "_range", F.sum("_total").over(earlier).alias("_carried"))
@@ -41,7 +42,7 @@ def with_running_total(
     )
 
 
-def with_rank(table: Settled, by: Sequence[str], order: Sequence[str | Column], name: str = "rank_no") -> DataFrame:
+def with_rank(table: Checkpoint, by: Sequence[str], order: Sequence[str | Column], name: str = "rank_no") -> DataFrame:
     """Number the rows of every group from 1."""
     return with_running_total(table, by, order, F.lit(1), name)
 

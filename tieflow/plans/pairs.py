@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import settle, shuffle_partitions
+from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
 from tieflow.plans.joins import attach
 from tieflow.plans.limits import HUB_DEGREE
 
@@ -19,13 +19,13 @@ def pairs_within(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     spark = rows.sparkSession
     page_size = HUB_DEGREE.of(spark)
     values = F.expr(f"sort_array(collect_set({value})) AS members")
-    large = settle(
+    large = checkpoint(
         rows.groupBy(*by).count().where(f"count > {page_size}").selectExpr(*by, f"ceil(count / {page_size}) AS pages")
     )
     if not large.rows:
         return _pairs_on_page(rows.groupBy(*by).agg(values), by)
 
-    pages = settle(
+    pages = checkpoint(
         attach(rows, large, by, "left")
         .withColumn("page", F.expr(f"pmod(xxhash64({value}), coalesce(pages, 1))"))
         .groupBy(*by, "page")

@@ -11,7 +11,7 @@ from tieflow.jobs.vertex_table import VertexTable
 from tieflow.operators import edges, messages, property_graph, roots
 from tieflow.operators.changes import latest_updates
 from tieflow.operators.property_graph import PropertyGraph
-from tieflow.plans.checkpoints import new_folder, settle, union_all
+from tieflow.plans.checkpoints import checkpoint, new_folder, union_all
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import UNKNOWN, friend_graph, members
 from tieflow.sources.tables import read_table
@@ -224,7 +224,7 @@ ACTIVE_EDGES_SQL = sql.statement(
 def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the smallest id spreads in four rounds, under each rule for which edges stay active."""
     graph = property_graph.build_graph(read_table(spark, data_dir, "friendships").select("src", "dst"))
-    graph = PropertyGraph(settle(graph.vertices).df, graph.edges)
+    graph = PropertyGraph(checkpoint(graph.vertices).df, graph.edges)
 
     def spread(direction: str) -> DataFrame:
         result = messages.propagate(

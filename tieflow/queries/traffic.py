@@ -10,7 +10,7 @@ from tieflow.jobs.scoring import score_edges
 from tieflow.operators import betweenness, centrality, derived, groups, routes
 from tieflow.operators.network import Network
 from tieflow.operators.roots import best_connected
-from tieflow.plans.checkpoints import new_folder, settle
+from tieflow.plans.checkpoints import checkpoint, new_folder
 from tieflow.plans.joins import attach
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import UNKNOWN, contact_network, friend_network, members
@@ -172,7 +172,7 @@ def trade_link_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
         ("orders", "order_id", "o_orderkey AS order_id", "o_custkey AS customer_id"),
         ("customer", "customer_id", "c_custkey AS customer_id", "c_nationkey AS src"),
     ):
-        purchases = attach(purchases, settle(read_table(spark, data_dir, table).selectExpr(*columns)), [key])
+        purchases = attach(purchases, checkpoint(read_table(spark, data_dir, table).selectExpr(*columns)), [key])
     return betweenness.edge_betweenness(Network.simple(derived.strongest_partners(purchases, count=2)))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.functions.lines import EDGE, MALFORMED, line_id, line_kind
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.ordering import with_rank
 from tieflow.sources.files import path_depth, replacing, require_apart
 
@@ -21,7 +21,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read as ``read_lines`` does, and add ``line_no``, the position in the file from 1. This costs a sort."""
     text = spark.read.options(**_TEXT_OPTIONS).text(path)
     placed = _named_lines(text, path, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
-    numbered = with_rank(settle(placed), ["file_name"], ["block", "place"], "line_no")
+    numbered = with_rank(checkpoint(placed), ["file_name"], ["block", "place"], "line_no")
     return numbered.select("file_name", "line_no", "line")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.changes import is_tie_event, latest_tie_events
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.sources.edge_lists import malformed_lines, parse_edges
 from tieflow.sources.store import Store, Table
 from tieflow.streaming.feeds import TIE_EVENTS
@@ -27,7 +27,7 @@ def ingest_edge_lists(lines: DataFrame, path: str) -> StoredStream:
 
     def changes_for(batch: DataFrame) -> dict[str, DataFrame]:
         edges = parse_edges(batch, strict=False).groupBy(*_PAIR)
-        counts = settle(edges.agg(F.expr("count(1) AS copies"), F.expr("count(DISTINCT file_name) AS file_count")))
+        counts = checkpoint(edges.agg(F.expr("count(1) AS copies"), F.expr("count(DISTINCT file_name) AS file_count")))
         return {"edges": store.added_to("edges", counts), "quarantine": malformed_lines(batch)}
 
     return StoredStream(lines, store, changes_for)
@@ -44,7 +44,7 @@ def track_ties(events: DataFrame, path: str) -> StoredStream:
     store = Store(events.sparkSession, path, ties=Table(schema, key=_PAIR), quarantine=Table(TIE_EVENTS))
 
     def changes_for(batch: DataFrame) -> dict[str, DataFrame]:
-        news = settle(latest_tie_events(batch))
+        news = checkpoint(latest_tie_events(batch))
         ties = (
             news.df.unionByName(store.read("ties").join(news.hinted(), _PAIR, "left_semi"))
             .groupBy(*_PAIR)

@@ -7,7 +7,7 @@ from tieflow.jobs.live_scores import LiveScores
 from tieflow.operators.betweenness import edge_betweenness_per_graph
 from tieflow.operators.changes import is_tie_event
 from tieflow.operators.edges import canonical_edges
-from tieflow.plans.checkpoints import settle
+from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
 from tieflow.sources.store import Store, Table
 from tieflow.streaming.sink import StoredStream
@@ -36,10 +36,10 @@ def track_weekly_betweenness(events: DataFrame, path: str) -> StoredStream:
         stored = store.read("scores").select(*key)
         adds = canonical_edges(batch.where(is_tie_event()).where("kind = 'add' AND src <> dst"))
         ties = adds.withColumn("week_start", utc_period_start("event_time", "week")).select(*key).distinct()
-        new_ties = settle(ties.join(stored, key, "left_anti"))
+        new_ties = checkpoint(ties.join(stored, key, "left_anti"))
         if not new_ties.rows:
             return {}
-        earlier = attach(stored, settle(new_ties.df.select("week_start").distinct()), ["week_start"], "left_semi")
+        earlier = attach(stored, checkpoint(new_ties.df.select("week_start").distinct()), ["week_start"], "left_semi")
         return {"scores": edge_betweenness_per_graph(earlier.unionByName(new_ties.df), ["week_start"])}
 
     return StoredStream(events, store, changes_for)
