@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import ODD_ROWS, edge_table, simple_network
-from tieflow.learning.embedding import estimate_distances
+from tests.graphs import HIGHEST, ODD_ROWS, edge_table, simple_network, table
+from tieflow.learning.edge_scores import predict_edge_betweenness
+from tieflow.learning.embedding import distance_embedding, estimate_distances
 from tieflow.learning.fakes import classify_fake_members
 from tieflow.learning.links import predict_new_links
 from tieflow.learning.roles import role_clusters
@@ -36,6 +37,11 @@ def test_predicted_betweenness_beats_the_mean_on_unseen_groups(spark, larger_dat
     assert error(edges.predicted_log) <= 0.5 * error(truth[~edges.held_out].mean())
 
 
+def test_every_edge_gets_a_prediction_even_if_all_groups_are_held_out(spark):
+    edges = predict_edge_betweenness(simple_network(spark, ODD_ROWS), held_out=F.lit(True))
+    assert_same_rows(edges, [(*edge, True, score, 0) for edge, score in Graph(ODD_ROWS).scores.items()])
+
+
 def test_new_contacts_are_ranked_above_other_pairs(spark, larger_data_dir):
     pairs = predictions.predict_new_contacts(spark, larger_data_dir).toArrow().to_pandas()
     assert pairs.score.between(0, 1).all()
@@ -60,6 +66,18 @@ def test_fakes_are_found_without_looking_at_later_verdicts(spark, larger_data_di
     assert again.orderBy("id").toArrow()["score"].to_numpy() == pytest.approx(accounts.score.to_numpy())
 
 
+def test_accounts_are_split_by_the_time_of_their_label(spark):
+    before, cutoff = datetime(2025, 2, 28, 23, 59, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC)
+    rows = [(1, False, before), (HIGHEST, True, before), (2, True, cutoff), (3, None, before), (99, True, before)]
+    labels = table(spark, rows, "id BIGINT, is_fake BOOLEAN, reviewed_at TIMESTAMP")
+    accounts = classify_fake_members(edge_table(spark, ODD_ROWS), labels, cutoff)
+    splits = {1: "train", HIGHEST: "train", 2: "test"}
+    assert_same_rows(
+        accounts.selectExpr("id", "data_split", "score BETWEEN 0 AND 1"),
+        [(vertex, splits.get(vertex, "unlabeled"), True) for vertex in Graph(ODD_ROWS).ids],
+    )
+
+
 def test_roles_explain_most_of_the_variance(spark, data_dir):
     vertices = predictions.role_clusters(spark, data_dir).toArrow().to_pandas()
     features = vertices[["degree", "betweenness"]].apply(np.log1p).assign(closeness=vertices.closeness)
@@ -84,3 +102,21 @@ def test_the_embedding_estimates_distances_that_it_never_saw(spark, data_dir):
     error = np.array([estimate for *_, estimate in found]) - exact
     assert np.sqrt((error**2).mean()) < 0.75 * exact.std()
     assert np.abs(error / exact).mean() < 0.2
+
+
+def test_only_pairs_that_one_landmark_reaches_get_an_estimate(spark):
+    embedding = distance_embedding(simple_network(spark, ODD_ROWS), [1, 1, HIGHEST, 0, 30, 99, None])
+    answered = {(2, 6): True, (-1, 2**53): True, (30, 30): True, (2, -1): False, (20, 21): False, (None, 1): False}
+    found = estimate_distances(edge_table(spark, list(answered)), embedding)
+    assert_same_rows(
+        found.selectExpr("src", "dst", "(estimate BETWEEN 0 AND 9) IS TRUE"),
+        [(*pair, has_estimate) for pair, has_estimate in answered.items()],
+    )
+
+
+def test_requested_distances_are_estimated_closely(spark, data_dir):
+    graph = Graph(rows_of(read_table(spark, data_dir, "friendships"), "src", "dst"))
+    found = rows_of(predictions.estimated_request_distances(spark, data_dir), "src", "dst", "estimate")
+    errors = [abs(hops - graph.dist[graph.index[a], graph.index[b]]) for a, b, hops in found if hops is not None]
+    assert len(found) == read_table(spark, data_dir, "path_requests").count()
+    assert len(errors) > len(found) / 2 and np.mean(errors) < 0.6
