@@ -31,9 +31,19 @@ def test_single_points_of_failure(spark, any_scale, operator, expected):
     assert_same_rows(operator(simple_network(spark, FRAGILE)), expected(Graph(FRAGILE)))
 
 
-def test_cut_vertices_of_many_sparse_graphs(spark):
+@pytest.mark.parametrize("component_edges", [100, 4], ids=["in_tasks", "by_joins"])
+def test_single_points_of_failure_in_many_sparse_graphs(spark, set_limits, component_edges):
+    set_limits({limits.COMPONENT_EDGES: component_edges})
     rows = [(100 * seed + a, 100 * seed + b) for seed in range(60) for a, b in random_graph(seed, 14, 10 + seed % 12)]
     assert_same_rows(cuts.cut_vertices(simple_network(spark, rows)), brute_force.cut_vertices(Graph(rows)))
+    assert_same_rows(cuts.bridges(simple_network(spark, rows)), brute_force.bridges(Graph(rows)))
+
+
+def test_every_link_and_inner_vertex_of_a_long_chain_is_a_point_of_failure(spark):
+    last = 100_000
+    chain = simple_network(spark, [(vertex, vertex + 1) for vertex in range(last)])
+    assert_same_rows(cuts.bridges(chain), [(v, v + 1, v + 1, last - v, (v + 1) * (last - v)) for v in range(last)])
+    assert_same_rows(cuts.cut_vertices(chain), [(v, 2, max(v, last - v), v * (last - v)) for v in range(1, last)])
 
 
 def test_backbone(spark, any_scale):

@@ -1,5 +1,6 @@
 """Distances, path counts, credits, DAGs and routes."""
 
+import weakref
 from collections import Counter
 
 import pytest
@@ -10,8 +11,10 @@ from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, SEVEN, diamond_chain, edge_table, simple_network, table
 from tieflow.operators import landmarks, paths, routes
+from tieflow.operators.level_search import Detail, LevelSearch, seed_waves
 from tieflow.operators.network import Network
 from tieflow.operators.roots import select_roots
+from tieflow.plans import limits
 
 ROOTS = [5, 5, LOWEST, -1, 30, 40, None]
 REQUESTS = [(1, HIGHEST), (HIGHEST, 1), (1, HIGHEST), (5, 7), (6, LOWEST), (-1, 2**53), (30, 30)]
@@ -24,6 +27,46 @@ def test_all_pairs_with_credits(spark, any_scale):
     assert_same_rows(paths.all_pairs(Network.multigraph(edge_table(spark, ODD_ROWS)), credits=True), expected)
 
 
+def test_totals_over_all_pairs_keep_one_wave_at_a_time(spark, set_limits, monkeypatch):
+    set_limits({limits.COMPONENT_EDGES: 4, limits.WAVE_WORK: 1})
+    searches = []
+
+    def search_alone(*arguments):
+        assert not any(earlier() for earlier in searches)
+        search = LevelSearch(*arguments)
+        searches.append(weakref.ref(search))
+        return search
+
+    monkeypatch.setattr(paths, "LevelSearch", search_alone)
+    rows = [*((vertex, vertex // 10) for vertex in range(40)), (11, 2), (50, 51)]
+    graph = Graph(rows)
+    found = paths.total_over_pairs(simple_network(spark, rows), "id", {"all": "credit"}, {"far": "dist"}, credits=True)
+    expected = [
+        (v, sum(graph.traffic(root, v, v) for root in graph.ids), max(dist for *_, dist, _ in graph.reach([v])))
+        for v in graph.ids
+    ]
+    assert_same_rows(found, expected)
+    assert len(searches) == 3
+
+
+def test_each_root_stops_at_its_last_target(spark):
+    network = simple_network(spark, [(vertex, vertex + 1) for vertex in range(500)])
+    (seeds,) = seed_waves(network, [0, 100, 200])
+    targets = table(spark, [(0, 0, 1), (0, 1, 99), (0, 1, 103), (0, 2, 200)], "batch BIGINT, lane INT, id BIGINT")
+    reached = LevelSearch(network, seeds, Detail.DISTANCES, targets=targets).pairs()
+    assert_same_rows(reached.groupBy("lane").max("dist"), [(0, 1), (1, 3), (2, 0)])
+
+
+def test_requests_in_several_waves_get_the_answers_found_in_tasks(spark, set_limits):
+    network = simple_network(spark, [(vertex, vertex % 5) for vertex in range(20)] + [(v, v % 3) for v in range(20)])
+    requests = edge_table(spark, [((7 * vertex + 3) % 20, vertex) for vertex in range(20)] + [(1, 99), (4, 4)])
+    expected = rows_of(routes.requested_paths(network, requests))
+    assert_same_rows(routes.requested_distances(network, requests), [row[:3] for row in expected])
+    set_limits({limits.COMPONENT_EDGES: 4, limits.WAVE_WORK: 1})
+    assert_same_rows(routes.requested_paths(network, requests), expected)
+    assert_same_rows(routes.requested_distances(network, requests), [row[:3] for row in expected])
+
+
 def test_edge_credits_from_roots(spark, any_scale):
     graph = Graph(ODD_ROWS, parallel=True)
     expected = [

@@ -29,8 +29,9 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -56,13 +57,15 @@ def test_attach_equals_a_plain_join(spark, any_scale, how):
     assert_same_rows(attach(rows, checkpoint(lookup), ["k"], how), rows_of(rows.join(lookup, "k", how)))
 
 
-def test_identical_rows_of_a_hot_key_do_not_gather_in_one_partition(spark):
+@pytest.mark.parametrize("layout", ["identical_rows", "clustered_by_key"])
+def test_the_rows_of_a_hot_key_do_not_gather_in_one_partition(spark, layout):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 64)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set(limits.BROADCAST_BYTES.setting, 1_000)
     session.conf.set(limits.HOT_KEY_ROWS.setting, 1_000)
-    rows = session.range(0, 20_000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 7) AS k")
+    rows = session.range(0, 20_000, numPartitions=16).selectExpr("IF(id % 10 = 0, id, 7) AS k", "id")
+    rows = rows.drop("id") if layout == "identical_rows" else checkpoint(rows.repartition("k")).df
     lookup = checkpoint(session.range(20_000).selectExpr("id AS k", "-id AS v"))
     assert largest_partition(attach(rows, lookup, ["k"])) < 3_000
     with RepeatedJoin(rows, ["k"]) as repeated:

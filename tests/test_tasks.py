@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.brute_force import Graph
 from tieflow.tasks.arrays import smallest_connected, whole_groups
-from tieflow.tasks.sweep import Pack, edge_loads
+from tieflow.tasks.sweep import NearSweep, Pack, edge_loads
 
 ROWS = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7), st.integers(1, 3)), min_size=1, max_size=11)
 MANY_CASES = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -25,6 +25,22 @@ def test_edge_loads_count_every_shortest_path(rows, directed, weighted):
     assert loads / (1 if directed else 2) == pytest.approx(brute_force.row_scores(rows, directed))
 
 
+@MANY_CASES
+@given(ROWS, st.integers(1, 4))
+def test_edge_loads_respect_a_hop_limit(rows, max_hops):
+    src, dst, _ = np.array(rows).T
+    pack = Pack(np.zeros_like(src), src, dst, src != dst)
+    loads = edge_loads(pack, np.arange(len(pack.ids)), np.ones(len(rows)), max_hops=max_hops)
+    assert loads / 2 == pytest.approx(brute_force.row_scores([(*row[:2], 1) for row in rows], max_hops=max_hops))
+
+
+def test_a_hop_limit_keeps_state_only_for_what_is_reached():
+    ids = np.arange(10_000)
+    ring = Pack(np.zeros_like(ids), ids, np.roll(ids, 1), ids >= 0)
+    assert len(ring.blocks(ids, max_hops=3)) == 1
+    assert NearSweep(ring, ids, max_hops=3).cells == 7 * len(ids)
+
+
 @MANY_CASES
 @given(ROWS)
 def test_closed_form_scores_agree_with_enumeration(rows):

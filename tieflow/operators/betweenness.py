@@ -4,6 +4,7 @@ An edge's betweenness is the sum, over connected pairs of vertices, of the share
 Pairs are unordered unless the network is directed, paths are the cheapest if it is weighted, and nothing is normalised.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from tieflow.functions.dates import utc_period_start
 from tieflow.operators.cheapest_search import cheapest_flows
 from tieflow.operators.edges import canonical_edges
-from tieflow.operators.level_search import Detail, LevelSearch, seed_waves
+from tieflow.operators.level_search import Detail, LevelSearch, Seeds, seed_waves
 from tieflow.operators.many_graphs import side_by_side
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
 from tieflow.operators.roots import Roots, select_roots
-from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, fold
 from tieflow.plans.joins import attach
 from tieflow.tasks import searches
 
@@ -78,18 +79,23 @@ def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = No
     """Sum the paths from many roots, by default all, component by component. Links that score 0 may have no row."""
     if max_hops is not None and (max_hops < 1 or network.is_weighted or network.is_directed):
         raise ValueError("max_hops must be at least 1, and needs an undirected, unweighted network")
+    chosen = select_roots(network.components.df, roots)
+    if max_hops is not None:
+        # A graph has at most as many walks of h hops as the h-th powers of its degrees sum to.
+        walks = network.degrees.select("id AS root", f"{max_hops} * pow(degree, {max_hops}) AS work")
+        chosen = chosen.join(walks.hinted(), "root")
     flows = search_per_component(
         network,
-        select_roots(network.components.df, roots),
+        chosen,
         schema="src BIGINT, dst BIGINT, flow DOUBLE",
         in_task=partial(searches.loads, directed=network.is_directed, max_hops=max_hops),
         by_joins=lambda large, large_roots: _flows_by_joins(large, large_roots, max_hops).df,
     )
-    return _as_scores(network, _sum_flows(flows))
+    return _as_scores(network, checkpoint(_sum_flows(flows)))
 
 
 def edge_scores_by_joins(network: Network, roots: Roots) -> Checkpoint:
-    """Sum the paths from a few roots, without looking for components. Links that score 0 have no row."""
+    """Sum the paths from a few roots, without looking for components. Links that score 0 may have no row."""
     return _as_scores(network, _flows_by_joins(network, roots))
 
 
@@ -100,18 +106,19 @@ def with_scores(edges: DataFrame, scores: Checkpoint) -> DataFrame:
 
 def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None) -> Checkpoint:
     """Fold each wave into a running total, so that its levels are not needed once the next wave starts."""
-    total = None
-    for seeds in seed_waves(network, roots):
+
+    def flows_from(seeds: Seeds) -> DataFrame:
         if network.is_weighted or network.is_directed:
-            flows = cheapest_flows(network, seeds)
-        else:
-            flows = LevelSearch(network, seeds, Detail.CREDITS, max_hops).dag().select("src", "dst", "flow")
-        total = _sum_flows(flows if total is None else flows.unionByName(total.df))
-    return total
+            return cheapest_flows(network, seeds)
+        search = LevelSearch(network, seeds, Detail.FLOWS, max_hops)
+        return search.flows().selectExpr("src", "dst", "forth + back AS flow")
+
+    reach = math.inf if max_hops is None else roots.selectExpr("avg(work)").first()[0]
+    return fold(map(flows_from, seed_waves(network, roots, reach=reach)), _sum_flows)
 
 
-def _sum_flows(flows: DataFrame) -> Checkpoint:
-    return checkpoint(flows.groupBy("src", "dst").agg(F.expr("sum(flow) AS flow")))
+def _sum_flows(flows: DataFrame) -> DataFrame:
+    return flows.groupBy("src", "dst").agg(F.expr("sum(flow) AS flow"))
 
 
 def _as_scores(network: Network, flows: Checkpoint) -> Checkpoint:

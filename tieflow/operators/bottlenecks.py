@@ -9,7 +9,7 @@ from tieflow.operators.betweenness import edge_betweenness, edge_scores
 from tieflow.operators.components import connected_components
 from tieflow.operators.many_graphs import components_per_graph
 from tieflow.operators.network import Network
-from tieflow.operators.paths import all_pairs
+from tieflow.operators.paths import total_over_pairs
 from tieflow.operators.ties import near_top, with_tie_level
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
@@ -113,8 +113,9 @@ def place_monitors(network: Network, count: int) -> DataFrame:
     """
     picks = None
     for pick_no in range(1, count + 1):
-        credits = all_pairs(network if picks is None else _avoiding(network, picks), credits=True)
-        gains = network.with_component(credits.groupBy("id").agg(F.expr("(sum(credit) - 1) / 2 AS gain")))
+        unwatched = network if picks is None else _avoiding(network, picks)
+        credits = total_over_pairs(unwatched, "id", {"credit": "credit"}, credits=True)
+        gains = network.with_component(credits.selectExpr("id", "(credit - 1) / 2 AS gain"))
         if picks is None:
             gains = gains.withColumn("covered", F.lit(0.0))
         else:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.operators.paths import all_pairs
+from tieflow.operators.paths import total_over_pairs
 
 
 def vertex_centralities(network: Network, betweenness: bool = True) -> DataFrame:
@@ -15,20 +15,15 @@ def vertex_centralities(network: Network, betweenness: bool = True) -> DataFrame
     sums, over unordered pairs of other vertices, the share of their shortest paths through the vertex, and
     ``pair_share`` divides it by the number of those pairs; leaving both out saves the backward pass.
     """
-    measures = [
-        "count(1) - 1 AS reached",
-        "sum(dist) AS total_distance",
-        "coalesce(try_divide(count(1) - 1, sum(dist)), 0D) AS closeness",
-        "sum(IF(dist > 0, 1D / dist, 0D)) AS harmonic",
-        "max(dist) AS eccentricity",
-    ]
+    sums = {"reached": "IF(dist > 0, 1, 0)", "total_distance": "dist", "harmonic": "IF(dist > 0, 1D / dist, 0D)"}
+    closeness = "coalesce(try_divide(reached, total_distance), 0D) AS closeness"
+    measures = ["reached", "total_distance", closeness, "harmonic", "eccentricity"]
     if betweenness:
-        through = "sum(IF(dist > 0, credit - 1, 0D))"
-        measures += [
-            f"{through} / 2 AS betweenness",
-            f"coalesce(try_divide({through}, (count(1) - 1D) * (count(1) - 2)), 0D) AS pair_share",
-        ]
-    return all_pairs(network, credits=betweenness).groupBy("id").agg(*map(F.expr, measures))
+        sums["through"] = "IF(dist > 0, credit - 1, 0D)"
+        pair_share = "coalesce(try_divide(through, reached * (reached - 1D)), 0D) AS pair_share"
+        measures += ["through / 2 AS betweenness", pair_share]
+    totals = total_over_pairs(network, "id", sums, maxima={"eccentricity": "dist"}, credits=betweenness)
+    return totals.selectExpr("id", *measures)
 
 
 def component_summary(network: Network) -> DataFrame:
@@ -53,12 +48,8 @@ def component_summary(network: Network) -> DataFrame:
 
 def distance_distribution(network: Network) -> DataFrame:
     """Count the unordered pairs at each distance: ``(dist, pairs, single_path_pairs, cumulative_share)``."""
-    counts = (
-        all_pairs(network)
-        .where("root < id")
-        .groupBy("dist")
-        .agg(F.expr("count(1) AS pairs"), F.expr("count_if(paths = 1) AS single_path_pairs"))
-    )
+    ordered = total_over_pairs(network, "dist", {"pairs": "1", "single": "IF(paths = 1, 1, 0)"}).where("dist > 0")
+    counts = ordered.selectExpr("dist", "pairs DIV 2 AS pairs", "single DIV 2 AS single_path_pairs")
     # These windows see one row per distance.
     nearer = Window.orderBy("dist")
     everything = nearer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

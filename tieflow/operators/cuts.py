@@ -1,8 +1,7 @@
 """Single points of failure, found from one spanning tree instead of one search per removal.
 
-A vertex's *line* is its path down from the tree's root. A link outside the tree joins two lines that share a prefix,
-and the prefix's length is the link's *fork*. A subtree at depth ``d`` has a way out, other than through its top,
-exactly if one of its links has a fork of at most ``d`` (after Tarjan and Vishkin, 1985).
+A subtree hangs by a bridge if none of its links leaves its own interval of numbers, and has a way around its parent if
+one leaves the parent's.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
-from tieflow.operators.routes import spanning_routes
+from tieflow.operators.trees import spanning_forest
 from tieflow.plans.checkpoints import checkpoint
+from tieflow.plans.joins import attach
 
 
 def bridges(network: Network) -> DataFrame:
@@ -19,9 +19,8 @@ def bridges(network: Network) -> DataFrame:
 
     The sides count the vertices left with each end. All their pairs cross the bridge, so its score is their product.
     """
-    subtrees, _ = _subtrees(network)
-    hanging = network.with_component(subtrees.where("highest_fork IS NULL OR highest_fork > depth"))
-    return hanging.selectExpr(
+    hanging = spanning_forest(network).where("parent IS NOT NULL AND low >= first AND high < first + size")
+    return network.with_component(hanging).selectExpr(
         "least(id, parent) AS src",
         "greatest(id, parent) AS dst",
         "IF(id < parent, size, component_size - size) AS src_side",
@@ -32,13 +31,19 @@ def bridges(network: Network) -> DataFrame:
 
 def cut_vertices(network: Network) -> DataFrame:
     """List the vertices whose loss would split their component: ``(id, pieces, largest_piece, separated_pairs)``."""
-    subtrees, cross_links = _subtrees(network)
-    siblings = cross_links.selectExpr("src_line[fork] AS src", "dst_line[fork] AS dst").distinct()
-    linked = connected_components(checkpoint(siblings)).select("id", "component AS cluster")
+    forest = checkpoint(spanning_forest(network))
+    parents = forest.select("id AS parent", "first AS parent_first", "first + size AS parent_end")
+    way_around = F.expr("low < parent_first OR high >= parent_end")
+    subtrees = attach(forest.df, parents, ["parent"]).withColumn("has_way_around", way_around)
+
+    # A vertex stands for the edge to its parent. These pairs join the edges that share a cycle into clusters.
+    across = network.links_with(forest).where("src_first + src_size <= dst_first OR dst_first + dst_size <= src_first")
+    on_one_cycle = across.select("src", "dst").union(subtrees.where("has_way_around").select("id", "parent"))
+    linked = connected_components(checkpoint(on_one_cycle)).select("id", "component AS cluster")
     loose_pieces = (
         subtrees.join(linked.hinted(), "id", "left")
         .groupBy("parent", F.expr("coalesce(cluster, id) AS piece"))
-        .agg(F.expr("sum(size) AS size"), F.expr("count_if(highest_fork < depth) AS ways_around"))
+        .agg(F.expr("sum(size) AS size"), F.expr("count_if(has_way_around) AS ways_around"))
         .where("ways_around = 0")
         .groupBy(F.expr("parent AS id"))
         .agg(
@@ -59,23 +64,3 @@ def cut_vertices(network: Network) -> DataFrame:
         )
         .where("pieces > 1")
     )
-
-
-def _subtrees(network: Network) -> tuple[DataFrame, DataFrame]:
-    """Return the proper subtrees as ``(id, parent, depth, size, highest_fork)``, and the links outside the tree."""
-    lines = checkpoint(spanning_routes(network).selectExpr("id", "reverse(route) AS line"))
-    cross_links = (
-        network.links_with(lines)
-        .where("NOT array_contains(src_line, dst) AND NOT array_contains(dst_line, src)")
-        .withColumn("fork", F.expr("size(array_intersect(src_line, dst_line))"))
-    )
-    cross_ends = cross_links.selectExpr("explode(array(src, dst)) AS id", "fork")
-    forks = cross_ends.groupBy("id").agg(F.expr("min(fork) AS fork"))
-    subtrees = (
-        lines.df.join(forks, "id", "left")
-        .selectExpr("line", "fork", "posexplode(line) AS (depth, id)")
-        .where("depth > 0")
-        .groupBy("id", F.expr("line[depth - 1] AS parent"), "depth")
-        .agg(F.expr("count(1) AS size"), F.expr("min(fork) AS highest_fork"))
-    )
-    return subtrees, cross_links

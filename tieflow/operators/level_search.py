@@ -11,18 +11,18 @@ a child is then the parent's paths times the child's pull.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import IntEnum
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
-from tieflow.operators.roots import Roots, roots_in
+from tieflow.operators.roots import Roots, numbered_roots
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.limits import WAVE_WORK
-from tieflow.plans.ordering import with_rank
 
 # Roots per batch when each has value columns; rows and generated code grow with every one.
 VALUE_LANES = 16
@@ -34,11 +34,12 @@ _LEVEL_KEYS = ("batch", "id", "dist", "lanes")
 
 
 class Detail(IntEnum):
-    """How much a search finds out. Each degree includes those before it."""
+    """How much a search finds out. Each degree includes those before it; ``FLOWS`` lacks only the roots' credits."""
 
     DISTANCES = 1
     PATHS = 2
-    CREDITS = 3
+    FLOWS = 3
+    CREDITS = 4
 
 
 @dataclass(frozen=True)
@@ -53,46 +54,62 @@ class Seeds:
         return attach(rows, self.table, ["batch", "lane"])
 
 
-def seed_waves(network: Network, roots: Roots, width: int = VALUE_LANES) -> Iterator[Seeds]:
-    """Give every root a place of its own, in at least one wave. Waves bound the size of a level's shuffle."""
-    chosen = roots_in(network, roots)
-    ranked = with_rank(chosen, [], ["root"])
-    placed = checkpoint(
-        ranked.selectExpr("root", f"(rank_no - 1) DIV {width} AS batch", f"int((rank_no - 1) % {width}) AS lane")
+def seed_waves(network: Network, roots: Roots, width: int = VALUE_LANES, reach: float = math.inf) -> Iterator[Seeds]:
+    """Give every root a place of its own, in at least one wave. Waves bound the size of a level's shuffle.
+
+    ``reach`` is the mean number of edges that a search visits, if that is known to be less than all.
+    """
+    placed = numbered_roots(network, roots).select(
+        "root", f"(rank_no - 1) DIV {width} AS batch", f"int((rank_no - 1) % {width}) AS lane"
     )
-    width = max(1, min(width, chosen.rows))
-    per_wave = max(1, WAVE_WORK.of(network.spark) // max(1, network.edges.rows * width))
-    for first in range(0, max(1, math.ceil(chosen.rows / width)), per_wave):
+    width = max(1, min(width, placed.rows))
+    per_wave = batches_per_wave(network, width, reach)
+    for first in range(0, max(1, math.ceil(placed.rows / width)), per_wave):
         in_wave = f"batch >= {first} AND batch < {first + per_wave}"
-        yield Seeds(placed.where(in_wave, rows=min(chosen.rows, per_wave * width)), width)
+        yield Seeds(placed.where(in_wave, rows=min(placed.rows, per_wave * width)), width)
+
+
+def batches_per_wave(network: Network, width: int, reach: float = math.inf) -> int:
+    """Tell how many batches of roots may be searched at once."""
+    return max(1, int(WAVE_WORK.of(network.spark) // max(1, min(network.edges.rows, reach) * width)))
 
 
 class LevelSearch:
     """A finished search of an undirected, unweighted network from one wave of seeds.
 
-    If the edges have an ``open_copies`` column, credits count only the shortest paths that keep to open edges.
+    With ``targets``, rows of ``(batch, lane, id)``, a root stops at the level in which it has found all of its own.
+    ``demand`` is the traffic that a root sends to a vertex, as an expression over ``dist``. If the edges have an
+    ``open_copies`` column, credits count only the shortest paths that keep to open edges.
     """
 
-    def __init__(self, network: Network, seeds: Seeds, detail: Detail, max_hops: int | None = None):
+    def __init__(
+        self,
+        network: Network,
+        seeds: Seeds,
+        detail: Detail,
+        max_hops: int | None = None,
+        targets: DataFrame | None = None,
+        demand: str = "1",
+    ):
         network.require_plain()
-        self.network, self.seeds, self.detail = network, seeds, detail
+        self.network, self.seeds, self.detail, self._demand = network, seeds, detail, f"({demand})"
         self._open = "open_" if "open_copies" in network.links.columns else ""
         with network.adjacency() as adjacency:
-            levels = self._forward(adjacency, max_hops)
-            if detail == Detail.CREDITS:
+            levels = self._forward(adjacency, max_hops, targets)
+            if detail >= Detail.FLOWS:
                 levels = self._backward(adjacency, levels)
         self._state = union_all(level.compacted() for level in levels)
 
     def arrivals(self) -> DataFrame:
-        """Sum over the roots of a batch at each distance from a vertex: ``(id, dist, roots)``.
+        """Sum over the roots of a batch at each distance from a vertex: ``(batch, id, dist, roots)``.
 
-        If credits were found, ``passing`` is the traffic of those roots that goes on beyond the vertex.
+        If flows were found, ``passing`` is the traffic of those roots that goes on beyond the vertex.
         """
         sums = ["bit_count(lanes) AS roots"]
-        if self.detail == Detail.CREDITS:
-            onward = self._each("IF(paths{0} > 0, paths{0} * (pull{0} - 1 / paths{0}), 0D)")
+        if self.detail >= Detail.FLOWS:
+            onward = self._each("IF(paths{0} > 0, paths{0} * (pull{0} - {demand} / paths{0}), 0D)")
             sums.append(f"{' + '.join(onward)} AS passing")
-        return self._state.selectExpr("id", "dist", *sums)
+        return self._state.selectExpr("batch", "id", "dist", *sums)
 
     def pairs(self) -> DataFrame:
         """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if found."""
@@ -110,16 +127,14 @@ class LevelSearch:
         return reached.selectExpr("batch", "lane", "id", "dist", *found)
 
     def dag(self) -> DataFrame:
-        """List the links on each root's shortest paths, with the ``flow`` on one copy if credits were found.
+        """List the links on each root's shortest paths, with the ``flow`` on one copy if flows were found.
 
         The columns are ``(batch, lane, src, dst, copies, parent, child, dist)``; ``dist`` is the child's.
         """
-        arrays, flow = [self._array("max(IF(getbit(lanes, {0}) = 1, dist, NULL))", "dist")], []
-        if self.detail == Detail.CREDITS:
-            arrays += [self._array("sum(paths{0})", "paths"), self._array("sum(pull{0})", "pull")]
+        flow = []
+        if self.detail >= Detail.FLOWS:
             flow = ["IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"]
-        by_vertex = checkpoint(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
-        ends = self.network.links_with(by_vertex, also_on=["batch"])
+        ends = self.network.links_with(self._by_vertex, also_on=["batch"])
         steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
         return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
             "batch",
@@ -133,7 +148,33 @@ class LevelSearch:
             *flow,
         )
 
-    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None) -> list[Checkpoint]:
+    def flows(self) -> DataFrame:
+        """Sum the flow on one copy of each link over the roots of a batch: ``(batch, src, dst, forth, back)``.
+
+        ``forth`` runs from ``src`` to ``dst``. ``forth_users`` and ``back_users`` count the roots behind each sum.
+        """
+        sums = []
+        for way, near, far in (("forth", "src", "dst"), ("back", "dst", "src")):
+            for name, share in ((way, "{near}_paths[{0}] * {far}_pull[{0}]"), (f"{way}_users", "1L")):
+                shares = self._each("IF({near}_dist[{0}] < {far}_dist[{0}], " + share + ", 0)", near=near, far=far)
+                sums.append(f"{' + '.join(shares)} AS {name}")
+        return self.network.links_with(self._by_vertex, also_on=["batch"]).selectExpr("batch", "src", "dst", *sums)
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add ``dist`` and ``paths`` to rows with a ``batch``, ``lane`` and ``id``, and drop those not reached."""
+        found = attach(rows, self._by_vertex.select("batch", "id", "dist", "paths"), ["batch", "id"])
+        return found.selectExpr(*rows.columns, "dist[lane] AS dist", "paths[lane] AS paths").where("dist IS NOT NULL")
+
+    @cached_property
+    def _by_vertex(self) -> Checkpoint:
+        """The state as one row per batch and vertex, with an array over the lanes for each measure."""
+        arrays = [self._array("max(IF(getbit(lanes, {0}) = 1, dist, NULL))", "dist")]
+        for name, detail in (("paths", Detail.PATHS), ("pull", Detail.FLOWS)):
+            if self.detail >= detail:
+                arrays.append(self._array(f"sum({name}{{0}})", name))
+        return checkpoint(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
+
+    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None, targets: DataFrame | None) -> list[Checkpoint]:
         kinds = sorted({"", self._open}) if self.detail >= Detail.PATHS else []
 
         def each_count(template: str) -> list[str]:
@@ -147,7 +188,12 @@ class LevelSearch:
 
         levels = [self.seeds.table.select("batch", "root AS id", "0 AS dist", "shiftleft(1L, lane) AS lanes", *ones)]
         while len(levels) - 1 != max_hops:
-            sent = adjacency.join(levels[-1]).selectExpr(
+            frontier = levels[-1]
+            if targets is not None:
+                frontier, targets = _still_seeking(frontier, targets)
+            if not frontier.rows:
+                break
+            sent = adjacency.join(frontier).selectExpr(
                 "batch", "nbr AS id", "dist + 1 AS dist", "lanes AS sent", "0L AS seen", *carried
             )
             # In an undirected graph, a neighbour that was reached before lies in one of the last two levels. They
@@ -170,11 +216,13 @@ class LevelSearch:
 
     def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint]) -> list[Checkpoint]:
         """Add the pull columns to every level, from the deepest up."""
-        own = self._each("IF(paths{0} > 0, 1 / paths{0}, 0D) AS pull{0}")
+        own = self._each("IF(paths{0} > 0, {demand} / paths{0}, 0D) AS pull{0}")
         sums = [F.expr(total) for total in self._each("sum(pull{0} * {kind}copies) AS onward{0}", kind=self._open)]
-        added = self._each("IF(paths{0} > 0, 1 / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
+        added = self._each("IF(paths{0} > 0, {demand} / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
         pulled = [levels[-1].select("*", *own)]
         for level in reversed(levels[:-1]):
+            if level is levels[0] and self.detail < Detail.CREDITS:
+                return [*pulled, level.select("*", *own)]
             children = pulled[-1].select("batch", "id", *self._each("pull{0}"))
             received = adjacency.join(children).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
             joined = level.df.hint(level.shuffle_strategy).join(received, ["batch", "id"], "left")
@@ -183,10 +231,21 @@ class LevelSearch:
 
     def _each(self, template: str, **names: str) -> list[str]:
         """Fill a SQL template once per lane, with the lane's number as ``{0}``."""
-        return [template.format(lane, **names) for lane in range(self.seeds.width)]
+        return [template.format(lane, demand=self._demand, **names) for lane in range(self.seeds.width)]
 
     def _array(self, template: str, name: str) -> str:
         return f"array({', '.join(self._each(template))}) AS {name}"
 
     def _per_lane(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"explode(sequence(0, {self.seeds.width - 1})) AS lane")
+
+
+def _still_seeking(level: Checkpoint, targets: DataFrame) -> tuple[Checkpoint, DataFrame]:
+    """Strike off the targets that a level has reached, and keep of the level only the lanes that have some left."""
+    met = attach(targets, level.select("batch", "id", "lanes"), ["batch", "id"], "left")
+    left = checkpoint(met.where("getbit(coalesce(lanes, 0), lane) = 0").select("batch", "lane", "id"))
+    if not left.rows:
+        return level.where("false", rows=0), left.df
+    seeking = checkpoint(left.df.groupBy("batch").agg(F.expr("bit_or(shiftleft(1L, lane)) AS seeking")))
+    narrowed = attach(level.df, seeking, ["batch"]).withColumn("lanes", F.expr("lanes & seeking")).drop("seeking")
+    return replace(level, df=narrowed.where("lanes <> 0")), left.df

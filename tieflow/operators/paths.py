@@ -4,17 +4,18 @@ Functions that take ``roots`` search by joins and suit a few roots in a graph of
 every vertex and works component by component. Pairs that are not connected have no row.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.cheapest_search import cheapest_costs
-from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, seed_waves
+from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, Seeds, seed_waves
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
 from tieflow.operators.roots import Roots
-from tieflow.plans.checkpoints import union_all
+from tieflow.plans.checkpoints import fold, union_all
 from tieflow.tasks import searches
 
 
@@ -69,12 +70,43 @@ def all_pairs(network: Network, credits: bool = False) -> DataFrame:
     return search_per_component(
         network,
         network.components.df.selectExpr("id AS root"),
-        schema="root BIGINT, id BIGINT, dist INT, paths DOUBLE" + (", credit DOUBLE" if credits else ""),
+        schema=_pair_schema(credits),
         in_task=partial(searches.pairs, credits=credits),
         by_joins=lambda large, roots: _pairs(_search(large, roots, detail)),
     )
 
 
+def total_over_pairs(
+    network: Network, by: str, sums: Mapping[str, str], maxima: Mapping[str, str] | None = None, credits: bool = False
+) -> DataFrame:
+    """Group ``all_pairs`` by ``id`` or ``dist``, and take the sums and maxima of some named SQL expressions.
+
+    The pairs are never stored: each wave of roots in a large component is folded into the totals before the next.
+    """
+    network.require_plain()
+    maxima, detail = maxima or {}, Detail.CREDITS if credits else Detail.PATHS
+
+    def terms(pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr(by, *(f"{term} AS {name}" for name, term in {**sums, **maxima}.items()))
+
+    def totals(rows: DataFrame) -> DataFrame:
+        aggregates = ((F.sum if name in sums else F.max)(name).alias(name) for name in (*sums, *maxima))
+        return rows.groupBy(by).agg(*aggregates)
+
+    def by_joins(large: Network, roots: DataFrame) -> DataFrame:
+        def terms_from(seeds: Seeds) -> DataFrame:
+            return terms(LevelSearch(large, seeds, detail).pairs())
+
+        return fold(map(terms_from, seed_waves(large, roots)), totals).df
+
+    roots, in_task = network.components.df.selectExpr("id AS root"), partial(searches.pairs, credits=credits)
+    return totals(search_per_component(network, roots, _pair_schema(credits), in_task, by_joins, then=terms))
+
+
+def _pair_schema(credits: bool) -> str:
+    return "root BIGINT, id BIGINT, dist INT, paths DOUBLE" + (", credit DOUBLE" if credits else "")
+
+
 def _search(network: Network, roots: Roots, detail: Detail, width: int = VALUE_LANES) -> list[LevelSearch]:
     return [LevelSearch(network, seeds, detail) for seeds in seed_waves(network, roots, width)]
 

@@ -26,18 +26,28 @@ _LEAST_TASK_WORK = 100_000
 
 
 def search_per_component(
-    network: Network, searches: DataFrame, schema: str, in_task: InTask, by_joins: ByJoins
+    network: Network,
+    searches: DataFrame,
+    schema: str,
+    in_task: InTask,
+    by_joins: ByJoins,
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run distinct ``searches``, each a ``root`` and perhaps a ``target`` in its component, and union the results.
 
-    ``in_task`` is a function of ``tieflow.tasks.searches``. ``by_joins`` takes the network of the large components and
-    the searches in it. Both give the columns of ``schema``.
+    ``in_task`` is a function of ``tieflow.tasks`` that gives the columns of ``schema``, which ``then`` may transform.
+    ``by_joins`` takes the network of the large components and the searches in it, and gives the final columns. Searches
+    that do not visit all the edges of their component may say how many they do in ``work``.
     """
     spark = network.spark
     target = "target" if "target" in searches.columns else "root"
+    work = "work" if "work" in searches.columns else "NULL"
     edge_columns = [name for name in network.links.columns if name not in ("src", "dst")]
-    asked = searches.selectExpr("root AS src", f"{target} AS dst", *(f"0 AS {name}" for name in edge_columns))
-    rows = network.links.withColumn("is_edge", F.lit(True)).unionByName(asked.withColumn("is_edge", F.lit(False)))
+    asked = searches.selectExpr(
+        "root AS src", f"{target} AS dst", f"double({work}) AS visits", *(f"0 AS {name}" for name in edge_columns)
+    )
+    links = network.links.selectExpr("*", "double(NULL) AS visits", "true AS is_edge")
+    rows = links.unionByName(asked.withColumn("is_edge", F.lit(False)))
     rows = attach(rows, network.components.select("id AS src", "component"), ["src"])
     if not network.components.is_small:
         rows = checkpoint(rows).df
@@ -45,9 +55,14 @@ def search_per_component(
     fits = f"edges <= {COMPONENT_EDGES.of(spark)}"
     sizes = checkpoint(
         rows.groupBy("component")
-        .agg(F.expr("count_if(is_edge) AS edges"), F.expr("count_if(NOT is_edge) AS searches"))
+        .agg(
+            F.expr("count_if(is_edge) AS edges"),
+            F.expr("count_if(NOT is_edge) AS searches"),
+            F.expr("sum(visits) AS visits"),
+        )
         .where("searches > 0")
-        .selectExpr("component", "searches", f"{fits} AS fits", "double(edges + 1) * searches AS work"),
+        .withColumn("work", F.expr("least((edges + 1D) * searches, edges + 1 + visits)"))
+        .selectExpr("component", "searches", f"{fits} AS fits", "work"),
         work="coalesce(sum(IF(fits, work, 0)), 0)",
         too_large="count_if(NOT fits)",
     )
@@ -59,15 +74,17 @@ def search_per_component(
         sized.where("fits")
         .withColumn("slices", F.expr(f"least(searches, ceil(work / {task_work}))"))
         .selectExpr(*rows.columns, f"explode({own_slices}) AS slice")
+        .drop("visits")
     )
     tasks = math.ceil(sizes.totals["work"] / task_work)
     found = map_whole_groups(sliced, ["component", "slice"], tasks, in_task, schema)
+    found = then(found) if then else found
     if not sizes.totals["too_large"]:
         return found
 
     large = Network(sized.where("is_edge AND NOT fits").select("src", "dst", *edge_columns), network.is_directed)
-    large_searches = sized.where("NOT is_edge AND NOT fits").selectExpr("src AS root", "dst AS target")
-    return found.unionByName(by_joins(large, large_searches).select(*found.columns))
+    remaining = sized.where("NOT is_edge AND NOT fits").selectExpr("src AS root", "dst AS target", "visits AS work")
+    return found.unionByName(by_joins(large, remaining).select(*found.columns))
 
 
 def work_per_task(spark: SparkSession, total_work: float) -> int:

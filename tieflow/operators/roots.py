@@ -1,6 +1,7 @@
 """Choosing the vertices that searches start from."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
+from tieflow.plans.ordering import with_rank
 
 # A table with a ``root`` column, a list of ids, a condition on ``id``, or None for every vertex.
 Roots = DataFrame | Iterable[int] | Column | None
@@ -24,13 +26,15 @@ def select_roots(vertices: DataFrame, roots: Roots = None) -> DataFrame:
     return vertices.selectExpr("id AS root").join(listed, "root")
 
 
-def roots_in(network: Network, roots: Roots) -> Checkpoint:
-    """Choose each wanted vertex of a network once, as ``root``. A table of roots spares listing all the vertices."""
-    if not isinstance(roots, DataFrame):
-        return checkpoint(select_roots(network.vertices, roots).select("root"))
-    ends = network.edges.df.selectExpr("explode(array(src, dst)) AS root")
-    wanted = checkpoint(roots.selectExpr("bigint(root) AS root").distinct())
-    return checkpoint(attach(ends, wanted, ["root"], "left_semi").distinct())
+def numbered_roots(network: Network, roots: Roots) -> Checkpoint:
+    """Number the wanted vertices of a network from 1: ``(root, rank_no)``. A table spares listing all the vertices."""
+    if isinstance(roots, DataFrame):
+        ends = network.edges.df.selectExpr("explode(array(src, dst)) AS root")
+        wanted = checkpoint(roots.selectExpr("bigint(root) AS root").distinct())
+        chosen = replace(wanted, df=attach(ends, wanted, ["root"], "left_semi").distinct())
+    else:
+        chosen = checkpoint(select_roots(network.vertices, roots).select("root"))
+    return checkpoint(with_rank(chosen, [], ["root"]))
 
 
 def best_connected(network: Network, count: int) -> DataFrame:

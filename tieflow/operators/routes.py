@@ -1,19 +1,32 @@
 """Shortest paths between requested pairs of vertices: the routes themselves and the load they put on edges."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import canonical_edges, valid_edges
+from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, Seeds, seed_waves
 from tieflow.operators.network import Network
-from tieflow.operators.paths import shortest_path_counts
-from tieflow.operators.per_component import search_per_component
+from tieflow.operators.per_component import ByJoins, search_per_component
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
-from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 from tieflow.tasks import searches
 
-_ROUTES = "root BIGINT, id BIGINT, paths DOUBLE, route ARRAY<BIGINT>"
+_REQUEST = ("root", "target", "batch", "lane")
+
+
+def requested_distances(network: Network, requests: DataFrame) -> DataFrame:
+    """Add ``dist``, the fewest hops, to requests from ``src`` to ``dst``; it is null without a connection."""
+    found = search_per_component(
+        network,
+        _connected_pairs(network, requests).df,
+        schema="root BIGINT, id BIGINT, dist INT",
+        in_task=searches.distances,
+        by_joins=_wave_by_wave(Detail.DISTANCES, _distances),
+    )
+    answers = checkpoint(found.selectExpr("id AS src", "root AS dst", "dist"))
+    return attach(requests, answers, ["src", "dst"], "left")
 
 
 def requested_paths(network: Network, requests: DataFrame) -> DataFrame:
@@ -24,11 +37,9 @@ def requested_paths(network: Network, requests: DataFrame) -> DataFrame:
     found = search_per_component(
         network,
         _connected_pairs(network, requests).df,
-        schema=_ROUTES,
-        in_task=partial(searches.routes, to_every_vertex=False),
-        by_joins=lambda large, pairs: _routes_by_joins(large, pairs).join(
-            pairs.selectExpr("root", "target AS id"), ["root", "id"], "left_semi"
-        ),
+        schema="root BIGINT, id BIGINT, paths DOUBLE, route ARRAY<BIGINT>",
+        in_task=searches.routes,
+        by_joins=_wave_by_wave(Detail.PATHS, _routes),
     )
     answers = checkpoint(found.selectExpr("id AS src", "root AS dst", "size(route) - 1 AS dist", "paths", "route"))
     return attach(requests, answers, ["src", "dst"], "left")
@@ -45,7 +56,7 @@ def requested_edge_load(network: Network, requests: DataFrame) -> DataFrame:
         pairs.df,
         schema="root BIGINT, target BIGINT, src BIGINT, dst BIGINT, flow DOUBLE",
         in_task=searches.pair_flows,
-        by_joins=_pair_flows_by_joins,
+        by_joins=_wave_by_wave(Detail.PATHS, _pair_flows),
     )
     return (
         flows.join(pairs.hinted(), ["root", "target"])
@@ -54,18 +65,6 @@ def requested_edge_load(network: Network, requests: DataFrame) -> DataFrame:
     )
 
 
-def spanning_routes(network: Network) -> DataFrame:
-    """Give every vertex a shortest route to the smallest id of its component: ``(id, route)``. They form a tree."""
-    network.require_plain()
-    return search_per_component(
-        network,
-        network.components.df.where("id = component").selectExpr("id AS root"),
-        schema=_ROUTES,
-        in_task=partial(searches.routes, to_every_vertex=True),
-        by_joins=_routes_by_joins,
-    ).select("id", "route")
-
-
 def _connected_pairs(network: Network, requests: DataFrame) -> Checkpoint:
     """Fold the requests that can be answered into ``(root, target, times)``. The search starts from ``dst``."""
     network.require_plain()
@@ -74,37 +73,49 @@ def _connected_pairs(network: Network, requests: DataFrame) -> Checkpoint:
     return checkpoint(placed.where("src_component = dst_component").selectExpr("dst AS root", "src AS target", "times"))
 
 
-def _routes_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
-    roots = pairs.select("root").distinct()
-    levels = [checkpoint(roots.selectExpr("root", "root AS id", "1D AS paths", "array(root) AS route"))]
-    with network.adjacency() as adjacency:
-        while levels[-1].rows:
-            sent = adjacency.join(levels[-1]).selectExpr(
-                "root", "nbr AS id", "paths * copies AS paths", "route", "false AS seen"
-            )
-            visited = union_all(level.df for level in levels[-2:]).selectExpr("root", "id", "0D", "NULL", "true")
-            level = (
-                sent.union(visited)
-                .groupBy("root", "id")
-                .agg(F.expr("sum(paths) AS paths"), F.expr("min(route) AS route"), F.expr("max(seen) AS seen"))
-                .where("NOT seen")
-                .selectExpr("root", "id", "paths", "array_prepend(route, id) AS route")
-            )
-            levels.append(checkpoint(level))
-    return union_all(level.compacted() for level in levels)
-
-
-def _pair_flows_by_joins(network: Network, pairs: DataFrame) -> DataFrame:
+def _wave_by_wave(detail: Detail, answer: Callable[[LevelSearch, Checkpoint], DataFrame]) -> ByJoins:
+    """Search from one wave of roots at a time, no farther than their targets, and keep only the answers."""
+
+    def answer_wave(network: Network, pairs: DataFrame, seeds: Seeds) -> DataFrame:
+        asked = checkpoint(attach(pairs, seeds.table, ["root"]).selectExpr(*_REQUEST, "target AS id"))
+        return checkpoint(answer(LevelSearch(network, seeds, detail, targets=asked.df), asked)).compacted()
+
+    def by_joins(network: Network, pairs: DataFrame) -> DataFrame:
+        pairs, width = checkpoint(pairs).df, BIT_LANES if detail == Detail.DISTANCES else VALUE_LANES
+        return union_all(answer_wave(network, pairs, seeds) for seeds in seed_waves(network, pairs, width))
+
+    return by_joins
+
+
+def _distances(search: LevelSearch, asked: Checkpoint) -> DataFrame:
+    return search.pairs().join(asked.hinted(), ["batch", "lane", "id"])
+
+
+def _routes(search: LevelSearch, asked: Checkpoint) -> DataFrame:
+    """Walk from each target to its root, always to the smallest id that is nearer."""
+    trail = [checkpoint(search.look_up(asked.df))]
+    with search.network.adjacency() as adjacency:
+        while trail[-1].rows:
+            steps = _steps_back(search, adjacency, trail[-1]).groupBy(*_REQUEST, "dist")
+            trail.append(checkpoint(steps.agg(F.expr("min(id) AS id"), F.expr("0D AS paths"))))
+    route = F.expr("sort_array(collect_list(struct(dist, id)), false).id AS route")
+    visits = union_all(stop.compacted() for stop in trail).groupBy("root", "target")
+    return visits.agg(F.expr("max(paths) AS paths"), route).withColumnRenamed("target", "id")
+
+
+def _pair_flows(search: LevelSearch, asked: Checkpoint) -> DataFrame:
     """Walk from each target back to its root, touching only the vertices on their shortest paths."""
-    reach = checkpoint(shortest_path_counts(network, pairs))
-    nearer = reach.select("root", "id AS nbr", "dist + 1 AS dist", "paths")
-    targets = attach(pairs.withColumn("id", F.col("target")), reach, ["root", "id"])
-    walkers = checkpoint(targets.selectExpr("root", "target", "id", "dist", "1 / paths AS pull"))
-    flows = []
-    with network.adjacency() as adjacency:
+    walkers, flows = checkpoint(search.look_up(asked.df).withColumn("pull", F.expr("1 / paths"))), []
+    with search.network.adjacency() as adjacency:
         while walkers.rows:
-            steps = checkpoint(attach(adjacency.join(walkers), nearer, ["root", "nbr", "dist"])).df
-            flows.append(steps.selectExpr("root", "target", "id AS src", "nbr AS dst", "paths * pull AS flow"))
-            onward = steps.where("dist > 1").groupBy("root", "target", F.expr("nbr AS id"), F.expr("dist - 1 AS dist"))
+            steps = checkpoint(_steps_back(search, adjacency, walkers)).df
+            flows.append(steps.selectExpr("root", "target", "id AS src", "farther AS dst", "paths * pull AS flow"))
+            onward = steps.where("dist > 0").groupBy(*_REQUEST, "id", "dist")
             walkers = checkpoint(onward.agg(F.expr("sum(pull * copies) AS pull")))
     return canonical_edges(union_all(flows))
+
+
+def _steps_back(search: LevelSearch, adjacency: RepeatedJoin, walkers: Checkpoint) -> DataFrame:
+    """Move each walker to every neighbour that is nearer to its root. ``farther`` is where it came from."""
+    moved = adjacency.join(walkers).drop("paths").withColumnsRenamed({"id": "farther", "nbr": "id", "dist": "before"})
+    return search.look_up(moved).where("dist < before")

@@ -7,7 +7,7 @@ The same pass measures the result, and later plans are chosen from that measurem
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if current and (not configured or posixpath.normpath(urlsplit(configured).path).lstrip("./") in current):
         return current
-    if not configured and not context.master.startswith("local"):
+    if not configured and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tieflow-"))
     return context.getCheckpointDir()
@@ -117,6 +117,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def fold(
+    frames: Iterable[DataFrame], merge: Callable[[DataFrame], DataFrame], total: Checkpoint | None = None
+) -> Checkpoint:
+    """Merge one or more DataFrames into a running total, so that none is needed any more once the next is made."""
+    for frame in frames:
+        total = checkpoint(merge(frame if total is None else frame.unionByName(total.df)))
+        del frame
+    return total
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,10 +6,12 @@ reducers, each of which gets a copy of their part of the lookup.
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieflow.plans.checkpoints import Checkpoint, shuffle_partitions
 from tieflow.plans.limits import HOT_KEY_ROWS
@@ -19,6 +21,9 @@ MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
+# Values of these types come out the same when a task is repeated, which a floating-point sum need not.
+_EXACT_TYPES = T.IntegralType | T.StringType | T.BooleanType | T.DateType | T.TimestampType
+
 
 def attach(
     rows: DataFrame, lookup: Checkpoint, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
@@ -57,7 +62,6 @@ class RepeatedJoin:
 
     def __init__(self, rows: DataFrame, on: Sequence[str], cache: bool = False):
         self._rows, self._on, self._cache = rows, list(on), cache
-        self._salts: Column | None = None
         self._partitioned: DataFrame | None = None
 
     def __enter__(self) -> Self:
@@ -77,11 +81,21 @@ class RepeatedJoin:
             rows = self._rows if self._cache or self._partitioned is None else self._partitioned.drop("_salt")
             return rows.join(lookup.hinted(), self._on)
         if self._partitioned is None:
-            self._salts, keys = _salts_per_key(self._rows.select(*self._on)), [*self._on, "_salt"]
+            keys = [*self._on, "_salt"]
             spread = _salted(self._rows, self._salts).repartition(shuffle_partitions(lookup.spark), *keys)
             self._partitioned = spread.sortWithinPartitions(*keys).persist()
         return _join_salted(self._partitioned, lookup, self._salts, self._on, "inner")
 
+    def join_part(self, part: DataFrame, lookup: Checkpoint) -> DataFrame:
+        """Inner-join some of the fixed rows to ``lookup``, without looking for hot keys again."""
+        if lookup.is_small:
+            return part.join(lookup.hinted(), self._on)
+        return _join_salted(_salted(part, self._salts), lookup, self._salts, self._on, "inner")
+
+    @cached_property
+    def _salts(self) -> Column:
+        return _salts_per_key(self._rows.select(*self._on))
+
 
 def _salts_per_key(keys: DataFrame) -> Column:
     """Build the expression for how many reducers a row's key gets. The sample only steers the plan."""
@@ -99,8 +113,10 @@ def _salts_per_key(keys: DataFrame) -> Column:
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    """Salt by input partition: unlike a hash it parts identical rows, and unlike a random draw it survives a retry."""
-    return rows.withColumn("_salt", F.spark_partition_id() % salts)
+    """A hash parts the rows of one partition, and its number parts identical rows. Both survive a retry."""
+    exact = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, _EXACT_TYPES)]
+    spread = F.pmod(F.hash(F.lit(0), *exact).cast("bigint") + F.spark_partition_id(), salts).cast("int")
+    return rows.withColumn("_salt", F.when(salts > 1, spread).otherwise(0))
 
 
 def _join_salted(salted: DataFrame, lookup: Checkpoint, salts: Column, on: Sequence[str], how: str) -> DataFrame:

@@ -17,6 +17,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return flags
 
 
+def positions_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Find each value in a sorted, non-empty array; -1 if it is not there."""
+    positions = np.searchsorted(ordered[:-1], values)
+    return np.where(ordered[positions] == values, positions, -1)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Columns]:
     """Re-cut batches sorted by ``keys`` so that no group spans two, and number the groups in ``group``.
 

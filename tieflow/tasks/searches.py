@@ -16,7 +16,7 @@ from tieflow.tasks.sweep import Pack, Sweep, edge_loads
 
 def loads(rows: Columns, directed: bool, max_hops: int | None) -> Iterator[pa.RecordBatch]:
     """Sum, per edge, the flow from the group's roots: ``(src, dst, flow)``."""
-    pack, roots, _ = _unpack(rows, directed)
+    pack, roots, _ = unpack(rows, directed)
     flow = edge_loads(pack, roots, rows["copies"].astype(float), rows.get("length"), max_hops)
     edges = rows["is_edge"]
     yield pa.record_batch({"src": rows["src"][edges], "dst": rows["dst"][edges], "flow": flow[edges]})
@@ -24,7 +24,7 @@ def loads(rows: Columns, directed: bool, max_hops: int | None) -> Iterator[pa.Re
 
 def pairs(rows: Columns, credits: bool) -> Iterator[pa.RecordBatch]:
     """Describe every root and vertex of its component: ``(root, id, dist, paths)`` and, on request, ``credit``."""
-    pack, roots, _ = _unpack(rows)
+    pack, roots, _ = unpack(rows)
     copies = rows["copies"].astype(float)
     open_copies = rows["open_copies"].astype(float) if "open_copies" in rows else copies
     for block in pack.blocks(roots):
@@ -43,15 +43,18 @@ def pairs(rows: Columns, credits: bool) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(found)
 
 
-def routes(rows: Columns, to_every_vertex: bool) -> Iterator[pa.RecordBatch]:
+def distances(rows: Columns) -> Iterator[pa.RecordBatch]:
+    """Count the hops from each root to its target: ``(root, id, dist)``."""
+    for sweep, cells in _sweeps_to_targets(rows):
+        ids = sweep.pack.ids[sweep.vertex]
+        roots = ids[sweep.origin[sweep.search[cells]]]
+        yield pa.record_batch({"root": roots, "id": ids[cells], "dist": sweep.hops()[cells]})
+
+
+def routes(rows: Columns) -> Iterator[pa.RecordBatch]:
     """Walk from each target to its root, always to the smallest id that is nearer: ``(root, id, paths, route)``."""
-    pack, asked_roots, targets = _unpack(rows)
-    roots, root_no = np.unique(asked_roots, return_inverse=True)
     copies = rows["copies"].astype(float)
-    for block in pack.blocks(roots):
-        sweep = Sweep(pack, roots[block])
-        asked = slice(*np.searchsorted(root_no, [block[0], block[-1] + 1]))
-        cells = np.arange(sweep.cells) if to_every_vertex else sweep.offset[root_no[asked] - block[0]] + targets[asked]
+    for sweep, cells in _sweeps_to_targets(rows):
         nearer = np.full(sweep.cells, sweep.cells)
         for parent, child, _ in sweep.layers:
             np.minimum.at(nearer, child, parent)
@@ -60,7 +63,7 @@ def routes(rows: Columns, to_every_vertex: bool) -> Iterator[pa.RecordBatch]:
         steps = np.empty(offsets[-1], dtype=np.int64)
         place, walker = offsets[:-1], cells
         while len(walker):
-            steps[place] = pack.ids[sweep.vertex[walker]]
+            steps[place] = sweep.pack.ids[sweep.vertex[walker]]
             going = nearer[walker] < sweep.cells
             place, walker = place[going] + 1, nearer[walker[going]]
         yield pa.record_batch(
@@ -75,7 +78,7 @@ def routes(rows: Columns, to_every_vertex: bool) -> Iterator[pa.RecordBatch]:
 
 def pair_flows(rows: Columns) -> Iterator[pa.RecordBatch]:
     """Split one unit over the shortest paths of each root and target: ``(root, target, src, dst, flow)``."""
-    pack, roots, targets = _unpack(rows)
+    pack, roots, targets = unpack(rows)
     copies = rows["copies"].astype(float)
     for block in pack.blocks(roots):
         sweep = Sweep(pack, roots[block])
@@ -97,6 +100,17 @@ def pair_flows(rows: Columns) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _unpack(rows: Columns, directed: bool = False) -> tuple[Pack, np.ndarray, np.ndarray]:
+def unpack(rows: Columns, directed: bool = False) -> tuple[Pack, np.ndarray, np.ndarray]:
+    """Pack the graphs of the groups, and give the numbers of the roots and of the targets."""
     pack = Pack(rows["group"], rows["src"], rows["dst"], rows["is_edge"], directed)
     return pack, pack.src[~rows["is_edge"]], pack.dst[~rows["is_edge"]]
+
+
+def _sweeps_to_targets(rows: Columns) -> Iterator[tuple[Sweep, np.ndarray]]:
+    """Search once from each root, and yield every sweep with the cells of its targets."""
+    pack, asked_roots, targets = unpack(rows)
+    roots, root_no = np.unique(asked_roots, return_inverse=True)
+    for block in pack.blocks(roots):
+        sweep = Sweep(pack, roots[block])
+        asked = slice(*np.searchsorted(root_no, [block[0], block[-1] + 1]))
+        yield sweep, sweep.offset[root_no[asked] - block[0]] + targets[asked]

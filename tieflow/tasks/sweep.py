@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tieflow.tasks.arrays import run_starts
+from tieflow.tasks.arrays import positions_in, run_starts
 
 # Arc visits per sweep: enough to amortise NumPy's call overhead, few enough to stay in the CPU cache.
 SWEEP_VISITS = 250_000
@@ -41,20 +41,77 @@ class Pack:
         self.degree = np.bincount(tail, minlength=len(self.ids))
         self.arc_start = np.concatenate([[0], np.cumsum(self.degree)])
 
-    def blocks(self, roots: np.ndarray) -> list[np.ndarray]:
+    def blocks(self, roots: np.ndarray, max_hops: int | None = None) -> list[np.ndarray]:
         """Cut the positions of ``roots`` into runs that each make one sweep of bounded size."""
-        visits = np.cumsum(self.arc_start[self.graph_end[roots]] - self.arc_start[self.graph_start[roots]])
-        starts = np.flatnonzero(run_starts(visits // SWEEP_VISITS))
-        return np.split(np.arange(len(roots)), starts)[1:]
+        visits = self.arc_start[self.graph_end] - self.arc_start[self.graph_start]
+        if max_hops is not None:
+            visits = self._walks(max_hops, visits)
+        return bounded_runs(visits[roots])
+
+    def arcs_from(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List the arcs out of some vertices, each with the position of its vertex in the argument."""
+        degree = self.degree[vertices]
+        owner = np.repeat(np.arange(len(vertices)), degree)
+        return owner, (self.arc_start[vertices + 1] - np.cumsum(degree))[owner] + np.arange(len(owner))
+
+    def _walks(self, max_hops: int, at_most: np.ndarray) -> np.ndarray:
+        """Count the walks of up to ``max_hops`` hops from every vertex, which bounds the arcs that a search visits."""
+        tail, walks = np.repeat(np.arange(len(self.ids)), self.degree), np.zeros(len(self.ids))
+        for _ in range(max_hops):
+            walks = np.minimum(np.bincount(tail, 1 + walks[tail + self.arc_step], len(walks)), at_most)
+            if (walks == at_most).all():
+                break
+        return walks
+
+
+class Dags:
+    """The shortest-path DAGs of some roots, over ``cells`` that each stand for a root and a vertex.
+
+    ``origin`` holds the roots' own cells. ``layers`` lists the arcs so that all into a cell come before any out of it.
+    """
 
+    cells: int
+    origin: np.ndarray
+    layers: list[Layer]
 
-class Sweep:
-    """The shortest-path DAGs of some roots of a pack. A cell is a root and one vertex of its graph.
+    def count_paths(self, copies: np.ndarray) -> np.ndarray:
+        """Count the shortest paths to every cell, when edge row ``i`` stands for ``copies[i]`` edges."""
+        paths = np.zeros(self.cells)
+        paths[self.origin] = 1
+        for parent, child, row in self.layers:
+            np.add.at(paths, child, paths[parent] * copies[row])
+        if not np.isfinite(paths).all():
+            raise OverflowError("a number of shortest paths exceeds the range of a double")
+        return paths
 
-    ``layers`` lists the DAG arcs so that all arcs into a cell come before any arc out of it.
-    """
+    def pull_back(self, demand: np.ndarray | float, paths: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """Find the traffic that one path into each cell carries, when every cell asks for ``demand``."""
+        pull = demand / np.maximum(paths, 1)
+        for parent, child, row in reversed(self.layers):
+            np.add.at(pull, parent, pull[child] * copies[row])
+        return pull
+
+
+class NearSweep(Dags):
+    """A search of undirected graphs to ``max_hops``, with cells only for the vertices that it reaches."""
+
+    def __init__(self, pack: Pack, roots: np.ndarray, max_hops: int):
+        self.cells, self.origin, self.layers = len(roots), np.arange(len(roots)), []
+        earlier = frontier = self.origin * len(pack.ids) + roots
+        while len(frontier) and len(self.layers) < max_hops:
+            tail, arc = pack.arcs_from(frontier % len(pack.ids))
+            head = frontier[tail] + pack.arc_step[arc]
+            onward = np.flatnonzero((positions_in(frontier, head) < 0) & (positions_in(earlier, head) < 0))
+            reached, child = np.unique(head[onward], return_inverse=True)
+            parent = self.cells - len(frontier) + tail[onward]
+            self.layers.append((parent, self.cells + child, pack.arc_row[arc[onward]]))
+            earlier, frontier, self.cells = frontier, reached, self.cells + len(reached)
+
+
+class Sweep(Dags):
+    """A complete search, with a cell for each root and every vertex of its graph."""
 
-    def __init__(self, pack: Pack, roots: np.ndarray, length: np.ndarray | None = None, max_hops: int | None = None):
+    def __init__(self, pack: Pack, roots: np.ndarray, length: np.ndarray | None = None):
         sizes = pack.graph_end[roots] - pack.graph_start[roots]
         self.pack = pack
         self.offset = np.cumsum(sizes) - pack.graph_end[roots]
@@ -63,7 +120,7 @@ class Sweep:
         self.cells = len(self.search)
         self.vertex = np.arange(self.cells) - self.offset[self.search]
         self._stamp = np.empty(self.cells, dtype=np.intp)
-        self.layers = list(self._hop_layers(max_hops) if length is None else self._cheapest_layers(length))
+        self.layers = list(self._hop_layers() if length is None else self._cheapest_layers(length))
 
     def hops(self) -> np.ndarray:
         """Hop distance of every cell in an unweighted sweep; -1 where the root does not reach."""
@@ -73,28 +130,8 @@ class Sweep:
             hops[child] = depth
         return hops
 
-    def count_paths(self, copies: np.ndarray) -> np.ndarray:
-        """Count the shortest paths to every cell, when edge row ``i`` stands for ``copies[i]`` edges."""
-        paths = np.zeros(self.cells)
-        paths[self.origin] = 1
-        for parent, child, row in self.layers:
-            np.add.at(paths, child, paths[parent] * copies[row])
-        if not np.isfinite(paths).all():
-            raise OverflowError("a number of shortest paths exceeds the range of a double")
-        return paths
-
-    def pull_back(self, demand: np.ndarray | float, paths: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """Find the traffic that one path into each cell carries, when every cell asks for ``demand``."""
-        pull = demand / np.maximum(paths, 1)
-        for parent, child, row in reversed(self.layers):
-            np.add.at(pull, parent, pull[child] * copies[row])
-        return pull
-
     def _arcs_from(self, cells: np.ndarray) -> Layer:
-        vertex = self.vertex[cells]
-        degree = self.pack.degree[vertex]
-        owner = np.repeat(np.arange(len(cells)), degree)
-        arc = (self.pack.arc_start[vertex + 1] - np.cumsum(degree))[owner] + np.arange(len(owner))
+        owner, arc = self.pack.arcs_from(self.vertex[cells])
         tail = cells[owner]
         return tail, tail + self.pack.arc_step[arc], self.pack.arc_row[arc]
 
@@ -103,16 +140,16 @@ class Sweep:
         self._stamp[cells] = position
         return cells[np.flatnonzero(self._stamp[cells] == position)]
 
-    def _hop_layers(self, max_hops: int | None) -> Iterator[Layer]:
+    def _hop_layers(self) -> Iterator[Layer]:
         unseen = np.ones(self.cells, dtype=bool)
-        frontier, depth = self.origin, 0
-        while len(frontier) and depth != max_hops:
+        frontier = self.origin
+        while len(frontier):
             unseen[frontier] = False
             tail, head, row = self._arcs_from(frontier)
             onward = np.flatnonzero(unseen[head])
             child = head[onward]
             yield tail[onward], child, row[onward]
-            frontier, depth = self._distinct(child), depth + 1
+            frontier = self._distinct(child)
 
     def _cheapest_layers(self, length: np.ndarray) -> Iterator[Layer]:
         cost = np.full(self.cells, np.iinfo(np.int64).max // 2)
@@ -139,13 +176,19 @@ class Sweep:
             frontier = self._distinct(child[waiting[child] == 0])
 
 
+def bounded_runs(visits: np.ndarray) -> list[np.ndarray]:
+    """Cut the positions of some searches, given the arcs that each visits, into runs of about one sweep's worth."""
+    starts = np.flatnonzero(run_starts(np.cumsum(visits) // SWEEP_VISITS))
+    return np.split(np.arange(len(visits)), starts)[1:]
+
+
 def edge_loads(
     pack: Pack, roots: np.ndarray, copies: np.ndarray, length: np.ndarray | None = None, max_hops: int | None = None
 ) -> np.ndarray:
     """Per row, the flow on one copy of its edge when each root sends a unit to every vertex it reaches."""
     load = np.zeros(len(copies))
-    for block in pack.blocks(roots):
-        sweep = Sweep(pack, roots[block], length, max_hops)
+    for block in pack.blocks(roots, max_hops):
+        sweep = Sweep(pack, roots[block], length) if max_hops is None else NearSweep(pack, roots[block], max_hops)
         paths = sweep.count_paths(copies)
         pull = sweep.pull_back(1.0, paths, copies)
         for parent, child, row in sweep.layers:
