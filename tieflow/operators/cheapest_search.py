@@ -9,36 +9,35 @@ from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 
-# A path is valued at ``cost * HOP_SPAN + hops``, so one minimum finds the least cost and then the fewest hops.
-HOP_SPAN = 1 << 15
+_ZEROS = {"cost": "0L", "hops": "0"}
 
 
 def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
     """Relax arcs until nothing improves (Bellman-Ford): ``(root, id, total_cost, hops)``.
 
-    State has a column per root of a batch, as in ``level_search``. A value improved in the latest step exactly if its
-    hop count equals the step's number, and only vertices with such a value send.
+    State has two columns per root of a batch, as in ``level_search``. Step n finds the cheapest paths of n edges, so
+    the fewest hops are the step in which a cost last fell. Only vertices at which one has just fallen send.
     """
-    values = [f"v{lane}" for lane in range(seeds.width)]
-    offers = [f"{value} + {_length(network)} * {HOP_SPAN}L + 1 AS {value}" for value in values]
-    least = [F.expr(f"min({value}) AS {value}") for value in values]
-    improved = " OR ".join(f"{value} % {HOP_SPAN} = step" for value in values)
-
-    starts = (f"IF(lane = {lane}, 0L, NULL) AS {value}" for lane, value in enumerate(values))
-    state = senders = seeds.table.select("batch", "root AS id", "0 AS step", *starts)
+    lanes = range(seeds.width)
+    least = [F.expr(f"min(cost{lane} + {_length(network)}) AS offer{lane}") for lane in lanes]
+    falls = [f"coalesce(offer{lane} < cost{lane}, offer{lane} IS NOT NULL)" for lane in lanes]
+    costs = [f"least(cost{lane}, offer{lane}) AS cost{lane}" for lane in lanes]
+    hops = [f"IF({falls[lane]}, step, hops{lane}) AS hops{lane}" for lane in lanes]
+
+    starts = (f"IF(lane = {lane}, {zero}, NULL) AS {name}{lane}" for name, zero in _ZEROS.items() for lane in lanes)
+    state = senders = seeds.table.select("batch", "root AS id", "0 AS step", "true AS sends", *starts)
     with network.adjacency() as adjacency:
         while senders.rows:
-            sent = adjacency.join(senders).selectExpr("batch", "nbr AS id", "step", *offers)
-            merged = sent.union(state.df).groupBy("batch", "id").agg(F.expr("max(step) + 1 AS step"), *least)
-            state = checkpoint(merged, improved=f"count_if({improved})", step="max(step)")
-            if state.totals["step"] == HOP_SPAN - 1:
-                raise OverflowError(f"a cheapest path has about {HOP_SPAN} edges or more")
-            senders = state.where(improved, rows=state.totals["improved"])
-
-    reached = state.df.selectExpr("batch", "id", f"posexplode(array({', '.join(values)})) AS (lane, value)")
-    return seeds.with_root(reached.where("value IS NOT NULL")).selectExpr(
-        "root", "id", f"value DIV {HOP_SPAN} AS total_cost", f"int(value % {HOP_SPAN}) AS hops"
-    )
+            received = adjacency.join(senders).groupBy("batch", F.expr("nbr AS id"))
+            offers = received.agg(F.expr("max(step) + 1 AS step"), *least)
+            merged = offers.join(state.df.drop("step").hint(state.shuffle_strategy), ["batch", "id"], "full")
+            updated = merged.selectExpr("batch", "id", "step", f"{' OR '.join(falls)} AS sends", *costs, *hops)
+            state = checkpoint(updated, senders="count_if(sends)")
+            senders = state.where("sends", rows=state.totals["senders"])
+
+    by_lane = ", ".join(f"{lane}, cost{lane}, hops{lane}" for lane in lanes)
+    reached = state.df.selectExpr("batch", "id", f"stack({seeds.width}, {by_lane}) AS (lane, total_cost, hops)")
+    return seeds.with_root(reached.where("total_cost IS NOT NULL")).select("root", "id", "total_cost", "hops")
 
 
 def cheapest_flows(network: Network, seeds: Seeds) -> DataFrame:
