@@ -114,6 +114,18 @@ def test_only_pairs_that_one_landmark_reaches_get_an_estimate(spark):
     )
 
 
+def test_every_root_is_used_however_many_there_are(spark):
+    islands = [(1_000 + 2 * number, 1_001 + 2 * number) for number in range(300)]
+    grid = [(v, v + step) for v in range(100) for step, fits in ((1, v % 10 < 9), (10, v < 90)) if fits]
+    embedding = distance_embedding(simple_network(spark, islands + grid), [*range(100), *(src for src, _ in islands)])
+    assert embedding.where("position IS NULL").isEmpty()
+    across = [(a, b) for a in range(0, 100, 7) for b in range(0, 100, 3)]
+    estimated = estimate_distances(edge_table(spark, islands + across), embedding)
+    found = {(src, dst): hops for src, dst, hops in rows_of(estimated)}
+    assert [found[pair] for pair in islands] == pytest.approx([1] * 300, abs=0.1)
+    assert np.mean([abs(found[a, b] - abs(a // 10 - b // 10) - abs(a % 10 - b % 10)) for a, b in across]) < 0.75
+
+
 def test_requested_distances_are_estimated_closely(spark, data_dir):
     graph = Graph(rows_of(read_table(spark, data_dir, "friendships"), "src", "dst"))
     found = rows_of(predictions.estimated_request_distances(spark, data_dir), "src", "dst", "estimate")

@@ -4,46 +4,36 @@ A vertex gets a position and a height, and the estimate is the distance between
 et al., 2004). The height stands for the hops up to the core that most paths of a social graph pass through.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
 from tieflow.operators.paths import hop_distances
-from tieflow.operators.roots import Roots, select_roots
-from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
-from tieflow.plans.joins import attach_ends
-from tieflow.tasks.placement import place_landmarks, place_vertices
+from tieflow.operators.per_component import map_whole_groups
+from tieflow.operators.roots import Roots
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
+from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.ordering import top_per_group
+from tieflow.tasks.placement import place_frames, place_points
 
+# So many roots of a component are placed together, to fix its axes. Its other roots are placed among those.
+_FRAME_ROOTS = 64
 
-def distance_embedding(network: Network, roots: Roots, dimensions: int = 3, max_landmarks: int = 256) -> DataFrame:
-    """Fit a vector to each vertex's distances from the roots: ``(id, anchor, height, position, fit_error)``.
 
-    The best-connected ``max_landmarks`` roots are placed among themselves first. That small model then goes to the
-    tasks, which place all vertices independently. ``anchor`` is the smallest landmark that reaches the vertex, and
-    vectors are comparable only under one anchor. Everything but ``id`` is null where no landmark reaches.
+def distance_embedding(network: Network, roots: Roots, dimensions: int = 3) -> DataFrame:
+    """Fit a vector to each vertex's distances from all the roots: ``(id, anchor, height, position, fit_error)``.
+
+    The roots are placed first, and then every vertex on its own. ``anchor`` is the smallest root that reaches the
+    vertex, and vectors are comparable only under one anchor. Everything but ``id`` is null where no root reaches.
     """
-    chosen = select_roots(network.degrees.df, roots).join(network.degrees.select("id AS root", "degree").df, "root")
-    landmarks = sorted(row.root for row in chosen.orderBy(F.desc("degree"), "root").take(max_landmarks))
-    hops_in_order = F.transform(
-        F.lit(landmarks).cast("array<bigint>"), lambda root: F.coalesce(F.col("by_root")[root], F.lit(-1))
-    )
-    reached = checkpoint(
-        hop_distances(network, F.col("id").isin(landmarks))
-        .groupBy("id")
-        .agg(F.expr("min(root) AS anchor"), F.expr("map_from_entries(collect_list(struct(root, dist))) AS by_root"))
-        .select("id", "anchor", hops_in_order.alias("hops"))
-    ).df
-
-    among_landmarks = sorted(reached.where(F.col("id").isin(landmarks)).select("id", "hops").collect())
-    hops = np.array([row.hops for row in among_landmarks], dtype=float).reshape(len(landmarks), len(landmarks))
-    vectors = reached.repartition(shuffle_partitions(network.spark), "id").mapInArrow(
-        partial(place_vertices, landmarks=place_landmarks(hops, dimensions)),
-        "id BIGINT, anchor BIGINT, height DOUBLE, position ARRAY<DOUBLE>, fit_error DOUBLE",
-    )
-    return network.degrees.df.select("id").join(vectors, "id", "left")
+    coordinates = ["height", *(f"x{axis}" for axis in range(dimensions))]
+    distances = checkpoint(hop_distances(network, roots).selectExpr("id AS src", "root AS dst", "dist")).df
+    placed = _place_among(distances, _place_roots(distances, coordinates), coordinates)
+    vectors = placed.select("id", "anchor", "height", F.array(*coordinates[1:]).alias("position"), "fit_error")
+    return network.vertices.join(vectors, "id", "left")
 
 
 def estimate_distances(pairs: DataFrame, embedding: DataFrame) -> DataFrame:
@@ -52,3 +42,28 @@ def estimate_distances(pairs: DataFrame, embedding: DataFrame) -> DataFrame:
     apart = f"IF(src = dst, 0D, greatest({gap} + src_height + dst_height, 1D))"
     placed = attach_ends(pairs, checkpoint(embedding.drop("fit_error")), "left")
     return placed.selectExpr(*pairs.columns, f"IF(src_anchor = dst_anchor, {apart}, NULL) AS estimate")
+
+
+def _place_roots(distances: DataFrame, coordinates: Sequence[str]) -> Checkpoint:
+    """Give every root its coordinates, as ``(id, *coordinates)``."""
+    roots = checkpoint(distances.where("dist = 0").select("src"))
+    between_roots = checkpoint(distances.join(roots.hinted(), "src")).df
+    anchored = between_roots.groupBy(F.expr("src AS id")).agg(F.expr("min(dst) AS anchor"))
+    frames = checkpoint(top_per_group(anchored, ["anchor"], [F.xxhash64("id")], _FRAME_ROOTS).drop("rank_no"))
+    in_frames = attach_ends(between_roots, frames, also_on=["anchor"])
+    framed = checkpoint(_in_tasks(in_frames, "anchor", place_frames, "id BIGINT", coordinates))
+    if framed.rows == roots.rows:
+        return framed
+    others = between_roots.join(frames.select("id AS src").hinted(), "src", "left_anti")
+    return checkpoint(framed.df.unionByName(_place_among(others, framed, coordinates).select("id", *coordinates)))
+
+
+def _place_among(distances: DataFrame, landmarks: Checkpoint, coordinates: Sequence[str]) -> DataFrame:
+    rows = attach(distances, landmarks.select("id AS dst", *coordinates), ["dst"])
+    return _in_tasks(rows, "src", place_points, "id BIGINT, anchor BIGINT, fit_error DOUBLE", coordinates)
+
+
+def _in_tasks(rows: DataFrame, key: str, place: Callable, fields: str, coordinates: Sequence[str]) -> DataFrame:
+    schema = ", ".join([fields, *(f"{name} DOUBLE" for name in coordinates)])
+    tasks = shuffle_partitions(rows.sparkSession)
+    return map_whole_groups(rows, [key], tasks, partial(place, coordinates=coordinates), schema)

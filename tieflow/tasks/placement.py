@@ -1,51 +1,59 @@
 """Least-squares placement of points by their hop distances to landmarks.
 
-A point is a row of a height followed by a position. In a table of hops, -1 stands for an unreachable landmark.
+A point is a height followed by a position. A row says that ``src`` is ``dist`` hops from the landmark ``dst``, and the
+rows of a point lie together, in the order of its landmarks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-_LANDMARK_STEPS = 500
-_VERTEX_STEPS = 30
-
-
-def place_landmarks(hops: np.ndarray, dimensions: int) -> np.ndarray:
-    """Place the landmarks by their distances to each other."""
-    points = np.random.default_rng(0).uniform(0, 0.1, (len(hops), 1 + dimensions))
-    for _ in range(_LANDMARK_STEPS):
-        points, _ = _descend(points, points, hops, rate=0.25)
-    return points
-
-
-def place_vertices(batches: Iterable[pa.RecordBatch], landmarks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Turn ``(id, anchor, hops)`` rows into ``(id, anchor, height, position, fit_error)`` rows."""
-    for batch in batches:
-        hops = batch["hops"].flatten().to_numpy().reshape(len(batch), len(landmarks))
-        points = (hops >= 0) @ landmarks / (hops >= 0).sum(axis=1, keepdims=True)
-        for _ in range(_VERTEX_STEPS):
-            points, error = _descend(points, landmarks, hops, rate=0.5)
-        positions = pa.FixedSizeListArray.from_arrays(points[:, 1:].ravel(), points.shape[1] - 1)
-        yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "anchor": batch["anchor"],
-                "height": points[:, 0],
-                "position": positions.cast(pa.list_(pa.float64())),
-                "fit_error": error,
-            }
-        )
-
-
-def _descend(points: np.ndarray, landmarks: np.ndarray, hops: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+from tieflow.tasks.arrays import Columns, run_starts
+
+_FRAME_STEPS = 500
+_POINT_STEPS = 30
+
+
+def place_frames(rows: Columns, coordinates: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Place the landmarks of every group by their distances to each other: ``(id, *coordinates)``."""
+    starts, owner = _points_of(rows)
+    first = np.searchsorted(rows["group"][starts], rows["group"][starts])
+    landmark = first[owner] + np.arange(len(owner)) - starts[owner]
+    place_in_group = np.arange(len(starts)) - first
+    points = np.random.default_rng(0).uniform(0, 0.1, (place_in_group.max() + 1, len(coordinates)))[place_in_group]
+    for _ in range(_FRAME_STEPS):
+        points, _ = _descend(points, starts, owner, points[landmark], rows["dist"], rate=0.25)
+    yield pa.record_batch({"id": rows["src"][starts], **dict(zip(coordinates, points.T, strict=True))})
+
+
+def place_points(rows: Columns, coordinates: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Place every ``src`` by the landmarks' coordinates in its rows: ``(id, anchor, fit_error, *coordinates)``."""
+    starts, owner = _points_of(rows)
+    landmarks = np.column_stack([rows[name] for name in coordinates])
+    points = np.add.reduceat(landmarks, starts) / np.bincount(owner)[:, None]
+    for _ in range(_POINT_STEPS):
+        points, error = _descend(points, starts, owner, landmarks, rows["dist"], rate=0.5)
+    placed = {"id": rows["src"][starts], "anchor": rows["dst"][starts], "fit_error": error}
+    yield pa.record_batch(placed | dict(zip(coordinates, points.T, strict=True)))
+
+
+def _points_of(rows: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Find the first row of every point, and the point of every row."""
+    is_first = run_starts(rows["src"])
+    return np.flatnonzero(is_first), np.cumsum(is_first) - 1
+
+
+def _descend(
+    points: np.ndarray, starts: np.ndarray, owner: np.ndarray, landmarks: np.ndarray, hops: np.ndarray, rate: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Take one gradient step; also return each point's root-mean-square error before it."""
-    offset = points[:, None, 1:] - landmarks[None, :, 1:]
-    gap = np.sqrt(np.einsum("pld,pld->pl", offset, offset) + 1e-9)
-    residual = np.where(hops > 0, gap + points[:, :1] + landmarks[:, 0] - hops, 0)
-    known = np.maximum((hops > 0).sum(axis=1), 1)
-    gradient = np.column_stack([residual.sum(axis=1), np.einsum("pl,pld->pd", residual / gap, offset)])
+    own = points.take(owner, axis=0)
+    offset = own[:, 1:] - landmarks[:, 1:]
+    gap = np.sqrt(np.einsum("rd,rd->r", offset, offset) + 1e-9)
+    residual = (gap + own[:, 0] + landmarks[:, 0] - hops) * (hops > 0)
+    known = np.maximum(np.bincount(owner, hops > 0), 1)
+    gradient = np.add.reduceat(np.column_stack([residual, (residual / gap)[:, None] * offset]), starts)
     moved = points - rate * gradient / known[:, None]
     moved[:, 0] = np.maximum(moved[:, 0], 0)
-    return moved, np.sqrt((residual**2).sum(axis=1) / known)
+    return moved, np.sqrt(np.add.reduceat(residual**2, starts) / known)
