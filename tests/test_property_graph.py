@@ -1,5 +1,7 @@
 """Attributes and messages."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.graphs import ODD_ROWS, edge_table, table
 from tieflow.operators import messages
 from tieflow.operators.edges import canonical_edges
 from tieflow.operators.property_graph import PropertyGraph, build_graph
+from tieflow.plans import joins, limits
 
 
 @pytest.fixture
@@ -54,13 +57,27 @@ def test_edges_are_active_at_either_end_by_default(spark, graph):
     assert_same_rows(messages.active_edges(graph.edges, active), [("either", 1, 2), ("either", 1, 2), ("either", 3, 3)])
 
 
-def test_propagation_runs_until_nothing_is_sent_by_default(spark, any_scale):
-    result = messages.propagate(
-        build_graph(edge_table(spark, ODD_ROWS)),
+def spread_smallest(spark, rows, **options):
+    return messages.propagate(
+        build_graph(edge_table(spark, rows)),
         initial_message=F.col("id"),
         to_src=F.expr("IF(dst_label < src_label, dst_label, NULL)"),
         to_dst=F.expr("IF(src_label < dst_label, src_label, NULL)"),
         merge=F.min("message"),
         update={"label": F.col("message"), "last_round": F.col("round_no")},
-    )
-    assert_same_rows(result.vertices, brute_force.spread_smallest(ODD_ROWS, "either", max_rounds=99))
+        **options,
+    ).vertices
+
+
+def test_propagation_runs_until_nothing_is_sent_by_default(spark, any_scale):
+    assert_same_rows(spread_smallest(spark, ODD_ROWS), brute_force.spread_smallest(ODD_ROWS, "either", max_rounds=99))
+
+
+@pytest.mark.parametrize("direction", messages.DIRECTIONS)
+def test_propagation_without_broadcasts_looks_for_hot_keys_once_per_end(spark, set_limits, monkeypatch, direction):
+    set_limits({limits.BROADCAST_BYTES: 0, limits.HOT_KEY_ROWS: 3})
+    sampling = Mock(wraps=joins._salts_per_key)
+    monkeypatch.setattr(joins, "_salts_per_key", sampling)
+    found = spread_smallest(spark, ODD_ROWS, direction=direction, max_rounds=3)
+    assert_same_rows(found, brute_force.spread_smallest(ODD_ROWS, direction, max_rounds=3))
+    assert sampling.call_count == 2

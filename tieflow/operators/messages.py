@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.property_graph import PropertyGraph
-from tieflow.plans.checkpoints import checkpoint
-from tieflow.plans.joins import attach_ends
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.joins import RepeatedJoin, attach_ends
 
 # When an edge is active, by direction.
 DIRECTIONS = {
@@ -69,21 +69,64 @@ def propagate(
     merged ``message`` and ``round_no``. Every vertex is first updated with ``initial_message`` as round 0. From then
     on an edge sends only if the previous round delivered to the ends that ``direction`` names.
     """
-    is_active = _activity(direction)
+    _activity(direction)
     first = graph.vertices.withColumns({"message": initial_message, "round_no": F.lit(0), "is_active": F.lit(True)})
     state = checkpoint(first.withColumns(dict(update)).drop("message"), active="count(1)")
     if_received = {name: F.when(F.col("is_active"), value).otherwise(F.col(name)) for name, value in update.items()}
     rounds_done = 0
-    while state.totals["active"] and rounds_done != max_rounds:
-        sent = _send(attach_ends(graph.edges, state).where(is_active), to_src, to_dst)
-        merged = sent.groupBy("id").agg(merge.alias("message"), F.lit(True).alias("is_active"))
-        vertices = state.df.drop("is_active").withColumn("round_no", F.col("round_no") + 1)
-        updated = vertices.join(merged, "id", "left").withColumns(if_received).drop("message")
-        state = checkpoint(updated, active="count_if(is_active)")
-        rounds_done += 1
+    with RepeatedJoin(graph.edges, ["src"]) as by_src, RepeatedJoin(graph.edges, ["dst"]) as by_dst:
+        while state.totals["active"] and rounds_done != max_rounds:
+            if state.is_small:
+                triplets = attach_ends(graph.edges, state).where(DIRECTIONS[direction])
+            else:
+                triplets = _triplets_of_active(by_src, by_dst, state, direction)
+            received = _send(triplets, to_src, to_dst).groupBy("id")
+            merged = received.agg(merge.alias("message"), F.lit(True).alias("is_active"))
+            vertices = state.df.drop("is_active").withColumn("round_no", F.col("round_no") + 1)
+            updated = vertices.join(merged, "id", "left").withColumns(if_received).drop("message")
+            state = checkpoint(updated, active="count_if(is_active)")
+            rounds_done += 1
     return PropertyGraph(state.df.drop("round_no", "is_active"), graph.edges)
 
 
+def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0) -> DataFrame:
+    """Pass each ``label`` from ``id`` to ``nbr``, plus ``rise``, while it is the lowest that its receiver has seen.
+
+    ``keys`` are ``id`` and any columns that tell separate graphs apart. Vertices that no label reaches have no row.
+    """
+    state = senders = checkpoint(labels)
+    with RepeatedJoin(arcs, keys, cache=True) as adjacency:
+        while senders.rows:
+            sent = adjacency.join(senders).withColumn("id", F.col("nbr"))
+            offers = sent.selectExpr(*keys, f"label + {rise} AS label", "NULL AS held")
+            merged = offers.union(state.df.select(*keys, "label", "label")).groupBy(*keys)
+            fell = F.expr("NOT min(label) <=> min(held) AS fell")
+            state = checkpoint(merged.agg(F.expr("min(label) AS label"), fell), senders="count_if(fell)")
+            senders = state.where("fell", rows=state.totals["senders"])
+    return state.df.select(*keys, "label")
+
+
+def _triplets_of_active(by_src: RepeatedJoin, by_dst: RepeatedJoin, state: Checkpoint, direction: str) -> DataFrame:
+    """Let the active vertices pick their edges where those lie. Only these edges are shuffled to their other ends."""
+
+    def at(end: str, only_active: bool) -> Checkpoint:
+        vertices = state.where("is_active", rows=state.totals["active"]) if only_active else state
+        attributes = (f"`{name}` AS `{end}_{name}`" for name in state.df.columns if name != "id")
+        return vertices.select(f"id AS {end}", *attributes)
+
+    def leaving() -> DataFrame:
+        return by_dst.join_part(by_src.join(at("src", True)), at("dst", direction == "both"))
+
+    def entering() -> DataFrame:
+        return by_src.join_part(by_dst.join(at("dst", True)), at("src", False))
+
+    if direction == "in":
+        return entering()
+    if direction == "either" and state.totals["active"] < state.rows:
+        return leaving().unionByName(entering().where("src_is_active IS NOT TRUE"))
+    return leaving()
+
+
 def _activity(direction: str) -> str:
     if direction not in DIRECTIONS:
         raise ValueError(f"direction must be one of {list(DIRECTIONS)}, not {direction!r}")
