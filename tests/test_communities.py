@@ -1,11 +1,15 @@
 """Divisive and overlapping communities."""
 
 from collections import defaultdict
+from itertools import product
+
+import pytest
 
 from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import ODD_ROWS, clique, random_graph, simple_network
+from tieflow.operators import division
 from tieflow.operators.division import divisive_communities
 from tieflow.operators.overlapping import overlapping_communities
 from tieflow.plans import limits
@@ -25,6 +29,32 @@ def test_division_of_pieces_too_large_for_a_task(spark, set_limits):
     assert_same_rows(communities, brute_force.divisive_communities(Graph(rows)))
 
 
+def test_division_goes_on_where_a_task_ran_out_of_work(spark, set_limits, monkeypatch):
+    set_limits({limits.TASK_WORK: 500})
+    monkeypatch.setattr(division, "_SCORINGS_PER_TASK", 2)
+    rows = [(100 * seed + a, 100 * seed + b) for seed in range(1, 60) for a, b in random_graph(seed, 14, 8 + seed % 25)]
+    network = simple_network(spark, rows)
+    assert len(division._generations(network)) >= 3
+    assert_same_rows(divisive_communities(network), brute_force.divisive_communities(Graph(rows)))
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [*clique(*range(8)), *clique(0, *range(11, 18)), (1, 11)],
+        [*clique(*range(8)), *clique(0, *range(11, 18)), (5, 14)],
+        [*product((0, 1, 2), (3, 4, 5)), *product((0, 11, 12), (13, 14, 15))],
+    ],
+    ids=["cliques_linked_at_their_smallest", "cliques_linked_elsewhere", "bipartite_blocks"],
+)
+def test_the_vertex_that_carries_the_traffic_between_two_blocks_is_split(spark, rows):
+    found = defaultdict(set)
+    for vertex, community in rows_of(overlapping_communities(simple_network(spark, rows)), "id", "community"):
+        found[community].add(vertex)
+    ids = Graph(rows).ids
+    assert sorted(found.values(), key=max) == [{v for v in ids if v < 10}, {0, *(v for v in ids if v > 10)}]
+
+
 def test_a_member_of_two_circles_is_split_and_a_bridge_is_removed(spark):
     circles = [{1, 2, 3, 4, 5}, {5, 6, 7, 8, 9}, {10, 11, 12, 13, 14}]
     rows = [*(edge for circle in circles for edge in clique(*circle)), (9, 10), (10, 9), (20, 20), (None, 1)]

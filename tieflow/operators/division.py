@@ -1,8 +1,9 @@
 """Communities from removing the busiest edges (Newman and Girvan, 2004).
 
-Pieces that have come apart no longer affect each other's scores, so each is divided on its own: inside a task if it
-fits one, and otherwise by one distributed scoring per removal until its parts do. The order in which a component would
-have lost its edges one at a time is then rebuilt by a sort, and a running total of modularity picks the best partition.
+Pieces that have come apart no longer affect each other's scores, so each is divided on its own, in generations. A
+piece that fits a task is divided there for a bounded amount of work, and any other loses one edge to a scoring whose
+roots are spread over tasks. What is left is checkpointed and dealt out anew. The order in which a component would have
+lost its edges one at a time is then rebuilt by a sort, and a running total of modularity picks the best partition.
 
 The sort key of a removal is its *history*. Give each removal a place, smaller for a higher score. A removal has to wait
 for those that led to its piece, so its history lists the places, among those and its own, that nothing later exceeds.
@@ -11,25 +12,38 @@ for those that led to its piece, so its history lists the places, among those an
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieflow.functions.scores import TIE_TOLERANCE, score_cell
+from tieflow.functions.scores import TIE_TOLERANCE
 from tieflow.operators.bottlenecks import busiest_edges
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, work_per_task
+from tieflow.operators.ties import with_tie_level
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import COMPONENT_EDGES, TASK_WORK
 from tieflow.plans.ordering import top_per_group, with_running_total
 from tieflow.tasks.division import removal_sequence
 
-_EDGE_COLUMNS = ("piece", "src", "dst", "src_degree", "dst_degree", "alive")
-_REMOVAL_COLUMNS = ("component", "component_edges", "history", "step", "src", "dst", "gain")
+# The original edges inside a piece, which came of the ``parent`` piece in the generation before.
+_EDGE_FIELDS = dict.fromkeys(
+    ("piece", "parent", "vertices", "component", "component_edges", "src", "dst", "src_degree", "dst_degree"), "BIGINT"
+) | {"alive": "BOOLEAN"}
 
-# About how many full scorings the division of a piece costs; it only serves to size tasks.
-_SCORINGS_PER_PIECE = 20
+# What became of an edge. A ``step`` above 0 removed it, and if it ``is_left``, it lies inside a ``part`` to be divided.
+_OUTCOME_FIELDS = _EDGE_FIELDS | {
+    "step": "BIGINT",
+    "score": "DOUBLE",
+    "gain": "BIGINT",
+    "is_left": "BOOLEAN",
+    "part": "BIGINT",
+    "part_vertices": "BIGINT",
+}
+
+# A task divides a piece for at most this many of the largest scorings that fit it.
+_SCORINGS_PER_TASK = 20
 
 
 def divisive_communities(network: Network) -> DataFrame:
@@ -39,7 +53,7 @@ def divisive_communities(network: Network) -> DataFrame:
     highest modularity is kept, and a community is named by its smallest id.
     """
     network.require_plain()
-    gains = checkpoint(_removals(network))
+    gains = checkpoint(_with_histories(_generations(network)))
     removals = checkpoint(with_running_total(gains, ["component"], ["history", "step"], F.col("gain"), "quality"))
     best = checkpoint(
         removals.df.where("quality > 0")
@@ -58,70 +72,51 @@ def divisive_communities(network: Network) -> DataFrame:
     )
 
 
-def _removals(network: Network) -> DataFrame:
-    """List the removals with their sort keys and their gains, which are in units of ``1 / (4 * edges^2)``."""
-    placed = attach_ends(network.with_link_component(network.links), network.degrees)
-    edges = placed.selectExpr("*", "component AS piece", "true AS alive").select(*_EDGE_COLUMNS)
-    pieces = _measured(
-        placed.groupBy("component")
-        .agg(F.expr("count(1) AS edges"), F.expr("max(component_size) AS vertices"))
-        .selectExpr("*", "component AS piece", "edges AS component_edges")
-        .withColumn("history", F.array().cast("array<struct<level: bigint, src: bigint, dst: bigint>>"))
+def _generations(network: Network) -> list[DataFrame]:
+    """List each generation's removals with their gains, which are in units of ``1 / (4 * edges^2)``."""
+    placed = checkpoint(attach_ends(network.with_link_component(network.links), network.degrees)).df
+    sizes = checkpoint(placed.groupBy("component").agg(F.expr("count(1) AS component_edges")))
+    edges = attach(placed, sizes, ["component"]).selectExpr(
+        "*", "component AS piece", "component AS parent", "component_size AS vertices", "true AS alive"
     )
-    removals, small_pieces, small_edges = [], [], []
+    generations = []
     while True:
-        small = pieces.where("fits")
-        small_pieces.append(small)
-        small_edges.append(attach(edges, small.select("piece", "component_edges"), ["piece"]))
-        if not pieces.totals["too_large"]:
-            return union_all([*removals, _divide_in_tasks(union_all(small_edges), small_pieces)])
-        large_edges = attach(edges, small.select("piece"), ["piece"], "left_anti")
-        removal, edges, pieces = _remove_one_edge_each(network, large_edges, pieces)
-        removals.append(removal)
-
-
-def _measured(pieces: DataFrame) -> Checkpoint:
-    spark = pieces.sparkSession
-    fits = f"edges <= {COMPONENT_EDGES.of(spark)} AND double(edges) * vertices <= {TASK_WORK.of(spark)} AS fits"
-    return checkpoint(
-        pieces.selectExpr("piece", "component", "component_edges", "history", fits, "double(edges) * vertices AS work"),
+        outcomes = _divide(network, edges.select(*_EDGE_FIELDS))
+        generations.append(outcomes.df.where("step > 0"))
+        if not outcomes.totals["left"]:
+            return generations
+        renamed = {"parent": F.col("piece"), "piece": F.col("part"), "vertices": F.col("part_vertices")}
+        edges = outcomes.compacted().where("is_left").withColumns(renamed)
+
+
+def _divide(network: Network, edges: DataFrame) -> Checkpoint:
+    """Take every piece one generation further."""
+    spark = network.spark
+    fits = f"count <= {COMPONENT_EDGES.of(spark)} AND double(count) * vertices <= {TASK_WORK.of(spark)} AS fits"
+    pieces = checkpoint(
+        edges.groupBy("piece", "vertices").count().selectExpr("piece", fits, "double(count) * vertices AS work"),
         too_large="count_if(NOT fits)",
-        work="coalesce(sum(IF(fits, work, 0)), 0)",
+        work=f"{_SCORINGS_PER_TASK} * coalesce(sum(IF(fits, work, 0)), 0)",
     )
-
-
-def _divide_in_tasks(edges: DataFrame, pieces: list[Checkpoint]) -> DataFrame:
-    work = _SCORINGS_PER_PIECE * sum(batch.totals["work"] for batch in pieces)
-    removals = map_whole_groups(
-        edges,
+    sized = attach(edges, pieces, ["piece"])
+    outcomes = map_whole_groups(
+        sized.where("fits").select(*_EDGE_FIELDS),
         keys=["piece"],
-        tasks=math.ceil(work / work_per_task(edges.sparkSession, work)),
-        in_task=partial(removal_sequence, tolerance=TIE_TOLERANCE),
-        schema="piece BIGINT, src BIGINT, dst BIGINT, step BIGINT, score DOUBLE, gain BIGINT",
-    )
-    # Within a piece, ``step`` already gives the order, so only the latest place so far has to enter the history.
-    latest_place = F.max(_place("score")).over(Window.partitionBy("piece").orderBy("step"))
-    return (
-        removals.withColumn("place", latest_place)
-        .join(union_all(batch.df for batch in pieces), "piece")
-        .withColumn("history", _extended_history())
-        .select(*_REMOVAL_COLUMNS)
+        tasks=math.ceil(pieces.totals["work"] / work_per_task(spark, pieces.totals["work"])),
+        in_task=partial(removal_sequence, tolerance=TIE_TOLERANCE, work_limit=_SCORINGS_PER_TASK * TASK_WORK.of(spark)),
+        schema=", ".join(f"{name} {kind}" for name, kind in _OUTCOME_FIELDS.items()),
     )
+    if pieces.totals["too_large"]:
+        outcomes = outcomes.unionByName(_remove_one_edge_each(network, sized.where("NOT fits")))
+    return checkpoint(outcomes, left="count_if(is_left)")
 
 
-def _remove_one_edge_each(
-    network: Network, edges: DataFrame, pieces: Checkpoint
-) -> tuple[DataFrame, DataFrame, Checkpoint]:
-    """Take the busiest edge from every piece in ``edges``. Return those removals and the edges and pieces left."""
+def _remove_one_edge_each(network: Network, edges: DataFrame) -> DataFrame:
+    """Take the busiest edge from every piece in ``edges``."""
     before = Network.simple(edges.where("alive"))
-    busiest = top_per_group(busiest_edges(before).withColumnRenamed("component", "piece"), ["piece"], ["src", "dst"], 1)
-    taken = checkpoint(
-        busiest.withColumn("place", _place("betweenness"))
-        .join(pieces.hinted(), "piece")
-        .select("piece", "src", "dst", "component", "component_edges", _extended_history().alias("history"))
-    )
-    marked = edges.join(taken.select("src", "dst", "true AS taken").hinted(), ["src", "dst"], "left")
-    marked = marked.withColumn("alive", F.expr("alive AND taken IS NULL"))
+    busiest = top_per_group(busiest_edges(before), ["component"], ["src", "dst"], 1)
+    taken = checkpoint(busiest.selectExpr("src", "dst", "betweenness AS score"))
+    marked = edges.join(taken.hinted(), ["src", "dst"], "left").withColumn("alive", F.expr("alive AND score IS NULL"))
     loose_ends = taken.df.selectExpr("explode(array(src, dst)) AS id").select("id", "id")
     after = connected_components(checkpoint(marked.where("alive").select("src", "dst").union(loose_ends)))
     parts = after.select("id", "component AS part", "component_size AS vertices")
@@ -135,21 +130,30 @@ def _remove_one_edge_each(
         .agg(F.expr("IF(count(1) = 2, min(degree) * max(degree), 0L) AS degree_product"))
     )
     cuts = placed.groupBy("piece").agg(F.expr("count_if(src_part <> dst_part) AS cut_edges"))
-    gain = "2 * degree_product - 4 * component_edges * cut_edges AS gain"
-    removals = taken.df.join(sides, "piece").join(cuts, "piece").selectExpr("*", "0L AS step", gain)
-
-    inside = placed.where("src_part = dst_part")
-    sizes = inside.groupBy("piece", "src_part", F.expr("src_vertices AS vertices")).agg(F.expr("count(1) AS edges"))
-    return (
-        checkpoint(removals.select(*_REMOVAL_COLUMNS)).df,
-        inside.withColumn("piece", F.col("src_part")).select(*_EDGE_COLUMNS),
-        _measured(sizes.join(taken.hinted(), "piece").withColumn("piece", F.col("src_part"))),
+    return attach(placed, checkpoint(sides.join(cuts, "piece")), ["piece"]).selectExpr(
+        *_EDGE_FIELDS,
+        "IF(score IS NULL, 0L, 1L) AS step",
+        "score",
+        "2 * degree_product - 4 * component_edges * cut_edges AS gain",
+        "src_part = dst_part AS is_left",
+        "src_part AS part",
+        "src_vertices AS part_vertices",
     )
 
 
-def _place(score: str) -> Column:
-    return F.struct((-score_cell(F.col(score))).alias("level"), "src", "dst")
-
-
-def _extended_history() -> Column:
-    return F.expr("concat(filter(history, earlier -> earlier > place), array(place))")
+def _with_histories(generations: list[DataFrame]) -> DataFrame:
+    """Give every removal its sort key. Scores that tie get one place, whichever pieces they come from."""
+    kept = ("piece", "parent", "component", "component_edges", "step", "src", "dst", "score", "gain")
+    numbered = (removals.selectExpr(*kept, f"{number} AS generation") for number, removals in enumerate(generations))
+    # Within a piece, ``step`` already gives the order, so only the latest place so far has to enter the history.
+    so_far = Window.partitionBy("generation", "piece").orderBy("step")
+    latest_place = F.expr("max(struct(-tie_level AS level, src, dst))").over(so_far)
+    placed = with_tie_level(checkpoint(union_all(numbered)), "score").withColumn("place", latest_place)
+
+    ordered = [placed.where("generation = 0").withColumn("history", F.array("place"))]
+    extended = F.expr("concat(filter(history, earlier -> earlier > place), array(place))")
+    for number in range(1, len(generations)):
+        inherited = ordered[-1].groupBy(F.expr("piece AS parent")).agg(F.expr("max_by(history, step) AS history"))
+        removals = placed.where(f"generation = {number}").join(inherited, "parent")
+        ordered.append(checkpoint(removals.withColumn("history", extended)).compacted())
+    return union_all(ordered).select("component", "component_edges", "history", "step", "src", "dst", "gain")

@@ -1,23 +1,29 @@
-"""Communities that may share members (after Gregory, 2007, with the ego splitting of Epasto et al., 2017)."""
+"""Communities that may share members (after Gregory, 2008, with the ego splitting of Epasto et al., 2017)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.division import divisive_communities
-from tieflow.operators.many_graphs import components_per_graph
+from tieflow.operators.edges import both_ways
 from tieflow.operators.network import Network
-from tieflow.operators.triangles import corners
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 from tieflow.plans.ordering import with_rank
+from tieflow.plans.pairs import pairs_within
+
+# Shares of traffic are counted in whole units, so that equal sums tie exactly.
+_TRAFFIC_UNITS = 720_720
+
+_CIRCLE_ROUNDS = 4
 
 
 def overlapping_communities(network: Network) -> DataFrame:
     """List each vertex once per community it belongs to: ``(id, component, community, share, memberships)``.
 
-    A vertex whose neighbours form several unconnected circles is drawn as one persona per circle, held together by
-    stand-in edges that carry the paths crossing between its circles. Divisive clustering then treats these like any
-    other edge, so a vertex is split exactly when more paths cross it than use any tie.
+    A vertex's neighbours are grouped into circles, such that it carries little of the shortest-path traffic inside a
+    circle and much of that between circles. It is then drawn as one persona per circle, held together by stand-in edges
+    that carry all the paths crossing from one to another. Divisive clustering treats these like any other edge: it cuts
+    one when that has the highest betweenness, and the cut stands if it is part of the partition of best modularity.
 
     ``share`` is the part of the vertex's ties that its personas in the community hold, and ``memberships`` counts its
     communities. Community numbers mean nothing, but are the same on every run.
@@ -58,10 +64,36 @@ def _tie_ends(network: Network) -> Checkpoint:
 
     The main persona keeps the largest circle and the ties in none. A side circle is named by its smallest id.
     """
-    members = checkpoint(components_per_graph(corners(network), ["ego"])).df
-    circles = checkpoint(members.groupBy("ego", "part", "part_size").agg(F.expr("min(id) AS circle")))
-    largest = circles.df.groupBy("ego").agg(F.expr("min(struct(-part_size AS rank, circle, part)).part AS part"))
-    sides = checkpoint(circles.df.join(largest, "part", "left_anti").select("part", "circle"))
-    side_ends = attach(members, sides, ["part"]).selectExpr("ego AS id", "id AS nbr", "circle")
+    members = _circles(network).df
+    circles = members.groupBy("ego", "label").agg(F.expr("min(id) AS circle"), F.expr("count(1) AS size"))
+    circles = checkpoint(circles.where("size > 1")).df
+    largest = circles.groupBy("ego").agg(F.expr("min(struct(-size AS rank, circle)).circle AS circle"))
+    sides = checkpoint(circles.join(largest, ["ego", "circle"], "left_anti"))
+    side_ends = attach(members, sides, ["ego", "label"]).selectExpr("ego AS id", "id AS nbr", "circle")
     ends = network.arcs.join(side_ends, ["id", "nbr"], "left")
     return checkpoint(ends.selectExpr("id", "nbr", "circle IS NOT NULL AS is_side", "coalesce(circle, 0L) AS circle"))
+
+
+def _circles(network: Network) -> Checkpoint:
+    """Label the neighbours of every vertex, as ``(ego, id, label)``.
+
+    In each round a neighbour joins the label towards which most of its traffic bypasses the ego, counting itself as one
+    more of its closest partners. Neighbours whose traffic to all others passes through the ego get no label.
+    """
+    bypasses = checkpoint(both_ways(_bypassing_traffic(network))).df
+    own = checkpoint(bypasses.groupBy("ego", "id").agg(F.expr("max(units) AS units")))
+    partners = bypasses.unionByName(own.df.withColumn("nbr", F.col("id")))
+    labels = own.select("ego", "id", "id AS label")
+    for _ in range(_CIRCLE_ROUNDS):
+        offered = attach(partners, labels.select("ego", "id AS nbr", "label"), ["ego", "nbr"])
+        totals = offered.groupBy("ego", "id", "label").agg(F.expr("-sum(units) AS rank"))
+        labels = checkpoint(totals.groupBy("ego", "id").agg(F.expr("min(struct(rank, label)).label AS label")))
+    return labels
+
+
+def _bypassing_traffic(network: Network) -> DataFrame:
+    """Find the share of shortest paths between two neighbours that avoids the ego: ``(src, dst, ego, units)``."""
+    wedges = checkpoint(pairs_within(network.arcs.selectExpr("id AS ego", "nbr"), ["ego"], "nbr")).df
+    routes = wedges.groupBy("src", "dst").count().join(network.links, ["src", "dst"], "left")
+    units = f"{_TRAFFIC_UNITS} - IF(copies IS NULL, {_TRAFFIC_UNITS} DIV count, 0) AS units"
+    return attach(wedges, checkpoint(routes.selectExpr("src", "dst", units).where("units > 0")), ["src", "dst"])

@@ -9,13 +9,16 @@ from tieflow.tasks.arrays import Columns, run_starts, smallest_connected
 from tieflow.tasks.sweep import Pack, edge_loads
 
 
-def removal_sequence(rows: Columns, tolerance: float) -> Iterator[pa.RecordBatch]:
+def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iterator[pa.RecordBatch]:
     """Remove the busiest edge of every group, again and again, and report each removal.
 
     A group is a connected piece. Its rows, sorted by ``(src, dst)``, are the original edges inside it, and
     ``alive`` flags those not yet removed. ``gain`` is the change in the component's modularity, times four
     times its squared edge count, which makes it an integer. A group that is a whole component stops once
     no further split could beat its best partition so far.
+
+    A group also stops once its rescoring, in roots times edges, exceeds ``work_limit``. The edges inside its parts
+    are then reported too, flagged ``is_left``, with the smallest id and the number of vertices of their part.
     """
     group, alive, scale = rows["group"], rows["alive"].copy(), 4 * rows["component_edges"]
     part = group.copy()  # the connected part that a row lies inside; -1 once its ends are apart
@@ -25,6 +28,9 @@ def removal_sequence(rows: Columns, tolerance: float) -> Iterator[pa.RecordBatch
     is_whole = inner[group] == rows["component_edges"]
     quality, best = np.zeros((2, len(inner)), dtype=np.int64)
 
+    is_left, spent = np.zeros(len(group), dtype=bool), np.zeros(len(inner))
+    part_name, part_vertices = rows["piece"].copy(), rows["vertices"].copy()
+
     active = np.arange(len(group))
     _rescore(rows, active, part, alive, score)
     step_no = 0
@@ -33,7 +39,8 @@ def removal_sequence(rows: Columns, tolerance: float) -> Iterator[pa.RecordBatch
         removed = candidates[_first_near_top(group[candidates], score[candidates], tolerance)]
         alive[removed], step[removed] = False, step_no
         touched = active[np.isin(part[active], part[removed])]
-        degree_product = _rescore(rows, touched, part, alive, score)
+        degree_product, part_name[touched], part_vertices[touched] = _rescore(rows, touched, part, alive, score)
+        spent += np.bincount(group[touched], part_vertices[touched], len(spent))
 
         is_cut = part[touched] < 0
         cut_edges = np.bincount(group[touched[is_cut]], minlength=len(inner))
@@ -45,9 +52,13 @@ def removal_sequence(rows: Columns, tolerance: float) -> Iterator[pa.RecordBatch
         best = np.maximum(best, quality)
         hopeless = is_whole[active] & (scale[active] * inner[group[active]] <= best[group[active]])
         active = active[(part[active] >= 0) & ~hopeless]
+        is_left[active] = spent[group[active]] > work_limit
+        active = active[~is_left[active]]
 
-    report = {name: rows[name] for name in ("piece", "src", "dst")} | {"step": step, "score": score, "gain": gain}
-    yield pa.record_batch({name: column[step > 0] for name, column in report.items()})
+    report = {name: column for name, column in rows.items() if name != "group"}
+    report |= {"alive": alive, "step": step, "score": score, "gain": gain}
+    report |= {"is_left": is_left, "part": part_name, "part_vertices": part_vertices}
+    yield pa.record_batch({name: column[(step > 0) | is_left] for name, column in report.items()})
 
 
 def _first_near_top(group: np.ndarray, score: np.ndarray, tolerance: float) -> np.ndarray:
@@ -58,8 +69,11 @@ def _first_near_top(group: np.ndarray, score: np.ndarray, tolerance: float) -> n
     return tied[run_starts(group[tied])]
 
 
-def _rescore(rows: Columns, touched: np.ndarray, part: np.ndarray, alive: np.ndarray, score: np.ndarray) -> np.ndarray:
-    """Update ``score`` and ``part`` of the touched rows; return, per row, the product of its ends' part degrees."""
+def _rescore(rows: Columns, touched: np.ndarray, part: np.ndarray, alive: np.ndarray, score: np.ndarray) -> tuple:
+    """Update ``score`` and ``part`` of the touched rows.
+
+    Returns, per row, the product of its ends' part degrees, and the smallest id and size of the part at ``src``.
+    """
     walkable = alive[touched]
     pack = Pack(part[touched], rows["src"][touched], rows["dst"][touched], walkable)
     count = len(pack.ids)
@@ -71,4 +85,4 @@ def _rescore(rows: Columns, touched: np.ndarray, part: np.ndarray, alive: np.nda
     degree, part_degree = np.zeros((2, count), dtype=np.int64)
     degree[pack.src], degree[pack.dst] = rows["src_degree"][touched], rows["dst_degree"][touched]
     np.add.at(part_degree, label, degree)
-    return part_degree[src_part] * part_degree[dst_part]
+    return part_degree[src_part] * part_degree[dst_part], pack.ids[src_part], np.bincount(label)[src_part]
