@@ -89,6 +89,18 @@ def test_other_files_are_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["_b.txt", "sub/.b.txt", "_sub/b.txt"])
+def test_a_file_that_spark_would_skip_fails_the_read(spark, tmp_path, name):
+    for path in ("a.txt", "_SUCCESS", "_temporary/_x", "sub/c.txt"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("1 2\n")
+    assert read_edge_list(spark, str(tmp_path)).count() == 2
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("3 4\n")
+    with pytest.raises(ValueError, match=name.removesuffix("/b.txt")):
+        read_edge_list(spark, str(tmp_path))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"), values=Table("k BIGINT, v STRING", key=["k"]), log=Table("k BIGINT"))
@@ -114,6 +126,15 @@ def test_store_applies_upserts_and_deletes_across_snapshots(spark, store, monkey
     assert_same_rows(store.read("log"), [(step,) for step in range(len(steps))])
 
 
+def test_appends_are_merged_into_few_folders_without_rewriting_the_oldest(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    for step in range(12):
+        store.commit(log=table(spark, [(step,)], "k BIGINT"))
+        assert_same_rows(store.read("log"), [(earlier,) for earlier in range(step + 1)])
+    folders = sorted({path.split("/")[-3].split("-")[1] for path in store.read("log").inputFiles()})
+    assert list(map(int, folders)) == [8, 11]
+
+
 def test_a_commit_that_fails_half_way_changes_no_table(spark, store):
     store.commit(values=table(spark, [(1, "old")], "k BIGINT, v STRING"))
     failing = spark.range(1).selectExpr("bigint(raise_error('lost')) AS k")

@@ -10,7 +10,6 @@ from tieflow.operators.network import Network
 from tieflow.operators.paths import hop_distances
 from tieflow.operators.property_graph import PropertyGraph
 from tieflow.operators.roots import Roots
-from tieflow.plans.checkpoints import checkpoint
 from tieflow.sources.edge_lists import classify_lines, malformed_lines, read_edge_list
 from tieflow.sources.files import require_apart
 from tieflow.sources.tables import replace_table
@@ -21,7 +20,7 @@ def load_graph(
 ) -> PropertyGraph:
     """Store edge lists as the Parquet tables ``edges``, with a starting ``score`` of 0, and ``vertices``."""
     require_apart(spark, input_path, graph_path, quarantine_path)
-    parsed = checkpoint(read_edge_list(spark, input_path, quarantine_path)).df
+    parsed = read_edge_list(spark, input_path, quarantine_path)
     edges = replace_table(parsed.withColumn("score", F.lit(0.0)), f"{graph_path}/edges")
     return PropertyGraph(replace_table(derive_vertices(edges).select("id"), f"{graph_path}/vertices"), edges)
 

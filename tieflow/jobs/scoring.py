@@ -25,8 +25,7 @@ def score_edge_lists(
     A malformed line fails the job before the output is touched, unless ``quarantine_path`` is given.
     """
     require_apart(spark, input_path, output_path, quarantine_path)
-    edges = checkpoint(read_edge_list(spark, input_path, quarantine_path)).df
-    return score_edges(edges, output_path, roots, single_file)
+    return score_edges(read_edge_list(spark, input_path, quarantine_path), output_path, roots, single_file)
 
 
 def score_edges(edges: DataFrame, output_path: str, roots: Roots = None, single_file: bool = False) -> DataFrame:

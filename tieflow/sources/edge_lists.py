@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieflow.functions.lines import EDGE, MALFORMED, line_id, line_kind
 from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.ordering import with_rank
-from tieflow.sources.files import path_depth, replacing, require_apart
+from tieflow.sources.files import path_depth, replacing, require_apart, require_visible
 
 # A lone carriage return separates fields, so only a line feed may end a line.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -14,19 +14,22 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or all those under a folder, as ``(file_name, line)``. Large files are split over tasks."""
-    return _named_lines(spark.read.options(**_TEXT_OPTIONS).text(path), path)
+    return _named_lines(_read_text(spark, path), path)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read as ``read_lines`` does, and add ``line_no``, the position in the file from 1. This costs a sort."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(path)
+    text = _read_text(spark, path)
     placed = _named_lines(text, path, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place")
     numbered = with_rank(checkpoint(placed), ["file_name"], ["block", "place"], "line_no")
     return numbered.select("file_name", "line_no", "line")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the files that land under a folder as a stream of ``(file_name, line)``."""
+    """Read the files that land under a folder as a stream of ``(file_name, line)``.
+
+    A name that starts with ``_`` or ``.`` marks a file that is still being written; it is read once it is renamed.
+    """
     reader = spark.readStream.options(**_TEXT_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -69,12 +72,21 @@ def read_edge_list(spark: SparkSession, path: str, quarantine_path: str | None =
     """Read edge-list files as ``(src, dst)`` with ``src <= dst``, one row per valid line.
 
     A malformed line fails the job, unless ``quarantine_path`` names a Parquet table to set such lines aside in.
+    The text is parsed once, before this returns.
     """
     lines = read_lines(spark, path)
-    if quarantine_path is not None:
-        require_apart(spark, path, quarantine_path)
-        replacing(malformed_lines(lines), quarantine_path).parquet(quarantine_path)
-    return parse_edges(lines, strict=quarantine_path is None).select("src", "dst")
+    if quarantine_path is None:
+        return checkpoint(parse_edges(lines).select("src", "dst")).df
+    require_apart(spark, path, quarantine_path)
+    if_malformed = (f"IF(kind = '{MALFORMED}', {name}, NULL) AS {name}" for name in lines.columns)
+    parsed = checkpoint(classify_lines(lines).selectExpr("src", "dst", *if_malformed)).df
+    replacing(parsed.where("line IS NOT NULL").select(*lines.columns), quarantine_path).parquet(quarantine_path)
+    return parsed.where("src IS NOT NULL").select("src", "dst")
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    require_visible(spark, path)
+    return spark.read.options(**_TEXT_OPTIONS).text(path)
 
 
 def _named_lines(text: DataFrame, path: str, *extra: str) -> DataFrame:

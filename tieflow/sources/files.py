@@ -1,6 +1,7 @@
 """The few file-system calls that the sinks need, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # What a Spark write leaves at the top of its folder: data files, partition folders and bookkeeping.
 _SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
 
+# The hidden entries that Spark, Hadoop and their committers leave beside data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(committed|started)_.*|\..*\.crc|\.spark-staging-.*")
+
 
 def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths under ``folder`` that match a glob ``pattern``, relative to the folder."""
-    file_system, glob = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    paths = (status.getPath().toString() for status in _glob(spark, folder, pattern))
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
@@ -42,12 +45,29 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier output and is left alone")
 
 
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if Spark would silently skip data at ``path``, because a name starts with ``_`` or ``.``."""
+    file_system, top = _locate(spark, path)
+    hidden = [top.getName()] if file_system.isFile(top) and top.getName()[0] in "_." else []
+    parents = ""
+    while len(_glob(spark, path, parents + "*")):
+        hidden += list_matches(spark, path, parents + "[_.]*")
+        parents += "[!_.]*/"
+    if skipped := [name for name in hidden if not _BOOKKEEPING.fullmatch(name.rpartition("/")[2])]:
+        raise ValueError(f"Spark would skip {', '.join(skipped[:5])} in {path}; rename or move what starts with _ or .")
+
+
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """Return a writer whose output takes the place of an earlier one at ``path``, and of nothing else."""
     require_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, glob = _locate(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + "/" + pattern)
+    return file_system.globStatus(glob) or ()
+
+
 def _full_name(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString().rstrip("/")

@@ -37,19 +37,27 @@ def track_ties(events: DataFrame, path: str) -> StoredStream:
     """Keep the state of every tie from add and remove events that may be repeated or arbitrarily late.
 
     Tables: ``ties (src, dst, is_present, event_time, event_id, events)`` with each pair's deciding event and its number
-    of distinct events, and ``quarantine`` with the events that do not count. As lateness has no limit, the stream's
-    state keeps every event id; on a cluster, use the RocksDB state store.
+    of distinct events, and ``quarantine`` with the events that do not count. As lateness has no limit, every event id
+    has to be kept. They lie in the table ``seen``, which each batch scans, and the stream itself holds no state.
     """
     schema = "src BIGINT, dst BIGINT, is_present BOOLEAN, event_time TIMESTAMP, event_id BIGINT, events BIGINT"
-    store = Store(events.sparkSession, path, ties=Table(schema, key=_PAIR), quarantine=Table(TIE_EVENTS))
+    tables = {"ties": Table(schema, key=_PAIR), "quarantine": Table(TIE_EVENTS), "seen": Table("event_id BIGINT")}
+    store = Store(events.sparkSession, path, **tables)
 
     def changes_for(batch: DataFrame) -> dict[str, DataFrame]:
-        news = checkpoint(latest_tie_events(batch))
+        arrived = checkpoint(batch.dropDuplicates(["event_id"]))
+        repeats = store.read("seen").join(arrived.select("event_id").hinted(), "event_id", "left_semi")
+        fresh = arrived.df.join(checkpoint(repeats).hinted(), "event_id", "left_anti")
+        news = checkpoint(latest_tie_events(fresh))
         ties = (
             news.df.unionByName(store.read("ties").join(news.hinted(), _PAIR, "left_semi"))
             .groupBy(*_PAIR)
             .agg(F.expr("max(struct(event_time, event_id, is_present)) AS latest"), F.expr("sum(events) AS events"))
         )
-        return {"ties": ties.select(*_PAIR, "latest.*", "events"), "quarantine": batch.where(~is_tie_event())}
+        return {
+            "ties": ties.select(*_PAIR, "latest.*", "events"),
+            "quarantine": fresh.where(~is_tie_event()),
+            "seen": fresh.select("event_id"),
+        }
 
-    return StoredStream(events.dropDuplicates(["event_id"]), store, changes_for)
+    return StoredStream(events, store, changes_for)
