@@ -52,3 +52,10 @@ def test_pages_hold_every_neighbour_in_order(spark):
     lists = {vertex: sorted(nbrs) for vertex, nbrs in Graph(HUBS).nbrs.items()}
     expected = [(v, at // 4 + 1, nbrs[at : at + 4]) for v, nbrs in lists.items() for at in range(0, len(nbrs), 4)]
     assert_same_rows(degrees.adjacency_pages(simple_network(spark, HUBS), page_size=4), expected)
+
+
+def test_hubs_beyond_the_limit_are_paired_in_full(spark, monkeypatch):
+    monkeypatch.setattr(two_hops, "_MAX_HUBS", 2)
+    network = simple_network(spark, HUBS)
+    assert_same_rows(two_hops.suggest_contacts(network, count=3), brute_force.suggestions(Graph(HUBS), count=3))
+    assert_same_rows(two_hops.ego_betweenness(network), brute_force.ego_betweenness(Graph(HUBS)))

@@ -16,6 +16,6 @@ def co_occurrences(rows: DataFrame, basket: str, item: str) -> DataFrame:
 
 
 def strongest_partners(transactions: DataFrame, count: int) -> DataFrame:
-    """Link each ``src`` to the ``count`` other ``dst`` that it has most rows with; ties go to the smaller id."""
-    volumes = valid_edges(transactions).where("src <> dst").groupBy("src", "dst").count()
-    return top_per_group(volumes, ["src"], [F.desc("count"), "dst"], count).select("src", "dst")
+    """Link each ``src`` to the ``count`` other ``dst`` with the largest total ``volume``; ties go to the smaller id."""
+    volumes = valid_edges(transactions).where("src <> dst").groupBy("src", "dst").agg(F.expr("sum(volume) AS volume"))
+    return top_per_group(volumes, ["src"], [F.desc("volume"), "dst"], count).select("src", "dst")

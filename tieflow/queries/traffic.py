@@ -166,13 +166,17 @@ QUARTERLY_BETWEENNESS_SQL = sql.statement(
 
 def trade_link_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The betweenness of trade links, where each nation is linked to the two that it buys from most often."""
-    purchases = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_id", "l_suppkey AS supplier_id")
-    for table, key, *columns in (
-        ("supplier", "supplier_id", "s_suppkey AS supplier_id", "s_nationkey AS dst"),
-        ("orders", "order_id", "o_orderkey AS order_id", "o_custkey AS customer_id"),
-        ("customer", "customer_id", "c_custkey AS customer_id", "c_nationkey AS src"),
-    ):
-        purchases = attach(purchases, checkpoint(read_table(spark, data_dir, table).selectExpr(*columns)), [key])
+    lines, orders, customers, suppliers = (
+        read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "supplier")
+    )
+    purchases = (
+        lines.join(suppliers, F.expr("l_suppkey = s_suppkey"))
+        .join(orders, F.expr("l_orderkey = o_orderkey"))
+        .groupBy("o_custkey", "s_nationkey")
+        .count()
+        .join(customers, F.expr("o_custkey = c_custkey"))
+        .selectExpr("c_nationkey AS src", "s_nationkey AS dst", "count AS volume")
+    )
     return betweenness.edge_betweenness(Network.simple(derived.strongest_partners(purchases, count=2)))
 
 
