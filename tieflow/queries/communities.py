@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieflow.operators import division, groups, overlapping, spreading
+from tieflow.operators import division, groups, overlapping, spreading, strong_components
+from tieflow.operators.network import Network
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import UNKNOWN, contact_network, friend_network, members
+from tieflow.sources.tables import read_table
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +63,8 @@ CITY_MODULARITY_SQL = sql.statement(
       inside / total - pow(degree / total, 2) AS modularity
     FROM ends""",
 )
+
+
+def bow_tie_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can reach whom along friend requests: the strong components, the core, and what lies before and behind it."""
+    return strong_components.bow_tie(Network.directed(read_table(spark, data_dir, "friendships")))

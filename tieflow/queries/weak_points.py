@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieflow.operators import bottlenecks, cuts
+from tieflow.operators import bottlenecks, cuts, what_if
 from tieflow.operators.property_graph import PropertyGraph
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import contact_network, friend_network, members
+from tieflow.sources.tables import read_table
 
 
 def top_bottleneck_ties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +58,13 @@ def bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts whose leaving would split their group, and how badly."""
     return cuts.cut_vertices(contact_network(spark, data_dir))
+
+
+def edge_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loss of each contact tie would do after rerouting, to tell irreplaceable ties from merely busy ones."""
+    return what_if.failure_impact(contact_network(spark, data_dir))
+
+
+def introduction_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested pair of contacts, how a direct tie would shorten their group's paths, and its traffic."""
+    return what_if.shortcut_gains(contact_network(spark, data_dir), read_table(spark, data_dir, "path_requests"))
