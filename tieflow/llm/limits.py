@@ -1,4 +1,4 @@
-"""Size limits that choose how the corpus operators split their work. They never change a result."""
+"""Size limits that choose how the corpus operators split their work. None of them drops a row or a case."""
 
 from tieflow.plans.limits import Limit
 
