@@ -1,6 +1,7 @@
 """Log-frequency Bloom filters (Talbot and Osborne, 2007): approximate counts in a few bits per key."""
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 
@@ -26,25 +27,25 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def estimate_counts(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Probe each key level by level until one is absent.
+    """Probe each key's levels until one is absent. As the keys thin out, more levels are probed in one step.
 
     A stored count is read to within about a quarter. About one probe in 200 is a false positive, which reads a key one
     level too high, and an absent key as 1.
     """
-    levels, climbing = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level in range(len(_ESTIMATES) - 1):
-        hits = [words.take(places) & masks == masks for places, masks in _cells(keys[climbing], level, len(words))]
-        climbing = climbing[np.logical_and.reduce(hits)]
-        if not len(climbing):
-            break
-        levels[climbing] = level + 1
+    levels, climbing, first = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    while len(climbing) and first < len(_ESTIMATES) - 1:
+        stop = min(first + first // 2 + 1, len(_ESTIMATES) - 1)
+        cells = _cells(keys[climbing], np.arange(first, stop, dtype=np.uint64)[:, None], len(words))
+        is_present = np.logical_and.reduce([words.take(places) & masks == masks for places, masks in cells])
+        levels[climbing] += sum(accumulate(is_present, np.logical_and))
+        climbing, first = climbing[is_present.all(axis=0)], stop
     return _ESTIMATES[levels]
 
 
-def _cells(keys: np.ndarray, level: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _cells(keys: np.ndarray, level: int | np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the words and bit masks of the keys' entries. Several bits share a word to save memory accesses."""
     for word in range(_WORDS_PER_ENTRY):
-        hashes = scramble(keys, _WORDS_PER_ENTRY * level + word)
+        hashes = scramble(keys + level, word)
         masks = np.zeros_like(hashes)
         for bit in range(_BITS_PER_WORD):
             masks |= np.uint64(1) << ((hashes >> 6 * bit) & 63)
