@@ -56,7 +56,7 @@ def test_thresholds_select_what_a_sort_would_and_are_nested(spark):
 
 def test_odd_rows_are_sized_and_repeated_as_the_ledger_says(spark):
     rows = [(doc_id, text, [None, ""][len(text) % 2] if words_of(text) else "wordless") for doc_id, text in ODD_DOCS]
-    docs = with_clutter(corpus(spark, rows), "size", "draw", "source_key", "epochs")
+    docs = with_clutter(corpus(spark, rows), "size", "draw", "source_key", "epochs", "Source")
     mix = plan_mix(docs, cycling_weights(1, 2, 3))
     ledger = mix.ledger()
     assert_same_rows(ledger.select("doc_id", "size"), [(doc_id, len(words_of(text))) for doc_id, text, _ in rows])

@@ -89,7 +89,7 @@ def test_buckets_prune_most_pairs_and_lose_none(length_spread, noise):
 
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_vectors(spark, k):
-    vectors = with_clutter(table(spark, ODD + ZERO + UNUSABLE), "score", "shard", "leaf", "query_id")
+    vectors = with_clutter(table(spark, ODD + ZERO + UNUSABLE), "score", "shard", "leaf", "query_id", "Vec_Id")
     finite = whole(ODD + ZERO)
     assert sorted(rows_of(exact_top_k(vectors, vectors, k))) == best_by_all_pairs(finite, finite, k)
     nearest = approximate_neighbours(vectors, vectors, k, target_recall=1.0, shape=TreeShape(leaf_rows=2))

@@ -89,7 +89,7 @@ def test_groups_and_survivors_match_brute_force(spark):
         for group in group_of.values()
     }
     assert max(map(len, name_of)) > 4
-    docs = with_clutter(documents(spark, ODD_DOCS + NEAR_COPIES), "fingerprint", "component", "row_id")
+    docs = with_clutter(documents(spark, ODD_DOCS + NEAR_COPIES), "fingerprint", "component", "row_id", "Doc_Id")
     expected = [(doc_id, value, name_of[group_of[value]]) for doc_id, _, value in rows]
     assert_same_rows(near_duplicate_groups(docs), expected)
 

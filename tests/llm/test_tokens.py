@@ -107,7 +107,7 @@ def test_costs_are_more_even_than_when_documents_are_concatenated():
 
 @pytest.mark.parametrize("capacity", [7, 1024])
 def test_packing_holds_every_id_once(spark, tokenizer_path, ids_of, capacity):
-    docs = with_clutter(documents(spark, CORPUS), "sequence_id", "pieces", "ids")
+    docs = with_clutter(documents(spark, CORPUS), "sequence_id", "pieces", "ids", "Text")
     sequences = pack_sequences(docs, tokenizer_path, capacity, pad_id=5)
     filled = rows_of(sequences, "sequence_id", "input_ids", "n_tokens", "pieces")
     assert len({sequence_id for sequence_id, *_ in filled}) == len(filled)
@@ -167,7 +167,7 @@ def test_store_reads_back_in_order_and_from_any_position(spark, tmp_path, tokeni
     in_parts = spark.newSession()
     in_parts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     in_parts.conf.set("spark.sql.shuffle.partitions", 4)
-    write_token_store(with_clutter(documents(in_parts, shuffled), "part", "text_hash"), store, tokenizer_path)
+    write_token_store(with_clutter(documents(in_parts, shuffled), "part", "text_hash", "TEXT"), store, tokenizer_path)
     assert spark.read.parquet(f"{store}/shards").count() > spark.read.parquet(f"{store}/parts").count() == 4
 
     found = sorted(read_documents(spark, store).collect(), key=lambda row: row.start)

@@ -19,7 +19,10 @@ def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataF
     Also returns ``restore(result, *added)``, which selects the original columns from a result and appends ``added``
     ones. An added column takes the place of any original of its name.
     """
-    aliases = [(name if name in used else f"_aside_{number}", name) for number, name in enumerate(df.columns)]
+    if missing := set(used) - set(df.columns):
+        raise ValueError(f"the table lacks the columns {sorted(missing)}")
+    places = [df.columns.index(name) for name in used]
+    aliases = [(name if place in places else f"_aside_{place}", name) for place, name in enumerate(df.columns)]
 
     def restore(result: DataFrame, *added: str) -> DataFrame:
         kept = [(alias, name) for alias, name in aliases if name.lower() not in added]
@@ -28,6 +31,11 @@ def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataF
     return df.toDF(*(alias for alias, _ in aliases)), restore
 
 
+def only(df: DataFrame, *used: str) -> DataFrame:
+    """Select the ``used`` columns, also if the names of others differ from theirs only in case."""
+    return set_aside(df, *used)[0].select(*used)
+
+
 class Extension:
     """New or replaced columns of a DataFrame, given as a DDL string."""
 

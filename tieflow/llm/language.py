@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_objects
 from tieflow.llm.automaton import Lanes, SuffixAutomaton
-from tieflow.llm.frames import broadcast, set_aside, with_fields
+from tieflow.llm.frames import broadcast, only, set_aside, with_fields
 from tieflow.llm.text import texts_of
 from tieflow.plans.ordering import top_per_group
 
 UNDETERMINED = "und"
 
+_LETTER = r"\p{L}"
+
 LanguageProfiles = Mapping[str, SuffixAutomaton]
 
 # Control characters read as spaces, and all digits as zero.
@@ -35,13 +37,13 @@ def learn_languages(docs: DataFrame, sample_rows: int = 1_000, excerpt_chars: in
     characters from its middle. That bounds the model, at about 20 bytes for each sampled byte. Rows without a label or
     without a letter teach nothing, repeated excerpts count once, and no rows give a model without languages.
     """
-    labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL")
+    labelled = only(docs, "doc_id", "lang", "text").where("lang IS NOT NULL")
     languages = labelled.select("lang").distinct().count()
     if languages > sample_rows:
         raise ValueError(f"{languages} languages cannot share {sample_rows} sample rows")
 
     middle = F.expr(f"substring(text, greatest(char_length(text) - {excerpt_chars}, 0) DIV 2 + 1, {excerpt_chars})")
-    excerpts = labelled.where(F.col("text").rlike(r"\p{L}")).select(
+    excerpts = labelled.where(F.col("text").rlike(_LETTER)).select(
         "lang", F.xxhash64("doc_id", "text").alias("draw"), middle.alias("text")
     )
     sample = top_per_group(excerpts, ["lang"], ["draw"], sample_rows // max(languages, 1))
@@ -69,9 +71,9 @@ def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_phrase
 
     The rows that stay are unchanged. Without any language to compare with, only the texts without a letter go.
     """
-    if not profiles:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows, restore = set_aside(docs, "text")
+    if not profiles:
+        return restore(rows.where(F.col("text").rlike(_LETTER)))
     return restore(identify_languages(rows, profiles).where(f"score > 0 AND phrase_bytes >= {min_phrase_bytes}"))
 
 
@@ -87,7 +89,7 @@ def _build_automaton(sample: pa.Table) -> pa.Table:
 def _identify(texts: pa.StringArray, profiles: LanguageProfiles) -> dict[str, Any]:
     names = np.full(len(texts), UNDETERMINED, dtype=object)
     scores, phrase_bytes = np.zeros((2, len(texts)))
-    readable = pc.indices_nonzero(pc.match_substring_regex(texts, r"\p{L}")).to_numpy()
+    readable = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()
     if profiles and len(readable):
         lanes = Lanes(_normalised(texts.take(readable)))
         phrases = np.column_stack([automaton.count_phrases(lanes) for automaton in profiles.values()])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_objects, bounds_of, owners, sums_within
-from tieflow.llm.frames import set_aside
+from tieflow.llm.frames import only, set_aside
 from tieflow.llm.limits import SHARD_LINES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
 from tieflow.llm.perfect_hash import PerfectHash
@@ -51,7 +51,7 @@ def index_lines(docs: DataFrame, min_chars: int = 10) -> LineIndex:
             held = held.group_by(held.column_names, use_threads=False).aggregate([])
             yield from held.append_column("doc_id", pc.take(batch["doc_id"], held["row"])).drop("row").to_batches()
 
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    rows = only(docs, "doc_id", "text").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     repeated = checkpoint(
         rows.mapInArrow(list_keys, "address BIGINT, fingerprint BIGINT, doc_id BIGINT")
         .groupBy("address", "fingerprint")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieflow.llm.frames import set_aside
+from tieflow.llm.frames import only, set_aside
 from tieflow.llm.text import WORD_PATTERN
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach
@@ -80,7 +80,7 @@ def plan_mix(
     if not budgets or min(budgets) < 0 or max_epochs < 1:
         raise ValueError("a mix needs budgets of 0 or more and at least one epoch")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
-    drawn = _with_draws(docs.select("doc_id", "source", "text"), seed)
+    drawn = _with_draws(only(docs, "doc_id", "source", "text"), seed)
     sizes = checkpoint(drawn.select("doc_id", "source", "source_key", "draw", size))
     targets = checkpoint(
         _targets(sizes, weight, budgets, max_epochs)

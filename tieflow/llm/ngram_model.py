@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from tieflow.llm.arrays import as_binary, from_binary, ranges, scale_down, scramble, sums_within
 from tieflow.llm.bloom import build_filter, estimate_counts
-from tieflow.llm.frames import set_aside
+from tieflow.llm.frames import only, set_aside
 from tieflow.llm.limits import SHARD_TEXT_BYTES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
 from tieflow.llm.text import Words, in_slices, texts_of
@@ -60,7 +60,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    texts = docs.select("text")
+    texts = only(docs, "text")
     text_bytes = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 1
     count = math.ceil(order * text_bytes / SHARD_TEXT_BYTES.of(docs.sparkSession))
 

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tieflow.llm.arrays import as_binary, bounds_of, sums_within
+from tieflow.llm.frames import only
 from tieflow.llm.text import in_slices, texts_of
 from tieflow.llm.tokenizing import ID_TYPE, shared_encoder
 
@@ -101,7 +102,7 @@ def pack_sequences(
             )
             next_sequence, next_document = next_sequence + len(input_ids), next_document + len(pool)
 
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
+    rows = only(docs, "doc_id", "text").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCES)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tieflow.llm.arrays import as_binary
-from tieflow.llm.frames import broadcast, set_aside, with_fields
+from tieflow.llm.frames import broadcast, only, set_aside, with_fields
 from tieflow.llm.signals import Prose
 from tieflow.llm.text import in_slices, texts_of
 from tieflow.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, logistic
@@ -80,6 +80,7 @@ def train_quality_model(
     """
     if not 0 < len(labellers) <= _MOST_LABELLERS:
         raise ValueError(f"between 1 and {_MOST_LABELLERS} labellers are needed")
+    docs = only(docs, "doc_id", "text")
 
     def vote(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         votes = votes_on(Prose(texts_of(batch)), labellers)

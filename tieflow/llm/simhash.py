@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import ranges
-from tieflow.llm.frames import set_aside, with_fields
+from tieflow.llm.frames import only, set_aside, with_fields
 from tieflow.llm.pigeonring import link_fingerprints
 from tieflow.llm.text import Words, texts_of
 from tieflow.operators.components import connected_components
@@ -36,7 +36,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     like any other. Repeated rows are all returned. A null ``doc_id`` links too but names no group, so a group of only
     such rows has a null name. Other columns are ignored, and no documents give no rows.
     """
-    members = _group(docs.select("doc_id", "text"), shingle_words, max_distance)
+    members = _group(only(docs, "doc_id", "text"), shingle_words, max_distance)
     names = members.groupBy("component").agg(F.expr("min(doc_id) AS name"), F.expr("count(1) AS members"))
     named = attach(members, checkpoint(names.where("members > 1").drop("members")), ["component"], "left")
     return named.selectExpr("doc_id", "fingerprint", "coalesce(name, doc_id) AS component_id")

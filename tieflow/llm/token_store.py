@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_binary, bounds_of
+from tieflow.llm.frames import only
 from tieflow.llm.grammar import Grammar
 from tieflow.llm.text import in_slices, texts_of
 from tieflow.llm.tokenizing import shared_encoder
@@ -62,7 +63,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             yield pa.record_batch(shard | {name: [field] for name, field in Grammar.compress(ids).to_bytes().items()})
             written += len(ids)
 
-    rows = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "xxhash64(text) AS text_hash", "text")
+    rows = only(docs, "doc_id", "text").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, _SHARDS)
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards")

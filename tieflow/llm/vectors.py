@@ -1,22 +1,24 @@
 """What the vector searches share: usable rows, blocks of queries, and their meeting with shards of stored vectors."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tieflow.llm.frames import only
 from tieflow.llm.limits import BLOCK_BYTES
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.joins import attach
 from tieflow.plans.ordering import top_per_group
 
 
 def finite_vectors(table: DataFrame) -> DataFrame:
     """Select ``(vec_id, embedding)`` in double precision, from the rows with an id and only finite components."""
-    rows = table.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS embedding")
+    in_doubles = "CAST(embedding AS ARRAY<DOUBLE>) AS embedding"
+    rows = only(table, "vec_id", "embedding").selectExpr("bigint(vec_id) AS vec_id", in_doubles)
     return rows.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('infinity'))")
 
 
@@ -53,10 +55,18 @@ class Search:
     def meet(
         self, stored: DataFrame, probes: DataFrame, match: Callable[[pa.Table, pa.Table], pa.Table], fields: str
     ) -> DataFrame:
-        """Call ``match(probes, stored)`` for each ``shard`` and block of queries; ``fields`` starts with the score."""
-        blocks = max(1, math.ceil(self.queries.rows / self.block_rows))
-        asking = probes.withColumn("block", F.expr(f"pmod(xxhash64(query_no), {blocks})")).groupBy("shard", "block")
-        copies = stored.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))")).groupBy("shard", "block")
+        """Call ``match(probes, stored)`` for each ``shard`` and block of its probes; ``fields`` starts with the score.
+
+        A shard is copied once for every block, so a popular one is spread over tasks and one without probes not moved.
+        """
+        probes = checkpoint(probes).df
+        blocks = checkpoint(probes.groupBy("shard").agg(F.expr(f"ceil(count(1) / {self.block_rows}) AS blocks")))
+
+        def in_blocks(side: DataFrame, block: str) -> GroupedData:
+            return attach(side, blocks, ["shard"]).withColumn("block", F.expr(block)).groupBy("shard", "block")
+
+        asking = in_blocks(probes, "pmod(xxhash64(query_no), blocks)")
+        copies = in_blocks(stored, "explode(sequence(0, blocks - 1))")
         return asking.cogroup(copies).applyInArrow(match, f"query_no BIGINT, query_id BIGINT, vec_id BIGINT, {fields}")
 
     def ranked(self, matches: DataFrame) -> DataFrame:
