@@ -5,7 +5,6 @@ travels only to the shards of the leaves that it visits.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import bounds_of, ranges, runs
-from tieflow.llm.frames import broadcast
+from tieflow.llm.frames import Batches, broadcast
 from tieflow.llm.kmeans_tree import KMeansTree
 from tieflow.llm.leaders import Leaders, as_matrix
 from tieflow.llm.vectors import Search, finite_vectors
@@ -84,7 +83,7 @@ class _Index:
         self.tree = KMeansTree(_sample(stored, search, shape.sample_rows), shape.branching, shape.leaf_rows)
         self._shared_tree = shared_tree = broadcast(spark, self.tree)
 
-        def file_under_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def file_under_leaves(batches: Batches) -> Batches:
             for batch in batches:
                 yield batch.append_column("leaf", shared_tree.value.leaves_of(as_matrix(batch["embedding"], width)))
 
@@ -103,7 +102,7 @@ class _Index:
         first_shard = bounds[:-1] // search.block_rows
         shard_counts = ((bounds[1:] - 1) // search.block_rows - first_shard + 1) * (sizes > 0)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def route(batches: Batches) -> Batches:
             for large in batches:
                 for batch in pa.table(large).to_batches(_ROUTED_AT_ONCE // int(shard_counts.sum()) + 1):
                     queries = as_matrix(batch["query"], width)

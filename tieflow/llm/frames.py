@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tieflow.llm.text import in_slices
+from tieflow.llm.text import SLICE_BYTES, in_slices
+
+Batches = Iterator[pa.RecordBatch]
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
@@ -50,15 +54,26 @@ class Extension:
         return pa.record_batch(columns | {new.name: pa.array(values[new.name], new.type) for new in self._added})
 
 
+def map_slices(docs: DataFrame, process: Callable[[Batches], Batches], schema: T.StructType | str) -> DataFrame:
+    """Run ``process`` on the bounded slices of each partition's documents.
+
+    Both the JVM and Python buffer a whole Arrow batch outside the heap, some of it twice. Unless the session names its
+    own limit on their size, that is therefore set to one slice.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return docs.mapInArrow(lambda batches: process(in_slices(batches)), schema)
+
+
 def with_fields(docs: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], Mapping[str, Any]]) -> DataFrame:
     """Add the ``fields`` that ``compute`` returns for each bounded slice of documents. Nothing is shuffled."""
     extension = Extension(docs, fields)
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+    def extend(slices: Batches) -> Batches:
+        for batch in slices:
             yield extension.apply(batch, compute(batch))
 
-    return docs.mapInArrow(extend, extension.schema)
+    return map_slices(docs, extend, extension.schema)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

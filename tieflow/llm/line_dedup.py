@@ -5,7 +5,6 @@ index arrays of fingerprints, counts and owners. Documents then probe those arra
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_objects, bounds_of, owners, sums_within
-from tieflow.llm.frames import only, set_aside
+from tieflow.llm.frames import Batches, map_slices, only, set_aside
 from tieflow.llm.limits import SHARD_LINES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
 from tieflow.llm.perfect_hash import PerfectHash
-from tieflow.llm.text import in_slices, texts_of
+from tieflow.llm.text import texts_of
 from tieflow.plans.checkpoints import checkpoint
 
 
@@ -43,8 +42,8 @@ def index_lines(docs: DataFrame, min_chars: int = 10) -> LineIndex:
     is not indexed.
     """
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+    def list_keys(slices: Batches) -> Batches:
+        for batch in slices:
             lines = _Lines(batch, min_chars)
             address, fingerprint = lines.keys.view(np.int64).T
             held = pa.table({"address": address, "fingerprint": fingerprint, "row": lines.key_rows})
@@ -53,7 +52,7 @@ def index_lines(docs: DataFrame, min_chars: int = 10) -> LineIndex:
 
     rows = only(docs, "doc_id", "text").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
     repeated = checkpoint(
-        rows.mapInArrow(list_keys, "address BIGINT, fingerprint BIGINT, doc_id BIGINT")
+        map_slices(rows, list_keys, "address BIGINT, fingerprint BIGINT, doc_id BIGINT")
         .groupBy("address", "fingerprint")
         .agg(
             F.expr("count(1) AS count"),

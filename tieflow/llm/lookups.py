@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import runs, scale_down
-from tieflow.llm.frames import Extension, with_fields
+from tieflow.llm.frames import Batches, Extension, map_slices, with_fields
 from tieflow.llm.limits import MODEL_BYTES
-from tieflow.llm.text import in_slices
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
 from tieflow.tasks.arrays import run_starts
 
@@ -77,13 +76,13 @@ class ShardedTable:
         count, key_width, answer_width, answer = self.count, self.key_width, self.answer_width, self._answering()
         extension = Extension(docs, fields)
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Batches) -> Batches:
             for slice_no, _, payload in _messages(batches):
                 keys, _ = _distinct(read(_unpack_batch(payload)).keys)
                 parts = runs(scale_down(keys[:, 0], count))
                 yield _message_batch([(slice_no, shard, keys[part].tobytes()) for shard, part in parts])
 
-        def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def reply(batches: Batches) -> Batches:
             held: dict[int, Shard] = {}
             for batch in batches:
                 replies = []
@@ -102,7 +101,7 @@ class ShardedTable:
             answers = np.frombuffer(b"".join(replies), np.int64).reshape(-1, answer_width)
             return pa.table(extension.apply(batch, reading.finish(answers[_distinct(reading.keys)[1]])))
 
-        packed = docs.mapInArrow(_pack_slices, "payload BINARY")
+        packed = map_slices(docs, _pack_slices, "payload BINARY")
         slices = checkpoint(packed.selectExpr("monotonically_increasing_id() AS slice_no", "payload")).df
         slices = slices.selectExpr("slice_no", "CAST(NULL AS BIGINT) AS shard", "payload")
 
@@ -145,8 +144,8 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.compress(is_new, axis=0), places
 
 
-def _pack_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
+def _pack_slices(slices: Batches) -> Batches:
+    for batch in slices:
         sink = io.BytesIO()
         with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_batch(batch)
@@ -157,7 +156,7 @@ def _unpack_batch(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload).read_next_batch()
 
 
-def _messages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int | None, bytes]]:
+def _messages(batches: Batches) -> Iterator[tuple[int | None, int | None, bytes]]:
     for batch in batches:
         for message in zip(batch["slice_no"], batch["shard"], batch["payload"], strict=True):
             yield tuple(field.as_py() for field in message)

@@ -6,7 +6,6 @@ than a rare one.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame
 
 from tieflow.llm.arrays import as_binary, from_binary, ranges, scale_down, scramble, sums_within
 from tieflow.llm.bloom import build_filter, estimate_counts
-from tieflow.llm.frames import only, set_aside
+from tieflow.llm.frames import Batches, map_slices, only, set_aside
 from tieflow.llm.limits import SHARD_TEXT_BYTES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
-from tieflow.llm.text import Words, in_slices, texts_of
+from tieflow.llm.text import Words, texts_of
 from tieflow.plans.checkpoints import checkpoint
 from tieflow.tasks.arrays import run_starts
 
@@ -64,8 +63,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     text_bytes = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 1
     count = math.ceil(order * text_bytes / SHARD_TEXT_BYTES.of(docs.sparkSession))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = in_slices(batches)
+    def tally(slices: Batches) -> Batches:
         while found := [_Ngrams(batch, order).keys for batch in islice(slices, _SLICES_PER_TALLY)]:
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             shards = scale_down(keys, count)
@@ -74,7 +72,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
             yield pa.record_batch({"shard": shards[bounds[:-1]], **packed})
 
     shards = checkpoint(
-        texts.mapInArrow(tally, "shard BIGINT, keys BINARY, counts BINARY")
+        map_slices(texts, tally, "shard BIGINT, keys BINARY, counts BINARY")
         .groupBy("shard")
         .applyInArrow(_build_shard, "shard BIGINT, payload BINARY, tokens BIGINT, vocabulary BIGINT"),
         tokens="coalesce(sum(tokens), 0)",

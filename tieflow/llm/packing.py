@@ -14,8 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tieflow.llm.arrays import as_binary, bounds_of, sums_within
-from tieflow.llm.frames import only
-from tieflow.llm.text import in_slices, texts_of
+from tieflow.llm.frames import Batches, map_slices, only
+from tieflow.llm.text import texts_of
 from tieflow.llm.tokenizing import ID_TYPE, shared_encoder
 
 _SEQUENCES = """
@@ -70,9 +70,9 @@ def pack_sequences(
         raise ValueError("capacity must be at least 1")
     encoder, cost = shared_encoder(docs.sparkSession, tokenizer_path, end_id), cost or AttentionCost()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(pools: Batches) -> Batches:
         next_sequence = next_document = TaskContext.get().partitionId() << 32
-        for pool in in_slices(batches):
+        for pool in pools:
             ids, bounds = encoder.value.encode(texts_of(pool))
             doc_tokens = np.diff(bounds)
             plan = sorted(assign_pieces(doc_tokens.tolist(), capacity, cost))
@@ -103,7 +103,7 @@ def pack_sequences(
             next_sequence, next_document = next_sequence + len(input_ids), next_document + len(pool)
 
     rows = only(docs, "doc_id", "text").selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "text")
-    return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, _SEQUENCES)
+    return map_slices(rows.sortWithinPartitions("doc_id", "text"), pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ on which the heuristics abstain or disagree.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tieflow.llm.arrays import as_binary
-from tieflow.llm.frames import broadcast, only, set_aside, with_fields
+from tieflow.llm.frames import Batches, broadcast, map_slices, only, set_aside, with_fields
 from tieflow.llm.signals import Prose
-from tieflow.llm.text import in_slices, texts_of
+from tieflow.llm.text import texts_of
 from tieflow.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, logistic
 from tieflow.plans.checkpoints import checkpoint
 
@@ -130,14 +130,14 @@ def _fit_scorer(
 ) -> tuple[np.ndarray, float]:
     """Fit a logistic regression in which each text is a good and a bad example, weighted by its posterior."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+    def describe(slices: Batches) -> Batches:
+        for batch in slices:
             prose = Prose(texts_of(batch))
             posterior = labels.posterior(votes_on(prose, labellers)).clip(_LABEL_DOUBT, 1 - _LABEL_DOUBT)
             yield pa.record_batch({"features": _sparse_vectors(prose, len(batch), bits), "posterior": posterior})
 
     schema = T.StructType().add("features", VectorUDT()).add("posterior", T.DoubleType())
-    described = checkpoint(sample.mapInArrow(describe, schema))
+    described = checkpoint(map_slices(sample, describe, schema))
     if not described.rows:
         return np.zeros(1 << bits), 0.0
     examples = described.df.selectExpr("features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")

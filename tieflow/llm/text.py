@@ -23,7 +23,7 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches of documents into even, non-empty slices of about ``SLICE_BYTES`` of text or less."""
     for batch in filter(len, batches):
         bounds = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        marks = np.linspace(0, bounds[-1], bounds[-1] // SLICE_BYTES + 1, endpoint=False)
+        marks = np.linspace(0, bounds[-1], max(1, round(bounds[-1] / SLICE_BYTES)), endpoint=False)
         for start, stop in pairwise(np.unique([*np.searchsorted(bounds, marks), len(batch)])):
             yield batch.slice(start, stop - start)
 

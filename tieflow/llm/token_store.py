@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_binary, bounds_of
-from tieflow.llm.frames import only
+from tieflow.llm.frames import Batches, map_slices, only
 from tieflow.llm.grammar import Grammar
-from tieflow.llm.text import in_slices, texts_of
+from tieflow.llm.text import texts_of
 from tieflow.llm.tokenizing import shared_encoder
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.ordering import with_running_total
@@ -47,9 +47,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path, end_id)
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(slices: Batches) -> Batches:
         written = 0
-        for batch in in_slices(batches):
+        for batch in slices:
             ids, bounds = encoder.value.encode(texts_of(batch))
             shard = {
                 "part": [TaskContext.get().partitionId()],
@@ -65,7 +65,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     rows = only(docs, "doc_id", "text").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    shards = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, _SHARDS)
+    shards = map_slices(rows.repartitionByRange(*order).sortWithinPartitions(*order), compress, _SHARDS)
     shards.write.options(**_PARQUET_OPTIONS).parquet(f"{path}/shards")
 
     sizes = checkpoint(_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")))
@@ -80,7 +80,7 @@ def read_documents(spark: SparkSession, path: str, doc_ids: Collection[int] | No
     """
     wanted = None if doc_ids is None else sorted(doc_ids)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for shard, grammar in _grammars(batches):
             names, lengths = shard["doc_ids"].values, shard["doc_tokens"].values.to_numpy()
             bounds = bounds_of(lengths)
@@ -104,7 +104,7 @@ def read_documents(spark: SparkSession, path: str, doc_ids: Collection[int] | No
 def read_span(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """Decode the positions ``start:stop`` of the corpus, as one row ``(start, ids)`` for each shard that they touch."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for shard, grammar in _grammars(batches):
             origin = shard["start"].as_py()
             first, last = max(start - origin, 0), min(stop - origin, shard["n_tokens"].as_py())
@@ -129,7 +129,7 @@ def _placed(shards: DataFrame, parts: Checkpoint) -> DataFrame:
     return shards.join(parts.hinted(), "part").withColumn("start", F.expr("part_start + start_in_part"))
 
 
-def _grammars(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, Grammar]]:
+def _grammars(batches: Batches) -> Iterator[tuple[pa.StructScalar, Grammar]]:
     for batch in batches:
         for shard in batch.to_struct_array():
             yield shard, Grammar.from_bytes(*(shard[name].as_py() for name in Grammar._fields))

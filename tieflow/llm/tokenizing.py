@@ -18,7 +18,7 @@ from tieflow.llm.frames import broadcast
 # Ids travel as little-endian unsigned 32-bit integers, the layout that training loaders map into memory.
 ID_TYPE = "<u4"
 
-_REMEMBERED_BYTES = 128 << 20
+_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 128
 
