@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again by the next, so a failure
 costs one stage at most. All but the last return the columns that they were given, whatever those are, and no documents
-give no rows.
+give no rows. Nulls, empty and long texts, ties and repeated rows fare as each stage's operator says.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 """
