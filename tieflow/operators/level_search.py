@@ -148,14 +148,15 @@ class LevelSearch:
             *flow,
         )
 
-    def flows(self) -> DataFrame:
+    def flows(self, times_distance: bool = False) -> DataFrame:
         """Sum the flow on one copy of each link over the roots of a batch: ``(batch, src, dst, forth, back)``.
 
-        ``forth`` runs from ``src`` to ``dst``. ``forth_users`` and ``back_users`` count the roots behind each sum.
+        ``forth`` runs from ``src`` to ``dst``. ``forth_users`` and ``back_users`` count the roots behind each sum. With
+        ``times_distance``, a root's flow is multiplied by its distance from the middle of the link.
         """
-        sums = []
+        flow, sums = "{near}_paths[{0}] * {far}_pull[{0}]" + " * ({far}_dist[{0}] - 0.5D)" * times_distance, []
         for way, near, far in (("forth", "src", "dst"), ("back", "dst", "src")):
-            for name, share in ((way, "{near}_paths[{0}] * {far}_pull[{0}]"), (f"{way}_users", "1L")):
+            for name, share in ((way, flow), (f"{way}_users", "1L")):
                 shares = self._each("IF({near}_dist[{0}] < {far}_dist[{0}], " + share + ", 0)", near=near, far=far)
                 sums.append(f"{' + '.join(shares)} AS {name}")
         return self.network.links_with(self._by_vertex, also_on=["batch"]).selectExpr("batch", "src", "dst", *sums)
