@@ -51,13 +51,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of the smallest tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """A folder of tables that are large enough to test a model on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture
@@ -79,3 +79,9 @@ def set_limits(spark: SparkSession) -> Iterator[Callable[[dict[limits.Limit, int
 def any_scale(request: pytest.FixtureRequest, set_limits: Callable) -> None:
     """Run a test once with the default plans and once with those for large inputs."""
     set_limits(LARGE_SCALE if request.param == "large_scale" else {})
+
+
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

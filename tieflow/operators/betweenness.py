@@ -17,7 +17,7 @@ from tieflow.operators.edges import canonical_edges
 from tieflow.operators.level_search import Detail, LevelSearch, Seeds, seed_waves
 from tieflow.operators.many_graphs import side_by_side
 from tieflow.operators.network import Network
-from tieflow.operators.per_component import search_per_component
+from tieflow.operators.per_component import is_tiny, search_at_once, search_per_component
 from tieflow.operators.roots import Roots, select_roots
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, fold
 from tieflow.plans.joins import attach
@@ -79,18 +79,18 @@ def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = No
     """Sum the paths from many roots, by default all, component by component. Links that score 0 may have no row."""
     if max_hops is not None and (max_hops < 1 or network.is_weighted or network.is_directed):
         raise ValueError("max_hops must be at least 1, and needs an undirected, unweighted network")
-    chosen = select_roots(network.components.df, roots)
-    if max_hops is not None:
-        # A graph has at most as many walks of h hops as the h-th powers of its degrees sum to.
-        walks = network.degrees.select("id AS root", f"{max_hops} * pow(degree, {max_hops}) AS work")
-        chosen = chosen.join(walks.hinted(), "root")
-    flows = search_per_component(
-        network,
-        chosen,
-        schema="src BIGINT, dst BIGINT, flow DOUBLE",
-        in_task=partial(searches.loads, directed=network.is_directed, max_hops=max_hops),
-        by_joins=lambda large, large_roots: _flows_by_joins(large, large_roots, max_hops).df,
-    )
+    loads = partial(searches.loads, directed=network.is_directed, max_hops=max_hops)
+    schema = "src BIGINT, dst BIGINT, flow DOUBLE"
+    if is_tiny(network):
+        flows = search_at_once(network, select_roots(network.vertices, roots), schema, loads)
+    else:
+        flows = search_per_component(
+            network,
+            _with_work(network, select_roots(network.components.df, roots), max_hops),
+            schema,
+            in_task=loads,
+            by_joins=lambda large, large_roots: _flows_by_joins(large, large_roots, max_hops).df,
+        )
     return _as_scores(network, checkpoint(_sum_flows(flows)))
 
 
@@ -104,6 +104,14 @@ def with_scores(edges: DataFrame, scores: Checkpoint) -> DataFrame:
     return attach(edges, scores, ["src", "dst"], "left").fillna(0.0, "betweenness")
 
 
+def _with_work(network: Network, roots: DataFrame, max_hops: int | None) -> DataFrame:
+    """Bound the edges that hop-limited searches visit. The h-th powers of the degrees outnumber the walks of h hops."""
+    if max_hops is None:
+        return roots
+    walks = network.degrees.select("id AS root", f"{max_hops} * pow(degree, {max_hops}) AS work")
+    return roots.join(walks.hinted(), "root")
+
+
 def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None) -> Checkpoint:
     """Fold each wave into a running total, so that its levels are not needed once the next wave starts."""
 

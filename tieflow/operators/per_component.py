@@ -24,6 +24,9 @@ ByJoins = Callable[[Network, DataFrame], DataFrame]
 # Less work than this, in roots times edges, is not worth a task of its own.
 _LEAST_TASK_WORK = 100_000
 
+# This much work takes a task less time than Spark needs to label and measure the components.
+_LABELLING_WORK = 2_000_000
+
 
 def search_per_component(
     network: Network,
@@ -40,15 +43,7 @@ def search_per_component(
     that do not visit all the edges of their component may say how many they do in ``work``.
     """
     spark = network.spark
-    target = "target" if "target" in searches.columns else "root"
-    work = "work" if "work" in searches.columns else "NULL"
-    edge_columns = [name for name in network.links.columns if name not in ("src", "dst")]
-    asked = searches.selectExpr(
-        "root AS src", f"{target} AS dst", f"double({work}) AS visits", *(f"0 AS {name}" for name in edge_columns)
-    )
-    links = network.links.selectExpr("*", "double(NULL) AS visits", "true AS is_edge")
-    rows = links.unionByName(asked.withColumn("is_edge", F.lit(False)))
-    rows = attach(rows, network.components.select("id AS src", "component"), ["src"])
+    rows = attach(_with_searches(network, searches), network.components.select("id AS src", "component"), ["src"])
     if not network.components.is_small:
         rows = checkpoint(rows).df
 
@@ -82,11 +77,23 @@ def search_per_component(
     if not sizes.totals["too_large"]:
         return found
 
-    large = Network(sized.where("is_edge AND NOT fits").select("src", "dst", *edge_columns), network.is_directed)
+    large = Network(sized.where("is_edge AND NOT fits").select(*network.links.columns), network.is_directed)
     remaining = sized.where("NOT is_edge AND NOT fits").selectExpr("src AS root", "dst AS target", "visits AS work")
     return found.unionByName(by_joins(large, remaining).select(*found.columns))
 
 
+def is_tiny(network: Network) -> bool:
+    """Tell whether searching from every vertex is quicker than finding the components first."""
+    edges, spark = network.edges.rows, network.spark
+    return edges <= COMPONENT_EDGES.of(spark) and 2 * edges**2 <= min(_LABELLING_WORK, TASK_WORK.of(spark))
+
+
+def search_at_once(network: Network, searches: DataFrame, schema: str, in_task: InTask) -> DataFrame:
+    """Run searches in a tiny network as one group. ``in_task`` must allow for vertices that a root does not reach."""
+    rows = _with_searches(network, searches).drop("visits").withColumn("component", F.lit(0))
+    return map_whole_groups(rows, ["component"], 1, in_task, schema)
+
+
 def work_per_task(spark: SparkSession, total_work: float) -> int:
     """Size tasks so that every core has some, within the limit on one task's work."""
     even_share = math.ceil(total_work / spark.sparkContext.defaultParallelism)
@@ -104,3 +111,13 @@ def map_whole_groups(rows: DataFrame, keys: list[str], tasks: int, in_task: InTa
             yield from in_task(groups)
 
     return rows.repartition(max(1, tasks), *keys).sortWithinPartitions(*keys, "src", "dst").mapInArrow(run, schema)
+
+
+def _with_searches(network: Network, searches: DataFrame) -> DataFrame:
+    """List the links, flagged ``is_edge``, and in the same columns each search from its root to its target."""
+    target = "target" if "target" in searches.columns else "root"
+    work = "work" if "work" in searches.columns else "NULL"
+    blanks = (f"0 AS {name}" for name in network.links.columns if name not in ("src", "dst"))
+    asked = searches.selectExpr("root AS src", f"{target} AS dst", f"double({work}) AS visits", *blanks)
+    links = network.links.selectExpr("*", "double(NULL) AS visits", "true AS is_edge")
+    return links.unionByName(asked.withColumn("is_edge", F.lit(False)))
