@@ -28,7 +28,7 @@ from tieflow.tasks.arrays import run_starts
 # The hash of the token that ends a text. It also serves as the context of a text's first word.
 _END = 0
 
-_SLICES_PER_TALLY = 2
+_SLICES_PER_TALLY = 4
 
 # What the unigram baseline adds to every count.
 _BASE_PSEUDOCOUNT = 0.1

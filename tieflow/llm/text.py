@@ -14,7 +14,7 @@ from tieflow.llm.arrays import as_binary, as_objects, bounds_of, from_binary
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Tasks take this much text at a time, which bounds their arrays. A longer document is taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = ord(" ")
 
