@@ -22,7 +22,7 @@ from tieflow.llm.frames import Batches, map_slices, only, set_aside
 from tieflow.llm.limits import SHARD_TEXT_BYTES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
 from tieflow.llm.text import Words, texts_of
-from tieflow.plans.checkpoints import checkpoint
+from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
 from tieflow.tasks.arrays import run_starts
 
 # The hash of the token that ends a text. It also serves as the context of a text's first word.
@@ -69,12 +69,13 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
             shards = scale_down(keys, count)
             bounds = np.append(np.flatnonzero(run_starts(shards)), len(keys))
             packed = {"keys": as_binary(keys, bounds), "counts": as_binary(counts.astype(np.uint32), bounds)}
-            yield pa.record_batch({"shard": shards[bounds[:-1]], **packed})
+            yield pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int32), **packed})
 
     shards = checkpoint(
-        map_slices(texts, tally, "shard BIGINT, keys BINARY, counts BINARY")
+        map_slices(texts, tally, "shard INT, keys BINARY, counts BINARY")
+        .repartitionById(min(count, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(_build_shard, "shard BIGINT, payload BINARY, tokens BIGINT, vocabulary BIGINT"),
+        .applyInArrow(_build_shard, "shard INT, payload BINARY, tokens BIGINT, vocabulary BIGINT"),
         tokens="coalesce(sum(tokens), 0)",
         vocabulary="coalesce(sum(vocabulary), 0)",
     )
