@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clutter, words_of
 from tieflow.llm.bloom import build_filter, estimate_counts
 from tieflow.llm.ngram_model import Smoothing, score_documents, train_ngram_model
-from tieflow.llm.quality import score_quality, train_quality_model
+from tieflow.llm.quality import sample_texts, score_quality, train_quality_model
 from tieflow.llm.signals import Prose
 from tieflow.llm.weak_labels import LabelModel
 
@@ -145,3 +145,9 @@ def test_a_classifier_of_no_documents_is_undecided(spark):
     assert score_quality(documents(spark, []), model).isEmpty()
     scored = score_quality(documents(spark, [(1, "words"), (2, None)]), model)
     assert rows_of(scored, "quality_score") == [(0.5,), (0.0,)]
+
+
+def test_repeated_rows_cannot_swell_the_training_sample(spark):
+    rows = [(None, "a text without an id")] * 500 + [(1, "a repeated row")] * 500 + [(2, "a repeated row"), (3, None)]
+    sample = Counter(text for (text,) in rows_of(sample_texts(documents(spark, rows), len(rows), len(rows))))
+    assert sample == {"a text without an id": 1, "a repeated row": 2, None: 1}

@@ -75,8 +75,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the label model on all documents, and the scorer on about ``sample_rows`` of them, chosen by hash.
 
-    Only ``doc_id``, which may be null or repeated, and ``text`` are read. A null text counts as an empty one, and
-    repeated rows count each time. No documents give a model that scores every text with words as 0.5.
+    Only ``doc_id``, which may be null or repeated, and ``text`` are read. A null text counts as an empty one. Repeated
+    rows count each time for the label model, and once in the sample. No documents give a model that scores every text
+    with words as 0.5.
     """
     if not 0 < len(labellers) <= _MOST_LABELLERS:
         raise ValueError(f"between 1 and {_MOST_LABELLERS} labellers are needed")
@@ -91,10 +92,16 @@ def train_quality_model(
     votes = np.frombuffer(b"".join(pattern for pattern, _ in patterns), np.int8).reshape(-1, len(labellers))
     labels = LabelModel.fit(votes, counts)
 
-    sample = docs.where(f"pmod(xxhash64(doc_id, text), {max(counts.sum(), 1)}) < {sample_rows}").select("text")
+    sample = sample_texts(docs, sample_rows, int(counts.sum()))
     return QualityModel(labels, *_fit_scorer(sample, labellers, labels, feature_bits))
 
 
+def sample_texts(docs: DataFrame, sample_rows: int, all_rows: int) -> DataFrame:
+    """Draw about ``sample_rows`` texts at most. Repeats of a row share its draw, so only one of them is taken."""
+    drawn = docs.where(f"pmod(xxhash64(doc_id, text), {max(all_rows, 1)}) < {sample_rows}")
+    return drawn.select("doc_id", "text").distinct().select("text")
+
+
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``quality_score``, the chance that the whole text is good, and ``keep``: whether it reaches ``threshold``.
 
