@@ -13,6 +13,7 @@ from tieflow.plans.checkpoints import checkpoint, shared_folder
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.ordering import with_running_total
 from tieflow.plans.pairs import pairs_within
+from tieflow.plans.steps import ADAPTIVE_SETTING, planned_once
 
 
 def largest_partition(df):
@@ -86,3 +87,16 @@ def test_pairs_within_lists_each_pair_once(spark, any_scale):
     rows = table(spark, [(key, value) for key, values in groups.items() for value in values * 2], "k INT, v BIGINT")
     expected = [(key, *pair) for key, values in groups.items() for pair in combinations(values, 2)]
     assert_same_rows(pairs_within(rows, ["k"], "v"), expected)
+
+
+@pytest.mark.parametrize(
+    ("before", "partitions", "during"), [("true", 2, "false"), ("true", 200, "true"), ("false", 2, "false")]
+)
+def test_adaptive_execution_pauses_only_with_few_partitions_and_is_restored(spark, before, partitions, during):
+    session = spark.newSession()
+    session.conf.set(ADAPTIVE_SETTING, before)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    with pytest.raises(OverflowError), planned_once(session):
+        assert session.conf.get(ADAPTIVE_SETTING) == during
+        raise OverflowError
+    assert session.conf.get(ADAPTIVE_SETTING) == before

@@ -23,6 +23,7 @@ from tieflow.operators.roots import Roots, numbered_roots
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.limits import WAVE_WORK
+from tieflow.plans.steps import planned_once
 
 # Roots per batch when each has value columns; rows and generated code grow with every one.
 VALUE_LANES = 16
@@ -94,7 +95,7 @@ class LevelSearch:
         network.require_plain()
         self.network, self.seeds, self.detail, self._demand = network, seeds, detail, f"({demand})"
         self._open = "open_" if "open_copies" in network.links.columns else ""
-        with network.adjacency() as adjacency:
+        with planned_once(network.spark), network.adjacency() as adjacency:
             levels = self._forward(adjacency, max_hops, targets)
             if detail >= Detail.FLOWS:
                 levels = self._backward(adjacency, levels)

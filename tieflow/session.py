@@ -10,6 +10,9 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.compress", "true")
+        # Loops repeat their steps, so generated code is kept, and named alike wherever it stands in a plan.
+        .config("spark.sql.codegen.cache.maxEntries", "500")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         # Lets Spark free the checkpoint of a step once nothing refers to it.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
