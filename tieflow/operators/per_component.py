@@ -6,7 +6,7 @@ A component above the limit is never gathered: it goes to the search by joins.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,17 @@ def search_per_component(
     in_task: InTask,
     by_joins: ByJoins,
     then: Callable[[DataFrame], DataFrame] | None = None,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Run distinct ``searches``, each a ``root`` and perhaps a ``target`` in its component, and union the results.
 
     ``in_task`` is a function of ``tieflow.tasks`` that gives the columns of ``schema``, which ``then`` may transform.
     ``by_joins`` takes the network of the large components and the searches in it, and gives the final columns. Searches
-    that do not visit all the edges of their component may say how many they do in ``work``.
+    that do not visit all the edges of their component may say how many they do in ``work``. ``labels`` names
+    further numeric columns of theirs for ``in_task``, which are 0 for edges.
     """
-    spark = network.spark
-    rows = attach(_with_searches(network, searches), network.components.select("id AS src", "component"), ["src"])
+    spark, by_src = network.spark, network.components.select("id AS src", "component")
+    rows = attach(_with_searches(network, searches, labels), by_src, ["src"])
     if not network.components.is_small:
         rows = checkpoint(rows).df
 
@@ -113,11 +115,12 @@ def map_whole_groups(rows: DataFrame, keys: list[str], tasks: int, in_task: InTa
     return rows.repartition(max(1, tasks), *keys).sortWithinPartitions(*keys, "src", "dst").mapInArrow(run, schema)
 
 
-def _with_searches(network: Network, searches: DataFrame) -> DataFrame:
+def _with_searches(network: Network, searches: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """List the links, flagged ``is_edge``, and in the same columns each search from its root to its target."""
     target = "target" if "target" in searches.columns else "root"
     work = "work" if "work" in searches.columns else "NULL"
     blanks = (f"0 AS {name}" for name in network.links.columns if name not in ("src", "dst"))
-    asked = searches.selectExpr("root AS src", f"{target} AS dst", f"double({work}) AS visits", *blanks)
+    asked = searches.selectExpr("root AS src", f"{target} AS dst", f"double({work}) AS visits", *labels, *blanks)
     links = network.links.selectExpr("*", "double(NULL) AS visits", "true AS is_edge")
+    links = links.withColumns(dict.fromkeys(labels, F.lit(0)))
     return links.unionByName(asked.withColumn("is_edge", F.lit(False)))
