@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.brute_force import Graph
+from tieflow.tasks import division
 from tieflow.tasks.arrays import smallest_connected, whole_groups
 from tieflow.tasks.sweep import NearSweep, Pack, edge_loads
 
@@ -49,6 +50,31 @@ def test_closed_form_scores_agree_with_enumeration(rows):
     assert [graph.scores.get((min(row[:2]), max(row[:2])), 0) for row in rows] == pytest.approx(enumerated)
 
 
+@pytest.mark.parametrize("most_wear", [0, 5, np.inf], ids=["always_afresh", "sometimes_afresh", "never_afresh"])
+@MANY_CASES
+@given(rows=ROWS)
+def test_every_removal_has_the_score_that_a_full_scoring_gives(most_wear, rows):
+    graph = Graph([(0, 1), *rows])
+    left = sorted(edge for edge in graph.scores if edge[0] in graph.components[0])
+    src, dst = np.array(left).T.copy()
+    blanks = ("group", "piece", "vertices", "component_edges", "src_degree", "dst_degree")
+    piece = dict.fromkeys(blanks, np.zeros_like(src)) | {"src": src, "dst": dst, "alive": src >= 0}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(division, "_MOST_WEAR", most_wear)
+        (removals,) = division.removal_sequence(piece, tolerance=1e-9, work_limit=np.inf)
+    for removal in removals.sort_by("step").to_pylist():
+        scores, edge = Graph(left).scores, (removal["src"], removal["dst"])
+        assert scores[edge] == pytest.approx(removal["score"], rel=1e-12) == max(scores.values())
+        left.remove(edge)
+    assert not left
+
+
+def test_losing_a_bridge_costs_searches_from_its_smaller_side_only():
+    ids = np.arange(100)
+    chain = Pack(np.zeros_like(ids), ids, ids + 1, ids >= 0)
+    assert division._affected_roots(chain, is_gone=ids == 97).tolist() == [98, 99, 100]
+
+
 @MANY_CASES
 @given(ROWS)
 def test_smallest_connected_names_components(rows):

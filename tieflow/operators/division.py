@@ -1,9 +1,10 @@
 """Communities from removing the busiest edges (Newman and Girvan, 2004).
 
 Pieces that have come apart no longer affect each other's scores, so each is divided on its own, in generations. A
-piece that fits a task is divided there for a bounded amount of work, and any other loses one edge to a scoring whose
-roots are spread over tasks. What is left is checkpointed and dealt out anew. The order in which a component would have
-lost its edges one at a time is then rebuilt by a sort, and a running total of modularity picks the best partition.
+piece that fits a task is divided there for a bounded amount of work, searching again only from roots whose paths used
+the removed edge. Any other loses one edge to a scoring whose roots are spread over tasks. What is left is checkpointed
+and dealt out anew. The order in which a component would have lost its edges one at a time is then rebuilt by a sort,
+and a running total of modularity picks the best partition.
 
 The sort key of a removal is its *history*. Give each removal a place, smaller for a higher score. A removal has to wait
 for those that led to its piece, so its history lists the places, among those and its own, that nothing later exceeds.

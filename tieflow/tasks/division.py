@@ -6,7 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from tieflow.tasks.arrays import Columns, run_starts, smallest_connected
-from tieflow.tasks.sweep import Pack, edge_loads
+from tieflow.tasks.sweep import Pack, Sweep, edge_loads
+
+# A part is scored afresh once the terms that were added up to one of its scores come to this many times that score.
+# Rounding then stays orders of magnitude below the tolerance of a tie.
+_MOST_WEAR = 10_000
 
 
 def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iterator[pa.RecordBatch]:
@@ -22,7 +26,7 @@ def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iter
     """
     group, alive, scale = rows["group"], rows["alive"].copy(), 4 * rows["component_edges"]
     part = group.copy()  # the connected part that a row lies inside; -1 once its ends are apart
-    score = np.zeros(len(group))
+    scores = _Scores(Pack(group, rows["src"], rows["dst"], alive))
     step, gain = np.zeros((2, len(group)), dtype=np.int64)
     inner = np.bincount(group)
     is_whole = inner[group] == rows["component_edges"]
@@ -32,15 +36,18 @@ def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iter
     part_name, part_vertices = rows["piece"].copy(), rows["vertices"].copy()
 
     active = np.arange(len(group))
-    _rescore(rows, active, part, alive, score)
     step_no = 0
     while len(candidates := active[alive[active]]):
         step_no += 1
-        removed = candidates[_first_near_top(group[candidates], score[candidates], tolerance)]
+        removed = candidates[_first_near_top(group[candidates], scores.values[candidates], tolerance)]
         alive[removed], step[removed] = False, step_no
         touched = active[np.isin(part[active], part[removed])]
-        degree_product, part_name[touched], part_vertices[touched] = _rescore(rows, touched, part, alive, score)
-        spent += np.bincount(group[touched], part_vertices[touched], len(spent))
+        ends, is_gone = (part[touched], rows["src"][touched], rows["dst"][touched]), step[touched] == step_no
+        before, after = Pack(*ends, alive[touched] | is_gone), Pack(*ends, alive[touched])
+        label = smallest_connected(len(after.ids), after.src[alive[touched]], after.dst[alive[touched]])
+        searches = scores.update(touched, alive[touched], before, after, is_gone, label)
+        spent += np.bincount(group[touched], searches, len(spent))
+        degree_product, part_name[touched], part_vertices[touched] = _split(rows, touched, part, after, label)
 
         is_cut = part[touched] < 0
         cut_edges = np.bincount(group[touched[is_cut]], minlength=len(inner))
@@ -56,7 +63,7 @@ def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iter
         active = active[~is_left[active]]
 
     report = {name: column for name, column in rows.items() if name != "group"}
-    report |= {"alive": alive, "step": step, "score": score, "gain": gain}
+    report |= {"alive": alive, "step": step, "score": scores.values, "gain": gain}
     report |= {"is_left": is_left, "part": part_name, "part_vertices": part_vertices}
     yield pa.record_batch({name: column[(step > 0) | is_left] for name, column in report.items()})
 
@@ -69,20 +76,51 @@ def _first_near_top(group: np.ndarray, score: np.ndarray, tolerance: float) -> n
     return tied[run_starts(group[tied])]
 
 
-def _rescore(rows: Columns, touched: np.ndarray, part: np.ndarray, alive: np.ndarray, score: np.ndarray) -> tuple:
-    """Update ``score`` and ``part`` of the touched rows.
+class _Scores:
+    """The betweenness of every row, kept current as edges go. A removed edge keeps the score that it went with."""
 
-    Returns, per row, the product of its ends' part degrees, and the smallest id and size of the part at ``src``.
+    def __init__(self, pack: Pack):
+        self.values = edge_loads(pack, np.arange(len(pack.ids)), np.ones(len(pack.src))) / 2
+        self._wear = np.zeros(len(self.values))
+
+    def update(
+        self, rows: np.ndarray, alive: np.ndarray, before: Pack, after: Pack, is_gone: np.ndarray, label: np.ndarray
+    ) -> np.ndarray:
+        """Swap the affected roots' old flows for their new ones. Returns, per row, the searches made in its graph."""
+        ones, roots = np.ones(len(rows)), _affected_roots(before, is_gone)
+        change = edge_loads(after, roots, ones) - edge_loads(before, roots, ones)
+        self._wear[rows] += self.values[rows] + np.abs(change)
+        self.values[rows[alive]] += change[alive]
+
+        worn_parts = label[after.src[alive & (self._wear[rows] > _MOST_WEAR * self.values[rows])]]
+        is_stale = np.isin(label, worn_parts)
+        if len(worn_parts):
+            renewed = alive & is_stale[after.src]
+            self.values[rows[renewed]] = edge_loads(after, np.flatnonzero(is_stale), ones)[renewed] / 2
+            self._wear[rows[renewed]] = 0
+        searched = np.concatenate([before.src[is_gone], before.dst[is_gone], roots, roots, np.flatnonzero(is_stale)])
+        return np.bincount(after.graph_start[searched])[after.graph_start[after.src]]
+
+
+def _affected_roots(pack: Pack, is_gone: np.ndarray) -> np.ndarray:
+    """Find roots that see, exactly once, every pair whose paths change when each graph loses its flagged edge.
+
+    Such a pair has one vertex nearer to either end of the edge, so the smaller of those two sides will do.
     """
-    walkable = alive[touched]
-    pack = Pack(part[touched], rows["src"][touched], rows["dst"][touched], walkable)
-    count = len(pack.ids)
-    score[touched[walkable]] = edge_loads(pack, np.arange(count), np.ones(len(touched)))[walkable] / 2
+    from_src, from_dst = (Sweep(pack, np.sort(end[is_gone])).hops() for end in (pack.src, pack.dst))
+    side = from_src - from_dst
+    majority = np.bincount(pack.graph_start, side)[pack.graph_start]
+    return np.flatnonzero(side == np.where(majority > 0, -1, 1))
+
+
+def _split(rows: Columns, touched: np.ndarray, part: np.ndarray, pack: Pack, label: np.ndarray) -> tuple:
+    """Update ``part`` of the touched rows from the ``label`` of each of their vertices.
 
-    label = smallest_connected(count, pack.src[walkable], pack.dst[walkable])
+    Returns, per row, the product of its ends' part degrees, and the smallest id and size of the part at ``src``.
+    """
     src_part, dst_part = label[pack.src], label[pack.dst]
     part[touched] = np.where(src_part == dst_part, part.max() + 1 + src_part, -1)
-    degree, part_degree = np.zeros((2, count), dtype=np.int64)
+    degree, part_degree = np.zeros((2, len(label)), dtype=np.int64)
     degree[pack.src], degree[pack.dst] = rows["src_degree"][touched], rows["dst_degree"][touched]
     np.add.at(part_degree, label, degree)
     return part_degree[src_part] * part_degree[dst_part], pack.ids[src_part], np.bincount(label)[src_part]
