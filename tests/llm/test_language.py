@@ -77,6 +77,20 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, profiles)
     assert rows_of(keep_known_languages(docs, profiles)) == [(*rows[0], "clutter", "clutter")]
 
 
+def test_an_unlabelled_language_in_a_known_script_is_rejected_once_its_text_is_long_enough(spark, profiles):
+    backwards = prose("south", 400, "new")[::-1]
+    known = [(number, prose(lang, 10**number, "new")) for number in range(4) for lang in SYLLABLES]
+    docs = documents(spark, [*known, (10, backwards[:40]), (11, backwards)])
+    assert keep_known_languages(docs, profiles, min_phrase_bytes=0, tolerance=100).count() == docs.count()
+    assert rows_of(keep_known_languages(docs, profiles, min_phrase_bytes=0)) == [*known, (10, backwards[:40])]
+
+
+def test_a_sample_full_of_near_copies_does_not_make_new_texts_look_foreign(spark):
+    copies = [(number, f"{prose('south', 150, 'copied')} {prose('south', 2, number)}", "south") for number in range(60)]
+    learned = learn_languages(documents(spark, copies, "lang STRING"))
+    assert keep_known_languages(documents(spark, [(1, prose("south", 2_000, "new"))]), learned).count() == 1
+
+
 def test_no_labels_give_no_languages(spark, profiles):
     nothing, docs = documents(spark, [], "lang STRING"), documents(spark, [(1, "words"), (2, "42")])
     assert learn_languages(nothing) == {}

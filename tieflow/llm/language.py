@@ -4,7 +4,7 @@ A text is cut into the longest phrases that a language's labelled sample contain
 n bytes takes log2(n) bits, and the language in which the text takes the fewest bits wins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -24,11 +24,35 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 
-LanguageProfiles = Mapping[str, SuffixAutomaton]
-
 # Control characters read as spaces, and all digits as zero.
 _FOLDING = bytes.maketrans(bytes(range(32)) + b"123456789", b" " * 32 + b"0" * 9)
 
+# An excerpt whose phrases are longer than this on average is a near copy of another, not a new text.
+_COPY_PHRASE_BYTES = 32
+
+# Any text may spend this many phrases on names, codes and the like, so that a short one is not rejected for them.
+_SPARE_PHRASES = 32
+
+
+class Profile(SuffixAutomaton):
+    """The automaton of a language's excerpts.
+
+    ``usual_rate`` is the phrases per byte that nine in ten new texts of the language stay below, as found by parsing
+    half of the excerpts against the other half. Without two different excerpts it is 1, which no text exceeds.
+    """
+
+    def __init__(self, excerpts: Sequence[bytes]):
+        super().__init__(b" ".join(excerpts))
+        self.usual_rate = 1.0
+        if len(excerpts) > 1:
+            held_out = Lanes(excerpts[1::2])
+            rates = SuffixAutomaton(b" ".join(excerpts[::2])).count_phrases(held_out) / held_out.lengths
+            if (is_new := rates * _COPY_PHRASE_BYTES > 1).any():
+                self.usual_rate = float(np.quantile(rates[is_new], 0.9))
+
+
+LanguageProfiles = Mapping[str, Profile]
+
 
 def learn_languages(docs: DataFrame, sample_rows: int = 1_000, excerpt_chars: int = 1_000) -> LanguageProfiles:
     """Build a suffix automaton for every value of ``lang``, from a bounded sample of the labelled documents.
@@ -66,15 +90,24 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return restore(identified, "lang_pred", "score", "phrase_bytes")
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_phrase_bytes: float = 2.0) -> DataFrame:
-    """Drop the documents that are undetermined, or whose mean phrase is shorter than ``min_phrase_bytes``.
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_phrase_bytes: float = 2.0, tolerance: float = 2.0
+) -> DataFrame:
+    """Drop the documents that are undetermined, or unlike even the language that they resemble most.
 
-    The rows that stay are unchanged. Without any language to compare with, only the texts without a letter go.
+    A text in an unknown script has a mean phrase shorter than ``min_phrase_bytes``. One in an unknown language of a
+    known script needs over ``tolerance`` times the phrases that are usual for the winner; a sentence or two is too
+    little to tell, and stays. The rows that stay are unchanged. Without any language to compare with, only the texts
+    without a letter go.
     """
     rows, restore = set_aside(docs, "text")
     if not profiles:
         return restore(rows.where(F.col("text").rlike(_LETTER)))
-    return restore(identify_languages(rows, profiles).where(f"score > 0 AND phrase_bytes >= {min_phrase_bytes}"))
+    rates = F.map_from_arrays(F.lit(list(profiles)), F.lit([profile.usual_rate for profile in profiles.values()]))
+    allowed = tolerance * rates[F.col("lang_pred")] * F.octet_length("text") + _SPARE_PHRASES
+    is_usual = F.octet_length("text") <= allowed * F.col("phrase_bytes")
+    readable = identify_languages(rows, profiles).where(f"score > 0 AND phrase_bytes >= {min_phrase_bytes}")
+    return restore(readable.where(is_usual))
 
 
 def _normalised(texts: pa.StringArray) -> list[bytes]:
@@ -82,7 +115,7 @@ def _normalised(texts: pa.StringArray) -> list[bytes]:
 
 
 def _build_automaton(sample: pa.Table) -> pa.Table:
-    automaton = SuffixAutomaton(b" ".join(sorted(set(_normalised(texts_of(sample))))))
+    automaton = Profile(sorted(set(_normalised(texts_of(sample)))))
     return pa.table({"lang": sample["lang"][:1], "automaton": [cloudpickle.dumps(automaton)]})
 
 
