@@ -54,15 +54,20 @@ class Extension:
         return pa.record_batch(columns | {new.name: pa.array(values[new.name], new.type) for new in self._added})
 
 
-def map_slices(docs: DataFrame, process: Callable[[Batches], Batches], schema: T.StructType | str) -> DataFrame:
-    """Run ``process`` on the bounded slices of each partition's documents.
+def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: T.StructType | str) -> DataFrame:
+    """Run ``process`` on the Arrow batches of each partition of bulky rows.
 
     Both the JVM and Python buffer a whole Arrow batch outside the heap, some of it twice. Unless the session names its
-    own limit on their size, that is therefore set to one slice.
+    own limit on their size, as one from ``session_builder`` does, that is therefore set to one slice.
     """
-    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    return docs.mapInArrow(lambda batches: process(in_slices(batches)), schema)
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(process, schema)
+
+
+def map_slices(docs: DataFrame, process: Callable[[Batches], Batches], schema: T.StructType | str) -> DataFrame:
+    """Run ``process`` on the bounded slices of each partition's documents."""
+    return map_batches(docs, lambda batches: process(in_slices(batches)), schema)
 
 
 def with_fields(docs: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], Mapping[str, Any]]) -> DataFrame:
