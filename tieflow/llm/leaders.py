@@ -9,6 +9,9 @@ from tieflow.llm.arrays import ranges
 # Bounds are widened by this share, which is far more than rounding can move them.
 SLACK = 1e-9
 
+# An integer score that does not fit in 64 bits is reported as this, or as its negative.
+SATURATED = 2**63 - 1
+
 _SCORES_AT_ONCE = 1 << 20
 
 
@@ -22,6 +25,17 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def integer_products(left: np.ndarray, right: np.ndarray, at_most: np.ndarray) -> np.ndarray:
+    """Multiply pairs of rows of whole numbers exactly. ``at_most`` bounds each product's size, as the norms do."""
+    scores, is_safe = np.empty(len(left), np.int64), at_most < 2.0**62
+    with np.errstate(invalid="ignore"):
+        scores[is_safe] = np.einsum("ij,ij->i", left[is_safe].astype(np.int64), right[is_safe].astype(np.int64))
+    for pair in np.flatnonzero(~is_safe):
+        product = sum(int(x) * int(y) for x, y in zip(left[pair].tolist(), right[pair].tolist(), strict=True))
+        scores[pair] = max(-SATURATED, min(product, SATURATED))
+    return scores
+
+
 class Leaders:
     """The ``k`` best rows of ``stored`` for each row of ``probes``, among those that have been offered so far.
 

@@ -15,10 +15,10 @@ from tieflow.plans.joins import attach
 from tieflow.plans.ordering import top_per_group
 
 
-def finite_vectors(table: DataFrame) -> DataFrame:
-    """Select ``(vec_id, embedding)`` in double precision, from the rows with an id and only finite components."""
+def finite_vectors(table: DataFrame, *kept: str) -> DataFrame:
+    """Select ``(vec_id, embedding, *kept)``, in double precision, from the rows with an id and finite components."""
     in_doubles = "CAST(embedding AS ARRAY<DOUBLE>) AS embedding"
-    rows = only(table, "vec_id", "embedding").selectExpr("bigint(vec_id) AS vec_id", in_doubles)
+    rows = only(table, "vec_id", "embedding", *kept).selectExpr("bigint(vec_id) AS vec_id", in_doubles, *kept)
     return rows.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('infinity'))")
 
 
