@@ -16,3 +16,6 @@ PAGE_FINGERPRINTS = Limit("spark.tieflow.llm.pageFingerprints", 1_024)
 
 # The bytes of stored vectors, and of query vectors, that meet in one task.
 BLOCK_BYTES = Limit("spark.tieflow.llm.blockBytes", 8 << 20)
+
+# The sources of a language in one block of an audit. A task compares two blocks at most.
+TILE_SOURCES = Limit("spark.tieflow.llm.tileSources", 128)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.llm.approximate_search import approximate_neighbours
+from tieflow.llm.divergence import audit_sources
 from tieflow.llm.exact_search import exact_top_k
 from tieflow.llm.language import identify_languages, learn_languages
 from tieflow.llm.line_dedup import drop_repeated_lines, index_lines
@@ -96,6 +97,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity")
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two sources of a language by their terms, and name the 200 terms that each overuses most."""
+    return audit_sources(_documents(spark, data_dir), min_docs=3).report(top_terms=200)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -139,3 +145,39 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 10
 """
+
+SOURCE_DIVERGENCES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) term FROM docs),
+kept AS (SELECT lang, term, count(*) AS total FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+groups AS (SELECT DISTINCT lang, source FROM docs),
+cells AS (
+    SELECT lang, source, term, total::HUGEINT AS total, coalesce(count, 0)::HUGEINT AS count
+    FROM groups JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS count FROM uses GROUP BY ALL) USING (lang, source, term)
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (count + 1) // sum(count + 1) OVER own AS p,
+        1 + 1000000000 * (total + 1) // sum(total + 1) OVER own AS q
+    FROM cells WINDOW own AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM groups JOIN (SELECT lang, source AS item FROM groups) USING (lang) LEFT JOIN sums USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE count > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 200
+"""
