@@ -13,6 +13,8 @@ def session_builder(app_name: str) -> SparkSession.Builder:
         # Loops repeat their steps, so generated code is kept, and named alike wherever it stands in a plan.
         .config("spark.sql.codegen.cache.maxEntries", "500")
         .config("spark.sql.codegen.useIdInClassName", "false")
+        # The JVM and Python both buffer a whole Arrow batch outside the heap.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
         # Lets Spark free the checkpoint of a step once nothing refers to it.
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
