@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
 from tieflow.plans.limits import TASK_ROWS
 
 
@@ -54,3 +54,10 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+
+
+def top_per_large_group(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int) -> DataFrame:
+    """Do as ``top_per_group`` does, for groups that span most partitions. Their leaders are merged in two steps."""
+    lanes = math.isqrt(shuffle_partitions(df.sparkSession)) + 1
+    shortlist = top_per_group(df.withColumn("_lane", F.spark_partition_id() % lanes), [*by, "_lane"], order, count)
+    return top_per_group(shortlist.drop("_lane", "rank_no"), by, order, count)
