@@ -1,5 +1,8 @@
 """Language identification: the parse against brute force, and the predictions on held-out texts."""
 
+import math
+from unittest.mock import Mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from tests.compare import rows_of
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clutter
 from tieflow.llm.automaton import Lanes, SuffixAutomaton
-from tieflow.llm.language import identify_languages, keep_known_languages, learn_languages
+from tieflow.llm.language import SampleSize, identify_languages, keep_known_languages, learn_languages
 
 REPETITIVE = st.lists(st.tuples(st.text("abcé", min_size=1, max_size=6), st.integers(1, 150)), max_size=8).map(
     lambda parts: "".join(part * times for part, times in parts).encode()
@@ -66,9 +69,44 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert rows_of(identify_languages(twins, learn_languages(twins)), "lang_pred", "score") == [("a", 0.5)] * 2
 
 
-def test_the_sample_is_bounded(spark):
-    docs = documents(spark, [(number, prose("south", 400, number), "south") for number in range(30)], "lang STRING")
-    assert learn_languages(docs, sample_rows=4, excerpt_chars=50)["south"].text_bytes in range(200, 300)
+def test_the_sample_is_bounded_by_taking_fewer_texts_and_never_by_cutting_one(spark):
+    texts = [prose("north", 400, number).encode("ascii", "ignore")[:999].decode() for number in range(30)]
+    rows = [*((number, text, "north") for number, text in enumerate(texts)), (30, "long " * 9_000, "north")]
+    docs = documents(spark, rows, "lang STRING")
+    for size, taken in ((SampleSize(4, 5_000), 4), (SampleSize(text_bytes=3_500), 3), (SampleSize(total_bytes=10), 1)):
+        assert learn_languages(docs, size)["north"].text_bytes == 1_000 * taken - 1
+
+
+def test_texts_with_digits_in_the_middle_teach_their_language(spark):
+    rows = [(n, f"{prose(lang, 60, n)} {'1234567890' * 300} {prose(lang, 60, -n)}", lang) for n, lang in enumerate(SYLLABLES)]
+    unseen = documents(spark, [(9, prose(lang, 40, "new"), lang) for lang in SYLLABLES], "lang STRING")
+    found = identify_languages(unseen, learn_languages(documents(spark, rows, "lang STRING")))
+    assert all(lang == predicted for lang, predicted in rows_of(found, "lang", "lang_pred"))
+
+
+def test_over_a_thousand_labels_are_all_learned(spark):
+    rows = [(number, prose("south", 12, number), f"dialect {number}") for number in range(1_001)]
+    learned = learn_languages(documents(spark, rows, "lang STRING"))
+    assert len(learned) == len(rows)
+    assert identify_languages(documents(spark, [rows[777][:2]]), learned).first().lang_pred == "dialect 777"
+
+
+def test_predictions_and_scores_equal_those_of_a_plain_search(spark):
+    samples = {lang: prose(lang, 80, "sample").lower() for lang in sorted(SYLLABLES)}
+    learned = learn_languages(documents(spark, [(1, text, lang) for lang, text in samples.items()], "lang STRING"))
+    texts = [f"{prose('north', n, n)} {prose('south', 12 - n, n)} {prose('east', n % 5, n)}".lower() for n in range(12)]
+    for row in identify_languages(documents(spark, enumerate(texts)), learned).collect():
+        text, encoded = row.text.encode(), {lang: sample.encode() for lang, sample in samples.items()}
+        bits = {lang: phrases_by_search(text, known) * (8 + math.log2(len(known))) for lang, known in encoded.items()}
+        likelihoods = [2 ** (-cost / len(text)) for cost in bits.values()]
+        assert (row.lang_pred, row.score) == (min(bits, key=bits.get), pytest.approx(max(likelihoods) / sum(likelihoods)))
+
+
+def test_a_long_run_of_one_byte_is_read_in_a_few_passes(monkeypatch):
+    automaton = SuffixAutomaton(b"0000000 x")
+    monkeypatch.setattr(automaton, "_read", passes := Mock(wraps=automaton._read))
+    assert automaton.count_phrases(Lanes([b"0" * 1_400_000, b"x"])).tolist() == [200_000, 1]
+    assert passes.call_count <= 4
 
 
 def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, profiles):

@@ -1,6 +1,8 @@
 """Suffix automata (Blumer et al., 1985) that cut many texts at once into their longest known phrases."""
 
+import math
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 
@@ -12,6 +14,9 @@ _PADDING, _FREE = 0x00, 0xFF
 _LANE_BYTES = 512
 _RUN_UP_BYTES = 48
 
+# Wrong lanes are read side by side while there are this many, and each pass leaves no more than this share of them.
+_LEAST_LANES, _LEAST_PROGRESS = 64, 0.9
+
 
 class Lanes:
     """Texts cut into lanes of equal length, so that one array operation reads the next byte of every lane."""
@@ -46,16 +51,35 @@ class SuffixAutomaton:
         """Count each text's phrases, each the longest match that the rest begins with, or else one unknown byte.
 
         A lane starts in the state where the one before it ends. That state is first guessed from a short run-up, and
-        lanes are read again until every guess has proved right, so the count is that of one pass over the whole text.
+        lanes with a wrong guess are read again, so the count is that of one pass over the whole text.
         """
         stuck = np.full(lanes.steps.shape[1], self._stuck, self._table.dtype)
         starts = np.roll(self._read(lanes.steps[-_RUN_UP_BYTES:], stuck)[0], 1)
         ends, phrases = self._read(lanes.steps, starts)
-        while len(wrong := np.flatnonzero(starts != np.roll(ends, 1))):
+        wrong, before = np.flatnonzero(starts != np.roll(ends, 1)), math.inf
+        while _LEAST_LANES <= len(wrong) <= before * _LEAST_PROGRESS:
             starts[wrong] = ends[wrong - 1]
             ends[wrong], phrases[wrong] = self._read(lanes.steps.take(wrong, axis=1), starts[wrong])
+            wrong, before = np.flatnonzero(starts != np.roll(ends, 1)), len(wrong)
+
+        # In a periodic text, such as a run of blanks, a wrong start is never forgotten. Its lanes are read in turn.
+        read_lane = cache(self._read_lane)
+        for lane in wrong.tolist():
+            while lane < len(starts) and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = read_lane(lanes.steps[:, lane].tobytes(), int(starts[lane]))
+                lane += 1
         return sums_within(phrases, lanes.bounds) - lanes.padding
 
+    def _read_lane(self, text: bytes, state: int) -> tuple[int, int]:
+        table, restart, phrases = memoryview(self._table), memoryview(self._restart), 0
+        for byte in text:
+            if (slot := table[state + byte]) & 0xFF == byte:
+                state = slot >> 8
+            else:
+                state, phrases = restart[byte], phrases + 1
+        return state, phrases
+
     def _read(self, steps: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         phrases = np.zeros(len(states), np.uint16)
         for symbols in steps:

@@ -5,20 +5,22 @@ n bytes takes log2(n) bits, and the language in which the text takes the fewest
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import as_objects
 from tieflow.llm.automaton import Lanes, SuffixAutomaton
 from tieflow.llm.frames import broadcast, only, set_aside, with_fields
 from tieflow.llm.text import texts_of
-from tieflow.plans.ordering import top_per_group
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
+from tieflow.plans.joins import attach
+from tieflow.plans.ordering import top_per_large_group
 
 UNDETERMINED = "und"
 
@@ -27,7 +29,7 @@ _LETTER = r"\p{L}"
 # Control characters read as spaces, and all digits as zero.
 _FOLDING = bytes.maketrans(bytes(range(32)) + b"123456789", b" " * 32 + b"0" * 9)
 
-# An excerpt whose phrases are longer than this on average is a near copy of another, not a new text.
+# A text whose phrases are longer than this on average is a near copy of another, not a new text.
 _COPY_PHRASE_BYTES = 32
 
 # Any text may spend this many phrases on names, codes and the like, so that a short one is not rejected for them.
@@ -35,18 +37,18 @@ _SPARE_PHRASES = 32
 
 
 class Profile(SuffixAutomaton):
-    """The automaton of a language's excerpts.
+    """The automaton of a language's texts.
 
     ``usual_rate`` is the phrases per byte that nine in ten new texts of the language stay below, as found by parsing
-    half of the excerpts against the other half. Without two different excerpts it is 1, which no text exceeds.
+    half of the texts against the other half. Without two different texts it is 1, which no text exceeds.
     """
 
-    def __init__(self, excerpts: Sequence[bytes]):
-        super().__init__(b" ".join(excerpts))
+    def __init__(self, texts: Sequence[bytes]):
+        super().__init__(b" ".join(texts))
         self.usual_rate = 1.0
-        if len(excerpts) > 1:
-            held_out = Lanes(excerpts[1::2])
-            rates = SuffixAutomaton(b" ".join(excerpts[::2])).count_phrases(held_out) / held_out.lengths
+        if len(texts) > 1:
+            held_out = Lanes(texts[1::2])
+            rates = SuffixAutomaton(b" ".join(texts[::2])).count_phrases(held_out) / held_out.lengths
             if (is_new := rates * _COPY_PHRASE_BYTES > 1).any():
                 self.usual_rate = float(np.quantile(rates[is_new], 0.9))
 
@@ -54,24 +56,31 @@ class Profile(SuffixAutomaton):
 LanguageProfiles = Mapping[str, Profile]
 
 
-def learn_languages(docs: DataFrame, sample_rows: int = 1_000, excerpt_chars: int = 1_000) -> LanguageProfiles:
-    """Build a suffix automaton for every value of ``lang``, from a bounded sample of the labelled documents.
+class SampleSize(NamedTuple):
+    """Bounds the labelled rows that are learned from, and so the model, which takes about 20 bytes per byte of text.
 
-    The languages share ``sample_rows`` documents equally, chosen by hash, and each document gives ``excerpt_chars``
-    characters from its middle. That bounds the model, at about 20 bytes for each sampled byte. Rows without a label or
-    without a letter teach nothing, repeated excerpts count once, and no rows give a model without languages.
+    A language gets at most ``rows`` texts, and fewer if they come to more than ``text_bytes`` or to more than its even
+    share of ``total_bytes``. It always gets one, and no text is ever cut.
+    """
+
+    rows: int = 250
+    text_bytes: int = 256 << 10
+    total_bytes: int = 8 << 20
+
+
+def learn_languages(docs: DataFrame, size: SampleSize | None = None) -> LanguageProfiles:
+    """Build a suffix automaton for every value of ``lang``, from the whole texts of a bounded sample of its rows.
+
+    Rows are chosen by hash. A text that alone exceeds the language's bytes is taken only if there is no shorter one.
+    Rows without a label or without a letter teach nothing, repeated texts count once, and no rows give a model without
+    languages.
     """
     labelled = only(docs, "doc_id", "lang", "text").where("lang IS NOT NULL")
-    languages = labelled.select("lang").distinct().count()
-    if languages > sample_rows:
-        raise ValueError(f"{languages} languages cannot share {sample_rows} sample rows")
-
-    middle = F.expr(f"substring(text, greatest(char_length(text) - {excerpt_chars}, 0) DIV 2 + 1, {excerpt_chars})")
-    excerpts = labelled.where(F.col("text").rlike(_LETTER)).select(
-        "lang", F.xxhash64("doc_id", "text").alias("draw"), middle.alias("text")
-    )
-    sample = top_per_group(excerpts, ["lang"], ["draw"], sample_rows // max(languages, 1))
-    automata = sample.groupBy("lang").applyInArrow(_build_automaton, "lang STRING, automaton BINARY")
+    drawn = labelled.selectExpr("string(lang) AS lang", "xxhash64(doc_id, text) AS draw", "text")
+    chosen = _choose_rows(drawn, size or SampleSize())
+    sample = attach(drawn, chosen, ["lang", "draw"], "left_semi").select("lang", "text").distinct()
+    by_language = sample.repartition(shuffle_partitions(docs.sparkSession), "lang").groupBy("lang")
+    automata = by_language.applyInArrow(_build_automaton, "lang STRING, automaton BINARY")
     return {lang: cloudpickle.loads(automaton) for lang, automaton in sorted(automata.collect())}
 
 
@@ -110,6 +119,15 @@ def keep_known_languages(
     return restore(readable.where(is_usual))
 
 
+def _choose_rows(drawn: DataFrame, size: SampleSize) -> Checkpoint:
+    """Pick the sample as ``(lang, draw)``, without moving any text."""
+    budget = min(size.text_bytes, size.total_bytes // max(drawn.select("lang").distinct().count(), 1))
+    sized = drawn.where(F.col("text").rlike(_LETTER)).selectExpr("lang", "draw", "octet_length(text) AS size")
+    first = top_per_large_group(sized, ["lang"], [F.greatest("size", F.lit(budget)), "draw"], size.rows)
+    summed = first.withColumn("so_far", F.sum("size").over(Window.partitionBy("lang").orderBy("rank_no")))
+    return checkpoint(summed.where(f"rank_no = 1 OR so_far <= {budget}").select("lang", "draw"))
+
+
 def _normalised(texts: pa.StringArray) -> list[bytes]:
     return [text.translate(_FOLDING) for text in as_objects(pc.utf8_lower(texts).cast(pa.binary()))]
 
