@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clutter
 from tieflow.llm import text, tokenizing
-from tieflow.llm.grammar import Grammar
+from tieflow.llm.grammar import LEAST_COUNT, Grammar
 from tieflow.llm.packing import AttentionCost, Piece, assign_pieces, pack_sequences, pieces_of
 from tieflow.llm.token_store import read_documents, read_span, write_token_store
 from tieflow.llm.tokenizing import Encoder
@@ -148,10 +148,10 @@ def test_any_span_of_a_grammar_decodes(phrases, data):
 
 
 def test_rules_nest_and_know_their_lengths():
-    grammar = Grammar.compress(np.array([7, 9] * 64, np.uint32))
+    grammar = Grammar.compress(np.array([7, 9] * 80, np.uint32))
     assert grammar.rules.tolist() == [[0, 1], [2, 2], [3, 3], [4, 4], [5, 5]]
     assert grammar.lengths.tolist() == [1, 1, 2, 4, 8, 16, 32]
-    assert grammar.symbols.tolist() == [6] * 4
+    assert grammar.symbols.tolist() == [6] * 5
 
 
 def test_a_large_alphabet_gets_wide_symbols():
@@ -161,6 +161,54 @@ def test_a_large_alphabet_gets_wide_symbols():
     assert np.array_equal(grammar.decode(0, len(ids)), ids)
 
 
+def plain_re_pair(ids):
+    """Replace the most frequent pair, one at a time. Returns the numbers of symbols and rules."""
+    text, rules = "".join(map(chr, ids)), 0
+    while True:
+        pair = max({text[place : place + 2] for place in range(len(text) - 1)}, key=lambda pair: (text.count(pair), pair))
+        if text.count(pair) < LEAST_COUNT:
+            return len(text), rules
+        text, rules = text.replace(pair, chr(0x10000 + rules)), rules + 1
+
+
+def test_a_grammar_is_about_as_small_as_that_of_one_pair_at_a_time(ids_of):
+    ids = ids_of(prose("south", 1_500, 0)) + ids_of(prose("north", 60, 0)) * 7
+    grammar, (symbols, rules) = Grammar.compress(np.array(ids, np.uint32)), plain_re_pair(ids)
+    assert len(grammar.symbols) + 4 * len(grammar.rules) <= 1.06 * (symbols + 4 * rules)
+
+
+@settings(max_examples=150, deadline=None)
+@given(PHRASES)
+def test_no_pair_that_would_pay_for_a_rule_is_left(phrases):
+    ids = np.array([value for phrase, times in phrases for value in phrase * times], np.uint32)
+    left = "".join(map(chr, Grammar.compress(ids).symbols))
+    assert all(left.count(left[place : place + 2]) < LEAST_COUNT for place in range(len(left) - 1))
+
+
+@pytest.mark.parametrize(("length", "symbol_bytes"), [(30_000, 2), (90_000, 4)])
+def test_copies_of_a_long_block_shrink_to_a_few_symbols_that_widen_as_needed(length, symbol_bytes):
+    ids = np.tile(np.random.default_rng(0).integers(0, 20_000, length), 16).astype(np.uint32)
+    grammar = Grammar.from_bytes(**Grammar.compress(ids).to_bytes())
+    assert len(grammar.symbols) < 64 and grammar.symbols.itemsize == symbol_bytes
+    assert np.array_equal(grammar.decode(0, len(ids)), ids)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(1, 70), min_size=1, max_size=30), st.integers(1, 32))
+def test_the_assignment_equals_a_plain_greedy_loop(lengths, capacity):
+    cost, expected, left = AttentionCost(), [], dict(enumerate(lengths))
+    room = [capacity] * -(-sum(lengths) // capacity)
+    load = [0.0] * len(room)
+    while left[document := max(left, key=lambda document: (left[document], -document))]:
+        fitting = [sequence for sequence, free in enumerate(room) if free >= min(left[document], capacity)]
+        sequence = min(fitting, key=load.__getitem__) if fitting else room.index(max(room))
+        length = min(left[document], room[sequence])
+        expected.append(Piece(sequence, capacity - room[sequence], document, lengths[document] - left[document], length))
+        room[sequence], left[document] = room[sequence] - length, left[document] - length
+        load[sequence] += cost.of(length)
+    assert list(assign_pieces(lengths, capacity, cost)) == expected
+
+
 def test_store_reads_back_in_order_and_from_any_position(spark, tmp_path, tokenizer_path, ids_of, monkeypatch):
     monkeypatch.setattr(text, "SLICE_BYTES", 4_000)
     shuffled, store = random.Random(0).sample(CORPUS, len(CORPUS)), str(tmp_path / "store")

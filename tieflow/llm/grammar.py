@@ -3,22 +3,18 @@
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 
-from tieflow.llm.arrays import as_binary, bounds_of, from_binary
+from tieflow.llm.arrays import as_binary, bounds_of, from_binary, scramble
 from tieflow.llm.tokenizing import ID_TYPE
 
 # A rule takes the room of four symbols, so a rarer pair does not pay for one.
-_LEAST_COUNT = 5
+LEAST_COUNT = 5
 
-# The first round takes this many pairs, and each later one twice as many as the one before.
-_FIRST_ROUND_PAIRS = 2_048
-
-# A round that shortens the sequence by less than this share is the last.
-_LEAST_GAIN = 0.1
+# A round takes the pairs that are at most this many times rarer than the most frequent one.
+_ROUND_SPAN = 32
 
 _SYMBOLS_PER_MARK = 256
-_SLOT_BITS = 18
-_NO_RANK = 2**16 - 1
 
 
 class Grammar(NamedTuple):
@@ -36,32 +32,29 @@ class Grammar(NamedTuple):
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> Self:
-        """Replace the most frequent pairs by new symbols, round after round, while that still pays.
+        """Replace the most frequent pairs by new symbols, round after round, until no pair would pay for a rule.
 
-        A round replaces many different pairs at once. Where two overlap, the more frequent one wins.
+        A round replaces many different pairs at once. Where two overlap, the more frequent one wins. Symbols take 16
+        bits if that is enough for all of them, and else 32.
         """
         alphabet, symbols = _renumber(ids)
-        symbols = symbols.astype(_symbol_type(len(alphabet)))
-        rules, lengths = np.zeros((0, 2), symbols.dtype), np.ones(len(alphabet), "<u4")
-        most_pairs, gain = _FIRST_ROUND_PAIRS, 1.0
-        while gain >= _LEAST_GAIN and len(symbols) > _LEAST_COUNT:
-            unused = np.iinfo(symbols.dtype).max - len(lengths)
-            shorter, new_rules = _replace_pairs(symbols, len(lengths), min(most_pairs, unused // 2, _NO_RANK))
-            rules = np.concatenate([rules, new_rules])
+        sequence, rules, lengths = _Sequence(symbols), [np.zeros((0, 2), np.int32)], np.ones(len(alphabet), "<u4")
+        while len(new_rules := sequence.replace_pairs(first_unused=len(lengths))):
+            rules.append(new_rules)
             lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=lengths.dtype)])
-            symbols, gain, most_pairs = shorter, 1 - len(shorter) / len(symbols), 2 * most_pairs
+        symbols, rules = (part.astype(_symbol_type(len(lengths))) for part in (sequence.joined(), np.concatenate(rules)))
         marks = bounds_of(lengths.take(symbols))[:-1:_SYMBOLS_PER_MARK]
         return cls(alphabet.astype(ID_TYPE), rules, lengths, symbols, marks.astype("<i8"))
 
     @classmethod
     def from_bytes(cls, alphabet: bytes, rules: bytes, lengths: bytes, symbols: bytes, marks: bytes) -> Self:
         """Read the fields that ``to_bytes`` wrote."""
-        terminals = np.frombuffer(alphabet, ID_TYPE)
-        symbol_type = _symbol_type(len(terminals))
+        expansions = np.frombuffer(lengths, "<u4")
+        symbol_type = _symbol_type(len(expansions))
         return cls(
-            terminals,
+            np.frombuffer(alphabet, ID_TYPE),
             np.frombuffer(rules, symbol_type).reshape(-1, 2),
-            np.frombuffer(lengths, "<u4"),
+            expansions,
             np.frombuffer(symbols, symbol_type),
             np.frombuffer(marks, "<i8"),
         )
@@ -92,8 +85,57 @@ class Grammar(NamedTuple):
         return ids, bounds
 
 
-def _symbol_type(terminals: int) -> str:
-    return "<u2" if terminals <= 2**15 else "<u4"
+class _Sequence:
+    """Symbols under compression, of which only those are worked on that may still become part of a pair.
+
+    A new pair is no more frequent than the pair that met at the same place before. So a place where a rare pair meets is
+    closed for good, and a symbol between two closed places is final.
+    """
+
+    def __init__(self, symbols: np.ndarray):
+        self._all = symbols.copy()
+        self._symbols, self._places = symbols, np.arange(len(symbols), dtype=np.int32)
+        self._is_open = self._places < len(symbols) - 1
+
+    def joined(self) -> np.ndarray:
+        """Return the whole sequence as it stands."""
+        return self._all.compress(self._all >= 0)
+
+    def replace_pairs(self, first_unused: int) -> np.ndarray:
+        """Run one round and return the rules of its new symbols. There are none only if no pair pays."""
+        symbols, lefts = self._symbols, np.flatnonzero(self._is_open)
+        # Read with a stride of one symbol, an integer of twice the width is a pair.
+        encoded = pa.array(np.ndarray(len(symbols[1:]), "<u8", symbols, strides=4)[lefts]).dictionary_encode()
+        pairs, pair_no = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        overlapping = _every_second_of_runs(pair_no, lefts)
+        counts = np.bincount(pair_no)
+        usable = counts - np.bincount(pair_no[overlapping], minlength=len(pairs))
+
+        # Ties go by hash. In the order of their symbols, a long copied passage could shrink by one pair per round.
+        taken = np.flatnonzero(usable >= max(LEAST_COUNT, usable.max(initial=0) / _ROUND_SPAN))
+        ranks = np.zeros(len(pairs), np.int32)
+        ranks[taken[np.lexsort((scramble(pairs[taken]), usable[taken]))]] = np.arange(1, len(taken) + 1)
+        priority = np.zeros(len(symbols), np.int32)
+        priority[lefts], priority[lefts[overlapping]] = ranks.take(pair_no), 0
+        won = np.flatnonzero(_greedy_matching(priority).take(lefts))
+        pays = np.bincount(pair_no.take(won), minlength=len(pairs)) >= LEAST_COUNT
+        won = won.compress(pays.take(pair_no.take(won)))
+
+        self._is_open[lefts] = (counts >= LEAST_COUNT).take(pair_no)
+        self._merge(lefts.take(won), (first_unused - 1 + np.cumsum(pays, dtype=np.int32)).take(pair_no.take(won)))
+        return pairs[pays].view("<i4").reshape(-1, 2)
+
+    def _merge(self, lefts: np.ndarray, new_symbols: np.ndarray) -> None:
+        is_kept = self._is_open | np.roll(self._is_open, 1)
+        self._symbols[lefts] = self._all[self._places.take(lefts)] = new_symbols
+        self._all[self._places.take(lefts + 1)], is_kept[lefts + 1] = -1, False
+        self._is_open[lefts] = self._is_open.take(lefts + 1)
+        kept = np.flatnonzero(is_kept)
+        self._symbols, self._places, self._is_open = (part.take(kept) for part in (self._symbols, self._places, self._is_open))
+
+
+def _symbol_type(symbols: int) -> str:
+    return "<u2" if symbols <= 2**16 else "<u4"
 
 
 def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,48 +145,19 @@ def _renumber(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(occurs), (np.cumsum(occurs, dtype=np.int32) - 1).take(values)
 
 
-def _replace_pairs(symbols: np.ndarray, first_unused: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace the ``most`` frequent pairs. Returns the shorter sequence and the rules of its new symbols."""
-    # Read with a stride of one symbol, an integer of twice the width is a pair.
-    pair_type = np.dtype(f"<u{2 * symbols.itemsize}")
-    pairs = np.ndarray(len(symbols) - 1, pair_type, symbols, strides=symbols.strides).copy()
-    frequent = _most_frequent(pairs, most)
-    if not len(frequent):
-        return symbols, np.zeros((0, 2), symbols.dtype)
-
-    rank = np.pad(_rank_in(frequent, pairs), 1, constant_values=_NO_RANK)
-    rank[1 + _every_second_of_runs(pairs)] = _NO_RANK
-    places = np.flatnonzero((rank[1:-1] < rank[:-2]) & (rank[1:-1] < rank[2:]))
-    used, rule = _renumber(rank[1:].take(places))
-
-    replaced, is_kept = symbols.copy(), np.ones(len(symbols), bool)
-    replaced[places], is_kept[1:][places] = first_unused + rule, False
-    return replaced.compress(is_kept), frequent[used].view(symbols.dtype).reshape(-1, 2)
-
-
-def _most_frequent(pairs: np.ndarray, most: int) -> np.ndarray:
-    ordered = np.sort(pairs)
-    # Only a value that occurs often enough recurs this far on, and the stretch where it does tells its count.
-    recurs = ordered[_LEAST_COUNT - 1 :] == ordered[: 1 - _LEAST_COUNT]
-    starts, stops = np.flatnonzero(np.diff(recurs, prepend=False, append=False)).reshape(-1, 2).T
-    return ordered[starts[np.argsort(starts - stops, kind="stable")[:most]]]
-
-
-def _rank_in(frequent: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Find each pair's place among the frequent ones. Of two that share a hash slot, the rarer waits a round."""
-    bits = 8 * pairs.itemsize
-
-    def slots(keys: np.ndarray) -> np.ndarray:
-        return (keys * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))) >> (bits - _SLOT_BITS)
-
-    table = np.full(1 << _SLOT_BITS, len(frequent) - 1, np.uint16)
-    np.minimum.at(table, slots(frequent), np.arange(len(frequent), dtype=np.uint16))
-    rank = table.take(slots(pairs).astype(np.intp))
-    return rank | ((frequent.take(rank) != pairs) * np.uint16(_NO_RANK))
+def _greedy_matching(priority: np.ndarray) -> np.ndarray:
+    """Flag the places that are won if each, by falling priority above 0, is taken unless a neighbour has been."""
+    waiting, is_won = np.pad(priority, 1), np.zeros(len(priority), bool)
+    while (wins := (waiting[1:-1] > waiting[:-2]) & (waiting[1:-1] > waiting[2:])).any():
+        is_won |= wins
+        is_decided = np.pad(wins, 1)
+        waiting[1:-1] *= ~(is_decided[:-2] | wins | is_decided[2:])
+    return is_won
 
 
-def _every_second_of_runs(pairs: np.ndarray) -> np.ndarray:
+def _every_second_of_runs(pairs: np.ndarray, places: np.ndarray) -> np.ndarray:
     """In a run of one symbol the pairs overlap each other. Find the second, the fourth and so on."""
     repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
+    repeats = repeats[places[repeats] == places[repeats - 1] + 1]
     run_start = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     return repeats[(repeats - run_start) % 2 == 0]
