@@ -9,9 +9,6 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # Before any data is seen, a labeller is taken to be right this often, with the force of this many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = {GOOD: 0.99, BAD: 0.6}, 2.0
 
-# Bad items are of many kinds and no labeller sees them all, so passing one test is never strong evidence.
-_MOST_ACCURACY_ON_BAD = 0.7
-
 _MOST_STEPS, _TOLERANCE = 500, 1e-9
 
 
@@ -26,7 +23,8 @@ class LabelModel(NamedTuple):
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> Self:
         """Run expectation-maximisation on the distinct rows of votes and how often each occurs.
 
-        Labellers are held to be no worse than chance, which fixes which of the two classes is the good one.
+        No accuracy is bounded: a labeller that looks for one kind of bad item may well pass most others. Of the two
+        classes that are found, the good one is that on which the labellers, taken together, vote good more often.
         """
         model = cls(0.5, *(np.full(votes.shape[1], _PRIOR_ACCURACY[truth]) for truth in (GOOD, BAD)))
         posterior = model.posterior(votes)
@@ -35,11 +33,13 @@ class LabelModel(NamedTuple):
             model = cls(
                 good_share=float((good.sum() + 1) / (counts.sum() + 2)),
                 accuracy_on_good=_accuracy(votes, GOOD, good),
-                accuracy_on_bad=np.minimum(_accuracy(votes, BAD, bad), _MOST_ACCURACY_ON_BAD),
+                accuracy_on_bad=_accuracy(votes, BAD, bad),
             )
             previous, posterior = posterior, model.posterior(votes)
             if np.abs(posterior - previous).max(initial=0) < _TOLERANCE:
                 break
+        if np.mean(model.accuracy_on_good + model.accuracy_on_bad) < 1:
+            return cls(1 - model.good_share, 1 - model.accuracy_on_bad, 1 - model.accuracy_on_good)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -59,4 +59,4 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 def _accuracy(votes: np.ndarray, truth: int, weights: np.ndarray) -> np.ndarray:
     right, cast = weights @ (votes == truth), weights @ (votes != ABSTAIN)
-    return np.maximum((right + _PRIOR_VOTES * _PRIOR_ACCURACY[truth]) / (cast + _PRIOR_VOTES), 0.5)
+    return (right + _PRIOR_VOTES * _PRIOR_ACCURACY[truth]) / (cast + _PRIOR_VOTES)
