@@ -16,9 +16,9 @@ LARGE_CORPUS = {
     TASK_ROWS: 12,
     limits.MODEL_BYTES: 0,
     limits.SHARD_LINES: 4,
-    limits.SHARD_TEXT_BYTES: 50_000,
     limits.PAGE_FINGERPRINTS: 4,
     limits.BLOCK_BYTES: 4_096,
+    limits.TILE_SOURCES: 2,
 }
 
 

@@ -12,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clutter, words_of
 from tieflow.llm.bloom import build_filter, estimate_counts
-from tieflow.llm.ngram_model import Smoothing, score_documents, train_ngram_model
+from tieflow.llm.ngram_model import Smoothing, fit_smoothing, score_documents, train_ngram_model
 from tieflow.llm.quality import sample_texts, score_quality, train_quality_model
 from tieflow.llm.signals import Prose
 from tieflow.llm.weak_labels import LabelModel
@@ -61,7 +61,7 @@ def test_the_baseline_is_exact_and_the_model_is_near_one_with_exact_counts(spark
         score = sum(math.log10((count + 0.1) / (total + 0.1 * (kinds + 1))) for count in seen)
         return doc_id, len(seen), np.count_nonzero(seen), score
 
-    model = train_ngram_model(documents(spark, TRAINING))
+    model = train_ngram_model(documents(spark, TRAINING), shard_text_bytes=50_000)
     assert (model.tokens, model.vocabulary) == (total, kinds)
     rows = [*TRAINING, (200, prose("south", 300, "unseen")), (201, prose("north", 300, "unseen"))]
     scored = score_documents(with_clutter(documents(spark, rows), "score", "slice_no"), model).toArrow()
@@ -81,9 +81,22 @@ def test_each_order_sees_one_word_more_of_context(spark):
     assert scores[2][0] > scores[2][1] > scores[2][2]
 
 
+def test_fitted_smoothing_trusts_contexts_only_where_they_predict(spark):
+    draw = random.Random(0)
+    counting = [" ".join(f"w{(start + step) % 300}" for step in range(40)) for start in range(200)]
+    shuffled = [" ".join(f"w{draw.randrange(300)}" for _ in range(40)) for _ in range(200)]
+    for texts, trust in ((counting, 0.95), (shuffled, 0.2)):
+        training, unseen = documents(spark, enumerate(texts[1:])), documents(spark, [(0, texts[0])])
+        model = train_ngram_model(training)
+        fitted = fit_smoothing(training, model)
+        assert fitted.trust == trust
+        assert score_documents(unseen, model, fitted).first().score > score_documents(unseen, model).first().score
+
+
 def test_a_model_of_no_documents_knows_no_token(spark):
     model = train_ngram_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).isEmpty()
+    assert fit_smoothing(documents(spark, []), model) == Smoothing()
     scored = score_documents(documents(spark, [(1, "new")]), model)
     assert rows_of(scored, "n_tokens", "n_known", "base_score") == [(2, 0, 0.0)]
 
@@ -100,6 +113,37 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority_vote():
     assert np.mean((model.posterior(votes) > 0.5) == is_good[:, 0]) > np.mean((votes.sum(axis=1) >= 0) == is_good[:, 0])
 
 
+def planted_votes(count, on_good, on_bad):
+    draw = np.random.default_rng(1)
+    is_good = draw.random((count, 1)) < 0.7
+    is_right = draw.random((count, len(on_good))) < np.where(is_good, on_good, on_bad)
+    return np.where(is_right == is_good, 1, -1) * (draw.random(is_right.shape) < 0.8)
+
+
+def test_accuracies_of_any_size_are_recovered():
+    on_good, on_bad = [0.55, 0.65, 0.75, 0.85, 0.95, 0.99], [0.95, 0.85, 0.75, 0.65, 0.55, 0.2]
+    model = LabelModel.fit(*np.unique(planted_votes(200_000, on_good, on_bad), axis=0, return_counts=True))
+    assert model.accuracy_on_good == pytest.approx(on_good, abs=0.02)
+    assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.02)
+
+
+def test_the_label_model_equals_expectation_maximisation_row_by_row():
+    votes = planted_votes(150, [0.95, 0.9, 0.8, 0.9], [0.9, 0.8, 0.9, 0.4])
+    share, right, priors = 0.5, {1: [0.99] * 4, -1: [0.6] * 4}, {1: 0.99, -1: 0.6}
+
+    def chance(row, truth):
+        return math.prod(hit if vote == truth else 1 - hit for vote, hit in zip(row, right[truth], strict=True) if vote)
+
+    for _ in range(300):
+        good = [1 / (1 + (1 - share) * chance(row, -1) / (share * chance(row, 1))) for row in votes.tolist()]
+        share = (sum(good) + 1) / (len(good) + 2)
+        for truth, weights in ((1, np.array(good)), (-1, 1 - np.array(good))):
+            right[truth] = [(weights[v == truth].sum() + 2 * priors[truth]) / (weights[v != 0].sum() + 2) for v in votes.T]
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert [*model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([*right[1], *right[-1]], abs=1e-6)
+    assert model.posterior(votes) == pytest.approx(good, abs=1e-6)
+
+
 def test_signals_of_a_short_text():
     signals = Prose(pa.array(["", "Go go\tgo | go go 42.", "go"])).signals
     assert not any(values[0] for values in signals.values())

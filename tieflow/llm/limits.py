@@ -2,15 +2,13 @@
 
 from tieflow.plans.limits import Limit
 
-# The largest sharded index or model, in measured bytes, that every Python worker gets a copy of.
-MODEL_BYTES = Limit("spark.tieflow.llm.modelBytes", 256 << 20)
+# The measured bytes that the copies of a sharded index or model may take in all Python workers of one executor. The
+# default is the least memory that Spark gives an executor beside its heap.
+MODEL_BYTES = Limit("spark.tieflow.llm.modelBytes", 384 << 20)
 
 # The repeated lines in one shard of a line index.
 SHARD_LINES = Limit("spark.tieflow.llm.shardLines", 65_536)
 
-# The bytes of training text, times the model's order, that one shard of an n-gram model stands for.
-SHARD_TEXT_BYTES = Limit("spark.tieflow.llm.shardTextBytes", 32 << 20)
-
 # The fingerprints on one page of a bucket. A task compares two pages at most.
 PAGE_FINGERPRINTS = Limit("spark.tieflow.llm.pageFingerprints", 1_024)
 

@@ -8,11 +8,13 @@ import io
 import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.llm.arrays import runs, scale_down
@@ -52,14 +54,17 @@ class ShardedTable:
 
     def extend(self, docs: DataFrame, fields: str, read: Callable[[pa.RecordBatch], Reading]) -> DataFrame:
         """Add ``fields`` to the documents, computed from the answers to the keys that ``read`` finds in them."""
-        if self.shards.bytes <= MODEL_BYTES.of(docs.sparkSession):
+        if self.shards.bytes * _workers_per_executor(docs.sparkSession) <= MODEL_BYTES.of(docs.sparkSession):
             return self._extend_in_place(docs, fields, read)
         return self._extend_by_messages(docs, fields, read)
 
-    def _extend_in_place(self, docs: DataFrame, fields: str, read: Callable[[pa.RecordBatch], Reading]) -> DataFrame:
-        context, count, answer = docs.sparkSession.sparkContext, self.count, self._answering()
+    @cached_property
+    def _copies(self) -> dict[int, Broadcast]:
         stored = self.shards.df.select("shard", "payload").toLocalIterator(prefetchPartitions=True)
-        copies = {shard: context.broadcast(_unpack_arrays(payload)) for shard, payload in stored}
+        return {shard: self.shards.spark.sparkContext.broadcast(_unpack_arrays(payload)) for shard, payload in stored}
+
+    def _extend_in_place(self, docs: DataFrame, fields: str, read: Callable[[pa.RecordBatch], Reading]) -> DataFrame:
+        copies, count, answer = self._copies, self.count, self._answering()
 
         def compute(batch: pa.RecordBatch) -> Mapping[str, Any]:
             reading = read(batch)
@@ -130,6 +135,12 @@ def pack_arrays(arrays: Shard) -> bytes:
     return sink.getvalue()
 
 
+def _workers_per_executor(spark: SparkSession) -> int:
+    """Without a setting that says otherwise, all cores of the application are taken to share one machine."""
+    cores = int(spark.conf.get("spark.executor.cores", None) or spark.sparkContext.defaultParallelism)
+    return max(1, cores // int(spark.conf.get("spark.task.cpus", "1")))
+
+
 def _unpack_arrays(payload: bytes) -> Shard:
     return dict(np.load(io.BytesIO(payload)))
 

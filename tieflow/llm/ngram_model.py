@@ -8,7 +8,7 @@ than a rare one.
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, product
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from tieflow.llm.arrays import as_binary, from_binary, ranges, scale_down, scramble, sums_within
 from tieflow.llm.bloom import build_filter, estimate_counts
 from tieflow.llm.frames import Batches, map_slices, only, set_aside
-from tieflow.llm.limits import SHARD_TEXT_BYTES
 from tieflow.llm.lookups import Shard, ShardedTable, pack_arrays
 from tieflow.llm.text import Words, texts_of
 from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
@@ -41,6 +40,10 @@ class Smoothing(NamedTuple):
     half_trust_count: float = 20.0
 
 
+# The smoothings that are tried.
+_CANDIDATES = tuple(Smoothing(*pair) for pair in product((0.4, 0.2, 0.6, 0.8, 0.95), (20.0, 1.0, 4.0, 100.0)))
+
+
 @dataclass(frozen=True)
 class NgramModel:
     """Quantised counts of all n-grams up to ``order``, and the exact counts of single tokens for the baseline."""
@@ -51,9 +54,12 @@ class NgramModel:
     vocabulary: int
 
 
-def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
+def train_ngram_model(docs: DataFrame, order: int = 2, shard_text_bytes: int = 32 << 20) -> NgramModel:
     """Count the n-grams of whole texts, whose tokens are their words, with A to Z in lower case, and one end token.
 
+    There is one filter per ``shard_text_bytes`` of text and order. Another value gives other false positives at the
+    same rate, and so a model whose scores differ by a few percent at most; the baseline is exact under any.
+
     A null or empty text is the end token alone, and repeated rows count each time. Only ``text`` is read. No documents
     give a model that knows no token.
     """
@@ -61,7 +67,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
         raise ValueError("order must be at least 1")
     texts = only(docs, "text")
     text_bytes = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()[0] or 1
-    count = math.ceil(order * text_bytes / SHARD_TEXT_BYTES.of(docs.sparkSession))
+    count = math.ceil(order * text_bytes / shard_text_bytes)
 
     def tally(slices: Batches) -> Batches:
         while found := [_Ngrams(batch, order).keys for batch in islice(slices, _SLICES_PER_TALLY)]:
@@ -83,6 +89,19 @@ def train_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     return NgramModel(table, order, shards.totals["tokens"], shards.totals["vocabulary"])
 
 
+def fit_smoothing(docs: DataFrame, model: NgramModel, percent: int = 10) -> Smoothing:
+    """Choose the smoothing under which a model best predicts the ``docs`` that it was trained on.
+
+    Each token is predicted with its own occurrence left out of the counts. ``percent`` of the texts, chosen by hash,
+    are the validation split, and if that is empty the default is returned. Only ``text`` is read.
+    """
+    split = only(docs, "text").where(f"pmod(xxhash64(text), 100) < {percent}")
+    read = partial(_Validation, order=model.order, tokens=model.tokens, vocabulary=model.vocabulary)
+    scored = model.table.extend(split, "scores ARRAY<DOUBLE>", read)
+    totals = scored.selectExpr(*(f"coalesce(sum(scores[{place}]), 0)" for place in range(len(_CANDIDATES)))).first()
+    return _CANDIDATES[np.argmax(totals)]
+
+
 def score_documents(docs: DataFrame, model: NgramModel, smoothing: Smoothing | None = None) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` to every row, from its whole text.
 
@@ -112,6 +131,21 @@ class _Ngrams:
         self.fits = [position >= length - 2 for length in range(1, order + 1)]
         self.keys = np.concatenate([ending[fits] for ending, fits in zip(hashes, self.fits, strict=True)])[:, None]
 
+    def probabilities(self, estimates: np.ndarray, mass: int, smoothing: Smoothing) -> np.ndarray:
+        """Predict every token from the counts of the keys. ``mass`` is the number of training tokens plus their kinds."""
+        counts, *longer = np.split(estimates, np.cumsum([fits.sum() for fits in self.fits])[:-1])
+        # Witten-Bell smoothing towards an open vocabulary, with as many unseen tokens as seen ones.
+        probability = (counts + 0.5) / (mass + 1)
+        for fits, found in zip(self.fits[1:], longer, strict=True):
+            context, whole = np.roll(counts, 1) * fits, np.zeros_like(counts)
+            whole[fits] = found
+            # An n-gram is no more frequent than its parts, which cancels some of the filter's false positives.
+            counts = np.minimum(whole, np.minimum(context, counts))
+            seen = np.maximum(context, 1)
+            weight = smoothing.trust * context / (seen + smoothing.half_trust_count)
+            probability += weight * (counts / seen - probability)
+        return probability
+
 
 class _Scoring(_Ngrams):
     def __init__(self, batch: pa.RecordBatch, order: int, tokens: int, vocabulary: int, smoothing: Smoothing):
@@ -121,7 +155,8 @@ class _Scoring(_Ngrams):
     def finish(self, answers: np.ndarray) -> dict[str, Any]:
         n_tokens, exact = np.diff(self.bounds), answers[: self.bounds[-1], 1]
         base = (exact + _BASE_PSEUDOCOUNT) / (self._tokens + _BASE_PSEUDOCOUNT * (self._vocabulary + 1))
-        score = sums_within(np.log10(self._probabilities(answers[:, 0])), self.bounds)
+        predicted = self.probabilities(answers[:, 0], self._tokens + self._vocabulary, self._smoothing)
+        score = sums_within(np.log10(predicted), self.bounds)
         return {
             "n_tokens": n_tokens,
             "n_known": sums_within(exact > 0, self.bounds),
@@ -130,19 +165,16 @@ class _Scoring(_Ngrams):
             "perplexity": 10 ** (-score / n_tokens),
         }
 
-    def _probabilities(self, estimates: np.ndarray) -> np.ndarray:
-        counts, *longer = np.split(estimates, np.cumsum([fits.sum() for fits in self.fits])[:-1])
-        # Witten-Bell smoothing towards an open vocabulary, with as many unseen tokens as seen ones.
-        probability = (counts + 0.5) / (self._tokens + self._vocabulary + 1)
-        for fits, found in zip(self.fits[1:], longer, strict=True):
-            context, whole = np.roll(counts, 1) * fits, np.zeros_like(counts)
-            whole[fits] = found
-            # An n-gram is no more frequent than its parts, which cancels some of the filter's false positives.
-            counts = np.minimum(whole, np.minimum(context, counts))
-            seen = np.maximum(context, 1)
-            weight = self._smoothing.trust * context / (seen + self._smoothing.half_trust_count)
-            probability += weight * (counts / seen - probability)
-        return probability
+
+class _Validation(_Ngrams):
+    def __init__(self, batch: pa.RecordBatch, order: int, tokens: int, vocabulary: int):
+        super().__init__(batch, order)
+        self._mass = tokens + vocabulary
+
+    def finish(self, answers: np.ndarray) -> dict[str, Any]:
+        others = (answers[:, 0] - 1).clip(min=0)
+        logs = (np.log10(self.probabilities(others, self._mass, smoothing)) for smoothing in _CANDIDATES)
+        return {"scores": list(np.column_stack([sums_within(values, self.bounds) for values in logs]))}
 
 
 def _build_shard(tallies: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ from tieflow.llm.exact_search import exact_top_k
 from tieflow.llm.language import identify_languages, learn_languages
 from tieflow.llm.line_dedup import drop_repeated_lines, index_lines
 from tieflow.llm.mixing import cycling_weights, plan_mix
-from tieflow.llm.ngram_model import score_documents, train_ngram_model
+from tieflow.llm.ngram_model import fit_smoothing, score_documents, train_ngram_model
 from tieflow.llm.packing import pack_sequences, pieces_of
 from tieflow.llm.quality import score_quality, train_quality_model
 from tieflow.llm.simhash import near_duplicate_groups
@@ -91,9 +91,10 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a bigram model of nine tenths of them, beside a unigram baseline."""
     docs = _documents(spark, data_dir).select("doc_id", _held_out(10), "text")
-    model = train_ngram_model(docs.where("NOT held_out"), order=2)
+    training = docs.where("NOT held_out")
+    model = train_ngram_model(training, order=2)
     trained_on = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    scored = score_documents(docs, model)
+    scored = score_documents(docs, model, fit_smoothing(training, model))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", trained_on, "base_score", "score", "perplexity")
 
 
