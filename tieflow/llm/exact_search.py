@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.llm.leaders import SLACK, Leaders
+from tieflow.llm.leaders import SATURATED, SLACK, Leaders
 from tieflow.llm.norm_buckets import search_buckets
 from tieflow.llm.vectors import Search, finite_vectors
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
@@ -24,7 +24,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     """Find each query's ``k`` highest scores, as ``(query_id, rank, vec_id, score)``.
 
     Every component x becomes ``floor(scale * x)``, and a score is the inner product of two such vectors. The search
-    fails, rather than wrap around, if the vectors are so long that a score might not fit in 64 bits.
+    fails, rather than wrap around, if a score that it would return does not fit in 64 bits.
 
     Rows with a null id, or whose vector is null or has a null or non-finite component, take no part. Zero and empty
     vectors do, and shorter ones are padded with zeros. A query never matches its own ``vec_id``, and ties go to the
@@ -50,7 +50,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
         seeds = checkpoint(matches).df
         probes = _route(search, seeds, shards)
         matches = seeds.unionByName(search.meet(shards.df.where(f"shard > {first}"), probes, match, "score BIGINT"))
-    return search.ranked(matches).select("query_id", "rank", "vec_id", "score")
+    score = f"IF(abs(score) < {SATURATED}L, score, raise_error('a score does not fit in 64 bits')) AS score"
+    return search.ranked(matches).selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _norm(vector: str) -> str:

@@ -50,11 +50,7 @@ class Leaders:
         self.queries, self.vectors = (matrix.astype(float, copy=False) for matrix in self._exact)
         self.query_norms, self.norms = (np.linalg.norm(matrix, axis=1) for matrix in (self.queries, self.vectors))
         self.floor = np.full(len(probes), -np.inf)
-
-        largest = self.query_norms * self.norms.max(initial=0)
-        if self._exact[0].dtype.kind == "i" and largest.max(initial=0) >= 2**63:
-            raise OverflowError("the inner products of these vectors may not fit in 64 bits")
-        self._margin = SLACK * largest
+        self._margin = SLACK * self.query_norms * self.norms.max(initial=0)
         self._found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self._exact[0].dtype))]
         self._unsettled = 0
 
@@ -76,8 +72,12 @@ class Leaders:
         pairs = np.flatnonzero(self._query_ids[queries] != self._ids[rows])
         for chunk in np.array_split(pairs, len(pairs) * self.vectors.shape[1] // _SCORES_AT_ONCE + 1):
             query, row = queries[chunk], rows[chunk]
-            running = np.cumsum(self._exact[0][query] * self._exact[1][row], axis=1)
-            self._found.append((query, row, running[:, -1].copy()))
+            left, right = self._exact[0][query], self._exact[1][row]
+            if left.dtype.kind == "i":
+                scores = integer_products(left, right, self.query_norms[query] * self.norms[row])
+            else:
+                scores = np.cumsum(left * right, axis=1)[:, -1].copy()
+            self._found.append((query, row, scores))
         self._unsettled += len(pairs)
         if self._unsettled > self._k * len(self.floor):
             self.settle()
