@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from tests.compare import rows_of
 from tests.llm.corpora import with_clutter
@@ -100,10 +100,16 @@ def test_scores_beyond_doubles_stay_exact_and_those_beyond_64_bits_fail(spark):
     rows = [(1, [2.0**20, 1 / 1024]), (2, [2.0**20, 2 / 1024]), (3, [2.0**20, 3 / 1024])]
     assert rows_of(exact_top_k(table(spark, rows), table(spark, rows[:1]), k=1)) == [(1, 1, 3, 2**60 + 3)]
     huge = table(spark, [(1, [1e9]), (2, [1e9])])
-    with pytest.raises(PythonException, match="64 bits"):
+    with pytest.raises(SparkRuntimeException, match="64 bits"):
         exact_top_k(huge, huge).collect()
 
 
+def test_long_vectors_are_searched_as_long_as_the_returned_scores_fit(spark):
+    rows = [(0, [3e6, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [-9e9, 1.0]), (4, [0.25, 9e9])]
+    found = exact_top_k(table(spark, rows), table(spark, rows[:1]), k=3)
+    assert sorted(rows_of(found)) == best_by_all_pairs(whole(rows), whole(rows[:1]), 3)
+
+
 def test_no_candidates_or_no_queries_give_no_matches(spark):
     nothing, one = table(spark, []), table(spark, ODD[:1])
     for stored, queries in [(nothing, one), (one, nothing), (one, one)]:
@@ -133,3 +139,15 @@ def test_calibrated_visits_reach_the_recall_with_exact_scores(spark, length_spre
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     assert sum((query_id, vec_id, score) in truth for query_id, _, vec_id, score in found) >= 0.9 * len(truth)
     assert nearest.recall >= 0.95 and nearest.visits < nearest.leaves / 3
+
+
+def test_the_scanned_share_falls_as_the_table_outgrows_the_sample(spark):
+    shares, shape = [], TreeShape(sample_rows=300, branching=4, leaf_rows=16)
+    for count in (800, 8_000):
+        rows = [row for row in clustered(count, 0) if row[0] % 10]
+        queries = rows[:: len(rows) // 40]
+        nearest = approximate_neighbours(table(spark, rows), table(spark, queries), k=5, shape=shape)
+        truth = {(query_id, vec_id) for query_id, _, vec_id, _ in best_by_all_pairs(rows, queries, 5)}
+        assert len(truth.intersection(rows_of(nearest.matches, "query_id", "vec_id"))) >= 0.9 * len(truth)
+        shares.append(nearest.visits / nearest.leaves * nearest.twig_share)
+    assert shares[1] < 0.6 * shares[0]

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, in a k-means tree whose search width is calibrated to a recall.
 
-Only the tree is broadcast. Every vector is filed under a leaf, runs of leaves form shards of bounded size, and a query
-travels only to the shards of the leaves that it visits.
+Only the top of the tree is fitted on a sample and broadcast. Every vector is filed under one of its leaves, and runs of
+leaves form shards of bounded size. In its shard, each leaf then grows a subtree from all its vectors, down to *twigs* of
+bounded size. A query travels only to the shards of the leaves that it visits, and there scans only their best twigs.
 """
 
 import math
@@ -20,16 +21,22 @@ from tieflow.llm.frames import Batches, broadcast
 from tieflow.llm.kmeans_tree import KMeansTree
 from tieflow.llm.leaders import Leaders, as_matrix
 from tieflow.llm.vectors import Search, finite_vectors
-from tieflow.plans.checkpoints import checkpoint
+from tieflow.plans.checkpoints import checkpoint, shuffle_partitions
 from tieflow.plans.joins import attach
 from tieflow.tasks.arrays import run_starts
 
 _SAMPLE_BYTES = 128 << 20
 _ROUTED_AT_ONCE = 1 << 16
 
+# The shares of a leaf that calibration chooses from.
+_TWIG_SHARES = 2.0 ** (-np.arange(17) / 2)
+
 
 class TreeShape(NamedTuple):
-    """The tree is fitted on at most ``sample_rows`` vectors (and 128 MiB), with ``leaf_rows`` of them to a leaf."""
+    """The top is fitted on at most ``sample_rows`` vectors (and 128 MiB), with ``leaf_rows`` of them to a leaf.
+
+    A twig holds at most ``leaf_rows`` of all vectors, unless they are equal.
+    """
 
     sample_rows: int = 32_768
     branching: int = 8
@@ -38,12 +45,13 @@ class TreeShape(NamedTuple):
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The ``matches``, with the ``visits`` per query out of all ``leaves``, and the recall measured at that width."""
+    """The ``matches``, and the recall measured for ``visits`` of all ``leaves`` and a ``twig_share`` of each."""
 
     matches: DataFrame
     leaves: int
     visits: int
     recall: float
+    twig_share: float = 1.0
 
 
 def approximate_neighbours(
@@ -56,8 +64,8 @@ def approximate_neighbours(
 ) -> Neighbours:
     """Find each query's ``k`` largest inner products, as ``(query_id, rank, vec_id, score)`` with exact scores.
 
-    A sample of the queries is first answered by brute force. All queries then visit as many leaves as that sample needs
-    for its recall, less two standard errors, to reach the target, and more if those hold too few vectors.
+    A sample of the queries is first answered by brute force. All queries then visit as many leaves and twigs as that
+    sample needs for its recall, less two standard errors, to reach the target, and more if those hold too few vectors.
 
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take no part. Shorter
     vectors are padded with zeros. A query never matches its own ``vec_id``, and ties go to the smaller one. Repeated
@@ -70,16 +78,16 @@ def approximate_neighbours(
         return Neighbours(stored.selectExpr("0L AS query_id", "1 AS rank", "vec_id", "0D AS score").limit(0), 0, 0, 1.0)
 
     index = _Index(stored, search, shape or TreeShape())
-    visits, recall = index.calibrate(search.sample(calibration_queries), target_recall)
-    matches = index.search(search, visits).select("query_id", "rank", "vec_id", "score")
-    return Neighbours(matches, index.tree.leaves, visits, recall)
+    visits, twig_share, recall = index.calibrate(search.sample(calibration_queries), target_recall)
+    matches = index.search(search, visits, twig_share).select("query_id", "rank", "vec_id", "score")
+    return Neighbours(matches, index.tree.leaves, visits, recall, twig_share)
 
 
 class _Index:
-    """A tree, and all stored vectors with their ``leaf`` and ``shard``. A large leaf is hashed over several shards."""
+    """A tree, and all stored vectors with their ``leaf``, ``shard`` and ``twig``. A large leaf is hashed over shards."""
 
     def __init__(self, stored: DataFrame, search: Search, shape: TreeShape):
-        spark, width = stored.sparkSession, search.width
+        spark, width, self._twig_rows = stored.sparkSession, search.width, shape.leaf_rows
         self.tree = KMeansTree(_sample(stored, search, shape.sample_rows), shape.branching, shape.leaf_rows)
         self._shared_tree = shared_tree = broadcast(spark, self.tree)
 
@@ -93,10 +101,17 @@ class _Index:
         self._sizes[leaves] = counted["count"].to_numpy()
         layout = checkpoint(spark.createDataFrame(counted.append_column("before", [bounds_of(self._sizes)[leaves]])))
         shard = f"(before + pmod(xxhash64(vec_id, embedding), count)) DIV {search.block_rows} AS shard"
-        self._stored = attach(filed.df, layout, ["leaf"]).selectExpr("vec_id", "embedding", "leaf", shard)
+        placed = attach(filed.df, layout, ["leaf"]).selectExpr("vec_id", "embedding", "leaf", shard, "0L AS twig")
+        self._stored = placed
+        if self._sizes.max() > shape.leaf_rows:
+            shards = placed.repartition(shuffle_partitions(spark), "shard").groupBy("shard")
+            self._stored = checkpoint(shards.applyInArrow(lambda rows: _with_twigs(rows, width, shape), placed.schema)).df
 
-    def search(self, search: Search, visits: int) -> DataFrame:
-        """Rank, for every query, the vectors in its first ``visits`` leaves. Each match carries its ``leaf``."""
+    def search(self, search: Search, visits: int, twig_share: float) -> DataFrame:
+        """Rank, for every query, the vectors in the best ``twig_share`` of its first ``visits`` leaves.
+
+        Each match carries its ``leaf``, and as ``turn`` the share of that leaf which the query scans before its twig.
+        """
         shared_tree, sizes, width, k = self._shared_tree, self._sizes, search.width, search.k
         bounds = bounds_of(sizes)
         first_shard = bounds[:-1] // search.block_rows
@@ -110,24 +125,36 @@ class _Index:
                     yield _probes(batch, visited, first_shard, shard_counts)
 
         def match(probes: pa.Table, stored: pa.Table) -> pa.Table:
-            return _match(probes, stored, width, k)
+            return _match(probes, stored, width, k, twig_share)
 
         fields = "query_no BIGINT, query_id BIGINT, query ARRAY<DOUBLE>, shard BIGINT, leaves ARRAY<BIGINT>"
         probes = search.queries.df.mapInArrow(route, fields)
-        return search.ranked(search.meet(self._stored, probes, match, "score DOUBLE, leaf BIGINT"))
-
-    def calibrate(self, sample: Search, target_recall: float) -> tuple[int, float]:
-        """Widen the visits until enough of the sample's true neighbours lie in visited leaves."""
-        truth = self.search(sample, self.tree.leaves).groupBy("query_no").agg(F.collect_list("leaf").alias("leaves"))
-        recall_by_width = []
-        for query, leaves in truth.join(sample.queries.hinted(), "query_no").select("query", "leaves").collect():
-            turn = np.argsort(list(self.tree.best_bins(np.pad(query, (0, sample.width - len(query))))))
-            recall_by_width.append(np.bincount(turn[leaves], minlength=self.tree.leaves).cumsum() / len(leaves))
-
-        for visits, recalls in enumerate(np.transpose(recall_by_width), 1):
-            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= target_recall:
-                return visits, float(recalls.mean())
-        return self.tree.leaves, 1.0
+        return search.ranked(search.meet(self._stored, probes, match, "score DOUBLE, leaf BIGINT, turn DOUBLE"))
+
+    def calibrate(self, sample: Search, target_recall: float) -> tuple[int, float, float]:
+        """Find the ``visits`` and ``twig_share`` that scan least and still meet the target, and their recall."""
+        places = F.expr("collect_list(struct(leaf, turn)) AS places")
+        truth = self.search(sample, self.tree.leaves, 1.0).groupBy("query_no").agg(places)
+        recalls = []
+        for query, found in truth.join(sample.queries.hinted(), "query_no").select("query", "places").collect():
+            leaves, turns = map(np.array, zip(*found, strict=True))
+            visit = np.argsort(list(self.tree.best_bins(np.pad(query, (0, sample.width - len(query))))))[leaves]
+            hits = [np.bincount(visit[turns < share], minlength=self.tree.leaves) for share in _TWIG_SHARES]
+            recalls.append(np.cumsum(hits, axis=1) / len(found))
+
+        widths = [(math.inf, self.tree.leaves, 1.0, 1.0)]
+        if recalls:
+            means = np.mean(recalls, axis=0)
+            is_enough = means - 2 * np.std(recalls, axis=0) / math.sqrt(len(recalls)) >= target_recall
+            for share, mean, enough in zip(_TWIG_SHARES.tolist(), means, is_enough, strict=True):
+                if enough[last := int(enough.argmax())]:
+                    widths.append(((last + 1) * self._scanned(share, sample.k), last + 1, share, float(mean[last])))
+        return min(widths)[1:]
+
+    def _scanned(self, twig_share: float, k: int) -> float:
+        """Estimate the rows that one visit scans. Twigs are taken whole, so it overshoots by half of one."""
+        wanted = np.maximum(twig_share * self._sizes, 2 * k) + self._twig_rows / 2
+        return float(np.minimum(wanted, self._sizes).mean())
 
 
 def _sample(stored: DataFrame, search: Search, sample_rows: int) -> np.ndarray:
@@ -163,15 +190,53 @@ def _probes(
     return queries.take(rows[firsts]).append_column("shard", shards[firsts]).append_column("leaves", lists)
 
 
-def _match(probes: pa.Table, stored: pa.Table, width: int, k: int) -> pa.Table:
-    """Score each leaf of a shard against the queries that visit it."""
-    stored = stored.sort_by("leaf")
-    leaders, held = Leaders(probes, stored, width, k), dict(runs(stored["leaf"].to_numpy()))
+def _with_twigs(shard: pa.Table, width: int, shape: TreeShape) -> pa.Table:
+    """Grow a subtree for each leaf of a shard, and name every vector's twig in it."""
+    shard = shard.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
+    vectors, twigs = as_matrix(shard["embedding"], width), np.zeros(len(shard), np.int64)
+    for _, rows in runs(shard["leaf"].to_numpy()):
+        if rows.stop - rows.start > shape.leaf_rows:
+            twigs[rows] = KMeansTree(vectors[rows], shape.branching, shape.leaf_rows).leaves_of(vectors[rows])
+    return shard.drop("twig").append_column("twig", [twigs])
+
+
+def _match(probes: pa.Table, stored: pa.Table, width: int, k: int, twig_share: float) -> pa.Table:
+    """Score the best twigs of each leaf of a shard against the queries that visit it."""
+    stored = stored.sort_by([("leaf", "ascending"), ("twig", "ascending")])
+    leaves, twigs = stored["leaf"].to_numpy(), stored["twig"].to_numpy()
+    leaders = Leaders(probes, stored, width, k)
+    held = {leaf: _Twigs(leaders.vectors, twigs, rows, k) for leaf, rows in runs(leaves)}
     visited = pc.list_flatten(probes["leaves"]).to_numpy()
     order = np.argsort(visited)
     visitors = pc.list_parent_indices(probes["leaves"]).to_numpy()[order]
     for leaf, run in runs(visited[order]):
         if leaf in held:
-            leaders.scan(visitors[run], held[leaf])
+            is_scanned = held[leaf].turns(leaders.queries[visitors[run]]) < twig_share
+            for twig in np.flatnonzero(is_scanned.any(axis=0)):
+                leaders.scan(visitors[run][is_scanned[:, twig]], slice(*held[leaf].bounds[twig : twig + 2]))
+
     matches, rows = leaders.best()
-    return matches.append_column("leaf", stored["leaf"].take(rows))
+    asking, turns = pc.index_in(matches["query_no"], probes["query_no"]).to_numpy(), np.zeros(len(rows))
+    order = np.argsort(rows)
+    for leaf, run in runs(leaves[rows[order]]):
+        twig = np.searchsorted(held[leaf].bounds, rows[order[run]], "right") - 1
+        queries, query_no = np.unique(asking[order[run]], return_inverse=True)
+        turns[order[run]] = held[leaf].turns(leaders.queries[queries])[query_no, twig]
+    return matches.append_column("leaf", [leaves[rows]]).append_column("turn", [turns])
+
+
+class _Twigs:
+    """The twigs of one leaf in a shard. Twig ``t`` holds the rows ``bounds[t]:bounds[t + 1]``."""
+
+    def __init__(self, vectors: np.ndarray, twigs: np.ndarray, rows: slice, k: int):
+        starts = np.flatnonzero(run_starts(twigs[rows]))
+        self.bounds, self._k = np.append(rows.start + starts, rows.stop), k
+        self._sizes = np.diff(self.bounds)
+        self._centres = np.add.reduceat(vectors[rows], starts) / self._sizes[:, None]
+
+    def turns(self, queries: np.ndarray) -> np.ndarray:
+        """Give, per query and twig, the share of the rows in more promising twigs; 0 while those might be too few."""
+        order = np.argsort(-(queries @ self._centres.T), axis=1, kind="stable")
+        earlier = np.empty_like(order)
+        np.put_along_axis(earlier, order, self._sizes[order].cumsum(axis=1) - self._sizes[order], axis=1)
+        return np.where(earlier > 2 * self._k, earlier / self._sizes.sum(), 0.0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieflow.llm.frames import only
 from tieflow.llm.limits import BLOCK_BYTES
-from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
 from tieflow.plans.joins import attach
 from tieflow.plans.ordering import top_per_group
 
@@ -63,7 +63,9 @@ class Search:
         blocks = checkpoint(probes.groupBy("shard").agg(F.expr(f"ceil(count(1) / {self.block_rows}) AS blocks")))
 
         def in_blocks(side: DataFrame, block: str) -> GroupedData:
-            return attach(side, blocks, ["shard"]).withColumn("block", F.expr(block)).groupBy("shard", "block")
+            # A fixed number of partitions keeps Spark from merging them by their bytes, which say little of their work.
+            placed = attach(side, blocks, ["shard"]).withColumn("block", F.expr(block))
+            return placed.repartition(shuffle_partitions(blocks.spark), "shard", "block").groupBy("shard", "block")
 
         asking = in_blocks(probes, "pmod(xxhash64(query_no), blocks)")
         copies = in_blocks(stored, "explode(sequence(0, blocks - 1))")
