@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from tieflow.llm.arrays import ranges
-from tieflow.llm.leaders import SLACK, integer_products
+from tieflow.llm.leaders import SATURATED, SLACK, integer_products
 
 # Dimensions are indexed or omitted this many at a time, so that postings accumulate by matrix products.
 BAND = 8
@@ -43,7 +43,10 @@ class Vectors(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """Ranges of scores, both ends included, each of one ``anchor``. They are sorted by that."""
+    """Ranges of scores, both ends included, each of one ``anchor``. They are sorted by that.
+
+    A window whose ``high`` is ``SATURATED`` has no upper end.
+    """
 
     anchor: np.ndarray
     low: np.ndarray
@@ -112,6 +115,7 @@ def _join(anchors: Vectors, stored: Vectors, windows: Windows, k: int, same_labe
     if not len(asking):
         return
     lows, highs = np.minimum.reduceat(windows.low, firsts), np.maximum.reduceat(windows.high, firsts)
+    highs = np.where(highs == SATURATED, np.inf, highs)
     index = InvertedIndex(stored, (lows / np.maximum(anchors.norms[asking], 1)).min())
     at_once = _SCORES_AT_ONCE // len(stored.ids) + 1
     for chunk in np.split(np.arange(len(asking)), range(at_once, len(asking), at_once)):
