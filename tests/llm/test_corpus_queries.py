@@ -99,3 +99,8 @@ def test_document_likelihoods_beat_the_baseline_on_held_out_texts(spark, larger_
     assert {row.doc_id: row.held_out for row in found} == {doc_id: fold(doc_id, 10) == 0 for doc_id in docs}
     assert {row.train_tokens for row in found} == {sum(row.n_tokens for row in found if not row.held_out)}
     assert np.mean([row.base_score < row.score < 0 for row in found if row.held_out]) > 0.9
+
+
+def test_source_divergences(spark, larger_data_dir):
+    found = queries.source_divergences(spark, larger_data_dir)
+    assert_matches_sql(found, queries.SOURCE_DIVERGENCES_SQL, larger_data_dir)
