@@ -1,7 +1,7 @@
 """Small graphs, as lists of id pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +56,13 @@ def clique(*ids: int) -> list[tuple[int, int]]:
 def diamond_chain(diamonds: int) -> list[tuple[int, int]]:
     """Chain diamonds end to end, so that the shortest paths from 0 to ``3 * diamonds`` double at each."""
     return [(3 * i + a, 3 * i + b) for i in range(diamonds) for a, b in ((0, 1), (0, 2), (1, 3), (2, 3))]
+
+
+def chain(*ids: int) -> list[tuple[int, int]]:
+    """Join each of the ids to the next."""
+    return list(pairwise(ids))
+
+
+def many_random_graphs(count: int, vertices: int, edges: int) -> list[tuple[int, int]]:
+    """Draw graphs side by side, each a little denser than the one before. The ids of graph n lie around 100 n."""
+    return [(100 * n + a, 100 * n + b) for n in range(1, count + 1) for a, b in random_graph(n, vertices, edges + n)]

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.property_graph import PropertyGraph
-from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach_ends
+from tieflow.plans.layers import LayeredTable
+from tieflow.plans.steps import planned_once
 
 # When an edge is active, by direction.
 DIRECTIONS = {
@@ -68,63 +70,74 @@ def propagate(
     ``merge`` is an aggregate over ``message``. ``update`` gives a receiver's new attributes from its old ones, the
     merged ``message`` and ``round_no``. Every vertex is first updated with ``initial_message`` as round 0. From then
     on an edge sends only if the previous round delivered to the ends that ``direction`` names.
+
+    Once few vertices are active, a round reads only the ends of their edges and writes only its receivers.
     """
     _activity(direction)
-    first = graph.vertices.withColumns({"message": initial_message, "round_no": F.lit(0), "is_active": F.lit(True)})
-    state = checkpoint(first.withColumns(dict(update)).drop("message"), active="count(1)")
-    if_received = {name: F.when(F.col("is_active"), value).otherwise(F.col(name)) for name, value in update.items()}
-    rounds_done = 0
+
+    def updated(receivers: DataFrame, round_no: int) -> DataFrame:
+        return receivers.withColumn("round_no", F.lit(round_no)).withColumns(dict(update)).drop("message")
+
+    active = checkpoint(updated(graph.vertices.withColumn("message", initial_message), 0))
+    state, rounds_done = LayeredTable(active, ["id"]), 0
     with RepeatedJoin(graph.edges, ["src"]) as by_src, RepeatedJoin(graph.edges, ["dst"]) as by_dst:
-        while state.totals["active"] and rounds_done != max_rounds:
-            if state.is_small:
-                triplets = attach_ends(graph.edges, state).where(DIRECTIONS[direction])
+        edges_at = {"src": by_src, "dst": by_dst}
+        while active.rows and rounds_done != max_rounds:
+            vertices = state.current()
+            if not vertices.is_small and not state.is_busy:
+                vertices = state.look_up(_ends_of_active(edges_at, active, direction))
+            flagged = vertices.select("*", f"round_no = {rounds_done} AS is_active")
+            if vertices.is_small:
+                triplets = attach_ends(graph.edges, flagged).where(DIRECTIONS[direction])
             else:
-                triplets = _triplets_of_active(by_src, by_dst, state, direction)
-            received = _send(triplets, to_src, to_dst).groupBy("id")
-            merged = received.agg(merge.alias("message"), F.lit(True).alias("is_active"))
-            vertices = state.df.drop("is_active").withColumn("round_no", F.col("round_no") + 1)
-            updated = vertices.join(merged, "id", "left").withColumns(if_received).drop("message")
-            state = checkpoint(updated, active="count_if(is_active)")
+                triplets = _triplets_of_active(edges_at, flagged, active, direction if rounds_done else "out")
+            merged = _send(triplets, to_src, to_dst).groupBy("id").agg(merge.alias("message"))
             rounds_done += 1
-    return PropertyGraph(state.df.drop("round_no", "is_active"), graph.edges)
+            active = state.write(updated(merged.join(vertices.hinted(), "id"), rounds_done))
+    return PropertyGraph(state.current().df.drop("round_no"), graph.edges)
 
 
 def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0) -> DataFrame:
     """Pass each ``label`` from ``id`` to ``nbr``, plus ``rise``, while it is the lowest that its receiver has seen.
 
-    ``keys`` are ``id`` and any columns that tell separate graphs apart. Vertices that no label reaches have no row.
+    ``keys`` are ``id`` and any columns that tell separate graphs apart. Vertices that no label reaches have no row. A
+    hop that lowers few labels writes only those.
     """
-    state = senders = checkpoint(labels)
-    with RepeatedJoin(arcs, keys, cache=True) as adjacency:
+    senders = checkpoint(labels.select(*keys, "label"))
+    state = LayeredTable(senders, keys)
+    with planned_once(senders.spark), RepeatedJoin(arcs, keys, cache=True) as adjacency:
         while senders.rows:
             sent = adjacency.join(senders).withColumn("id", F.col("nbr"))
-            offers = sent.selectExpr(*keys, f"label + {rise} AS label", "NULL AS held")
-            merged = offers.union(state.df.select(*keys, "label", "label")).groupBy(*keys)
-            fell = F.expr("NOT min(label) <=> min(held) AS fell")
-            state = checkpoint(merged.agg(F.expr("min(label) AS label"), fell), senders="count_if(fell)")
-            senders = state.where("fell", rows=state.totals["senders"])
-    return state.df.select(*keys, "label")
+            offers = state.beside(sent.groupBy(*keys).agg(F.expr(f"min(label) + {rise} AS label")))
+            senders = state.write(offers.where("held_label IS NULL OR label < held_label").drop("held_label"))
+    return state.current().df
 
 
-def _triplets_of_active(by_src: RepeatedJoin, by_dst: RepeatedJoin, state: Checkpoint, direction: str) -> DataFrame:
-    """Let the active vertices pick their edges where those lie. Only these edges are shuffled to their other ends."""
+def _ends_of_active(edges_at: Mapping[str, RepeatedJoin], active: Checkpoint, direction: str) -> Checkpoint:
+    """List both ends of the edges that may be active."""
+    sides = {"in": ["dst"], "either": ["src", "dst"]}.get(direction, ["src"])
+    edges = union_all(edges_at[end].join(active.select(f"id AS {end}")) for end in sides)
+    return checkpoint(edges.selectExpr("explode(array(src, dst)) AS id").distinct())
 
-    def at(end: str, only_active: bool) -> Checkpoint:
-        vertices = state.where("is_active", rows=state.totals["active"]) if only_active else state
-        attributes = (f"`{name}` AS `{end}_{name}`" for name in state.df.columns if name != "id")
-        return vertices.select(f"id AS {end}", *attributes)
 
-    def leaving() -> DataFrame:
-        return by_dst.join_part(by_src.join(at("src", True)), at("dst", direction == "both"))
+def _triplets_of_active(
+    edges_at: Mapping[str, RepeatedJoin], vertices: Checkpoint, active: Checkpoint, direction: str
+) -> DataFrame:
+    """Let the active vertices pick their edges where those lie. Only these edges are shuffled to their other ends."""
+    senders = active.select("*", "true AS is_active")
+
+    def at(end: str, table: Checkpoint) -> Checkpoint:
+        return table.select(f"id AS {end}", *(f"`{name}` AS `{end}_{name}`" for name in table.df.columns if name != "id"))
 
-    def entering() -> DataFrame:
-        return by_src.join_part(by_dst.join(at("dst", True)), at("src", False))
+    def picked(end: str, other_end: str) -> DataFrame:
+        edges = edges_at[end].join(at(end, senders))
+        return edges_at[other_end].join_part(edges, at(other_end, senders if direction == "both" else vertices))
 
     if direction == "in":
-        return entering()
-    if direction == "either" and state.totals["active"] < state.rows:
-        return leaving().unionByName(entering().where("src_is_active IS NOT TRUE"))
-    return leaving()
+        return picked("dst", "src")
+    if direction == "either":
+        return picked("src", "dst").unionByName(picked("dst", "src").where("NOT src_is_active"))
+    return picked("src", "dst")
 
 
 def _activity(direction: str) -> str:

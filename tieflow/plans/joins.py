@@ -86,17 +86,32 @@ class RepeatedJoin:
             self._partitioned = spread.sortWithinPartitions(*keys).persist()
         return _join_salted(self._partitioned, lookup, self._salts, self._on, "inner")
 
-    def join_part(self, part: DataFrame, lookup: Checkpoint) -> DataFrame:
+    def join_part(self, part: DataFrame, lookup: Checkpoint, also_on: Sequence[str] = ()) -> DataFrame:
         """Inner-join some of the fixed rows to ``lookup``, without looking for hot keys again."""
+        on = [*self._on, *also_on]
         if lookup.is_small:
-            return part.join(lookup.hinted(), self._on)
-        return _join_salted(_salted(part, self._salts), lookup, self._salts, self._on, "inner")
+            return part.join(lookup.hinted(), on)
+        return _join_salted(_salted(part, self._salts), lookup, self._salts, on, "inner")
 
     @cached_property
     def _salts(self) -> Column:
         return _salts_per_key(self._rows.select(*self._on))
 
 
+class PartitionedJoin(RepeatedJoin):
+    """A fixed side that is already partitioned by its key and ``_salt``, such as a bucketed table. It never moves.
+
+    ``salts`` gives, for a row's key, the number of salts that its rows were dealt over.
+    """
+
+    def __init__(self, salted: DataFrame, on: Sequence[str], salts: Column):
+        super().__init__(salted.drop("_salt"), on)
+        self._partitioned, self._salts = salted, salts
+
+    def __exit__(self, *error: object) -> None:
+        """Nothing was cached."""
+
+
 def _salts_per_key(keys: DataFrame) -> Column:
     """Build the expression for how many reducers a row's key gets. The sample only steers the plan."""
     hot_rows = HOT_KEY_ROWS.of(keys.sparkSession)

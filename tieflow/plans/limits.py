@@ -43,3 +43,12 @@ WAVE_WORK = Limit("spark.tieflow.waveWork", 10_000_000_000)
 
 # A vertex with more neighbours than this is a hub, and a group with more values is paired page by page.
 HUB_DEGREE = Limit("spark.tieflow.hubDegree", 500)
+
+# A level of a search with fewer rows than this is not worth a census of the unreached vertices.
+WIDE_LEVEL_ROWS = Limit("spark.tieflow.wideLevelRows", 20_000)
+
+# A search from roots that is not over after this many levels starts again with the network's chains contracted.
+DEEP_LEVELS = Limit("spark.tieflow.deepLevels", 20)
+
+# The rows that a bucket of a new stored table is meant to hold.
+BUCKET_ROWS = Limit("spark.tieflow.bucketRows", 1_000_000)
