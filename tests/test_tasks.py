@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.brute_force import Graph
 from tieflow.tasks import division
 from tieflow.tasks.arrays import smallest_connected, whole_groups
-from tieflow.tasks.sweep import NearSweep, Pack, edge_loads
+from tieflow.tasks.sweep import NearSweep, Pack, Sweep, affected_roots, edge_loads
 
 ROWS = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7), st.integers(1, 3)), min_size=1, max_size=11)
 MANY_CASES = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -60,7 +60,7 @@ def test_every_removal_has_the_score_that_a_full_scoring_gives(most_wear, rows):
     blanks = ("group", "piece", "vertices", "component_edges", "src_degree", "dst_degree")
     piece = dict.fromkeys(blanks, np.zeros_like(src)) | {"src": src, "dst": dst, "alive": src >= 0}
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(division, "_MOST_WEAR", most_wear)
+        patch.setattr(division, "MOST_WEAR", most_wear)
         (removals,) = division.removal_sequence(piece, tolerance=1e-9, work_limit=np.inf)
     for removal in removals.sort_by("step").to_pylist():
         scores, edge = Graph(left).scores, (removal["src"], removal["dst"])
@@ -72,7 +72,7 @@ def test_every_removal_has_the_score_that_a_full_scoring_gives(most_wear, rows):
 def test_losing_a_bridge_costs_searches_from_its_smaller_side_only():
     ids = np.arange(100)
     chain = Pack(np.zeros_like(ids), ids, ids + 1, ids >= 0)
-    assert division._affected_roots(chain, is_gone=ids == 97).tolist() == [98, 99, 100]
+    assert affected_roots(chain, is_gone=ids == 97).tolist() == [98, 99, 100]
 
 
 @MANY_CASES
@@ -93,9 +93,9 @@ def test_whole_groups_never_splits_a_group(keys, batch_size):
     assert all(len(chunk) < chunk.count(chunk[0]) + batch_size for chunk in chunks)
 
 
-@pytest.mark.filterwarnings("ignore:overflow")
-def test_path_counts_beyond_a_double_raise():
+def test_path_counts_beyond_a_double_raise_unless_only_their_ratios_are_needed():
     ids = np.arange(40)
     pack = Pack(np.zeros_like(ids), ids, ids + 1, ids >= 0)
     with pytest.raises(OverflowError):
-        edge_loads(pack, np.array([0]), np.full(40, 1e10))
+        Sweep(pack, np.array([0])).count_paths(np.full(40, 1e10))
+    assert edge_loads(pack, np.array([0]), np.full(40, 1e10)) * 1e10 == pytest.approx(40 - ids, rel=1e-12)

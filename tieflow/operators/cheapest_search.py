@@ -40,8 +40,11 @@ def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
     return seeds.with_root(reached.where("total_cost IS NOT NULL")).select("root", "id", "total_cost", "hops")
 
 
-def cheapest_flows(network: Network, seeds: Seeds) -> DataFrame:
-    """Find, per root and edge, the flow when the root sends a unit to every vertex: ``(src, dst, flow)``."""
+def cheapest_flows(network: Network, seeds: Seeds, weights: Checkpoint | None = None) -> DataFrame:
+    """Find, per root and edge, the flow when the root sends a unit to every vertex: ``(src, dst, flow)``.
+
+    With a table of ``(id, weight)``, it sends the product of their weights instead.
+    """
     costs = checkpoint(cheapest_costs(network, seeds).drop("hops"))
     leaving = attach(network.arcs, costs, ["id"])
     arriving = attach(leaving, costs.select("root", "id AS nbr", "total_cost AS nbr_cost"), ["root", "nbr"])
@@ -50,7 +53,11 @@ def cheapest_flows(network: Network, seeds: Seeds) -> DataFrame:
 
     paths = _sum_over_walks(dag, seeds.table.select("root", "root AS id", "1D AS value"))
     backward = dag.selectExpr("root", "nbr AS id", "id AS nbr", "copies")
-    pulls = _sum_over_walks(backward, paths.select("root", "id", "1 / value AS value"))
+    per_path = paths.select("root", "id", "1 / value AS value")
+    if weights is not None:
+        weighed = attach(attach(per_path.df, weights, ["id"]), weights.select("id root", "weight root_weight"), ["root"])
+        per_path = checkpoint(weighed.selectExpr("root", "id", "value * weight * root_weight AS value"))
+    pulls = _sum_over_walks(backward, per_path)
 
     with_paths = attach(dag, paths, ["root", "id"])
     with_pulls = attach(with_paths, pulls.select("root", "id AS nbr", "value AS pull"), ["root", "nbr"])

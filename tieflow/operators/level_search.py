@@ -7,10 +7,13 @@ and shuffled once per batch rather than once per root, and sums are combined on
 The forward pass counts shortest paths level by level. The backward pass (Brandes, 2001) finds each vertex's *pull*, the
 traffic that one path into it carries: ``1 / paths`` for itself plus the pull of its children. The flow from a parent to
 a child is then the parent's paths times the child's pull.
+
+Numbers of paths can outgrow a double, though only their ratios matter for traffic. From the level at which they come
+near that, each is held as a mantissa in ``paths`` and a power of two in ``scale``, and a pull is held times that power.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from enum import IntEnum
 from functools import cached_property
@@ -18,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieflow.operators.directions import BATCH_RANGE, Census, census_totals, first_census, is_wide
 from tieflow.operators.network import Network
 from tieflow.operators.roots import Roots, numbered_roots
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
@@ -33,14 +37,24 @@ BIT_LANES = 64
 
 _LEVEL_KEYS = ("batch", "id", "dist", "lanes")
 
+# The two ways along a link, each with the end that is nearer to the root and the one that is farther.
+_WAYS = {"forth": ("src", "dst"), "back": ("dst", "src")}
+
+# One level cannot take a number of paths from here to beyond the range of a double.
+_LARGEST_UNSCALED = 2.0**800
+
 
 class Detail(IntEnum):
-    """How much a search finds out. Each degree includes those before it; ``FLOWS`` lacks only the roots' credits."""
+    """How much a search finds out. Each degree includes those before it; ``FLOWS`` lacks only the roots' credits.
+
+    A search for ``PATHS`` fails if their number exceeds a double. From ``MAGNITUDES`` on, it may have any size.
+    """
 
     DISTANCES = 1
     PATHS = 2
-    FLOWS = 3
-    CREDITS = 4
+    MAGNITUDES = 3
+    FLOWS = 4
+    CREDITS = 5
 
 
 @dataclass(frozen=True)
@@ -79,8 +93,9 @@ class LevelSearch:
     """A finished search of an undirected, unweighted network from one wave of seeds.
 
     With ``targets``, rows of ``(batch, lane, id)``, a root stops at the level in which it has found all of its own.
-    ``demand`` is the traffic that a root sends to a vertex, as an expression over ``dist``. If the edges have an
-    ``open_copies`` column, credits count only the shortest paths that keep to open edges.
+    ``demand`` is the traffic that a root sends to a vertex, as an expression over ``dist``. For ``flows`` it is
+    multiplied by the ``weights`` of both, if a table of ``(id, weight)`` is given. If the edges have an ``open_copies``
+    column, credits count only the shortest paths that keep to open edges. ``depth`` is the greatest distance found.
     """
 
     def __init__(
@@ -91,14 +106,19 @@ class LevelSearch:
         max_hops: int | None = None,
         targets: DataFrame | None = None,
         demand: str = "1",
+        weights: Checkpoint | None = None,
     ):
         network.require_plain()
         self.network, self.seeds, self.detail, self._demand = network, seeds, detail, f"({demand})"
         self._open = "open_" if "open_copies" in network.links.columns else ""
+        self._kinds = sorted({"", self._open}) if detail >= Detail.PATHS else []
+        self._is_scaled = False
+        self._censuses: dict[int, Census] = {}
         with planned_once(network.spark), network.adjacency() as adjacency:
             levels = self._forward(adjacency, max_hops, targets)
             if detail >= Detail.FLOWS:
-                levels = self._backward(adjacency, levels)
+                levels = self._backward(adjacency, levels, weights)
+        self.depth = len(levels) - 1
         self._state = union_all(level.compacted() for level in levels)
 
     def arrivals(self) -> DataFrame:
@@ -113,11 +133,19 @@ class LevelSearch:
         return self._state.selectExpr("batch", "id", "dist", *sums)
 
     def pairs(self) -> DataFrame:
-        """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if found."""
-        arrays, found = set(), []
+        """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if found.
+
+        ``paths`` is infinite beyond the range of a double. For ``MAGNITUDES`` it is also given as a ``mantissa`` from 1
+        to below 2 and an ``exponent`` of two.
+        """
+        arrays, found = {"scale"} if self._is_scaled else set(), []
+        scale = "scale[lane]" if self._is_scaled else "0"
         if self.detail >= Detail.PATHS:
             arrays.add("paths")
-            found.append("paths[lane] AS paths")
+            found.append(f"paths[lane] * pow(2, {scale}) AS paths")
+        if self.detail == Detail.MAGNITUDES:
+            shift = _exponent("paths[lane]")
+            found += [f"paths[lane] / pow(2, {shift}) AS mantissa", f"{scale} + {shift} AS exponent"]
         if self.detail == Detail.CREDITS:
             arrays |= {f"{self._open}paths", "pull"}
             # Written so that a vertex which passes nothing on has a credit of exactly 1.
@@ -134,7 +162,8 @@ class LevelSearch:
         """
         flow = []
         if self.detail >= Detail.FLOWS:
-            flow = ["IF(downward, src_paths[lane] * dst_pull[lane], dst_paths[lane] * src_pull[lane]) AS flow"]
+            forth, back = (self._flow.format("lane", near=near, far=far) for near, far in _WAYS.values())
+            flow = [f"IF(downward, {forth}, {back}) AS flow"]
         ends = self.network.links_with(self._by_vertex, also_on=["batch"])
         steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
         return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
@@ -155,8 +184,8 @@ class LevelSearch:
         ``forth`` runs from ``src`` to ``dst``. ``forth_users`` and ``back_users`` count the roots behind each sum. With
         ``times_distance``, a root's flow is multiplied by its distance from the middle of the link.
         """
-        flow, sums = "{near}_paths[{0}] * {far}_pull[{0}]" + " * ({far}_dist[{0}] - 0.5D)" * times_distance, []
-        for way, near, far in (("forth", "src", "dst"), ("back", "dst", "src")):
+        flow, sums = self._flow + " * ({far}_dist[{0}] - 0.5D)" * times_distance, []
+        for way, (near, far) in _WAYS.items():
             for name, share in ((way, flow), (f"{way}_users", "1L")):
                 shares = self._each("IF({near}_dist[{0}] < {far}_dist[{0}], " + share + ", 0)", near=near, far=far)
                 sums.append(f"{' + '.join(shares)} AS {name}")
@@ -167,27 +196,38 @@ class LevelSearch:
         found = attach(rows, self._by_vertex.select("batch", "id", "dist", "paths"), ["batch", "id"])
         return found.selectExpr(*rows.columns, "dist[lane] AS dist", "paths[lane] AS paths").where("dist IS NOT NULL")
 
+    def steps(self) -> DataFrame:
+        """Describe the step from each level: ``(dist, vertices, frontier_arcs, pushed_arcs, pulled_arcs)``.
+
+        The vertices of the level, and their arcs, count once per batch. The last two are the arcs that were joined.
+        """
+        levels = (
+            attach(self._state.select("id", "dist"), self.network.degrees, ["id"])
+            .groupBy("dist")
+            .agg(F.expr("count(1) AS vertices"), F.expr("sum(degree) AS frontier_arcs"))
+        )
+        pushed = levels.selectExpr("*", "frontier_arcs AS pushed_arcs", "0L AS pulled_arcs")
+        if not self._censuses:
+            return pushed
+        chosen = (census.joined_arcs().withColumn("dist", F.lit(dist)) for dist, census in self._censuses.items())
+        return pushed.where(~F.col("dist").isin(*self._censuses)).union(levels.join(union_all(chosen), "dist"))
+
+    @property
+    def _flow(self) -> str:
+        """The template for one root's flow on a link, from the arrays of its ``near`` and ``far`` end."""
+        return "{near}_paths[{0}] * {far}_pull[{0}]" + " * pow(2, {near}_scale[{0}] - {far}_scale[{0}])" * self._is_scaled
+
     @cached_property
     def _by_vertex(self) -> Checkpoint:
         """The state as one row per batch and vertex, with an array over the lanes for each measure."""
         arrays = [self._array("max(IF(getbit(lanes, {0}) = 1, dist, NULL))", "dist")]
-        for name, detail in (("paths", Detail.PATHS), ("pull", Detail.FLOWS)):
-            if self.detail >= detail:
+        for name in ("paths", "scale", "pull"):
+            if f"{name}0" in self._state.columns:
                 arrays.append(self._array(f"sum({name}{{0}})", name))
         return checkpoint(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
 
     def _forward(self, adjacency: RepeatedJoin, max_hops: int | None, targets: DataFrame | None) -> list[Checkpoint]:
-        kinds = sorted({"", self._open}) if self.detail >= Detail.PATHS else []
-
-        def each_count(template: str) -> list[str]:
-            return [text for kind in kinds for text in self._each(template, kind=kind)]
-
-        ones = each_count("IF(lane = {0}, 1D, 0D) AS {kind}paths{0}")
-        carried = each_count("{kind}paths{0} * {kind}copies AS {kind}paths{0}")
-        sums = [F.expr(total) for total in each_count("sum({kind}paths{0}) AS {kind}paths{0}")]
-        kept = each_count("IF(getbit(lanes, {0}) = 1, {kind}paths{0}, 0D) AS {kind}paths{0}")
-        largest = f"max({' + '.join(['0D', *each_count('{kind}paths{0}')])})"
-
+        ones = self._each_count("IF(lane = {0}, 1D, 0D) AS {kind}paths{0}")
         levels = [self.seeds.table.select("batch", "root AS id", "0 AS dist", "shiftleft(1L, lane) AS lanes", *ones)]
         while len(levels) - 1 != max_hops:
             frontier = levels[-1]
@@ -195,42 +235,116 @@ class LevelSearch:
                 frontier, targets = _still_seeking(frontier, targets)
             if not frontier.rows:
                 break
-            sent = adjacency.join(frontier).selectExpr(
-                "batch", "nbr AS id", "dist + 1 AS dist", "lanes AS sent", "0L AS seen", *carried
-            )
-            # In an undirected graph, a neighbour that was reached before lies in one of the last two levels. They
-            # join the same shuffle as the messages, which saves an anti join.
-            visited = union_all(level.df for level in levels[-2:])
-            level = checkpoint(
-                sent.union(visited.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS seen", *each_count("0D")))
-                .groupBy("batch", "id")
-                .agg(F.expr("max(dist) AS dist"), F.expr("bit_or(sent) & ~bit_or(seen) AS lanes"), *sums)
-                .where("lanes <> 0")
-                .selectExpr(*_LEVEL_KEYS, *kept),
-                largest=largest,
-            )
+            takes_census = len(levels) != max_hops and is_wide(self.network, frontier)
+            level = self._next_level(adjacency, levels, frontier, takes_census)
             if not level.rows:
                 break
             if not math.isfinite(level.totals["largest"]):
                 raise OverflowError("a number of shortest paths exceeds the range of a double")
             levels.append(level)
+            if self.detail >= Detail.MAGNITUDES and level.totals["largest"] > _LARGEST_UNSCALED:
+                self._is_scaled = True
+                levels = [earlier.select("*", *self._each("0L AS scale{0}")) for earlier in levels]
         return levels
 
-    def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint]) -> list[Checkpoint]:
+    def _next_level(
+        self, adjacency: RepeatedJoin, levels: list[Checkpoint], frontier: Checkpoint, takes_census: bool
+    ) -> Checkpoint:
+        """Merge the frontier's messages. What was ``seen`` before joins the same shuffle, which saves an anti join."""
+        census = self._censuses.get(len(levels) - 1)
+        arcs = census.arcs_from(frontier, adjacency) if census else adjacency.join(frontier).selectExpr("*", "lanes sent")
+        carried = self._each_count("IF(getbit(sent, {0}) = 1, {kind}paths{0} * {kind}copies, 0D) AS {kind}paths{0}")
+        scales = self._each("scale{0}") * self._is_scaled
+        rows = arcs.selectExpr("batch", "nbr AS id", "dist + 1 AS dist", "sent", "0L AS seen", *carried, *scales)
+        if self._is_scaled:
+            rows = self._in_common_scales(rows)
+
+        # In an undirected graph, a neighbour that was reached before lies in one of the last two levels.
+        visited = union_all(level.df for level in (levels if takes_census and not census else levels[-2:]))
+        blanks = [*self._each_count("0D AS {kind}paths{0}"), *(f"0L AS {scale}" for scale in scales)]
+        rows = rows.union(visited.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS seen", *blanks))
+        merged = ["max(dist) AS dist", "bit_or(sent) & ~bit_or(seen) AS lanes"]
+        merged += [*self._each_count("sum({kind}paths{0}) AS {kind}paths{0}"), *(f"max({s}) AS {s}" for s in scales)]
+        totals = BATCH_RANGE | {"largest": f"max({' + '.join(['0D', *self._each_count('{kind}paths{0}')])})"}
+        if not takes_census:
+            reached = rows.groupBy("batch", "id").agg(*map(F.expr, merged)).where("lanes <> 0")
+            return checkpoint(reached.selectExpr(*_LEVEL_KEYS, *self._kept_counts()), **totals)
+
+        unreached = census.unreached(frontier) if census else first_census(self.network, frontier)
+        unreached = unreached.selectExpr("batch", "id", "0 AS dist", "0L sent", "0L seen", *blanks, "missing", "degree")
+        merged += ["bit_or(missing) & ~bit_or(seen | sent) AS missing", "max(degree) AS degree"]
+        counted = checkpoint(
+            rows.selectExpr("*", "0L AS missing", "0L AS degree")
+            .union(unreached)
+            .groupBy("batch", "id")
+            .agg(*map(F.expr, merged))
+            .where("lanes | missing <> 0")
+            .selectExpr(*_LEVEL_KEYS, *self._kept_counts(), "missing", "degree"),
+            **totals | census_totals(self.seeds.width),
+            reached="count_if(lanes <> 0)",
+        )
+        self._censuses[len(levels)] = Census(counted)
+        return counted.where("lanes <> 0", counted.totals["reached"]).select("* EXCEPT (missing, degree)")
+
+    def _kept_counts(self) -> list[str]:
+        """Keep the sums of the lanes that have just arrived, and if they are scaled, bring their mantissas below 2."""
+        if not self._is_scaled:
+            return self._each_count("IF(getbit(lanes, {0}) = 1, {kind}paths{0}, 0D) AS {kind}paths{0}")
+        shift = _exponent("paths{0}")
+        mantissa = "IF(getbit(lanes, {0}) = 1, {kind}paths{0} / pow(2, " + shift + "), 0D) AS {kind}paths{0}"
+        scale = "IF(getbit(lanes, {0}) = 1, scale{0} + " + shift + ", 0L) AS scale{0}"
+        return [*self._each_count(mantissa), *self._each(scale)]
+
+    def _in_common_scales(self, sent: DataFrame) -> DataFrame:
+        """Restate the counts that are sent to a vertex in the largest scale among them, so that they can be summed."""
+        tops = sent.groupBy("batch", "id").agg(*map(F.expr, self._each("max(scale{0} * getbit(sent, {0})) AS top{0}")))
+        restated = self._each_count("{kind}paths{0} * pow(2, least(scale{0} - top{0}, 0)) AS {kind}paths{0}")
+        topped = attach(sent, checkpoint(tops), ["batch", "id"])
+        return topped.selectExpr("batch", "id", "dist", "sent", "seen", *restated, *self._each("top{0} AS scale{0}"))
+
+    def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint], weights: Checkpoint | None) -> list[Checkpoint]:
         """Add the pull columns to every level, from the deepest up."""
-        own = self._each("IF(paths{0} > 0, {demand} / paths{0}, 0D) AS pull{0}")
-        sums = [F.expr(total) for total in self._each("sum(pull{0} * {kind}copies) AS onward{0}", kind=self._open)]
-        added = self._each("IF(paths{0} > 0, {demand} / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
-        pulled = [levels[-1].select("*", *own)]
+        columns, demand, weighed = levels[0].df.columns, "{demand}", lambda rows: rows
+        if weights is not None:
+            demand, weighed = "{demand} * weight * root_weight{0}", self._weighing(weights)
+        own = self._each("IF(paths{0} > 0, " + demand + " / paths{0}, 0D) AS pull{0}")
+        added = self._each("IF(paths{0} > 0, " + demand + " / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
+
+        def without_children(level: Checkpoint) -> Checkpoint:
+            return replace(level, df=weighed(level.df).selectExpr(*columns, *own))
+
+        pulled = [without_children(levels[-1])]
         for level in reversed(levels[:-1]):
             if level is levels[0] and self.detail < Detail.CREDITS:
-                return [*pulled, level.select("*", *own)]
-            children = pulled[-1].select("batch", "id", *self._each("pull{0}"))
-            received = adjacency.join(children).groupBy("batch", F.expr("nbr AS id")).agg(*sums)
+                return [*pulled, without_children(level)]
+            received = self._onward_pulls(adjacency, level, pulled[-1])
             joined = level.df.hint(level.shuffle_strategy).join(received, ["batch", "id"], "left")
-            pulled.append(checkpoint(joined.selectExpr(*level.df.columns, *added)))
+            pulled.append(checkpoint(weighed(joined).selectExpr(*columns, *added)))
         return pulled
 
+    def _onward_pulls(self, adjacency: RepeatedJoin, level: Checkpoint, children: Checkpoint) -> DataFrame:
+        """Sum the pulls of the ``children`` next to each vertex, in the scale that the vertex has in ``level``."""
+        pull, scales = "pull{0} * {kind}copies", self._each("scale{0}") * self._is_scaled
+        arcs = adjacency.join(children.select("batch", "id", *self._each("pull{0}"), *scales))
+        arcs = arcs.withColumn("id", F.col("nbr"))
+        if self._is_scaled:
+            parents = level.select("batch", "id", *self._each("scale{0} AS own{0}"))
+            arcs = adjacency.join_part(arcs, parents, also_on=["batch"])
+            pull += " * pow(2, least(own{0} - scale{0}, 0))"
+        sums = self._each("sum(" + pull + ") AS onward{0}", kind=self._open)
+        return arcs.groupBy("batch", "id").agg(*map(F.expr, sums))
+
+    def _weighing(self, weights: Checkpoint) -> Callable[[DataFrame], DataFrame]:
+        """Make the function that gives rows of state their vertex's ``weight``, and each lane its ``root_weight``."""
+        roots = self.seeds.table.df.join(weights.select("id AS root", "weight").hinted(), "root")
+        by_lane = self._each("sum(IF(lane = {0}, weight, 0D)) AS root_weight{0}")
+        batches = checkpoint(roots.groupBy("batch").agg(*map(F.expr, by_lane)))
+        return lambda rows: attach(rows.join(weights.hinted(), "id"), batches, ["batch"])
+
+    def _each_count(self, template: str) -> list[str]:
+        """Fill a template once per lane and ``kind`` of path that is counted."""
+        return [text for kind in self._kinds for text in self._each(template, kind=kind)]
+
     def _each(self, template: str, **names: str) -> list[str]:
         """Fill a SQL template once per lane, with the lane's number as ``{0}``."""
         return [template.format(lane, demand=self._demand, **names) for lane in range(self.seeds.width)]
@@ -242,6 +356,12 @@ class LevelSearch:
         return rows.selectExpr("*", f"explode(sequence(0, {self.seeds.width - 1})) AS lane")
 
 
+def _exponent(number: str) -> str:
+    """The SQL for the greatest power of two up to a positive number. A rounded logarithm alone may be one too high."""
+    nearest = f"bigint(rint(log2({number})))"
+    return f"({nearest} - IF({number} < pow(2, {nearest}), 1, 0))"
+
+
 def _still_seeking(level: Checkpoint, targets: DataFrame) -> tuple[Checkpoint, DataFrame]:
     """Strike off the targets that a level has reached, and keep of the level only the lanes that have some left."""
     met = attach(targets, level.select("batch", "id", "lanes"), ["batch", "id"], "left")

@@ -25,11 +25,11 @@ class Network:
     weighted network ``length``. Unless the network is directed, ``src <= dst``.
     """
 
-    def __init__(self, edges: DataFrame, is_directed: bool = False):
-        self.edges = checkpoint(edges)
+    def __init__(self, edges: DataFrame | Checkpoint, is_directed: bool = False):
+        self.edges = edges if isinstance(edges, Checkpoint) else checkpoint(edges)
         self.is_directed = is_directed
-        self.is_weighted = "length" in edges.columns
-        self.spark = edges.sparkSession
+        self.is_weighted = "length" in self.edges.df.columns
+        self.spark = self.edges.spark
 
     @classmethod
     def simple(cls, pairs: DataFrame) -> Self:

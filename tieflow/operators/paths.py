@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieflow.operators.chains import contracted_reach, reach
 from tieflow.operators.cheapest_search import cheapest_costs
 from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, Seeds, seed_waves
 from tieflow.operators.network import Network
@@ -21,18 +22,36 @@ from tieflow.tasks import searches
 
 def hop_distances(network: Network, roots: Roots) -> DataFrame:
     """Find the fewest hops from each root to every vertex it reaches, itself included: ``(root, id, dist)``."""
-    return _pairs(_search(network, roots, Detail.DISTANCES, BIT_LANES)).select("root", "id", "dist")
+    return _reach(network, roots, Detail.DISTANCES, BIT_LANES).select("root", "id", "dist")
+
+
+def search_steps(network: Network, roots: Roots) -> DataFrame:
+    """Show where a search for distances does its work, level by level, with the columns of ``LevelSearch.steps``."""
+    steps = union_all(wave.steps() for wave in _search(network, roots, Detail.DISTANCES, BIT_LANES))
+    return steps.groupBy("dist").agg(*(F.sum(name).alias(name) for name in steps.columns[1:]))
 
 
 def shortest_path_counts(network: Network, roots: Roots) -> DataFrame:
-    """Count the shortest paths from each root: ``(root, id, dist, paths)``. Counts are doubles and never wrap."""
-    return _pairs(_search(network, roots, Detail.PATHS)).select("root", "id", "dist", "paths")
+    """Count the shortest paths from each root: ``(root, id, dist, paths)``. A count beyond a double's range raises."""
+    return _reach(network, roots, Detail.PATHS, VALUE_LANES).select("root", "id", "dist", "paths")
+
+
+def contracted_path_counts(network: Network, roots: Roots) -> DataFrame:
+    """Count as ``shortest_path_counts`` does, in a network that is known to be deep, such as one of roads or pipes."""
+    waves = (seeds.with_root(contracted_reach(network, seeds)) for seeds in seed_waves(network, roots))
+    return union_all(waves).select("root", "id", "dist", "paths")
+
+
+def path_count_magnitudes(network: Network, roots: Roots) -> DataFrame:
+    """Count shortest paths of any number, as ``(root, id, dist, mantissa, exponent)``: ``mantissa * 2 ** exponent``."""
+    return _pairs(_search(network, roots, Detail.MAGNITUDES)).select("root", "id", "dist", "mantissa", "exponent")
 
 
 def vertex_credits(network: Network, roots: Roots) -> DataFrame:
     """Measure the traffic that ends at or passes through each vertex: ``(root, id, dist, paths, credit)``.
 
-    Each root sends one unit to every vertex it reaches, itself included, split evenly over the shortest paths.
+    Each root sends one unit to every vertex it reaches, itself included, split evenly over the shortest paths. Credits
+    are right for any number of those; ``paths`` is infinite where it exceeds the range of a double.
     """
     return _pairs(_search(network, roots, Detail.CREDITS)).select("root", "id", "dist", "paths", "credit")
 
@@ -107,6 +126,10 @@ def _pair_schema(credits: bool) -> str:
     return "root BIGINT, id BIGINT, dist INT, paths DOUBLE" + (", credit DOUBLE" if credits else "")
 
 
+def _reach(network: Network, roots: Roots, detail: Detail, width: int) -> DataFrame:
+    return union_all(seeds.with_root(reach(network, seeds, detail)) for seeds in seed_waves(network, roots, width))
+
+
 def _search(network: Network, roots: Roots, detail: Detail, width: int = VALUE_LANES) -> list[LevelSearch]:
     return [LevelSearch(network, seeds, detail) for seeds in seed_waves(network, roots, width)]
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds
+from tieflow.operators.chains import reach
+from tieflow.operators.level_search import Detail, Seeds
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
@@ -24,14 +25,14 @@ def spanning_forest(network: Network) -> DataFrame:
         network.components.df.where("id = component").selectExpr("id AS root"),
         schema="id BIGINT, parent BIGINT, first BIGINT, size BIGINT, low BIGINT, high BIGINT",
         in_task=spanning_trees,
-        by_joins=_breadth_first_trees,
+        by_joins=breadth_first_trees,
     )
 
 
-def _breadth_first_trees(network: Network, tops: DataFrame) -> DataFrame:
+def breadth_first_trees(network: Network, tops: DataFrame) -> DataFrame:
     """Hang each vertex from its smallest neighbour that is nearer the top, and number the trees by pointer doubling."""
     seeds = Seeds(checkpoint(tops.selectExpr("root", "0L AS batch", "0 AS lane")), width=1)
-    depths = checkpoint(LevelSearch(network, seeds, Detail.DISTANCES).arrivals().select("id", "dist"))
+    depths = checkpoint(reach(network, seeds, Detail.DISTANCES).select("id", "dist"))
     steps = network.links_with(depths).where("src_dist <> dst_dist")
     parents = checkpoint(
         steps.selectExpr("IF(src_dist > dst_dist, src, dst) AS id", "IF(src_dist > dst_dist, dst, src) AS parent")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieflow.functions.lines import id_list_text
 from tieflow.jobs.loading import store_landmark_distances
-from tieflow.operators import centrality, landmarks, paths, routes
+from tieflow.operators import centrality, chains, landmarks, paths, routes
 from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import new_folder
 from tieflow.queries import sql_parts as sql
@@ -24,6 +24,51 @@ def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 HOP_DISTANCES_SQL = sql.statement(*_FROM_ROOTS, "SELECT root, id, dist FROM reach")
 
 
+def search_step_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wide each level of the roots' search is, and how many friendships it pushed or pulled over."""
+    return paths.search_steps(friend_network(spark, data_dir), read_table(spark, data_dir, "roots"))
+
+
+def relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strings of members with just two friends each, by the two members that they connect."""
+    return chains.Chains.of(friend_network(spark, data_dir)).listed()
+
+
+RELAY_CHAINS_SQL = sql.statement(
+    sql.graph("friendships"),
+    sql.DEGREES,
+    """walks(src, last, id, hops, chain) AS (
+      SELECT id, id, nbr, 1, NULL::BIGINT FROM arcs JOIN degrees USING (id) WHERE degree <> 2
+      UNION ALL
+      SELECT src, id, nbr, hops + 1, least(chain, id)
+      FROM walks JOIN degrees USING (id) JOIN arcs USING (id) WHERE degree = 2 AND nbr <> last)""",
+    """SELECT DISTINCT chain, src, id AS dst, hops FROM walks JOIN degrees USING (id)
+    WHERE degree <> 2 AND hops > 1 AND src <= id""",
+)
+
+
+def contracted_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distances and path counts from the roots, by a search that crosses each string of members in one step."""
+    network = Network.multigraph(read_table(spark, data_dir, "friendships"))
+    return paths.contracted_path_counts(network, read_table(spark, data_dir, "roots"))
+
+
+CONTRACTED_PATH_COUNTS_SQL = sql.statement(*_FROM_ROOTS, "SELECT * FROM reach")
+
+
+def path_count_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of shortest friendship paths from each root, as a mantissa and a power of two."""
+    network = Network.multigraph(read_table(spark, data_dir, "friendships"))
+    return paths.path_count_magnitudes(network, read_table(spark, data_dir, "roots"))
+
+
+PATH_COUNT_MAGNITUDES_SQL = sql.statement(
+    *_FROM_ROOTS,
+    "powers AS (SELECT *, length(bin(paths::HUGEINT)) - 1 AS exponent FROM reach)",
+    "SELECT root, id, dist, paths / pow(2, exponent) AS mantissa, exponent FROM powers",
+)
+
+
 def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance and number of shortest paths of all connected contacts; repeated ties make separate paths."""
     return paths.all_pairs(Network.multigraph(read_table(spark, data_dir, "contacts")))

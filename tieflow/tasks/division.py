@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 
 from tieflow.tasks.arrays import Columns, run_starts, smallest_connected
-from tieflow.tasks.sweep import Pack, Sweep, edge_loads
+from tieflow.tasks.sweep import Pack, affected_roots, edge_loads
 
 # A part is scored afresh once the terms that were added up to one of its scores come to this many times that score.
 # Rounding then stays orders of magnitude below the tolerance of a tie.
-_MOST_WEAR = 10_000
+MOST_WEAR = 10_000
 
 
 def removal_sequence(rows: Columns, tolerance: float, work_limit: float) -> Iterator[pa.RecordBatch]:
@@ -87,12 +87,12 @@ class _Scores:
         self, rows: np.ndarray, alive: np.ndarray, before: Pack, after: Pack, is_gone: np.ndarray, label: np.ndarray
     ) -> np.ndarray:
         """Swap the affected roots' old flows for their new ones. Returns, per row, the searches made in its graph."""
-        ones, roots = np.ones(len(rows)), _affected_roots(before, is_gone)
+        ones, roots = np.ones(len(rows)), affected_roots(before, is_gone)
         change = edge_loads(after, roots, ones) - edge_loads(before, roots, ones)
         self._wear[rows] += self.values[rows] + np.abs(change)
         self.values[rows[alive]] += change[alive]
 
-        worn_parts = label[after.src[alive & (self._wear[rows] > _MOST_WEAR * self.values[rows])]]
+        worn_parts = label[after.src[alive & (self._wear[rows] > MOST_WEAR * self.values[rows])]]
         is_stale = np.isin(label, worn_parts)
         if len(worn_parts):
             renewed = alive & is_stale[after.src]
@@ -102,17 +102,6 @@ class _Scores:
         return np.bincount(after.graph_start[searched])[after.graph_start[after.src]]
 
 
-def _affected_roots(pack: Pack, is_gone: np.ndarray) -> np.ndarray:
-    """Find roots that see, exactly once, every pair whose paths change when each graph loses its flagged edge.
-
-    Such a pair has one vertex nearer to either end of the edge, so the smaller of those two sides will do.
-    """
-    from_src, from_dst = (Sweep(pack, np.sort(end[is_gone])).hops() for end in (pack.src, pack.dst))
-    side = from_src - from_dst
-    majority = np.bincount(pack.graph_start, side)[pack.graph_start]
-    return np.flatnonzero(side == np.where(majority > 0, -1, 1))
-
-
 def _split(rows: Columns, touched: np.ndarray, part: np.ndarray, pack: Pack, label: np.ndarray) -> tuple:
     """Update ``part`` of the touched rows from the ``label`` of each of their vertices.
 

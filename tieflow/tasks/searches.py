@@ -29,12 +29,12 @@ def pairs(rows: Columns, credits: bool) -> Iterator[pa.RecordBatch]:
     open_copies = rows["open_copies"].astype(float) if "open_copies" in rows else copies
     for block in pack.blocks(roots):
         sweep = Sweep(pack, roots[block])
-        paths = sweep.count_paths(copies)
+        paths = sweep.count_scaled_paths(copies) if credits else sweep.count_paths(copies)
         found = {
             "root": pack.ids[roots[block]][sweep.search],
             "id": pack.ids[sweep.vertex],
             "dist": sweep.hops(),
-            "paths": paths,
+            "paths": sweep.unscaled(paths),
         }
         if credits:
             open_paths = paths if open_copies is copies else sweep.count_paths(open_copies)

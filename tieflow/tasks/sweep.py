@@ -68,27 +68,52 @@ class Dags:
     """The shortest-path DAGs of some roots, over ``cells`` that each stand for a root and a vertex.
 
     ``origin`` holds the roots' own cells. ``layers`` lists the arcs so that all into a cell come before any out of it.
+    If there are ``exponents``, each cell's paths are held divided by that power of two, and its pull times it.
     """
 
     cells: int
     origin: np.ndarray
     layers: list[Layer]
+    exponents: np.ndarray | None = None
 
     def count_paths(self, copies: np.ndarray) -> np.ndarray:
         """Count the shortest paths to every cell, when edge row ``i`` stands for ``copies[i]`` edges."""
         paths = np.zeros(self.cells)
         paths[self.origin] = 1
-        for parent, child, row in self.layers:
-            np.add.at(paths, child, paths[parent] * copies[row])
+        with np.errstate(over="ignore"):
+            for parent, child, row in self.layers:
+                np.add.at(paths, child, self.across(paths[parent] * copies[row], parent, child))
         if not np.isfinite(paths).all():
             raise OverflowError("a number of shortest paths exceeds the range of a double")
         return paths
 
+    def count_scaled_paths(self, copies: np.ndarray) -> np.ndarray:
+        """Count paths of any number. If a double cannot hold them, set the ``exponents`` and return the mantissas."""
+        try:
+            return self.count_paths(copies)
+        except OverflowError:
+            logs = np.full(self.cells, -np.inf)
+            logs[self.origin] = 0
+            for parent, child, row in self.layers:
+                np.logaddexp2.at(logs, child, logs[parent] + np.log2(copies[row]))
+            # However the logarithms were rounded, this leaves no mantissa below 1.
+            self.exponents = (logs - 1).clip(min=0).astype(np.int64)
+            return self.count_paths(copies)
+
+    def unscaled(self, paths: np.ndarray) -> np.ndarray:
+        """Turn every cell's mantissa into a plain number, which is infinite beyond the range of a double."""
+        with np.errstate(over="ignore"):
+            return paths if self.exponents is None else np.ldexp(paths, self.exponents)
+
+    def across(self, values: np.ndarray, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
+        """Correct paths, pulls or their products, as they pass over arcs, for the exponents at both ends."""
+        return values if self.exponents is None else np.ldexp(values, self.exponents[parent] - self.exponents[child])
+
     def pull_back(self, demand: np.ndarray | float, paths: np.ndarray, copies: np.ndarray) -> np.ndarray:
         """Find the traffic that one path into each cell carries, when every cell asks for ``demand``."""
         pull = demand / np.maximum(paths, 1)
         for parent, child, row in reversed(self.layers):
-            np.add.at(pull, parent, pull[child] * copies[row])
+            np.add.at(pull, parent, self.across(pull[child] * copies[row], parent, child))
         return pull
 
 
@@ -183,14 +208,34 @@ def bounded_runs(visits: np.ndarray) -> list[np.ndarray]:
 
 
 def edge_loads(
-    pack: Pack, roots: np.ndarray, copies: np.ndarray, length: np.ndarray | None = None, max_hops: int | None = None
+    pack: Pack,
+    roots: np.ndarray,
+    copies: np.ndarray,
+    length: np.ndarray | None = None,
+    max_hops: int | None = None,
+    weights: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Per row, the flow on one copy of its edge when each root sends a unit to every vertex it reaches."""
+    """Per row, the flow on one copy of its edge when each root sends a unit to every vertex it reaches.
+
+    With ``weights`` of the vertices, and no ``max_hops``, it sends the product of their two weights instead.
+    """
     load = np.zeros(len(copies))
     for block in pack.blocks(roots, max_hops):
         sweep = Sweep(pack, roots[block], length) if max_hops is None else NearSweep(pack, roots[block], max_hops)
-        paths = sweep.count_paths(copies)
-        pull = sweep.pull_back(1.0, paths, copies)
+        paths = sweep.count_scaled_paths(copies)
+        demand = 1.0 if weights is None else weights[sweep.vertex] * weights[roots[block]][sweep.search]
+        pull = sweep.pull_back(demand, paths, copies)
         for parent, child, row in sweep.layers:
-            np.add.at(load, row, paths[parent] * pull[child])
+            np.add.at(load, row, sweep.across(paths[parent] * pull[child], parent, child))
     return load
+
+
+def affected_roots(pack: Pack, is_gone: np.ndarray) -> np.ndarray:
+    """Find roots that see, exactly once, every pair whose paths change when each graph loses its flagged edge.
+
+    Such a pair has one vertex nearer to either end of the edge, so the smaller of those two sides will do.
+    """
+    from_src, from_dst = (Sweep(pack, np.sort(end[is_gone])).hops() for end in (pack.src, pack.dst))
+    side = from_src - from_dst
+    majority = np.bincount(pack.graph_start, side)[pack.graph_start]
+    return np.flatnonzero(side == np.where(majority > 0, -1, 1))
