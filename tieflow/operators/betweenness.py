@@ -4,7 +4,6 @@ An edge's betweenness is the sum, over connected pairs of vertices, of the share
 Pairs are unordered unless the network is directed, paths are the cheapest if it is weighted, and nothing is normalised.
 """
 
-import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,14 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieflow.functions.dates import utc_period_start
-from tieflow.operators.cheapest_search import cheapest_flows
+from tieflow.operators.block_scores import score_blocks
+from tieflow.operators.blocks import split_into_blocks
 from tieflow.operators.edges import canonical_edges
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds, seed_waves
+from tieflow.operators.flows import flows_by_joins, sum_flows
 from tieflow.operators.many_graphs import side_by_side
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import is_tiny, search_at_once, search_per_component
 from tieflow.operators.roots import Roots, select_roots
-from tieflow.plans.checkpoints import Checkpoint, checkpoint, fold
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
 from tieflow.tasks import searches
 
@@ -76,27 +76,32 @@ def betweenness_history(pairs: DataFrame, created_at: str, period: str) -> DataF
 
 
 def edge_scores(network: Network, roots: Roots = None, max_hops: int | None = None) -> Checkpoint:
-    """Sum the paths from many roots, by default all, component by component. Links that score 0 may have no row."""
+    """Sum the paths from many roots, by default all. Links that score 0 may have no row.
+
+    All pairs of an undirected network are scored block by block, and anything else component by component.
+    """
     if max_hops is not None and (max_hops < 1 or network.is_weighted or network.is_directed):
         raise ValueError("max_hops must be at least 1, and needs an undirected, unweighted network")
     loads = partial(searches.loads, directed=network.is_directed, max_hops=max_hops)
     schema = "src BIGINT, dst BIGINT, flow DOUBLE"
     if is_tiny(network):
         flows = search_at_once(network, select_roots(network.vertices, roots), schema, loads)
+    elif roots is None and max_hops is None and not network.is_directed:
+        return score_blocks(split_into_blocks(network))
     else:
         flows = search_per_component(
             network,
             _with_work(network, select_roots(network.components.df, roots), max_hops),
             schema,
             in_task=loads,
-            by_joins=lambda large, large_roots: _flows_by_joins(large, large_roots, max_hops).df,
+            by_joins=lambda large, large_roots: flows_by_joins(large, large_roots, max_hops).df,
         )
-    return _as_scores(network, checkpoint(_sum_flows(flows)))
+    return _as_scores(network, checkpoint(sum_flows(flows)))
 
 
 def edge_scores_by_joins(network: Network, roots: Roots) -> Checkpoint:
     """Sum the paths from a few roots, without looking for components. Links that score 0 may have no row."""
-    return _as_scores(network, _flows_by_joins(network, roots))
+    return _as_scores(network, flows_by_joins(network, roots))
 
 
 def with_scores(edges: DataFrame, scores: Checkpoint) -> DataFrame:
@@ -112,23 +117,6 @@ def _with_work(network: Network, roots: DataFrame, max_hops: int | None) -> Data
     return roots.join(walks.hinted(), "root")
 
 
-def _flows_by_joins(network: Network, roots: Roots, max_hops: int | None = None) -> Checkpoint:
-    """Fold each wave into a running total, so that its levels are not needed once the next wave starts."""
-
-    def flows_from(seeds: Seeds) -> DataFrame:
-        if network.is_weighted or network.is_directed:
-            return cheapest_flows(network, seeds)
-        search = LevelSearch(network, seeds, Detail.FLOWS, max_hops)
-        return search.flows().selectExpr("src", "dst", "forth + back AS flow")
-
-    reach = math.inf if max_hops is None else roots.selectExpr("avg(work)").first()[0]
-    return fold(map(flows_from, seed_waves(network, roots, reach=reach)), _sum_flows)
-
-
-def _sum_flows(flows: DataFrame) -> DataFrame:
-    return flows.groupBy("src", "dst").agg(F.expr("sum(flow) AS flow"))
-
-
 def _as_scores(network: Network, flows: Checkpoint) -> Checkpoint:
     """An undirected pair has been counted from both of its ends."""
     return flows.select("src", "dst", "flow AS betweenness" if network.is_directed else "flow / 2 AS betweenness")

@@ -51,6 +51,30 @@ smallest(id, component) USING KEY (id) AS (
   WHERE s.component < k.component GROUP BY a.nbr),
 components AS (SELECT id, component, count(*) OVER (PARTITION BY component) AS component_size FROM smallest)"""
 
+# Two edges at a vertex share a block if their other ends stay connected without it.
+BLOCK_VERTICES = """
+sides(gone, id, side) USING KEY (gone, id) AS (
+  SELECT id, nbr, nbr FROM arcs
+  UNION ALL
+  SELECT s.gone, a.nbr, min(s.side)
+  FROM sides s JOIN arcs a USING (id) LEFT JOIN recurring.sides k ON k.gone = s.gone AND k.id = a.nbr
+  WHERE a.nbr <> s.gone AND (k.side IS NULL OR s.side < k.side) GROUP BY s.gone, a.nbr),
+fans AS (
+  SELECT a.id, side, [least(a.id, nbr), greatest(a.id, nbr)] AS edge FROM arcs a JOIN sides s ON gone = a.id AND s.id = nbr),
+fan_links AS (
+  SELECT unnest([edge, hub]) AS edge, unnest([hub, edge]) AS other
+  FROM (SELECT edge, min(edge) OVER (PARTITION BY id, side) AS hub FROM fans)),
+named(edge, block) USING KEY (edge) AS (
+  SELECT [src, dst], [src, dst] FROM edges
+  UNION ALL
+  SELECT other, min(n.block) FROM named n JOIN fan_links USING (edge) JOIN recurring.named k ON k.edge = other
+  WHERE n.block < k.block GROUP BY other),
+block_vertices AS (
+  SELECT DISTINCT block[1] AS block_src, block[2] AS block_dst, id,
+    count(*) OVER (PARTITION BY block) // 2 AS block_edges, component_size - side_size AS weight
+  FROM fans JOIN named USING (edge) JOIN components USING (id)
+  JOIN (SELECT gone AS id, side, count(*) AS side_size FROM sides GROUP BY ALL) USING (id, side))"""
+
 REACH = """
 reach(root, id, dist, paths) USING KEY (root, id) AS (
   SELECT root, root, 0, 1::DOUBLE FROM starts

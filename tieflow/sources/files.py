@@ -26,18 +26,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(marker, False).close()
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """Spell a path out, with its scheme and host."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString().rstrip("/")
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """Count the parts of a path's full name, its scheme and host included."""
-    return len(re.findall(r"[^/]+", _full_name(spark, path)))
+    return len(re.findall(r"[^/]+", full_name(spark, path)))
 
 
 def require_apart(spark: SparkSession, *paths: str | None) -> None:
     """Raise ``ValueError`` if one of the paths is, or lies inside, another. ``None`` entries are skipped."""
-    for outer, inner in pairwise(sorted(_full_name(spark, path) + "/" for path in paths if path is not None)):
+    for outer, inner in pairwise(sorted(full_name(spark, path) + "/" for path in paths if path is not None)):
         if inner.startswith(outer):
             raise ValueError(f"{inner} and {outer} overlap; inputs and outputs need folders of their own")
 
 
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` is a file, or a folder that holds anything."""
+    file_system, target = _locate(spark, path)
+    if file_system.isFile(target) or list_matches(spark, path, "*"):
+        raise FileExistsError(f"{path} is already in use and is left alone")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if ``path`` holds anything but an earlier Spark output."""
     file_system, target = _locate(spark, path)
@@ -68,11 +81,6 @@ def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     return file_system.globStatus(glob) or ()
 
 
-def _full_name(spark: SparkSession, path: str) -> str:
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toString().rstrip("/")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -17,12 +17,29 @@ class _Forest(NamedTuple):
     postorder: np.ndarray
 
 
+class Trees(NamedTuple):
+    """Depth-first trees, with the columns of ``tieflow.operators.trees.spanning_forest``. A top's parent is -1."""
+
+    parent: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 def spanning_trees(rows: Columns) -> Iterator[pa.RecordBatch]:
     """Span each group from its root, with the columns of ``tieflow.operators.trees.spanning_forest``."""
     pack, roots, _ = unpack(rows)
+    trees = numbered_trees(pack, roots, rows["is_edge"])
+    parents = pa.array(pack.ids[trees.parent], mask=trees.parent < 0)
+    yield pa.record_batch({"id": pack.ids, **trees._replace(parent=parents)._asdict()})
+
+
+def numbered_trees(pack: Pack, roots: np.ndarray, is_edge: np.ndarray) -> Trees:
+    """Span every connected graph of a pack from its root."""
     parent, preorder, postorder = _depth_first(pack, roots.tolist())
     first = np.argsort(preorder)
-    is_outside = rows["is_edge"] & (parent[pack.src] != pack.dst) & (parent[pack.dst] != pack.src)
+    is_outside = is_edge & (parent[pack.src] != pack.dst) & (parent[pack.dst] != pack.src)
     ends = np.array([pack.src[is_outside], pack.dst[is_outside]])
     low, high = first.copy(), first.copy()
     np.minimum.at(low, ends, first[ends[::-1]])
@@ -33,8 +50,7 @@ def spanning_trees(rows: Columns) -> Iterator[pa.RecordBatch]:
     for child, above in zip(children.tolist(), parent[children].tolist(), strict=True):
         size[above] += size[child]
         low[above], high[above] = min(low[above], low[child]), max(high[above], high[child])
-    parents = pa.array(pack.ids[parent], mask=parent < 0)
-    yield pa.record_batch({"id": pack.ids, "parent": parents, "first": first, "size": size, "low": low, "high": high})
+    return Trees(parent, first, *map(np.array, (size, low, high)))
 
 
 def strong_components(rows: Columns) -> Iterator[pa.RecordBatch]:
