@@ -279,3 +279,36 @@ def spread_smallest(rows: list[tuple], direction: str, max_rounds: int) -> list[
                 received[high].append(state[low][0])
         state |= {vertex: (min(labels), round_no) for vertex, labels in received.items()}
     return [(vertex, *values) for vertex, values in state.items()]
+
+
+def block_vertices(graph: Graph) -> list[tuple]:
+    """Group the edges that the loss of no single vertex parts, and weigh their ends by removing them."""
+    marks = defaultdict(list)
+    for gone in graph.ids:
+        rest = graph.keeping(vertices=set(graph.ids) - {gone})
+        side = {vertex: piece[0] for piece in rest.components for vertex in piece}
+        for src, dst in graph.edges:
+            marks[src, dst].append(side[dst if src == gone else src])
+    blocks, rows = defaultdict(set), []
+    for edge in graph.edges:
+        blocks[tuple(marks[edge])].add(edge)
+    for edges in blocks.values():
+        rest = Graph([*(set(graph.edges) - edges), *((vertex, vertex) for vertex in graph.ids)])
+        size = {vertex: len(piece) for piece in rest.components for vertex in piece}
+        rows += [(*min(edges), vertex, len(edges), size[vertex]) for vertex in {end for edge in edges for end in edge}]
+    return rows
+
+
+def min_cut(graph: Graph, src: int | None, dst: int | None) -> list[tuple]:
+    """Try every set of vertices as the side of ``src``. Returns ``(near_id, far_id, cut_size, src_side)`` rows."""
+    component = next((piece for piece in graph.components if src in piece), [])
+    if src == dst or dst not in component:
+        return []
+    others = set(component) - {src, dst}
+    sides = [{src, *chosen} for count in range(len(others) + 1) for chosen in combinations(others, count)]
+
+    def size(side: set[int]) -> int:
+        return sum(copies for (a, b), copies in graph.copies.items() if (a in side) != (b in side))
+
+    best = min(sides, key=size)
+    return [(near, far, size(best), len(best)) for near in best for far in graph.nbrs[near] - best]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieflow.operators import bottlenecks, cuts, what_if
+from tieflow.operators import bottlenecks, cuts, min_cuts, what_if
 from tieflow.operators.property_graph import PropertyGraph
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import contact_network, friend_network, members
@@ -60,6 +60,12 @@ def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.cut_vertices(contact_network(spark, data_dir))
 
 
+def requested_min_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request, the fewest contact ties whose joint loss would part its two members, nearest to the asker."""
+    requests = read_table(spark, data_dir, "path_requests").select("request_id", "src", "dst")
+    return min_cuts.requested_min_cuts(contact_network(spark, data_dir), requests).drop("src", "dst")
+
+
 def edge_failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the loss of each contact tie would do after rerouting, to tell irreplaceable ties from merely busy ones."""
     return what_if.failure_impact(contact_network(spark, data_dir))
