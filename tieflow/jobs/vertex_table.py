@@ -1,10 +1,13 @@
-"""A stored vertex table that takes edits."""
+"""A stored vertex table that takes edits, at a cost that follows the buckets which they touch."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieflow.operators.changes import latest_updates
-from tieflow.plans.checkpoints import checkpoint
-from tieflow.sources.store import Store, Table
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.limits import BUCKET_ROWS
+from tieflow.sources.keyed_buckets import KeyedBuckets
 
 
 class VertexTable:
@@ -12,25 +15,38 @@ class VertexTable:
 
     def __init__(self, spark: SparkSession, path: str, attributes: str):
         schema = f"id BIGINT, {attributes}, update_id BIGINT, changed_at TIMESTAMP"
-        self.store = Store(spark, path, vertices=Table(schema, key=["id"]))
+        self.store = KeyedBuckets(spark, path, schema, key="id")
 
     def read(self) -> DataFrame:
         """Read the current vertices."""
-        return self.store.read("vertices")
+        return self.store.read()
+
+    def look_up(self, ids: DataFrame) -> DataFrame:
+        """Read the vertices that the ``id`` column of a table names, from their buckets alone."""
+        return self._beside(checkpoint(ids.select("id").dropna().distinct()), "left_semi")
 
-    def initialize(self, vertices: DataFrame) -> None:
-        """Write the starting vertices, unless that has been done."""
+    def initialize(self, vertices: DataFrame, buckets: int | None = None) -> None:
+        """Write the starting vertices, unless that has been done. By default their number sets that of the buckets."""
         if not self.store.steps:
+            buckets = buckets or max(1, math.ceil(vertices.count() / BUCKET_ROWS.of(vertices.sparkSession)))
             unedited = vertices.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
-            self.store.commit(vertices=unedited)
+            self.store.create(unedited, buckets)
 
-    def merge(self, updates: DataFrame) -> None:
+    def merge(self, updates: DataFrame) -> DataFrame:
         """Let each vertex's latest edit overwrite all its attributes, nulls too, if it is later than the one stored.
 
-        Edits of unknown vertices are ignored, and merging the same edits again changes nothing.
+        Edits of unknown vertices are ignored, and merging the same edits again changes nothing. Only the buckets that
+        the edits name are read, and only those in which one wins are rewritten. Returns the rows that changed, as
+        ``(id, before, after)``.
         """
-        applied = self.read().selectExpr("id", "struct(changed_at, update_id) AS applied")
-        matched = latest_updates(updates).join(applied, "id")
-        later = checkpoint(matched.where("struct(changed_at, update_id) > applied").drop("applied"))
+        fields = self.store.read(buckets=()).drop("id").columns
+        row = f"struct({', '.join(f'`{name}`' for name in fields)})"
+        latest = checkpoint(latest_updates(updates).selectExpr("id", f"{row} AS _after"))
+        matched = self._beside(latest, "inner").selectExpr("id", f"{row} AS before", "_after AS after")
+        later = checkpoint(matched.where("(after.changed_at, after.update_id) > (before.changed_at, before.update_id)"))
         if later.rows:
-            self.store.commit(vertices=later.df)
+            self.store.replace(self._beside(later.select("id"), "left_anti").union(later.df.select("id", "after.*")))
+        return later.df
+
+    def _beside(self, rows: Checkpoint, how: str) -> DataFrame:
+        return self.store.read(self.store.buckets_of(rows.df)).join(rows.hinted(), "id", how)

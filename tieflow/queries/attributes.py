@@ -3,7 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.functions.lines import id_list_text
@@ -142,9 +142,8 @@ JOIN_VERTICES_SQL = sql.statement(
 
 def update_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member table after the profile edits are merged into it."""
-    table = VertexTable(spark, new_folder(spark, "members"), "city STRING, birth_year INT")
-    table.initialize(members(spark, data_dir, "city", "birth_year"))
-    table.merge(read_table(spark, data_dir, "member_updates").withColumnRenamed("member_id", "id"))
+    table = _member_table(spark, data_dir)
+    table.merge(_edits(spark, data_dir))
     return table.read().selectExpr("id", "city", "birth_year", "update_id AS last_update_id")
 
 
@@ -156,6 +155,30 @@ UPDATE_VERTICES_SQL = sql.statement(
 )
 
 
+def member_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members each pair of cities exchanged, from the rows that merging the edits changed."""
+    changes = _member_table(spark, data_dir).merge(_edits(spark, data_dir)).where("NOT before.city <=> after.city")
+    moves = changes.groupBy(F.expr("before.city AS old_city"), F.expr("after.city AS new_city"))
+    return moves.agg(F.expr("count(1) AS members"))
+
+
+MEMBER_MOVES_SQL = sql.statement(
+    _LATEST_UPDATES,
+    """SELECT m.city AS old_city, u.city AS new_city, count(*) AS members
+    FROM members m JOIN latest u USING (member_id) WHERE m.city IS DISTINCT FROM u.city GROUP BY ALL""",
+)
+
+
+def root_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edited profiles of the roots, looked up in the buckets of the stored member table that hold them."""
+    table = _member_table(spark, data_dir)
+    table.merge(_edits(spark, data_dir))
+    return table.look_up(read_table(spark, data_dir, "roots").selectExpr("root AS id")).select("id", "city", "birth_year")
+
+
+ROOT_PROFILES_SQL = f"SELECT id, city, birth_year FROM ({UPDATE_VERTICES_SQL}) WHERE id IN (SELECT root FROM roots)"
+
+
 def select_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' roots that really occur in the friendship graph."""
     vertices = edges.derive_vertices(read_table(spark, data_dir, "friendships"))
@@ -224,7 +247,7 @@ ACTIVE_EDGES_SQL = sql.statement(
 def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the smallest id spreads in four rounds, under each rule for which edges stay active."""
     graph = property_graph.build_graph(read_table(spark, data_dir, "friendships").select("src", "dst"))
-    graph = PropertyGraph(checkpoint(graph.vertices).df, graph.edges)
+    graph = PropertyGraph(checkpoint(graph.vertices).df, graph.edges.persist())
 
     def spread(direction: str) -> DataFrame:
         result = messages.propagate(
@@ -241,4 +264,52 @@ def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with ThreadPoolExecutor(len(messages.DIRECTIONS)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(spread), direction) for direction in messages.DIRECTIONS]
+    graph.edges.unpersist()
     return union_all(run.result() for run in runs)
+
+
+def earliest_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When news that the roots always had could first reach each member, passing only as a friendship is made."""
+    ties = read_table(spark, data_dir, "friendships").select("src", "dst", "created_at")
+    graph = property_graph.build_graph(ties)
+    listed = checkpoint(read_table(spark, data_dir, "roots").selectExpr("root AS id", "true AS is_root").distinct())
+
+    def told(teller: str, hearer: str) -> Column:
+        knows = f"({teller}_is_root OR {teller}_heard_at <= created_at)"
+        gains = f"{hearer}_is_root IS NULL AND ({hearer}_heard_at IS NULL OR created_at < {hearer}_heard_at)"
+        return F.expr(f"IF({knows} AND {gains}, created_at, NULL)")
+
+    settled = messages.propagate(
+        PropertyGraph(graph.vertices.join(listed.hinted(), "id", "left"), graph.edges),
+        initial_message=F.expr("timestamp(NULL)"),
+        to_src=told("dst", "src"),
+        to_dst=told("src", "dst"),
+        merge=F.min("message"),
+        update={"heard_at": F.col("message")},
+    )
+    return settled.vertices.where("heard_at IS NOT NULL").select("id", "heard_at")
+
+
+EARLIEST_NEWS_SQL = sql.statement(
+    _FRIENDSHIPS,
+    "starts AS (SELECT DISTINCT root FROM roots WHERE root IS NOT NULL)",
+    """arcs AS (
+      FROM (SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS nbr, created_at FROM edges)
+      WHERE created_at IS NOT NULL AND nbr NOT IN (FROM starts))""",
+    """news(id, heard_at) USING KEY (id) AS (
+      SELECT nbr, min(created_at) FROM arcs JOIN starts ON root = id GROUP BY nbr
+      UNION ALL
+      SELECT nbr, min(created_at) FROM news n JOIN arcs USING (id) LEFT JOIN recurring.news k ON k.id = nbr
+      WHERE n.heard_at <= created_at AND (k.heard_at IS NULL OR created_at < k.heard_at) GROUP BY nbr)""",
+    "SELECT * FROM news",
+)
+
+
+def _member_table(spark: SparkSession, data_dir: str) -> VertexTable:
+    table = VertexTable(spark, new_folder(spark, "members"), "city STRING, birth_year INT")
+    table.initialize(members(spark, data_dir, "city", "birth_year"))
+    return table
+
+
+def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "member_updates").withColumnRenamed("member_id", "id")
