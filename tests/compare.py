@@ -34,6 +34,18 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, rows_of(expected))
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """Name the columns of each shuffle or broadcast that a plan would run. Cached tables count as sources."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("Exchange"):
+            found.append(set(node.schema().fieldNames()))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))

@@ -17,6 +17,7 @@ LARGE_SCALE = {
     limits.COMPONENT_EDGES: 4,
     limits.TASK_WORK: 12,
     limits.HUB_DEGREE: 2,
+    limits.BUCKET_ROWS: 8,
 }
 
 # The tests run thousands of tiny jobs, whose time goes to compiling code and to allocating buffers.

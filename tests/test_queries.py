@@ -6,12 +6,12 @@ from tests import brute_force
 from tests.brute_force import Graph
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tieflow.operators.messages import DIRECTIONS
-from tieflow.queries import attributes, communities, distances, files, structure, traffic, weak_points
+from tieflow.queries import attributes, communities, distances, files, layouts, structure, traffic, weak_points
 from tieflow.sources.tables import read_table
 
 WITH_SQL = [
     pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-    for module in (attributes, communities, distances, files, structure, traffic, weak_points)
+    for module in (attributes, communities, distances, files, layouts, structure, traffic, weak_points)
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
 ]

@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 from tieflow.jobs.loading import load_graph, validate_edge_lists
 from tieflow.jobs.resumable import ResumableScoring
 from tieflow.jobs.scoring import score_each_file, score_edge_lists, score_edges
+from tieflow.jobs.stored_blocks import StoredBlocks, store_blocks
+from tieflow.jobs.stored_network import StoredNetwork, index_edge_lists
+from tieflow.jobs.stored_shards import store_shards
 from tieflow.operators.network import Network
+from tieflow.operators.paths import shortest_path_counts
 from tieflow.operators.roots import Roots
 from tieflow.session import session_builder
 from tieflow.sources.edge_lists import read_lines, read_numbered_lines
 from tieflow.sources.files import require_apart
+from tieflow.sources.score_files import write_edge_scores
 from tieflow.sources.tables import replace_table
 
 
@@ -57,6 +62,31 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     replace_table(report, f"{args.output}/report")
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a folder of edge lists as a bucketed network, which the commands distances, split and shard read."""
+    index_edge_lists(spark, args.input, args.output, args.quarantine, args.buckets)
+
+
+def _distances(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Search a stored network, and write a Parquet table of each root's distances and numbers of shortest paths."""
+    replace_table(shortest_path_counts(StoredNetwork(spark, args.input), _roots(spark, args)), args.output)
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Split a stored network at its cut vertices, into the Parquet tables OUTPUT/edges and OUTPUT/vertices."""
+    store_blocks(StoredNetwork(spark, args.input), args.output)
+
+
+def _score_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the blocks that split wrote, and write one 'src dst score' line per pair of vertices that has edges."""
+    write_edge_scores(StoredBlocks(spark, args.input).scores(*args.sizes), args.output)
+
+
+def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut a stored network into even shards, as the Parquet tables OUTPUT/edges and OUTPUT/routes."""
+    store_shards(StoredNetwork(spark, args.input), args.output, args.shards)
+
+
 def _roots(spark: SparkSession, args: argparse.Namespace) -> Roots:
     return spark.read.parquet(args.roots_table) if args.roots_table else args.roots
 
@@ -76,14 +106,22 @@ def _parser() -> argparse.ArgumentParser:
     command("score-each", _score_each)
     resume, load = command("resume", _resume), command("load", _load)
     command("validate", _validate)
+    index, distances = command("index", _index), command("distances", _distances)
+    command("split", _split)
+    score_blocks, shard = command("score-blocks", _score_blocks), command("shard", _shard)
 
-    for subparser in (score, load):
+    for subparser in (score, load, index):
         subparser.add_argument("--quarantine", metavar="PATH", help="set malformed lines aside here instead of failing")
     for subparser in (score, score_table):
         subparser.add_argument("--single-file", action="store_true", help="write one part file; for small results")
+    for subparser in (score, score_table, distances):
         roots = subparser.add_mutually_exclusive_group()
         roots.add_argument("--roots", type=int, nargs="+", metavar="ID", help="count only paths from these vertices")
         roots.add_argument("--roots-table", metavar="PATH", help="take the roots from a Parquet table's root column")
     resume.add_argument("--batches", type=int, default=16, help="how many batches to deal the roots into")
     resume.add_argument("--stop-after", type=int, metavar="N", help="stop after N batches")
+    index.add_argument("--buckets", type=int, metavar="N", help="how many buckets to write; by default, by size")
+    sizes = {"type": int, "nargs": 2, "default": (), "metavar": ("MIN", "MAX")}
+    score_blocks.add_argument("--sizes", **sizes, help="score only the blocks with MIN to MAX edges")
+    shard.add_argument("--shards", type=int, required=True, metavar="N", help="how many shards to write")
     return parser
