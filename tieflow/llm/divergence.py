@@ -1,8 +1,8 @@
 """An audit of how far the sources of each language differ in their use of words, in exact integers.
 
-Most terms are rare, and occur equally often in the same few sources as many others do. The vocabulary is therefore
-sorted by its counts and cut into pages, and each source's column of a page is run-length encoded. Two sources are
-compared by intersecting their runs, at the cost of the runs and not of the terms.
+Most terms are rare, and occur equally often in the same few sources as many others do. Each task's share of the
+vocabulary is therefore sorted by its counts and cut into pages, and each source's column of a page is run-length
+encoded. Two sources are compared by intersecting their runs, at the cost of the runs and not of the terms.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from tieflow.llm.run_lengths import RunColumns, chi_squares
 from tieflow.llm.text import Words, texts_of
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
-from tieflow.plans.ordering import top_per_group, with_rank
+from tieflow.plans.ordering import top_per_large_group, with_rank
 from tieflow.tasks.arrays import run_starts
 
 # Probabilities are counted in billionths. Their squares, summed over any vocabulary, fit in 64 bits.
@@ -79,14 +79,14 @@ class SourceAudit:
         These are terms that it uses, with a probability p above the language's q; ``value`` is ``(p - q)**2 // q``.
         Ties go to the term that comes first in UTF-8.
         """
-        uses = self.vocabulary.df.selectExpr("lang", "term AS item", "total", "inline(profile)")
+        uses = self.vocabulary.compacted().selectExpr("lang", "term AS item", "total", "inline(profile)")
         overused = (
             attach(uses, self.groups, ["lang", "source_no"])
             .withColumns({"p": F.expr(_probability("count", "mass")), "q": F.expr(_probability("total", "lang_mass"))})
             .where("p > q")
             .selectExpr("lang", "source_no", "item", "(p - q) * (p - q) DIV q AS value")
         )
-        best = top_per_group(overused, ["lang", "source_no"], [F.desc("value"), "item"], count)
+        best = top_per_large_group(overused, ["lang", "source_no"], [F.desc("value"), "item"], count)
         return self._named(best.withColumnRenamed("rank_no", "rank"))
 
     def report(self, top_terms: int = 200) -> DataFrame:
@@ -102,8 +102,8 @@ class SourceAudit:
         """
         order = ["lang", "profile", "term"]
         widths = self.groups.where("source_no = 0").select("lang", "sources")
-        terms = attach(self.vocabulary.df.select(*order), widths, ["lang"])
-        pages = terms.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_encode_pages, _COLUMNS)
+        terms = attach(self.vocabulary.compacted().select(*order), widths, ["lang"])
+        pages = terms.sortWithinPartitions(*order).mapInArrow(_encode_pages, _COLUMNS)
         return pages.union(self.groups.compacted().selectExpr("lang", "''", "source_no", "array()", "array()"))
 
     def _named(self, rows: DataFrame) -> DataFrame:
