@@ -115,7 +115,7 @@ def test_the_template_and_the_mask_can_be_chosen(spark):
     assert template.parse(row.formatted) == [("user", "</s>{end}"), ("assistant", "ok")]
 
 
-@pytest.mark.parametrize("markers", [("<s>", "<s>", "</s>"), ("<|", "|>", "</s>"), ("<a>", "\n", "<b>"), ("<a>", "##", "<b>")])
+@pytest.mark.parametrize("markers", [("<s>", "<s>"), ("<|", "|>"), ("<a>", "\n"), ("<a>", "##")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers, reserved=())

@@ -38,7 +38,8 @@ def report_term_by_term(rows, min_docs, top_terms):
         shares = {source: shares_of(own, kept) for source, own in sources.items()}
         q = shares_of(sum(sources.values(), Counter()), kept)
         for source, p in shares.items():
-            pairs = {name: sum((p[t] - o[t]) ** 2 // o[t] for t in kept) for name, o in shares.items() if name != source}
+            pairs = {name: sum((p[t] - other[t]) ** 2 // other[t] for t in kept) for name, other in shares.items()}
+            del pairs[source]
             terms = {t: (p[t] - q[t]) ** 2 // q[t] for t in kept if sources[source][t] and p[t] > q[t]}
             for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
                 ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:limit]

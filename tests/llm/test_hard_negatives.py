@@ -1,6 +1,7 @@
 """Hard-negative mining, against the products of all pairs."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -24,12 +25,12 @@ def mined_from_all_pairs(rows, every, positives=5, negatives=5, percent_range=(8
     whole = [(vec_id, [math.floor(256 * x) for x in vector], label) for vec_id, vector, label in rows]
     (least, most), found = percent_range, []
     for anchor_id, anchor, own in (row for row in whole if row[0] % every == 0):
-        ranked = sorted((-sum(map(int.__mul__, anchor, vector)), vec_id, label == own) for vec_id, vector, label in whole)
+        ranked = sorted((-sum(map(int.__mul__, anchor, row)), vec_id, label == own) for vec_id, row, label in whole)
         same = [(vec_id, -loss) for loss, vec_id, is_same in ranked if is_same and vec_id != anchor_id]
         others = [(vec_id, -loss) for loss, vec_id, is_same in ranked if not is_same]
         for positive_id, top in same[:positives]:
-            hard = [(vec_id, score) for vec_id, score in others if least * top <= 100 * score <= most * top]
-            found += [(anchor_id, positive_id, n, vec_id, top, score) for n, (vec_id, score) in enumerate(hard[:negatives], 1)]
+            hard = [(vec_id, top, score) for vec_id, score in others if least * top <= 100 * score <= most * top]
+            found += [(anchor_id, positive_id, rank, *row) for rank, row in enumerate(hard[:negatives], 1)]
     return found
 
 
@@ -64,12 +65,11 @@ def test_a_high_threshold_omits_dimensions_and_leaves_few_pairs_to_verify():
 
 
 def test_a_window_that_fills_is_not_joined_again(monkeypatch):
-    ratios = []
-    monkeypatch.setattr(threshold_join, "InvertedIndex", lambda *given: ratios.append(given[1]) or InvertedIndex(*given))
+    monkeypatch.setattr(threshold_join, "InvertedIndex", indexing := Mock(wraps=InvertedIndex))
     stored, window = measured(np.arange(1, 101)[:, None]), Windows(*np.array([[0], [0], [100]]))
     found = fill_windows(stored, stored, window, 20, False, depths=(0.1, 0.25, 0.5, 1))
     assert [score for *_, scores in found for score in scores] == list(range(100, 80, -1))
-    assert ratios == [90, 75]
+    assert [call.args[1] for call in indexing.call_args_list] == [90, 75]
 
 
 @pytest.mark.usefixtures("any_corpus_size")
@@ -91,7 +91,7 @@ def test_odd_vectors_and_other_settings(spark):
 def test_the_ends_of_a_window_are_exact_beyond_the_precision_of_doubles(spark):
     big, unit = 2.0**21, 1 / 256
     rows = [(0, [big, unit], 0), (1, [5 * big, 5 * unit], 0), (9, [1e30, 0.0], 1)]
-    rows += [(vec_id, [times * big, units * unit], 1) for vec_id, times, units in [(2, 5, 6), (3, 5, 5), (4, 4, 4), (5, 4, 3)]]
+    rows += [(n, [times * big, units * unit], 1) for n, times, units in [(2, 5, 6), (3, 5, 5), (4, 4, 4), (5, 4, 3)]]
     top = 5 * (2**58 + 1)
     expected = [(0, 1, 1, 3, top, top), (0, 1, 2, 4, top, top // 5 * 4)]
     assert_same_rows(mine_hard_negatives(table(spark, rows), F.expr("vec_id = 0")), expected)

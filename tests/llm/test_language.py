@@ -78,7 +78,8 @@ def test_the_sample_is_bounded_by_taking_fewer_texts_and_never_by_cutting_one(sp
 
 
 def test_texts_with_digits_in_the_middle_teach_their_language(spark):
-    rows = [(n, f"{prose(lang, 60, n)} {'1234567890' * 300} {prose(lang, 60, -n)}", lang) for n, lang in enumerate(SYLLABLES)]
+    digits = "1234567890" * 300
+    rows = [(n, f"{prose(lang, 60, n)} {digits} {prose(lang, 60, -n)}", lang) for n, lang in enumerate(SYLLABLES)]
     unseen = documents(spark, [(9, prose(lang, 40, "new"), lang) for lang in SYLLABLES], "lang STRING")
     found = identify_languages(unseen, learn_languages(documents(spark, rows, "lang STRING")))
     assert all(lang == predicted for lang, predicted in rows_of(found, "lang", "lang_pred"))
@@ -99,7 +100,8 @@ def test_predictions_and_scores_equal_those_of_a_plain_search(spark):
         text, encoded = row.text.encode(), {lang: sample.encode() for lang, sample in samples.items()}
         bits = {lang: phrases_by_search(text, known) * (8 + math.log2(len(known))) for lang, known in encoded.items()}
         likelihoods = [2 ** (-cost / len(text)) for cost in bits.values()]
-        assert (row.lang_pred, row.score) == (min(bits, key=bits.get), pytest.approx(max(likelihoods) / sum(likelihoods)))
+        assert row.lang_pred == min(bits, key=bits.get)
+        assert row.score == pytest.approx(max(likelihoods) / sum(likelihoods))
 
 
 def test_a_long_run_of_one_byte_is_read_in_a_few_passes(monkeypatch):

@@ -138,7 +138,8 @@ def test_the_label_model_equals_expectation_maximisation_row_by_row():
         good = [1 / (1 + (1 - share) * chance(row, -1) / (share * chance(row, 1))) for row in votes.tolist()]
         share = (sum(good) + 1) / (len(good) + 2)
         for truth, weights in ((1, np.array(good)), (-1, 1 - np.array(good))):
-            right[truth] = [(weights[v == truth].sum() + 2 * priors[truth]) / (weights[v != 0].sum() + 2) for v in votes.T]
+            hits, cast = ([weights[column].sum() for column in flags.T] for flags in (votes == truth, votes != 0))
+            right[truth] = [(hit + 2 * priors[truth]) / (total + 2) for hit, total in zip(hits, cast, strict=True)]
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert [*model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([*right[1], *right[-1]], abs=1e-6)
     assert model.posterior(votes) == pytest.approx(good, abs=1e-6)

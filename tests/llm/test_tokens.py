@@ -165,7 +165,7 @@ def plain_re_pair(ids):
     """Replace the most frequent pair, one at a time. Returns the numbers of symbols and rules."""
     text, rules = "".join(map(chr, ids)), 0
     while True:
-        pair = max({text[place : place + 2] for place in range(len(text) - 1)}, key=lambda pair: (text.count(pair), pair))
+        pair = max(sorted({text[place : place + 2] for place in range(len(text) - 1)}), key=text.count)
         if text.count(pair) < LEAST_COUNT:
             return len(text), rules
         text, rules = text.replace(pair, chr(0x10000 + rules)), rules + 1
@@ -202,8 +202,8 @@ def test_the_assignment_equals_a_plain_greedy_loop(lengths, capacity):
     while left[document := max(left, key=lambda document: (left[document], -document))]:
         fitting = [sequence for sequence, free in enumerate(room) if free >= min(left[document], capacity)]
         sequence = min(fitting, key=load.__getitem__) if fitting else room.index(max(room))
-        length = min(left[document], room[sequence])
-        expected.append(Piece(sequence, capacity - room[sequence], document, lengths[document] - left[document], length))
+        start, length = lengths[document] - left[document], min(left[document], room[sequence])
+        expected.append(Piece(sequence, capacity - room[sequence], document, start, length))
         room[sequence], left[document] = room[sequence] - length, left[document] - length
         load[sequence] += cost.of(length)
     assert list(assign_pieces(lengths, capacity, cost)) == expected

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, in a k-means tree whose search width is calibrated to a recall.
 
 Only the top of the tree is fitted on a sample and broadcast. Every vector is filed under one of its leaves, and runs of
-leaves form shards of bounded size. In its shard, each leaf then grows a subtree from all its vectors, down to *twigs* of
-bounded size. A query travels only to the shards of the leaves that it visits, and there scans only their best twigs.
+leaves form shards of bounded size. In its shard, each leaf then grows a subtree from all its vectors, down to *twigs*
+of bounded size. A query travels only to the shards of the leaves that it visits, and scans only their best twigs.
 """
 
 import math
@@ -84,7 +84,7 @@ def approximate_neighbours(
 
 
 class _Index:
-    """A tree, and all stored vectors with their ``leaf``, ``shard`` and ``twig``. A large leaf is hashed over shards."""
+    """A tree, and every stored vector with its ``leaf``, ``shard`` and ``twig``. A large leaf spans several shards."""
 
     def __init__(self, stored: DataFrame, search: Search, shape: TreeShape):
         spark, width, self._twig_rows = stored.sparkSession, search.width, shape.leaf_rows
@@ -105,7 +105,8 @@ class _Index:
         self._stored = placed
         if self._sizes.max() > shape.leaf_rows:
             shards = placed.repartition(shuffle_partitions(spark), "shard").groupBy("shard")
-            self._stored = checkpoint(shards.applyInArrow(lambda rows: _with_twigs(rows, width, shape), placed.schema)).df
+            grown = shards.applyInArrow(lambda rows: _with_twigs(rows, width, shape), placed.schema)
+            self._stored = checkpoint(grown).df
 
     def search(self, search: Search, visits: int, twig_share: float) -> DataFrame:
         """Rank, for every query, the vectors in the best ``twig_share`` of its first ``visits`` leaves.

@@ -42,7 +42,8 @@ class Grammar(NamedTuple):
         while len(new_rules := sequence.replace_pairs(first_unused=len(lengths))):
             rules.append(new_rules)
             lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=lengths.dtype)])
-        symbols, rules = (part.astype(_symbol_type(len(lengths))) for part in (sequence.joined(), np.concatenate(rules)))
+        kind = _symbol_type(len(lengths))
+        symbols, rules = sequence.joined().astype(kind), np.concatenate(rules).astype(kind)
         marks = bounds_of(lengths.take(symbols))[:-1:_SYMBOLS_PER_MARK]
         return cls(alphabet.astype(ID_TYPE), rules, lengths, symbols, marks.astype("<i8"))
 
@@ -88,8 +89,8 @@ class Grammar(NamedTuple):
 class _Sequence:
     """Symbols under compression, of which only those are worked on that may still become part of a pair.
 
-    A new pair is no more frequent than the pair that met at the same place before. So a place where a rare pair meets is
-    closed for good, and a symbol between two closed places is final.
+    A new pair is no more frequent than the pair that met at the same place before. So a place where a rare pair meets
+    is closed for good, and a symbol between two closed places is final.
     """
 
     def __init__(self, symbols: np.ndarray):
@@ -131,7 +132,7 @@ class _Sequence:
         self._all[self._places.take(lefts + 1)], is_kept[lefts + 1] = -1, False
         self._is_open[lefts] = self._is_open.take(lefts + 1)
         kept = np.flatnonzero(is_kept)
-        self._symbols, self._places, self._is_open = (part.take(kept) for part in (self._symbols, self._places, self._is_open))
+        self._symbols, self._places, self._is_open = self._symbols[kept], self._places[kept], self._is_open[kept]
 
 
 def _symbol_type(symbols: int) -> str:

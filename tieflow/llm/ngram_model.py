@@ -132,7 +132,7 @@ class _Ngrams:
         self.keys = np.concatenate([ending[fits] for ending, fits in zip(hashes, self.fits, strict=True)])[:, None]
 
     def probabilities(self, estimates: np.ndarray, mass: int, smoothing: Smoothing) -> np.ndarray:
-        """Predict every token from the counts of the keys. ``mass`` is the number of training tokens plus their kinds."""
+        """Predict every token from the counts of the keys. ``mass`` counts the training tokens plus their kinds."""
         counts, *longer = np.split(estimates, np.cumsum([fits.sum() for fits in self.fits])[:-1])
         # Witten-Bell smoothing towards an open vocabulary, with as many unseen tokens as seen ones.
         probability = (counts + 0.5) / (mass + 1)
