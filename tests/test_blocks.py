@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import Graph
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.graphs import ODD_ROWS, SEVEN, chain, edge_table, many_random_graphs, simple_network
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.graphs import ODD_ROWS, SEVEN, edge_table, many_random_graphs, simple_network
 from tieflow.jobs.stored_blocks import StoredBlocks, store_blocks
 from tieflow.operators import block_scores
 from tieflow.operators.betweenness import edge_betweenness
 from tieflow.operators.block_scores import score_blocks, score_changes
 from tieflow.operators.blocks import Blocks, split_into_blocks
 from tieflow.operators.network import Network
-from tieflow.plans import limits
+from tieflow.plans import checkpoints, limits
 from tieflow.plans.checkpoints import checkpoint
 from tieflow.queries import layouts
 from tieflow.queries import sql_parts as sql
@@ -40,9 +40,10 @@ def test_weighted_blocks_score_as_the_enumeration_of_all_paths_does(rows):
     src, dst = np.array(graph.edges).T
     zeros = np.zeros_like(src)
     found = in_task.find_blocks(Pack(zeros, src, dst, zeros == 0), np.array([0]), zeros == 0)
-    ends = [zip(found["block_src"], found["block_dst"], ids, found["block_edges"], found[weight], strict=True)
-            for ids, weight in ((src, "src_weight"), (dst, "dst_weight"))]
-    assert {*ends[0], *ends[1]} == set(brute_force.block_vertices(graph))
+    names, sizes = (found["block_src"], found["block_dst"]), found["block_edges"]
+    vertices = set(zip(*names, src, sizes, found["src_weight"], strict=True))
+    vertices |= set(zip(*names, dst, sizes, found["dst_weight"], strict=True))
+    assert vertices == set(brute_force.block_vertices(graph))
 
     edges = {"group": 9 * found["block_src"] + found["block_dst"], "src": src, "dst": dst, "copies": zeros + 1}
     (flows,) = in_task.loads(edges | found | {"slices": zeros + 1, "slice": zeros})
@@ -69,7 +70,18 @@ def test_a_tree_needs_no_search(spark, monkeypatch):
     vertices = 2**15 - 1
     scores = edge_betweenness(Network.simple(spark.range(2, vertices + 1).selectExpr("id DIV 2 AS src", "id AS dst")))
     below = {depth: 2 ** (15 - depth) - 1 for depth in range(1, 15)}
-    assert_same_rows(scores.groupBy("betweenness").count(), [(n * (vertices - n), 2**depth) for depth, n in below.items()])
+    expected = [(size * (vertices - size), 2**depth) for depth, size in below.items()]
+    assert_same_rows(scores.groupBy("betweenness").count(), expected)
+
+
+def test_a_deep_component_beyond_a_task_is_split_in_far_fewer_steps_than_it_has_levels(spark, set_limits, monkeypatch):
+    triangles = spark.range(0, 1_000, 2).selectExpr("stack(3, id, id + 1, id, id + 2, id + 1, id + 2) AS (src, dst)")
+    network = Network.simple(triangles.union(edge_table(spark, [(-a, -b) for a, b in SEVEN])))
+    expected = rows_of(split_into_blocks(network).links)
+    set_limits({limits.COMPONENT_EDGES: 4, limits.DEEP_LEVELS: 2})
+    monkeypatch.setattr(checkpoints, "Observation", steps := Mock(wraps=checkpoints.Observation))
+    assert_same_rows(split_into_blocks(network).links, expected)
+    assert steps.call_count < 100
 
 
 def test_the_work_follows_the_blocks_and_not_their_component(spark, monkeypatch):

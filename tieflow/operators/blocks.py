@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
-from tieflow.operators.trees import breadth_first_trees
+from tieflow.operators.trees import forest_by_joins
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.tasks import blocks as in_task
@@ -68,15 +68,17 @@ def split_into_blocks(network: Network) -> Blocks:
 
 def _split_by_joins(network: Network, tops: DataFrame) -> DataFrame:
     plain = Network(network.links.drop("length")) if network.is_weighted else network
-    forest = checkpoint(breadth_first_trees(plain, tops))
+    forest = checkpoint(forest_by_joins(plain, tops))
     tree = checkpoint(_tree_links_by_block(network, forest))
 
     # A link lies in the same block as the tree link above whichever of its ends comes later in preorder.
     placed = network.links_with(tree.select("id", "first", "block"))
-    links = checkpoint(placed.selectExpr(*network.links.columns, "IF(src_first > dst_first, src_block, dst_block) block"))
+    block = "IF(src_first > dst_first, src_block, dst_block) AS block"
+    links = checkpoint(placed.selectExpr(*network.links.columns, block))
     names = links.df.groupBy("block").agg(F.expr("min(struct(src, dst)) AS name"), F.expr("count(1) AS block_edges"))
     sizes = tree.df.groupBy("block").agg(F.expr("count(1) + 1 AS block_vertices"))
-    blocks = checkpoint(names.join(sizes, "block").selectExpr("* EXCEPT (name)", "name.src block_src", "name.dst block_dst"))
+    named = names.join(sizes, "block").selectExpr("*", "name.src AS block_src", "name.dst AS block_dst")
+    blocks = checkpoint(named.drop("name"))
     weighted = attach_ends(links.df, checkpoint(_weights(network, tree)), also_on=["block"])
     return attach(weighted, blocks, ["block"], keys=links.df.select("block"))
 

@@ -87,21 +87,9 @@ def attack_curve(network: Network, percentages: Sequence[int]) -> DataFrame:
 
 
 def backbone(network: Network) -> DataFrame:
-    """Keep the spanning forest with the greatest total betweenness: ``(src, dst, component, betweenness)``.
-
-    Every fragment takes its best outgoing edge at once (Borůvka), which at least halves the fragments at each step.
-    """
-    scores = _rankable_scores(network)
-    between = checkpoint(scores.selectExpr("src", "dst", "struct(-tie_level AS cost, src, dst, betweenness) AS edge"))
-    forest = [between.df.where("false")]
-    while between.rows:
-        offers = between.df.selectExpr("explode(array(src, dst)) AS fragment", "struct(edge, src, dst) AS offer")
-        chosen = checkpoint(offers.groupBy("fragment").agg(F.expr("min(offer) AS best")).select("best.*").distinct())
-        forest.append(chosen.df)
-        merged = attach_ends(between.df, connected_components(chosen).select("id", "component"))
-        still_apart = merged.where("src_component <> dst_component")
-        between = checkpoint(still_apart.selectExpr("src_component AS src", "dst_component AS dst", "edge"))
-    kept = network.with_link_component(union_all(forest).select("edge.*"))
+    """Keep the spanning forest with the greatest total betweenness: ``(src, dst, component, betweenness)``."""
+    edge = "struct(-tie_level AS cost, src, dst, betweenness) AS edge"
+    kept = network.with_link_component(cheapest_forest(_rankable_scores(network).selectExpr("src", "dst", edge)))
     return kept.select("src", "dst", "component", "betweenness")
 
 

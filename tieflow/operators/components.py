@@ -1,9 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import both_ways, canonical_edges
-from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import TASK_ROWS
 from tieflow.tasks.arrays import label_components
@@ -30,6 +31,23 @@ def connected_components(edges: Checkpoint) -> Checkpoint:
     return _name_by_smallest_id(labels) if merges else labels
 
 
+def cheapest_forest(links: DataFrame) -> DataFrame:
+    """Span links ``(src, dst, edge)`` by those of least ``edge``, a struct that no two share, and return its fields.
+
+    Every fragment takes its best outgoing link at once (Borůvka), which at least halves the fragments at each step.
+    """
+    between = checkpoint(links)
+    forest = [between.df.where("false")]
+    while between.rows:
+        offers = between.df.selectExpr("explode(array(src, dst)) AS fragment", "struct(edge, src, dst) AS offer")
+        chosen = checkpoint(offers.groupBy("fragment").agg(F.expr("min(offer) AS best")).select("best.*").distinct())
+        forest.append(chosen.df)
+        merged = attach_ends(between.df, connected_components(chosen).select("id", "component"))
+        still_apart = merged.where("src_component <> dst_component")
+        between = checkpoint(still_apart.selectExpr("src_component AS src", "dst_component AS dst", "edge"))
+    return union_all(forest).select("edge.*")
+
+
 def _choose_leaders(edges: Checkpoint, seed: int) -> Checkpoint:
     """Pick for each vertex the one with the lowest hash among itself and its neighbours."""
     lowest = F.expr(f"min_by(nbr, xxhash64(nbr, {seed})) AS nbr")

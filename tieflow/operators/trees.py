@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.chains import reach
-from tieflow.operators.level_search import Detail, Seeds
+from tieflow.operators.level_search import Detail, LevelSearch, Seeds
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
+from tieflow.operators.tours import parents_by_tour
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach
+from tieflow.plans.limits import DEEP_LEVELS
 from tieflow.plans.ordering import with_running_total
 from tieflow.tasks.traversals import spanning_trees
 
@@ -25,21 +26,14 @@ def spanning_forest(network: Network) -> DataFrame:
         network.components.df.where("id = component").selectExpr("id AS root"),
         schema="id BIGINT, parent BIGINT, first BIGINT, size BIGINT, low BIGINT, high BIGINT",
         in_task=spanning_trees,
-        by_joins=breadth_first_trees,
+        by_joins=forest_by_joins,
     )
 
 
-def breadth_first_trees(network: Network, tops: DataFrame) -> DataFrame:
-    """Hang each vertex from its smallest neighbour that is nearer the top, and number the trees by pointer doubling."""
+def forest_by_joins(network: Network, tops: DataFrame) -> DataFrame:
+    """Span components of any size, each from its ``root``, and number the trees by pointer doubling."""
     seeds = Seeds(checkpoint(tops.selectExpr("root", "0L AS batch", "0 AS lane")), width=1)
-    depths = checkpoint(reach(network, seeds, Detail.DISTANCES).select("id", "dist"))
-    steps = network.links_with(depths).where("src_dist <> dst_dist")
-    parents = checkpoint(
-        steps.selectExpr("IF(src_dist > dst_dist, src, dst) AS id", "IF(src_dist > dst_dist, dst, src) AS parent")
-        .union(seeds.table.df.selectExpr("root", "NULL"))
-        .groupBy("id")
-        .agg(F.expr("min(parent) AS parent"))
-    )
+    parents = checkpoint(_parents(network, seeds).union(seeds.table.df.selectExpr("root", "NULL")))
     leaps = _leaps(parents)
 
     sizes = _over_subtrees(parents.select("id", "1L AS size"), leaps, "sum(size) AS size")
@@ -55,6 +49,17 @@ def breadth_first_trees(network: Network, tops: DataFrame) -> DataFrame:
     return numbered.df.join(_over_subtrees(own, leaps, "min(low) AS low", "max(high) AS high").hinted(), "id")
 
 
+def _parents(network: Network, tops: Seeds) -> DataFrame:
+    """Hang each vertex from its smallest neighbour that is nearer the top, unless finding that takes too many steps."""
+    shallow = DEEP_LEVELS.of(network.spark)
+    search = LevelSearch(network, tops, Detail.DISTANCES, max_hops=shallow)
+    if search.depth == shallow:
+        return parents_by_tour(network, tops.table)
+    steps = network.links_with(checkpoint(search.arrivals().select("id", "dist"))).where("src_dist <> dst_dist")
+    arcs = steps.selectExpr("IF(src_dist > dst_dist, src, dst) AS id", "IF(src_dist > dst_dist, dst, src) AS parent")
+    return arcs.groupBy("id").agg(F.expr("min(parent) AS parent"))
+
+
 def _leaps(parents: Checkpoint) -> list[Checkpoint]:
     """List the ancestors 1, 2, 4 and so on steps up, as tables of ``(id, above)``."""
     leaps = [parents.where("parent IS NOT NULL").select("id", "parent AS above")]

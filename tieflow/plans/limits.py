@@ -47,7 +47,7 @@ HUB_DEGREE = Limit("spark.tieflow.hubDegree", 500)
 # A level of a search with fewer rows than this is not worth a census of the unreached vertices.
 WIDE_LEVEL_ROWS = Limit("spark.tieflow.wideLevelRows", 20_000)
 
-# A search from roots that is not over after this many levels starts again with the network's chains contracted.
+# A search that is not over after this many levels gives way to a plan whose steps do not follow the depth.
 DEEP_LEVELS = Limit("spark.tieflow.deepLevels", 20)
 
 # The rows that a bucket of a new stored table is meant to hold.
