@@ -25,7 +25,7 @@ _SLICES_PER_TASK = 4
 
 
 def score_blocks(blocks: Blocks) -> Checkpoint:
-    """Score the links of whole blocks, as ``(src, dst, betweenness)``, just as the network that they came from would."""
+    """Score the links of whole blocks as the network that they came from would: ``(src, dst, betweenness)``."""
     plan = _Plan(blocks)
     bridges = plan.links.df.where("block_edges = 1")
     flows = [bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow")]
@@ -37,7 +37,7 @@ def score_blocks(blocks: Blocks) -> Checkpoint:
 
 
 def score_changes(blocks: Blocks) -> DataFrame:
-    """Find the ``change`` in each link's score when every block loses its one link that ``is_gone``, which is no bridge.
+    """Find the ``change`` in each link's score when every block loses its one link that ``is_gone``, not a bridge.
 
     No score outside the block moves. A pair whose paths change has one vertex nearer to either end of the link, so the
     smaller of those two sides is searched from, with and without the link.

@@ -2,31 +2,35 @@
 
 Pieces that have come apart no longer affect each other's scores, so each is divided on its own, in generations. A
 piece that fits a task is divided there for a bounded amount of work, searching again only from roots whose paths used
-the removed edge. Any other loses one edge to a scoring whose roots are spread over tasks. What is left is checkpointed
-and dealt out anew. The order in which a component would have lost its edges one at a time is then rebuilt by a sort,
-and a running total of modularity picks the best partition.
+the removed edge. Any other loses edges until it splits; after each, only the block that held it is rescored, from the
+affected roots, which are spread over tasks. What is left is checkpointed and dealt out anew. The order in which a
+component would have lost its edges one at a time is then rebuilt by a sort, and a running total of modularity picks the
+best partition.
 
 The sort key of a removal is its *history*. Give each removal a place, smaller for a higher score. A removal has to wait
 for those that led to its piece, so its history lists the places, among those and its own, that nothing later exceeds.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieflow.functions.scores import TIE_TOLERANCE
-from tieflow.operators.bottlenecks import busiest_edges
+from tieflow.operators.block_scores import score_blocks, score_changes
+from tieflow.operators.blocks import BLOCK, Blocks, split_into_blocks
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, work_per_task
-from tieflow.operators.ties import with_tie_level
+from tieflow.operators.ties import near_top, with_tie_level
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import COMPONENT_EDGES, TASK_WORK
 from tieflow.plans.ordering import top_per_group, with_running_total
-from tieflow.tasks.division import removal_sequence
+from tieflow.tasks.division import MOST_WEAR, removal_sequence
 
 # The original edges inside a piece, which came of the ``parent`` piece in the generation before.
 _EDGE_FIELDS = dict.fromkeys(
@@ -46,6 +50,8 @@ _OUTCOME_FIELDS = _EDGE_FIELDS | {
 # A task divides a piece for at most this many of the largest scorings that fit it.
 _SCORINGS_PER_TASK = 20
 
+_IS_WORN = f"wear > {MOST_WEAR} * score"
+
 
 def divisive_communities(network: Network) -> DataFrame:
     """Split each component of a simple network into communities: ``(id, component, community, modularity)``.
@@ -108,15 +114,13 @@ def _divide(network: Network, edges: DataFrame) -> Checkpoint:
         schema=", ".join(f"{name} {kind}" for name, kind in _OUTCOME_FIELDS.items()),
     )
     if pieces.totals["too_large"]:
-        outcomes = outcomes.unionByName(_remove_one_edge_each(network, sized.where("NOT fits")))
+        outcomes = outcomes.unionByName(_split_once(sized.where("NOT fits")))
     return checkpoint(outcomes, left="count_if(is_left)")
 
 
-def _remove_one_edge_each(network: Network, edges: DataFrame) -> DataFrame:
-    """Take the busiest edge from every piece in ``edges``."""
-    before = Network.simple(edges.where("alive"))
-    busiest = top_per_group(busiest_edges(before), ["component"], ["src", "dst"], 1)
-    taken = checkpoint(busiest.selectExpr("src", "dst", "betweenness AS score"))
+def _split_once(edges: DataFrame) -> DataFrame:
+    """Take the busiest edges from every piece in ``edges`` until it has fallen in two."""
+    taken = checkpoint(union_all(_removals_up_to_a_bridge(edges.where("alive"))))
     marked = edges.join(taken.hinted(), ["src", "dst"], "left").withColumn("alive", F.expr("alive AND score IS NULL"))
     loose_ends = taken.df.selectExpr("explode(array(src, dst)) AS id").select("id", "id")
     after = connected_components(checkpoint(marked.where("alive").select("src", "dst").union(loose_ends)))
@@ -124,8 +128,9 @@ def _remove_one_edge_each(network: Network, edges: DataFrame) -> DataFrame:
     placed = checkpoint(attach_ends(marked, parts)).df
 
     sides = (
-        before.with_component(parts.df.join(network.degrees.hinted(), "id"))
-        .groupBy(F.expr("component AS piece"), "part")
+        placed.selectExpr("piece", "stack(2, src, src_part, src_degree, dst, dst_part, dst_degree) (id, part, degree)")
+        .distinct()
+        .groupBy("piece", "part")
         .agg(F.expr("sum(degree) AS degree"))
         .groupBy("piece")
         .agg(F.expr("IF(count(1) = 2, min(degree) * max(degree), 0L) AS degree_product"))
@@ -133,15 +138,44 @@ def _remove_one_edge_each(network: Network, edges: DataFrame) -> DataFrame:
     cuts = placed.groupBy("piece").agg(F.expr("count_if(src_part <> dst_part) AS cut_edges"))
     return attach(placed, checkpoint(sides.join(cuts, "piece")), ["piece"]).selectExpr(
         *_EDGE_FIELDS,
-        "IF(score IS NULL, 0L, 1L) AS step",
+        "coalesce(step, 0) AS step",
         "score",
-        "2 * degree_product - 4 * component_edges * cut_edges AS gain",
+        "IF(is_bridge, 2 * degree_product - 4 * component_edges * cut_edges, 0) AS gain",
         "src_part = dst_part AS is_left",
         "src_part AS part",
         "src_vertices AS part_vertices",
     )
 
 
+def _removals_up_to_a_bridge(links: DataFrame) -> Iterator[DataFrame]:
+    """Yield, step by step, the busiest link of every piece that still hangs together."""
+    scored = links.selectExpr("src", "dst", "1L AS copies", "piece", "0D AS score", "1D AS wear")
+    for step in count(1):
+        blocks = _with_sound_scores(checkpoint(split_into_blocks(Network(scored)).links, worn=f"count_if({_IS_WORN})"))
+        busiest = top_per_group(near_top(blocks, ["piece"], "score"), ["piece"], ["src", "dst"], 1)
+        taken = checkpoint(busiest, on_cycles="count_if(block_edges > 1)")
+        yield taken.compacted().selectExpr("src", "dst", "score", f"{step}L AS step", "block_edges = 1 AS is_bridge")
+        if not taken.totals["on_cycles"]:
+            return
+
+        lost = taken.where("block_edges > 1").select("piece", "struct(block_src, block_dst, src, dst) AS lost")
+        going = attach(blocks.df, lost, ["piece"]).withColumn("is_gone", F.expr("src = lost.src AND dst = lost.dst"))
+        touched = going.where("block_src = lost.block_src AND block_dst = lost.block_dst").drop("lost", "score", "wear")
+        changed = going.where("NOT is_gone").join(score_changes(Blocks(touched)), ["src", "dst"], "left")
+        wear = "wear + coalesce(score + abs(change), 0) AS wear"
+        scored = changed.selectExpr("src", "dst", "copies", "piece", "score + coalesce(change, 0) AS score", wear)
+
+
+def _with_sound_scores(blocks: Checkpoint) -> Checkpoint:
+    """Score those blocks afresh that have no scores yet, or in which many changes may have piled up rounding errors."""
+    if not blocks.totals["worn"]:
+        return blocks
+    worn = checkpoint(blocks.df.where(_IS_WORN).select(*BLOCK).distinct())
+    fresh = score_blocks(Blocks(attach(blocks.df, worn, BLOCK, "left_semi")))
+    renewed = {"score": F.coalesce("betweenness", "score"), "wear": F.expr("IF(betweenness IS NULL, wear, 0D)")}
+    return checkpoint(blocks.df.join(fresh.hinted(), ["src", "dst"], "left").withColumns(renewed).drop("betweenness"))
+
+
 def _with_histories(generations: list[DataFrame]) -> DataFrame:
     """Give every removal its sort key. Scores that tie get one place, whichever pieces they come from."""
     kept = ("piece", "parent", "component", "component_edges", "step", "src", "dst", "score", "gain")
