@@ -1,5 +1,7 @@
 """Bringing stored results up to date with a batch of changes, at a cost that follows what the changes touch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,21 +72,22 @@ def merge_components(labels: DataFrame, pairs: DataFrame) -> DataFrame:
     return changed.selectExpr("id", "coalesce(merged, component) AS component", "edge_rows")
 
 
-def repair_distances(known: DataFrame, links: DataFrame, added: DataFrame) -> DataFrame:
-    """Return the rows of ``known``, which are ``(root, id, dist, paths)``, that new links add or change.
+def repair_distances(known: Callable[[Checkpoint], DataFrame], links: DataFrame, added: DataFrame) -> DataFrame:
+    """Return the rows ``(root, id, dist, paths)`` that new links add or change. ``known`` looks up old ones by key.
 
     ``links`` is the simple graph with ``added`` in it. Every new shortest path follows an old one up to its first new
     link, so offers start there and spread only while they are at least as short as the best so far.
     """
     arcs = both_ways(added.select("src", "dst"))
     ends = checkpoint(arcs.select("id").distinct())
-    sent = attach(arcs, checkpoint(known.join(ends.hinted(), "id", "left_semi")), ["id"])
+    sent = attach(arcs, checkpoint(known(ends)), ["id"])
     accepted: list[DataFrame] = []
     with RepeatedJoin(both_ways(links.select("src", "dst")), ["id"]) as adjacency:
         while True:
             onward = sent.groupBy("root", F.expr("nbr AS id"), F.expr("dist + 1 AS dist"))
             offers = checkpoint(onward.agg(F.expr("sum(paths) AS paths")))
-            rivals = union_all([known, *accepted]).join(offers.hinted(), ["root", "id"], "left_semi")
+            keys = offers.select("root", "id")
+            rivals = union_all([known(keys), *(wave.join(keys.hinted(), ["root", "id"], "semi") for wave in accepted)])
             contest = offers.df.unionByName(rivals.withColumn("paths", F.lit(0.0)))
             wave = checkpoint(_shortest(contest).where("paths > 0"))
             accepted.append(wave.compacted())
@@ -92,7 +95,7 @@ def repair_distances(known: DataFrame, links: DataFrame, added: DataFrame) -> Da
                 break
             sent = adjacency.join(wave)
     news = checkpoint(union_all(accepted))
-    return _shortest(news.df.unionByName(known.join(news.hinted(), ["root", "id"], "left_semi")))
+    return _shortest(news.df.unionByName(known(news.select("root", "id"))))
 
 
 def _shortest(offers: DataFrame) -> DataFrame:

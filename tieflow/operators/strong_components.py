@@ -2,7 +2,8 @@
 
 A weakly connected piece of checked size is traversed inside a task. A larger one is cut down by joins: every vertex
 learns the lowest label that reaches it and the lowest that it reaches. Where the two are equal, they
-name its strongly connected component, and an edge whose ends differ in either lies in none and can go.
+name its strongly connected component, and an edge whose ends differ in either lies in none and can go. The first cut
+spreads only the label of each piece's best-connected vertex, which finds a giant component by two frontiers.
 """
 
 import math
@@ -37,10 +38,11 @@ def strong_components(network: Network) -> Checkpoint:
         if not pieces.totals["too_large"]:
             break
         large = checkpoint(sized.where(f"count > {limit}").select("src", "dst")).df
-        labels = _lowest_labels(left, large, seed=len(groups))
+        labels = _lowest_labels(left, large, seed=len(groups), pivots_only=left is network)
         groups.append(labels.df.where("upstream = downstream").select("id", "member"))
-        undecided = "src_upstream = dst_upstream AND src_downstream = dst_downstream AND src_upstream <> src_downstream"
-        left = Network.directed(attach_ends(large, labels.select("id", "upstream", "downstream")).where(undecided))
+        labelled = attach_ends(large, labels.select("id", "upstream", "downstream"), "left")
+        alike = labelled.where("src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream")
+        left = Network.directed(alike.where("(src_upstream = src_downstream) IS NOT TRUE"))
 
     grouped = network.vertices.join(union_all(groups), "id", "left")
     grouped = checkpoint(grouped.selectExpr("id", "coalesce(member, id) AS member")).df
@@ -82,14 +84,15 @@ def reachable(network: Network, roots: DataFrame) -> DataFrame:
     return search_per_component(network, starts, "id BIGINT", traversals.reachable, by_joins).distinct()
 
 
-def _lowest_labels(network: Network, links: DataFrame, seed: int) -> Checkpoint:
+def _lowest_labels(network: Network, links: DataFrame, seed: int, pivots_only: bool) -> Checkpoint:
     """Find the lowest label ``upstream`` and ``downstream`` of each end, and the ``member`` that owns the former.
 
-    Labels are distinct hashes. Each piece's best-connected vertex gets the lowest, to catch a giant component at once.
+    Labels are distinct hashes, and each piece's pivot has the lowest. With ``pivots_only`` no other vertex has one.
     """
     vertices = checkpoint(network.with_component(derive_vertices(links))).df
     busiest = F.expr("max(struct(least(in_edges, out_edges), xxhash64(id), id)).id AS pivot")
     placed = attach(vertices, checkpoint(vertices.groupBy("component").agg(busiest)), ["component"])
+    placed = placed.where("id = pivot") if pivots_only else placed
     own = placed.selectExpr("id", "component", f"IF(id = pivot, {-(2**63)}L, xxhash64(id, {seed})) AS label")
 
     arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (onward, id, nbr)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.cuts import bridges
 from tieflow.operators.edges import canonical_edges
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds, seed_waves
+from tieflow.operators.level_search import VALUE_LANES, Detail, LevelSearch, Seeds, batches_per_wave, seed_waves
 from tieflow.operators.messages import spread_lowest
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, search_per_component, work_per_task
@@ -132,6 +132,14 @@ def _shortcuts_in_tasks(network: Network, candidates: DataFrame, sizes: Checkpoi
 
 
 def _shortcuts_by_joins(network: Network, candidates: DataFrame) -> DataFrame:
+    """Take as many candidates at a time as one wave of roots holds ends, since each keeps a row per vertex."""
+    pairs = checkpoint(candidates.select(*_PAIR))
+    waves = math.ceil(2 * pairs.rows / (VALUE_LANES * batches_per_wave(network, VALUE_LANES)))
+    shares = (pairs.df.where(f"pmod(xxhash64(src, dst), {waves}) = {wave}") for wave in range(waves))
+    return fold((_wave_of_shortcuts(network, share) for share in shares), _summed).df
+
+
+def _wave_of_shortcuts(network: Network, candidates: DataFrame) -> DataFrame:
     """Find the two sides of every candidate, then compare old and new paths for one wave of first sides at a time."""
 
     def reach(seeds: Seeds) -> DataFrame:
