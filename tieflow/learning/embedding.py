@@ -19,19 +19,17 @@ from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.ordering import top_per_group
 from tieflow.tasks.placement import place_frames, place_points
 
-# So many roots of a component are placed together, to fix its axes. Its other roots are placed among those.
-_FRAME_ROOTS = 64
 
-
-def distance_embedding(network: Network, roots: Roots, dimensions: int = 3) -> DataFrame:
+def distance_embedding(network: Network, roots: Roots, dimensions: int = 3, frame_roots: int = 64) -> DataFrame:
     """Fit a vector to each vertex's distances from all the roots: ``(id, anchor, height, position, fit_error)``.
 
-    The roots are placed first, and then every vertex on its own. ``anchor`` is the smallest root that reaches the
-    vertex, and vectors are comparable only under one anchor. Everything but ``id`` is null where no root reaches.
+    Up to ``frame_roots`` roots of a component, chosen by hash, are placed together, which fixes its axes. Its other
+    roots are placed among those, and then every vertex on its own among all roots. ``anchor`` is the smallest root that
+    reaches the vertex, and vectors are comparable only under one anchor. All but ``id`` is null where no root reaches.
     """
     coordinates = ["height", *(f"x{axis}" for axis in range(dimensions))]
     distances = checkpoint(hop_distances(network, roots).selectExpr("id AS src", "root AS dst", "dist")).df
-    placed = _place_among(distances, _place_roots(distances, coordinates), coordinates)
+    placed = _place_among(distances, _place_roots(distances, coordinates, frame_roots), coordinates)
     vectors = placed.select("id", "anchor", "height", F.array(*coordinates[1:]).alias("position"), "fit_error")
     return network.vertices.join(vectors, "id", "left")
 
@@ -44,12 +42,12 @@ def estimate_distances(pairs: DataFrame, embedding: DataFrame) -> DataFrame:
     return placed.selectExpr(*pairs.columns, f"IF(src_anchor = dst_anchor, {apart}, NULL) AS estimate")
 
 
-def _place_roots(distances: DataFrame, coordinates: Sequence[str]) -> Checkpoint:
+def _place_roots(distances: DataFrame, coordinates: Sequence[str], frame_roots: int) -> Checkpoint:
     """Give every root its coordinates, as ``(id, *coordinates)``."""
     roots = checkpoint(distances.where("dist = 0").select("src"))
     between_roots = checkpoint(distances.join(roots.hinted(), "src")).df
     anchored = between_roots.groupBy(F.expr("src AS id")).agg(F.expr("min(dst) AS anchor"))
-    frames = checkpoint(top_per_group(anchored, ["anchor"], [F.xxhash64("id")], _FRAME_ROOTS).drop("rank_no"))
+    frames = checkpoint(top_per_group(anchored, ["anchor"], [F.xxhash64("id")], frame_roots).drop("rank_no"))
     in_frames = attach_ends(between_roots, frames, also_on=["anchor"])
     framed = checkpoint(_in_tasks(in_frames, "anchor", place_frames, "id BIGINT", coordinates))
     if framed.rows == roots.rows:

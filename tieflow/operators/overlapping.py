@@ -14,10 +14,8 @@ from tieflow.plans.pairs import pairs_within
 # Shares of traffic are counted in whole units, so that equal sums tie exactly.
 _TRAFFIC_UNITS = 720_720
 
-_CIRCLE_ROUNDS = 4
 
-
-def overlapping_communities(network: Network) -> DataFrame:
+def overlapping_communities(network: Network, circle_rounds: int = 4) -> DataFrame:
     """List each vertex once per community it belongs to: ``(id, component, community, share, memberships)``.
 
     A vertex's neighbours are grouped into circles, such that it carries little of the shortest-path traffic inside a
@@ -25,10 +23,12 @@ def overlapping_communities(network: Network) -> DataFrame:
     that carry all the paths crossing from one to another. Divisive clustering treats these like any other edge: it cuts
     one when that has the highest betweenness, and the cut stands if it is part of the partition of best modularity.
 
+    Neighbours choose their circles in ``circle_rounds`` of simultaneous voting, which need not ever settle.
+
     ``share`` is the part of the vertex's ties that its personas in the community hold, and ``memberships`` counts its
     communities. Community numbers mean nothing, but are the same on every run.
     """
-    ends = _tie_ends(network)
+    ends = _tie_ends(network, circle_rounds)
     personas = checkpoint(
         ends.df.selectExpr("id", "is_side", "circle", "1L AS ties")
         .union(network.components.df.selectExpr("id", "false", "0L", "0L"))
@@ -59,12 +59,12 @@ def overlapping_communities(network: Network) -> DataFrame:
     )
 
 
-def _tie_ends(network: Network) -> Checkpoint:
+def _tie_ends(network: Network, circle_rounds: int) -> Checkpoint:
     """Assign both ends of every link to a persona: ``(id, nbr, is_side, circle)``.
 
     The main persona keeps the largest circle and the ties in none. A side circle is named by its smallest id.
     """
-    members = _circles(network).df
+    members = _circles(network, circle_rounds).df
     circles = members.groupBy("ego", "label").agg(F.expr("min(id) AS circle"), F.expr("count(1) AS size"))
     circles = checkpoint(circles.where("size > 1")).df
     largest = circles.groupBy("ego").agg(F.expr("min(struct(-size AS rank, circle)).circle AS circle"))
@@ -74,7 +74,7 @@ def _tie_ends(network: Network) -> Checkpoint:
     return checkpoint(ends.selectExpr("id", "nbr", "circle IS NOT NULL AS is_side", "coalesce(circle, 0L) AS circle"))
 
 
-def _circles(network: Network) -> Checkpoint:
+def _circles(network: Network, rounds: int) -> Checkpoint:
     """Label the neighbours of every vertex, as ``(ego, id, label)``.
 
     In each round a neighbour joins the label towards which most of its traffic bypasses the ego, counting itself as one
@@ -84,7 +84,7 @@ def _circles(network: Network) -> Checkpoint:
     own = checkpoint(bypasses.groupBy("ego", "id").agg(F.expr("max(units) AS units")))
     partners = bypasses.unionByName(own.df.withColumn("nbr", F.col("id")))
     labels = own.select("ego", "id", "id AS label")
-    for _ in range(_CIRCLE_ROUNDS):
+    for _ in range(rounds):
         offered = attach(partners, labels.select("ego", "id AS nbr", "label"), ["ego", "nbr"])
         totals = offered.groupBy("ego", "id", "label").agg(F.expr("-sum(units) AS rank"))
         labels = checkpoint(totals.groupBy("ego", "id").agg(F.expr("min(struct(rank, label)).label AS label")))
