@@ -70,6 +70,7 @@ def test_every_direction_holds_when_only_the_active_edges_ends_are_read(spark, s
 def test_a_hop_that_lowers_one_label_writes_one(spark, set_limits, written):
     set_limits({limits.BROADCAST_BYTES: 1_000})
     arcs = edge_table(spark, chain(0, 1, 2, 3, 4)).toDF("id", "nbr")
-    lowest = messages.spread_lowest(arcs, spark.range(400).selectExpr("id", "IF(id = 0, 0, 99) AS label"), ["id"], rise=1)
+    labels = spark.range(400).selectExpr("id", "IF(id = 0, 0, 99) AS label")
+    lowest = messages.spread_lowest(arcs, labels, ["id"], rise=1)
     assert_same_rows(lowest.where("label < 99"), [(vertex, vertex) for vertex in range(5)])
     assert written[0] == 400 and max(written[1:]) == 1

@@ -49,7 +49,7 @@ def test_chains_are_listed_with_loops_but_without_rings(spark, any_scale):
 
 
 def test_a_contracted_search_counts_every_path(spark, any_scale):
-    # From 50 to 54 lead a chain and an equally long way over junctions, and to 59 a chain that is longer than such a way.
+    # From 50, a chain to 54 ties with a way over junctions, and a chain to 59 is longer than such a way.
     rows = [*chain(50, 51, 52, 53, 54), *chain(50, 55, 56, 57, 54), (55, 58), (56, 59), (57, 60), (52, 53), (59, 61)]
     rows += [*chain(50, *range(62, 70), 59), *chain(*range(70, 78), 70), *ODD_ROWS, *many_random_graphs(4, 14, 14)]
     roots = [50, 52, 70, 1, 30, 101, 202, 303, 404, None]
@@ -66,7 +66,8 @@ def test_a_chain_of_ten_thousand_edges_takes_a_few_dozen_steps(spark, monkeypatc
 
 def test_a_deep_search_without_chains_goes_on_level_by_level(spark, set_limits):
     set_limits({limits.DEEP_LEVELS: 2})
-    assert_same_rows(paths.shortest_path_counts(simple_network(spark, diamond_chain(2)), [0]), Graph(diamond_chain(2)).reach([0]))
+    rows = diamond_chain(2)
+    assert_same_rows(paths.shortest_path_counts(simple_network(spark, rows), [0]), Graph(rows).reach([0]))
 
 
 def test_a_task_finds_the_credits_in_a_chain_of_1100_diamonds():
@@ -99,7 +100,8 @@ def test_joins_find_credits_and_flows_whatever_the_numbers_of_paths(spark):
     search = LevelSearch(network, seeds, Detail.CREDITS)
     expected = [(v, float(counts[v]) if counts[v] < 2**1_024 else np.inf, float(credit[v])) for v in counts]
     assert_same_rows(search.pairs().select("id", "paths", "credit"), expected)
-    assert_same_rows(search.dag().select("parent", "child", "flow"), [(*arc, float(flow)) for arc, flow in flows.items()])
+    expected = [(*arc, float(flow)) for arc, flow in flows.items()]
+    assert_same_rows(search.dag().select("parent", "child", "flow"), expected)
 
 
 def test_tasks_score_edges_whatever_the_numbers_of_paths(spark):

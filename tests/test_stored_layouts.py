@@ -66,7 +66,7 @@ def test_an_empty_network_can_be_stored_but_no_path_twice(spark, tmp_path):
 
 def test_the_commands_work_from_one_index(spark, tmp_path):
     (tmp_path / "in.txt").write_text("".join(f"{src} {dst}\n" for src, dst in SEVEN))
-    index, reach, blocks, scores, shards = (str(tmp_path / name) for name in ("index", "reach", "blocks", "scores", "shards"))
+    index, reach, blocks, scores, shards = (str(tmp_path / f"out{number}") for number in range(5))
     main(["index", str(tmp_path / "in.txt"), index])
     main(["distances", index, reach, "--roots", "1"])
     assert_same_rows(spark.read.parquet(reach), Graph(SEVEN).reach([1]))
@@ -88,7 +88,8 @@ def test_a_grid_is_even_and_bounds_the_copies_of_a_hub(spark, shards):
 
 def test_triplets_of_a_sharded_graph_shuffle_only_vertex_attributes(spark):
     edges = edge_table(spark, [(*row, number) for number, row in enumerate(ODD_ROWS) if None not in row], "row_no INT")
-    plain = PropertyGraph(table(spark, [(1, "a"), (2, None), (4, "d"), (LOWEST, "z"), (99, "-")], "id BIGINT, name STRING"), edges)
+    vertices = table(spark, [(1, "a"), (2, None), (4, "d"), (LOWEST, "z"), (99, "-")], "id BIGINT, name STRING")
+    plain = PropertyGraph(vertices, edges)
     with ShardedGraph.on_grid(plain, shards=5) as sharded:
         for graph, expected in ((sharded, plain), (g.map_vertices(name=F.upper("name")) for g in (sharded, plain))):
             triplets = graph.triplets()

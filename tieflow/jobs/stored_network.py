@@ -52,7 +52,7 @@ class StoredNetwork(Network):
         names = [name for name in vertices.df.columns if name not in ("id", *also_on)]
         src, dst = (vertices.select("id", *also_on, *(f"`{n}` `{end}_{n}`" for n in names)) for end in ("src", "dst"))
         with self.adjacency() as adjacency:
-            leaving = adjacency.join(src).where("id < nbr").withColumnRenamed("id", "src").withColumnRenamed("nbr", "id")
+            leaving = adjacency.join(src).where("id < nbr").withColumnsRenamed({"id": "src", "nbr": "id"})
             return adjacency.join_part(leaving, dst, also_on).withColumnRenamed("id", "dst")
 
 

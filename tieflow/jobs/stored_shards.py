@@ -20,7 +20,8 @@ class StoredShards:
     @property
     def edges(self) -> DataFrame:
         """The links as ``(src, dst, copies, shard)``. A condition on ``shard`` opens only those folders."""
-        return self._spark.read.schema("src BIGINT, dst BIGINT, copies BIGINT, shard INT").parquet(f"{self._path}/edges")
+        reader = self._spark.read.schema("src BIGINT, dst BIGINT, copies BIGINT, shard INT")
+        return reader.parquet(f"{self._path}/edges")
 
     @property
     def routes(self) -> DataFrame:

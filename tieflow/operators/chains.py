@@ -1,8 +1,8 @@
 """Searching deep networks in few steps, by contracting their chains.
 
-A *relay* is a vertex with exactly two neighbours, and any other a *junction*. Every relay learns where its chain ends on
-either side by pointer doubling, in as many steps as the logarithm of the longest chain. A search then crosses a whole
-chain in one step, and each relay takes its result from the nearer of its two ends.
+A *relay* is a vertex with exactly two neighbours, and any other a *junction*. Every relay learns where its chain ends
+on either side by pointer doubling, in as many steps as the logarithm of the longest chain. A search then crosses a
+whole chain in one step, and each relay takes its result from the nearer of its two ends.
 """
 
 import math
@@ -58,9 +58,8 @@ class Chains:
 
     def listed(self) -> DataFrame:
         """List the chains as ``(chain, src, dst, hops)``, named by their smallest relay, with ``src <= dst``."""
-        relays = self.walks.df.groupBy("id").agg(
-            F.expr("min(last) AS tip"), F.expr("min(end) AS src"), F.expr("max(end) AS dst"), F.expr("sum(hops) AS hops")
-        )
+        ends = ("min(last) AS tip", "min(end) AS src", "max(end) AS dst", "sum(hops) AS hops")
+        relays = self.walks.df.groupBy("id").agg(*map(F.expr, ends))
         chains = relays.groupBy("tip", "src", "dst", "hops").agg(F.expr("min(id) AS chain"))
         return chains.select("chain", "src", "dst", "hops")
 
@@ -126,11 +125,9 @@ def _doubled(steps: list[Checkpoint]) -> DataFrame:
     finished = (step.compacted().where("NOT goes_on") for step in steps[:-1])
     onward = union_all([steps[-1].df, *finished]).selectExpr("id AS end", "struct(*) AS next")
     going = steps[-1].where("goes_on", steps[-1].totals["going"])
-    return (
-        onward.join(going.hinted(), "end")
-        .where("next.nbr <> last")
-        .selectExpr("id", "nbr", "next.last", "next.end", "hops + next.hops hops", "ways * next.ways ways", "next.goes_on")
-    )
+    joined = onward.join(going.hinted(), "end").where("next.nbr <> last")
+    totals = ("hops + next.hops AS hops", "ways * next.ways AS ways")
+    return joined.selectExpr("id", "nbr", "next.last", "next.end", *totals, "next.goes_on")
 
 
 def _shortest(offers: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def cheapest_flows(network: Network, seeds: Seeds, weights: Checkpoint | None =
     backward = dag.selectExpr("root", "nbr AS id", "id AS nbr", "copies")
     per_path = paths.select("root", "id", "1 / value AS value")
     if weights is not None:
-        weighed = attach(attach(per_path.df, weights, ["id"]), weights.select("id root", "weight root_weight"), ["root"])
+        of_roots = weights.select("id AS root", "weight AS root_weight")
+        weighed = attach(attach(per_path.df, weights, ["id"]), of_roots, ["root"])
         per_path = checkpoint(weighed.selectExpr("root", "id", "value * weight * root_weight AS value"))
     pulls = _sum_over_walks(backward, per_path)
 

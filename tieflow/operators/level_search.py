@@ -215,7 +215,8 @@ class LevelSearch:
     @property
     def _flow(self) -> str:
         """The template for one root's flow on a link, from the arrays of its ``near`` and ``far`` end."""
-        return "{near}_paths[{0}] * {far}_pull[{0}]" + " * pow(2, {near}_scale[{0}] - {far}_scale[{0}])" * self._is_scaled
+        rescaling = " * pow(2, {near}_scale[{0}] - {far}_scale[{0}])" if self._is_scaled else ""
+        return "{near}_paths[{0}] * {far}_pull[{0}]" + rescaling
 
     @cached_property
     def _by_vertex(self) -> Checkpoint:
@@ -251,8 +252,10 @@ class LevelSearch:
         self, adjacency: RepeatedJoin, levels: list[Checkpoint], frontier: Checkpoint, takes_census: bool
     ) -> Checkpoint:
         """Merge the frontier's messages. What was ``seen`` before joins the same shuffle, which saves an anti join."""
-        census = self._censuses.get(len(levels) - 1)
-        arcs = census.arcs_from(frontier, adjacency) if census else adjacency.join(frontier).selectExpr("*", "lanes sent")
+        if census := self._censuses.get(len(levels) - 1):
+            arcs = census.arcs_from(frontier, adjacency)
+        else:
+            arcs = adjacency.join(frontier).selectExpr("*", "lanes AS sent")
         carried = self._each_count("IF(getbit(sent, {0}) = 1, {kind}paths{0} * {kind}copies, 0D) AS {kind}paths{0}")
         scales = self._each("scale{0}") * self._is_scaled
         rows = arcs.selectExpr("batch", "nbr AS id", "dist + 1 AS dist", "sent", "0L AS seen", *carried, *scales)
@@ -302,7 +305,9 @@ class LevelSearch:
         topped = attach(sent, checkpoint(tops), ["batch", "id"])
         return topped.selectExpr("batch", "id", "dist", "sent", "seen", *restated, *self._each("top{0} AS scale{0}"))
 
-    def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint], weights: Checkpoint | None) -> list[Checkpoint]:
+    def _backward(
+        self, adjacency: RepeatedJoin, levels: list[Checkpoint], weights: Checkpoint | None
+    ) -> list[Checkpoint]:
         """Add the pull columns to every level, from the deepest up."""
         columns, demand, weighed = levels[0].df.columns, "{demand}", lambda rows: rows
         if weights is not None:

@@ -127,7 +127,8 @@ def _triplets_of_active(
     senders = active.select("*", "true AS is_active")
 
     def at(end: str, table: Checkpoint) -> Checkpoint:
-        return table.select(f"id AS {end}", *(f"`{name}` AS `{end}_{name}`" for name in table.df.columns if name != "id"))
+        attributes = (f"`{name}` AS `{end}_{name}`" for name in table.df.columns if name != "id")
+        return table.select(f"id AS {end}", *attributes)
 
     def picked(end: str, other_end: str) -> DataFrame:
         edges = edges_at[end].join(at(end, senders))

@@ -64,8 +64,9 @@ def _explore(adjacency: RepeatedJoin, pairs: Checkpoint, flows: Checkpoint) -> l
     levels = [pairs.select(*_PAIR, "root AS id", "root AS parent")]
     frontier, reached = levels[0], LayeredTable(levels[0], _CELL)
     while frontier.rows:
-        arcs = adjacency.join(frontier).join(flows.hinted(), [*_CELL, "nbr"], "left").where("copies > coalesce(flow, 0)")
-        offers = arcs.groupBy(*_PAIR, "nbr").agg(F.expr("min(id) AS parent")).withColumnRenamed("nbr", "id")
+        arcs = adjacency.join(frontier).join(flows.hinted(), [*_CELL, "nbr"], "left")
+        received = arcs.where("copies > coalesce(flow, 0)").groupBy(*_PAIR, "nbr")
+        offers = received.agg(F.expr("min(id) AS parent")).withColumnRenamed("nbr", "id")
         frontier = reached.write(reached.beside(offers).where("held_parent IS NULL").drop("held_parent"))
         levels.append(frontier)
         arrived = frontier.where("id = target", min(frontier.rows, pairs.rows)).select(*_PAIR)

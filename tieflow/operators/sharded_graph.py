@@ -30,9 +30,9 @@ class ShardedGraph(PropertyGraph):
     @classmethod
     def of(cls, vertices: DataFrame, edges: DataFrame, shards: int, routes: DataFrame | None = None) -> Self:
         """Lay out edges that have a ``shard`` from 0 to below ``shards``. Their ``routes`` are found if not given."""
-        edges = edges.repartitionById(shards, "shard").sortWithinPartitions("shard", "src").persist()
+        edges = _filled_cache(edges.repartitionById(shards, "shard").sortWithinPartitions("shard", "src"))
         routes = routing_table(edges) if routes is None else routes
-        routes = routes.repartition(shards, "id").sortWithinPartitions("id").persist()
+        routes = _filled_cache(routes.repartition(shards, "id").sortWithinPartitions("id"))
         return cls(vertices, edges, routes, shards, (edges, routes))
 
     def __enter__(self) -> Self:
@@ -52,3 +52,9 @@ class ShardedGraph(PropertyGraph):
             local = copies.selectExpr("_shard AS shard", f"id AS {end}", *(f"`{n}` AS `{end}_{n}`" for n in names))
             joined = joined.join(local.hint("merge"), ["shard", end], "left")
         return joined.select(*self.edges.columns, *(f"`{end}_{name}`" for end in ("src", "dst") for name in names))
+
+
+def _filled_cache(rows: DataFrame) -> DataFrame:
+    """Under adaptive execution, later plans learn how a cache is partitioned only once it has been computed."""
+    rows.persist().count()
+    return rows

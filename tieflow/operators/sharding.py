@@ -62,9 +62,10 @@ def shard_summary(edges: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _clusters(network: Network, shards: int, rounds: int) -> Checkpoint:
-    """Label the vertices with links as ``(id, degree, cluster)``. A hub will lie in every shard, so it has little say."""
+    """Label the vertices with links as ``(id, degree, cluster)``. A hub lies in every shard, so has little say."""
     state = network.degrees.where("degree > 0").select("id", "degree", "id AS cluster")
     vote = f"{_VOTE_UNITS}L DIV greatest(degree, {shards}) AS units"
+    winner = "max(struct(units, xxhash64(cluster), cluster)).cluster AS cluster"
     with planned_once(network.spark), network.adjacency() as adjacency:
         for _ in range(rounds):
             state = checkpoint(
@@ -74,7 +75,7 @@ def _clusters(network: Network, shards: int, rounds: int) -> Checkpoint:
                 .groupBy("id", "cluster")
                 .agg(F.expr("sum(units) AS units"), F.expr("max(degree) AS degree"))
                 .groupBy("id")
-                .agg(F.expr("max(degree) degree"), F.expr("max(struct(units, xxhash64(cluster), cluster)).cluster cluster"))
+                .agg(F.expr("max(degree) AS degree"), F.expr(winner))
             )
     return state
 

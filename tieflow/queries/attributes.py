@@ -173,7 +173,8 @@ def root_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edited profiles of the roots, looked up in the buckets of the stored member table that hold them."""
     table = _member_table(spark, data_dir)
     table.merge(_edits(spark, data_dir))
-    return table.look_up(read_table(spark, data_dir, "roots").selectExpr("root AS id")).select("id", "city", "birth_year")
+    wanted = read_table(spark, data_dir, "roots").selectExpr("root AS id")
+    return table.look_up(wanted).select("id", "city", "birth_year")
 
 
 ROOT_PROFILES_SQL = f"SELECT id, city, birth_year FROM ({UPDATE_VERTICES_SQL}) WHERE id IN (SELECT root FROM roots)"

@@ -66,11 +66,16 @@ ROOT_TIES_FROM_SHARDS_SQL = sql.statement(
 
 def circle_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean birth year of each member's friends, and the mean of their means, over edges that are laid out once."""
+
+    def mean_of_friends(graph: ShardedGraph, name: str) -> DataFrame:
+        mean = F.avg("message").alias(name)
+        return messages.aggregate_neighbors(graph, mean, to_src=F.col("dst_year"), to_dst=F.col("src_year"))
+
     plain = friend_graph(spark, data_dir, "double(birth_year) AS year")
-    year_of = {"to_src": F.col("dst_year"), "to_dst": F.col("src_year")}
-    with ShardedGraph.on_grid(replace(plain, edges=plain.edges.select("src", "dst")), shuffle_partitions(spark)) as graph:
-        near = checkpoint(messages.aggregate_neighbors(graph, F.avg("message").alias("year"), **year_of)).df
-        far = messages.aggregate_neighbors(replace(graph, vertices=near), F.avg("message").alias("circle_year"), **year_of)
+    bare = replace(plain, edges=plain.edges.select("src", "dst"))
+    with ShardedGraph.on_grid(bare, shuffle_partitions(spark)) as graph:
+        near = checkpoint(mean_of_friends(graph, "year")).df
+        far = mean_of_friends(replace(graph, vertices=near), "circle_year")
         return checkpoint(near.withColumnRenamed("year", "friends_year").join(far, "id", "full")).df
 
 

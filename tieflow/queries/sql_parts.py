@@ -60,7 +60,8 @@ sides(gone, id, side) USING KEY (gone, id) AS (
   FROM sides s JOIN arcs a USING (id) LEFT JOIN recurring.sides k ON k.gone = s.gone AND k.id = a.nbr
   WHERE a.nbr <> s.gone AND (k.side IS NULL OR s.side < k.side) GROUP BY s.gone, a.nbr),
 fans AS (
-  SELECT a.id, side, [least(a.id, nbr), greatest(a.id, nbr)] AS edge FROM arcs a JOIN sides s ON gone = a.id AND s.id = nbr),
+  SELECT a.id, side, [least(a.id, nbr), greatest(a.id, nbr)] AS edge
+  FROM arcs a JOIN sides s ON gone = a.id AND s.id = nbr),
 fan_links AS (
   SELECT unnest([edge, hub]) AS edge, unnest([hub, edge]) AS other
   FROM (SELECT edge, min(edge) OVER (PARTITION BY id, side) AS hub FROM fans)),

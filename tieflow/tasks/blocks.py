@@ -26,7 +26,7 @@ def find_blocks(pack: Pack, tops: np.ndarray, is_edge: np.ndarray) -> Columns:
     """Describe the block of every edge row. The rows of a graph must be sorted by their ends."""
     parent, first, size, low, _ = numbered_trees(pack, tops, is_edge)
     child = np.flatnonzero(parent >= 0)
-    # A vertex stands for the edge to its parent. That shares a cycle with the next edge up if its subtree reaches higher.
+    # A vertex stands for the edge to its parent. That shares a cycle with the edge above if its subtree gets higher.
     joined = child[low[child] < first[parent[child]]]
     block_above = smallest_connected(len(parent), joined, parent[joined])
     weight_below = size - np.bincount(parent[joined], size[joined], len(size)).astype(np.int64)
