@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -36,14 +37,30 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def shuffled_columns(df: DataFrame) -> list[set[str]]:
     """Name the columns of each shuffle or broadcast that a plan would run. Cached tables count as sources."""
-    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    return [set(exchange.schema().fieldNames()) for exchange in _exchanges(df)]
+
+
+def shuffled_sources(df: DataFrame) -> list[set[str]]:
+    """Name, for each shuffle or broadcast, the scans and the Python steps whose rows it would move."""
+
+    def sources(node: JavaObject) -> set[str]:
+        makes_rows = "Arrow" in node.nodeName() or not _children(node)
+        return {node.nodeName()} if makes_rows else set().union(*map(sources, _children(node)))
+
+    return list(map(sources, _exchanges(df)))
+
+
+def _exchanges(df: DataFrame) -> list[JavaObject]:
+    nodes = [df._jdf.queryExecution().executedPlan()]
     for node in nodes:
-        if node.nodeName() == "AdaptiveSparkPlan":
-            nodes.append(node.executedPlan())
-        elif node.nodeName().endswith("Exchange"):
-            found.append(set(node.schema().fieldNames()))
-        nodes += [node.children().apply(place) for place in range(node.children().size())]
-    return found
+        nodes += _children(node)
+    return [node for node in nodes if node.nodeName().endswith("Exchange")]
+
+
+def _children(node: JavaObject) -> list[JavaObject]:
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    return [node.children().apply(place) for place in range(node.children().size())]
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -25,6 +25,7 @@ TINY_JOB_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
     "spark.sql.ui.explainMode": "simple",

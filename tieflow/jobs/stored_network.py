@@ -15,7 +15,7 @@ from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import Checkpoint
 from tieflow.plans.joins import MAX_HOT_KEYS, PartitionedJoin, RepeatedJoin
 from tieflow.plans.limits import BUCKET_ROWS, HOT_KEY_ROWS, LEAST_TASK_ROWS
-from tieflow.sources.bucketed import read_bucketed, write_bucketed
+from tieflow.sources.bucketed import allowed_buckets, read_bucketed, write_bucketed
 from tieflow.sources.edge_lists import read_edge_list
 from tieflow.sources.files import require_apart, require_unused
 
@@ -65,7 +65,7 @@ def store_network(network: Network, path: str, buckets: int | None = None) -> St
     hottest = degrees.df.where(F.col("degree") > hot_rows).orderBy(F.desc("degree"), "id").take(MAX_HOT_KEYS)
     hubs = {hub: math.ceil(degree / hot_rows) for hub, degree in hottest}
 
-    arcs = network.arcs.withColumn("_salt", F.pmod(F.hash("nbr"), _salts_of(hubs)))
+    arcs = network.arcs.withColumn("_salt", F.pmod(F.hash("nbr"), _salts_of(hubs))).repartition(buckets, *_BUCKET_KEYS)
     write_bucketed(arcs, f"{path}/arcs", _BUCKET_KEYS, buckets, order=[*_BUCKET_KEYS, "nbr"])
     network.with_component(degrees.df).write.parquet(f"{path}/vertices")
     layout = {
@@ -93,8 +93,7 @@ def index_edge_lists(
 
 def _bucket_count(spark: SparkSession, arcs: int) -> int:
     for_cores = min(spark.sparkContext.defaultParallelism, arcs // LEAST_TASK_ROWS + 1)
-    wanted = max(math.ceil(arcs / BUCKET_ROWS.of(spark)), for_cores)
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    return allowed_buckets(spark, max(math.ceil(arcs / BUCKET_ROWS.of(spark)), for_cores))
 
 
 def _salts_of(hubs: Mapping[int, int]) -> Column:

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tieflow.sources.files import full_name, require_unused
 
 
+def allowed_buckets(spark: SparkSession, wanted: int) -> int:
+    """Lower a number of buckets to the most that the session permits."""
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int, order: Sequence[str]) -> None:
-    """Write one file per bucket, sorted by ``order``, to a path that holds nothing yet."""
+    """Write to a path that holds nothing yet. Nothing is shuffled: each task writes a file per bucket of its rows."""
     spark = rows.sparkSession
     require_unused(spark, path)
-    writer = rows.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*order)
+    writer = rows.write.format("parquet").bucketBy(buckets, *keys).sortBy(*order)
     with _passing_table(spark) as name:
         writer.option("path", full_name(spark, path)).saveAsTable(name)
 
