@@ -1,5 +1,6 @@
 """The n-gram model against exact counts, and the quality classifier on held-out texts."""
 
+import base64
 import math
 import random
 from collections import Counter
@@ -9,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, shuffled_sources
 from tests.llm.corpora import ODD_DOCS, documents, prose, with_clutter, words_of
 from tieflow.llm.bloom import build_filter, estimate_counts
+from tieflow.llm.limits import MODEL_BYTES
 from tieflow.llm.ngram_model import Smoothing, fit_smoothing, score_documents, train_ngram_model
 from tieflow.llm.quality import sample_texts, score_quality, train_quality_model
 from tieflow.llm.signals import Prose
@@ -31,6 +33,19 @@ def junk(seed: int) -> str:
     return ["!! ".join(words).upper(), " | ".join(words), "### ".join(words), " ".join(words[1:2] * 90)][seed // 4 % 4]
 
 
+def machine_output(seed: int) -> str:
+    """Make up a hex dump, an encoded attachment, a table of numbers, a server log or markup."""
+    draw = random.Random(seed)
+    line_makers = [
+        lambda: draw.randbytes(16).hex(" "),
+        lambda: base64.b64encode(draw.randbytes(57)).decode(),
+        lambda: ", ".join(f"{draw.random():.3f}" for _ in range(6)),
+        lambda: f"10.0.0.{draw.randrange(256)} - GET /item/{draw.randrange(999)} 200 {draw.randrange(9_999)}",
+        lambda: f'<li class="row"> <a href="/{draw.randrange(99)}"> more </a> </li>',
+    ]
+    return "\n".join(line_makers[seed // 4 % 5]() for _ in range(draw.randrange(12, 40)))
+
+
 def test_the_filter_reads_counts_closely_and_rarely_invents_one():
     draw = np.random.default_rng(0)
     stored, absent = draw.integers(0, 2**64, (2, 50_000), np.uint64)
@@ -71,6 +86,17 @@ def test_the_baseline_is_exact_and_the_model_is_near_one_with_exact_counts(spark
         assert (perplexity, clutter) == (pytest.approx(10 ** (-score / len(tokens_of(text)))), "clutter")
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores_and_moves_no_text(spark, set_limits):
+    docs = documents(spark, TRAINING)
+    model = train_ngram_model(docs, shard_text_bytes=50_000)
+    expected = rows_of(score_documents(docs, model))
+    set_limits({MODEL_BYTES: 0})
+    scored = score_documents(docs, model)
+    # The texts lie in Parquet files. All that moves is the model, and the hashes and answers that tasks compute.
+    assert set().union(*shuffled_sources(scored)) == {"Scan ExistingRDD", "MapInArrow"}
+    assert_same_rows(scored, expected)
+
+
 def test_each_order_sees_one_word_more_of_context(spark):
     training = documents(spark, [(1, "red mid one"), (2, "blue mid two")] * 50)
     probes = documents(spark, [(1, "red mid one"), (2, "red mid two"), (3, "one mid red")])
@@ -180,6 +206,19 @@ def test_the_classifier_keeps_unseen_prose_and_drops_unseen_junk(spark):
     assert len(found) == len(unseen) and all(truth == keep and 0 <= score <= 1 for truth, keep, score in found)
 
 
+def test_the_classifier_drops_kinds_of_junk_that_no_labeller_was_written_for(spark):
+    texts = [machine_output(seed) if seed % 4 == 0 else prose("north", 40 + seed, seed) for seed in range(300)]
+    model = train_quality_model(documents(spark, enumerate(texts[:200])))
+    found = rows_of(score_quality(documents(spark, enumerate(texts[200:])), model), "doc_id", "keep", "quality_score")
+    assert all(keep == (doc_id % 4 > 0) for doc_id, keep, _ in found)
+
+    for doc_id, _, score in found:
+        log_odds = model.bias
+        for _, columns, values in Prose(pa.array([texts[200 + doc_id]])).features(bits=16):
+            log_odds += sum(model.weights[column] * value for column, value in zip(columns, values, strict=True))
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_a_corpus_without_junk_is_kept_whole(spark):
     docs = documents(spark, [(seed, prose("north", 20 + 5 * seed, seed)) for seed in range(60)])
     assert score_quality(docs, train_quality_model(docs, sample_rows=30)).where("NOT keep").isEmpty()

@@ -1,7 +1,8 @@
 """Tables of compact arrays, sharded by key hash, that documents probe in place of a join.
 
-A table that is measured to be small is broadcast, and the documents are not shuffled. Otherwise each slice of documents
-sends its distinct keys to their shards and gets the answers back. Either way a frequent key costs one probe per slice.
+A table that is measured to be small is broadcast. Otherwise each slice of documents is put down where it lies, sends
+its distinct keys to their shards, and has the answers delivered. Either way no text is shuffled, and a frequent key
+costs one probe per slice.
 """
 
 import io
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tieflow.llm.arrays import runs, scale_down
 from tieflow.llm.frames import Batches, Extension, map_slices, with_fields
 from tieflow.llm.limits import MODEL_BYTES
-from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
+from tieflow.plans.checkpoints import Checkpoint, new_folder, shuffle_partitions
+from tieflow.sources.bucketed import allowed_buckets, read_bucketed, write_bucketed
 from tieflow.tasks.arrays import run_starts
 
 Shard = Mapping[str, np.ndarray]
@@ -28,6 +30,9 @@ Probe = Callable[[Shard, np.ndarray], np.ndarray]
 
 _MESSAGES = "slice_no BIGINT, shard BIGINT, payload BINARY"
 
+# Sixteen slices in a row share a page, and so a file. Answers are addressed to pages.
+_PAGE = "slice_no DIV 16"
+
 
 class Reading(Protocol):
     """What an operator makes of one slice of documents."""
@@ -78,7 +83,7 @@ class ShardedTable:
         return with_fields(docs, fields, compute)
 
     def _extend_by_messages(self, docs: DataFrame, fields: str, read: Callable[[pa.RecordBatch], Reading]) -> DataFrame:
-        count, key_width, answer_width, answer = self.count, self.key_width, self.answer_width, self._answering()
+        count, key_width, answer = self.count, self.key_width, self._answering()
         extension = Extension(docs, fields)
 
         def ask(batches: Batches) -> Batches:
@@ -96,33 +101,35 @@ class ShardedTable:
                         held = {shard: _unpack_arrays(payload)}
                     else:
                         keys = np.frombuffer(payload, np.uint64).reshape(-1, key_width)
-                        replies.append((slice_no, shard, answer(held.get(shard), keys).tobytes()))
+                        replies.append((slice_no, shard, _pack_answers(answer(held.get(shard), keys))))
                 yield _message_batch(replies)
 
         def finish(messages: pa.Table) -> pa.Table:
             *replies, packed = messages.sort_by("shard")["payload"].to_pylist()
             batch = _unpack_batch(packed)
             reading = read(batch)
-            answers = np.frombuffer(b"".join(replies), np.int64).reshape(-1, answer_width)
+            answers = np.concatenate([answer(None, []), *(np.load(io.BytesIO(reply)) for reply in replies)])
             return pa.table(extension.apply(batch, reading.finish(answers[_distinct(reading.keys)[1]])))
 
-        packed = map_slices(docs, _pack_slices, "payload BINARY")
-        slices = checkpoint(packed.selectExpr("monotonically_increasing_id() AS slice_no", "payload")).df
-        slices = slices.selectExpr("slice_no", "CAST(NULL AS BIGINT) AS shard", "payload")
+        reducers = allowed_buckets(docs.sparkSession, shuffle_partitions(docs.sparkSession))
+        slices = _put_down(docs, reducers).selectExpr("slice_no", "bigint(NULL) AS shard", "payload", "page AS address")
 
         # With few shards, each is copied to several lanes so that all reducers have work.
-        lanes = math.ceil(shuffle_partitions(docs.sparkSession) / count)
+        lanes = math.ceil(reducers / count)
         requests = slices.mapInArrow(ask, _MESSAGES).withColumn("lane", F.expr(f"pmod(xxhash64(slice_no), {lanes})"))
         copies = self.shards.df.selectExpr(
-            "CAST(NULL AS BIGINT) AS slice_no", "shard", "payload", f"explode(sequence(0L, {lanes - 1})) AS lane"
+            "bigint(NULL) AS slice_no", "shard", "payload", f"explode(sequence(0L, {lanes - 1})) AS lane"
         )
         replies = (
             copies.unionByName(requests)
             .repartition("shard", "lane")
             .sortWithinPartitions("shard", F.asc_nulls_first("slice_no"))
             .mapInArrow(reply, _MESSAGES)
+            .withColumn("address", F.expr(_PAGE))
+            .repartition(reducers, "address")
         )
-        return slices.unionByName(replies).groupBy("slice_no").applyInArrow(finish, extension.schema)
+        # Both sides are partitioned alike, so their union is too, and the slices stay in their buckets.
+        return slices.unionByName(replies).groupBy("address", "slice_no").applyInArrow(finish, extension.schema)
 
     def _answering(self) -> Callable[[Shard | None, np.ndarray], np.ndarray]:
         probe, width = self.probe, self.answer_width
@@ -155,6 +162,22 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered.compress(is_new, axis=0), places
 
 
+def _put_down(docs: DataFrame, buckets: int) -> DataFrame:
+    """Store compressed slices as ``(slice_no, payload, address)``, in a table that is bucketed without a shuffle."""
+    spark, path = docs.sparkSession, new_folder(docs.sparkSession, "slices")
+    packed = map_slices(docs, _pack_slices, "payload BINARY")
+    numbered = packed.selectExpr("monotonically_increasing_id() AS slice_no", "payload")
+    write_bucketed(numbered.withColumn("page", F.expr(_PAGE)), path, ["page"], buckets, order=["slice_no"])
+    return read_bucketed(spark, path, "slice_no BIGINT, payload BINARY, page BIGINT", ["page"], buckets)
+
+
+def _pack_answers(answers: np.ndarray) -> bytes:
+    """Write column after column, in 32 bits if that is enough, so that the shuffle can compress them well."""
+    narrow = answers.astype(np.int32)
+    np.save(sink := io.BytesIO(), np.asfortranarray(narrow if np.array_equal(narrow, answers) else answers))
+    return sink.getvalue()
+
+
 def _pack_slices(slices: Batches) -> Batches:
     for batch in slices:
         sink = io.BytesIO()
