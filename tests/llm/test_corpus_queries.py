@@ -71,6 +71,7 @@ def test_source_mix(spark, larger_data_dir, docs):
     for source in {doc.source for doc in docs.values()}:
         own = [row for row in ledger if docs[row.doc_id].source == source]
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.01)
         assert all(row.taken <= 3 * row.size for row in own)
 
 

@@ -54,6 +54,25 @@ def test_thresholds_select_what_a_sort_would_and_are_nested(spark):
         assert sum(targets.values()) == pytest.approx(budget * sum(running.values()))
 
 
+@pytest.mark.usefixtures("any_corpus_size")
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    sized = [(f"source {source}", words) for source in range(8) for words in [900] * 3 + [9] * 120]
+    rows = [(number, "w " * words, source) for number, (source, words) in enumerate(sized)]
+    docs = with_clutter(corpus(spark, rows + rows[::10]), "extra", "copies", "gap")
+    plain, tight = (plan_mix(docs, cycling_weights(1, 2, 3), tolerance=tolerance) for tolerance in (None, 0.01))
+    before, after = ([taken / target for *_, target, taken in rows_of(totals(mix.ledger()))] for mix in (plain, tight))
+    assert min(before) < 0.95 and max(before) > 1.05 and after == pytest.approx([1] * 8, abs=0.01)
+
+    copies = rows_of(tight.ledger(), "doc_id", "copies")
+    assert all(0 <= times <= 3 for _, times in copies) and len(set(copies)) == len(rows)
+    assert_same_rows(tight.apply(docs).select("doc_id"), [(doc_id,) for doc_id, times in copies for _ in range(times)])
+
+
+def test_a_gap_that_no_document_fits_stays(spark):
+    mix = plan_mix(of_sizes(spark, {"a": 30, "b": 10}), cycling_weights(1, 2), tolerance=0)
+    assert_same_rows(totals(mix.ledger()), [("a", 30, 40 / 3, 10), ("b", 10, 80 / 3, 30)])
+
+
 def test_odd_rows_are_sized_and_repeated_as_the_ledger_says(spark):
     rows = [(doc_id, text, [None, ""][len(text) % 2] if words_of(text) else "wordless") for doc_id, text in ODD_DOCS]
     docs = with_clutter(corpus(spark, rows), "size", "draw", "source_key", "epochs", "Source")

@@ -4,6 +4,9 @@ Every document draws a fixed hash. A source is repeated as many whole times as i
 drew less than a threshold are taken once more. The threshold is read from a histogram of words by hash bucket, of which
 only the boundary bucket is refined, so documents are never sorted and their texts never shuffled. Since the draws are
 fixed, the thresholds are nested: the mix for a larger budget contains the mix for any smaller one.
+
+A long document at the threshold can leave a small source far from its target. On request, that gap is closed with the
+nearest draws that fit into it, which the same histograms find.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +27,10 @@ _DRAW_BITS, _BUCKET_BITS = 60, 10
 _SOURCE_KEY = "coalesce(concat('0', source), '1')"
 _COPIES = "epochs + IF(draw < threshold, 1, 0)"
 
+# What tells one search for a threshold from another.
+_SEARCH = ["source_key", "budget_no"]
+_TRIAL = [*_SEARCH, "start"]
+
 
 def cycling_weights(*weights: float) -> Column:
     """Weigh the sources in turn, in the order of their names, starting over when the weights run out."""
@@ -42,30 +49,39 @@ class Mix:
 
     sizes: Checkpoint
     cuts: Checkpoint
+    corrections: Checkpoint | None
     budgets: tuple[float, ...]
     seed: int
 
     def ledger(self, budget: float = 1.0) -> DataFrame:
         """Account for every row, as ``(doc_id, source, size, source_size, target, copies, taken)``."""
-        decided = attach(self.sizes.df, self._cuts_at(budget), ["source_key"]).withColumn("copies", F.expr(_COPIES))
-        taken = F.expr("copies * size AS taken")
+        decided, taken = self._with_copies(self.sizes.df, budget), F.expr("copies * size AS taken")
         return decided.select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
     def apply(self, docs: DataFrame, budget: float = 1.0) -> DataFrame:
         """Return each of the planned documents, unchanged, as many times as the mix takes it."""
         rows, restore = set_aside(docs, "doc_id", "source", "text")
-        cuts = self._cuts_at(budget).select("source_key", "epochs", "threshold")
-        decided = attach(_with_draws(rows, self.seed), cuts, ["source_key"])
-        return restore(decided.withColumn("copy", F.expr(f"explode(array_repeat(0, CAST({_COPIES} AS INT)))")))
+        decided = self._with_copies(_with_draws(rows, self.seed), budget)
+        return restore(decided.withColumn("copy", F.expr("explode(array_repeat(0, int(copies)))")))
 
-    def _cuts_at(self, budget: float) -> Checkpoint:
+    def _with_copies(self, drawn: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:
             raise ValueError(f"the mix was planned for the budgets {self.budgets}, not for {budget}")
-        return self.cuts.where(f"budget_no = {self.budgets.index(budget)}")
+        at_budget = f"budget_no = {self.budgets.index(budget)}"
+        cut = attach(drawn, self.cuts.where(at_budget), ["source_key"])
+        if self.corrections is None:
+            return cut.withColumn("copies", F.expr(_COPIES))
+        corrected = attach(cut, self.corrections.where(at_budget), [*_SEARCH, "draw"], "left")
+        return corrected.withColumn("copies", F.expr(f"{_COPIES} + coalesce(extra, 0)"))
 
 
 def plan_mix(
-    docs: DataFrame, weight: Column, budgets: Sequence[float] = (1.0,), max_epochs: int = 3, seed: int = 0
+    docs: DataFrame,
+    weight: Column,
+    budgets: Sequence[float] = (1.0,),
+    max_epochs: int = 3,
+    tolerance: float | None = None,
+    seed: int = 0,
 ) -> Mix:
     """Plan mixes whose numbers of words are the ``budgets`` times that of the corpus.
 
@@ -73,12 +89,15 @@ def plan_mix(
     order. A source's target is its weight's share of the budget, but at most ``max_epochs`` times its size; the excess
     is shared by the others. Documents are taken whole, so a source misses its target by half a document at most.
 
+    If it misses by more than the share ``tolerance``, shorter documents are taken once more or once less, within
+    ``max_epochs``, until it no longer does or none fits the gap. These few documents need not be nested across budgets.
+
     A null source is a source of its own, after all others, and a null or negative weight is 0. A null or empty text has
     size 0. Rows with the same ``doc_id`` and text, null or not, draw the same hash and are taken or left together. The
     result does not depend on partitioning. Other columns are ignored, and no documents give an empty mix.
     """
-    if not budgets or min(budgets) < 0 or max_epochs < 1:
-        raise ValueError("a mix needs budgets of 0 or more and at least one epoch")
+    if not budgets or min(*budgets, tolerance or 0) < 0 or max_epochs < 1:
+        raise ValueError("a mix needs budgets and a tolerance of 0 or more, and at least one epoch")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
     drawn = _with_draws(only(docs, "doc_id", "source", "text"), seed)
     sizes = checkpoint(drawn.select("doc_id", "source", "source_key", "draw", size))
@@ -87,8 +106,13 @@ def plan_mix(
         .withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
         .withColumn("wanted", F.expr("target - epochs * source_size"))
     )
-    cuts = targets.df.join(_thresholds(sizes, targets), ["source_key", "budget_no"], "left").fillna({"threshold": 0})
-    return Mix(sizes, checkpoint(cuts), tuple(budgets), seed)
+    is_loose = "false" if tolerance is None else f"abs(gap) > {float(tolerance)}D * target"
+    cuts = checkpoint(
+        targets.df.join(_thresholds(sizes, targets, _SEARCH), _SEARCH, "left").fillna(0, ["threshold", "gap"]),
+        loose=f"count_if({is_loose})",
+    )
+    corrections = _corrections(sizes, cuts, is_loose, max_epochs) if cuts.totals["loose"] else None
+    return Mix(sizes, cuts, corrections, tuple(budgets), seed)
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
@@ -117,15 +141,18 @@ def _targets(sizes: Checkpoint, weight: Column, budgets: Sequence[float], max_ep
     return sources.df.select("source_key", "source_size", F.posexplode(F.array(*targets)).alias("budget_no", "target"))
 
 
-def _thresholds(sizes: Checkpoint, targets: Checkpoint) -> DataFrame:
-    """Find the draw below which each source has the ``wanted`` words, as ``(source_key, budget_no, threshold)``."""
-    search = ["source_key", "budget_no"]
+def _thresholds(sizes: Checkpoint, targets: Checkpoint, search: Sequence[str]) -> DataFrame:
+    """Find the ``threshold`` below which a search comes nearest to the ``wanted`` words, and the ``gap`` that stays.
+
+    ``sizes`` has the first of the ``search`` columns, or more. A search has no row if it wants no words, or all.
+    """
+    on = [*(name for name in search if name in sizes.df.columns), "bucket"]
     earlier = Window.partitionBy(*search).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     unsettled, boundaries = targets.where("wanted > 0").select(*search, "0L AS bucket", "wanted"), []
     for shift in range(_DRAW_BITS, 0, -_BUCKET_BITS):
         bucketed = sizes.df.where("size > 0").withColumn("bucket", F.shiftright("draw", shift))
         boundary = checkpoint(
-            attach(bucketed, unsettled, ["source_key", "bucket"])
+            attach(bucketed, unsettled, on)
             .groupBy(*search, "wanted", F.shiftright("draw", shift - _BUCKET_BITS).alias("bucket"))
             .agg(F.expr("sum(size) AS words"), F.expr("min(draw) AS low"), F.expr("max(draw) AS high"))
             .withColumn("wanted", F.col("wanted") - F.coalesce(F.sum("words").over(earlier), F.lit(0)))
@@ -136,4 +163,48 @@ def _thresholds(sizes: Checkpoint, targets: Checkpoint) -> DataFrame:
         if not boundary.totals["unsettled"]:
             break
         unsettled = boundary.where("low < high", boundary.totals["unsettled"]).select(*search, "bucket", "wanted")
-    return union_all(boundaries).selectExpr(*search, "low + IF(2 * wanted >= words, 1, 0) AS threshold")
+    taken = "IF(2 * wanted >= words, 1, 0)"
+    return union_all(boundaries).selectExpr(*search, f"low + {taken} AS threshold", f"wanted - words * {taken} AS gap")
+
+
+def _corrections(sizes: Checkpoint, cuts: Checkpoint, is_loose: str, max_epochs: int) -> Checkpoint:
+    """Find the draws that close the gaps of loose sources, with their ``extra`` copies, which may be negative.
+
+    Two trials ``start`` on either side of the document at the threshold, and the one that ends nearer the target wins.
+    """
+    draws = (
+        attach(sizes.df.where("size > 0"), cuts.where(is_loose, cuts.totals["loose"]), ["source_key"])
+        .groupBy(*_SEARCH, "target", "epochs", "threshold", "gap", "draw")
+        .agg(F.expr("sum(size) AS size"), F.expr("true AS has_moved"))
+        .withColumn("start", F.expr("explode(array(threshold, threshold + bigint(signum(gap))))"))
+        .withColumns({"planned": F.expr(_COPIES), "copies": F.expr("epochs + IF(draw < start, 1, 0)")})
+        .drop("epochs", "threshold", "gap")
+    )
+    outcome = (F.expr("target - sum(copies * size) AS gap"), F.expr("any(has_moved) AS goes_on"))
+    is_open = f"goes_on AND {is_loose}"
+    while True:
+        gaps = checkpoint(draws.groupBy(*_TRIAL, "target").agg(*outcome), open=f"count_if({is_open})")
+        if not gaps.totals["open"]:
+            break
+        draws = _narrowed(draws, gaps.where(is_open, gaps.totals["open"]).select(*_TRIAL, "gap"), max_epochs)
+    winners = checkpoint(gaps.df.groupBy(*_SEARCH).agg(F.expr("min(struct(abs(gap), start)).start AS start")))
+    changed = attach(draws.where("copies <> planned"), winners, _TRIAL)
+    return checkpoint(changed.selectExpr(*_SEARCH, "draw", "copies - planned AS extra"))
+
+
+def _narrowed(draws: DataFrame, gaps: Checkpoint, max_epochs: int) -> DataFrame:
+    """Move draws by one copy each, until every gap is at least halved or all that fit it have moved.
+
+    They take turns from the ``start`` on: upwards to fill, downwards to trim, and round into the next epoch.
+    """
+    fits, turns = f"size <= abs(gap) AND copies + signum(gap) BETWEEN 0 AND {max_epochs}", f"{2**_DRAW_BITS}L"
+    turn = F.expr(f"IF({fits}, pmod(IF(gap > 0, draw - start, start - 1 - draw), {turns}), {turns})")
+    queued = checkpoint(attach(draws, gaps, _TRIAL, "left").withColumn("turn", turn))
+    queues = queued.where(f"turn < {turns}").select(*_TRIAL, "turn AS draw", "size")
+    stops = checkpoint(_thresholds(queues, gaps.select(*_TRIAL, "abs(gap) AS wanted"), _TRIAL).drop("gap"))
+    return (
+        attach(queued.df, stops, _TRIAL, "left")
+        .withColumn("has_moved", F.expr(f"turn < coalesce(threshold, {turns})"))
+        .withColumn("copies", F.expr("copies + IF(has_moved, int(signum(gap)), 0)"))
+        .select(*draws.columns)
+    )

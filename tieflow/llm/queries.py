@@ -65,7 +65,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share the corpus's words among its sources by the weights 1, 2, 3, 1 and so on, in at most three epochs."""
-    ledger = plan_mix(_documents(spark, data_dir), cycling_weights(1, 2, 3), max_epochs=3).ledger()
+    ledger = plan_mix(_documents(spark, data_dir), cycling_weights(1, 2, 3), max_epochs=3, tolerance=0.01).ledger()
     return ledger.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
