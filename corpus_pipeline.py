@@ -43,7 +43,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole rows, up to three times, until the sources weigh 1, 2, 3, 1 and so on. Null comes last."""
-    return plan_mix(docs, cycling_weights(1, 2, 3), max_epochs=3).apply(docs)
+    return plan_mix(docs, cycling_weights(1, 2, 3), max_epochs=3, tolerance=0.01).apply(docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
