@@ -1,9 +1,10 @@
 """Who can reach whom in a directed network.
 
-A weakly connected piece of checked size is traversed inside a task. A larger one is cut down by joins: every vertex
-learns the lowest label that reaches it and the lowest that it reaches. Where the two are equal, they
-name its strongly connected component, and an edge whose ends differ in either lies in none and can go. The first cut
-spreads only the label of each piece's best-connected vertex, which finds a giant component by two frontiers.
+A weakly connected piece of checked size is traversed inside a task. A larger one is cut down by joins. Its sources and
+sinks are trimmed, and every other vertex learns the lowest label that reaches it and the lowest that it reaches. Where
+the two are equal, they name its strongly connected component, and an edge whose ends differ in either lies in none and
+can go. The first cut spreads only the label of each piece's best-connected vertex, which finds a giant component by two
+frontiers.
 """
 
 import math
@@ -37,7 +38,7 @@ def strong_components(network: Network) -> Checkpoint:
         groups.append(map_whole_groups(small, ["component"], tasks, traversals.strong_components, _MEMBERS))
         if not pieces.totals["too_large"]:
             break
-        large = checkpoint(sized.where(f"count > {limit}").select("src", "dst")).df
+        large = _trimmed(sized.where(f"count > {limit}").select("src", "dst"))
         labels = _lowest_labels(left, large, seed=len(groups), pivots_only=left is network)
         groups.append(labels.df.where("upstream = downstream").select("id", "member"))
         labelled = attach_ends(large, labels.select("id", "upstream", "downstream"), "left")
@@ -84,6 +85,12 @@ def reachable(network: Network, roots: DataFrame) -> DataFrame:
     return search_per_component(network, starts, "id BIGINT", traversals.reachable, by_joins).distinct()
 
 
+def _trimmed(links: DataFrame) -> DataFrame:
+    """Drop the links of vertices that nothing enters or nothing leaves, since no cycle holds them."""
+    passable = checkpoint(derive_vertices(links).where("in_edges > 0 AND out_edges > 0").select("id"))
+    return checkpoint(attach_ends(links, passable).select("src", "dst")).df
+
+
 def _lowest_labels(network: Network, links: DataFrame, seed: int, pivots_only: bool) -> Checkpoint:
     """Find the lowest label ``upstream`` and ``downstream`` of each end, and the ``member`` that owns the former.
 
