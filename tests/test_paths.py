@@ -11,9 +11,11 @@ from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, SEVEN, diamond_chain, edge_table, simple_network, table
 from tieflow.operators import landmarks, paths, routes
-from tieflow.operators.level_search import Detail, LevelSearch, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.roots import select_roots
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import seed_waves
 from tieflow.plans import limits
 
 ROOTS = [5, 5, LOWEST, -1, 30, 40, None]

@@ -1,20 +1,20 @@
-"""What a search by joins does about wide levels, deep networks and huge numbers of paths."""
+"""What a search by joins does about wide levels and huge numbers of paths."""
 
 from fractions import Fraction
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import ODD_ROWS, chain, diamond_chain, edge_table, many_random_graphs, random_graph, simple_network
+from tests.graphs import chain, diamond_chain, edge_table, random_graph, simple_network
 from tieflow.operators import paths
 from tieflow.operators.betweenness import edge_betweenness
-from tieflow.operators.chains import Chains
-from tieflow.operators.level_search import Detail, LevelSearch, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
-from tieflow.plans import checkpoints, limits
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import seed_waves
+from tieflow.plans import limits
 from tieflow.tasks import searches
 
 DENSE = [*random_graph(0, vertices=70, edges=420), *chain(5, 100, 101), (200, 201), (300, 300)]
@@ -43,33 +43,6 @@ def test_pulling_counts_the_same_paths_and_credits(spark, set_limits, any_scale)
     assert search.steps().where("pulled_arcs > 0 AND pushed_arcs > 0").count()
 
 
-def test_chains_are_listed_with_loops_but_without_rings(spark, any_scale):
-    rows = [*chain(1, 10, 11, 12, 2), *chain(1, 13, 2), (1, 2), *chain(2, 21, 20, 2), *chain(30, 31, 32, 30), (1, 40)]
-    assert_same_rows(Chains.of(simple_network(spark, rows)).listed(), [(10, 1, 2, 4), (13, 1, 2, 2), (20, 2, 2, 3)])
-
-
-def test_a_contracted_search_counts_every_path(spark, any_scale):
-    # From 50, a chain to 54 ties with a way over junctions, and a chain to 59 is longer than such a way.
-    rows = [*chain(50, 51, 52, 53, 54), *chain(50, 55, 56, 57, 54), (55, 58), (56, 59), (57, 60), (52, 53), (59, 61)]
-    rows += [*chain(50, *range(62, 70), 59), *chain(*range(70, 78), 70), *ODD_ROWS, *many_random_graphs(4, 14, 14)]
-    roots = [50, 52, 70, 1, 30, 101, 202, 303, 404, None]
-    found = paths.contracted_path_counts(Network.multigraph(edge_table(spark, rows)), roots)
-    assert_same_rows(found, Graph(rows, parallel=True).reach(roots))
-
-
-def test_a_chain_of_ten_thousand_edges_takes_a_few_dozen_steps(spark, monkeypatch):
-    monkeypatch.setattr(checkpoints, "Observation", steps := Mock(wraps=checkpoints.Observation))
-    found = paths.shortest_path_counts(simple_network(spark, chain(*range(10_001))), [7])
-    assert_same_rows(found, [(7, vertex, abs(vertex - 7), 1) for vertex in range(10_001)])
-    assert steps.call_count < 50
-
-
-def test_a_deep_search_without_chains_goes_on_level_by_level(spark, set_limits):
-    set_limits({limits.DEEP_LEVELS: 2})
-    rows = diamond_chain(2)
-    assert_same_rows(paths.shortest_path_counts(simple_network(spark, rows), [0]), Graph(rows).reach([0]))
-
-
 def test_a_task_finds_the_credits_in_a_chain_of_1100_diamonds():
     src, dst = np.array([*diamond_chain(1_100), (0, 0)]).T
     rows = {"group": 0 * src, "src": src, "dst": dst, "copies": 0 * src + 1, "is_edge": src != dst}

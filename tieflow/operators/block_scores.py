@@ -10,19 +10,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.blocks import BLOCK, Blocks
+from tieflow.operators.blocks import BLOCK, Blocks, SeparateBlocks
 from tieflow.operators.flows import flows_by_joins, sum_flows
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import InTask, map_whole_groups, work_per_task
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import Seeds, Weights
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
-from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.joins import attach
 from tieflow.plans.limits import COMPONENT_EDGES
 from tieflow.tasks import blocks as in_task
+from tieflow.tasks.division import MOST_WEAR
 
 # Slices are hashed to tasks, which evens out only if a task takes several.
 _SLICES_PER_TASK = 4
 
+_IS_WORN = f"wear > {MOST_WEAR} * score"
+
 
 def score_blocks(blocks: Blocks) -> Checkpoint:
     """Score the links of whole blocks as the network that they came from would: ``(src, dst, betweenness)``."""
@@ -32,7 +37,7 @@ def score_blocks(blocks: Blocks) -> Checkpoint:
     if plan.work:
         flows.append(plan.in_tasks(in_task.loads))
     if large := plan.large_blocks():
-        flows.append(large.named(flows_by_joins(large.network(), None, weights=large.weights)))
+        flows.append(large.named(flows_by_joins(large.network(), None, weights=Weights(large.weights, large.weights))))
     return checkpoint(sum_flows(union_all(flows))).select("src", "dst", "flow / 2 AS betweenness")
 
 
@@ -46,65 +51,78 @@ def score_changes(blocks: Blocks) -> DataFrame:
     changes = [plan.in_tasks(in_task.load_changes)]
     if large := plan.large_blocks():
         before, after = large.network(), large.network("NOT is_gone")
-        roots = large.smaller_sides(before)
-        lost = flows_by_joins(before, roots, weights=large.weights).select("src", "dst", "-flow AS flow")
-        changes += [large.named(lost), large.named(flows_by_joins(after, roots, weights=large.weights))]
+        roots, weights = _smaller_sides(large, before), Weights(large.weights, large.weights)
+        lost = flows_by_joins(before, roots, weights=weights).select("src", "dst", "-flow AS flow")
+        changes += [large.named(lost), large.named(flows_by_joins(after, roots, weights=weights))]
     return sum_flows(union_all(changes)).withColumnRenamed("flow", "change")
 
 
+def score_gains(blocks: Blocks) -> DataFrame:
+    """Find the ``change`` in each link's score since its block's weights were lower by ``src_gain`` and ``dst_gain``.
+
+    A score is quadratic in the weights, so the change is the traffic from the gains to the sums of old and new weights.
+    That takes a search only from each vertex that has gained; ``searches`` says how many of these a block has.
+    """
+    sums = {f"{end}_weight": F.expr(f"2 * {end}_weight - {end}_gain") for end in ("src", "dst")}
+    plan = _Plan(Blocks(blocks.links.withColumns(sums)), searches="searches")
+    flows = [plan.in_tasks(in_task.gain_loads)]
+    if large := plan.large_blocks():
+        ends = large.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
+        gains = checkpoint(ends.where("weight > 0").distinct())
+        roots = gains.df.selectExpr("id AS root")
+        flows.append(large.named(flows_by_joins(large.network(), roots, weights=Weights(large.weights, gains))))
+    return sum_flows(union_all(flows)).selectExpr("src", "dst", "flow / 2 AS change")
+
+
+def with_sound_scores(links: DataFrame) -> Checkpoint:
+    """Score those blocks afresh in which many changes may have piled up rounding errors.
+
+    The links have a ``score``, and as ``wear`` the sum of the terms that were added up to it. A score of 0 with any
+    wear marks a block that has no scores yet.
+    """
+    blocks = checkpoint(links, worn=f"count_if({_IS_WORN})")
+    if not blocks.totals["worn"]:
+        return blocks
+    worn = checkpoint(blocks.df.where(_IS_WORN).select(*BLOCK).distinct())
+    fresh = score_blocks(Blocks(attach(blocks.df, worn, BLOCK, "left_semi")))
+    renewed = {"score": F.coalesce("betweenness", "score"), "wear": F.expr("IF(betweenness IS NULL, wear, 0D)")}
+    return checkpoint(blocks.df.join(fresh.hinted(), ["src", "dst"], "left").withColumns(renewed).drop("betweenness"))
+
+
 class _Plan:
-    """Blocks, measured to tell those that fit a task from those that do not."""
+    """Blocks, measured to tell those that fit a task from those that do not. ``searches`` counts the roots of each."""
 
-    def __init__(self, blocks: Blocks):
-        self._limit = max(1, COMPONENT_EDGES.of(blocks.links.sparkSession))
+    def __init__(self, blocks: Blocks, searches: str = "block_vertices"):
+        self._limit, self._searches = max(1, COMPONENT_EDGES.of(blocks.links.sparkSession)), searches
         self._fits = f"block_edges > 1 AND block_edges <= {self._limit}"
-        work = f"sum(IF({self._fits}, double(block_vertices), 0))"
+        work = f"sum(IF({self._fits}, double({searches}), 0))"
         self.links = checkpoint(blocks.links, work=work, largest="max(block_edges)")
         self.work = self.links.totals["work"] or 0
 
     def in_tasks(self, search: InTask) -> DataFrame:
-        """Deal the vertices of every block that fits over ``slices``, and run ``search`` on each."""
+        """Deal the roots of every block that fits over ``slices``, and run ``search`` on each."""
         task_work = work_per_task(self.links.spark, self.work)
-        wanted = f"ceil({_SLICES_PER_TASK}D * block_edges * block_vertices / {task_work})"
+        wanted = f"ceil({_SLICES_PER_TASK}D * block_edges * {self._searches} / {task_work})"
         sliced = (
             self.links.df.where(self._fits)
-            .withColumn("slices", F.expr(f"least(block_vertices, {wanted})"))
+            .withColumn("slices", F.expr(f"least({self._searches}, {wanted})"))
             .withColumn("slice", F.expr("explode(sequence(0L, slices - 1))"))
             .drop("block_edges", "block_vertices")
         )
         tasks = math.ceil(self.work / task_work)
         return map_whole_groups(sliced, [*BLOCK, "slice"], tasks, search, "src BIGINT, dst BIGINT, flow DOUBLE")
 
-    def large_blocks(self) -> "_Apart | None":
+    def large_blocks(self) -> SeparateBlocks | None:
         """Set the blocks apart that fit no task, if there are any."""
         is_needed = (self.links.totals["largest"] or 0) > self._limit
-        return _Apart(Blocks(self.links.df.where(f"block_edges > {self._limit}"))) if is_needed else None
-
-
-class _Apart:
-    """Blocks in which every vertex has a ``number`` of its own, so that a cut vertex no longer joins two."""
-
-    def __init__(self, blocks: Blocks):
-        self._vertices = checkpoint(blocks.vertices().withColumn("number", F.monotonically_increasing_id()))
-        self.weights = self._vertices.select("number AS id", "double(weight) AS weight")
-        ends = attach_ends(blocks.links, self._vertices.select(*BLOCK, "id", "number"), also_on=BLOCK)
-        pair = ("least(src_number, dst_number) AS src", "greatest(src_number, dst_number) AS dst")
-        others = [name for name in blocks.link_columns if name not in ("src", "dst")]
-        self._links = checkpoint(ends.selectExpr("src AS src_id", "dst AS dst_id", *pair, *others))
-
-    def network(self, condition: str = "true") -> Network:
-        """Make a network of the renumbered links that meet a condition."""
-        return Network(self._links.where(condition).select("* EXCEPT (src_id, dst_id)"))
-
-    def named(self, flows: Checkpoint) -> DataFrame:
-        """Give flows between numbers their links' own ids again."""
-        return self._links.df.join(flows.hinted(), ["src", "dst"]).selectExpr("src_id AS src", "dst_id AS dst", "flow")
-
-    def smaller_sides(self, network: Network) -> DataFrame:
-        """List, as ``root``, the vertices of each block that are nearer to one end of its lost link: the fewer ones."""
-        ends = self._links.df.where("is_gone").selectExpr("0L AS batch", "posexplode(array(src, dst)) AS (lane, root)")
-        reached = LevelSearch(network, Seeds(checkpoint(ends), width=2), Detail.DISTANCES).pairs()
-        sides = reached.groupBy(F.expr("id AS number")).agg(F.expr("sum(IF(lane = 0, dist, -dist)) AS side"))
-        placed = checkpoint(sides.join(self._vertices.hinted(), "number")).df
-        fewer = checkpoint(placed.groupBy(*BLOCK).agg(F.expr("IF(sum(side) > 0, -1L, 1L) AS side")))
-        return attach(placed, fewer, [*BLOCK, "side"], "left_semi").selectExpr("number AS root")
+        return SeparateBlocks(Blocks(self.links.df.where(f"block_edges > {self._limit}"))) if is_needed else None
+
+
+def _smaller_sides(blocks: SeparateBlocks, network: Network) -> DataFrame:
+    """List, as ``root``, the vertices of each block that are nearer to one end of its lost link: the fewer ones."""
+    ends = blocks.links.df.where("is_gone").selectExpr("0L AS batch", "posexplode(array(src, dst)) AS (lane, root)")
+    reached = LevelSearch(network, Seeds(checkpoint(ends), width=2), Detail.DISTANCES).pairs()
+    sides = reached.groupBy(F.expr("id AS number")).agg(F.expr("sum(IF(lane = 0, dist, -dist)) AS side"))
+    placed = checkpoint(sides.join(blocks.vertices.hinted(), "number")).df
+    fewer = checkpoint(placed.groupBy(*BLOCK).agg(F.expr("IF(sum(side) > 0, -1L, 1L) AS side")))
+    return attach(placed, fewer, [*BLOCK, "side"], "left_semi").selectExpr("number AS root")

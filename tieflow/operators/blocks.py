@@ -56,6 +56,30 @@ class Blocks:
         )
 
 
+class SeparateBlocks:
+    """Blocks in which every vertex has a ``number`` of its own, so that a cut vertex no longer joins two.
+
+    ``links`` run between numbers, and keep their own ends as ``src_id`` and ``dst_id``. ``weights`` go by number too.
+    """
+
+    def __init__(self, blocks: Blocks):
+        self.vertices = checkpoint(blocks.vertices().withColumn("number", F.monotonically_increasing_id()))
+        self.weights = self.vertices.select("number AS id", "double(weight) AS weight")
+        ends = attach_ends(blocks.links, self.vertices.select(*BLOCK, "id", "number"), also_on=BLOCK)
+        pair = ("least(src_number, dst_number) AS src", "greatest(src_number, dst_number) AS dst")
+        self._columns = blocks.link_columns
+        others = [name for name in (*self._columns, "src_number", "dst_number") if name not in ("src", "dst")]
+        self.links = checkpoint(ends.selectExpr("src AS src_id", "dst AS dst_id", *pair, *others))
+
+    def network(self, condition: str = "true") -> Network:
+        """Make a network of the renumbered links that meet a condition."""
+        return Network(self.links.where(condition).select(*self._columns))
+
+    def named(self, flows: Checkpoint) -> DataFrame:
+        """Give flows between numbers their links' own ids again."""
+        return self.links.df.join(flows.hinted(), ["src", "dst"]).selectExpr("src_id AS src", "dst_id AS dst", "flow")
+
+
 def split_into_blocks(network: Network) -> Blocks:
     """Find the blocks from one spanning tree per component, without a search per vertex or link."""
     if network.is_directed:

@@ -2,28 +2,27 @@
 
 A *relay* is a vertex with exactly two neighbours, and any other a *junction*. Every relay learns where its chain ends
 on either side by pointer doubling, in as many steps as the logarithm of the longest chain. A search then crosses a
-whole chain in one step, and each relay takes its result from the nearer of its two ends.
+whole chain in one step, and each relay takes its result from the nearer of its two ends. Credit flows back over whole
+chains too, and a relay's is what enters its chain less what the relays before it have taken.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds
 from tieflow.operators.network import Network
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import Seeds
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.layers import LayeredTable
-from tieflow.plans.limits import DEEP_LEVELS
 from tieflow.plans.steps import planned_once
 
-_SEARCH_KEYS = ("batch", "lane", "id")
-
-# A contracted search has a row per root, where a plain one has a row per batch. Shorter chains do not pay for that.
-_LEAST_WORTHWHILE_HOPS = 4
+_SEARCH_KEYS = ["batch", "lane", "id"]
 
 
 @dataclass(frozen=True)
@@ -63,61 +62,83 @@ class Chains:
         chains = relays.groupBy("tip", "src", "dst", "hops").agg(F.expr("min(id) AS chain"))
         return chains.select("chain", "src", "dst", "hops")
 
-    def junction_arcs(self) -> DataFrame:
-        """List the ways from junction to junction, over a link or a chain, as ``(id, nbr, hops, ways)``."""
+    def junction_walks(self) -> DataFrame:
+        """List the walks from junction to junction, over a link or a chain, as ``(id, last, end, hops, ways)``."""
         leaving = attach(self.network.arcs, self.relays, ["id"], "left_anti")
-        onward = self.walks.select("id AS nbr", "nbr AS next", "end", "hops", "ways")
-        joined = attach(leaving, onward, ["nbr"], "left", keys=self.network.arcs.select("nbr"))
-        arcs = joined.where("NOT next <=> id").selectExpr(
-            "id", "coalesce(end, nbr) AS nbr", "1 + coalesce(hops, 0) AS hops", "copies * coalesce(ways, 1D) AS ways"
-        )
-        return arcs.where("id <> nbr")
-
-    def reach(self, seeds: Seeds) -> DataFrame:
-        """List what roots that are junctions reach, as ``(batch, lane, id, dist, paths)``."""
-        junctions = checkpoint(self._search_junctions(seeds))
-        from_ends = attach(self.walks.df, junctions.select("batch", "lane", "id AS end", "dist", "paths"), ["end"])
-        relays = _shortest(from_ends.selectExpr(*_SEARCH_KEYS, "dist + hops AS dist", "paths * ways AS paths"))
-        return junctions.df.unionByName(relays)
-
-    def _search_junctions(self, seeds: Seeds) -> DataFrame:
-        """Step n counts the paths over n arcs. A junction passes on just these, and only if none is shorter."""
-        senders = seeds.table.select("batch", "lane", "root AS id", "0 AS dist", "1D AS paths", "1D AS new_paths")
-        best = LayeredTable(senders, _SEARCH_KEYS)
-        arcs = checkpoint(self.junction_arcs()).df
-        with planned_once(self.network.spark), RepeatedJoin(arcs, ["id"]) as adjacency:
-            while senders.rows:
-                sent = adjacency.join(senders).selectExpr(
-                    "batch", "lane", "nbr AS id", "dist + hops AS dist", "new_paths * ways AS paths"
-                )
-                offers = best.beside(_shortest(sent)).where("held_dist IS NULL OR dist <= held_dist")
-                total = "paths + IF(dist = held_dist, held_paths, 0D) AS paths"
-                senders = best.write(offers.selectExpr(*_SEARCH_KEYS, "dist", total, "paths AS new_paths"))
-        return best.current().df.drop("new_paths")
-
-
-def reach(network: Network, seeds: Seeds, detail: Detail) -> DataFrame:
-    """Search as ``LevelSearch.pairs`` does, for distances or paths, and contract the chains if the search runs deep."""
-    shallow = DEEP_LEVELS.of(network.spark)
-    search = LevelSearch(network, seeds, detail, max_hops=shallow)
-    if search.depth < shallow:
-        return search.pairs()
-    chains = Chains.of(network, kept=seeds.table.select("root AS id"))
-    if chains.walks.totals["longest"] < _LEAST_WORTHWHILE_HOPS:
-        return LevelSearch(network, seeds, detail).pairs()
-    return chains.reach(seeds).drop("paths") if detail == Detail.DISTANCES else _finite(chains.reach(seeds))
-
-
-def contracted_reach(network: Network, seeds: Seeds) -> DataFrame:
-    """Count paths as ``reach`` does, but contract the chains at once."""
-    return _finite(Chains.of(network, kept=seeds.table.select("root AS id")).reach(seeds))
-
-
-def _finite(pairs: DataFrame) -> DataFrame:
-    measured = checkpoint(pairs, largest="coalesce(max(paths), 0)")
-    if not math.isfinite(measured.totals["largest"]):
-        raise OverflowError("a number of shortest paths exceeds the range of a double")
-    return measured.df
+        onward = self.walks.select("id AS nbr", "nbr AS next", "last", "end", "hops", "ways")
+        joined = attach(leaving, onward, ["nbr"], "left", keys=self.network.arcs.select("nbr")).where("NOT next <=> id")
+        ends = ("coalesce(last, id) AS last", "coalesce(end, nbr) AS end")
+        walks = joined.selectExpr("id", *ends, "1 + coalesce(hops, 0) AS hops", "copies * coalesce(ways, 1D) AS ways")
+        return walks.where("id <> end")
+
+    def reach(self, seeds: Seeds, detail: Detail) -> DataFrame:
+        """Search from roots that are junctions, for ``Search.adopt``. Raises if a double cannot count the paths."""
+        crossings = checkpoint(self.junction_walks()).df
+        junctions = checkpoint(_search_junctions(crossings, seeds), steps="coalesce(max(step), 0)")
+        relays = _shortest(_offers(self.walks.df, junctions))
+        pairs = checkpoint(junctions.df.drop("step").unionByName(relays), largest="coalesce(max(paths), 0)")
+        if detail >= Detail.PATHS and not math.isfinite(pairs.totals["largest"]):
+            raise OverflowError("a number of shortest paths exceeds the range of a double")
+        if detail < Detail.FLOWS:
+            return pairs.df
+        to_relays, to_junctions = (_legs(_offers(walks, junctions), pairs) for walks in (self.walks.df, crossings))
+        credits = checkpoint(_junction_credits(junctions, to_relays, to_junctions))
+        return credits.df.union(_relay_credits(credits, to_relays, to_junctions)).join(pairs.hinted(), _SEARCH_KEYS)
+
+
+def _search_junctions(walks: DataFrame, seeds: Seeds) -> DataFrame:
+    """Step n counts the paths over n walks. A junction passes on just these, and only if none is shorter.
+
+    The last ``step`` that reached a junction is therefore later than that of any junction on its shortest paths.
+    """
+    start = ("0 AS dist", "1D AS paths", "1D AS new_paths", "0 AS step")
+    senders = seeds.table.select("batch", "lane", "root AS id", *start)
+    best, steps = LayeredTable(senders, _SEARCH_KEYS), count(1)
+    counts = ("paths + IF(dist = held_dist, held_paths, 0D) AS paths", "paths AS new_paths")
+    with planned_once(senders.spark), RepeatedJoin(walks, ["id"]) as adjacency:
+        while senders.rows:
+            sent = adjacency.join(senders).selectExpr(
+                "batch", "lane", "end AS id", "dist + hops AS dist", "new_paths * ways AS paths"
+            )
+            offers = best.beside(_shortest(sent)).where("held_dist IS NULL OR dist <= held_dist")
+            senders = best.write(offers.selectExpr(*_SEARCH_KEYS, "dist", *counts, f"{next(steps)} AS step"))
+    return best.current().df.drop("new_paths")
+
+
+def _offers(walks: DataFrame, junctions: Checkpoint) -> DataFrame:
+    """Follow every walk backwards, to offer its ``id`` a distance and paths from each root that reaches its ``end``."""
+    reached = attach(walks, junctions.select("batch", "lane", "id AS end", "dist", "paths", "step"), ["end"])
+    offered = ("dist + hops AS dist", "paths * ways AS paths")
+    return reached.selectExpr(*_SEARCH_KEYS, *offered, "end", "last", "hops", "step")
+
+
+def _legs(offers: DataFrame, pairs: Checkpoint) -> DataFrame:
+    """Keep the offers that end shortest paths, each with its ``share`` of the paths to its ``id``."""
+    shortest = attach(offers, pairs.select(*_SEARCH_KEYS, "dist", "paths AS all_paths"), [*_SEARCH_KEYS, "dist"])
+    return checkpoint(shortest.selectExpr(*_SEARCH_KEYS, "end", "last", "hops", "step", "paths / all_paths share")).df
+
+
+def _junction_credits(junctions: Checkpoint, to_relays: DataFrame, to_junctions: DataFrame) -> DataFrame:
+    """Start each junction with itself and its shares of the relays beside it, and hand credit back step by step."""
+    keys, sent_back = ["step", *_SEARCH_KEYS], ("step", "batch", "lane", "end AS id")
+    own = to_relays.selectExpr(*sent_back, "share").union(junctions.df.selectExpr(*keys, "1D"))
+    credits = LayeredTable(checkpoint(own.groupBy(*keys).agg(F.expr("sum(share) AS credit"))), keys)
+    with planned_once(junctions.spark), RepeatedJoin(to_junctions, _SEARCH_KEYS) as legs:
+        for step in range(junctions.totals["steps"], 0, -1):
+            settled = credits.current().where(f"step = {step}").select(*_SEARCH_KEYS, "credit")
+            sent = legs.join(settled).selectExpr(*sent_back, "share * credit AS credit")
+            received = credits.beside(sent.groupBy(*keys).agg(F.expr("sum(credit) AS credit")))
+            credits.write(received.selectExpr(*keys, "credit + held_credit AS credit"))
+    return credits.current().df.select(*_SEARCH_KEYS, "credit")
+
+
+def _relay_credits(junctions: Checkpoint, to_relays: DataFrame, to_junctions: DataFrame) -> DataFrame:
+    """Sum the ``load`` that enters each side of a chain. Every relay that it passes takes one unit."""
+    side = ["batch", "lane", "end", "last"]
+    passing = attach(to_junctions.where("hops > 1"), junctions, _SEARCH_KEYS).selectExpr(*side, "share * credit")
+    loads = to_relays.select(*side, "share").union(passing).groupBy(*side).agg(F.expr("sum(share) AS load"))
+    arriving = attach(to_relays, checkpoint(loads), side)
+    return arriving.groupBy(*_SEARCH_KEYS).agg(F.expr("sum(load - (hops - 1)) AS credit"))
 
 
 def _doubled(steps: list[Checkpoint]) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import canonical_edges
-from tieflow.operators.level_search import Seeds
 from tieflow.operators.network import Network
+from tieflow.operators.seeds import Seeds, Weights
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 
@@ -15,7 +15,7 @@ _ZEROS = {"cost": "0L", "hops": "0"}
 def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
     """Relax arcs until nothing improves (Bellman-Ford): ``(root, id, total_cost, hops)``.
 
-    State has two columns per root of a batch, as in ``level_search``. Step n finds the cheapest paths of n edges, so
+    State has two columns per root of a batch, as in ``search_state``. Step n finds the cheapest paths of n edges, so
     the fewest hops are the step in which a cost last fell. Only vertices at which one has just fallen send.
     """
     lanes = range(seeds.width)
@@ -40,11 +40,8 @@ def cheapest_costs(network: Network, seeds: Seeds) -> DataFrame:
     return seeds.with_root(reached.where("total_cost IS NOT NULL")).select("root", "id", "total_cost", "hops")
 
 
-def cheapest_flows(network: Network, seeds: Seeds, weights: Checkpoint | None = None) -> DataFrame:
-    """Find, per root and edge, the flow when the root sends a unit to every vertex: ``(src, dst, flow)``.
-
-    With a table of ``(id, weight)``, it sends the product of their weights instead.
-    """
+def cheapest_flows(network: Network, seeds: Seeds, weights: Weights | None = None) -> DataFrame:
+    """Find ``(src, dst, flow)`` per root and edge, when the root sends every vertex a unit, times any ``weights``."""
     costs = checkpoint(cheapest_costs(network, seeds).drop("hops"))
     leaving = attach(network.arcs, costs, ["id"])
     arriving = attach(leaving, costs.select("root", "id AS nbr", "total_cost AS nbr_cost"), ["root", "nbr"])
@@ -55,8 +52,8 @@ def cheapest_flows(network: Network, seeds: Seeds, weights: Checkpoint | None =
     backward = dag.selectExpr("root", "nbr AS id", "id AS nbr", "copies")
     per_path = paths.select("root", "id", "1 / value AS value")
     if weights is not None:
-        of_roots = weights.select("id AS root", "weight AS root_weight")
-        weighed = attach(attach(per_path.df, weights, ["id"]), of_roots, ["root"])
+        of_roots = (weights.roots or seeds.table.select("root id", "1D weight")).select("id root", "weight root_weight")
+        weighed = attach(attach(per_path.df, weights.targets, ["id"]), of_roots, ["root"])
         per_path = checkpoint(weighed.selectExpr("root", "id", "value * weight * root_weight AS value"))
     pulls = _sum_over_walks(backward, per_path)
 

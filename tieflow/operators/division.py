@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieflow.functions.scores import TIE_TOLERANCE
-from tieflow.operators.block_scores import score_blocks, score_changes
-from tieflow.operators.blocks import BLOCK, Blocks, split_into_blocks
+from tieflow.operators.block_scores import score_changes, with_sound_scores
+from tieflow.operators.blocks import Blocks, split_into_blocks
 from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, work_per_task
@@ -30,7 +30,7 @@ from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
 from tieflow.plans.limits import COMPONENT_EDGES, TASK_WORK
 from tieflow.plans.ordering import top_per_group, with_running_total
-from tieflow.tasks.division import MOST_WEAR, removal_sequence
+from tieflow.tasks.division import removal_sequence
 
 # The original edges inside a piece, which came of the ``parent`` piece in the generation before.
 _EDGE_FIELDS = dict.fromkeys(
@@ -50,8 +50,6 @@ _OUTCOME_FIELDS = _EDGE_FIELDS | {
 # A task divides a piece for at most this many of the largest scorings that fit it.
 _SCORINGS_PER_TASK = 20
 
-_IS_WORN = f"wear > {MOST_WEAR} * score"
-
 
 def divisive_communities(network: Network) -> DataFrame:
     """Split each component of a simple network into communities: ``(id, component, community, modularity)``.
@@ -151,7 +149,7 @@ def _removals_up_to_a_bridge(links: DataFrame) -> Iterator[DataFrame]:
     """Yield, step by step, the busiest link of every piece that still hangs together."""
     scored = links.selectExpr("src", "dst", "1L AS copies", "piece", "0D AS score", "1D AS wear")
     for step in count(1):
-        blocks = _with_sound_scores(checkpoint(split_into_blocks(Network(scored)).links, worn=f"count_if({_IS_WORN})"))
+        blocks = with_sound_scores(split_into_blocks(Network(scored)).links)
         busiest = top_per_group(near_top(blocks, ["piece"], "score"), ["piece"], ["src", "dst"], 1)
         taken = checkpoint(busiest, on_cycles="count_if(block_edges > 1)")
         yield taken.compacted().selectExpr("src", "dst", "score", f"{step}L AS step", "block_edges = 1 AS is_bridge")
@@ -166,16 +164,6 @@ def _removals_up_to_a_bridge(links: DataFrame) -> Iterator[DataFrame]:
         scored = changed.selectExpr("src", "dst", "copies", "piece", "score + coalesce(change, 0) AS score", wear)
 
 
-def _with_sound_scores(blocks: Checkpoint) -> Checkpoint:
-    """Score those blocks afresh that have no scores yet, or in which many changes may have piled up rounding errors."""
-    if not blocks.totals["worn"]:
-        return blocks
-    worn = checkpoint(blocks.df.where(_IS_WORN).select(*BLOCK).distinct())
-    fresh = score_blocks(Blocks(attach(blocks.df, worn, BLOCK, "left_semi")))
-    renewed = {"score": F.coalesce("betweenness", "score"), "wear": F.expr("IF(betweenness IS NULL, wear, 0D)")}
-    return checkpoint(blocks.df.join(fresh.hinted(), ["src", "dst"], "left").withColumns(renewed).drop("betweenness"))
-
-
 def _with_histories(generations: list[DataFrame]) -> DataFrame:
     """Give every removal its sort key. Scores that tie get one place, whichever pieces they come from."""
     kept = ("piece", "parent", "component", "component_edges", "step", "src", "dst", "score", "gain")

@@ -6,29 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.cheapest_search import cheapest_flows
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.roots import Roots
+from tieflow.operators.search_state import Detail, Search
+from tieflow.operators.seeds import Weights, seed_waves
+from tieflow.operators.shortcuts import search_waves
 from tieflow.plans.checkpoints import Checkpoint, fold
 
 
 def flows_by_joins(
-    network: Network, roots: Roots, max_hops: int | None = None, weights: Checkpoint | None = None
+    network: Network, roots: Roots, max_hops: int | None = None, weights: Weights | None = None
 ) -> Checkpoint:
     """Sum ``(src, dst, flow)`` over the roots. Each wave is folded into the total before the next one starts.
 
-    A root sends one unit to each vertex or, with ``weights`` of ``(id, weight)``, the product of their weights. With
-    ``max_hops`` the roots are a table that bounds, in ``work``, the edges which each search visits.
+    A root sends one unit to each vertex, times any ``weights``. With ``max_hops`` the roots are a table that bounds, in
+    ``work``, the edges which each search visits.
     """
 
-    def flows_from(seeds: Seeds) -> DataFrame:
-        if network.is_weighted or network.is_directed:
-            return cheapest_flows(network, seeds, weights)
-        search = LevelSearch(network, seeds, Detail.FLOWS, max_hops, weights=weights)
+    def both_ways(search: Search) -> DataFrame:
         return search.flows().selectExpr("src", "dst", "forth + back AS flow")
 
+    if network.is_weighted or network.is_directed:
+        return fold((cheapest_flows(network, seeds, weights) for seeds in seed_waves(network, roots)), sum_flows)
+    if max_hops is None and weights is None:
+        return fold(map(both_ways, search_waves(network, roots, Detail.FLOWS)), sum_flows)
     reach = math.inf if max_hops is None else roots.selectExpr("avg(work)").first()[0]
-    return fold(map(flows_from, seed_waves(network, roots, reach=reach)), sum_flows)
+    waves = seed_waves(network, roots, reach=reach)
+    searches = (LevelSearch(network, seeds, Detail.FLOWS, max_hops, weights=weights) for seeds in waves)
+    return fold(map(both_ways, searches), sum_flows)
 
 
 def sum_flows(flows: DataFrame) -> DataFrame:

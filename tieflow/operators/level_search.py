@@ -1,101 +1,35 @@
 """Breadth-first search by joins, for graphs of any size: neither the graph nor the state is ever in one place.
 
-Roots travel in batches. A row of state is one vertex of one batch, with a bit in ``lanes`` for each root that is at the
-vertex in this level and a value column per root (multi-source search, Then et al., 2014). An arc is therefore joined
-and shuffled once per batch rather than once per root, and sums are combined on the map side, which defuses hubs.
-
-The forward pass counts shortest paths level by level. The backward pass (Brandes, 2001) finds each vertex's *pull*, the
-traffic that one path into it carries: ``1 / paths`` for itself plus the pull of its children. The flow from a parent to
-a child is then the parent's paths times the child's pull.
-
-Numbers of paths can outgrow a double, though only their ratios matter for traffic. From the level at which they come
-near that, each is held as a mantissa in ``paths`` and a power of two in ``scale``, and a pull is held times that power.
+The forward pass counts shortest paths level by level, and the backward pass (Brandes, 2001) sums the pulls. A row of
+state serves a batch of roots, so an arc is joined and shuffled once per batch rather than once per root, and sums are
+combined on the map side, which defuses hubs. Counts are scaled from the level at which they near the range of a double.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from enum import IntEnum
-from functools import cached_property
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.directions import BATCH_RANGE, Census, census_totals, first_census, is_wide
 from tieflow.operators.network import Network
-from tieflow.operators.roots import Roots, numbered_roots
+from tieflow.operators.search_state import STATE_KEYS, Detail, Search, exponent_of
+from tieflow.operators.seeds import Seeds, Weights
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
-from tieflow.plans.limits import WAVE_WORK
 from tieflow.plans.steps import planned_once
 
-# Roots per batch when each has value columns; rows and generated code grow with every one.
-VALUE_LANES = 16
-
-# Roots per batch when a bit is all that each needs.
-BIT_LANES = 64
-
-_LEVEL_KEYS = ("batch", "id", "dist", "lanes")
-
-# The two ways along a link, each with the end that is nearer to the root and the one that is farther.
-_WAYS = {"forth": ("src", "dst"), "back": ("dst", "src")}
-
 # One level cannot take a number of paths from here to beyond the range of a double.
 _LARGEST_UNSCALED = 2.0**800
 
 
-class Detail(IntEnum):
-    """How much a search finds out. Each degree includes those before it; ``FLOWS`` lacks only the roots' credits.
-
-    A search for ``PATHS`` fails if their number exceeds a double. From ``MAGNITUDES`` on, it may have any size.
-    """
-
-    DISTANCES = 1
-    PATHS = 2
-    MAGNITUDES = 3
-    FLOWS = 4
-    CREDITS = 5
-
-
-@dataclass(frozen=True)
-class Seeds:
-    """Roots placed in lanes: ``(root, batch, lane)``. Roots of different components may share a place."""
+class LevelSearch(Search):
+    """A search that takes one step per level. ``depth`` is the greatest distance that it stepped to.
 
-    table: Checkpoint
-    width: int
-
-    def with_root(self, rows: DataFrame) -> DataFrame:
-        """Name the root of each row's batch and lane. This needs roots that share no place."""
-        return attach(rows, self.table, ["batch", "lane"])
-
-
-def seed_waves(network: Network, roots: Roots, width: int = VALUE_LANES, reach: float = math.inf) -> Iterator[Seeds]:
-    """Give every root a place of its own, in at least one wave. Waves bound the size of a level's shuffle.
-
-    ``reach`` is the mean number of edges that a search visits, if that is known to be less than all.
-    """
-    placed = numbered_roots(network, roots).select(
-        "root", f"(rank_no - 1) DIV {width} AS batch", f"int((rank_no - 1) % {width}) AS lane"
-    )
-    width = max(1, min(width, placed.rows))
-    per_wave = batches_per_wave(network, width, reach)
-    for first in range(0, max(1, math.ceil(placed.rows / width)), per_wave):
-        in_wave = f"batch >= {first} AND batch < {first + per_wave}"
-        yield Seeds(placed.where(in_wave, rows=min(placed.rows, per_wave * width)), width)
-
-
-def batches_per_wave(network: Network, width: int, reach: float = math.inf) -> int:
-    """Tell how many batches of roots may be searched at once."""
-    return max(1, int(WAVE_WORK.of(network.spark) // max(1, min(network.edges.rows, reach) * width)))
-
-
-class LevelSearch:
-    """A finished search of an undirected, unweighted network from one wave of seeds.
-
-    With ``targets``, rows of ``(batch, lane, id)``, a root stops at the level in which it has found all of its own.
-    ``demand`` is the traffic that a root sends to a vertex, as an expression over ``dist``. For ``flows`` it is
-    multiplied by the ``weights`` of both, if a table of ``(id, weight)`` is given. If the edges have an ``open_copies``
-    column, credits count only the shortest paths that keep to open edges. ``depth`` is the greatest distance found.
+    With ``targets``, rows of ``(batch, lane, id)``, a root stops at the level in which it has found all of its own. The
+    ``demand`` is multiplied by any ``weights``. After each level, ``shortcut`` is told the depth so far, and may end
+    the search by returning all of its rows, as ``adopt`` takes them.
     """
 
     def __init__(
@@ -106,96 +40,22 @@ class LevelSearch:
         max_hops: int | None = None,
         targets: DataFrame | None = None,
         demand: str = "1",
-        weights: Checkpoint | None = None,
+        weights: Weights | None = None,
+        shortcut: Callable[[int], DataFrame | None] | None = None,
     ):
-        network.require_plain()
-        self.network, self.seeds, self.detail, self._demand = network, seeds, detail, f"({demand})"
-        self._open = "open_" if "open_copies" in network.links.columns else ""
+        super().__init__(network, seeds, detail, demand)
         self._kinds = sorted({"", self._open}) if detail >= Detail.PATHS else []
-        self._is_scaled = False
         self._censuses: dict[int, Census] = {}
         with planned_once(network.spark), network.adjacency() as adjacency:
-            levels = self._forward(adjacency, max_hops, targets)
+            for levels in self._forward(adjacency, max_hops, targets):
+                self.depth = len(levels) - 1
+                if shortcut and (pairs := shortcut(self.depth)) is not None:
+                    self.adopt(pairs)
+                    return
             if detail >= Detail.FLOWS:
                 levels = self._backward(adjacency, levels, weights)
-        self.depth = len(levels) - 1
         self._state = union_all(level.compacted() for level in levels)
 
-    def arrivals(self) -> DataFrame:
-        """Sum over the roots of a batch at each distance from a vertex: ``(batch, id, dist, roots)``.
-
-        If flows were found, ``passing`` is the traffic of those roots that goes on beyond the vertex.
-        """
-        sums = ["bit_count(lanes) AS roots"]
-        if self.detail >= Detail.FLOWS:
-            onward = self._each("IF(paths{0} > 0, paths{0} * (pull{0} - {demand} / paths{0}), 0D)")
-            sums.append(f"{' + '.join(onward)} AS passing")
-        return self._state.selectExpr("batch", "id", "dist", *sums)
-
-    def pairs(self) -> DataFrame:
-        """List what each root reaches: ``(batch, lane, id, dist)``, with ``paths`` and ``credit`` if found.
-
-        ``paths`` is infinite beyond the range of a double. For ``MAGNITUDES`` it is also given as a ``mantissa`` from 1
-        to below 2 and an ``exponent`` of two.
-        """
-        arrays, found = {"scale"} if self._is_scaled else set(), []
-        scale = "scale[lane]" if self._is_scaled else "0"
-        if self.detail >= Detail.PATHS:
-            arrays.add("paths")
-            found.append(f"paths[lane] * pow(2, {scale}) AS paths")
-        if self.detail == Detail.MAGNITUDES:
-            shift = _exponent("paths[lane]")
-            found += [f"paths[lane] / pow(2, {shift}) AS mantissa", f"{scale} + {shift} AS exponent"]
-        if self.detail == Detail.CREDITS:
-            arrays |= {f"{self._open}paths", "pull"}
-            # Written so that a vertex which passes nothing on has a credit of exactly 1.
-            passing = "paths[lane] * (pull[lane] - 1 / paths[lane])"
-            found.append(f"{self._open}paths[lane] / paths[lane] * (1 + {passing}) AS credit")
-        packed = (self._array(name + "{0}", name) for name in sorted(arrays))
-        reached = self._per_lane(self._state.selectExpr(*_LEVEL_KEYS, *packed)).where("getbit(lanes, lane) = 1")
-        return reached.selectExpr("batch", "lane", "id", "dist", *found)
-
-    def dag(self) -> DataFrame:
-        """List the links on each root's shortest paths, with the ``flow`` on one copy if flows were found.
-
-        The columns are ``(batch, lane, src, dst, copies, parent, child, dist)``; ``dist`` is the child's.
-        """
-        flow = []
-        if self.detail >= Detail.FLOWS:
-            forth, back = (self._flow.format("lane", near=near, far=far) for near, far in _WAYS.values())
-            flow = [f"IF(downward, {forth}, {back}) AS flow"]
-        ends = self.network.links_with(self._by_vertex, also_on=["batch"])
-        steps = self._per_lane(ends).where("src_dist[lane] <> dst_dist[lane]")
-        return steps.selectExpr("*", "src_dist[lane] < dst_dist[lane] AS downward").selectExpr(
-            "batch",
-            "lane",
-            "src",
-            "dst",
-            "copies",
-            "IF(downward, src, dst) AS parent",
-            "IF(downward, dst, src) AS child",
-            "greatest(src_dist[lane], dst_dist[lane]) AS dist",
-            *flow,
-        )
-
-    def flows(self, times_distance: bool = False) -> DataFrame:
-        """Sum the flow on one copy of each link over the roots of a batch: ``(batch, src, dst, forth, back)``.
-
-        ``forth`` runs from ``src`` to ``dst``. ``forth_users`` and ``back_users`` count the roots behind each sum. With
-        ``times_distance``, a root's flow is multiplied by its distance from the middle of the link.
-        """
-        flow, sums = self._flow + " * ({far}_dist[{0}] - 0.5D)" * times_distance, []
-        for way, (near, far) in _WAYS.items():
-            for name, share in ((way, flow), (f"{way}_users", "1L")):
-                shares = self._each("IF({near}_dist[{0}] < {far}_dist[{0}], " + share + ", 0)", near=near, far=far)
-                sums.append(f"{' + '.join(shares)} AS {name}")
-        return self.network.links_with(self._by_vertex, also_on=["batch"]).selectExpr("batch", "src", "dst", *sums)
-
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add ``dist`` and ``paths`` to rows with a ``batch``, ``lane`` and ``id``, and drop those not reached."""
-        found = attach(rows, self._by_vertex.select("batch", "id", "dist", "paths"), ["batch", "id"])
-        return found.selectExpr(*rows.columns, "dist[lane] AS dist", "paths[lane] AS paths").where("dist IS NOT NULL")
-
     def steps(self) -> DataFrame:
         """Describe the step from each level: ``(dist, vertices, frontier_arcs, pushed_arcs, pulled_arcs)``.
 
@@ -212,24 +72,13 @@ class LevelSearch:
         chosen = (census.joined_arcs().withColumn("dist", F.lit(dist)) for dist, census in self._censuses.items())
         return pushed.where(~F.col("dist").isin(*self._censuses)).union(levels.join(union_all(chosen), "dist"))
 
-    @property
-    def _flow(self) -> str:
-        """The template for one root's flow on a link, from the arrays of its ``near`` and ``far`` end."""
-        rescaling = " * pow(2, {near}_scale[{0}] - {far}_scale[{0}])" if self._is_scaled else ""
-        return "{near}_paths[{0}] * {far}_pull[{0}]" + rescaling
-
-    @cached_property
-    def _by_vertex(self) -> Checkpoint:
-        """The state as one row per batch and vertex, with an array over the lanes for each measure."""
-        arrays = [self._array("max(IF(getbit(lanes, {0}) = 1, dist, NULL))", "dist")]
-        for name in ("paths", "scale", "pull"):
-            if f"{name}0" in self._state.columns:
-                arrays.append(self._array(f"sum({name}{{0}})", name))
-        return checkpoint(self._state.groupBy("batch", "id").agg(*map(F.expr, arrays)))
-
-    def _forward(self, adjacency: RepeatedJoin, max_hops: int | None, targets: DataFrame | None) -> list[Checkpoint]:
+    def _forward(
+        self, adjacency: RepeatedJoin, max_hops: int | None, targets: DataFrame | None
+    ) -> Iterator[list[Checkpoint]]:
+        """Yield the levels so far, at the start and after every step that reaches a vertex."""
         ones = self._each_count("IF(lane = {0}, 1D, 0D) AS {kind}paths{0}")
         levels = [self.seeds.table.select("batch", "root AS id", "0 AS dist", "shiftleft(1L, lane) AS lanes", *ones)]
+        yield levels
         while len(levels) - 1 != max_hops:
             frontier = levels[-1]
             if targets is not None:
@@ -246,7 +95,7 @@ class LevelSearch:
             if self.detail >= Detail.MAGNITUDES and level.totals["largest"] > _LARGEST_UNSCALED:
                 self._is_scaled = True
                 levels = [earlier.select("*", *self._each("0L AS scale{0}")) for earlier in levels]
-        return levels
+            yield levels
 
     def _next_level(
         self, adjacency: RepeatedJoin, levels: list[Checkpoint], frontier: Checkpoint, takes_census: bool
@@ -271,7 +120,7 @@ class LevelSearch:
         totals = BATCH_RANGE | {"largest": f"max({' + '.join(['0D', *self._each_count('{kind}paths{0}')])})"}
         if not takes_census:
             reached = rows.groupBy("batch", "id").agg(*map(F.expr, merged)).where("lanes <> 0")
-            return checkpoint(reached.selectExpr(*_LEVEL_KEYS, *self._kept_counts()), **totals)
+            return checkpoint(reached.selectExpr(*STATE_KEYS, *self._kept_counts()), **totals)
 
         unreached = census.unreached(frontier) if census else first_census(self.network, frontier)
         unreached = unreached.selectExpr("batch", "id", "0 AS dist", "0L sent", "0L seen", *blanks, "missing", "degree")
@@ -282,7 +131,7 @@ class LevelSearch:
             .groupBy("batch", "id")
             .agg(*map(F.expr, merged))
             .where("lanes | missing <> 0")
-            .selectExpr(*_LEVEL_KEYS, *self._kept_counts(), "missing", "degree"),
+            .selectExpr(*STATE_KEYS, *self._kept_counts(), "missing", "degree"),
             **totals | census_totals(self.seeds.width),
             reached="count_if(lanes <> 0)",
         )
@@ -293,7 +142,7 @@ class LevelSearch:
         """Keep the sums of the lanes that have just arrived, and if they are scaled, bring their mantissas below 2."""
         if not self._is_scaled:
             return self._each_count("IF(getbit(lanes, {0}) = 1, {kind}paths{0}, 0D) AS {kind}paths{0}")
-        shift = _exponent("paths{0}")
+        shift = exponent_of("paths{0}")
         mantissa = "IF(getbit(lanes, {0}) = 1, {kind}paths{0} / pow(2, " + shift + "), 0D) AS {kind}paths{0}"
         scale = "IF(getbit(lanes, {0}) = 1, scale{0} + " + shift + ", 0L) AS scale{0}"
         return [*self._each_count(mantissa), *self._each(scale)]
@@ -305,13 +154,11 @@ class LevelSearch:
         topped = attach(sent, checkpoint(tops), ["batch", "id"])
         return topped.selectExpr("batch", "id", "dist", "sent", "seen", *restated, *self._each("top{0} AS scale{0}"))
 
-    def _backward(
-        self, adjacency: RepeatedJoin, levels: list[Checkpoint], weights: Checkpoint | None
-    ) -> list[Checkpoint]:
+    def _backward(self, adjacency: RepeatedJoin, levels: list[Checkpoint], weights: Weights | None) -> list[Checkpoint]:
         """Add the pull columns to every level, from the deepest up."""
         columns, demand, weighed = levels[0].df.columns, "{demand}", lambda rows: rows
         if weights is not None:
-            demand, weighed = "{demand} * weight * root_weight{0}", self._weighing(weights)
+            demand, weighed = self._weighing(weights)
         own = self._each("IF(paths{0} > 0, " + demand + " / paths{0}, 0D) AS pull{0}")
         added = self._each("IF(paths{0} > 0, " + demand + " / paths{0} + coalesce(onward{0}, 0D), 0D) AS pull{0}")
 
@@ -339,33 +186,23 @@ class LevelSearch:
         sums = self._each("sum(" + pull + ") AS onward{0}", kind=self._open)
         return arcs.groupBy("batch", "id").agg(*map(F.expr, sums))
 
-    def _weighing(self, weights: Checkpoint) -> Callable[[DataFrame], DataFrame]:
-        """Make the function that gives rows of state their vertex's ``weight``, and each lane its ``root_weight``."""
-        roots = self.seeds.table.df.join(weights.select("id AS root", "weight").hinted(), "root")
+    def _weighing(self, weights: Weights) -> tuple[str, Callable[[DataFrame], DataFrame]]:
+        """Make the template of the weighted demand, and the function that gives rows of state the columns for it."""
+
+        def with_weight(rows: DataFrame) -> DataFrame:
+            return rows.join(weights.targets.hinted(), "id")
+
+        if weights.roots is None:
+            return "{demand} * weight", with_weight
+        roots = self.seeds.table.df.join(weights.roots.select("id AS root", "weight").hinted(), "root")
         by_lane = self._each("sum(IF(lane = {0}, weight, 0D)) AS root_weight{0}")
         batches = checkpoint(roots.groupBy("batch").agg(*map(F.expr, by_lane)))
-        return lambda rows: attach(rows.join(weights.hinted(), "id"), batches, ["batch"])
+        return "{demand} * weight * root_weight{0}", lambda rows: attach(with_weight(rows), batches, ["batch"])
 
     def _each_count(self, template: str) -> list[str]:
         """Fill a template once per lane and ``kind`` of path that is counted."""
         return [text for kind in self._kinds for text in self._each(template, kind=kind)]
 
-    def _each(self, template: str, **names: str) -> list[str]:
-        """Fill a SQL template once per lane, with the lane's number as ``{0}``."""
-        return [template.format(lane, demand=self._demand, **names) for lane in range(self.seeds.width)]
-
-    def _array(self, template: str, name: str) -> str:
-        return f"array({', '.join(self._each(template))}) AS {name}"
-
-    def _per_lane(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence(0, {self.seeds.width - 1})) AS lane")
-
-
-def _exponent(number: str) -> str:
-    """The SQL for the greatest power of two up to a positive number. A rounded logarithm alone may be one too high."""
-    nearest = f"bigint(rint(log2({number})))"
-    return f"({nearest} - IF({number} < pow(2, {nearest}), 1, 0))"
-
 
 def _still_seeking(level: Checkpoint, targets: DataFrame) -> tuple[Checkpoint, DataFrame]:
     """Strike off the targets that a level has reached, and keep of the level only the lanes that have some left."""

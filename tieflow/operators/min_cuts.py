@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import valid_edges
-from tieflow.operators.level_search import batches_per_wave
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
+from tieflow.operators.seeds import batches_per_wave
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 from tieflow.plans.layers import LayeredTable

@@ -1,69 +1,69 @@
 """Distances, path counts, credits and shortest-path DAGs, per root.
 
-Functions that take ``roots`` search by joins and suit a few roots in a graph of any size. ``all_pairs`` starts from
-every vertex and works component by component. Pairs that are not connected have no row.
+Functions that take ``roots`` search by joins and suit a few roots in a graph of any size and depth; a ``shortcut`` only
+spares them finding out that it is deep. ``all_pairs`` starts from every vertex and works component by component. Pairs
+that are not connected have no row.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.chains import contracted_reach, reach
 from tieflow.operators.cheapest_search import cheapest_costs
-from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, Seeds, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
 from tieflow.operators.roots import Roots
+from tieflow.operators.search_state import Detail, Search
+from tieflow.operators.seeds import BIT_LANES, Seeds, seed_waves
+from tieflow.operators.shortcuts import Shortcut, search_waves
 from tieflow.plans.checkpoints import fold, union_all
 from tieflow.tasks import searches
 
 
-def hop_distances(network: Network, roots: Roots) -> DataFrame:
+def hop_distances(network: Network, roots: Roots, shortcut: Shortcut | None = None) -> DataFrame:
     """Find the fewest hops from each root to every vertex it reaches, itself included: ``(root, id, dist)``."""
-    return _reach(network, roots, Detail.DISTANCES, BIT_LANES).select("root", "id", "dist")
+    return _pairs(search_waves(network, roots, Detail.DISTANCES, shortcut)).select("root", "id", "dist")
 
 
 def search_steps(network: Network, roots: Roots) -> DataFrame:
     """Show where a search for distances does its work, level by level, with the columns of ``LevelSearch.steps``."""
-    steps = union_all(wave.steps() for wave in _search(network, roots, Detail.DISTANCES, BIT_LANES))
+    waves = seed_waves(network, roots, BIT_LANES)
+    steps = union_all(LevelSearch(network, seeds, Detail.DISTANCES).steps() for seeds in waves)
     return steps.groupBy("dist").agg(*(F.sum(name).alias(name) for name in steps.columns[1:]))
 
 
-def shortest_path_counts(network: Network, roots: Roots) -> DataFrame:
+def shortest_path_counts(network: Network, roots: Roots, shortcut: Shortcut | None = None) -> DataFrame:
     """Count the shortest paths from each root: ``(root, id, dist, paths)``. A count beyond a double's range raises."""
-    return _reach(network, roots, Detail.PATHS, VALUE_LANES).select("root", "id", "dist", "paths")
-
-
-def contracted_path_counts(network: Network, roots: Roots) -> DataFrame:
-    """Count as ``shortest_path_counts`` does, in a network that is known to be deep, such as one of roads or pipes."""
-    waves = (seeds.with_root(contracted_reach(network, seeds)) for seeds in seed_waves(network, roots))
-    return union_all(waves).select("root", "id", "dist", "paths")
+    return _pairs(search_waves(network, roots, Detail.PATHS, shortcut)).select("root", "id", "dist", "paths")
 
 
 def path_count_magnitudes(network: Network, roots: Roots) -> DataFrame:
     """Count shortest paths of any number, as ``(root, id, dist, mantissa, exponent)``: ``mantissa * 2 ** exponent``."""
-    return _pairs(_search(network, roots, Detail.MAGNITUDES)).select("root", "id", "dist", "mantissa", "exponent")
+    return _pairs(search_waves(network, roots, Detail.MAGNITUDES)).select("root", "id", "dist", "mantissa", "exponent")
 
 
-def vertex_credits(network: Network, roots: Roots) -> DataFrame:
+def vertex_credits(network: Network, roots: Roots, shortcut: Shortcut | None = None) -> DataFrame:
     """Measure the traffic that ends at or passes through each vertex: ``(root, id, dist, paths, credit)``.
 
     Each root sends one unit to every vertex it reaches, itself included, split evenly over the shortest paths. Credits
-    are right for any number of those; ``paths`` is infinite where it exceeds the range of a double.
+    are right for any number of those; ``paths`` is infinite where it exceeds the range of a double. Only a search that
+    is told to take ``Shortcut.CHAINS`` raises there.
     """
-    return _pairs(_search(network, roots, Detail.CREDITS)).select("root", "id", "dist", "paths", "credit")
+    waves = search_waves(network, roots, Detail.CREDITS, shortcut)
+    return _pairs(waves).select("root", "id", "dist", "paths", "credit")
 
 
 def shortest_path_dag(network: Network, roots: Roots) -> DataFrame:
     """Point the edges of each root's shortest paths away from it: ``(root, parent, child, dist, copies)``."""
-    return _dag(_search(network, roots, Detail.DISTANCES)).select("root", "parent", "child", "dist", "copies")
+    return _dag(search_waves(network, roots, Detail.DISTANCES)).select("root", "parent", "child", "dist", "copies")
 
 
 def dag_fanout(network: Network, roots: Roots) -> DataFrame:
     """Count the edges that lead one hop farther from the root: ``(root, id, children, is_leaf)``."""
-    waves = _search(network, roots, Detail.DISTANCES)
+    waves = list(search_waves(network, roots, Detail.DISTANCES))
     onward = _dag(waves).selectExpr("root", "parent AS id", "copies")
     return (
         onward.unionByName(_pairs(waves).selectExpr("root", "id", "0L AS copies"))
@@ -72,9 +72,10 @@ def dag_fanout(network: Network, roots: Roots) -> DataFrame:
     )
 
 
-def edge_credits(network: Network, roots: Roots) -> DataFrame:
+def edge_credits(network: Network, roots: Roots, shortcut: Shortcut | None = None) -> DataFrame:
     """Measure each root's traffic on one copy of every edge of its DAG: ``(root, parent, child, copies, flow)``."""
-    return _dag(_search(network, roots, Detail.CREDITS)).select("root", "parent", "child", "copies", "flow")
+    waves = search_waves(network, roots, Detail.CREDITS, shortcut)
+    return _dag(waves).select("root", "parent", "child", "copies", "flow")
 
 
 def cheapest_distances(network: Network, roots: Roots) -> DataFrame:
@@ -91,7 +92,7 @@ def all_pairs(network: Network, credits: bool = False) -> DataFrame:
         network.components.df.selectExpr("id AS root"),
         schema=_pair_schema(credits),
         in_task=partial(searches.pairs, credits=credits),
-        by_joins=lambda large, roots: _pairs(_search(large, roots, detail)),
+        by_joins=lambda large, roots: _pairs(LevelSearch(large, seeds, detail) for seeds in seed_waves(large, roots)),
     )
 
 
@@ -126,17 +127,9 @@ def _pair_schema(credits: bool) -> str:
     return "root BIGINT, id BIGINT, dist INT, paths DOUBLE" + (", credit DOUBLE" if credits else "")
 
 
-def _reach(network: Network, roots: Roots, detail: Detail, width: int) -> DataFrame:
-    return union_all(seeds.with_root(reach(network, seeds, detail)) for seeds in seed_waves(network, roots, width))
-
-
-def _search(network: Network, roots: Roots, detail: Detail, width: int = VALUE_LANES) -> list[LevelSearch]:
-    return [LevelSearch(network, seeds, detail) for seeds in seed_waves(network, roots, width)]
-
-
-def _pairs(waves: list[LevelSearch]) -> DataFrame:
+def _pairs(waves: Iterable[Search]) -> DataFrame:
     return union_all(wave.seeds.with_root(wave.pairs()) for wave in waves)
 
 
-def _dag(waves: list[LevelSearch]) -> DataFrame:
+def _dag(waves: Iterable[Search]) -> DataFrame:
     return union_all(wave.seeds.with_root(wave.dag()) for wave in waves)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import canonical_edges, valid_edges
-from tieflow.operators.level_search import BIT_LANES, VALUE_LANES, Detail, LevelSearch, Seeds, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import ByJoins, search_per_component
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import BIT_LANES, VALUE_LANES, Seeds, seed_waves
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach, attach_ends
 from tieflow.tasks import searches

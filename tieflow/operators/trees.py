@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.level_search import Detail, LevelSearch, Seeds
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import search_per_component
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import Seeds
 from tieflow.operators.tours import parents_by_tour
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach
@@ -34,7 +36,7 @@ def forest_by_joins(network: Network, tops: DataFrame) -> DataFrame:
     """Span components of any size, each from its ``root``, and number the trees by pointer doubling."""
     seeds = Seeds(checkpoint(tops.selectExpr("root", "0L AS batch", "0 AS lane")), width=1)
     parents = checkpoint(_parents(network, seeds).union(seeds.table.df.selectExpr("root", "NULL")))
-    leaps = _leaps(parents)
+    leaps = leaps_of(parents)
 
     sizes = _over_subtrees(parents.select("id", "1L AS size"), leaps, "sum(size) AS size")
     tree = checkpoint(parents.df.join(sizes.hinted(), "id"))
@@ -49,6 +51,15 @@ def forest_by_joins(network: Network, tops: DataFrame) -> DataFrame:
     return numbered.df.join(_over_subtrees(own, leaps, "min(low) AS low", "max(high) AS high").hinted(), "id")
 
 
+def leaps_of(parents: Checkpoint) -> list[Checkpoint]:
+    """List the ancestors 1, 2, 4 and so on steps up, as tables of ``(id, above)``."""
+    leaps = [parents.where("parent IS NOT NULL").select("id", "parent AS above")]
+    while leaps[-1].rows:
+        onward = leaps[-1].select("id AS above", "above AS beyond")
+        leaps.append(checkpoint(attach(leaps[-1].df, onward, ["above"]).selectExpr("id", "beyond AS above")))
+    return leaps[:-1]
+
+
 def _parents(network: Network, tops: Seeds) -> DataFrame:
     """Hang each vertex from its smallest neighbour that is nearer the top, unless finding that takes too many steps."""
     shallow = DEEP_LEVELS.of(network.spark)
@@ -60,15 +71,6 @@ def _parents(network: Network, tops: Seeds) -> DataFrame:
     return arcs.groupBy("id").agg(F.expr("min(parent) AS parent"))
 
 
-def _leaps(parents: Checkpoint) -> list[Checkpoint]:
-    """List the ancestors 1, 2, 4 and so on steps up, as tables of ``(id, above)``."""
-    leaps = [parents.where("parent IS NOT NULL").select("id", "parent AS above")]
-    while leaps[-1].rows:
-        onward = leaps[-1].select("id AS above", "above AS beyond")
-        leaps.append(checkpoint(attach(leaps[-1].df, onward, ["above"]).selectExpr("id", "beyond AS above")))
-    return leaps[:-1]
-
-
 def _over_subtrees(values: Checkpoint, leaps: list[Checkpoint], *aggregates: str) -> Checkpoint:
     """Aggregate the vertices' values over each subtree. Every step doubles the depth that a row covers."""
     for leap in leaps:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tieflow.operators.cuts import bridges
 from tieflow.operators.edges import canonical_edges
-from tieflow.operators.level_search import VALUE_LANES, Detail, LevelSearch, Seeds, batches_per_wave, seed_waves
+from tieflow.operators.level_search import LevelSearch
 from tieflow.operators.messages import spread_lowest
 from tieflow.operators.network import Network
 from tieflow.operators.per_component import map_whole_groups, search_per_component, work_per_task
 from tieflow.operators.routes import requested_distances
+from tieflow.operators.search_state import Detail
+from tieflow.operators.seeds import VALUE_LANES, Seeds, batches_per_wave, seed_waves
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, fold, union_all
 from tieflow.plans.joins import RepeatedJoin, attach
 from tieflow.plans.limits import COMPONENT_EDGES

@@ -6,12 +6,14 @@ from tieflow.functions.lines import id_list_text
 from tieflow.jobs.loading import store_landmark_distances
 from tieflow.operators import centrality, chains, landmarks, paths, routes
 from tieflow.operators.network import Network
+from tieflow.operators.shortcuts import Shortcut
 from tieflow.plans.checkpoints import new_folder
 from tieflow.queries import sql_parts as sql
 from tieflow.queries.inputs import contact_network, friend_network
 from tieflow.sources.tables import read_table
 
 _FROM_ROOTS = (sql.graph("friendships", parallel=True), sql.LISTED_ROOTS, sql.SCORES)
+_SIMPLE_FROM_ROOTS = (sql.graph("friendships"), sql.LISTED_ROOTS, sql.SCORES)
 _ALL_PAIRS = (sql.graph("contacts"), sql.EVERY_ROOT, sql.REACH)
 _ALL_PAIRS_OF_ROWS = (sql.graph("contacts", parallel=True), sql.EVERY_ROOT, sql.SCORES)
 
@@ -50,7 +52,7 @@ RELAY_CHAINS_SQL = sql.statement(
 def contracted_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distances and path counts from the roots, by a search that crosses each string of members in one step."""
     network = Network.multigraph(read_table(spark, data_dir, "friendships"))
-    return paths.contracted_path_counts(network, read_table(spark, data_dir, "roots"))
+    return paths.shortest_path_counts(network, read_table(spark, data_dir, "roots"), Shortcut.CHAINS)
 
 
 CONTRACTED_PATH_COUNTS_SQL = sql.statement(*_FROM_ROOTS, "SELECT * FROM reach")
@@ -99,6 +101,16 @@ ROOT_VERTEX_CREDITS_SQL = sql.statement(
 )
 
 
+def block_vertex_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each root depends on, from one search of each block of friendships per member by whom roots enter it."""
+    return paths.vertex_credits(friend_network(spark, data_dir), read_table(spark, data_dir, "roots"), Shortcut.BLOCKS)
+
+
+BLOCK_VERTEX_CREDITS_SQL = sql.statement(
+    *_SIMPLE_FROM_ROOTS, "SELECT root, id, dist, paths, paths * pull AS credit FROM reach JOIN pulls USING (root, id)"
+)
+
+
 def shortest_path_dag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships on each root's shortest paths, pointing away from it."""
     network = Network.multigraph(read_table(spark, data_dir, "friendships"))
@@ -130,6 +142,15 @@ def edge_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 EDGE_CREDITS_SQL = sql.statement(*_FROM_ROOTS, "SELECT root, parent, child, copies, flow FROM flows")
 
 
+def contracted_edge_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each root's flow on each friendship, by two passes that cross each string of members in one step."""
+    flows = paths.edge_credits(friend_network(spark, data_dir), read_table(spark, data_dir, "roots"), Shortcut.CHAINS)
+    return flows.drop("copies")
+
+
+CONTRACTED_EDGE_CREDITS_SQL = sql.statement(*_SIMPLE_FROM_ROOTS, "SELECT root, parent, child, flow FROM flows")
+
+
 def weighted_root_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that news from each root needs to reach everyone."""
     network = Network.weighted(read_table(spark, data_dir, "friendships"), "hop_cost")

@@ -62,6 +62,13 @@ def load_changes(rows: Columns) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"src": rows["src"], "dst": rows["dst"], "flow": change})
 
 
+def gain_loads(rows: Columns) -> Iterator[pa.RecordBatch]:
+    """Do as ``loads`` does, but let each root send in proportion to its ``gain``, and skip those without one."""
+    pack = Pack(rows["group"], rows["src"], rows["dst"], np.ones(len(rows["src"]), dtype=bool))
+    roots = _own_slice(rows, pack, np.flatnonzero(_by_vertex(rows, pack, "gain")))
+    yield pa.record_batch({"src": rows["src"], "dst": rows["dst"], "flow": _weighted_loads(rows, pack, roots, "gain")})
+
+
 def _own_slice(rows: Columns, pack: Pack, vertices: np.ndarray) -> np.ndarray:
     """Deal the sorted vertices of each block over its slices in turn, and keep those of the group's own."""
     row = np.empty(len(pack.ids), dtype=np.intp)
@@ -70,7 +77,12 @@ def _own_slice(rows: Columns, pack: Pack, vertices: np.ndarray) -> np.ndarray:
     return vertices[turn % rows["slices"][row[vertices]] == rows["slice"][row[vertices]]]
 
 
-def _weighted_loads(rows: Columns, pack: Pack, roots: np.ndarray) -> np.ndarray:
-    weights = np.empty(len(pack.ids))
-    weights[pack.src], weights[pack.dst] = rows["src_weight"], rows["dst_weight"]
+def _weighted_loads(rows: Columns, pack: Pack, roots: np.ndarray, root_weight: str = "weight") -> np.ndarray:
+    weights = _by_vertex(rows, pack, "weight"), _by_vertex(rows, pack, root_weight)
     return edge_loads(pack, roots, rows["copies"].astype(float), rows.get("length"), weights=weights)
+
+
+def _by_vertex(rows: Columns, pack: Pack, name: str) -> np.ndarray:
+    values = np.empty(len(pack.ids))
+    values[pack.src], values[pack.dst] = rows[f"src_{name}"], rows[f"dst_{name}"]
+    return values

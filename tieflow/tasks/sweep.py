@@ -213,17 +213,17 @@ def edge_loads(
     copies: np.ndarray,
     length: np.ndarray | None = None,
     max_hops: int | None = None,
-    weights: np.ndarray | None = None,
+    weights: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> np.ndarray:
     """Per row, the flow on one copy of its edge when each root sends a unit to every vertex it reaches.
 
-    With ``weights`` of the vertices, and no ``max_hops``, it sends the product of their two weights instead.
+    With ``weights`` of the vertices as targets and as roots, and no ``max_hops``, it sends their product instead.
     """
     load = np.zeros(len(copies))
     for block in pack.blocks(roots, max_hops):
         sweep = Sweep(pack, roots[block], length) if max_hops is None else NearSweep(pack, roots[block], max_hops)
         paths = sweep.count_scaled_paths(copies)
-        demand = 1.0 if weights is None else weights[sweep.vertex] * weights[roots[block]][sweep.search]
+        demand = 1.0 if weights is None else weights[0][sweep.vertex] * weights[1][roots[block]][sweep.search]
         pull = sweep.pull_back(demand, paths, copies)
         for parent, child, row in sweep.layers:
             np.add.at(load, row, sweep.across(paths[parent] * pull[child], parent, child))
