@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tieflow.jobs.loading import load_graph, validate_edge_lists
 from tieflow.jobs.resumable import ResumableScoring
 from tieflow.jobs.scoring import score_each_file, score_edge_lists, score_edges
-from tieflow.jobs.stored_blocks import StoredBlocks, store_blocks
+from tieflow.jobs.stored_blocks import BlockScoreTable, StoredBlocks, store_blocks
 from tieflow.jobs.stored_network import StoredNetwork, index_edge_lists
 from tieflow.jobs.stored_shards import store_shards
 from tieflow.operators.network import Network
@@ -51,6 +51,13 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
         replace_table(scores, f"{args.output}/scores")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a Parquet edge table into OUTPUT/scores, searching only the blocks that differ from the last run's."""
+    table = BlockScoreTable(spark, f"{args.output}/blocks")
+    table.refresh(Network.simple(spark.read.parquet(args.input)))
+    replace_table(table.scores(), f"{args.output}/scores")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a folder of edge lists as the Parquet tables OUTPUT/edges and OUTPUT/vertices."""
     load_graph(spark, args.input, args.output, args.quarantine)
@@ -105,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     score, score_table = command("score", _score), command("score-table", _score_table)
     command("score-each", _score_each)
     resume, load = command("resume", _resume), command("load", _load)
+    command("refresh", _refresh)
     command("validate", _validate)
     index, distances = command("index", _index), command("distances", _distances)
     command("split", _split)

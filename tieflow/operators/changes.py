@@ -29,6 +29,13 @@ def latest_tie_events(events: DataFrame) -> DataFrame:
     return by_pair.agg(latest, F.expr("count(1) AS events")).select("src", "dst", "latest.*", "events")
 
 
+def ties_after(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """List the ``(src, dst)`` of the ties that exist once the latest event of each pair has been applied."""
+    ties = canonical_edges(pairs).select("src", "dst").distinct()
+    states = ties.join(latest_tie_events(events), ["src", "dst"], "full")
+    return states.where("is_present IS NOT FALSE").select("src", "dst")
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Keep each ``id``'s latest edit, by ``changed_at`` (null first) and ``update_id``, and count its ``edits``."""
     order = ["changed_at", "update_id"]

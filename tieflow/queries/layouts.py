@@ -5,10 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieflow.jobs.stored_blocks import store_blocks
+from tieflow.jobs.stored_blocks import BlockScoreTable, store_blocks
 from tieflow.jobs.stored_network import store_network
 from tieflow.jobs.stored_shards import StoredShards, store_shards
 from tieflow.operators import betweenness, blocks, messages, paths
+from tieflow.operators.changes import ties_after
+from tieflow.operators.network import Network
 from tieflow.operators.sharded_graph import ShardedGraph
 from tieflow.plans.checkpoints import checkpoint, new_folder, shuffle_partitions
 from tieflow.queries import sql_parts as sql
@@ -47,6 +49,41 @@ BLOCK_SUMMARY_SQL = sql.statement(
 )
 
 
+def refresh_block_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of the contacts after the change feed, for which only changed blocks are searched again."""
+    table = _scored_contacts(spark, data_dir)
+    table.refresh(_changed_contacts(spark, data_dir))
+    return table.scores()
+
+
+REFRESH_BLOCK_BETWEENNESS_SQL = sql.simple_scores("changed_contacts", sql.CHANGED_CONTACTS)
+
+
+def block_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which blocks of contacts the change feed leaves alone, reweighs or reshapes, and the searches that each needs."""
+    return _scored_contacts(spark, data_dir).compare(_changed_contacts(spark, data_dir)).plan()
+
+
+_BLOCK_ENDS = (
+    sql.COMPONENTS,
+    sql.BLOCK_VERTICES,
+    """SELECT * FROM (SELECT edge, block[1] AS block_src, block[2] AS block_dst, unnest(edge) AS id FROM named)
+    JOIN block_vertices USING (block_src, block_dst, id)""",
+)
+
+BLOCK_REFRESH_PLAN_SQL = f"""
+SELECT block_src, block_dst, block_edges,
+  CASE WHEN is_same AND moved = 0 THEN 'kept' WHEN is_same AND block_edges > 1 AND moved < size THEN 'reweighted'
+    ELSE 'rescored' END AS action,
+  CASE WHEN action <> 'rescored' THEN moved WHEN block_edges > 1 THEN size ELSE 0 END AS searches
+FROM (
+  SELECT block_src, block_dst, block_edges, count(DISTINCT id) AS size, count(o.weight) = count(*) AS is_same,
+    count(DISTINCT id) FILTER (n.weight <> o.weight) AS moved
+  FROM ({sql.statement(sql.CHANGED_CONTACTS, sql.graph("changed_contacts"), *_BLOCK_ENDS)}) n
+  LEFT JOIN ({sql.statement(sql.graph("contacts"), *_BLOCK_ENDS)}) o USING (edge, block_src, block_dst, block_edges, id)
+  GROUP BY ALL)"""
+
+
 def shard_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships as read back from seven stored shards of equal size that share few members."""
     return _friend_shards(spark, data_dir).edges.select("src", "dst", "shard")
@@ -108,5 +145,16 @@ def stored_graph_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_GRAPH_BETWEENNESS_SQL = sql.statement(*_FROM_ROOTS, "SELECT * FROM scores")
 
 
+def _scored_contacts(spark: SparkSession, data_dir: str) -> BlockScoreTable:
+    table = BlockScoreTable(spark, new_folder(spark, "scores"))
+    table.refresh(contact_network(spark, data_dir))
+    return table
+
+
+def _changed_contacts(spark: SparkSession, data_dir: str) -> Network:
+    contacts, events = (read_table(spark, data_dir, name) for name in ("contacts", "contact_events"))
+    return Network.simple(ties_after(contacts, events))
+
+
 def _friend_shards(spark: SparkSession, data_dir: str) -> StoredShards:
     return store_shards(friend_network(spark, data_dir), new_folder(spark, "shards"), shards=7)
