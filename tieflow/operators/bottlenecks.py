@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.betweenness import edge_betweenness, edge_scores
-from tieflow.operators.components import connected_components
+from tieflow.operators.components import cheapest_forest, connected_components
 from tieflow.operators.many_graphs import components_per_graph
 from tieflow.operators.network import Network
 from tieflow.operators.paths import total_over_pairs
