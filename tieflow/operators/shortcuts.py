@@ -20,8 +20,9 @@ from tieflow.operators.search_state import Detail, Search
 from tieflow.operators.seeds import BIT_LANES, VALUE_LANES, Seeds, seed_waves
 from tieflow.plans.limits import DEEP_LEVELS
 
-# A contracted search has a row per root, where a plain one has a row per batch. Shorter chains do not pay for that.
-_LEAST_WORTHWHILE_HOPS = 4
+# A contracted search has a row per root, where a plain one has a row per batch. That pays if some chain has
+# this many hops, or if the way from a junction to the next has this many on average.
+_LONG_CHAIN_HOPS, _LONG_MEAN_HOPS = 16, 3
 
 # Finding the blocks takes about this many times the steps of finding the chains.
 _BLOCKS_TO_CHAINS = 3
@@ -42,7 +43,7 @@ def search_waves(network: Network, roots: Roots, detail: Detail, shortcut: Short
         return Chains.of(network, kept=seeds.table.select("root AS id"))
 
     def if_deep(seeds: Seeds, depth: int) -> DataFrame | None:
-        if depth == deep and (chains := chains_for(seeds)).walks.totals["longest"] >= _LEAST_WORTHWHILE_HOPS:
+        if depth == deep and _are_long(chains := chains_for(seeds)):
             # Both other plans can scale numbers of paths that are too large for this one.
             with suppress(OverflowError):
                 return chains.reach(seeds, detail)
@@ -56,3 +57,8 @@ def search_waves(network: Network, roots: Roots, detail: Detail, shortcut: Short
         else:
             plan = chains_for(seeds) if shortcut is Shortcut.CHAINS else block_tree()
             yield Search(network, seeds, detail).adopt(plan.reach(seeds, detail))
+
+
+def _are_long(chains: Chains) -> bool:
+    links = chains.network.degrees.totals["ends"] // 2
+    return chains.walks.totals["longest"] >= _LONG_CHAIN_HOPS or links >= _LONG_MEAN_HOPS * (links - chains.relays.rows)
