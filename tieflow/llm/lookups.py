@@ -143,9 +143,13 @@ def pack_arrays(arrays: Shard) -> bytes:
 
 
 def _workers_per_executor(spark: SparkSession) -> int:
-    """Without a setting that says otherwise, all cores of the application are taken to share one machine."""
-    cores = int(spark.conf.get("spark.executor.cores", None) or spark.sparkContext.defaultParallelism)
-    return max(1, cores // int(spark.conf.get("spark.task.cpus", "1")))
+    """Without a setting that gives an executor's cores, the running executors are taken to be of equal size."""
+    if cores := spark.conf.get("spark.executor.cores", None):
+        return max(1, int(cores) // int(spark.conf.get("spark.task.cpus", "1")))
+    context = spark.sparkContext._jsc.sc()
+    slots = context.maxNumConcurrentTasks(context.resourceProfileManager().defaultResourceProfile())
+    beside_the_driver = context.getExecutorMemoryStatus().size() - 1
+    return max(1, math.ceil(slots / max(1, beside_the_driver)))
 
 
 def _unpack_arrays(payload: bytes) -> Shard:
