@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.parallel import pytest_addoption, pytest_runtestloop
 from tieflow.plans import limits
 from tieflow.session import session_builder
 
+__all__ = ["pytest_addoption", "pytest_runtestloop"]
+
 # Under these limits a graph of a few dozen edges takes the plans that are meant for billions.
 LARGE_SCALE = {
     limits.BROADCAST_BYTES: 200,
