@@ -114,8 +114,8 @@ class ShardedTable:
         reducers = allowed_buckets(docs.sparkSession, shuffle_partitions(docs.sparkSession))
         slices = _put_down(docs, reducers).selectExpr("slice_no", "bigint(NULL) AS shard", "payload", "page AS address")
 
-        # With few shards, each is copied to several lanes so that all reducers have work.
-        lanes = math.ceil(reducers / count)
+        # With few shards, each is copied to several lanes so that most reducers have work.
+        lanes = max(1, reducers // count)
         requests = slices.mapInArrow(ask, _MESSAGES).withColumn("lane", F.expr(f"pmod(xxhash64(slice_no), {lanes})"))
         copies = self.shards.df.selectExpr(
             "bigint(NULL) AS slice_no", "shard", "payload", f"explode(sequence(0L, {lanes - 1})) AS lane"
