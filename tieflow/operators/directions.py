@@ -16,8 +16,8 @@ from tieflow.plans.checkpoints import Checkpoint
 from tieflow.plans.joins import RepeatedJoin
 from tieflow.plans.limits import WIDE_LEVEL_ROWS
 
-# The totals that every level needs for ``is_wide``.
-BATCH_RANGE = {"first_batch": "min(batch)", "last_batch": "max(batch)"}
+# The totals that a census needs of the level before it.
+LEVEL_TOTALS = {"first_batch": "min(batch)", "last_batch": "max(batch)", "live": "bit_or(lanes)"}
 
 # A level is wide if it holds at least one in this many of the vertices of each batch.
 _WIDE_SHARE = 16
@@ -26,9 +26,12 @@ _WIDE_SHARE = 16
 _PULL_COST = 4
 
 
-def is_wide(network: Network, level: Checkpoint) -> bool:
-    """Tell whether a census beside the next level would be small compared with the work on it."""
-    if level.rows < WIDE_LEVEL_ROWS.of(network.spark) or "first_batch" not in level.totals:
+def is_wide(network: Network, level: Checkpoint, value_columns: int) -> bool:
+    """Tell whether a census beside the next level would be small compared with the work on it.
+
+    Planning and compiling the further joins takes longer with every value column, so more rows must make up for it.
+    """
+    if level.rows < WIDE_LEVEL_ROWS.of(network.spark) * max(1, value_columns) or "first_batch" not in level.totals:
         return False
     return level.rows * _WIDE_SHARE >= network.degrees.rows * _batches(level)
 
@@ -91,6 +94,9 @@ def _batches(level: Checkpoint) -> int:
 
 def _of_searching_roots(census: DataFrame, frontier: Checkpoint) -> DataFrame:
     """Forget the lanes without a frontier. One root on an island would else keep every vertex in the census."""
-    live = frontier.df.groupBy("batch").agg(F.expr("bit_or(lanes) AS live"))
-    joined = census.join(Checkpoint(live, _batches(frontier), 0, {}).hinted(), "batch")
+    if _batches(frontier) == 1:
+        joined = census.withColumn("live", F.lit(frontier.totals["live"]).cast("bigint"))
+    else:
+        live = frontier.df.groupBy("batch").agg(F.expr("bit_or(lanes) AS live"))
+        joined = census.join(Checkpoint(live, _batches(frontier), 0, {}).hinted(), "batch")
     return joined.selectExpr("batch", "id", "missing & live AS missing", "degree").where("missing <> 0")

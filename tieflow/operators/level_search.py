@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieflow.operators.directions import BATCH_RANGE, Census, census_totals, first_census, is_wide
+from tieflow.operators.directions import LEVEL_TOTALS, Census, census_totals, first_census, is_wide
 from tieflow.operators.network import Network
 from tieflow.operators.search_state import STATE_KEYS, Detail, Search, exponent_of
 from tieflow.operators.seeds import Seeds, Weights
@@ -85,7 +85,8 @@ class LevelSearch(Search):
                 frontier, targets = _still_seeking(frontier, targets)
             if not frontier.rows:
                 break
-            takes_census = len(levels) != max_hops and is_wide(self.network, frontier)
+            value_columns = len(self._kinds) * self.seeds.width
+            takes_census = len(levels) != max_hops and is_wide(self.network, frontier, value_columns)
             level = self._next_level(adjacency, levels, frontier, takes_census)
             if not level.rows:
                 break
@@ -117,7 +118,7 @@ class LevelSearch(Search):
         rows = rows.union(visited.selectExpr("batch", "id", "dist", "0L AS sent", "lanes AS seen", *blanks))
         merged = ["max(dist) AS dist", "bit_or(sent) & ~bit_or(seen) AS lanes"]
         merged += [*self._each_count("sum({kind}paths{0}) AS {kind}paths{0}"), *(f"max({s}) AS {s}" for s in scales)]
-        totals = BATCH_RANGE | {"largest": f"max({' + '.join(['0D', *self._each_count('{kind}paths{0}')])})"}
+        totals = LEVEL_TOTALS | {"largest": f"max({' + '.join(['0D', *self._each_count('{kind}paths{0}')])})"}
         if not takes_census:
             reached = rows.groupBy("batch", "id").agg(*map(F.expr, merged)).where("lanes <> 0")
             return checkpoint(reached.selectExpr(*STATE_KEYS, *self._kept_counts()), **totals)

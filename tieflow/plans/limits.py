@@ -44,7 +44,7 @@ WAVE_WORK = Limit("spark.tieflow.waveWork", 10_000_000_000)
 # A vertex with more neighbours than this is a hub, and a group with more values is paired page by page.
 HUB_DEGREE = Limit("spark.tieflow.hubDegree", 500)
 
-# A level of a search with fewer rows than this is not worth a census of the unreached vertices.
+# A level of a search with fewer rows than this, per value column, is not worth a census of the unreached vertices.
 WIDE_LEVEL_ROWS = Limit("spark.tieflow.wideLevelRows", 20_000)
 
 # A search that is not over after this many levels gives way to a plan whose steps do not follow the depth.
