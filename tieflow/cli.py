@@ -89,6 +89,11 @@ def _score_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
     write_edge_scores(StoredBlocks(spark, args.input).scores(*args.sizes), args.output)
 
 
+def _measure_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a Parquet table of every vertex's exact betweenness, closeness and eccentricity, from what split wrote."""
+    replace_table(StoredBlocks(spark, args.input).vertex_measures(), args.output)
+
+
 def _shard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut a stored network into even shards, as the Parquet tables OUTPUT/edges and OUTPUT/routes."""
     store_shards(StoredNetwork(spark, args.input), args.output, args.shards)
@@ -116,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate)
     index, distances = command("index", _index), command("distances", _distances)
     command("split", _split)
+    command("measure-blocks", _measure_blocks)
     score_blocks, shard = command("score-blocks", _score_blocks), command("shard", _shard)
 
     for subparser in (score, load, index):

@@ -31,7 +31,7 @@ _IS_WORN = f"wear > {MOST_WEAR} * score"
 
 def score_blocks(blocks: Blocks) -> Checkpoint:
     """Score the links of whole blocks as the network that they came from would: ``(src, dst, betweenness)``."""
-    plan = _Plan(blocks)
+    plan = BlockPlan(blocks)
     bridges = plan.links.df.where("block_edges = 1")
     flows = [bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow")]
     if plan.work:
@@ -47,7 +47,7 @@ def score_changes(blocks: Blocks) -> DataFrame:
     No score outside the block moves. A pair whose paths change has one vertex nearer to either end of the link, so the
     smaller of those two sides is searched from, with and without the link.
     """
-    plan = _Plan(blocks)
+    plan = BlockPlan(blocks)
     changes = [plan.in_tasks(in_task.load_changes)]
     if large := plan.large_blocks():
         before, after = large.network(), large.network("NOT is_gone")
@@ -64,7 +64,7 @@ def score_gains(blocks: Blocks) -> DataFrame:
     That takes a search only from each vertex that has gained; ``searches`` says how many of these a block has.
     """
     sums = {f"{end}_weight": F.expr(f"2 * {end}_weight - {end}_gain") for end in ("src", "dst")}
-    plan = _Plan(Blocks(blocks.links.withColumns(sums)), searches="searches")
+    plan = BlockPlan(Blocks(blocks.links.withColumns(sums)), searches="searches")
     flows = [plan.in_tasks(in_task.gain_loads)]
     if large := plan.large_blocks():
         ends = large.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
@@ -89,7 +89,7 @@ def with_sound_scores(links: DataFrame) -> Checkpoint:
     return checkpoint(blocks.df.join(fresh.hinted(), ["src", "dst"], "left").withColumns(renewed).drop("betweenness"))
 
 
-class _Plan:
+class BlockPlan:
     """Blocks, measured to tell those that fit a task from those that do not. ``searches`` counts the roots of each."""
 
     def __init__(self, blocks: Blocks, searches: str = "block_vertices"):
@@ -99,7 +99,7 @@ class _Plan:
         self.links = checkpoint(blocks.links, work=work, largest="max(block_edges)")
         self.work = self.links.totals["work"] or 0
 
-    def in_tasks(self, search: InTask) -> DataFrame:
+    def in_tasks(self, search: InTask, schema: str = "src BIGINT, dst BIGINT, flow DOUBLE") -> DataFrame:
         """Deal the roots of every block that fits over ``slices``, and run ``search`` on each."""
         task_work = work_per_task(self.links.spark, self.work)
         wanted = f"ceil({_SLICES_PER_TASK}D * block_edges * {self._searches} / {task_work})"
@@ -110,7 +110,7 @@ class _Plan:
             .drop("block_edges", "block_vertices")
         )
         tasks = math.ceil(self.work / task_work)
-        return map_whole_groups(sliced, [*BLOCK, "slice"], tasks, search, "src BIGINT, dst BIGINT, flow DOUBLE")
+        return map_whole_groups(sliced, [*BLOCK, "slice"], tasks, search, schema)
 
     def large_blocks(self) -> SeparateBlocks | None:
         """Set the blocks apart that fit no task, if there are any."""

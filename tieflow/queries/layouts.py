@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieflow.jobs.stored_blocks import BlockScoreTable, store_blocks
 from tieflow.jobs.stored_network import store_network
 from tieflow.jobs.stored_shards import StoredShards, store_shards
-from tieflow.operators import betweenness, blocks, messages, paths
+from tieflow.operators import betweenness, block_measures, blocks, messages, paths
 from tieflow.operators.changes import ties_after
 from tieflow.operators.network import Network
 from tieflow.operators.sharded_graph import ShardedGraph
@@ -49,6 +49,40 @@ BLOCK_SUMMARY_SQL = sql.statement(
 )
 
 
+def block_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How near each contact is to the rest of its group, from searches that never leave a block."""
+    return block_measures.block_closeness(blocks.split_into_blocks(contact_network(spark, data_dir)))
+
+
+BLOCK_CLOSENESS_SQL = sql.statement(
+    sql.graph("contacts"),
+    sql.EVERY_ROOT,
+    sql.REACH,
+    """SELECT id, min(root) AS component, count(*) - 1 AS reached, sum(dist)::BIGINT AS total_distance,
+      reached / total_distance AS closeness, max(dist)::BIGINT AS eccentricity
+    FROM reach GROUP BY id HAVING count(*) > 1""",
+)
+
+
+def block_vertex_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic through each contact, and the part of it that no detour could take over."""
+    return block_measures.block_vertex_betweenness(blocks.split_into_blocks(contact_network(spark, data_dir)))
+
+
+BLOCK_VERTEX_BETWEENNESS_SQL = sql.statement(
+    sql.graph("contacts"),
+    sql.EVERY_ROOT,
+    sql.SCORES,
+    sql.COMPONENTS,
+    sql.BLOCK_VERTICES,
+    "through AS (SELECT parent AS id, sum(flow) AS flow FROM flows WHERE parent <> root GROUP BY parent)",
+    "pieces AS (SELECT gone AS id, count(*) AS size FROM sides GROUP BY gone, side)",
+    """SELECT id, coalesce(max(flow) / 2, 0) AS betweenness,
+      ((sum(size) * sum(size) - sum(size * size)) // 2)::BIGINT AS separated_pairs
+    FROM pieces LEFT JOIN through USING (id) GROUP BY id""",
+)
+
+
 def refresh_block_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores of the contacts after the change feed, for which only changed blocks are searched again."""
     table = _scored_contacts(spark, data_dir)

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tieflow.tasks.arrays import Columns, smallest_connected
 from tieflow.tasks.searches import unpack
-from tieflow.tasks.sweep import Pack, affected_roots, edge_loads
+from tieflow.tasks.sweep import Pack, Sweep, affected_roots, edge_loads
 from tieflow.tasks.traversals import numbered_trees
 
 
@@ -69,14 +69,49 @@ def gain_loads(rows: Columns) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"src": rows["src"], "dst": rows["dst"], "flow": _weighted_loads(rows, pack, roots, "gain")})
 
 
+def passing_loads(rows: Columns) -> Iterator[pa.RecordBatch]:
+    """Sum, per vertex, the weighted flow from the others in a ``slice`` that goes on beyond it: ``(id, passing)``."""
+    pack = Pack(rows["group"], rows["src"], rows["dst"], np.ones(len(rows["src"]), dtype=bool))
+    weight, copies = _by_vertex(rows, pack, "weight"), rows["copies"].astype(float)
+    roots, passing = _own_slice(rows, pack, np.arange(len(pack.ids))), np.zeros(len(pack.ids))
+    for run in pack.blocks(roots):
+        sweep = Sweep(pack, roots[run])
+        paths, demand = sweep.count_scaled_paths(copies), weight[sweep.vertex] * weight[roots[run]][sweep.search]
+        onward = sweep.pull_back(demand, paths, copies) - demand / paths
+        onward[sweep.origin] = 0
+        np.add.at(passing, sweep.vertex, paths * onward)
+    yield pa.record_batch({"id": pack.ids, "passing": passing})
+
+
+def distance_sums(rows: Columns) -> Iterator[pa.RecordBatch]:
+    """Search from a slice's vertices whose ``lift`` is 0 or more: ``(block_src, block_dst, id, total, farthest)``."""
+    pack = Pack(rows["group"], rows["src"], rows["dst"], np.ones(len(rows["src"]), dtype=bool))
+    weight, lift = (_by_vertex(rows, pack, name).astype(np.int64) for name in ("weight", "lift"))
+    roots = _own_slice(rows, pack, np.flatnonzero(lift >= 0))
+    total, farthest = np.zeros((2, len(pack.ids)), dtype=np.int64)
+    for run in pack.blocks(roots):
+        sweep = Sweep(pack, roots[run])
+        hops, root = sweep.hops(), roots[run][sweep.search]
+        np.add.at(total, sweep.vertex, hops * weight[root])
+        np.maximum.at(farthest, sweep.vertex, np.where(hops > 0, hops + lift[root], 0))
+    names = {name: rows[name][_row_at(pack)] for name in ("block_src", "block_dst")}
+    yield pa.record_batch(names | {"id": pack.ids, "total": total, "farthest": farthest})
+
+
 def _own_slice(rows: Columns, pack: Pack, vertices: np.ndarray) -> np.ndarray:
     """Deal the sorted vertices of each block over its slices in turn, and keep those of the group's own."""
-    row = np.empty(len(pack.ids), dtype=np.intp)
-    row[pack.src] = row[pack.dst] = np.arange(len(pack.src))
+    row = _row_at(pack)
     turn = np.arange(len(vertices)) - np.searchsorted(vertices, pack.graph_start[vertices])
     return vertices[turn % rows["slices"][row[vertices]] == rows["slice"][row[vertices]]]
 
 
+def _row_at(pack: Pack) -> np.ndarray:
+    """Name one edge row at every vertex."""
+    row = np.empty(len(pack.ids), dtype=np.intp)
+    row[pack.src] = row[pack.dst] = np.arange(len(pack.src))
+    return row
+
+
 def _weighted_loads(rows: Columns, pack: Pack, roots: np.ndarray, root_weight: str = "weight") -> np.ndarray:
     weights = _by_vertex(rows, pack, "weight"), _by_vertex(rows, pack, root_weight)
     return edge_loads(pack, roots, rows["copies"].astype(float), rows.get("length"), weights=weights)
