@@ -154,3 +154,37 @@ def test_a_merge_that_stops_before_its_marker_changes_nothing(spark, members, mo
     assert_same_rows(members.read().groupBy("city").count(), [("old", 200)])
     members.merge(edits)
     assert_same_rows(members.read().groupBy("city").count(), [("old", 100), ("new", 100)])
+
+
+def test_a_split_moves_no_row_and_later_merges_rewrite_less(spark, tmp_path, members):
+    files = set(tmp_path.rglob("*.parquet"))
+    (before,) = members.look_up(spark.range(5, 6)).inputFiles()
+    members.store.split(3)
+    assert set(tmp_path.rglob("*.parquet")) == files
+    members.merge(table(spark, [(5, "new", 1, NOW)], EDITS))
+    (after,) = members.look_up(spark.range(5, 6)).inputFiles()
+    assert set(rows_of(spark.read.parquet(after), "id")) < set(rows_of(spark.read.parquet(before), "id"))
+
+    members.store.split(2)
+    members.merge(table(spark, [(6, "new", 2, NOW)], EDITS))
+    assert_same_rows(members.read().select("id", "city"), [(v, "new" if v in (5, 6) else "old") for v in range(200)])
+
+
+def test_buckets_are_split_as_vertices_are_added(spark, members, set_limits):
+    set_limits({limits.BUCKET_ROWS: 50})
+    rows = [*((vertex, "new") for vertex in range(150, 1_200)), (300, "other"), (None, "new")]
+    offered = table(spark, rows, "id INT, city STRING")
+    assert members.add(offered).count() == 1_000
+    assert len(members.store.buckets_of(members.read())) == 30
+    steps = members.store.steps
+    assert members.add(offered).isEmpty() and members.add(offered.limit(0)).isEmpty() and members.store.steps == steps
+    assert_same_rows(members.read().select("id", "city"), [(v, "old" if v < 200 else "new") for v in range(1_200)])
+
+
+def test_a_bucket_that_loses_all_its_vertices_stays_empty_through_splits(spark, members):
+    members.store.split(2)
+    assert members.remove(spark.range(3, 300)).count() == 197
+    members.store.split(2)
+    assert members.remove(spark.range(3, 300)).isEmpty()
+    members.add(spark.range(7, 8))
+    assert_same_rows(members.read().select("id", "city"), [(0, "old"), (1, "old"), (2, "old"), (7, None)])

@@ -1,8 +1,9 @@
-"""A stored vertex table that takes edits, at a cost that follows the buckets which they touch."""
+"""A stored vertex table that takes edits, new vertices and removals, at the cost of the buckets that they touch."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieflow.operators.changes import latest_updates
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
@@ -29,8 +30,31 @@ class VertexTable:
         """Write the starting vertices, unless that has been done. By default their number sets that of the buckets."""
         if not self.store.steps:
             buckets = buckets or max(1, math.ceil(vertices.count() / BUCKET_ROWS.of(vertices.sparkSession)))
-            unedited = vertices.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
-            self.store.create(unedited, buckets)
+            self.store.create(_unedited(vertices), buckets)
+
+    def add(self, vertices: DataFrame) -> DataFrame:
+        """Store the vertices that the table lacks, and return them. Attributes that they have no column for are null.
+
+        Known and null ids are ignored, and of several rows with one id the least counts. If the buckets that they go to
+        would outgrow their limit, all buckets are split first, which rewrites nothing.
+        """
+        rows = _unedited(vertices).to(self.store.read(buckets=()).schema).where("id IS NOT NULL")
+        offered = checkpoint(rows.groupBy("id").agg(F.min(F.struct("*")).alias("row")).select("row.*"))
+        held = self.store.read(touched := self.store.buckets_of(offered.df))
+        known = checkpoint(held.select("id").join(offered.select("id").hinted(), "id", "left_semi"))
+        new = checkpoint(offered.df.join(known.hinted(), "id", "left_anti"))
+        if new.rows:
+            if (factor := math.ceil((held.count() + new.rows) / len(touched) / BUCKET_ROWS.of(new.spark))) > 1:
+                self.store.split(factor)
+            self.store.replace(self.store.read(self.store.buckets_of(new.df)).union(new.df))
+        return new.df
+
+    def remove(self, ids: DataFrame) -> DataFrame:
+        """Drop the vertices that the ``id`` column of a table names, and return them. Earlier steps keep their rows."""
+        gone = checkpoint(self.look_up(ids))
+        if touched := self.store.buckets_of(gone.df):
+            self.store.replace(self.store.read(touched).join(gone.select("id").hinted(), "id", "left_anti"), touched)
+        return gone.df
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Let each vertex's latest edit overwrite all its attributes, nulls too, if it is later than the one stored.
@@ -50,3 +74,7 @@ class VertexTable:
 
     def _beside(self, rows: Checkpoint, how: str) -> DataFrame:
         return self.store.read(self.store.buckets_of(rows.df)).join(rows.hinted(), "id", how)
+
+
+def _unedited(vertices: DataFrame) -> DataFrame:
+    return vertices.selectExpr("*", "bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")

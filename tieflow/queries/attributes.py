@@ -180,6 +180,26 @@ def root_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 ROOT_PROFILES_SQL = f"SELECT id, city, birth_year FROM ({UPDATE_VERTICES_SQL}) WHERE id IN (SELECT root FROM roots)"
 
 
+def vetted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored member table once friends without a profile are added, edits merged and fake accounts removed."""
+    table = _member_table(spark, data_dir)
+    table.add(edges.derive_vertices(read_table(spark, data_dir, "friendships")).select("id"))
+    table.merge(_edits(spark, data_dir))
+    table.remove(read_table(spark, data_dir, "member_labels").where("is_fake").selectExpr("member_id AS id"))
+    return table.read().select("id", "city", "birth_year")
+
+
+VETTED_MEMBERS_SQL = sql.statement(
+    sql.graph("friendships"),
+    _LATEST_UPDATES,
+    "accounts AS (SELECT member_id FROM members UNION SELECT id FROM vertices)",
+    """SELECT member_id AS id, IF(update_id IS NULL, m.city, u.city) AS city,
+      IF(update_id IS NULL, m.birth_year, u.birth_year) AS birth_year
+    FROM accounts LEFT JOIN members m USING (member_id) LEFT JOIN latest u USING (member_id)
+    WHERE member_id NOT IN (SELECT member_id FROM member_labels WHERE is_fake)""",
+)
+
+
 def select_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' roots that really occur in the friendship graph."""
     vertices = edges.derive_vertices(read_table(spark, data_dir, "friendships"))

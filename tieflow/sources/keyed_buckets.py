@@ -3,15 +3,18 @@
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieflow.plans.checkpoints import union_all
 from tieflow.sources.files import create_marker, list_matches
 
 # The marker that commits a step is named with this and the table's number of buckets.
 _MARKER = "_COMMITTED-"
 
+_BUCKET = "bucket_no="
+
 
 class KeyedBuckets:
     """The rows of a DDL ``schema``, hashed by ``key``.
@@ -19,6 +22,9 @@ class KeyedBuckets:
     A step writes the buckets that it replaces to a new folder, and then a marker. A bucket is read from the last marked
     step that has it, so a stop at any moment changes nothing, and a read needs no join. Nothing is overwritten or
     removed. There must be only one writer at a time.
+
+    The number of buckets can be multiplied at any time, as in extendible hashing (Fagin et al., 1979). Until a new
+    bucket is first replaced, its rows are filtered out of the older, larger one that it was part of.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
@@ -30,36 +36,54 @@ class KeyedBuckets:
         return len(self._markers())
 
     def create(self, rows: DataFrame, buckets: int) -> None:
-        """Write the first rows, and fix the number of buckets."""
+        """Write the first rows, in a number of buckets."""
         if self.steps:
             raise FileExistsError(f"{self.path} already holds a table")
         self._commit(rows, buckets)
 
+    def split(self, factor: int) -> None:
+        """Cut every bucket into ``factor`` buckets. No row moves until its new bucket is replaced."""
+        if factor < 2:
+            raise ValueError("a bucket must be split into at least two")
+        create_marker(self.spark, f"{self._new_step()}/{_MARKER}{self._bucket_count() * factor}")
+
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """List the buckets in which some keys would lie. The table's number of buckets bounds the list."""
-        return [bucket for (bucket,) in keys.select(self._bucket(self._bucket_count())).distinct().collect()]
+        return [bucket for (bucket,) in keys.selectExpr(self._bucket(self._bucket_count())).distinct().collect()]
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """Read the current rows of some buckets, by default all. No other file is opened."""
+        """Read the current rows of some buckets, by default all. Only the files that hold them are opened."""
         committed, newest = self._markers(), {}
-        for step, folder in (path.split("/") for path in list_matches(self.spark, self.path, "step-*/bucket_no=*")):
+        for step, folder in (path.split("/") for path in list_matches(self.spark, self.path, f"step-*/{_BUCKET}*")):
             if step in committed:
-                newest[int(folder.removeprefix("bucket_no="))] = f"{self.path}/{step}/{folder}"
-        wanted = newest.keys() if buckets is None else newest.keys() & set(buckets)
-        return self.spark.read.schema(self._schema).parquet(*(newest[bucket] for bucket in sorted(wanted)))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Let ``rows`` be the whole content of every bucket that any of them lies in."""
-        self._commit(rows, self._bucket_count())
-
-    def _commit(self, rows: DataFrame, buckets: int) -> None:
-        folder = f"{self.path}/step-{self.steps:010d}-{uuid.uuid4().hex}"
-        placed = rows.to(self._schema).withColumn("bucket_no", self._bucket(buckets)).repartition("bucket_no")
+                newest[committed[step], int(folder.removeprefix(_BUCKET))] = f"{self.path}/{step}/{folder}"
+        count, reader, parts = max(committed.values(), default=0), self.spark.read.schema(self._schema), []
+        wanted = set(range(count) if buckets is None else buckets)
+        for written_as in sorted(set(committed.values()), reverse=True):
+            if found := sorted(bucket for bucket in wanted if (written_as, bucket % written_as) in newest):
+                rows = reader.parquet(*sorted({newest[written_as, bucket % written_as] for bucket in found}))
+                is_wanted = f"{self._bucket(count)} IN ({', '.join(map(str, found))})"
+                parts.append(rows if written_as == count else rows.where(is_wanted))
+                wanted.difference_update(found)
+        return union_all(parts or [reader.parquet()])
+
+    def replace(self, rows: DataFrame, buckets: Collection[int] = ()) -> None:
+        """Let ``rows`` be the whole content of every bucket that any of them lies in, and of the given ``buckets``."""
+        self._commit(rows, self._bucket_count(), buckets)
+
+    def _commit(self, rows: DataFrame, count: int, replaced: Collection[int] = ()) -> None:
+        folder = self._new_step()
+        placed = rows.to(self._schema).withColumn("bucket_no", F.expr(self._bucket(count))).repartition("bucket_no")
         placed.sortWithinPartitions("bucket_no", self._key).write.partitionBy("bucket_no").parquet(folder)
-        create_marker(self.spark, f"{folder}/{_MARKER}{buckets}")
+        for emptied in {f"{_BUCKET}{bucket}" for bucket in replaced} - set(list_matches(self.spark, folder, "*")):
+            create_marker(self.spark, f"{folder}/{emptied}/_EMPTY")
+        create_marker(self.spark, f"{folder}/{_MARKER}{count}")
+
+    def _new_step(self) -> str:
+        return f"{self.path}/step-{self.steps:010d}-{uuid.uuid4().hex}"
 
-    def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(F.col(self._key).cast(self._schema[self._key].dataType)), F.lit(buckets))
+    def _bucket(self, count: int) -> str:
+        return f"pmod(xxhash64(CAST(`{self._key}` AS {self._schema[self._key].dataType.simpleString()})), {count})"
 
     def _bucket_count(self) -> int:
         if not (markers := self._markers()):
