@@ -26,12 +26,14 @@ _WIDE_SHARE = 16
 _PULL_COST = 4
 
 
-def is_wide(network: Network, level: Checkpoint, value_columns: int) -> bool:
+def is_wide(network: Network, level: Checkpoint, value_columns: int, census: "Census | None") -> bool:
     """Tell whether a census beside the next level would be small compared with the work on it.
 
     Planning and compiling the further joins takes longer with every value column, so more rows must make up for it.
+    The level's own ``census`` bounds the rows of the next.
     """
-    if level.rows < WIDE_LEVEL_ROWS.of(network.spark) * max(1, value_columns) or "first_batch" not in level.totals:
+    rows = min(level.rows, census.rows.totals["unreached"]) if census else level.rows
+    if rows < WIDE_LEVEL_ROWS.of(network.spark) * max(1, value_columns) or "first_batch" not in level.totals:
         return False
     return level.rows * _WIDE_SHARE >= network.degrees.rows * _batches(level)
 

@@ -86,7 +86,8 @@ class LevelSearch(Search):
             if not frontier.rows:
                 break
             value_columns = len(self._kinds) * self.seeds.width
-            takes_census = len(levels) != max_hops and is_wide(self.network, frontier, value_columns)
+            census = self._censuses.get(len(levels) - 1)
+            takes_census = len(levels) != max_hops and is_wide(self.network, frontier, value_columns, census)
             level = self._next_level(adjacency, levels, frontier, takes_census)
             if not level.rows:
                 break
@@ -135,6 +136,7 @@ class LevelSearch(Search):
             .selectExpr(*STATE_KEYS, *self._kept_counts(), "missing", "degree"),
             **totals | census_totals(self.seeds.width),
             reached="count_if(lanes <> 0)",
+            unreached="count_if(missing <> 0)",
         )
         self._censuses[len(levels)] = Census(counted)
         return counted.where("lanes <> 0", counted.totals["reached"]).select("* EXCEPT (missing, degree)")
