@@ -32,6 +32,9 @@ _LABEL_DOUBT = 1e-3
 # There are more features than examples. The lasso share of the penalty silences those that only fit noise.
 _FIT = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 40, "tol": 1e-4}
 
+# Every task of the fit sends a whole gradient per iteration, which fewer non-zero features than this do not repay.
+_TASK_CELLS = 8_000_000
+
 
 class Labeller(NamedTuple):
     """Votes good if a signal lies in ``good``, bad if it lies outside ``tolerated``, and otherwise abstains.
@@ -141,14 +144,16 @@ def _fit_scorer(
         for batch in slices:
             prose = Prose(texts_of(batch))
             posterior = labels.posterior(votes_on(prose, labellers)).clip(_LABEL_DOUBT, 1 - _LABEL_DOUBT)
-            yield pa.record_batch({"features": _sparse_vectors(prose, len(batch), bits), "posterior": posterior})
+            features = _sparse_vectors(prose, len(batch), bits)
+            cells = features.field("indices").value_lengths()
+            yield pa.record_batch({"features": features, "posterior": posterior, "cells": cells})
 
-    schema = T.StructType().add("features", VectorUDT()).add("posterior", T.DoubleType())
-    described = checkpoint(map_slices(sample, describe, schema))
+    schema = T.StructType().add("features", VectorUDT()).add("posterior", T.DoubleType()).add("cells", T.IntegerType())
+    described = checkpoint(map_slices(sample, describe, schema), cells="sum(cells)")
     if not described.rows:
         return np.zeros(1 << bits), 0.0
     examples = described.df.selectExpr("features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")
-    tasks = sample.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(described.totals["cells"] / _TASK_CELLS)
     fitted = LogisticRegression(weightCol="weight", **_FIT).fit(examples.coalesce(tasks))
     return fitted.coefficients.toArray(), fitted.intercept
 
