@@ -3,6 +3,8 @@
 Inside a block, each pair of vertices sends as many units as the product of their weights. A block of one link needs no
 search. One of checked size is copied to as many tasks as its work warrants, and each searches from a share of its
 vertices. The rest are renumbered into one network, in which they no longer touch, and searched by joins.
+
+Twins see a block alike, so in a costly block one search serves a whole class of them.
 """
 
 import math
@@ -17,9 +19,10 @@ from tieflow.operators.network import Network
 from tieflow.operators.per_component import InTask, map_whole_groups, work_per_task
 from tieflow.operators.search_state import Detail
 from tieflow.operators.seeds import Seeds, Weights
+from tieflow.operators.twins import Twins
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
-from tieflow.plans.joins import attach
-from tieflow.plans.limits import COMPONENT_EDGES
+from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.limits import COMPONENT_EDGES, TWIN_EDGES
 from tieflow.tasks import blocks as in_task
 from tieflow.tasks.division import MOST_WEAR
 
@@ -29,11 +32,18 @@ _SLICES_PER_TASK = 4
 _IS_WORN = f"wear > {MOST_WEAR} * score"
 
 
-def score_blocks(blocks: Blocks) -> Checkpoint:
-    """Score the links of whole blocks as the network that they came from would: ``(src, dst, betweenness)``."""
-    plan = BlockPlan(blocks)
+def score_blocks(blocks: Blocks, twin_edges: int | None = None) -> Checkpoint:
+    """Score the links of whole blocks as the network that they came from would: ``(src, dst, betweenness)``.
+
+    Twins are looked for in blocks of at least ``twin_edges`` links, which by default is the session's limit.
+    """
+    plan, flows = BlockPlan(blocks), []
+    costly = max(2, TWIN_EDGES.of(plan.links.spark) if twin_edges is None else twin_edges)
+    if (plan.links.totals["largest"] or 0) >= costly:
+        flows.append(_flows_by_twins(plan.links.where(f"block_edges >= {costly}")))
+        plan = BlockPlan(Blocks(plan.links.df.where(f"block_edges < {costly}")))
     bridges = plan.links.df.where("block_edges = 1")
-    flows = [bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow")]
+    flows.append(bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow"))
     if plan.work:
         flows.append(plan.in_tasks(in_task.loads))
     if large := plan.large_blocks():
@@ -64,14 +74,7 @@ def score_gains(blocks: Blocks) -> DataFrame:
     That takes a search only from each vertex that has gained; ``searches`` says how many of these a block has.
     """
     sums = {f"{end}_weight": F.expr(f"2 * {end}_weight - {end}_gain") for end in ("src", "dst")}
-    plan = BlockPlan(Blocks(blocks.links.withColumns(sums)), searches="searches")
-    flows = [plan.in_tasks(in_task.gain_loads)]
-    if large := plan.large_blocks():
-        ends = large.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
-        gains = checkpoint(ends.where("weight > 0").distinct())
-        roots = gains.df.selectExpr("id AS root")
-        flows.append(large.named(flows_by_joins(large.network(), roots, weights=Weights(large.weights, gains))))
-    return sum_flows(union_all(flows)).selectExpr("src", "dst", "flow / 2 AS change")
+    return _flows_from_gains(blocks.links.withColumns(sums)).selectExpr("src", "dst", "flow / 2 AS change")
 
 
 def with_sound_scores(links: DataFrame) -> Checkpoint:
@@ -118,6 +121,37 @@ class BlockPlan:
         return SeparateBlocks(Blocks(self.links.df.where(f"block_edges > {self._limit}"))) if is_needed else None
 
 
+def _flows_from_gains(links: DataFrame) -> DataFrame:
+    """Sum the flow from the vertices with a gain, each of which sends that times the weight of its target."""
+    plan = BlockPlan(Blocks(links), searches="searches")
+    flows = [plan.in_tasks(in_task.gain_loads)]
+    if large := plan.large_blocks():
+        ends = large.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
+        gains = checkpoint(ends.where("weight > 0").distinct())
+        roots = gains.df.selectExpr("id AS root")
+        flows.append(large.named(flows_by_joins(large.network(), roots, weights=Weights(large.weights, gains))))
+    return sum_flows(union_all(flows))
+
+
+def _flows_by_twins(links: Checkpoint) -> DataFrame:
+    """Let the leader of each class of twins send for all of it, and average the flow over the links of two classes.
+
+    Those links have equal scores, and every twin puts the same total on them as its leader does.
+    """
+    twins = Twins(links, BLOCK)
+    senders = twins.with_sizes().selectExpr(*BLOCK, "id", "leader", "IF(id = leader, twins * weight, 0) AS gain")
+    searches = checkpoint(twins.vertices.df.groupBy(*BLOCK).agg(F.expr("count_if(id = leader) AS searches")))
+    ends = attach_ends(links.df, checkpoint(senders), also_on=BLOCK)
+    sending = checkpoint(attach(ends, searches, BLOCK, keys=links.df.select(*BLOCK))).df
+    flows = checkpoint(_flows_from_gains(sending.drop("src_leader", "dst_leader")))
+
+    pair = {"low": F.least("src_leader", "dst_leader"), "high": F.greatest("src_leader", "dst_leader")}
+    placed = sending.withColumns(pair).select("src", "dst", *BLOCK, *pair)
+    loaded = placed.join(flows.hinted(), ["src", "dst"], "left")
+    means = checkpoint(loaded.groupBy(*BLOCK, *pair).agg(F.expr("avg(coalesce(flow, 0)) AS flow")))
+    return attach(placed, means, [*BLOCK, *pair]).select("src", "dst", "flow")
+
+
 def _smaller_sides(blocks: SeparateBlocks, network: Network) -> DataFrame:
     """List, as ``root``, the vertices of each block that are nearer to one end of its lost link: the fewer ones."""
     ends = blocks.links.df.where("is_gone").selectExpr("0L AS batch", "posexplode(array(src, dst)) AS (lane, root)")

@@ -35,6 +35,9 @@ TASK_ROWS = Limit("spark.tieflow.taskRows", 1_000_000)
 # The largest component, in edges, that is searched inside tasks. Larger ones are searched by joins.
 COMPONENT_EDGES = Limit("spark.tieflow.componentEdges", 250_000)
 
+# A block with at least this many edges is searched from only one vertex of each class of twins.
+TWIN_EDGES = Limit("spark.tieflow.twinEdges", 50_000)
+
 # The most search work, in roots times edges, that one task takes on.
 TASK_WORK = Limit("spark.tieflow.taskWork", 50_000_000)
 
