@@ -5,6 +5,7 @@ end of each edge; a null is not sent.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,33 @@ def active_edges(edges: DataFrame, active: DataFrame, directions: Sequence[str]
     )
 
 
+@dataclass(frozen=True, eq=False)
+class Rules:
+    """What edges send and what vertices make of it. The fields are the arguments of ``propagate``."""
+
+    initial_message: Column
+    merge: Column
+    update: Mapping[str, Column]
+    to_src: Column | None = None
+    to_dst: Column | None = None
+    direction: str = "either"
+
+    def __post_init__(self) -> None:
+        _activity(self.direction)
+
+    def started(self, vertices: DataFrame) -> DataFrame:
+        """Update vertices with the initial message, as round 0."""
+        return self._updated(vertices.withColumn("message", self.initial_message), 0)
+
+    def delivered(self, triplets: DataFrame, vertices: Checkpoint, round_no: int) -> DataFrame:
+        """Send along some edges, and return those of the ``vertices`` that receive anything, updated."""
+        merged = _send(triplets, self.to_src, self.to_dst).groupBy("id").agg(self.merge.alias("message"))
+        return self._updated(merged.join(vertices.hinted(), "id"), round_no)
+
+    def _updated(self, receivers: DataFrame, round_no: int) -> DataFrame:
+        return receivers.withColumn("round_no", F.lit(round_no)).withColumns(dict(self.update)).drop("message")
+
+
 def propagate(
     graph: PropertyGraph,
     initial_message: Column,
@@ -73,28 +101,35 @@ def propagate(
 
     Once few vertices are active, a round reads only the ends of their edges and writes only its receivers.
     """
-    _activity(direction)
+    rules = Rules(initial_message, merge, update, to_src, to_dst, direction)
+    active = checkpoint(rules.started(graph.vertices))
+    state = LayeredTable(active, ["id"])
+    run_rounds(rules, graph.edges, state, active, max_rounds=max_rounds)
+    return PropertyGraph(state.current().df.drop("round_no"), graph.edges)
 
-    def updated(receivers: DataFrame, round_no: int) -> DataFrame:
-        return receivers.withColumn("round_no", F.lit(round_no)).withColumns(dict(update)).drop("message")
 
-    active = checkpoint(updated(graph.vertices.withColumn("message", initial_message), 0))
-    state, rounds_done = LayeredTable(active, ["id"]), 0
-    with RepeatedJoin(graph.edges, ["src"]) as by_src, RepeatedJoin(graph.edges, ["dst"]) as by_dst:
+def run_rounds(
+    rules: Rules,
+    edges: DataFrame,
+    state: LayeredTable,
+    active: Checkpoint,
+    rounds_done: int = 0,
+    max_rounds: int | None = None,
+) -> None:
+    """Write to ``state`` the rounds after ``rounds_done``, the one that delivered to the ``active`` vertices."""
+    with RepeatedJoin(edges, ["src"]) as by_src, RepeatedJoin(edges, ["dst"]) as by_dst:
         edges_at = {"src": by_src, "dst": by_dst}
         while active.rows and rounds_done != max_rounds:
             vertices = state.current()
             if not vertices.is_small and not state.is_busy:
-                vertices = state.look_up(_ends_of_active(edges_at, active, direction))
+                vertices = state.look_up(_ends_of_active(edges_at, active, rules.direction))
             flagged = vertices.select("*", f"round_no = {rounds_done} AS is_active")
             if vertices.is_small:
-                triplets = attach_ends(graph.edges, flagged).where(DIRECTIONS[direction])
+                triplets = attach_ends(edges, flagged).where(DIRECTIONS[rules.direction])
             else:
-                triplets = _triplets_of_active(edges_at, flagged, active, direction if rounds_done else "out")
-            merged = _send(triplets, to_src, to_dst).groupBy("id").agg(merge.alias("message"))
+                triplets = _triplets_of_active(edges_at, flagged, active, rules.direction if rounds_done else "out")
             rounds_done += 1
-            active = state.write(updated(merged.join(vertices.hinted(), "id"), rounds_done))
-    return PropertyGraph(state.current().df.drop("round_no"), graph.edges)
+            active = state.write(rules.delivered(triplets, vertices, rounds_done))
 
 
 def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0) -> DataFrame:

@@ -106,6 +106,12 @@ def checkpoint(df: DataFrame, **totals: str) -> Checkpoint:
     return measured
 
 
+def measure(stored: DataFrame) -> Checkpoint:
+    """Measure rows that already lie in durable files, without copying them."""
+    rows, variable_bytes = stored.selectExpr("count(1)", _variable_bytes(stored.schema)).first()
+    return Checkpoint(stored, rows, variable_bytes or 0, {})
+
+
 def detach(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Return the rows of ``df`` as a new source in ``spark``, free of its plan, estimates and session settings."""
     rows = df._jdf.queryExecution().toRdd()
