@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tieflow.jobs.stored_blocks import BlockScoreTable, store_blocks
 from tieflow.jobs.stored_network import store_network
+from tieflow.jobs.stored_propagation import StoredPropagation
 from tieflow.jobs.stored_shards import StoredShards, store_shards
-from tieflow.operators import betweenness, block_measures, blocks, messages, paths
+from tieflow.operators import betweenness, block_measures, block_scores, blocks, messages, paths, twins
 from tieflow.operators.changes import ties_after
 from tieflow.operators.network import Network
+from tieflow.operators.property_graph import build_graph
 from tieflow.operators.sharded_graph import ShardedGraph
 from tieflow.plans.checkpoints import checkpoint, new_folder, shuffle_partitions
 from tieflow.queries import sql_parts as sql
@@ -83,6 +85,29 @@ BLOCK_VERTEX_BETWEENNESS_SQL = sql.statement(
 )
 
 
+def twin_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whom their friendships cannot tell apart, such as accounts that follow the same few others."""
+    return twins.twin_classes(friend_network(spark, data_dir))
+
+
+TWIN_CLASSES_SQL = sql.statement(
+    sql.graph("friendships"),
+    "circles AS (SELECT id, list(nbr) AS friends FROM arcs GROUP BY id)",
+    """SELECT id, least(min(id) OVER unlinked, min(id) OVER linked) AS leader,
+      greatest(count(*) OVER unlinked, count(*) OVER linked) AS twins
+    FROM circles
+    WINDOW unlinked AS (PARTITION BY list_sort(friends)), linked AS (PARTITION BY list_sort(friends || [id]))""",
+)
+
+
+def twin_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact betweenness of the contact ties, from one search per class of twins in each block."""
+    return block_scores.score_blocks(blocks.split_into_blocks(contact_network(spark, data_dir)), twin_edges=2).df
+
+
+TWIN_BETWEENNESS_SQL = sql.simple_scores("contacts")
+
+
 def refresh_block_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores of the contacts after the change feed, for which only changed blocks are searched again."""
     table = _scored_contacts(spark, data_dir)
@@ -118,6 +143,32 @@ FROM (
   GROUP BY ALL)"""
 
 
+def propagate_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id that reaches each contact, before and after the feed's added ties join the stored graph."""
+    rules = messages.Rules(
+        initial_message=F.col("id"),
+        merge=F.min("message"),
+        update={"label": F.col("message")},
+        to_src=F.expr("IF(dst_label < src_label, dst_label, NULL)"),
+        to_dst=F.expr("IF(src_label < dst_label, src_label, NULL)"),
+    )
+    path = new_folder(spark, "labels")
+    labels = StoredPropagation(spark, path, rules, "id BIGINT, label BIGINT", "src BIGINT, dst BIGINT")
+    labels.extend(build_graph(read_table(spark, data_dir, "contacts")))
+    before = labels.read().vertices.withColumnRenamed("label", "previous_label")
+    labels.extend(build_graph(read_table(spark, data_dir, "contact_events").where("kind = 'add'")))
+    return labels.read().vertices.join(before, "id", "left")
+
+
+_LABELS = (sql.COMPONENTS, "SELECT id, component FROM components")
+_GROWN_CONTACTS = "(SELECT src, dst FROM contacts UNION ALL SELECT src, dst FROM contact_events WHERE kind = 'add')"
+
+PROPAGATE_ADDITIONS_SQL = f"""
+SELECT id, n.component AS label, o.component AS previous_label
+FROM ({sql.statement(sql.graph(_GROWN_CONTACTS), *_LABELS)}) n
+LEFT JOIN ({sql.statement(sql.graph("contacts"), *_LABELS)}) o USING (id)"""
+
+
 def shard_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The friendships as read back from seven stored shards of equal size that share few members."""
     return _friend_shards(spark, data_dir).edges.select("src", "dst", "shard")
