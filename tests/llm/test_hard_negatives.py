@@ -1,6 +1,7 @@
 """Hard-negative mining, against the products of all pairs."""
 
 import math
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -15,6 +16,7 @@ from tests.llm.test_search import ODD, UNUSABLE, ZERO, clustered
 from tieflow.llm import threshold_join
 from tieflow.llm.hard_negatives import mine_hard_negatives
 from tieflow.llm.threshold_join import InvertedIndex, Vectors, Windows, fill_windows
+from tieflow.llm.vector_copies import fill_once_per_copy
 
 
 def table(spark, rows, label_type="INT"):
@@ -54,6 +56,29 @@ def test_lowered_thresholds_find_the_best_rows_of_any_window(seed, width, densit
     assert sorted(row for columns in found for row in zip(*columns, strict=True)) == sorted(expected)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.integers(0, 10_000), st.integers(1, 3), st.integers(1, 4), st.sampled_from([3, 1_000]), st.booleans())
+def test_setting_copies_aside_changes_no_answer(seed, width, k, distinct_ids, same_label):
+    draw = np.random.default_rng(seed)
+    values, labels = draw.integers(0, 2, (120, width)) * 1.0, draw.integers(2, size=120)
+    rows = Vectors.measure(draw.integers(distinct_ids, size=120), labels, values)
+    anchors, stored, lows = rows.take(np.arange(20)), rows.take(np.arange(10, 120)), draw.integers(0, 3, 50)
+    windows = Windows(np.sort(draw.integers(20, size=50)), lows, lows + draw.integers(-1, 3, 50))
+    fill = partial(fill_windows, k=k, same_label=same_label, depths=(0.5, 1))
+    expected = sorted(row for columns in fill(anchors, stored, windows) for row in zip(*columns, strict=True))
+    assert sorted(zip(*fill_once_per_copy(anchors, stored, windows, k, fill), strict=True)) == expected
+
+
+def test_thousands_of_copies_are_joined_as_a_few():
+    stored = measured(np.ones((5_000, 4)), np.zeros(5_000, int))
+    windows = Windows(np.arange(5_000), np.zeros(5_000, int), np.full(5_000, 4))
+    fill = Mock(wraps=partial(fill_windows, k=2, same_label=True, depths=[1]))
+    _, vec_id, _ = fill_once_per_copy(stored, stored, windows, 2, fill)
+    assert vec_id.reshape(-1, 2).tolist() == [[1, 2], [0, 2], *[[0, 1]] * 4_998]
+    _, joined, asked = fill.call_args.args
+    assert (len(joined.ids), len(asked.anchor)) == (4, 5)
+
+
 def test_a_high_threshold_omits_dimensions_and_leaves_few_pairs_to_verify():
     stored = measured(np.random.default_rng(0).integers(-40, 41, (2_000, 64)))
     anchors, typical = stored.take(np.arange(20)), np.median(stored.norms)

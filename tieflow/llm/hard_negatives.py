@@ -9,6 +9,7 @@ beat, so that pruning tightens as the table grows and a wave returns only a few
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tieflow.llm.frames import only
 from tieflow.llm.leaders import SATURATED, as_matrix
 from tieflow.llm.limits import BLOCK_BYTES
 from tieflow.llm.threshold_join import Triples, Vectors, Windows, fill_windows
+from tieflow.llm.vector_copies import fill_once_per_copy
 from tieflow.llm.vectors import finite_vectors
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, shuffle_partitions
 from tieflow.plans.ordering import top_per_group
@@ -146,11 +148,10 @@ def _match(
     window_no, low, high = (field.to_numpy() for field in lists.flatten().flatten())
     windows = Windows(owners(bounds_of(lists.value_lengths().to_numpy())), low, high)
 
-    found = [(low[:0], low[:0], low[:0])]
+    window = vec_id = score = low[:0]
     if len(probes) and len(shard):
-        search = _fill_by_label if same_label else fill_windows
-        found += search(*_measure(probes, shard, width, scale), windows, k, same_label, depths)
-    window, vec_id, score = map(np.concatenate, zip(*found, strict=True))
+        fill = partial(_fill_by_label if same_label else fill_windows, k=k, same_label=same_label, depths=depths)
+        window, vec_id, score = fill_once_per_copy(*_measure(probes, shard, width, scale), windows, k, fill)
     asked = probes.select(["anchor_no", "vec_id"]).take(windows.anchor[window])
     names = ["anchor_no", "anchor_id", "window_no", "vec_id", "score"]
     return pa.table([*asked.columns, window_no[window], vec_id, score], names)
