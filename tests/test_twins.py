@@ -10,6 +10,7 @@ from tests.brute_force import Graph
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import ODD_ROWS, chain, clique, edge_table, many_random_graphs, simple_network
 from tieflow.operators import block_scores
+from tieflow.operators.block_measures import block_vertex_betweenness
 from tieflow.operators.block_scores import score_blocks
 from tieflow.operators.blocks import split_into_blocks
 from tieflow.operators.network import Network
@@ -75,3 +76,11 @@ def test_a_block_too_large_for_a_task_is_searched_from_its_leaders_alone(spark,
     monkeypatch.setattr(block_scores, "flows_by_joins", searching := Mock(wraps=block_scores.flows_by_joins))
     assert_same_rows(score_blocks(blocks).df, [(*edge, score) for edge, score in Graph(rows).scores.items()])
     assert [call.args[1].count() for call in searching.call_args_list] == [3]
+
+
+@pytest.mark.parametrize("task_edges", [30, 1_000])
+def test_one_search_per_class_gives_the_exact_vertex_scores(spark, set_limits, task_edges):
+    blocks = split_into_blocks(Network.multigraph(edge_table(spark, MIXED)))
+    from_every_vertex = rows_of(block_vertex_betweenness(blocks))
+    set_limits({limits.COMPONENT_EDGES: task_edges})
+    assert_same_rows(block_vertex_betweenness(blocks, twin_edges=5), from_every_vertex)

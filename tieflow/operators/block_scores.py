@@ -19,9 +19,9 @@ from tieflow.operators.network import Network
 from tieflow.operators.per_component import InTask, map_whole_groups, work_per_task
 from tieflow.operators.search_state import Detail
 from tieflow.operators.seeds import Seeds, Weights
-from tieflow.operators.twins import Twins
+from tieflow.operators.twins import BlockTwins
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
-from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.joins import attach
 from tieflow.plans.limits import COMPONENT_EDGES, TWIN_EDGES
 from tieflow.tasks import blocks as in_task
 from tieflow.tasks.division import MOST_WEAR
@@ -37,13 +37,11 @@ def score_blocks(blocks: Blocks, twin_edges: int | None = None) -> Checkpoint:
 
     Twins are looked for in blocks of at least ``twin_edges`` links, which by default is the session's limit.
     """
-    plan, flows = BlockPlan(blocks), []
-    costly = max(2, TWIN_EDGES.of(plan.links.spark) if twin_edges is None else twin_edges)
-    if (plan.links.totals["largest"] or 0) >= costly:
-        flows.append(_flows_by_twins(plan.links.where(f"block_edges >= {costly}")))
-        plan = BlockPlan(Blocks(plan.links.df.where(f"block_edges < {costly}")))
+    plan, twins = BlockPlan(blocks).split_off_costly(twin_edges)
     bridges = plan.links.df.where("block_edges = 1")
-    flows.append(bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow"))
+    flows = [bridges.selectExpr("src", "dst", "2D * src_weight * dst_weight / copies AS flow")]
+    if twins:
+        flows.append(twins.link_means(_flows_from_gains(twins.led.links)))
     if plan.work:
         flows.append(plan.in_tasks(in_task.loads))
     if large := plan.large_blocks():
@@ -102,6 +100,14 @@ class BlockPlan:
         self.links = checkpoint(blocks.links, work=work, largest="max(block_edges)")
         self.work = self.links.totals["work"] or 0
 
+    def split_off_costly(self, twin_edges: int | None) -> tuple["BlockPlan", BlockTwins | None]:
+        """Plan the blocks of fewer than ``twin_edges`` links, and find the twins of the others, if there are any."""
+        least = max(2, TWIN_EDGES.of(self.links.spark) if twin_edges is None else twin_edges)
+        if (self.links.totals["largest"] or 0) < least:
+            return self, None
+        cheap = BlockPlan(Blocks(self.links.df.where(f"block_edges < {least}")), self._searches)
+        return cheap, BlockTwins(self.links.where(f"block_edges >= {least}"))
+
     def in_tasks(self, search: InTask, schema: str = "src BIGINT, dst BIGINT, flow DOUBLE") -> DataFrame:
         """Deal the roots of every block that fits over ``slices``, and run ``search`` on each."""
         task_work = work_per_task(self.links.spark, self.work)
@@ -126,32 +132,12 @@ def _flows_from_gains(links: DataFrame) -> DataFrame:
     plan = BlockPlan(Blocks(links), searches="searches")
     flows = [plan.in_tasks(in_task.gain_loads)]
     if large := plan.large_blocks():
-        ends = large.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
-        gains = checkpoint(ends.where("weight > 0").distinct())
+        gains = large.senders()
         roots = gains.df.selectExpr("id AS root")
         flows.append(large.named(flows_by_joins(large.network(), roots, weights=Weights(large.weights, gains))))
     return sum_flows(union_all(flows))
 
 
-def _flows_by_twins(links: Checkpoint) -> DataFrame:
-    """Let the leader of each class of twins send for all of it, and average the flow over the links of two classes.
-
-    Those links have equal scores, and every twin puts the same total on them as its leader does.
-    """
-    twins = Twins(links, BLOCK)
-    senders = twins.with_sizes().selectExpr(*BLOCK, "id", "leader", "IF(id = leader, twins * weight, 0) AS gain")
-    searches = checkpoint(twins.vertices.df.groupBy(*BLOCK).agg(F.expr("count_if(id = leader) AS searches")))
-    ends = attach_ends(links.df, checkpoint(senders), also_on=BLOCK)
-    sending = checkpoint(attach(ends, searches, BLOCK, keys=links.df.select(*BLOCK))).df
-    flows = checkpoint(_flows_from_gains(sending.drop("src_leader", "dst_leader")))
-
-    pair = {"low": F.least("src_leader", "dst_leader"), "high": F.greatest("src_leader", "dst_leader")}
-    placed = sending.withColumns(pair).select("src", "dst", *BLOCK, *pair)
-    loaded = placed.join(flows.hinted(), ["src", "dst"], "left")
-    means = checkpoint(loaded.groupBy(*BLOCK, *pair).agg(F.expr("avg(coalesce(flow, 0)) AS flow")))
-    return attach(placed, means, [*BLOCK, *pair]).select("src", "dst", "flow")
-
-
 def _smaller_sides(blocks: SeparateBlocks, network: Network) -> DataFrame:
     """List, as ``root``, the vertices of each block that are nearer to one end of its lost link: the fewer ones."""
     ends = blocks.links.df.where("is_gone").selectExpr("0L AS batch", "posexplode(array(src, dst)) AS (lane, root)")

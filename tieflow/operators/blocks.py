@@ -75,6 +75,13 @@ class SeparateBlocks:
         """Make a network of the renumbered links that meet a condition."""
         return Network(self.links.where(condition).select(*self._columns))
 
+    def senders(self) -> Checkpoint:
+        """Weigh the roots by their ``gain``, leaving out those without one, or else as the targets are weighed."""
+        if "src_gain" not in self._columns:
+            return self.weights
+        ends = self.links.df.selectExpr("stack(2, src_number, src_gain, dst_number, dst_gain) AS (id, weight)")
+        return checkpoint(ends.where("weight > 0").distinct())
+
     def named(self, flows: Checkpoint) -> DataFrame:
         """Give flows between numbers their links' own ids again."""
         return self.links.df.join(flows.hinted(), ["src", "dst"]).selectExpr("src_id AS src", "dst_id AS dst", "flow")

@@ -9,10 +9,12 @@ twins apart, but never put other vertices together.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieflow.operators.blocks import BLOCK, Blocks
 from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach, attach_ends
@@ -80,9 +82,47 @@ class Twins:
         return f"xxhash64({', '.join([neighbour, *self._traits])})"
 
 
+class BlockTwins(Twins):
+    """The twins inside blocks, where the leader of each class is searched from in place of all of it.
+
+    Every twin puts the same total traffic on a class, or on the links between two, as its leader does. The members of
+    either have equal scores, so the mean of what the leaders send over them is exact.
+    """
+
+    def __init__(self, links: Checkpoint):
+        super().__init__(links, BLOCK)
+
+    @cached_property
+    def led(self) -> Blocks:
+        """The blocks with their number of ``searches``, and at each end its ``leader`` and the ``gain`` it sends."""
+        senders = self.with_sizes().selectExpr(*BLOCK, "id", "leader", "IF(id = leader, twins * weight, 0) AS gain")
+        searches = checkpoint(self.vertices.df.groupBy(*BLOCK).agg(F.expr("count_if(id = leader) AS searches")))
+        ends = attach_ends(self._links.df, checkpoint(senders), also_on=BLOCK)
+        return Blocks(checkpoint(attach(ends, searches, BLOCK, keys=self._links.df.select(*BLOCK))).df)
+
+    def link_means(self, flows: DataFrame) -> DataFrame:
+        """Even out ``(src, dst, flow)`` over the links between the same two classes."""
+        pair = {"low": F.least("src_leader", "dst_leader"), "high": F.greatest("src_leader", "dst_leader")}
+        links = self.led.links.withColumns(pair).select("src", "dst", *BLOCK, *pair)
+        return _means(links, flows, "flow", [*BLOCK, *pair])
+
+    def vertex_means(self, passing: DataFrame) -> DataFrame:
+        """Even out ``(block_src, block_dst, id, passing)`` over the twins of each class."""
+        return _means(self.vertices.df, passing, "passing", [*BLOCK, "leader"])
+
+
 def twin_classes(network: Network) -> DataFrame:
     """Give every vertex with a link the smallest id and the size of its class of twins: ``(id, leader, twins)``."""
     if network.is_directed:
         raise ValueError("twins are found only in an undirected network")
     links = network.edges.where("src <> dst").select("*", "1 AS src_weight", "1 AS dst_weight")
     return Twins(links).with_sizes().select("id", "leader", "twins")
+
+
+def _means(members: DataFrame, shares: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
+    """Give all members of a group an equal part of its shares, whose other columns name a member."""
+    key = shares.drop(value).columns
+    sums = checkpoint(shares.groupBy(*key).agg(F.sum(value).alias(value)))
+    mean = F.expr(f"avg(coalesce({value}, 0)) AS {value}")
+    means = checkpoint(members.join(sums.hinted(), key, "left").groupBy(*group).agg(mean))
+    return attach(members, means, group).select(*key, value)

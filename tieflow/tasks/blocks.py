@@ -70,17 +70,21 @@ def gain_loads(rows: Columns) -> Iterator[pa.RecordBatch]:
 
 
 def passing_loads(rows: Columns) -> Iterator[pa.RecordBatch]:
-    """Sum, per vertex, the weighted flow from the others in a ``slice`` that goes on beyond it: ``(id, passing)``."""
+    """Sum, as ``passing``, the flow that goes on beyond each vertex of a block, from the others in a ``slice``.
+
+    They send in proportion to their ``gain`` if the rows have one, and else to their weight.
+    """
     pack = Pack(rows["group"], rows["src"], rows["dst"], np.ones(len(rows["src"]), dtype=bool))
     weight, copies = _by_vertex(rows, pack, "weight"), rows["copies"].astype(float)
-    roots, passing = _own_slice(rows, pack, np.arange(len(pack.ids))), np.zeros(len(pack.ids))
+    sent = _by_vertex(rows, pack, "gain") if "src_gain" in rows else weight
+    roots, passing = _own_slice(rows, pack, np.flatnonzero(sent)), np.zeros(len(pack.ids))
     for run in pack.blocks(roots):
         sweep = Sweep(pack, roots[run])
-        paths, demand = sweep.count_scaled_paths(copies), weight[sweep.vertex] * weight[roots[run]][sweep.search]
+        paths, demand = sweep.count_scaled_paths(copies), weight[sweep.vertex] * sent[roots[run]][sweep.search]
         onward = sweep.pull_back(demand, paths, copies) - demand / paths
         onward[sweep.origin] = 0
         np.add.at(passing, sweep.vertex, paths * onward)
-    yield pa.record_batch({"id": pack.ids, "passing": passing})
+    yield pa.record_batch(_vertex_names(rows, pack) | {"passing": passing})
 
 
 def distance_sums(rows: Columns) -> Iterator[pa.RecordBatch]:
@@ -94,8 +98,11 @@ def distance_sums(rows: Columns) -> Iterator[pa.RecordBatch]:
         hops, root = sweep.hops(), roots[run][sweep.search]
         np.add.at(total, sweep.vertex, hops * weight[root])
         np.maximum.at(farthest, sweep.vertex, np.where(hops > 0, hops + lift[root], 0))
-    names = {name: rows[name][_row_at(pack)] for name in ("block_src", "block_dst")}
-    yield pa.record_batch(names | {"id": pack.ids, "total": total, "farthest": farthest})
+    yield pa.record_batch(_vertex_names(rows, pack) | {"total": total, "farthest": farthest})
+
+
+def _vertex_names(rows: Columns, pack: Pack) -> Columns:
+    return {name: rows[name][_row_at(pack)] for name in ("block_src", "block_dst")} | {"id": pack.ids}
 
 
 def _own_slice(rows: Columns, pack: Pack, vertices: np.ndarray) -> np.ndarray:
