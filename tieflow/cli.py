@@ -9,11 +9,12 @@ from tieflow.jobs.loading import load_graph, validate_edge_lists
 from tieflow.jobs.resumable import ResumableScoring
 from tieflow.jobs.scoring import score_each_file, score_edge_lists, score_edges
 from tieflow.jobs.stored_blocks import BlockScoreTable, StoredBlocks, store_blocks
-from tieflow.jobs.stored_network import StoredNetwork, index_edge_lists
+from tieflow.jobs.stored_network import StoredNetwork, extend_index, index_edge_lists
 from tieflow.jobs.stored_shards import store_shards
 from tieflow.operators.network import Network
 from tieflow.operators.paths import shortest_path_counts
 from tieflow.operators.roots import Roots
+from tieflow.operators.twins import twin_classes
 from tieflow.session import session_builder
 from tieflow.sources.edge_lists import read_lines, read_numbered_lines
 from tieflow.sources.files import require_apart
@@ -74,6 +75,16 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     index_edge_lists(spark, args.input, args.output, args.quarantine, args.buckets)
 
 
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a network that index wrote together with a further folder of edge lists, parsing only that folder."""
+    extend_index(spark, args.stored, args.input, args.output, args.quarantine)
+
+
+def _twins(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a Parquet table that groups the vertices of a stored network which have the same neighbours."""
+    replace_table(twin_classes(StoredNetwork(spark, args.input)), args.output)
+
+
 def _distances(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search a stored network, and write a Parquet table of each root's distances and numbers of shortest paths."""
     replace_table(shortest_path_counts(StoredNetwork(spark, args.input), _roots(spark, args)), args.output)
@@ -120,11 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     command("validate", _validate)
     index, distances = command("index", _index), command("distances", _distances)
+    extend = command("extend", _extend)
+    command("twins", _twins)
     command("split", _split)
     command("measure-blocks", _measure_blocks)
     score_blocks, shard = command("score-blocks", _score_blocks), command("shard", _shard)
 
-    for subparser in (score, load, index):
+    for subparser in (score, load, index, extend):
         subparser.add_argument("--quarantine", metavar="PATH", help="set malformed lines aside here instead of failing")
     for subparser in (score, score_table):
         subparser.add_argument("--single-file", action="store_true", help="write one part file; for small results")
@@ -135,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--batches", type=int, default=16, help="how many batches to deal the roots into")
     resume.add_argument("--stop-after", type=int, metavar="N", help="stop after N batches")
     index.add_argument("--buckets", type=int, metavar="N", help="how many buckets to write; by default, by size")
+    extend.add_argument("--stored", required=True, metavar="PATH", help="the network to start from; it stays as it is")
     sizes = {"type": int, "nargs": 2, "default": (), "metavar": ("MIN", "MAX")}
     score_blocks.add_argument("--sizes", **sizes, help="score only the blocks with MIN to MAX edges")
     shard.add_argument("--shards", type=int, required=True, metavar="N", help="how many shards to write")

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieflow.operators.components import connected_components
 from tieflow.operators.network import Network
-from tieflow.plans.checkpoints import Checkpoint
-from tieflow.plans.joins import MAX_HOT_KEYS, PartitionedJoin, RepeatedJoin
+from tieflow.plans.checkpoints import Checkpoint, checkpoint
+from tieflow.plans.joins import MAX_HOT_KEYS, PartitionedJoin, RepeatedJoin, attach, attach_ends
 from tieflow.plans.limits import BUCKET_ROWS, HOT_KEY_ROWS, LEAST_TASK_ROWS
 from tieflow.sources.bucketed import allowed_buckets, read_bucketed, write_bucketed
 from tieflow.sources.edge_lists import read_edge_list
@@ -28,7 +29,7 @@ class StoredNetwork(Network):
     def __init__(self, spark: SparkSession, path: str):
         layout = spark.read.parquet(f"{path}/layout").first()
         self._salted = read_bucketed(spark, f"{path}/arcs", layout.arc_schema, _BUCKET_KEYS, layout.buckets)
-        self._salts = _salts_of(layout.hubs)
+        self._salts, self.buckets = _salts_of(layout.hubs), layout.buckets
         self.arcs = self._salted.drop("_salt")
         links = self.arcs.withColumnsRenamed({"id": "src", "nbr": "dst"})
         self.links = links if layout.is_directed else links.where("src < dst")
@@ -58,21 +59,84 @@ class StoredNetwork(Network):
 
 def store_network(network: Network, path: str, buckets: int | None = None) -> StoredNetwork:
     """Write a network to a path that holds nothing yet. By default the number of ``buckets`` follows its size."""
-    spark, degrees = network.spark, network.degrees
+    require_unused(network.spark, path)
+    degrees = network.degrees
+    buckets = buckets or _bucket_count(network.spark, degrees.totals["ends"])
+    layout = {"buckets": buckets, "is_directed": network.is_directed, "edges": network.edges.rows}
+    return _write(path, layout, degrees, network.with_component(degrees.df), network.arcs)
+
+
+def extend_network(stored: StoredNetwork, added: Network, path: str, parallel: bool = False) -> StoredNetwork:
+    """Write a stored network with further edges to a path that holds nothing yet. The stored one stays as it is.
+
+    A pair that both have keeps its smaller length, and the copies of both if edges are ``parallel``. Components are
+    merged along the added edges alone. Unless those are too many to broadcast, the other arcs are copied bucket by
+    bucket without a shuffle. The number of buckets stays; ``store_network`` lays a grown network out afresh.
+    """
+    if (stored.is_directed, stored.is_weighted) != (added.is_directed, added.is_weighted):
+        raise ValueError("the added edges must be directed and weighted as the stored ones are")
+    require_unused(stored.spark, path)
+    arc, offered = ["id", "nbr"], checkpoint(added.arcs)
+    known, others = (stored.arcs.join(offered.select(*arc).hinted(), arc, how) for how in ("left_semi", "left_anti"))
+    sums = [f"{'sum' if parallel else 'max'}(copies) AS copies", *["min(length) AS length"] * stored.is_weighted]
+    merged = checkpoint(offered.df.unionByName(known).groupBy(*arc).agg(*map(F.expr, [*sums, "count(1) = 1 is_new"])))
+
+    new_links = merged.df.where("is_new" if stored.is_directed else "is_new AND id < nbr")
+    vertices = _grown_vertices(stored, added, new_links.selectExpr("explode(array(id, nbr)) AS id"))
+    edges = vertices.totals["ends"] // 2 + vertices.totals["unlinked"]
+    layout = {"buckets": stored.buckets, "is_directed": stored.is_directed, "edges": edges}
+    return _write(path, layout, vertices.select("id", "degree"), vertices.df, merged.df.select(*others.columns), others)
+
+
+def index_edge_lists(
+    spark: SparkSession, input_path: str, path: str, quarantine_path: str | None = None, buckets: int | None = None
+) -> StoredNetwork:
+    """Parse a folder of edge lists once, and store it as a network in which repeated lines are parallel edges."""
+    require_apart(spark, input_path, path, quarantine_path)
+    require_unused(spark, path)
+    return store_network(Network.multigraph(read_edge_list(spark, input_path, quarantine_path)), path, buckets)
+
+
+def extend_index(
+    spark: SparkSession, stored_path: str, input_path: str, path: str, quarantine_path: str | None = None
+) -> StoredNetwork:
+    """Store what ``index_edge_lists`` wrote together with a further folder of edge lists, parsing only that folder."""
+    require_apart(spark, stored_path, input_path, path, quarantine_path)
     require_unused(spark, path)
-    buckets = buckets or _bucket_count(spark, degrees.totals["ends"])
-    hot_rows = HOT_KEY_ROWS.of(spark)
+    added = Network.multigraph(read_edge_list(spark, input_path, quarantine_path))
+    return extend_network(StoredNetwork(spark, stored_path), added, path, parallel=True)
+
+
+def _grown_vertices(stored: StoredNetwork, added: Network, new_ends: DataFrame) -> Checkpoint:
+    """Count the new links into the degrees, and rename the components that the added edges join."""
+    ends = attach_ends(added.edges.df, stored.components.select("id", "component"), "left")
+    between = checkpoint(ends.selectExpr("coalesce(src_component, src) AS src", "coalesce(dst_component, dst) AS dst"))
+    renamed = connected_components(between).select("id AS label", "component")
+    counts = stored.degrees.df.union(added.vertices.selectExpr("id", "0L")).union(new_ends.selectExpr("id", "1L"))
+    degrees = counts.groupBy("id").agg(F.expr("sum(degree) AS degree")).join(stored.components.hinted(), "id", "left")
+    labelled = checkpoint(degrees.selectExpr("id", "degree", "coalesce(component, id) AS label")).df
+    named = attach(labelled, renamed, ["label"], "left").selectExpr("id", "degree", "nvl(component, label) component")
+    sizes = checkpoint(named.groupBy("component").agg(F.expr("count(1) AS component_size")))
+    sized = attach(named, sizes, ["component"])
+    return checkpoint(sized, ends="coalesce(sum(degree), 0)", unlinked="count_if(degree = 0)")
+
+
+def _write(
+    path: str, layout: dict, degrees: Checkpoint, vertices: DataFrame, arcs: DataFrame, placed: DataFrame | None = None
+) -> StoredNetwork:
+    """Shuffle ``arcs`` to their buckets, and write them with any that are already ``placed`` in theirs."""
+    spark, buckets, hot_rows = degrees.spark, layout["buckets"], HOT_KEY_ROWS.of(degrees.spark)
     hottest = degrees.df.where(F.col("degree") > hot_rows).orderBy(F.desc("degree"), "id").take(MAX_HOT_KEYS)
     hubs = {hub: math.ceil(degree / hot_rows) for hub, degree in hottest}
 
-    arcs = network.arcs.withColumn("_salt", F.pmod(F.hash("nbr"), _salts_of(hubs))).repartition(buckets, *_BUCKET_KEYS)
+    salt = F.pmod(F.hash("nbr"), _salts_of(hubs))
+    arcs = arcs.withColumn("_salt", salt).repartition(buckets, *_BUCKET_KEYS)
+    if placed is not None:
+        arcs = arcs.union(placed.withColumn("_salt", salt))
     write_bucketed(arcs, f"{path}/arcs", _BUCKET_KEYS, buckets, order=[*_BUCKET_KEYS, "nbr"])
-    network.with_component(degrees.df).write.parquet(f"{path}/vertices")
-    layout = {
+    vertices.write.parquet(f"{path}/vertices")
+    layout = layout | {
         "arc_schema": ", ".join(f"`{name}` {kind}" for name, kind in arcs.dtypes),
-        "buckets": buckets,
-        "is_directed": network.is_directed,
-        "edges": network.edges.rows,
         "vertices": degrees.rows,
         "ends": degrees.totals["ends"],
         "hubs": _as_map(hubs),
@@ -82,15 +146,6 @@ def store_network(network: Network, path: str, buckets: int | None = None) -> St
     return StoredNetwork(spark, path)
 
 
-def index_edge_lists(
-    spark: SparkSession, input_path: str, path: str, quarantine_path: str | None = None, buckets: int | None = None
-) -> StoredNetwork:
-    """Parse a folder of edge lists once, and store it as a network in which repeated lines are parallel edges."""
-    require_apart(spark, input_path, path, quarantine_path)
-    require_unused(spark, path)
-    return store_network(Network.multigraph(read_edge_list(spark, input_path, quarantine_path)), path, buckets)
-
-
 def _bucket_count(spark: SparkSession, arcs: int) -> int:
     for_cores = min(spark.sparkContext.defaultParallelism, arcs // LEAST_TASK_ROWS + 1)
     return allowed_buckets(spark, max(math.ceil(arcs / BUCKET_ROWS.of(spark)), for_cores))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieflow.jobs.stored_blocks import BlockScoreTable, store_blocks
-from tieflow.jobs.stored_network import store_network
+from tieflow.jobs.stored_network import extend_network, store_network
 from tieflow.jobs.stored_propagation import StoredPropagation
 from tieflow.jobs.stored_shards import StoredShards, store_shards
 from tieflow.operators import betweenness, block_measures, block_scores, blocks, messages, paths, twins
@@ -230,6 +230,25 @@ def stored_graph_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_GRAPH_BETWEENNESS_SQL = sql.statement(*_FROM_ROOTS, "SELECT * FROM scores")
 
 
+def extended_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ties of the stored contact graph once it has taken the feed's added ones, with degrees and components."""
+    contacts, events = (read_table(spark, data_dir, name) for name in ("contacts", "contact_events"))
+    stored = store_network(Network.multigraph(contacts), new_folder(spark, "network"))
+    added = Network.multigraph(events.where("kind = 'add'"))
+    grown = extend_network(stored, added, new_folder(spark, "network"), parallel=True)
+    described = grown.with_link_component(grown.links_with(grown.degrees))
+    return described.select("src", "dst", "copies", "src_degree", "dst_degree", "component", "component_size")
+
+
+EXTENDED_GRAPH_EDGES_SQL = sql.statement(
+    sql.graph(_GROWN_CONTACTS, parallel=True),
+    sql.DEGREES,
+    sql.COMPONENTS,
+    """SELECT src, dst, copies, s.degree AS src_degree, d.degree AS dst_degree, component, component_size
+    FROM edges JOIN degrees s ON s.id = src JOIN degrees d ON d.id = dst JOIN components c ON c.id = src""",
+)
+
+
 def _scored_contacts(spark: SparkSession, data_dir: str) -> BlockScoreTable:
     table = BlockScoreTable(spark, new_folder(spark, "scores"))
     table.refresh(contact_network(spark, data_dir))
