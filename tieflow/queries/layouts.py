@@ -1,4 +1,4 @@
-"""Analyses that first store a graph in a form that suits them: as blocks, as shards or as bucketed arcs."""
+"""Analyses that first store a graph in a form that suits them: as blocks, shards, bucketed arcs or settled state."""
 
 from dataclasses import replace
 
