@@ -32,7 +32,8 @@ class StoredPropagation:
 
         A vertex that is already stored keeps its state. Only the new edges send at first, and stored vertices are read
         where they lie. The new edges and the returned rows are all that is committed, in one step, so a stop at any
-        moment changes nothing. An edge that is added twice is stored twice.
+        moment changes nothing. An edge that is added twice is stored twice. Both ends of every edge must be stored or
+        among the added vertices, as they are in the result of ``build_graph``.
         """
         stored, rules = self.read(), self._rules
         edges = checkpoint(addition.edges.to(stored.edges.schema))
