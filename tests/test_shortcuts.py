@@ -9,6 +9,7 @@ from tests.brute_force import Graph
 from tests.compare import assert_same_rows
 from tests.graphs import ODD_ROWS, SEVEN, chain, diamond_chain, edge_table, many_random_graphs, simple_network
 from tests.test_search_plans import LOPSIDED, exact_flows
+from tests.traffic import shuffled
 from tieflow.operators import paths
 from tieflow.operators.betweenness import edge_betweenness_from_roots
 from tieflow.operators.block_tree import BlockTree
@@ -107,3 +108,16 @@ def test_a_plain_count_beyond_a_double_raises(spark, shortcut):
     network = Network(edge_table(spark, [(a, b, 2**62) for a, b in chain(*range(18))], "copies BIGINT"))
     with pytest.raises(OverflowError):
         paths.shortest_path_counts(network, [0], shortcut)
+
+
+def test_the_roots_of_a_batch_cross_chains_together(spark, set_limits):
+    set_limits({limits.SCRATCH_BYTES: 5_000})
+    rows = [*((0, leaf) for leaf in range(1, 300)), *chain(0, 300, 301, 302, 0)]
+    network, moved = simple_network(spark, rows), []
+    for roots in ([1], range(1, 9)):
+        with shuffled(spark) as written:
+            found = paths.edge_credits(network, roots, Shortcut.CHAINS).drop("copies").collect()
+        moved.append(written["rows"])
+    links = [(a, b, 1) for a, b in rows]
+    assert_same_rows(found, [(r, *arc, float(flow)) for r in roots for arc, flow in exact_flows(links, r)[2].items()])
+    assert moved[1] < 2 * moved[0]
