@@ -1,15 +1,21 @@
 """Communities that may share members (after Gregory, 2008, with the ego splitting of Epasto et al., 2017)."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.division import divisive_communities
 from tieflow.operators.edges import both_ways
 from tieflow.operators.network import Network
+from tieflow.operators.per_component import map_whole_groups, work_per_task
 from tieflow.plans.checkpoints import Checkpoint, checkpoint
 from tieflow.plans.joins import attach
+from tieflow.plans.limits import TASK_ROWS
 from tieflow.plans.ordering import with_rank
 from tieflow.plans.pairs import pairs_within
+from tieflow.tasks.circles import vote
 
 # Shares of traffic are counted in whole units, so that equal sums tie exactly.
 _TRAFFIC_UNITS = 720_720
@@ -79,8 +85,27 @@ def _circles(network: Network, rounds: int) -> Checkpoint:
 
     In each round a neighbour joins the label towards which most of its traffic bypasses the ego, counting itself as one
     more of its closest partners. Neighbours whose traffic to all others passes through the ego get no label.
+
+    No vote leaves its ego. So an ego's pairs are shuffled once, to a task that holds all rounds, unless they are too
+    many for one.
     """
-    bypasses = checkpoint(both_ways(_bypassing_traffic(network))).df
+    spark, pairs = network.spark, checkpoint(_bypassing_traffic(network))
+    too_many = f"degree * (degree - 1) / 2 > {TASK_ROWS.of(spark)}"
+    hubs = checkpoint(network.degrees.df.where(too_many).selectExpr("id AS ego"))
+    labels = map_whole_groups(
+        attach(pairs.df, hubs, ["ego"], "left_anti"),
+        keys=["ego"],
+        tasks=math.ceil(pairs.rows / work_per_task(spark, pairs.rows)),
+        in_task=partial(vote, rounds=rounds),
+        schema="ego BIGINT, id BIGINT, label BIGINT",
+    )
+    if hubs.rows:
+        labels = labels.unionByName(_vote_by_joins(attach(pairs.df, hubs, ["ego"], "left_semi"), rounds).df)
+    return checkpoint(labels)
+
+
+def _vote_by_joins(pairs: DataFrame, rounds: int) -> Checkpoint:
+    bypasses = checkpoint(both_ways(pairs)).df
     own = checkpoint(bypasses.groupBy("ego", "id").agg(F.expr("max(units) AS units")))
     partners = bypasses.unionByName(own.df.withColumn("nbr", F.col("id")))
     labels = own.select("ego", "id", "id AS label")
