@@ -121,3 +121,10 @@ def test_the_roots_of_a_batch_cross_chains_together(spark, set_limits):
     links = [(a, b, 1) for a, b in rows]
     assert_same_rows(found, [(r, *arc, float(flow)) for r in roots for arc, flow in exact_flows(links, r)[2].items()])
     assert moved[1] < 2 * moved[0]
+
+
+def test_contracted_counts_keep_one_row_for_the_roots_at_one_distance(spark):
+    network = simple_network(spark, [*((0, leaf) for leaf in range(1, 9)), *chain(0, 20, 21, 22)])
+    (search,) = search_waves(network, range(1, 9), Detail.PATHS, Shortcut.CHAINS)
+    beyond_hub = search.arrivals().where("id >= 20").select("id", "dist", "roots")
+    assert_same_rows(beyond_hub, [(20, 2, 8), (21, 3, 8), (22, 4, 8)])
