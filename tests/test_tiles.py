@@ -66,3 +66,15 @@ def test_credits_by_blocks_leave_the_giant_block_in_place(spark, in_tiles):
     network = simple_network(spark, ROWS)
     with in_tiles(times=12):
         assert_same_rows(paths.vertex_credits(network, ROOTS, Shortcut.BLOCKS), credits_of(SIMPLE, ROOTS))
+
+
+def test_scores_from_roots_shuffle_the_links_once(spark, in_tiles):
+    network, expected = simple_network(spark, ROWS), [(*edge, n) for edge, n in scores_of(SIMPLE, ROOTS).items()]
+    with in_tiles(times=1.5):
+        assert_same_rows(betweenness.edge_betweenness_from_roots(network, ROOTS), expected)
+
+
+def test_counts_near_the_range_of_a_double_leave_the_tiles_to_be_scaled(spark, set_limits):
+    set_limits({limits.TILE_EDGES: 10})
+    network = Network(edge_table(spark, [(a, b, 2**62) for a, b in chain(*range(15))], "copies BIGINT"))
+    assert_same_rows(paths.path_count_magnitudes(network, [0]), [(0, n, n, 1.0, 62 * n) for n in range(15)])
