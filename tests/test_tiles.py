@@ -78,3 +78,14 @@ def test_counts_near_the_range_of_a_double_leave_the_tiles_to_be_scaled(spark, s
     set_limits({limits.TILE_EDGES: 10})
     network = Network(edge_table(spark, [(a, b, 2**62) for a, b in chain(*range(15))], "copies BIGINT"))
     assert_same_rows(paths.path_count_magnitudes(network, [0]), [(0, n, n, 1.0, 62 * n) for n in range(15)])
+
+
+def test_rounds_of_messages_shuffle_the_edges_once(spark, in_tiles):
+    with in_tiles(times=2.5):
+        found = spread_smallest(spark, ROWS, direction="out", max_rounds=4)
+        assert_same_rows(found, brute_force.spread_smallest(ROWS, "out", max_rounds=4))
+
+
+def test_the_repeats_of_a_hot_pair_are_not_put_into_one_tile(spark, set_limits):
+    set_limits({limits.TILE_EDGES: 10, limits.HOT_KEY_ROWS: 50})
+    assert build_graph(edge_table(spark, ODD_ROWS + [(1, 2)] * 100)).tiles() is None

@@ -4,7 +4,7 @@
 end of each edge; a null is not sent.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import RepeatedJoin, attach_ends
 from tieflow.plans.layers import LayeredTable
 from tieflow.plans.steps import planned_once
+from tieflow.plans.tiles import Tiles, packable
 
 # When an edge is active, by direction.
 DIRECTIONS = {
@@ -24,6 +25,9 @@ DIRECTIONS = {
     "both": "src_is_active AND dst_is_active",
 }
 
+# With more than one active vertex in this many, listing their neighbours costs more than sending all vertices to tiles.
+_FEW_ACTIVE = 16
+
 
 def aggregate_neighbors(
     graph: PropertyGraph, *aggregates: Column, to_src: Column | None = None, to_dst: Column | None = None
@@ -76,8 +80,18 @@ class Rules:
 
     def delivered(self, triplets: DataFrame, vertices: Checkpoint, round_no: int) -> DataFrame:
         """Send along some edges, and return those of the ``vertices`` that receive anything, updated."""
-        merged = _send(triplets, self.to_src, self.to_dst).groupBy("id").agg(self.merge.alias("message"))
-        return self._updated(merged.join(vertices.hinted(), "id"), round_no)
+        return self._updated(self._merged(triplets).join(vertices.hinted(), "id"), round_no)
+
+    def after(self, triplets: DataFrame, vertices: Checkpoint, round_no: int) -> DataFrame:
+        """Send along some edges, and return all the ``vertices``, of which those that receive anything are updated."""
+        joined = vertices.hinted().join(self._merged(triplets).withColumn("_round_no", F.lit(round_no)), "id", "left")
+        receives = F.isnotnull("_round_no")
+        update = {name: F.when(receives, new).otherwise(F.col(f"`{name}`")) for name, new in self.update.items()}
+        updated = joined.withColumn("round_no", F.coalesce("_round_no", "round_no")).withColumns(update)
+        return updated.select(*(f"`{name}`" for name in vertices.df.columns))
+
+    def _merged(self, triplets: DataFrame) -> DataFrame:
+        return _send(triplets, self.to_src, self.to_dst).groupBy("id").agg(self.merge.alias("message"))
 
     def _updated(self, receivers: DataFrame, round_no: int) -> DataFrame:
         return receivers.withColumn("round_no", F.lit(round_no)).withColumns(dict(self.update)).drop("message")
@@ -104,7 +118,7 @@ def propagate(
     rules = Rules(initial_message, merge, update, to_src, to_dst, direction)
     active = checkpoint(rules.started(graph.vertices))
     state = LayeredTable(active, ["id"])
-    run_rounds(rules, graph.edges, state, active, max_rounds=max_rounds)
+    run_rounds(rules, graph.edges, state, active, max_rounds=max_rounds, tiled=graph.tiles)
     return PropertyGraph(state.current().df.drop("round_no"), graph.edges)
 
 
@@ -115,21 +129,32 @@ def run_rounds(
     active: Checkpoint,
     rounds_done: int = 0,
     max_rounds: int | None = None,
+    tiled: Callable[[], Tiles | None] = lambda: None,
 ) -> None:
-    """Write to ``state`` the rounds after ``rounds_done``, the one that delivered to the ``active`` vertices."""
+    """Write to ``state`` the rounds after ``rounds_done``, the one that delivered to the ``active`` vertices.
+
+    Vertices that are too many to broadcast go to the edges where those lie, if they can be had ``tiled``.
+    """
     with RepeatedJoin(edges, ["src"]) as by_src, RepeatedJoin(edges, ["dst"]) as by_dst:
         edges_at = {"src": by_src, "dst": by_dst}
         while active.rows and rounds_done != max_rounds:
             vertices = state.current()
-            if not vertices.is_small and not state.is_busy:
+            tiles = tiled() if not vertices.is_small and packable(vertices.df, "id") else None
+            reads_all = tiles is not None and (not active.is_small or active.rows * _FEW_ACTIVE > state.layers[0].rows)
+            if not vertices.is_small and not state.is_busy and not reads_all:
                 vertices = state.look_up(_ends_of_active(edges_at, active, rules.direction))
             flagged = vertices.select("*", f"round_no = {rounds_done} AS is_active")
             if vertices.is_small:
                 triplets = attach_ends(edges, flagged).where(DIRECTIONS[rules.direction])
+            elif tiles:
+                triplets = tiles.with_ends(flagged).where(DIRECTIONS[rules.direction])
             else:
                 triplets = _triplets_of_active(edges_at, flagged, active, rules.direction if rounds_done else "out")
             rounds_done += 1
-            active = state.write(rules.delivered(triplets, vertices, rounds_done))
+            if reads_all:
+                active = state.rewrite(rules.after(triplets, vertices, rounds_done), f"round_no = {rounds_done}")
+            else:
+                active = state.write(rules.delivered(triplets, vertices, rounds_done))
 
 
 def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0) -> DataFrame:

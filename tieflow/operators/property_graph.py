@@ -1,15 +1,21 @@
 """A graph whose vertices and edges have attributes."""
 
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.edges import derive_vertices, valid_edges
-from tieflow.plans.checkpoints import checkpoint
-from tieflow.plans.joins import attach_ends
+from tieflow.plans.checkpoints import checkpoint, measure
+from tieflow.plans.joins import attach_ends, has_hot_keys
+from tieflow.plans.limits import TILE_EDGES
+from tieflow.plans.tiles import Tiles, packable
+
+_tiling_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,21 @@ class PropertyGraph:
         """
         return attach_ends(self.edges, checkpoint(self.vertices), "left")
 
+    def tiles(self) -> Tiles | None:
+        """Cut the edges into tiles, once for all loops and threads, unless they are few or cannot be packed."""
+        with _tiling_lock:
+            return self._tiles
+
+    @cached_property
+    def _tiles(self) -> Tiles | None:
+        if not packable(self.edges, "src", "dst"):
+            return None
+        edges = measure(valid_edges(self.edges))
+        # All the repeats of a pair would lie in one tile.
+        if edges.rows <= TILE_EDGES.of(edges.spark) or has_hot_keys(edges.df.select("src", "dst")):
+            return None
+        return Tiles(edges, checkpoint(derive_vertices(edges.df).selectExpr("id", "out_edges + in_edges AS degree")))
+
     def map_triplets(self, **attributes: Column) -> Self:
         """Add or replace edge attributes, each computed from the columns of ``triplets``."""
         _refuse(attributes, "src", "dst")
