@@ -89,3 +89,16 @@ def test_rounds_of_messages_shuffle_the_edges_once(spark, in_tiles):
 def test_the_repeats_of_a_hot_pair_are_not_put_into_one_tile(spark, set_limits):
     set_limits({limits.TILE_EDGES: 10, limits.HOT_KEY_ROWS: 50})
     assert build_graph(edge_table(spark, ODD_ROWS + [(1, 2)] * 100)).tiles() is None
+
+
+@pytest.mark.parametrize(("lists", "times"), [(3, 2.5), (10, 10)])
+def test_lists_of_roots_share_the_shuffle_of_their_scores(spark, in_tiles, tmp_path, lists, times):
+    roots = [*ROOTS, 201, 202, 203, 204]
+    users = Counter((min(arc), max(arc)) for root in roots for arc in flows_of(SIMPLE, root))
+    expected = [(*edge, users[edge], score) for edge, score in scores_of(SIMPLE, roots).items() if score]
+    deliveries = table(spark, [(root, str(n % lists)) for n, root in enumerate(roots)], "root BIGINT, list_name STRING")
+    stored = RootScores(simple_network(spark, ROWS), str(tmp_path))
+    with in_tiles(times):
+        stored.merge(deliveries)
+        assert_same_rows(stored.scores(), expected)
+    assert stored.store.steps == lists

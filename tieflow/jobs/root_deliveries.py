@@ -1,13 +1,24 @@
 """A stored score table that grows as lists of roots are delivered."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
 from tieflow.operators.paths import edge_credits
 from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
-from tieflow.sources.store import Store, Table
+from tieflow.sources.store import Store, Table, Whole
+
+_SUMS = ("roots_using", "betweenness")
+
+# Lists that share one shuffle; rows and generated code grow with every one.
+_LISTS_AT_ONCE = 8
+
+# A list that changes more than one edge in this many rewrites the table, which spares every reader a merge.
+_WIDE_LIST = 4
 
 
 class RootScores:
@@ -36,12 +47,37 @@ class RootScores:
         roots = checkpoint(self._network.vertices.selectExpr("id AS root").join(uncounted, "root"))
         if not roots.rows:
             return
-        additions = checkpoint(
-            attach(edge_credits(self._network, roots.df), roots, ["root"])
-            .groupBy("list_name", F.expr("least(parent, child) AS src"), F.expr("greatest(parent, child) AS dst"))
-            .agg(F.expr("count(1) AS roots_using"), F.expr("sum(flow) / 2 AS betweenness"))
+        additions = attach(edge_credits(self._network, roots.df), roots, ["root"]).selectExpr(
+            "list_name",
+            "least(parent, child) AS src",
+            "greatest(parent, child) AS dst",
+            "1L AS roots_using",
+            "flow / 2 AS betweenness",
+        )
+        names = roots.df.select("list_name").distinct().toLocalIterator()
+        lists = (F.col("list_name").eqNullSafe(name) for (name,) in names)
+        some = list(islice(lists, _LISTS_AT_ONCE))
+        if len(some) == _LISTS_AT_ONCE:
+            by_list = additions.groupBy("list_name", "src", "dst")
+            additions = checkpoint(by_list.agg(*(F.sum(name).alias(name) for name in _SUMS))).df
+        while some:
+            self._commit_each(some, additions, roots.df)
+            some = list(islice(lists, _LISTS_AT_ONCE))
+
+    def _commit_each(self, lists: Sequence[Column], additions: DataFrame, roots: DataFrame) -> None:
+        """Commit some lists in turn, from one shuffle that gives each edge its stored sums and those of every list."""
+        turn = F.coalesce(*(F.when(in_list, number) for number, in_list in enumerate(lists, 1)))
+        added = additions.withColumn("turn", turn).where("turn IS NOT NULL").drop("list_name")
+        edges = added.unionByName(self.scores().withColumn("turn", F.lit(0))).groupBy("src", "dst")
+        turns = range(len(lists) + 1)
+        sums = checkpoint(
+            edges.agg(*(F.expr(f"sum(IF(turn = {n}, {name}, 0)) AS {name}{n}") for name in _SUMS for n in turns)),
+            **{f"edges{n}": f"count_if(roots_using{n} > 0)" for n in turns},
         )
-        for (list_name,) in roots.df.select("list_name").distinct().toLocalIterator():
-            in_list = F.col("list_name").eqNullSafe(list_name)
-            scores = self.store.added_to("scores", additions.where(in_list))
-            self.store.commit(scores=scores, counted_roots=roots.df.where(in_list))
+        for number, in_list in enumerate(lists, 1):
+            so_far = [" + ".join(f"{name}{n}" for n in range(number + 1)) + f" AS {name}" for name in _SUMS]
+            if sums.totals[f"edges{number}"] * _WIDE_LIST > sums.rows:
+                scores = Whole(sums.df.selectExpr("src", "dst", *so_far).where("roots_using > 0"))
+            else:
+                scores = sums.df.where(f"roots_using{number} > 0").selectExpr("src", "dst", *so_far)
+            self.store.commit(scores=scores, counted_roots=roots.where(in_list))
