@@ -102,3 +102,9 @@ def test_lists_of_roots_share_the_shuffle_of_their_scores(spark, in_tiles, tmp_p
         stored.merge(deliveries)
         assert_same_rows(stored.scores(), expected)
     assert stored.store.steps == lists
+
+
+def test_pivots_for_vertex_scores_share_the_tiles(spark, in_tiles):
+    expected = rows_of(estimates.approx_vertex_betweenness(simple_network(spark, ROWS)))
+    with in_tiles(times=9):
+        assert_same_rows(estimates.approx_vertex_betweenness(simple_network(spark, ROWS)), expected)
