@@ -108,3 +108,9 @@ def test_pivots_for_vertex_scores_share_the_tiles(spark, in_tiles):
     expected = rows_of(estimates.approx_vertex_betweenness(simple_network(spark, ROWS)))
     with in_tiles(times=9):
         assert_same_rows(estimates.approx_vertex_betweenness(simple_network(spark, ROWS)), expected)
+
+
+def test_blocks_are_found_without_joining_the_links_again_and_again(spark, in_tiles):
+    network = simple_network(spark, ROWS)
+    with in_tiles(times=8):
+        assert_same_rows(blocks.split_into_blocks(network).vertices(), brute_force.block_vertices(SIMPLE))
