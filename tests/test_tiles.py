@@ -114,3 +114,11 @@ def test_blocks_are_found_without_joining_the_links_again_and_again(spark, in_ti
     network = simple_network(spark, ROWS)
     with in_tiles(times=8):
         assert_same_rows(blocks.split_into_blocks(network).vertices(), brute_force.block_vertices(SIMPLE))
+
+
+def test_flow_between_groups_counts_the_links_that_no_root_reaches(spark, in_tiles):
+    network, names = simple_network(spark, ROWS), table(spark, [(20, "a"), (21, "b")], "id BIGINT, name STRING")
+    expected = [("a", "b", 1, 0.0), ("c", "c", len(SIMPLE.edges) - 1, sum(scores_of(SIMPLE, [200]).values()))]
+    with in_tiles(times=1.5):
+        scores = betweenness.edge_betweenness_from_roots(network, [200])
+        assert_same_rows(groups.group_pair_flow(scores, names, "c"), expected)
