@@ -122,3 +122,10 @@ def test_flow_between_groups_counts_the_links_that_no_root_reaches(spark, in_til
     with in_tiles(times=1.5):
         scores = betweenness.edge_betweenness_from_roots(network, [200])
         assert_same_rows(groups.group_pair_flow(scores, names, "c"), expected)
+
+
+def test_a_stored_network_is_scored_with_one_shuffle_of_its_links(spark, in_tiles, tmp_path):
+    stored = store_network(simple_network(spark, ROWS), str(tmp_path / "network"))
+    expected = [(*edge, score) for edge, score in scores_of(SIMPLE, ROOTS).items()]
+    with in_tiles(times=1.5):
+        assert_same_rows(betweenness.edge_betweenness_from_roots(stored, ROOTS), expected)
