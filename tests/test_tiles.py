@@ -129,3 +129,11 @@ def test_a_stored_network_is_scored_with_one_shuffle_of_its_links(spark, in_tile
     expected = [(*edge, score) for edge, score in scores_of(SIMPLE, ROOTS).items()]
     with in_tiles(times=1.5):
         assert_same_rows(betweenness.edge_betweenness_from_roots(stored, ROOTS), expected)
+
+
+def test_batches_of_roots_cross_chains_in_tiles(spark, in_tiles):
+    network, roots = Network.multigraph(edge_table(spark, ROWS)), [*ROOTS[:4], HIGHEST, 403, *range(201, 214)]
+    with in_tiles(times=2):
+        assert_same_rows(paths.shortest_path_counts(network, roots, Shortcut.CHAINS), PARALLEL.reach(roots))
+    roots += range(214, 280)
+    assert_same_rows(paths.hop_distances(network, roots, Shortcut.CHAINS), [row[:3] for row in PARALLEL.reach(roots)])
