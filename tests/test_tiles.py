@@ -137,3 +137,10 @@ def test_batches_of_roots_cross_chains_in_tiles(spark, in_tiles):
         assert_same_rows(paths.shortest_path_counts(network, roots, Shortcut.CHAINS), PARALLEL.reach(roots))
     roots += range(214, 280)
     assert_same_rows(paths.hop_distances(network, roots, Shortcut.CHAINS), [row[:3] for row in PARALLEL.reach(roots)])
+
+
+def test_parallel_edges_share_their_traffic_in_tiles(spark, in_tiles):
+    scores, pairs = scores_of(PARALLEL, ROOTS), [(min(row), max(row)) for row in ROWS if None not in row]
+    with in_tiles(times=5.5):
+        found = betweenness.edge_betweenness_per_row(edge_table(spark, ROWS), ROOTS)
+        assert_same_rows(found, [(*pair, scores.get(pair, 0.0)) for pair in pairs])
