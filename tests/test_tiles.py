@@ -144,3 +144,11 @@ def test_parallel_edges_share_their_traffic_in_tiles(spark, in_tiles):
     with in_tiles(times=5.5):
         found = betweenness.edge_betweenness_per_row(edge_table(spark, ROWS), ROOTS)
         assert_same_rows(found, [(*pair, scores.get(pair, 0.0)) for pair in pairs])
+
+
+def test_edge_credits_of_several_batches_need_no_join(spark, in_tiles):
+    network, roots = Network.multigraph(edge_table(spark, ROWS)), [*ROOTS, *range(201, 214)]
+    flows = ((root, arc, flow) for root in roots for arc, flow in flows_of(PARALLEL, root).items())
+    expected = [(root, *arc, PARALLEL.copies[min(arc), max(arc)], flow) for root, arc, flow in flows]
+    with in_tiles(times=1.5):
+        assert_same_rows(paths.edge_credits(network, roots), expected)
