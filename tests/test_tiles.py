@@ -152,3 +152,22 @@ def test_edge_credits_of_several_batches_need_no_join(spark, in_tiles):
     expected = [(root, *arc, PARALLEL.copies[min(arc), max(arc)], flow) for root, arc, flow in flows]
     with in_tiles(times=1.5):
         assert_same_rows(paths.edge_credits(network, roots), expected)
+
+
+def test_attributes_of_edges_and_nulls_pass_through_tiles(spark, in_tiles):
+    rows = [(*row, datetime(2020, 1, 1 + n % 28, tzinfo=UTC) if n % 50 else None) for n, row in enumerate(ROWS)]
+
+    def earliest():
+        tells = "(src = 200 OR src_heard <= made) AND (dst_heard IS NULL OR made < dst_heard)"
+        return messages.propagate(
+            build_graph(edge_table(spark, rows, "made TIMESTAMP")),
+            initial_message=F.expr("timestamp(NULL)"),
+            to_dst=F.expr(f"IF({tells}, made, NULL)"),
+            merge=F.min("message"),
+            update={"heard": F.col("message")},
+        ).vertices
+
+    expected = rows_of(earliest())
+    # Repeats count here, so a second shuffle of the edges would reach this bound by itself.
+    with in_tiles(times=2 * len(CORE) / len(SIMPLE.edges)):
+        assert_same_rows(earliest(), expected)
