@@ -171,3 +171,17 @@ def test_attributes_of_edges_and_nulls_pass_through_tiles(spark, in_tiles):
     # Repeats count here, so a second shuffle of the edges would reach this bound by itself.
     with in_tiles(times=2 * len(CORE) / len(SIMPLE.edges)):
         assert_same_rows(earliest(), expected)
+
+
+@pytest.mark.parametrize("is_directed", [True, False])
+def test_pagerank_shuffles_no_rows_per_round(spark, in_tiles, is_directed):
+    arcs, scores = np.zeros((len(SIMPLE.ids),) * 2), np.ones(len(SIMPLE.ids))
+    for src, dst in (row for row in ROWS if None not in row and row[0] != row[1]):
+        arcs[SIMPLE.index[src], SIMPLE.index[dst]] = 1
+    arcs = arcs if is_directed else np.maximum(arcs, arcs.T)
+    for _ in range(10):
+        stranded = scores[arcs.sum(1) == 0].sum() / len(scores)
+        scores = 0.15 + 0.85 * (scores / np.maximum(arcs.sum(1), 1) @ arcs + stranded)
+    network = (Network.directed if is_directed else Network.simple)(edge_table(spark, ROWS))
+    with in_tiles(times=1.5):
+        assert_same_rows(spreading.pagerank(network, rounds=10), zip(SIMPLE.ids, scores.tolist(), strict=True))

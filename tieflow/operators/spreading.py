@@ -1,11 +1,16 @@
 """Vertex measures that settle by repeated exchange between neighbours, and so stay affordable on any graph."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieflow.operators.network import Network
 from tieflow.plans.checkpoints import checkpoint
 from tieflow.plans.joins import attach
+from tieflow.plans.scratch import scratch
+from tieflow.plans.steps import planned_once
+from tieflow.tasks import tile_rank
 
 
 def pagerank(network: Network, rounds: int, damping: float = 0.85) -> DataFrame:
@@ -13,6 +18,8 @@ def pagerank(network: Network, rounds: int, damping: float = 0.85) -> DataFrame:
 
     The score of vertices without outgoing arcs is shared among all.
     """
+    if network.is_large:
+        return _pagerank_in_tiles(network, rounds, damping)
     stranded = "coalesce(sum(IF(out_arcs = 0, score, 0D)), 0D)"
     own_arcs = network.arcs.selectExpr("id", "1L AS out_arcs").union(network.vertices.selectExpr("id", "0L"))
     start = own_arcs.groupBy("id").agg(F.expr("sum(out_arcs) AS out_arcs"), F.expr("1D AS score"))
@@ -42,3 +49,15 @@ def label_propagation(network: Network, rounds: int) -> DataFrame:
     everyone = labels.df.union(network.degrees.df.where("degree = 0").select("id", "id"))
     sizes = checkpoint(everyone.groupBy("community").agg(F.expr("count(1) AS community_size")))
     return attach(everyone, sizes, ["community"]).select("id", "community", "community_size")
+
+
+def _pagerank_in_tiles(network: Network, rounds: int, damping: float) -> DataFrame:
+    """Keep the scores in the tiles. A round shuffles at most one number per arc, and no ids."""
+    tiles, rank = network.tiles, partial(tile_rank.rank, is_directed=network.is_directed, damping=damping)
+    notes, base = [tiles.delivered(tiles.step(partial(tile_rank.count_arcs, is_directed=network.is_directed), []))], 1.0
+    with planned_once(network.spark, always=True), scratch(network.edges) as save:
+        for _ in range(max(rounds, 0) + 1):
+            state = save(tiles.step(partial(rank, base=base), notes), in_place=True, stranded="sum(figure)")
+            base = 1 - damping + damping * state.totals["stranded"] / network.degrees.rows
+            notes = [state.df.where("to IS NULL"), tiles.delivered(state.df)]
+        return checkpoint(tiles.read(tile_rank.scores, "id BIGINT, score DOUBLE", notes[:1])).df
