@@ -185,3 +185,9 @@ def test_pagerank_shuffles_no_rows_per_round(spark, in_tiles, is_directed):
     network = (Network.directed if is_directed else Network.simple)(edge_table(spark, ROWS))
     with in_tiles(times=1.5):
         assert_same_rows(spreading.pagerank(network, rounds=10), zip(SIMPLE.ids, scores.tolist(), strict=True))
+
+
+def test_a_hop_limit_holds_in_tiles(spark, in_tiles):
+    expected = [(hops, ((SIMPLE.dist > 0) & (SIMPLE.dist <= hops)).sum() / 2) for hops in (1, 2, 3)]
+    with in_tiles(times=9):
+        assert_same_rows(estimates.approx_hop_plot(simple_network(spark, ROWS), max_hops=3), expected)
