@@ -191,3 +191,9 @@ def test_a_hop_limit_holds_in_tiles(spark, in_tiles):
     expected = [(hops, ((SIMPLE.dist > 0) & (SIMPLE.dist <= hops)).sum() / 2) for hops in (1, 2, 3)]
     with in_tiles(times=9):
         assert_same_rows(estimates.approx_hop_plot(simple_network(spark, ROWS), max_hops=3), expected)
+
+
+def test_vertex_credits_shuffle_the_links_once(spark, in_tiles):
+    network = Network.multigraph(edge_table(spark, ROWS))
+    with in_tiles(times=1.5):
+        assert_same_rows(paths.vertex_credits(network, ROOTS), credits_of(PARALLEL, ROOTS))
