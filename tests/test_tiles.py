@@ -197,3 +197,10 @@ def test_vertex_credits_shuffle_the_links_once(spark, in_tiles):
     network = Network.multigraph(edge_table(spark, ROWS))
     with in_tiles(times=1.5):
         assert_same_rows(paths.vertex_credits(network, ROOTS), credits_of(PARALLEL, ROOTS))
+
+
+def test_all_64_lanes_of_a_batch_find_their_distances_in_tiles(spark, in_tiles):
+    others = {vertex: row[np.isfinite(row) & (row > 0)] for vertex, row in zip(SIMPLE.ids, SIMPLE.dist, strict=True)}
+    expected = [(vertex, len(row), float(row.mean()) if len(row) else None) for vertex, row in others.items()]
+    with in_tiles(times=9):
+        assert_same_rows(estimates.approx_closeness(simple_network(spark, ROWS)), expected)
