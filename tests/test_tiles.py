@@ -204,3 +204,9 @@ def test_all_64_lanes_of_a_batch_find_their_distances_in_tiles(spark, in_tiles):
     expected = [(vertex, len(row), float(row.mean()) if len(row) else None) for vertex, row in others.items()]
     with in_tiles(times=9):
         assert_same_rows(estimates.approx_closeness(simple_network(spark, ROWS)), expected)
+
+
+def test_bridges_are_found_without_joining_the_links_again_and_again(spark, in_tiles):
+    network = simple_network(spark, ROWS)
+    with in_tiles(times=6):
+        assert_same_rows(cuts.bridges(network), brute_force.bridges(SIMPLE))
