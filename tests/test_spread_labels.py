@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.graphs import SEVEN, simple_network, table
+from tieflow.operators import bottlenecks
 from tieflow.plans import limits
 from tieflow.plans.checkpoints import Checkpoint
 from tieflow.streaming import feeds, reach
@@ -36,3 +37,11 @@ def test_batches_of_requests_do_not_broadcast_the_vertices(spark, set_limits, br
     answers = stream.store.read("answers").select("request_id", "dist")
     assert_same_rows(answers, [(1, 3), (2, 1), (3, None), (4, 0), (5, None)])
     assert max(broadcast_rows) <= GROUPS
+
+
+def test_rounds_of_cuts_broadcast_a_row_per_component_at_most(spark, set_limits, broadcast_rows):
+    expected = rows_of(bottlenecks.cut_rounds(simple_network(spark, ROWS), rounds=2))
+    broadcast_rows.clear()
+    set_limits({limits.TASK_ROWS: len(ROWS) // 2})
+    assert_same_rows(bottlenecks.cut_rounds(simple_network(spark, ROWS), rounds=2), expected)
+    assert max(broadcast_rows) <= 2 * GROUPS
