@@ -1,5 +1,6 @@
 """A giant component is searched in the tiles of its network, beside the small components around it."""
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
@@ -28,3 +29,10 @@ def test_the_hop_plot_cuts_the_links_into_tiles_once(spark, tilings):
     expected = [(hops, ((SIMPLE.dist > 0) & (SIMPLE.dist <= hops)).sum() / 2) for hops in (1, 2)]
     assert_same_rows(estimates.approx_hop_plot(simple_network(spark, ROWS), max_hops=2), expected)
     assert len(tilings) == 1
+
+
+def test_closeness_cuts_the_links_into_tiles_once(spark, tilings):
+    others = {vertex: row[np.isfinite(row) & (row > 0)] for vertex, row in zip(SIMPLE.ids, SIMPLE.dist, strict=True)}
+    expected = [(vertex, len(row), float(row.mean()) if len(row) else None) for vertex, row in others.items()]
+    assert_same_rows(estimates.approx_closeness(simple_network(spark, ROWS)), expected)
+    assert len(tilings) == 1
