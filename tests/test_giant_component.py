@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.graphs import simple_network
 from tests.test_tiles import ROWS, SIMPLE
-from tieflow.operators import estimates
+from tieflow.operators import cuts, estimates
 from tieflow.plans import limits
 from tieflow.plans.tiles import Tiles
 
@@ -36,3 +37,10 @@ def test_closeness_cuts_the_links_into_tiles_once(spark, tilings):
     expected = [(vertex, len(row), float(row.mean()) if len(row) else None) for vertex, row in others.items()]
     assert_same_rows(estimates.approx_closeness(simple_network(spark, ROWS)), expected)
     assert len(tilings) == 1
+
+
+@pytest.mark.parametrize("deep_levels", [20, 2])
+def test_bridges_cut_the_links_into_tiles_once_however_deep_the_giant(spark, set_limits, tilings, deep_levels):
+    set_limits({limits.DEEP_LEVELS: deep_levels})
+    assert_same_rows(cuts.bridges(simple_network(spark, ROWS)), brute_force.bridges(SIMPLE))
+    assert len(tilings) == 1
