@@ -7,6 +7,7 @@ from tests.compare import assert_same_rows
 from tests.graphs import simple_network
 from tests.test_tiles import ROOTS, ROWS, SIMPLE, scores_of
 from tests.traffic import shuffled
+from tieflow.jobs.stored_network import store_network
 from tieflow.operators import betweenness, groups
 from tieflow.plans import limits
 
@@ -29,3 +30,11 @@ def test_scores_by_group_move_the_links_to_their_tiles_in_packs(spark):
         flow = groups.group_pair_flow(betweenness.edge_betweenness_from_roots(network, ROOTS), names, "b")
         assert_same_rows(flow, [(*pair, *totals) for pair, totals in expected.items()])
     assert written["rows"] < len(SIMPLE.edges) / 4
+
+
+def test_a_stored_network_is_scored_without_a_shuffled_row_per_link(spark, tmp_path):
+    stored = store_network(simple_network(spark, ROWS), str(tmp_path / "network"))
+    expected = [(*edge, score) for edge, score in scores_of(SIMPLE, ROOTS).items()]
+    with shuffled(spark) as written:
+        assert_same_rows(betweenness.edge_betweenness_from_roots(stored, ROOTS), expected)
+    assert written["rows"] < len(SIMPLE.edges) / 4
