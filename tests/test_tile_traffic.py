@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.graphs import simple_network
-from tests.test_tiles import ROOTS, ROWS, SIMPLE, scores_of
+from tests.graphs import edge_table, simple_network
+from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
 from tieflow.operators import betweenness, groups
@@ -38,3 +38,26 @@ def test_a_stored_network_is_scored_without_a_shuffled_row_per_link(spark, tmp_p
     with shuffled(spark) as written:
         assert_same_rows(betweenness.edge_betweenness_from_roots(stored, ROOTS), expected)
     assert written["rows"] < len(SIMPLE.edges) / 4
+
+
+def scored_rows(roots):
+    scores = scores_of(PARALLEL, roots)
+    pairs = (tuple(sorted(row[:2])) for row in ROWS if None not in row[:2])
+    return [(*pair, scores.get(pair, 0.0)) for pair in pairs]
+
+
+def test_bare_rows_get_their_scores_without_a_join(spark, set_limits):
+    set_limits({limits.BROADCAST_BYTES: 1_500})
+    pairs = edge_table(spark, ROWS).select("src", "dst")
+    with shuffled(spark) as written:
+        assert_same_rows(betweenness.edge_betweenness_per_row(pairs, ROOTS), scored_rows(ROOTS))
+    assert written["rows"] < 1.25 * len(ROWS)
+
+
+@pytest.mark.parametrize(
+    ("roots", "hot_rows"), [([], 1_000), (ROOTS, 2), (range(200, 218), 1_000)], ids=["no_root", "hot_pair", "batches"]
+)
+def test_bare_rows_keep_their_repeats_and_self_loops(spark, set_limits, roots, hot_rows):
+    set_limits({limits.HOT_KEY_ROWS: hot_rows})
+    pairs = edge_table(spark, ROWS).select("dst", "src")
+    assert_same_rows(betweenness.edge_betweenness_per_row(pairs, roots), scored_rows(roots))
