@@ -8,7 +8,8 @@ from tests.graphs import edge_table, simple_network
 from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
-from tieflow.operators import betweenness, groups
+from tieflow.operators import betweenness, groups, paths
+from tieflow.operators.network import Network
 from tieflow.plans import limits
 
 
@@ -61,3 +62,18 @@ def test_bare_rows_keep_their_repeats_and_self_loops(spark, set_limits, roots, h
     set_limits({limits.HOT_KEY_ROWS: hot_rows})
     pairs = edge_table(spark, ROWS).select("dst", "src")
     assert_same_rows(betweenness.edge_betweenness_per_row(pairs, roots), scored_rows(roots))
+
+
+def test_edge_credits_do_not_count_the_degree_of_every_vertex(spark):
+    rows = [(hub, leaf) for hub in (1, 2) for leaf in range(10, 4_010)]
+    network = Network.multigraph(edge_table(spark, rows))
+    expected = [(1, *arc, 1, flow) for arc, flow in star_flows(range(10, 4_010))]
+    with shuffled(spark) as written:
+        assert_same_rows(paths.edge_credits(network, spark.createDataFrame([(1,)], "root BIGINT")), expected)
+    assert written["rows"] < 2_000
+
+
+def star_flows(leaves):
+    """List the flows from hub 1, which shares all its leaves with hub 2."""
+    share = 1 / len(leaves)
+    return [flow for leaf in leaves for flow in (((1, leaf), 1 + share), ((leaf, 2), share))]

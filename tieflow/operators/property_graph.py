@@ -60,7 +60,7 @@ class PropertyGraph:
         # All the repeats of a pair would lie in one tile.
         if edges.rows <= TILE_EDGES.of(edges.spark) or has_hot_keys(edges.df.select("src", "dst")):
             return None
-        return Tiles(edges, checkpoint(derive_vertices(edges.df).selectExpr("id", "out_edges + in_edges AS degree")))
+        return Tiles(edges)
 
     def map_triplets(self, **attributes: Column) -> Self:
         """Add or replace edge attributes, each computed from the columns of ``triplets``."""
