@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.graphs import edge_table, simple_network
+from tests.graphs import chain, edge_table, simple_network
 from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
-from tieflow.operators import betweenness, groups, paths
+from tieflow.operators import betweenness, groups, messages, paths
 from tieflow.operators.network import Network
+from tieflow.operators.property_graph import PropertyGraph
 from tieflow.plans import limits
 
 
@@ -77,3 +78,24 @@ def star_flows(leaves):
     """List the flows from hub 1, which shares all its leaves with hub 2."""
     share = 1 / len(leaves)
     return [flow for leaf in leaves for flow in (((1, leaf), 1 + share), ((leaf, 2), share))]
+
+
+def test_a_quiet_round_scans_the_edges_once(spark, set_limits):
+    set_limits({limits.BROADCAST_BYTES: 1_500, limits.TILE_EDGES: 10_000})
+    rows, scanned = chain(*range(200)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    def scans(rounds):
+        before = scanned.value
+        edges = edge_table(spark, rows).select("src", "dst").mapInArrow(counted, "src BIGINT, dst BIGINT")
+        graph = PropertyGraph(spark.range(200).selectExpr("id", "id = 0 AS knows"), edges)
+        rules = {"merge": F.max("message"), "update": {"knows": F.expr("knows OR message")}, "max_rounds": rounds}
+        told = messages.propagate(graph, F.lit(False), to_dst=F.expr("IF(src_knows > dst_knows, true, NULL)"), **rules)
+        assert_same_rows(told.vertices, [(vertex, vertex <= rounds) for vertex in range(200)])
+        return (scanned.value - before) / len(rows)
+
+    assert scans(4) - scans(2) == 2

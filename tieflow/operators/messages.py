@@ -141,13 +141,18 @@ def run_rounds(
             vertices = state.current()
             tiles = tiled() if not vertices.is_small and packable(vertices.df, "id") else None
             reads_all = tiles is not None and (not active.is_small or active.rows * _FEW_ACTIVE > state.layers[0].rows)
+            near = edges
             if not vertices.is_small and not state.is_busy and not reads_all:
-                vertices = state.look_up(_ends_of_active(edges_at, active, rules.direction))
+                if active.is_small:
+                    near = checkpoint(_edges_of_active(edges, active, rules.direction)).df
+                    vertices = state.look_up(_ends_of(near))
+                else:
+                    vertices = state.look_up(_ends_of_active(edges_at, active, rules.direction))
             flagged = vertices.select("*", f"round_no = {rounds_done} AS is_active")
             if vertices.is_small:
-                triplets = attach_ends(edges, flagged).where(DIRECTIONS[rules.direction])
+                triplets = attach_ends(near, flagged).where(DIRECTIONS[rules.direction])
             elif tiles:
-                triplets = tiles.with_ends(flagged).where(DIRECTIONS[rules.direction])
+                triplets = tiles.with_ends(flagged, touching="is_active").where(DIRECTIONS[rules.direction])
             else:
                 triplets = _triplets_of_active(edges_at, flagged, active, rules.direction if rounds_done else "out")
             rounds_done += 1
@@ -176,7 +181,16 @@ def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise:
 def _ends_of_active(edges_at: Mapping[str, RepeatedJoin], active: Checkpoint, direction: str) -> Checkpoint:
     """List both ends of the edges that may be active."""
     sides = {"in": ["dst"], "either": ["src", "dst"]}.get(direction, ["src"])
-    edges = union_all(edges_at[end].join(active.select(f"id AS {end}")) for end in sides)
+    return _ends_of(union_all(edges_at[end].join(active.select(f"id AS {end}")) for end in sides))
+
+
+def _edges_of_active(edges: DataFrame, active: Checkpoint, direction: str) -> DataFrame:
+    """Pick the active edges in one scan, given so few active vertices that they can be broadcast."""
+    flagged = attach_ends(edges, active.select("id", "true AS is_active"), "left")
+    return flagged.where(DIRECTIONS[direction]).select(*(f"`{name}`" for name in edges.columns))
+
+
+def _ends_of(edges: DataFrame) -> Checkpoint:
     return checkpoint(edges.selectExpr("explode(array(src, dst)) AS id").distinct())
 
 
