@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.graphs import chain, edge_table, simple_network
-from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, scores_of
+from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, credits_of, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
 from tieflow.operators import betweenness, groups, messages, paths
@@ -99,3 +99,10 @@ def test_a_quiet_round_scans_the_edges_once(spark, set_limits):
         return (scanned.value - before) / len(rows)
 
     assert scans(4) - scans(2) == 2
+
+
+def test_vertex_credits_shuffle_no_row_per_link(spark):
+    network = Network.multigraph(edge_table(spark, ROWS))
+    with shuffled(spark) as written:
+        assert_same_rows(paths.vertex_credits(network, ROOTS), credits_of(PARALLEL, ROOTS))
+    assert written["rows"] < len(PARALLEL.edges) / 4
