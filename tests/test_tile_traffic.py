@@ -3,15 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.compare import assert_same_rows
-from tests.graphs import chain, edge_table, simple_network
+from tests.graphs import chain, clique, edge_table, simple_network
 from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, credits_of, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
-from tieflow.operators import betweenness, groups, messages, paths
+from tieflow.operators import betweenness, bottlenecks, groups, messages, paths
 from tieflow.operators.network import Network
 from tieflow.operators.property_graph import PropertyGraph
 from tieflow.plans import limits
+from tieflow.plans.checkpoints import Checkpoint
 
 
 @pytest.fixture(autouse=True)
@@ -106,3 +108,17 @@ def test_vertex_credits_shuffle_no_row_per_link(spark):
     with shuffled(spark) as written:
         assert_same_rows(paths.vertex_credits(network, ROOTS), credits_of(PARALLEL, ROOTS))
     assert written["rows"] < len(PARALLEL.edges) / 4
+
+
+def test_the_cuts_of_a_large_graph_are_not_broadcast(spark, set_limits, monkeypatch):
+    set_limits({limits.TASK_ROWS: 12})
+    rows, hinted, broadcast = [*clique(1, 2, 3, 4, 5), *chain(*range(5, 12))], Checkpoint.hinted, set()
+
+    def watched(table):
+        broadcast.update(table.df.columns if table.is_small else ())
+        return hinted(table)
+
+    monkeypatch.setattr(Checkpoint, "hinted", watched)
+    cuts = bottlenecks.cut_rounds(simple_network(spark, rows), 2)
+    assert_same_rows(cuts, brute_force.cut_rounds(brute_force.Graph(rows), 2))
+    assert "round_no" not in broadcast

@@ -13,6 +13,7 @@ from tieflow.operators.paths import total_over_pairs
 from tieflow.operators.ties import near_top, with_tie_level
 from tieflow.plans.checkpoints import Checkpoint, checkpoint, union_all
 from tieflow.plans.joins import attach, attach_ends
+from tieflow.plans.limits import TASK_ROWS
 from tieflow.plans.ordering import top_per_group, with_rank
 
 
@@ -43,10 +44,12 @@ def cut_rounds(network: Network, rounds: int) -> DataFrame:
     cuts: list[Checkpoint] = []
     for round_no in range(1, rounds + 1):
         if cuts:
-            left = network.links.join(cuts[-1].hinted(), ["src", "dst"], "left_anti")
+            # Ties can make the cuts a large share of the links, so those of a large graph stay off the driver.
+            cut = cuts[-1].kept_spread() if network.edges.rows > TASK_ROWS.of(network.spark) else cuts[-1]
+            left = network.links.join(cut.hinted(), ["src", "dst"], "left_anti")
             network = Network(left, network.is_directed)
-        cut = busiest_edges(network).selectExpr("src", "dst", f"{round_no} AS round_no", "betweenness")
-        cuts.append(checkpoint(cut))
+        busiest = busiest_edges(network).selectExpr("src", "dst", f"{round_no} AS round_no", "betweenness")
+        cuts.append(checkpoint(busiest))
     return union_all(cut.df for cut in cuts)
 
 
