@@ -9,7 +9,7 @@ from tests.graphs import chain, clique, edge_table, simple_network
 from tests.test_tiles import PARALLEL, ROOTS, ROWS, SIMPLE, credits_of, scores_of
 from tests.traffic import shuffled
 from tieflow.jobs.stored_network import store_network
-from tieflow.operators import betweenness, bottlenecks, groups, messages, paths
+from tieflow.operators import betweenness, bottlenecks, degrees, groups, messages, paths
 from tieflow.operators.network import Network
 from tieflow.operators.property_graph import PropertyGraph
 from tieflow.plans import limits
@@ -122,3 +122,16 @@ def test_the_cuts_of_a_large_graph_are_not_broadcast(spark, set_limits, monkeypa
     cuts = bottlenecks.cut_rounds(simple_network(spark, rows), 2)
     assert_same_rows(cuts, brute_force.cut_rounds(brute_force.Graph(rows), 2))
     assert "round_no" not in broadcast
+
+
+def test_two_step_walks_are_summed_inside_the_tiles(spark):
+    rows = [*ROWS, *((hub, leaf) for hub in (500, 501) for leaf in range(1_000, 4_000))]
+    network, near = Network.multigraph(edge_table(spark, rows)), {}
+    for src, dst in (row[:2] for row in rows if None not in row[:2]):
+        near.setdefault(src, set()).update({dst} - {src})
+        near.setdefault(dst, set()).update({src} - {dst})
+    assert network.tiles and network.degrees.rows == len(near)
+    expected = [(vertex, sum(len(near[other]) for other in others)) for vertex, others in near.items()]
+    with shuffled(spark) as written:
+        assert_same_rows(degrees.two_step_walks(network), expected)
+    assert written["rows"] < len(near) / 4
