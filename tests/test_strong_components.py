@@ -5,7 +5,8 @@ from collections import defaultdict
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, edge_table, random_graph
+from tests.graphs import HIGHEST, LOWEST, ODD_ROWS, chain, edge_table, random_graph
+from tests.traffic import shuffled
 from tieflow.operators.network import Network
 from tieflow.operators.strong_components import bow_tie
 from tieflow.plans import limits
@@ -53,6 +54,30 @@ def test_a_long_cycle_with_a_long_tail(spark):
     assert_same_rows(sizes, [("core", 10_000, 10_000), ("out", 1, 10_001)])
 
 
+def star(hub, size):
+    return [link for leaf in range(hub + 1, hub + size) for link in chain(hub, leaf, hub)]
+
+
+def test_a_longer_detour_from_a_large_core_does_not_shuffle_the_core_again(spark, set_limits):
+    set_limits({limits.COMPONENT_EDGES: 100})
+    moved = []
+    for length in (6, 18):
+        rows = star(1_000, 300) + chain(1_001, *range(2_000, 2_000 + length), 1_002)
+        with shuffled(spark) as written:
+            assert_same_rows(zones(spark, rows), zones_by_search(rows))
+        moved.append(written["rows"])
+    assert moved[1] - moved[0] < 300
+
+
+@pytest.mark.parametrize("component_edges", [100, 4])
+def test_cycles_and_odd_rows_around_two_large_components(spark, set_limits, component_edges):
+    set_limits({limits.COMPONENT_EDGES: component_edges})
+    rows = star(1_000, 150) + star(2_000, 160) + chain(1_001, *range(100, 107), 1_002) + chain(2_001, 110, 111, 2_002)
+    rows += chain(1_003, 120, 121, 122, 123, 121) + chain(130, 131, 132, 130, 133, 2_003) + chain(1_004, 140, 2_004)
+    rows += [*rows[:20], (103, 103), (104, None), *ODD_ROWS]
+    assert_same_rows(zones(spark, rows), zones_by_search(rows))
+
+
 def test_no_edges_give_no_rows(spark):
     assert zones(spark, []).isEmpty()
 

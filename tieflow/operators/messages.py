@@ -4,6 +4,7 @@
 end of each edge; a null is not sent.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ DIRECTIONS = {
 # With more than one active vertex in this many, listing their neighbours costs more than sending all vertices to tiles.
 _FEW_ACTIVE = 16
 
+# A hop is narrow if it lowers fewer than one label in this many.
+_NARROW_HOP = 32
+
 
 def aggregate_neighbors(
     graph: PropertyGraph, *aggregates: Column, to_src: Column | None = None, to_dst: Column | None = None
@@ -162,20 +166,33 @@ def run_rounds(
                 active = state.write(rules.delivered(triplets, vertices, rounds_done))
 
 
-def spread_lowest(arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0) -> DataFrame:
+def spread_lowest(
+    arcs: DataFrame, labels: DataFrame, keys: Sequence[str], rise: int = 0, enough: float = math.inf
+) -> DataFrame:
     """Pass each ``label`` from ``id`` to ``nbr``, plus ``rise``, while it is the lowest that its receiver has seen.
 
     ``keys`` are ``id`` and any columns that tell separate graphs apart. Vertices that no label reaches have no row. A
     hop that lowers few labels writes only those.
+
+    A caller that spreads a single label, and follows its last few paths itself, names how many rows are ``enough``.
+    The spread then ends at the first narrow hop that leaves it with more.
     """
-    senders = checkpoint(labels.select(*keys, "label"))
-    state = LayeredTable(senders, keys)
+    senders = checkpoint(labels.selectExpr(*keys, "label", "true AS fell"))
+    state, falls = LayeredTable(senders, keys), "held_label IS NULL OR label < held_label"
     with planned_once(senders.spark), RepeatedJoin(arcs, keys, cache=True) as adjacency:
-        while senders.rows:
-            sent = adjacency.join(senders).withColumn("id", F.col("nbr"))
-            offers = state.beside(sent.groupBy(*keys).agg(F.expr(f"min(label) + {rise} AS label")))
-            senders = state.write(offers.where("held_label IS NULL OR label < held_label").drop("held_label"))
-    return state.current().df
+        while senders.rows and state.current().rows <= max(enough, _NARROW_HOP * senders.rows):
+            sent = adjacency.join(senders).withColumn("id", F.col("nbr")).selectExpr(*keys, f"label + {rise} AS label")
+            if state.is_busy:
+                # All rows are written anyway, so they meet the offers in the shuffle that combines those.
+                held = state.current().df.selectExpr(*keys, "label AS held_label")
+                met = sent.unionByName(held, allowMissingColumns=True).groupBy(*keys)
+                offers = met.agg(F.expr("min(label) AS label"), F.expr("min(held_label) AS held_label"))
+                lowest = offers.selectExpr(*keys, f"{falls} AS fell", "least(label, held_label) AS label")
+                senders = state.rewrite(lowest, "fell")
+            else:
+                offers = state.beside(sent.groupBy(*keys).agg(F.expr("min(label) AS label")), may_broadcast=False)
+                senders = state.write(offers.where(falls).selectExpr(*keys, "label", "true AS fell"))
+    return state.current().df.select(*keys, "label")
 
 
 def _ends_of_active(edges_at: Mapping[str, RepeatedJoin], active: Checkpoint, direction: str) -> Checkpoint:

@@ -4,7 +4,7 @@ A weakly connected piece of checked size is traversed inside a task. A larger on
 sinks are trimmed, and every other vertex learns the lowest label that reaches it and the lowest that it reaches. Where
 the two are equal, they name its strongly connected component, and an edge whose ends differ in either lies in none and
 can go. The first cut spreads only the label of each piece's best-connected vertex, which finds a giant component by two
-frontiers.
+frontiers. Every hop reads all links, so the last, narrow hops are left to tasks that see only the links around it.
 """
 
 import math
@@ -23,6 +23,8 @@ from tieflow.tasks import traversals
 
 _MEMBERS = "id BIGINT, member BIGINT"
 
+_PIVOT_LABEL = f"{-(2**63)}L"
+
 
 def strong_components(network: Network) -> Checkpoint:
     """Group the vertices that reach each other: ``(id, component, component_size)``, named by the smallest id."""
@@ -31,16 +33,26 @@ def strong_components(network: Network) -> Checkpoint:
     limit = COMPONENT_EDGES.of(network.spark)
     groups, left = [], network
     while True:
-        links = left.with_link_component(left.links)
-        pieces = checkpoint(links.groupBy("component").count(), too_large=f"count_if(count > {limit})")
-        sized = attach(links, pieces, ["component"])
+        ends = checkpoint(left.with_component(derive_vertices(left.links)).drop("component_size")).df
+        sizes = ends.groupBy("component").agg(F.expr("sum(out_edges) AS count"))
+        pieces = checkpoint(sizes, too_large=f"count_if(count > {limit})")
+        sized = attach(left.with_link_component(left.links), pieces, ["component"])
         small, tasks = sized.where(f"count <= {limit}"), math.ceil(left.edges.rows / limit)
         groups.append(map_whole_groups(small, ["component"], tasks, traversals.strong_components, _MEMBERS))
         if not pieces.totals["too_large"]:
             break
-        large = _trimmed(sized.where(f"count > {limit}").select("src", "dst"))
-        labels = _lowest_labels(left, large, seed=len(groups), pivots_only=left is network)
+        passable, large = _trimmed(left.links, attach(ends, pieces, ["component"]).where(f"count > {limit}"))
+        own = _own_labels(passable.df, seed=len(groups), pivots_only=left is network)
+        # With more labels than this, most vertices have one from either side, and so lie in a pivot's component.
+        enough = 1.5 * passable.rows if left is network else math.inf
+        labels = _lowest_labels(left, large, own, enough)
         groups.append(labels.df.where("upstream = downstream").select("id", "member"))
+        if labels.totals["labels"] > enough:
+            around = _links_around(large, labels.where("upstream = downstream"))
+            beyond = checkpoint(_reach_around(around)).select("id", "onward", f"{_PIVOT_LABEL} AS label")
+            labels = _by_vertex(left, beyond.df, own)
+            groups.append(labels.df.where("upstream = downstream").select("id", "member"))
+            large = around.where("src_in_core IS NULL AND dst_in_core IS NULL").select("src", "dst")
         labelled = attach_ends(large, labels.select("id", "upstream", "downstream"), "left")
         alike = labelled.where("src_upstream <=> dst_upstream AND src_downstream <=> dst_downstream")
         left = Network.directed(alike.where("(src_upstream = src_downstream) IS NOT TRUE"))
@@ -60,17 +72,8 @@ def bow_tie(network: Network) -> DataFrame:
     strong = strong_components(network)
     core = strong.df.selectExpr("min(struct(-component_size AS rank, component)).component").first()[0]
     is_core = F.col("component") == F.lit(core)
-    core_ids = checkpoint(strong.df.where(is_core).selectExpr("id", "true AS in_core"))
-    around = checkpoint(attach_ends(network.links, core_ids, "left").where("(src_in_core AND dst_in_core) IS NULL"))
-
-    # Without its core a network falls into small pieces. An edge to or from the core stays as a self-loop.
-    outside = Network.directed(
-        around.df.selectExpr("IF(src_in_core, dst, src) AS src", "IF(dst_in_core, src, dst) AS dst")
-    )
-    reversed_outside = outside.with_edge_columns(outside.links.selectExpr("dst AS src", "src AS dst", "copies"))
-    downstream = reachable(outside, around.df.where("src_in_core").selectExpr("dst AS root"))
-    upstream = reachable(reversed_outside, around.df.where("dst_in_core").selectExpr("src AS root"))
-    zones = downstream.withColumn("zone", F.lit("out")).union(upstream.withColumn("zone", F.lit("in")))
+    around = _links_around(network.links, checkpoint(strong.df.where(is_core).select("id")))
+    zones = _reach_around(around).selectExpr("id", "IF(onward, 'out', 'in') AS zone")
     zone = F.when(is_core, "core").otherwise(F.coalesce("zone", F.lit("other")))
     return strong.df.join(zones, "id", "left").withColumn("zone", zone)
 
@@ -85,29 +88,58 @@ def reachable(network: Network, roots: DataFrame) -> DataFrame:
     return search_per_component(network, starts, "id BIGINT", traversals.reachable, by_joins).distinct()
 
 
-def _trimmed(links: DataFrame) -> DataFrame:
-    """Drop the links of vertices that nothing enters or nothing leaves, since no cycle holds them."""
-    passable = checkpoint(derive_vertices(links).where("in_edges > 0 AND out_edges > 0").select("id"))
-    return checkpoint(attach_ends(links, passable).select("src", "dst")).df
+def _links_around(links: DataFrame, core: Checkpoint) -> DataFrame:
+    """Keep the links with an end outside the ``core``. An end inside is flagged ``src_in_core`` or ``dst_in_core``."""
+    flagged = attach_ends(links.select("src", "dst"), core.select("id", "true AS in_core"), "left")
+    return checkpoint(flagged.where("(src_in_core AND dst_in_core) IS NULL")).df
 
 
-def _lowest_labels(network: Network, links: DataFrame, seed: int, pivots_only: bool) -> Checkpoint:
-    """Find the lowest label ``upstream`` and ``downstream`` of each end, and the ``member`` that owns the former.
+def _reach_around(around: DataFrame) -> DataFrame:
+    """List as ``(id, onward)`` the other vertices that a core reaches and, not ``onward``, those that reach it."""
+    # Without its core a network falls into small pieces. An edge to or from the core stays as a self-loop.
+    outside = Network.directed(
+        around.selectExpr("IF(src_in_core, dst, src) AS src", "IF(dst_in_core, src, dst) AS dst")
+    )
+    reversed_outside = outside.with_edge_columns(outside.links.selectExpr("dst AS src", "src AS dst", "copies"))
+    downstream = reachable(outside, around.where("src_in_core").selectExpr("dst AS root"))
+    upstream = reachable(reversed_outside, around.where("dst_in_core").selectExpr("src AS root"))
+    return downstream.withColumn("onward", F.lit(True)).union(upstream.withColumn("onward", F.lit(False)))
+
+
+def _trimmed(links: DataFrame, ends: DataFrame) -> tuple[Checkpoint, DataFrame]:
+    """Keep the ``ends`` that some link enters and some link leaves, and the links between them. No cycle has others."""
+    passable = checkpoint(ends.where("in_edges > 0 AND out_edges > 0").drop("count"))
+    return passable, checkpoint(attach_ends(links, passable.select("id")).select("src", "dst")).df
+
+
+def _own_labels(vertices: DataFrame, seed: int, pivots_only: bool) -> Checkpoint:
+    """Give the vertices the labels that they start from: ``(id, component, label)``.
 
     Labels are distinct hashes, and each piece's pivot has the lowest. With ``pivots_only`` no other vertex has one.
     """
-    vertices = checkpoint(network.with_component(derive_vertices(links))).df
     busiest = F.expr("max(struct(least(in_edges, out_edges), xxhash64(id), id)).id AS pivot")
-    placed = attach(vertices, checkpoint(vertices.groupBy("component").agg(busiest)), ["component"])
-    placed = placed.where("id = pivot") if pivots_only else placed
-    own = placed.selectExpr("id", "component", f"IF(id = pivot, {-(2**63)}L, xxhash64(id, {seed})) AS label")
+    pivots = checkpoint(vertices.groupBy("component").agg(busiest))
+    if pivots_only:
+        return pivots.select("pivot AS id", "component", f"{_PIVOT_LABEL} AS label")
+    label = f"IF(id = pivot, {_PIVOT_LABEL}, xxhash64(id, {seed})) AS label"
+    return checkpoint(attach(vertices, pivots, ["component"]).selectExpr("id", "component", label))
+
 
+def _lowest_labels(network: Network, links: DataFrame, own: Checkpoint, enough: float) -> Checkpoint:
+    """Spread the ``own`` labels along the links and against them, and list them ``_by_vertex``."""
     arcs = links.selectExpr("stack(2, true, src, dst, false, dst, src) AS (onward, id, nbr)")
-    starts = own.selectExpr("explode(array(true, false)) AS onward", "id", "label")
-    lowest = (
-        spread_lowest(arcs, starts, ["onward", "id"])
-        .groupBy("id")
-        .agg(F.expr("min(IF(onward, label, NULL)) AS upstream"), F.expr("min(IF(onward, NULL, label)) AS downstream"))
+    starts = own.df.selectExpr("explode(array(true, false)) AS onward", "id", "label")
+    return _by_vertex(network, spread_lowest(arcs, starts, ["onward", "id"], enough=enough), own)
+
+
+def _by_vertex(network: Network, spread: DataFrame, own: Checkpoint) -> Checkpoint:
+    """List the lowest label ``upstream`` and ``downstream`` of each vertex, and the ``member`` that owns the former.
+
+    The total ``labels`` counts both kinds.
+    """
+    lowest = spread.groupBy("id").agg(
+        F.expr("min(IF(onward, label, NULL)) AS upstream"), F.expr("min(IF(onward, NULL, label)) AS downstream")
     )
-    owners = checkpoint(own.selectExpr("component", "label AS upstream", "id AS member"))
-    return checkpoint(attach(network.with_component(lowest), owners, ["component", "upstream"]))
+    owners = own.select("component", "label AS upstream", "id AS member")
+    owned = attach(network.with_component(lowest), owners, ["component", "upstream"], "left")
+    return checkpoint(owned.select(*lowest.columns, "member"), labels="count(upstream) + count(downstream)")
