@@ -89,6 +89,25 @@ def test_pairs_within_lists_each_pair_once(spark, any_scale):
     assert_same_rows(pairs_within(rows, ["k"], "v"), expected)
 
 
+@pytest.mark.parametrize(("groups", "size"), [(400, 6), (1, 110)])
+def test_more_pairs_are_listed_by_more_tasks(spark, set_limits, groups, size):
+    set_limits({limits.TASK_ROWS: 500, limits.HUB_DEGREE: 6})
+    rows = spark.range(groups * size).selectExpr(f"id DIV {size} AS k", "id AS v")
+    pairs = pairs_within(rows, ["k"], "v")
+    assert pairs.count() == groups * size * (size - 1) // 2
+    assert largest_partition(pairs) <= 1_000
+
+
+def test_pairs_within_groups_null_keys_and_skips_null_and_repeated_values(spark, any_scale):
+    groups = {None: range(30), 1: range(2), 2: range(1)}
+    listed = [(key, value) for key, values in groups.items() for value in (*values, 0, None)]
+    rows = table(spark, listed, "k INT, v BIGINT")
+    expected = [(key, *pair) for key, values in groups.items() for pair in combinations(values, 2)]
+    assert_same_rows(pairs_within(rows, ["k"], "v"), expected)
+    for nothing in (table(spark, [], "k INT, v BIGINT"), checkpoint(rows).df.where("k = 3")):
+        assert pairs_within(nothing, ["k"], "v").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("before", "partitions", "during"), [("true", 2, "false"), ("true", 200, "true"), ("false", 2, "false")]
 )
