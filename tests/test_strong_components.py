@@ -58,15 +58,16 @@ def star(hub, size):
     return [link for leaf in range(hub + 1, hub + size) for link in chain(hub, leaf, hub)]
 
 
-def test_a_longer_detour_from_a_large_core_does_not_shuffle_the_core_again(spark, set_limits):
+def test_a_longer_detour_from_a_large_core_adds_no_passes_over_the_core(spark, set_limits):
     set_limits({limits.COMPONENT_EDGES: 100})
     moved = []
     for length in (6, 18):
         rows = star(1_000, 300) + chain(1_001, *range(2_000, 2_000 + length), 1_002)
         with shuffled(spark) as written:
             assert_same_rows(zones(spark, rows), zones_by_search(rows))
-        moved.append(written["rows"])
-    assert moved[1] - moved[0] < 300
+        moved.append(written)
+    assert moved[1]["rows"] - moved[0]["rows"] < 300
+    assert moved[1]["stages"] - moved[0]["stages"] < 18 - 6
 
 
 @pytest.mark.parametrize("component_edges", [100, 4])

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def shuffled(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``rows`` and ``bytes`` that the jobs of the block shuffle. They are known once it has ended."""
+    """Count the block's ``stages``, and the ``rows`` and ``bytes`` that they shuffle. All are known once it ends."""
     context, tag, written = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -23,4 +23,4 @@ def shuffled(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(stage):
             attempt = scala.statusStore().lastStageAttempt(stage)
-            written.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
+            written.update(stages=1, rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
